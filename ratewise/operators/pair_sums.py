@@ -1,0 +1,75 @@
+"""The task-level step of ``cooccurrence``: one tile of a sparse matrix product, in NumPy."""
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+
+# Products that are in memory at a time.
+SLAB_PRODUCTS = 1 << 18
+
+
+def _dominant_users(products: np.ndarray, at_most: int) -> np.ndarray:
+    """Up to ``at_most`` users of whom each causes more products than all the rest together."""
+    order = np.argsort(-products)[:at_most]
+    outweighs = np.flatnonzero(products[order] > products.sum() - np.cumsum(products[order]))
+    return order[: outweighs[-1] + 1] if len(outweighs) else order[:0]
+
+
+def _slabs(anchors: np.ndarray, item: np.ndarray, width: np.ndarray) -> list[np.ndarray]:
+    """Group the anchor rows into runs of whole items with about ``SLAB_PRODUCTS`` products each."""
+    anchors = anchors[np.argsort(item[anchors], kind="stable")]
+    slab_of_item = np.cumsum(np.bincount(item[anchors], width[anchors])) // SLAB_PRODUCTS
+    return np.split(anchors, np.flatnonzero(np.diff(slab_of_item[item[anchors]])) + 1)
+
+
+def tile_sums(
+    user_id: np.ndarray,
+    item_id: np.ndarray,
+    rating: np.ndarray,
+    second_block: np.ndarray | None,
+    min_users: int,
+    powers: Mapping[str, tuple[int, int]],
+) -> Iterator[dict[str, np.ndarray]]:
+    """Columns ``item_a < item_b``, ``n_users`` and, per ``powers``, the sum of ``a ** p * b ** q``.
+
+    Items of the first block are paired with those of the ``second_block``; without one, the items
+    are paired among themselves. Only pairs with at least ``min_users`` common raters are returned.
+    """
+    user = np.unique(user_id, return_inverse=True)[1]
+    ids, item = np.unique(item_id, return_inverse=True)
+    order = np.lexsort((item if second_block is None else second_block, user))
+    user, item, rating = user[order], item[order], rating[order]
+
+    # A row's partners are the last `width` rows of its user.
+    end = np.cumsum(np.bincount(user))[user]
+    if second_block is None:
+        width = end - np.arange(len(user)) - 1
+    else:
+        second = second_block[order]
+        width = np.where(second, 0, np.bincount(user[second], minlength=user[-1] + 1)[user])
+
+    # Fewer than `min_users` users cannot make a pair by themselves. So the few heaviest need not
+    # be multiplied out: it is enough to add them to the pairs that the others make.
+    dominant_ratings = []
+    for dominant in _dominant_users(np.bincount(user, width), min_users - 1):
+        rows = user == dominant
+        width[rows] = 0
+        dominant_ratings.append(np.full(len(ids), np.nan))
+        dominant_ratings[-1][item[rows]] = rating[rows]
+
+    for anchors in _slabs(np.flatnonzero(width), item, width):
+        left = np.repeat(anchors, width[anchors])
+        right = np.arange(len(left)) + np.repeat(end[anchors] - np.cumsum(width[anchors]), width[anchors])
+        in_order = item[left] < item[right]
+        low, high = np.where(in_order, left, right), np.where(in_order, right, left)
+        cells, cell = np.unique(item[low] * len(ids) + item[high], return_inverse=True)
+        item_a, item_b = np.divmod(cells, len(ids))
+        a, b = rating[low], rating[high]
+        for by_item in dominant_ratings:
+            both = np.flatnonzero(~np.isnan(by_item[item_a] + by_item[item_b]))
+            cell, a, b = np.r_[cell, both], np.r_[a, by_item[item_a[both]]], np.r_[b, by_item[item_b[both]]]
+        n_users = np.bincount(cell)
+        keep = np.flatnonzero(n_users >= min_users)
+        if len(keep):
+            sums = {name: np.bincount(cell, a**p * b**q)[keep] for name, (p, q) in powers.items()}
+            yield {"item_a": ids[item_a[keep]], "item_b": ids[item_b[keep]], "n_users": n_users[keep], **sums}

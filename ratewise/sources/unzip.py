@@ -1,0 +1,78 @@
+"""The one step of reading archives that runs in Python: inflating their members, inside tasks."""
+
+import io
+import lzma
+import posixpath
+import zipfile
+import zlib
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
+
+CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 16 << 20
+
+CHUNK_FIELDS = [
+    ("member", pa.string()),
+    ("first_line_no", pa.int64()),
+    ("text", pa.string()),
+    ("problem", pa.string()),
+    ("detail", pa.string()),
+]
+
+# What zipfile raises for damaged, encrypted or unsupported content.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def _open_verified(content: bytes) -> zipfile.ZipFile:
+    """Check the checksum of every member first, so that a damaged archive yields no line at all."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    for member in archive.infolist():
+        with archive.open(member) as stream:
+            while stream.read(CHUNK_BYTES):
+                pass
+    return archive
+
+
+def archive_chunks(content: bytes, wanted: Collection[str], chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
+    """Runs of whole lines from the ``wanted`` members, and a record for each problem."""
+    try:
+        archive = _open_verified(content)
+    except DAMAGE as error:
+        yield {"problem": "broken_archive", "detail": str(error)}
+        return
+    members = [member for member in archive.infolist() if posixpath.basename(member.filename) in wanted]
+    found = {posixpath.basename(member.filename) for member in members}
+    yield from ({"problem": "missing_member", "detail": name} for name in wanted if name not in found)
+    for member in members:
+        line_no = 1
+        with archive.open(member) as stream:
+            while chunk := stream.read(chunk_bytes) + stream.readline():
+                text = chunk.decode("utf-8", errors="replace")
+                yield {"member": member.filename, "first_line_no": line_no, "text": text}
+                line_no += chunk.count(b"\n")
+
+
+def inflate(batches: Iterator[pa.RecordBatch], wanted: Collection[str]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``(id, content)`` into batches of ``(id, *CHUNK_FIELDS)`` of bounded size."""
+    for batch in batches:
+        id_field = batch.schema.field(0)
+        schema = pa.schema([id_field, *CHUNK_FIELDS])
+        pending, size = [], 0
+        for archive_id, content in zip(*batch.columns):
+            for chunk in archive_chunks(content.as_py(), wanted):
+                pending.append({id_field.name: archive_id.as_py(), **chunk})
+                size += len(chunk.get("text", ""))
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
