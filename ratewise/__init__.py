@@ -1 +1,39 @@
-"""Rating analytics and recommendation models on Spark."""
+"""Rating analytics and recommendation models on Spark.
+
+The names here cover the main path: read, split, fit, tune and score. ``ratewise.operators`` has the
+other building blocks, and ``ratewise.plans`` and ``ratewise.streaming`` have the finished jobs.
+"""
+
+from ratewise.functions.ratings import is_usable
+from ratewise.functions.statistics import rmse
+from ratewise.operators.effects import GENRES, ITEM, USER, EffectModel, Term, fit_effects
+from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors
+from ratewise.operators.recommendation import recommend
+from ratewise.operators.splitting import Draw, hold_out, split_ratings
+from ratewise.operators.sweep import penalty_curves, shared_penalties
+from ratewise.session import get_session
+from ratewise.sources.catalog import Catalog
+from ratewise.sources.output import Output
+
+__all__ = [
+    "GENRES",
+    "ITEM",
+    "USER",
+    "Catalog",
+    "Draw",
+    "EffectModel",
+    "FactorModel",
+    "FactorSettings",
+    "Output",
+    "Term",
+    "fit_effects",
+    "fit_factors",
+    "get_session",
+    "hold_out",
+    "is_usable",
+    "penalty_curves",
+    "recommend",
+    "rmse",
+    "shared_penalties",
+    "split_ratings",
+]

@@ -7,6 +7,11 @@ SIGNIFICANT_PLACES = 9
 NOISE = 10.0**-SIGNIFICANT_PLACES
 
 
+def double_literal(value: float | None) -> str:
+    """SQL for a double that may be null. Without the suffix Spark would read a decimal."""
+    return "double(NULL)" if value is None else f"{value}D"
+
+
 def is_noise(name: str) -> Column:
     return F.abs(name) <= NOISE
 

@@ -12,21 +12,18 @@ FACT_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 
 FAILED_CHECKS = ("missing_user", "missing_item", "missing_rating", "off_scale")
 
-
-def has_ids() -> Column:
-    return F.expr("user_id IS NOT NULL AND item_id IS NOT NULL")
+_HAS_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
 
 
 def is_usable() -> Column:
     """The row has both ids and a rating on the scale. Never null, and Parquet can apply it."""
-    return has_ids() & F.expr(
-        f"rating IS NOT NULL AND rating >= {LOWEST_RATING}D AND rating <= {HIGHEST_RATING}D"
-    )
+    on_scale = f"rating IS NOT NULL AND rating >= {LOWEST_RATING}D AND rating <= {HIGHEST_RATING}D"
+    return F.expr(f"{_HAS_IDS} AND {on_scale}")
 
 
 def is_withdrawal() -> Column:
     """A feed event that takes a rating back: both ids and a null (not NaN) rating."""
-    return has_ids() & F.isnull("rating")
+    return F.expr(f"{_HAS_IDS} AND rating IS NULL")
 
 
 def rating_is_missing() -> Column:

@@ -20,11 +20,11 @@ FINE_PENALTY = 60.0
 
 
 def _with_label_effects(movies: DataFrame) -> DataFrame:
-    """Add ``b_labels``, the mean effect of a movie's single genres, which carries over to new combinations."""
+    """Add ``b_labels``, the mean effect of a movie's known genres, which carries over to new combinations."""
     label = F.explode(genre_labels()).alias("label")
     model = fit_effects(movies.where("n > 0").select("*", label), terms=[LABEL], penalty=PENALTY, weight="weight")
     labels = model.transform(movies.select("genres").distinct().select("genres", label))
-    means = materialize(labels.groupBy("genres").agg(F.expr("avg(coalesce(b_label, 0)) AS b_labels")))
+    means = materialize(labels.groupBy("genres").agg(F.expr("avg(b_label) AS b_labels")))
     return lookup(movies, means, "genres").fillna(0, "b_labels")
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.joins import Side, lookup_all
 from ratewise.runtime import literal_table, map_concurrently, materialize
@@ -62,8 +63,8 @@ class EffectModel:
     def prediction(self, depth: int | None = None, fallback: bool = False) -> Column:
         """The mean plus the first ``depth`` effect columns. An unseen key gives null, or adds 0 with ``fallback``."""
         names = [term.name for term in self.effects][:depth]
-        effects = (F.expr(f"coalesce({name}, 0)" if fallback else name) for name in names)
-        return sum(effects, F.lit(self.mu).cast("double"))
+        effects = [f"coalesce({name}, 0)" if fallback else name for name in names]
+        return F.expr(" + ".join([double_literal(self.mu), *effects]))
 
     def transform(self, rows: DataFrame, movies: DataFrame | None = None, fallback: bool = False) -> DataFrame:
         """Add a column per effect, null for an unseen key, and the unclipped prediction ``pred``."""
@@ -98,9 +99,9 @@ class EffectModel:
         return materialize(grouped.agg(*map(F.expr, sums)))
 
     def _with_effect(self, term: Term, totals: DataFrame) -> "EffectModel":
-        residual_sum = F.col("total") - F.col("n") * F.lit(self.mu)
-        effect = residual_sum / (F.col("n") + (self.penalty if term.penalized else 0.0))
-        table = totals.select(*term.keys, "n", residual_sum.alias("s"), effect.alias(term.name))
+        residual_sum = f"total - n * {double_literal(self.mu)}"
+        effect = f"({residual_sum}) / (n + {self.penalty if term.penalized else 0}D)"
+        table = totals.selectExpr(*term.keys, "n", f"{residual_sum} AS s", f"{effect} AS {term.name}")
         return replace(self, effects={**self.effects, term: table})
 
     def save(self, spark: SparkSession, folder: str) -> None:

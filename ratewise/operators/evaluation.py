@@ -22,8 +22,8 @@ from ratewise.operators.effects import (
     separately_per,
 )
 from ratewise.operators.joins import lookup_all
-from ratewise.operators.splitting import TEST_DRAW, Draw, hold_out_repeatedly
-from ratewise.runtime import map_concurrently, materialize, spread, union_all
+from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples
+from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
 
 # The distribution function of a Poisson count with mean 1, as far as a double can tell it from 1.
 POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(17)))
@@ -132,18 +132,16 @@ def repeated_holdout(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """``(seed, n_fit, n_scored, rmse)`` of the standard model on one stratified hold-out per seed."""
-    holdouts = dict(zip(seeds, hold_out_repeatedly(ratings, [Draw(seed, share) for seed in seeds])))
-
-    def score(seed: int) -> DataFrame:
-        model = fit_effects(holdouts[seed].kept, movies, penalty=penalty)
-        return model.transform(holdouts[seed].warm, movies).agg(
-            F.lit(seed).alias("seed"),
-            F.lit(model.n_fit).cast("bigint").alias("n_fit"),
-            F.count("*").alias("n_scored"),
-            rmse().alias("rmse"),
-        )
-
-    return union_all(map_concurrently(ratings.sparkSession, score, seeds))
+    rows = repeated_samples(ratings, [Draw(seed, share) for seed in seeds])
+    terms = separately_per("seed")
+    model = fit_effects(rows.where("NOT held"), movies, terms, penalty)
+    errors = model.transform_known(rows.where("held"), movies).groupBy("seed")
+    return (
+        literal_table(ratings.sparkSession, zip(seeds), "seed int")
+        .join(model.effects[terms[0]].selectExpr("seed", "n AS n_fit"), "seed", "left")
+        .join(errors.agg(F.expr("count(*) AS n_scored"), rmse().alias("rmse")), "seed", "left")
+        .fillna(0, ["n_fit", "n_scored"])
+    )
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.skew import Salting
-from ratewise.runtime import broadcast_limit, estimated_bytes
+from ratewise.runtime import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -20,10 +20,6 @@ class Side:
     match_nulls: bool = False
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
 def _join(rows: DataFrame, side: Side, how: str) -> DataFrame:
     renamed = {key: f"_side_{key}" for key in side.keys}
     equals = "<=>" if side.match_nulls else "="

@@ -36,7 +36,7 @@ class JointFit:
 
 
 def _untouched_items(matrix: RatingMatrix, movies: DataFrame) -> DataFrame:
-    described = matrix.items.join(movies, "item_id", "left")
+    described = matrix.totals("item_id").join(movies, "item_id", "left")
     return materialize(described.selectExpr("item_id", "genres", "n", "s AS t"))
 
 
@@ -47,8 +47,12 @@ def _with_genres_effect(items: DataFrame, effect: str) -> DataFrame:
 
 
 def _best_user_effects(to_users: Edges, items: DataFrame, penalty: float) -> DataFrame:
-    sums = ["sum(n) AS n", "sum(s) AS s", f"sum(s - n * offset) / (sum(n) + {penalty}D) AS b_u"]
-    return materialize(to_users.gather(items.selectExpr("item_id", "b_i + b_g AS offset")).agg(*map(F.expr, sums)))
+    sums = ["sum(n) AS n", "sum(s) AS s", f"{_user_effect('offset', penalty)} AS b_u"]
+    return to_users.gather(items.selectExpr("item_id", "b_i + b_g AS offset")).agg(*map(F.expr, sums))
+
+
+def _user_effect(offset: str, penalty: float) -> str:
+    return f"sum(s - n * {offset}) / (sum(n) + {penalty}D)"
 
 
 def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -56,9 +60,9 @@ def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame) ->
     return materialize(remainders.join(items, "item_id"))
 
 
-def _user_part(penalty: float) -> str:
+def _user_part(effect: str, penalty: float) -> str:
     """What a user's effect adds to the objective of the model without effects."""
-    return f"(n + {penalty}D) * b_u * b_u - 2 * b_u * s"
+    return f"{effect} * ((n + {penalty}D) * {effect} - 2 * s)"
 
 
 def _item_part(penalty: float) -> str:
@@ -66,18 +70,25 @@ def _item_part(penalty: float) -> str:
     return f"(b_i + b_g) * (n * (b_i + b_g) - 2 * t) + {penalty}D * (b_i * b_i + b_g * b_g * n / n_g)"
 
 
-def _side_by_side(tables: list[DataFrame], key: str, effect: str, part: str) -> DataFrame:
-    """One row per key, with ``<key>_effect<pass>`` and ``part<pass>`` for the table of every pass."""
-    stacked = union_all(
-        table.selectExpr(key, f"{number} AS pass_no", f"{effect} AS effect", f"{part} AS part")
-        for number, table in enumerate(tables)
-    )
-    columns = [
-        F.expr(f"sum({value}) FILTER (WHERE pass_no = {number}) AS {name}{number}")
-        for number in range(len(tables))
-        for value, name in (("effect", f"{key}_effect"), ("part", "part"))
-    ]
-    return materialize(stacked.groupBy(key).agg(*columns))
+def _backfitted(matrix: RatingMatrix, movies: DataFrame, passes: int, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """Items and users, each with its effect and its ``part`` of the objective after every pass.
+
+    Only the item table is stored between passes. It remembers the offsets that each pass's user
+    effects were fitted to, so that all of these can be had again in one last pass.
+    """
+    items = _untouched_items(matrix, movies).withColumn("b_g", F.lit(0.0))
+    with matrix.both_ways(passes) as (to_users, to_items):
+        for k in range(passes):
+            items = items.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
+            remembered = items.selectExpr("*", f"b_i + b_g AS offset{k}").drop("t", "b_g", "n_g")
+            items = _with_new_remainders(to_items, _best_user_effects(to_users, items, penalty), remembered)
+            items = _with_genres_effect(items, f"sum(t - n * b_i) / (sum(n) + {penalty}D)")
+            items = items.selectExpr("*", f"b_i + b_g AS item_effect{k}", f"{_item_part(penalty)} AS part{k}")
+        items = materialize(items.drop("genres", "n"))
+        offsets = items.select("item_id", *(f"offset{k}" for k in range(passes)))
+        effects = [f"{_user_effect(f'offset{k}', penalty)} AS user_effect{k}" for k in range(passes)]
+        users = materialize(to_users.gather(offsets).agg(*map(F.expr, ["sum(n) AS n", "sum(s) AS s", *effects])))
+    return items, users.selectExpr("*", *(f"{_user_part(f'user_effect{k}', penalty)} AS part{k}" for k in range(passes)))
 
 
 def backfit(
@@ -85,24 +96,9 @@ def backfit(
 ) -> DataFrame:
     """Repeat the item, user, genres pass; ``(pass_no, objective, rmse)`` on known test rows after each."""
     matrix = RatingMatrix.of(train)
-    items = _untouched_items(matrix, movies).withColumn("b_g", F.lit(0.0))
-    item_tables, user_tables = [], []
-    with matrix.both_ways() as (to_users, to_items):
-        for _ in range(passes):
-            items = items.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
-            users = _best_user_effects(to_users, items, penalty)
-            items = _with_new_remainders(to_items, users, items.select("item_id", "genres", "n", "b_i"))
-            items = _with_genres_effect(items, f"sum(t - n * b_i) / (sum(n) + {penalty}D)")
-            item_tables.append(items)
-            user_tables.append(users)
-
-    items, users = run_concurrently(
-        train.sparkSession,
-        lambda: _side_by_side(item_tables, "item_id", "b_i + b_g", _item_part(penalty)),
-        lambda: _side_by_side(user_tables, "user_id", "b_u", _user_part(penalty)),
-    )
-    objectives = [F.coalesce(F.sum(f"part{k}"), F.lit(0.0)) + matrix.total_squares for k in range(passes)]
-    errors = [rmse(F.expr(f"{matrix.mu}D + item_id_effect{k} + user_id_effect{k}")) for k in range(passes)]
+    items, users = _backfitted(matrix, movies, passes, penalty)
+    objectives = [F.expr(f"coalesce(sum(part{k}), 0) + {matrix.total_squares}D") for k in range(passes)]
+    errors = [rmse(F.expr(f"{matrix.mu}D + item_effect{k} + user_effect{k}")) for k in range(passes)]
     keys = items.unionByName(users, allowMissingColumns=True)
     known = lookup_all(test, [ITEM.side(items), USER.side(users)], "inner")
     return (
@@ -138,14 +134,14 @@ def solve_jointly(
     """
     matrix = RatingMatrix.of(train)
     items = _untouched_items(matrix, movies)
-    users = matrix.users.withColumn("b_u", F.lit(0.0))
+    users = matrix.totals("user_id").withColumn("b_u", F.lit(0.0))
     with matrix.both_ways() as (to_users, to_items):
         for passes in range(1, max_passes + 1):
             solved = _with_genres_effect(items, f"sum(t / (n + {penalty}D)) / (1 + sum(n / (n + {penalty}D)))")
             solved = solved.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
             improved = _best_user_effects(to_users, solved, penalty)
             of_users = users.join(improved.selectExpr("user_id", "b_u AS best"), "user_id").selectExpr(
-                f"{_user_part(penalty)} AS part", "-b_u AS imbalance", "1D AS keys", "n", "best - b_u AS move"
+                f"{_user_part('b_u', penalty)} AS part", "-b_u AS imbalance", "1D AS keys", "n", "best - b_u AS move"
             )
             of_items = solved.selectExpr(
                 f"{_item_part(penalty)} AS part", "b_g * n / n_g AS imbalance", "n / n_g AS keys"
@@ -171,9 +167,9 @@ def solve_jointly(
 def _descent_steps(matrix: RatingMatrix, rate: float, penalty: float) -> DataFrame:
     """One gradient step as a sparse linear map: a target's new effect is ``sum(weight * effect + constant)``."""
     maps = []
-    for kind, other, totals in (("item", "user", matrix.items), ("user", "item", matrix.users)):
+    for kind, other in (("item", "user"), ("user", "item")):
         target = (f"{kind == 'item'} AS is_item", f"{kind}_id AS key_id")
-        sized = totals.selectExpr(f"{kind}_id", "s AS key_sum", f"{rate}D / (n + {penalty}D) AS step")
+        sized = matrix.totals(f"{kind}_id").selectExpr(f"{kind}_id", "s AS key_sum", f"{rate}D / (n + {penalty}D) AS step")
         own = sized.selectExpr(*target, f"{kind == 'item'}", f"{kind}_id", f"{1 - rate}D", "step * key_sum")
         across = lookup(matrix.pairs, sized, f"{kind}_id").selectExpr(
             *target, f"{other == 'item'}", f"{other}_id", "-step * n", "0D"
@@ -191,8 +187,8 @@ def gradient_descent(
     the same rate suits keys with one rating and keys with millions.
     """
     matrix = RatingMatrix.of(train)
-    keys = matrix.items.selectExpr("true AS is_item", "item_id AS key_id", "n").union(
-        matrix.users.selectExpr("false", "user_id", "n")
+    keys = matrix.totals("item_id").selectExpr("true AS is_item", "item_id AS key_id", "n").union(
+        matrix.totals("user_id").selectExpr("false", "user_id", "n")
     )
     effects = keys.selectExpr("is_item", "key_id", "0D AS effect")
     source, target = ("from_item", "from_id"), ("is_item", "key_id")

@@ -35,8 +35,11 @@ def heavy_values(rows: DataFrame, value: Column, share: float, tolerance: float)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS n_total")
-    top = merged.where("n_total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "n_total")
+    # A constant key rather than none, because Spark cannot serialize the merge of no sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS n_total")
+    )
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "n_total")
     return top.toDF("value", "n_estimate", "n_total").where(f"n_estimate > {share}D * n_total")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.sketches import heavy_values
-from ratewise.runtime import shuffle_partitions
+from ratewise.runtime import fits_broadcast, shuffle_partitions
 
 # Keys below this share of the rows are left to Spark's adaptive execution. It caps the hot keys.
 SMALLEST_HOT_SHARE = 0.0005
@@ -26,9 +26,10 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the keys that would fill over half a shuffle partition, in one pass over the keys.
 
-        A stream is left unsalted: it cannot be read ahead, and its micro-batches are bounded.
+        A stream is left unsalted, as it cannot be read ahead and its micro-batches are bounded. So
+        is a table small enough for any one task to hold.
         """
-        if rows.isStreaming:
+        if rows.isStreaming or fits_broadcast(rows):
             return cls(tuple(keys))
         fair_share = 0.5 / shuffle_partitions(rows.sparkSession)
         share = max(fair_share, SMALLEST_HOT_SHARE)

@@ -1,9 +1,9 @@
 """Seeded, stratified hold-outs of an exact size that do not depend on row order or layout.
 
 Rows are stratified by the quartiles of their rating and ordered by a seeded hash of their user
-and item; each stratum holds out its first rows. Nothing is sorted to find them. Counting rows by
-the first byte of the hash shows in which of 256 buckets each stratum's cut falls: earlier buckets
-are held out whole, later ones are kept whole, and only the rows of that one bucket are ranked.
+and item; each stratum holds out its first rows. The table is never sorted to find them. Counting
+rows by the first byte of the hash shows in which of 256 buckets a stratum's hold-out ends, and
+ranking that one bucket gives its last row. Being held out is then a plain filter.
 """
 
 import math
@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import pair_hash
 from ratewise.operators.joins import mark_cold, seen_ids
 from ratewise.operators.ranking import number_rows
-from ratewise.runtime import map_concurrently, materialize, spread, union_all
+from ratewise.runtime import map_concurrently, materialize, run_concurrently, spread, union_all
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -35,6 +35,10 @@ class Draw:
     seed: int
     share: Fraction
 
+    def __post_init__(self):
+        if self.seed < 0 or not 0 < self.share <= 1:
+            raise ValueError(f"{self} needs a seed of 0 or more and a share above 0, up to 1.")
+
     @property
     def bucket_column(self) -> str:
         return f"_bucket_{self.seed}"
@@ -46,25 +50,44 @@ TEST_DRAW = Draw(seed=9, share=Fraction(1, 5))
 
 @dataclass(frozen=True)
 class Holdout:
-    """A partition of rating rows. Held rows are warm if their user and item both occur in ``kept``."""
+    """Rating rows in two parts. In ``held``, the column ``cold`` names an id that ``kept`` lacks."""
 
     kept: DataFrame
-    warm: DataFrame
-    cold: DataFrame
+    held: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, is_held: Column, columns: Sequence[str]) -> "Holdout":
+        kept, held = (rows.where(side).select(*columns) for side in (~is_held, is_held))
+        return cls(kept, mark_cold(held, *seen_ids(kept)))
+
+    @property
+    def warm(self) -> DataFrame:
+        return self.held.where("cold IS NULL").drop("cold")
+
+    @property
+    def cold(self) -> DataFrame:
+        return self.held.where("cold IS NOT NULL").drop("cold")
 
-    def select(self, columns: Sequence[str]) -> "Holdout":
-        return Holdout(*(part.select(*columns) for part in (self.kept, self.warm, self.cold)))
+    def give_back(self) -> tuple[DataFrame, DataFrame]:
+        """The kept rows together with the cold ones, and the warm rows; both cheap to read again."""
+        stored = Holdout(self.kept, materialize(self.held))
+        return stored.kept.unionByName(stored.cold), stored.warm
 
 
 @dataclass(frozen=True)
 class Splits:
-    """``validation`` and ``dev`` partition the input; ``train``, ``test`` and ``dropped`` partition ``dev``."""
+    """The input is ``dev`` plus ``validation``; ``dev`` is ``train``, ``test`` and ``dropped``.
+
+    ``unsifted_test`` may still hold the dropped rows. It is cheaper to read, and as good for a step
+    that skips unseen ids anyway.
+    """
 
     dev: DataFrame
     validation: DataFrame
     train: DataFrame
     test: DataFrame
     dropped: DataFrame
+    unsifted_test: DataFrame
 
 
 @dataclass(frozen=True)
@@ -100,97 +123,110 @@ def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float]) -> li
 
 def rating_stratum(rows: DataFrame) -> Column:
     """How many distinct quartiles lie strictly between the lowest rating and a row's own."""
-    quantiles = exact_quantiles(rows, "rating", (0.0, *QUARTILES))
-    breaks = sorted(set(quantiles))[1:]
-    return sum(((F.col("rating") > value).cast("int") for value in breaks), F.lit(0))
+    breaks = sorted(set(exact_quantiles(rows, "rating", (0.0, *QUARTILES))))[1:]
+    cases = " ".join(f"WHEN rating <= {value}D THEN {stratum}" for stratum, value in enumerate(breaks))
+    return F.expr(f"CASE {cases} ELSE {len(breaks)} END" if breaks else "int(0)")
+
+
+def _prepare(rows: DataFrame, draws: Sequence[Draw]) -> tuple[DataFrame, Column]:
+    """The rows, stored with each draw's hash byte and an id that tells copies apart, and their stratum."""
+    added = {draw.bucket_column: F.conv(F.substring(pair_hash(draw.seed), 1, 2), 16, 10).cast("int") for draw in draws}
+    added["_row"] = F.monotonically_increasing_id()
+    stored, stratum = run_concurrently(
+        rows.sparkSession, lambda: materialize(spread(rows).withColumns(added)), lambda: rating_stratum(rows)
+    )
+    return stored, stratum
 
 
-def _with_buckets(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
-    """Store the rows with the first hash byte of every draw, so that each is computed only once."""
-    first_bytes = {
-        draw.bucket_column: F.conv(F.substring(pair_hash(draw.seed), 1, 2), 16, 10).cast("int")
-        for draw in draws
-    }
-    return materialize(spread(rows).withColumns(first_bytes))
+def _sort_key(seed: int) -> Column:
+    rest = ("rating", "ts IS NULL AS undated", "coalesce(ts, 0) AS ts", "_row AS row")
+    return F.struct(pair_hash(seed).alias("hash"), *map(F.expr, rest))
 
 
-def _find_cuts(stratified: DataFrame, draw: Draw) -> list[_Cut]:
+def _sort_key_literal(key: Row) -> str:
+    return (
+        f"struct('{key.hash}' AS hash, {key.rating}D AS rating, {key.undated} AS undated,"
+        f" {key.ts}L AS ts, {key.row}L AS row)"
+    )
+
+
+def _per_stratum(stratum: Column, literals: dict[int, int | str]) -> Column:
+    listed = ", ".join(str(literals.get(number, "NULL")) for number in range(len(QUARTILES) + 1))
+    return F.get(F.expr(f"array({listed})"), stratum)
+
+
+def _find_cuts(prepared: DataFrame, draw: Draw, stratum: Column) -> list[_Cut]:
     """Locate the cuts from at most 4 x 256 counts."""
-    counts = sorted(stratified.groupBy("stratum", draw.bucket_column).count().collect())
+    counts = sorted(prepared.groupBy(stratum.alias("stratum"), draw.bucket_column).count().collect())
     cuts = []
-    for stratum, buckets in groupby(counts, key=lambda count: count.stratum):
+    for number, buckets in groupby(counts, key=lambda count: count.stratum):
         sizes = {bucket: n for _, bucket, n in buckets}
         wanted = math.ceil(sum(sizes.values()) * draw.share)
         for bucket, n in sizes.items():
             if wanted <= n:
-                cuts.append(_Cut(stratum, bucket, n, wanted))
+                cuts.append(_Cut(number, bucket, n, wanted))
                 break
             wanted -= n
     return cuts
 
 
-def _per_stratum(values: dict[int, int]) -> Column:
-    listed = ", ".join(f"{values.get(stratum, 0)}L" for stratum in range(len(QUARTILES) + 1))
-    return F.expr(f"array({listed})[stratum]")
-
-
-def _decide_at_cuts(contested: DataFrame, cuts: Sequence[_Cut], seed: int) -> DataFrame:
-    """Add ``held`` to the rows of the buckets that the cuts run through."""
-    order = [pair_hash(seed), "rating", F.asc_nulls_last("ts")]
+def _last_held_keys(contested: DataFrame, cuts: Sequence[_Cut]) -> dict[int, str]:
+    """Rank the ``(stratum, key)`` rows of the cut buckets and pick each stratum's last held one."""
     if all(cut.n_rows <= MAX_ROWS_RANKED_PER_TASK for cut in cuts):
-        place = F.row_number().over(Window.partitionBy("stratum").orderBy(*order))
-        ranked, offsets = contested.withColumn("_place", place), [0] * len(cuts)
+        ranked = contested.withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy("key")))
+        offsets = [0] * len(cuts)
     else:
-        ranked = number_rows(contested, ["stratum", *order], "_place")
+        ranked = number_rows(contested, ["stratum", "key"], "place")
         offsets = accumulate((cut.n_rows for cut in cuts), initial=0)
-    last_held = _per_stratum({cut.stratum: offset + cut.n_held for cut, offset in zip(cuts, offsets)})
-    return materialize(ranked.withColumn("held", F.col("_place") <= last_held).drop("_place"))
-
-
-def _flag_held(bucketed: DataFrame, draw: Draw, stratum: Column) -> DataFrame:
-    stratified = bucketed.withColumn("stratum", stratum)
-    cuts = _find_cuts(stratified, draw)
-    bucket, cut_bucket = F.col(draw.bucket_column), _per_stratum({cut.stratum: cut.bucket for cut in cuts})
-    settled = stratified.where(bucket != cut_bucket).withColumn("held", bucket < cut_bucket)
-    return settled.unionByName(_decide_at_cuts(stratified.where(bucket == cut_bucket), cuts, draw.seed))
+    places = {cut.stratum: offset + cut.n_held for cut, offset in zip(cuts, offsets)}
+    last = ranked.where(F.col("place") == _per_stratum(F.col("stratum"), places)).collect()
+    return {row.stratum: _sort_key_literal(row.key) for row in last}
 
 
-def _hold_out(bucketed: DataFrame, draw: Draw, stratum: Column) -> Holdout:
-    flagged = _flag_held(bucketed, draw, stratum)
-    kept = flagged.where("NOT held")
-    held = materialize(mark_cold(flagged.where("held"), *seen_ids(kept)))
-    return Holdout(kept, held.where("cold IS NULL"), held.where("cold IS NOT NULL")).select(bucketed.columns)
+def _is_held(prepared: DataFrame, draw: Draw, stratum: Column) -> Column:
+    cuts = _find_cuts(prepared, draw, stratum)
+    if not cuts:
+        return F.lit(False)
+    bucket, key = F.col(draw.bucket_column), _sort_key(draw.seed)
+    cut_bucket = _per_stratum(stratum, {cut.stratum: cut.bucket for cut in cuts})
+    # The strata's cuts lie close together, so these two cheap tests settle nearly every row.
+    before_cuts, near_cuts = bucket < min(cut.bucket for cut in cuts), bucket <= max(cut.bucket for cut in cuts)
+    contested = prepared.where(near_cuts & (bucket == cut_bucket)).select(stratum.alias("stratum"), key.alias("key"))
+    last_key = _per_stratum(stratum, _last_held_keys(contested, cuts))
+    return before_cuts | (near_cuts & F.when(bucket == cut_bucket, key <= last_key).otherwise(bucket < cut_bucket))
 
 
 def stratified_sample(rows: DataFrame, draw: Draw) -> DataFrame:
     """Add ``stratum`` and ``held`` to usable ratings, holding each stratum's share, rounded up."""
-    bucketed = _with_buckets(rows, [draw])
-    return _flag_held(bucketed, draw, rating_stratum(bucketed)).drop(draw.bucket_column)
+    prepared, stratum = _prepare(rows, [draw])
+    return prepared.select(*rows.columns, stratum.alias("stratum"), _is_held(prepared, draw, stratum).alias("held"))
+
+
+def repeated_samples(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
+    """Every usable rating once per draw, with the draw's ``seed`` and whether it is ``held`` there."""
+    prepared, stratum = _prepare(rows, draws)
 
+    def outcome(draw: Draw) -> Column:
+        return F.struct(F.lit(draw.seed).alias("seed"), _is_held(prepared, draw, stratum).alias("held"))
 
-def hold_out_repeatedly(rows: DataFrame, draws: Sequence[Draw]) -> list[Holdout]:
-    """One independent hold-out of the usable ratings per draw."""
-    bucketed = _with_buckets(rows, draws)
-    stratum = rating_stratum(bucketed)
-    holdouts = map_concurrently(rows.sparkSession, lambda draw: _hold_out(bucketed, draw, stratum), draws)
-    return [holdout.select(rows.columns) for holdout in holdouts]
+    return prepared.select(*rows.columns, F.inline(F.array(*map_concurrently(rows.sparkSession, outcome, draws))))
 
 
 def hold_out(rows: DataFrame, draw: Draw) -> Holdout:
-    """Hold out a stratified share of the usable ratings."""
-    return hold_out_repeatedly(rows, [draw])[0]
+    """Hold out a stratified share of usable ratings."""
+    prepared, stratum = _prepare(rows, [draw])
+    return Holdout.of(prepared, _is_held(prepared, draw, stratum), rows.columns)
 
 
-def split_ratings(rows: DataFrame, validation: Draw = VALIDATION_DRAW, test: Draw = TEST_DRAW) -> Splits:
+def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw = TEST_DRAW) -> Splits:
     """Split usable ratings twice, so that every user and item that gets scored has been trained on.
 
     Cold rows of the validation draw go back to ``dev``; those of the test draw are dropped.
     """
-    bucketed = _with_buckets(rows, [validation, test])
-    first = _hold_out(bucketed, validation, rating_stratum(bucketed))
-    dev = first.kept.unionByName(first.cold)
-    second = _hold_out(dev, test, rating_stratum(dev))
-    parts = (dev, first.warm, second.kept, second.warm, second.cold)
+    prepared, stratum = _prepare(rows, [first, second])
+    dev, validation = Holdout.of(prepared, _is_held(prepared, first, stratum), prepared.columns).give_back()
+    tuning = Holdout.of(dev, _is_held(dev, second, rating_stratum(dev)), rows.columns)
+    parts = (dev, validation, tuning.kept, tuning.warm, tuning.cold, tuning.held)
     return Splits(*(part.select(*rows.columns) for part in parts))
 
 

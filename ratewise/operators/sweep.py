@@ -8,20 +8,23 @@ not depend on the grid, and no rating crosses the network with more than a few n
   summed and joined back where the rows already are.
 * The genres effect is never joined back. It is constant in its group, so the squared error that
   remains follows from the group's sums.
+
+Below, ``e0``, ``e1`` and ``e2`` are a row's errors with no, one and two effects, and ``sse0`` to
+``sse3`` are sums of squared errors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import fold_of_pair
-from ratewise.operators.effects import ITEM, fit_effects
-from ratewise.operators.joins import fits_broadcast, lookup_all
+from ratewise.operators.effects import ITEM, fit_effects, separately_per
+from ratewise.operators.joins import lookup_all
 from ratewise.operators.skew import Salting
-from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
+from ratewise.runtime import materialize, run_concurrently, spread
 
 # Grid points evaluated per row. More would make the generated code too long to compile well.
 MAX_LANES = 16
@@ -35,80 +38,115 @@ class Penalties(NamedTuple):
     lam_genres: float
 
 
-def shared_penalties(values: Sequence[float]) -> list[Penalties]:
+def shared_penalties(values: Iterable[float]) -> list[Penalties]:
     return [Penalties(value, value, value) for value in values]
 
 
-PENALTY_GRID = shared_penalties([tenths / 10 for tenths in range(10, 101)])
+PENALTY_GRID = shared_penalties(tenths / 10 for tenths in range(10, 101))
+
+
+def _pick(points: Sequence[Penalties], index: str) -> dict[str, str]:
+    """SQL for each penalty of the point at position ``index``."""
+    return {
+        name: f"array({', '.join(f'{value}D' for value in values)})[{index}]"
+        for name, values in zip(Penalties._fields, zip(*points))
+    }
 
 
 class _Lanes:
-    """A grid folded into ``blocks`` rows of ``width`` columns, and SQL that addresses it."""
+    """A grid folded into ``blocks`` rows of ``width`` columns."""
 
     def __init__(self, grid: Sequence[Penalties]):
         self.blocks = math.ceil(len(grid) / MAX_LANES)
         self.width = math.ceil(len(grid) / self.blocks)
-        self.padded = [*grid, *[grid[-1]] * (self.blocks * self.width - len(grid))]
+        self.points = [*grid, *[grid[-1]] * (self.blocks * self.width - len(grid))]
 
     def each(self, template: str) -> list[str]:
         """``template`` once per lane, with ``{k}`` its number and ``{lam_item}`` etc. its penalties."""
-        return [template.format(k=lane, **self._penalties(lane)) for lane in range(self.width)]
+        return [template.format(k=k, **_pick(self.points[k :: self.width], "block")) for k in range(self.width)]
 
-    def _penalties(self, lane: int) -> dict[str, str]:
-        per_block = zip(*self.padded[lane :: self.width])
-        return {
-            name: f"array({', '.join(f'{value}D' for value in values)})[block]"
-            for name, values in zip(Penalties._fields, per_block)
-        }
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0, {self.blocks - 1})) AS block")
 
 
-def _item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
-    """Add ``e1_<lane>``, the error left by the mean and the item effect, to rows with a ``block``."""
+def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
     return rows.selectExpr("*", *lanes.each("e0 - s / (n + {lam_item}) AS e1_{k}"))
 
 
-def _per_block(rows: DataFrame, lanes: _Lanes) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {lanes.blocks - 1})) AS block")
-
-
-def _user_errors(rows: DataFrame, salting: Salting, lanes: _Lanes) -> DataFrame:
-    """Fan rows out over the grid with ``e1_<lane>`` and ``e2_<lane>``, the error after the user effect."""
-    clustered = salting.cluster(rows)
+def _with_user_errors(rows: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
+    clustered = users.cluster(rows)
     effects = (
-        _item_errors(_per_block(clustered.where("NOT is_test"), lanes), lanes)
-        .groupBy("user_id", "block")
+        _with_item_errors(lanes.fan_out(clustered.where("NOT is_test")), lanes)
+        .groupBy(*users.keys, "block")
         .agg(*map(F.expr, lanes.each("sum(e1_{k}) / (count(*) + {lam_user}) AS b_{k}")))
     )
-    joined = clustered.join(salting.replicate(effects).hint("merge"), list(salting.shuffle_keys))
-    return _item_errors(joined, lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
+    joined = clustered.join(users.replicate(effects).hint("merge"), list(users.shuffle_keys))
+    return _with_item_errors(joined, lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
 
 
-def _error_sums(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
+def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
     """Aggregate the lanes side by side, then turn them into one row per group and grid ``point``."""
-    per_lane = ", ".join(f"'{name}', sum({value})" for name, value in sums.items())
-    structs = ", ".join(lanes.each(f"named_struct({per_lane})"))
+    fields = ", ".join(f"sum({value}) AS {name}" for name, value in sums.items())
     totals = errors.groupBy("block", *by).agg(
-        F.expr("count(*) AS n"), F.expr("sum(e0 * e0) AS sse0"), F.expr(f"array({structs}) AS lanes")
+        F.expr("count(*) AS n"),
+        F.expr("sum(e0 * e0) AS sse0"),
+        F.expr(f"array({', '.join(lanes.each(f'struct({fields})'))}) AS lanes"),
     )
     unfolded = totals.selectExpr("*", "posexplode(lanes) AS (lane, sums)")
     return unfolded.selectExpr(f"block * {lanes.width} + lane AS point", *by, "n", "sse0", "sums.*")
 
 
-def _with_genres_error(sums: DataFrame, points: DataFrame) -> DataFrame:
-    """Add ``sse3`` to each genres group's test sums, from the effect that its training sums give."""
-    test_sums = [F.expr(f"sum({name}) FILTER (WHERE is_test) AS {name}") for name in sums.columns[3:]]
-    paired = sums.groupBy("point", "genres").agg(
-        *test_sums,
-        F.expr("sum(total) FILTER (WHERE NOT is_test) AS train_total"),
-        F.expr("sum(n) FILTER (WHERE NOT is_test) AS train_n"),
-    )
+def _squared_errors(errors: DataFrame, lanes: _Lanes, depth: int, groups: Sequence[str]) -> DataFrame:
+    """Partial ``n`` and ``sse0`` to ``sse<depth>`` of the test rows, per group and grid point."""
+    squares = {f"sse{d}": f"e{d}_{{k}} * e{d}_{{k}}" for d in (1, 2) if d <= depth}
+    if depth < 3:
+        return _sums_per_point(errors.where("is_test"), lanes, squares, groups)
+    sums = _sums_per_point(errors, lanes, squares | {"total": "e2_{k}"}, [*groups, "genres", "is_test"])
+    of_test = [f"sum({name}) FILTER (WHERE is_test) AS {name}" for name in ("n", "total", "sse0", *squares)]
+    of_train = [f"sum({name}) FILTER (WHERE NOT is_test) AS train_{name}" for name in ("n", "total")]
+    penalty = _pick(lanes.points, "point")["lam_genres"]
     return (
-        paired.join(F.broadcast(points), "point")
-        .selectExpr("*", "coalesce(train_total / (train_n + lam_genres), 0) AS b_g")
+        sums.groupBy("point", *groups, "genres")
+        .agg(*map(F.expr, of_test + of_train))
+        .selectExpr("*", f"coalesce(train_total / (train_n + {penalty}), 0) AS b_g")
         .selectExpr("*", "greatest(sse2 - 2 * b_g * total + n * b_g * b_g, 0) AS sse3")
     )
 
 
+def _curves(
+    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int, group: str | None = None
+) -> DataFrame:
+    """``penalty_curves`` for rows marked ``is_test``, optionally with a separate model per ``group``."""
+    lanes, groups = _Lanes(grid), [group] if group else []
+    *means, item = terms = separately_per(group, [ITEM]) if group else [ITEM]
+    model, users = run_concurrently(
+        rows.sparkSession,
+        lambda: fit_effects(rows.where("NOT is_test"), terms=terms),
+        lambda: Salting.measure(rows, [*groups, "user_id"]) if depth > 1 else None,
+    )
+    sides = [ITEM.side(movies.select("item_id", "genres"))] if depth == 3 and "genres" not in rows.columns else []
+    sides += [item.side(model.effects[item].drop(item.name))]
+    sides += [mean.side(model.effects[mean].drop("n", "s")) for mean in means]
+    centred = lookup_all(rows, sides).where("n > 0").withColumn("e0", F.col("rating") - model.prediction(len(means)))
+    errors = _with_user_errors(centred, users, lanes) if users else _with_item_errors(lanes.fan_out(centred), lanes)
+
+    # One empty row per point keeps the grid whole when there is nothing to score.
+    every_point = rows.sparkSession.range(0, len(grid), numPartitions=1).selectExpr("int(id) AS point")
+    scores = ", ".join(f"sqrt(sum(sse{d}) / sum(n))" for d in range(depth + 1))
+    return (
+        _squared_errors(errors, lanes, depth, groups)
+        .where(f"point < {len(grid)}")
+        .unionByName(every_point, allowMissingColumns=True)
+        .groupBy("point", *groups)
+        .agg(F.expr("coalesce(sum(n), 0) AS n_scored"), F.expr(f"array({scores}) AS scores"))
+        .selectExpr(
+            *(f"{value} AS {name}" for name, value in _pick(grid, "point").items()),
+            "n_scored",
+            "posexplode(scores) AS (depth, rmse)",
+        )
+    )
+
+
 def penalty_curves(
     train: DataFrame,
     test: DataFrame,
@@ -116,49 +154,13 @@ def penalty_curves(
     grid: Sequence[Penalties] = PENALTY_GRID,
     depth: int = 3,
 ) -> DataFrame:
-    """``(depth, lam_item, lam_user, lam_genres, n_scored, rmse)`` for 0 to ``depth`` effects.
+    """``(lam_item, lam_user, lam_genres, n_scored, depth, rmse)`` of the models with 0 to ``depth`` effects.
 
     Test rows of an unseen item are left out, as are, from depth 2 on, those of an unseen user.
     At depth 3, ``genres`` is taken from ``movies`` unless the rows have it.
     """
-    lanes = _Lanes(grid)
-    points = literal_table(
-        train.sparkSession,
-        [(point, *map(float, penalties)) for point, penalties in enumerate(grid)],
-        "point int, lam_item double, lam_user double, lam_genres double",
-    )
-    model = fit_effects(train, terms=[ITEM])
-    sides = [ITEM.side(model.effects[ITEM].select("item_id", "n", "s"))]
-    if depth == 3 and "genres" not in train.columns:
-        sides.append(ITEM.side(movies.select("item_id", "genres")))
-    tagged = test.selectExpr(*train.columns, "true AS is_test")
-    if depth >= 2:
-        tagged = tagged.unionByName(train.selectExpr("*", "false AS is_test"))
-    rows = lookup_all(tagged, sides).where("n > 0").withColumn("e0", F.col("rating") - F.lit(model.mu))
-
-    sums = {"sse1": "e1_{k} * e1_{k}"}
-    if depth == 1:
-        errors = _item_errors(_per_block(rows, lanes), lanes)
-    else:
-        by_user = ("user_id",)
-        salting = Salting(by_user) if fits_broadcast(tagged) else Salting.measure(tagged, by_user)
-        errors = _user_errors(rows, salting, lanes)
-        sums["sse2"] = "e2_{k} * e2_{k}"
-    if depth == 3:
-        by_genres = _error_sums(errors, lanes, sums | {"total": "e2_{k}"}, ["genres", "is_test"])
-        squared_errors = _with_genres_error(by_genres, points)
-    else:
-        squared_errors = _error_sums(errors.where("is_test"), lanes, sums, [])
-
-    depths = range(depth + 1)
-    scores = squared_errors.groupBy("point").agg(
-        F.expr("sum(n) AS n"), *(F.expr(f"sqrt(sum(sse{d}) / sum(n)) AS rmse{d}") for d in depths)
-    )
-    return points.join(scores, "point", "left").selectExpr(
-        *Penalties._fields,
-        "coalesce(n, 0) AS n_scored",
-        f"posexplode(array({', '.join(f'rmse{d}' for d in depths)})) AS (depth, rmse)",
-    )
+    rows = train.selectExpr("*", "false AS is_test").union(test.selectExpr(*train.columns, "true"))
+    return _curves(rows, movies, grid, depth)
 
 
 def is_best(score: str = "rmse") -> Column:
@@ -174,16 +176,10 @@ def cross_validate(
     folds: int = 5,
     seed: int = 9,
 ) -> DataFrame:
-    """``penalty_curves`` with each fold held out in turn: ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
-    folded = materialize(spread(ratings.drop("ts")).withColumn("fold", fold_of_pair(seed, folds)))
-
-    def curves_without(fold: int) -> DataFrame:
-        held = F.col("fold") == fold
-        return materialize(penalty_curves(folded.where(~held), folded.where(held), movies, grid))
-
-    curves = union_all(map_concurrently(ratings.sparkSession, curves_without, range(folds)))
+    """``penalty_curves`` with each fold held out in turn, as ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
+    folded = materialize(spread(ratings.drop("ts")).withColumn("own_fold", fold_of_pair(seed, folds)))
+    rows = folded.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
+    curves = _curves(rows.selectExpr("*", "fold = own_fold AS is_test"), movies, grid, depth=3, group="fold")
     return curves.groupBy("depth", *Penalties._fields).agg(
-        F.sum("n_scored").alias("n_scored"),
-        F.avg("rmse").alias("mean_rmse"),
-        F.stddev_samp("rmse").alias("sd_rmse"),
+        F.expr("sum(n_scored) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse")
     )

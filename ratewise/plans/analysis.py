@@ -38,7 +38,7 @@ class Analysis:
 
     def sweep(self) -> DataFrame:
         """The test error of every model at every penalty."""
-        train, test = self.splits.train, self.splits.test
+        train, test = self.splits.train, self.splits.unsifted_test
         return self.output.stage_table("test_errors", lambda: selection.sweep_all_models(train, test, self.movies))
 
     def curves(self, errors: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def baseline_model_ladder(spark: SparkSession, data_dir: str, output_dir: str |
     catalog = Catalog(spark, data_dir)
     splits = split_ratings(catalog.usable_ratings())
     model = fit_effects(splits.train, catalog.movies(), penalty=0)
-    ladder = error_ladder(model, model.transform(splits.test, catalog.movies()))
+    ladder = error_ladder(model, model.transform_known(splits.unsifted_test, catalog.movies()))
     report = ladder.select(F.expr("depth + 1 AS step"), selection.model_name(), "n_scored", "rmse", "improvement_pct")
     return Output(spark, output_dir).publish("baseline_models", report)
 

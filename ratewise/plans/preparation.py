@@ -1,11 +1,9 @@
 """Getting ratings ready for modelling: checking, enriching and splitting them."""
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import FACT_COLUMNS, failed_check, is_usable
+from ratewise.functions.ratings import FACT_COLUMNS, RATING_COLUMNS, failed_check, is_usable
 from ratewise.operators.joins import enrich, known_rows, mark_cold, seen_ids
 from ratewise.operators.profiling import quality_checks
 from ratewise.operators.splitting import (
@@ -18,8 +16,9 @@ from ratewise.operators.splitting import (
     stratified_sample,
 )
 from ratewise.sources.catalog import Catalog
-from ratewise.sources.output import Output
+from ratewise.sources.output import Output, Tables
 
+SPLIT_TABLES = ("dev", "validation", "train", "test", "dropped")
 UNUSABLE_RATINGS = "quarantine/ratings"
 
 
@@ -29,12 +28,12 @@ def unusable_rows(ratings: DataFrame) -> DataFrame:
 
 def split_tables(facts: DataFrame, output: Output) -> Splits:
     """Write one table per split of the usable facts, and a quarantine of the others."""
-    names = [part.name for part in fields(Splits)]
-    tables = output.stage(
-        [*names, UNUSABLE_RATINGS],
-        lambda: vars(split_ratings(facts.where(is_usable()))) | {UNUSABLE_RATINGS: unusable_rows(facts)},
-    )
-    return Splits(*(tables[name] for name in names))
+
+    def build() -> Tables:
+        return vars(split_ratings(facts.where(is_usable()))) | {UNUSABLE_RATINGS: unusable_rows(facts)}
+
+    tables = output.stage([*SPLIT_TABLES, UNUSABLE_RATINGS], build)
+    return Splits(**{name: tables[name] for name in SPLIT_TABLES}, unsifted_test=tables["test"])
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,10 +81,11 @@ def stratified_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_give_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a tenth for validation, returning cold rows to development so that none is lost."""
     catalog = Catalog(spark, data_dir)
-    parts = enrich(labelled(**vars(hold_out(catalog.usable_ratings(), VALIDATION_DRAW))), catalog.movies())
-    return parts.selectExpr(
-        *FACT_COLUMNS, "if(split = 'warm', 'validation', 'dev') AS split", "split = 'cold' AS given_back"
+    holdout = hold_out(catalog.usable_ratings(), VALIDATION_DRAW)
+    rows = holdout.kept.selectExpr("*", "'dev' AS split", "false AS given_back").union(
+        holdout.held.selectExpr(*RATING_COLUMNS, "if(cold IS NULL, 'validation', 'dev')", "cold IS NOT NULL")
     )
+    return enrich(rows, catalog.movies()).select(*FACT_COLUMNS, "split", "given_back")
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def profile_tables(dev: DataFrame, movies: DataFrame, output: Output) -> Tables:
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the development set: cardinalities, missing values, activity and genre means."""
     catalog = Catalog(spark, data_dir)
-    holdout = hold_out(catalog.usable_ratings(), VALIDATION_DRAW)
-    tables = profile_tables(holdout.kept.unionByName(holdout.cold), catalog.movies(), Output(spark, output_dir))
+    dev, _ = hold_out(catalog.usable_ratings(), VALIDATION_DRAW).give_back()
+    tables = profile_tables(dev, catalog.movies(), Output(spark, output_dir))
     distinct = tables["distinct"].selectExpr("n_users AS user_id", "n_items AS item_id", "n_genres AS genres")
     counts = {
         "distinct": distinct.unpivot([], None, "label", "n"),

@@ -80,6 +80,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,12 +1,17 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. The library works in any other session too."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs repeat the same few hundred stages; the default cache of 100 would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every event id, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,11 +20,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(name: str = "ratewise") -> SparkSession:
-    """Start or join a session. Settings given to ``spark-submit`` win over the recommended ones."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    given = SparkConf()
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if not given.contains(setting):
-            spark.conf.set(setting, value)
-    return spark
+def get_session(name: str = "ratewise", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. ``settings`` and the cluster's own configuration win over the recommended settings."""
+    context = SparkContext.getOrCreate(SparkConf().setAppName(name).setAll(list((settings or {}).items())))
+    given = context.getConf()
+    missing = {setting: value for setting, value in RECOMMENDED_SETTINGS.items() if not given.contains(setting)}
+    return SparkSession.builder.config(map=missing).getOrCreate()

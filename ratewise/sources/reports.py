@@ -29,9 +29,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    # An empty field is null anyway; a null marker that cannot occur keeps "" from becoming one.
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder)
+    """Read the files of ``write_csv`` exactly."""
+    return spark.read.schema(schema).csv(
+        folder,
+        **CSV_DIALECT,
+        multiLine=True,
+        # An empty field is null anyway; a null marker that cannot occur keeps "" from becoming one.
+        nullValue=uuid.uuid4().hex,
+        # The default is the NUL character, which would then be dropped from quoted text.
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

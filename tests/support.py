@@ -1,17 +1,20 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ratewise.sources.catalog import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -25,6 +28,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str, statement: str) -> pd.DataFrame:
+    with connect(data_dir) as database:
+        return database.sql(statement).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]
@@ -55,13 +63,12 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert_rows(actual, expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
