@@ -22,7 +22,7 @@ from ratewise.operators.effects import (
     separately_per,
 )
 from ratewise.operators.joins import lookup_all
-from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples
+from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
 from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
 
 # The distribution function of a Poisson count with mean 1, as far as a double can tell it from 1.
@@ -144,6 +144,16 @@ def repeated_holdout(
     )
 
 
+def _errors_per_run(run: str, train: DataFrame, test: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
+    """``(<run>, n_fit, n_scored, n_cold, rmse)`` of one model per value of ``run``, unseen keys adding nothing."""
+    terms = separately_per(run)
+    model = fit_effects(train, movies, terms, penalty)
+    is_cold = F.isnull(ITEM.name) | F.isnull(USER.name)
+    scored = model.transform(test, movies, fallback=True).groupBy(run)
+    errors = scored.agg(F.count("*").alias("n_scored"), F.count_if(is_cold).alias("n_cold"), rmse().alias("rmse"))
+    return model.effects[terms[0]].selectExpr(run, "n AS n_fit").join(errors, run)
+
+
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Score each year's ratings with a model of all earlier years, unseen keys adding nothing.
 
@@ -158,15 +168,17 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEF
         .withColumn("rating_year", F.explode(F.lit(years).cast("array<int>")))
         .where("own_year < rating_year")
     )
-    terms = separately_per("rating_year")
-    model = fit_effects(history, movies, terms, penalty)
-    scored = model.transform(dated.where(F.col("rating_year").isin(years)), movies, fallback=True)
-    errors = scored.groupBy("rating_year").agg(
-        F.count("*").alias("n_scored"),
-        F.count_if(F.isnull(ITEM.name) | F.isnull(USER.name)).alias("n_cold"),
-        rmse().alias("rmse"),
-    )
-    return model.effects[terms[0]].selectExpr("rating_year", "n AS n_fit").join(errors, "rating_year")
+    return _errors_per_run("rating_year", history, dated.where(F.col("rating_year").isin(years)), movies, penalty)
+
+
+def errors_by_training_share(
+    train: DataFrame, test: DataFrame, movies: DataFrame, steps: int = 5, seed: int = 9, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Score all test rows with models of growing, nested shares of the training pairs."""
+    nested = with_folds(train, seed, steps).selectExpr("*", f"explode(sequence(own_fold + 1, {steps})) AS parts")
+    repeated = test.selectExpr("*", f"explode(sequence(1L, {steps})) AS parts")
+    errors = _errors_per_run("parts", nested, repeated, movies, penalty)
+    return errors.selectExpr(f"parts / {steps} AS share", "* EXCEPT (parts)")
 
 
 def compare_orders(

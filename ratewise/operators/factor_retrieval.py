@@ -1,10 +1,11 @@
 """Each user's exact best unrated items under a factor model, without scoring every pair.
 
-By the Cauchy-Schwarz inequality an item scores at most its *reach*, the length of (positive bias,
-factors), times the length of (1, user factors). Items are cut into blocks in order of falling
-reach. All users score the first block, which sets the score that any other item has to beat, and
-then only those further blocks whose reach could beat it. The penalty keeps the reach of the many
-rarely rated items small, so most blocks are ruled out for most users.
+An item's score for a user is the dot product of (item bias, item factors) with (1, user factors).
+By the Cauchy-Schwarz inequality it is at most the length of the first vector, the item's *reach*,
+times the length of the second. Items are cut into blocks in order of falling reach. All users score
+the first block, which sets the score that any other item has to beat, and then only those further
+blocks whose reach could beat it. The penalty keeps the reach of the many rarely rated items small,
+so nearly all blocks are ruled out for nearly all users.
 """
 
 import math
@@ -20,42 +21,59 @@ from ratewise.operators.charts import CHART_LENGTH
 from ratewise.operators.factors import FactorModel, factor_names
 from ratewise.operators.joins import lookup
 from ratewise.operators.ranking import first_rows_per_group, number_rows
-from ratewise.runtime import materialize, shuffle_partitions
+from ratewise.runtime import materialize, measured, shuffle_partitions
 
-ITEMS_PER_BLOCK = 1_024
+ITEMS_PER_BLOCK = 512
 USERS_PER_GROUP = 2_048
 
 # Reach is looked up only at blocks this far apart, which keeps the list short for any catalogue.
 STOP_SPACING = 1.25
 
 
-def _best_in_blocks(visits: DataFrame, blocks: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """``(user_id, item_id, score)`` of the ``k`` best unrated items of each ``(user_id, block, vector)``."""
+def _with_lengths(model: FactorModel) -> tuple[DataFrame, DataFrame]:
+    """Users with their ``vector`` and ``length``, and items with their ``vector`` and ``reach``.
+
+    Stretching all user factors and shrinking all item factors alike changes no score, but it does
+    change the bound, which is tightest if a typical user's vector points the way of the best items.
+    """
+    factors = ", ".join(factor_names(model.rank))
+    squares = " + ".join(f"{name} * {name}" for name in factor_names(model.rank))
+    balance = model.users.selectExpr(f"sqrt(avg({squares}))").first()[0] or 1.0
+    length = f"sqrt(1 + ({squares}) / {balance}D)"
+    reach = f"sqrt(pow(greatest(bias, 0), 2) + ({squares}) * {balance}D)"
+    return (
+        model.users.selectExpr("user_id", "bias", f"array(1D, {factors}) AS vector", f"{length} AS length"),
+        model.items.selectExpr("item_id", f"array(bias, {factors}) AS vector", f"{reach} AS reach"),
+    )
+
+
+def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """``(user_id, item_id, score)``: for each visit of a user to a block, up to ``k`` unrated items above ``to_beat``."""
 
     def matrix(vectors: pa.Array) -> np.ndarray:
         return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    def score_block(users: pa.Table, block: pa.Table) -> pa.Table:
-        user_id, vectors, seen = (users[name].combine_chunks() for name in ("user_id", "vector", "seen"))
-        items = block["items"].combine_chunks().flatten()
-        item_id = items.field("item_id").to_numpy()
-        scores = np.einsum("uf,fi->ui", matrix(vectors), matrix(items.field("vector")).T.copy())
+    def score_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        [users], members = visitors.combine_chunks().to_batches(), block["members"].combine_chunks().flatten()
+        item_id, seen = members.field("item_id").to_numpy(), users["seen"]
+        scores = np.einsum("uf,fi->ui", matrix(users["vector"]), matrix(members.field("vector")).T.copy())
         scores[seen.value_parent_indices().to_numpy(), np.searchsorted(item_id, seen.flatten().to_numpy())] = -np.inf
         kept = min(k, len(item_id))
-        column = np.argpartition(scores, -kept, axis=1)[:, -kept:].ravel()
-        row = np.repeat(np.arange(len(users)), kept)
-        best = pa.table({"user_id": user_id.take(row), "item_id": item_id[column], "score": scores[row, column]})
-        return best.filter(np.isfinite(scores[row, column]))
+        row, column = np.repeat(np.arange(len(users)), kept), np.argpartition(scores, -kept)[:, -kept:].ravel()
+        best = pa.table({"user_id": users["user_id"].take(row), "item_id": item_id[column], "score": scores[row, column]})
+        return best.filter(scores[row, column] > users["to_beat"].to_numpy()[row])
 
     sizes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_GROUP).alias("groups")))
-    grouped = lookup(visits, sizes, "block").withColumn("group", F.expr("pmod(xxhash64(user_id), groups)"))
+    visited = measured(items.join(sizes, "block", "left_semi"))
+    blocks = visited.groupBy("block").agg(F.expr("sort_array(collect_list(struct(item_id, vector))) AS members"))
+    rated = lookup(ratings.select(*PAIR), visited.select("item_id", "block"), "item_id", "inner")
     seen = rated.groupBy("user_id", "block").agg(F.collect_set("item_id").alias("seen"))
-    users = grouped.join(seen, ["user_id", "block"], "left")
+    grouped = lookup(visits, sizes, "block").withColumn("group", F.expr("pmod(xxhash64(user_id), groups)"))
+    visitors = grouped.join(seen, ["user_id", "block"], "left")
     copies = lookup(grouped.select("block", "group").distinct(), blocks, "block")
-    tasks = shuffle_partitions(visits.sparkSession)
     left, right = (
-        side.toDF(*side.columns).repartition(tasks, "block", "group").groupBy("block", "group")
-        for side in (users, copies)
+        side.toDF(*side.columns).repartition(shuffle_partitions(side.sparkSession), "block", "group").groupBy("block", "group")
+        for side in (visitors, copies)
     )
     return materialize(left.cogroup(right).applyInArrow(score_block, "user_id bigint, item_id bigint, score double"))
 
@@ -65,31 +83,28 @@ def _blocks_within_reach(items: DataFrame, needed: Column, block_size: int) -> C
     n_blocks = math.ceil(items.count() / block_size)
     stops = {int(STOP_SPACING**power) for power in range(math.ceil(math.log(n_blocks + 1, STOP_SPACING)))}
     heads = items.where(F.col("place").isin([stop * block_size + 1 for stop in stops])).select("block", "reach")
-    return F.coalesce(*(F.when(needed > reach + NOISE, block) for block, reach in sorted(heads.collect())), F.lit(n_blocks))
+    out_of_reach = [F.when(needed > reach + NOISE, block) for block, reach in sorted(heads.collect())]
+    return F.coalesce(*out_of_reach, F.lit(n_blocks))
 
 
 def top_unseen_by_factors(
     model: FactorModel, ratings: DataFrame, k: int = CHART_LENGTH, block_size: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """``(user_id, rank, item_id, pred)``: every user's ``k`` best items among those they did not rate."""
-    factors = ", ".join(factor_names(model.rank))
-    squares = " + ".join(f"{name} * {name}" for name in factor_names(model.rank))
-    users = model.users.selectExpr("user_id", "bias", f"array(1D, {factors}) AS vector", f"sqrt(1 + {squares}) AS length")
-    reaching = model.items.selectExpr(
-        "item_id", f"array(bias, {factors}) AS vector", f"sqrt(pow(greatest(bias, 0), 2) + {squares}) AS reach"
-    )
-    items = number_rows(reaching, [F.desc("reach"), "item_id"], "place").selectExpr("*", f"(place - 1) DIV {block_size} AS block")
-    blocks = items.groupBy("block").agg(F.expr("sort_array(collect_list(struct(item_id, vector))) AS items"))
-    rated = lookup(ratings.select(*PAIR), items.select("item_id", "block"), "item_id", "inner")
-
-    first = _best_in_blocks(users.selectExpr("user_id", "0L AS block", "vector"), blocks, rated.where("block = 0"), k)
-    to_beat = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat"))
-    visits = materialize(
-        users.join(to_beat, "user_id", "left")
+    users, unordered = _with_lengths(model)
+    ordered = number_rows(unordered, [F.desc("reach"), "item_id"], "place")
+    items = ordered.selectExpr("*", f"(place - 1) DIV {block_size} AS block")
+
+    first_visits = users.selectExpr("user_id", "vector", "double('-inf') AS to_beat", "0L AS block")
+    first = _best_in_blocks(first_visits, items, ratings, k)
+    full_lists = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat"))
+    later_visits = materialize(
+        users.join(full_lists, "user_id", "left")
+        .fillna(-math.inf, "to_beat")
         .withColumn("n_blocks", _blocks_within_reach(items, F.expr("to_beat / length"), block_size))
         .where("n_blocks > 1")
-        .selectExpr("user_id", "explode(sequence(1L, n_blocks - 1)) AS block", "vector")
+        .selectExpr("user_id", "vector", "to_beat", "explode(sequence(1L, n_blocks - 1)) AS block")
     )
-    candidates = first.unionByName(_best_in_blocks(visits, blocks, rated.join(visits, ["user_id", "block"], "left_semi"), k))
+    candidates = first.unionByName(_best_in_blocks(later_visits, items, ratings, k))
     best = first_rows_per_group(candidates, "user_id", [F.desc("score"), "item_id"], k)
     return best.join(users, "user_id").selectExpr("user_id", "rank", "item_id", f"{model.mu}D + bias + score AS pred")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.skew import Salting
-from ratewise.runtime import fits_broadcast
+from ratewise.runtime import fits_broadcast, measured
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def enrich(ratings: DataFrame, movies: DataFrame, columns: Sequence[str] = ("tit
 
 def seen_ids(train: DataFrame) -> list[DataFrame]:
     """The distinct users and the distinct items of ``train``, as two one-column tables."""
-    return [train.select(key).distinct() for key in PAIR]
+    return [measured(train.select(key).distinct()) for key in PAIR]
 
 
 def known_rows(rows: DataFrame, train: DataFrame) -> DataFrame:

@@ -3,32 +3,40 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewise.operators.skew import Salting
-from ratewise.runtime import broadcast_limit, shuffle_partitions
+from ratewise.runtime import broadcast_limit, cached, shuffle_partitions
 
 BYTES_PER_NUMBER = 8
 
 
 @dataclass(frozen=True)
 class Edges:
-    """Cached edges, laid out so that a pass over them does not shuffle them again."""
+    """Cached edges. They are laid out ``by_source``, or by target if the values can be broadcast."""
 
     rows: DataFrame
     source: tuple[str, ...]
     target: tuple[str, ...]
-    salting: Salting | None
+    by_source: Salting | None
 
-    def gather(self, values: DataFrame) -> GroupedData:
-        """Join one row of ``values`` per source to the edges and group them by target."""
-        if self.salting is None:
-            joined = self.rows.join(F.broadcast(values), list(self.source))
-        else:
-            joined = self.rows.join(self.salting.replicate(values), list(self.salting.shuffle_keys))
-        return joined.groupBy(*self.target)
+    @cached_property
+    def _by_target(self) -> Salting:
+        return Salting.measure(self.rows, self.target)
+
+    def gather(self, values: DataFrame, wide_sums: bool = False) -> GroupedData:
+        """Join one row of ``values`` per source to the edges and group them by target.
+
+        Partial sums are shuffled, unless they are ``wide_sums``, much larger than the values
+        themselves. Then the values travel to their targets before anything is summed.
+        """
+        if self.by_source is None:
+            return self.rows.join(F.broadcast(values), list(self.source)).groupBy(*self.target)
+        joined = self.rows.join(self.by_source.replicate(values), list(self.by_source.shuffle_keys))
+        return (self._by_target.cluster(joined) if wide_sums else joined).groupBy(*self.target)
 
 
 @contextmanager
@@ -37,18 +45,15 @@ def cached_edges(
 ) -> Iterator[Edges]:
     """Cache a stored table with one row per source and target for the length of a fit.
 
-    If the values of all sources fit a broadcast, edges are laid out by target, which then has at
-    most that many, and a pass needs no shuffle. Otherwise they are laid out by salted source, and
-    a pass shuffles only the values and the partial sums. A lost partition is rebuilt from ``rows``.
+    If the values of all ``n_sources`` fit a broadcast, edges are laid out by target, which then has
+    at most that many, and a pass needs no shuffle. Otherwise they are laid out by salted source, so
+    that only the values are shuffled to meet them.
     """
     spark = rows.sparkSession
     if n_sources * (len(source) + numbers_per_source) * BYTES_PER_NUMBER <= broadcast_limit(spark):
-        salting, arranged = None, rows.repartition(shuffle_partitions(spark), *target)
+        by_source, arranged = None, rows.repartition(shuffle_partitions(spark), *target)
     else:
-        salting = Salting.measure(rows, source)
-        arranged = salting.cluster(rows).sortWithinPartitions(*salting.shuffle_keys)
-    arranged.persist()
-    try:
-        yield Edges(arranged, tuple(source), tuple(target), salting)
-    finally:
-        arranged.unpersist()
+        by_source = Salting.measure(rows, source)
+        arranged = by_source.cluster(rows).sortWithinPartitions(*by_source.shuffle_keys)
+    with cached(arranged):
+        yield Edges(arranged, tuple(source), tuple(target), by_source)

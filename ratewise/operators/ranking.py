@@ -1,13 +1,11 @@
 """Orderings that never move an unbounded set of rows into one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators.joins import lookup
-from ratewise.runtime import literal_table, materialize
+from ratewise.runtime import materialize
 
 Order = Sequence[Column | str]
 
@@ -33,8 +31,10 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     stored = materialize(
         ordered.withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    parts = sorted(stored.groupBy("_part").agg(F.count("*").alias("n"), F.min(name).alias("first")).collect())
-    starts = accumulate((part.n for part in parts), initial=1)
-    shifts = [(part["_part"], start - part.first) for part, start in zip(parts, starts)]
-    shifted = lookup(stored, literal_table(rows.sparkSession, shifts, "_part int, _shift bigint"), "_part")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
+    parts = stored.groupBy("_part").agg(F.count("*"), F.min(name)).collect()
+    shifts, numbered = [0] * (1 + max((part[0] for part in parts), default=0)), 0
+    for part, size, first_id in sorted(parts):
+        shifts[part] = numbered + 1 - first_id
+        numbered += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
+    return stored.withColumn(name, F.expr(f"{name} + {shift}")).drop("_part")

@@ -9,6 +9,7 @@ from ratewise.operators.effects import GENRES, ITEM, USER, EffectModel
 from ratewise.operators.joins import lookup, lookup_all
 from ratewise.operators.profiling import activity
 from ratewise.operators.ranking import first_rows_per_group, number_rows
+from ratewise.runtime import materialize, measured
 
 LIKED_RATING = 4.0
 
@@ -33,23 +34,25 @@ def top_unseen(users: DataFrame, ratings: DataFrame, ranked: DataFrame, k: int =
     and the first ``2k`` that remain enclose at least ``k`` free places. The work is linear in the
     ratings, however many one user has.
     """
-    placed = lookup_all(
-        ratings.select(*PAIR),
-        [ITEM.side(ranked.select("item_id", "place")), USER.side(users.select("user_id", "n"))],
-        "inner",
-    )
-    in_the_way = placed.where(f"place <= n + {k}").select("user_id", "place").distinct()
-    marks = in_the_way.selectExpr("user_id", "stack(2, place, -1, place + 1, 1) AS (edge, mark)").union(
-        users.selectExpr("user_id", "1L", "1")
+    most_rated = users.agg(F.max("n")).first()[0] or 0
+    reachable = measured(ranked.where(F.col("place") <= most_rated + k))
+    sides = [ITEM.side(reachable.select("item_id", "place")), USER.side(users.select("user_id", "n"))]
+    in_the_way = lookup_all(ratings.select(*PAIR), sides, "inner").where(f"place <= n + {k}")
+    marks = (
+        in_the_way.select("user_id", "place")
+        .distinct()
+        .selectExpr("user_id", "stack(2, place, -1, place + 1, 1) AS (edge, mark)")
+        .union(users.selectExpr("user_id", "1L", "1"))
     )
     edges = marks.groupBy("user_id", "edge").agg(F.sum("mark").alias("mark")).where("mark != 0")
-    runs = (
-        first_rows_per_group(edges, "user_id", ["edge"], 2 * k)
-        .groupBy("user_id", F.expr("(rank + 1) DIV 2"))
-        .agg(F.expr("min(edge) AS opens"), F.expr("max(edge) FILTER (WHERE mark < 0) AS closes"))
+    along = "OVER (PARTITION BY user_id ORDER BY edge)"
+    runs = first_rows_per_group(edges, "user_id", ["edge"], 2 * k).selectExpr(
+        "user_id", "edge", "mark", f"lead(edge) {along} - edge AS length", f"edge - sum(mark * edge) {along} AS before"
     )
-    free = runs.selectExpr("user_id", f"explode(sequence(opens, least(closes, opens + {k}) - 1)) AS place")
-    return lookup(first_rows_per_group(free, "user_id", ["place"], k), ranked, "place", "inner").drop("place")
+    needed_runs = materialize(runs.where(f"mark > 0 AND before < {k}"))
+    ranks = needed_runs.selectExpr("*", f"explode(sequence(before + 1, least(before + length, {k}))) AS rank")
+    places = ranks.selectExpr("user_id", "int(rank) AS rank", "edge + rank - before - 1 AS place")
+    return lookup(places, reachable, "place", "inner").drop("place")
 
 
 def recommend(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: int = CHART_LENGTH) -> DataFrame:

@@ -64,4 +64,6 @@ def distinct_estimates(rows: DataFrame, by: str, columns: dict[str, str]) -> Dat
     both = groups.withColumn("is_total", F.lit(False)).unionByName(
         total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )
-    return both.select("is_total", by, "n", *(F.hll_sketch_estimate(name).alias(name) for name in columns))
+    # A sketch that was never merged estimates by the order of its rows; merging it with itself stops that.
+    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in columns]
+    return both.select("is_total", by, "n", *estimates)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.ratings import PAIR
 from ratewise.operators.sketches import heavy_values
 from ratewise.runtime import fits_broadcast, shuffle_partitions
 
@@ -52,12 +53,13 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its parts.
 
-        The salt follows the input partition. Unlike a random salt it is the same when a task is
-        retried, and unlike a hash of the row it also separates identical copies.
+        The salt follows the input partition and the row's ids. Unlike a random salt it is the same
+        when a task is retried, and unlike a hash of the row alone it also separates identical copies.
         """
         if not self.hot:
             return rows
-        return rows.withColumn(self.salt_column, F.spark_partition_id() % self._parts_of_key())
+        origin = F.spark_partition_id() + F.hash(F.lit(0), *(key for key in PAIR if key in rows.columns)).cast("bigint")
+        return rows.withColumn(self.salt_column, F.pmod(origin, self._parts_of_key()).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per part, to meet the scattered rows."""

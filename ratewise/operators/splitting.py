@@ -16,10 +16,10 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import pair_hash
+from ratewise.functions.ratings import fold_of_pair, pair_hash
 from ratewise.operators.joins import mark_cold, seen_ids
 from ratewise.operators.ranking import number_rows
-from ratewise.runtime import map_concurrently, materialize, run_concurrently, spread, union_all
+from ratewise.runtime import map_concurrently, materialize, spread, union_all
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -132,10 +132,8 @@ def _prepare(rows: DataFrame, draws: Sequence[Draw]) -> tuple[DataFrame, Column]
     """The rows, stored with each draw's hash byte and an id that tells copies apart, and their stratum."""
     added = {draw.bucket_column: F.conv(F.substring(pair_hash(draw.seed), 1, 2), 16, 10).cast("int") for draw in draws}
     added["_row"] = F.monotonically_increasing_id()
-    stored, stratum = run_concurrently(
-        rows.sparkSession, lambda: materialize(spread(rows).withColumns(added)), lambda: rating_stratum(rows)
-    )
-    return stored, stratum
+    stored = materialize(spread(rows).withColumns(added))
+    return stored, rating_stratum(stored)
 
 
 def _sort_key(seed: int) -> Column:
@@ -230,6 +228,11 @@ def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw =
     return Splits(*(part.select(*rows.columns) for part in parts))
 
 
+def with_folds(rows: DataFrame, seed: int, folds: int) -> DataFrame:
+    """The rows, stored with ``own_fold``, so that the passes that follow need not hash them again."""
+    return materialize(spread(rows).withColumn("own_fold", fold_of_pair(seed, folds)))
+
+
 def labelled(**parts: DataFrame) -> DataFrame:
     """The parts as one table, each row with the name of its part in ``split``."""
     return union_all(part.withColumn("split", F.lit(name)) for name, part in parts.items())

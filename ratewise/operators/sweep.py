@@ -20,11 +20,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import fold_of_pair
 from ratewise.operators.effects import ITEM, fit_effects, separately_per
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.skew import Salting
-from ratewise.runtime import materialize, run_concurrently, spread
+from ratewise.operators.splitting import with_folds
+from ratewise.runtime import cached, materialize
 
 # Grid points evaluated per row. More would make the generated code too long to compile well.
 MAX_LANES = 16
@@ -73,8 +73,7 @@ def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
     return rows.selectExpr("*", *lanes.each("e0 - s / (n + {lam_item}) AS e1_{k}"))
 
 
-def _with_user_errors(rows: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
-    clustered = users.cluster(rows)
+def _with_user_errors(clustered: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
     effects = (
         _with_item_errors(lanes.fan_out(clustered.where("NOT is_test")), lanes)
         .groupBy(*users.keys, "block")
@@ -86,7 +85,7 @@ def _with_user_errors(rows: DataFrame, users: Salting, lanes: _Lanes) -> DataFra
 
 def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
     """Aggregate the lanes side by side, then turn them into one row per group and grid ``point``."""
-    fields = ", ".join(f"sum({value}) AS {name}" for name, value in sums.items())
+    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in sums.items())
     totals = errors.groupBy("block", *by).agg(
         F.expr("count(*) AS n"),
         F.expr("sum(e0 * e0) AS sse0"),
@@ -98,10 +97,10 @@ def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by:
 
 def _squared_errors(errors: DataFrame, lanes: _Lanes, depth: int, groups: Sequence[str]) -> DataFrame:
     """Partial ``n`` and ``sse0`` to ``sse<depth>`` of the test rows, per group and grid point."""
-    squares = {f"sse{d}": f"e{d}_{{k}} * e{d}_{{k}}" for d in (1, 2) if d <= depth}
+    squares = {f"sse{d}": f"sum(e{d}_{{k}} * e{d}_{{k}}) FILTER (WHERE is_test)" for d in (1, 2) if d <= depth}
     if depth < 3:
         return _sums_per_point(errors.where("is_test"), lanes, squares, groups)
-    sums = _sums_per_point(errors, lanes, squares | {"total": "e2_{k}"}, [*groups, "genres", "is_test"])
+    sums = _sums_per_point(errors, lanes, squares | {"total": "sum(e2_{k})"}, [*groups, "genres", "is_test"])
     of_test = [f"sum({name}) FILTER (WHERE is_test) AS {name}" for name in ("n", "total", "sse0", *squares)]
     of_train = [f"sum({name}) FILTER (WHERE NOT is_test) AS train_{name}" for name in ("n", "total")]
     penalty = _pick(lanes.points, "point")["lam_genres"]
@@ -113,40 +112,49 @@ def _squared_errors(errors: DataFrame, lanes: _Lanes, depth: int, groups: Sequen
     )
 
 
-def _curves(
-    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int, group: str | None = None
-) -> DataFrame:
-    """``penalty_curves`` for rows marked ``is_test``, optionally with a separate model per ``group``."""
-    lanes, groups = _Lanes(grid), [group] if group else []
-    *means, item = terms = separately_per(group, [ITEM]) if group else [ITEM]
-    model, users = run_concurrently(
-        rows.sparkSession,
-        lambda: fit_effects(rows.where("NOT is_test"), terms=terms),
-        lambda: Salting.measure(rows, [*groups, "user_id"]) if depth > 1 else None,
-    )
-    sides = [ITEM.side(movies.select("item_id", "genres"))] if depth == 3 and "genres" not in rows.columns else []
-    sides += [item.side(model.effects[item].drop(item.name))]
-    sides += [mean.side(model.effects[mean].drop("n", "s")) for mean in means]
-    centred = lookup_all(rows, sides).where("n > 0").withColumn("e0", F.col("rating") - model.prediction(len(means)))
-    errors = _with_user_errors(centred, users, lanes) if users else _with_item_errors(lanes.fan_out(centred), lanes)
-
+def _scores(squared_errors: DataFrame, grid: Sequence[Penalties], depth: int, groups: Sequence[str]) -> DataFrame:
     # One empty row per point keeps the grid whole when there is nothing to score.
-    every_point = rows.sparkSession.range(0, len(grid), numPartitions=1).selectExpr("int(id) AS point")
+    every_point = squared_errors.sparkSession.range(0, len(grid), numPartitions=1).selectExpr("int(id) AS point")
     scores = ", ".join(f"sqrt(sum(sse{d}) / sum(n))" for d in range(depth + 1))
+    penalties = [f"{value} AS {name}" for name, value in _pick(grid, "point").items()]
     return (
-        _squared_errors(errors, lanes, depth, groups)
-        .where(f"point < {len(grid)}")
+        squared_errors.where(f"point < {len(grid)}")
         .unionByName(every_point, allowMissingColumns=True)
         .groupBy("point", *groups)
         .agg(F.expr("coalesce(sum(n), 0) AS n_scored"), F.expr(f"array({scores}) AS scores"))
-        .selectExpr(
-            *(f"{value} AS {name}" for name, value in _pick(grid, "point").items()),
-            "n_scored",
-            "posexplode(scores) AS (depth, rmse)",
-        )
+        .selectExpr(*penalties, "n_scored", "posexplode(scores) AS (depth, rmse)")
     )
 
 
+def _with_item_sums(rows: DataFrame, genres: DataFrame | None, group: str | None) -> DataFrame:
+    """Add ``e0``, and the item's ``n`` and ``s`` in the training rows, leaving out rows of unseen items."""
+    *means, item = terms = separately_per(group, [ITEM]) if group else [ITEM]
+    model = fit_effects(rows.where("NOT is_test"), terms=terms)
+    sides = [] if genres is None else [ITEM.side(genres)]
+    sides += [item.side(model.effects[item].drop(item.name))]
+    sides += [mean.side(model.effects[mean].drop("n", "s")) for mean in means]
+    return lookup_all(rows, sides).where("n > 0").withColumn("e0", F.col("rating") - model.prediction(len(means)))
+
+
+def _curves(
+    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int, group: str | None = None
+) -> DataFrame:
+    """``penalty_curves`` for rows marked ``is_test``, optionally with a separate model per ``group``."""
+    lanes, groups = _Lanes(grid), [group] if group else []
+    genres = movies.select("item_id", "genres") if depth == 3 and "genres" not in rows.columns else None
+    carried = [*groups, "user_id", "is_test", "e0", "n", "s", *(["genres"] if depth == 3 else [])]
+    narrow = _with_item_sums(rows, genres, group).select(carried)
+
+    def score(errors: DataFrame) -> DataFrame:
+        return materialize(_scores(_squared_errors(errors, lanes, depth, groups), grid, depth, groups))
+
+    if depth == 1:
+        return score(_with_item_errors(lanes.fan_out(narrow), lanes))
+    users = Salting.measure(rows, [*groups, "user_id"])
+    with cached(users.cluster(narrow)) as clustered:
+        return score(_with_user_errors(clustered, users, lanes))
+
+
 def penalty_curves(
     train: DataFrame,
     test: DataFrame,
@@ -177,8 +185,7 @@ def cross_validate(
     seed: int = 9,
 ) -> DataFrame:
     """``penalty_curves`` with each fold held out in turn, as ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
-    folded = materialize(spread(ratings.drop("ts")).withColumn("own_fold", fold_of_pair(seed, folds)))
-    rows = folded.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
+    rows = with_folds(ratings.drop("ts"), seed, folds).selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
     curves = _curves(rows.selectExpr("*", "fold = own_fold AS is_test"), movies, grid, depth=3, group="fold")
     return curves.groupBy("depth", *Penalties._fields).agg(
         F.expr("sum(n_scored) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse")

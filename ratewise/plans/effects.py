@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.numeric import is_noise, snap_to_zero
 from ratewise.operators import charts
+from ratewise.operators.diagnostics import item_trends
 from ratewise.operators.effects import DEFAULT_PENALTY, ITEM, STANDARD_TERMS, USER, Term, fit_effects
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
@@ -70,3 +71,11 @@ def export_item_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     described = item_effect(spark, data_dir).join(Catalog(spark, data_dir).movies(), "item_id", "left")
     report = described.select("item_id", "title", "genres", "n", "b_i")
     return export_report(report, ITEM_REPORT_SCHEMA, Output(spark, output_dir).versions("item_report"))
+
+
+def item_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the movies whose standing rises or falls over the years, which a fixed effect cannot follow."""
+    catalog = Catalog(spark, data_dir)
+    ratings = catalog.usable_ratings()
+    trends = item_trends(fit_effects(ratings, terms=[ITEM, USER]).transform(ratings))
+    return trends.join(catalog.movies().select("item_id", "title"), "item_id", "left")

@@ -1,6 +1,6 @@
 """The results of ``effects``, stated in DuckDB SQL."""
 
-from ratewise.plans.common_sql import MODEL, fitted, penalty, snapped
+from ratewise.plans.common_sql import MODEL, fitted, penalty, scored, snapped
 
 _BOTH_MODELS = f"{MODEL}, {fitted('plain', 'usable', penalty(0))}"
 
@@ -36,3 +36,15 @@ FROM model_items LEFT JOIN movies USING (item_id) QUALIFY rank <= 10"""
 ITEM_REPORT = f"""
 WITH {_BOTH_MODELS}
 SELECT item_id, title, genres, n_i AS n, {snapped("b_i")} FROM plain_items LEFT JOIN movies USING (item_id)"""
+
+ITEM_TRENDS = f"""
+WITH {MODEL}, {scored("model", "usable")},
+points AS (
+    SELECT item_id, title, rating - b_u AS y, ts / 31557600 AS x FROM model_scored WHERE ts BETWEEN 1 AND 4102444799),
+lines AS (
+    SELECT item_id, count(*) AS n, regr_slope(y, x) AS stars_per_year, regr_intercept(y, x) AS intercept
+    FROM points GROUP BY item_id HAVING n >= 30 AND min(x) < max(x))
+SELECT item_id, n, stars_per_year,
+    sqrt(sum((y - intercept - stars_per_year * x) ** 2) / (n - 2) / (n * var_pop(x))) AS se,
+    abs(stars_per_year) > 2 * se AS is_clear, title
+FROM points JOIN lines USING (item_id) GROUP BY item_id, n, stars_per_year, title"""

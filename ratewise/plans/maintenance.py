@@ -13,7 +13,7 @@ from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.evaluation import fit_summary
 from ratewise.operators.joins import known_rows
 from ratewise.runtime import map_concurrently, materialize
-from ratewise.sources.catalog import RATING_SCHEMA, Catalog
+from ratewise.sources.catalog import MOVIE_SCHEMA, RATING_SCHEMA, Catalog
 from ratewise.sources.output import Output
 from ratewise.sources.tables import AppendTable, KeyedTable, read_folders
 
@@ -49,11 +49,16 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge title and genre corrections and new entries into the stored movie list."""
+    """Merge title and genre corrections and new entries into the stored movie list.
+
+    Only the movies that change are written, so merging the same edits again changes nothing.
+    """
     catalog = Catalog(spark, data_dir)
-    target = Output(spark, output_dir).table("movies")
-    stored = target.replace(catalog.movies().withColumn("status", F.lit("unchanged")))
-    return target.replace(merging.apply_movie_edits(stored, catalog.table("movie_edits")))
+    path = Output(spark, output_dir).path("current_movies")
+    target = KeyedTable(spark, path, f"{MOVIE_SCHEMA}, status string", ["item_id"])
+    target.seed(catalog.movies().withColumn("status", F.lit("unchanged")))
+    target.upsert(merging.edited_movies(target.read(), catalog.table("movie_edits")), target.next_batch())
+    return target.read()
 
 
 def refresh_model_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import FACT_COLUMNS, RATING_COLUMNS, failed_check, is_usable
+from ratewise.functions.ratings import FACT_COLUMNS, failed_check, is_usable
 from ratewise.operators.joins import enrich, known_rows, mark_cold, seen_ids
 from ratewise.operators.profiling import quality_checks
 from ratewise.operators.splitting import (
@@ -15,6 +15,7 @@ from ratewise.operators.splitting import (
     split_ratings,
     stratified_sample,
 )
+from ratewise.runtime import spread
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
 
@@ -38,7 +39,8 @@ def split_tables(facts: DataFrame, output: Output) -> Splits:
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the enriched ratings reproducibly into train, test and validation, with no cold row scored."""
-    splits = split_tables(enrich_ratings(spark, data_dir), Output(spark, output_dir))
+    catalog = Catalog(spark, data_dir)
+    splits = split_tables(enrich(spread(catalog.table("ratings")), catalog.movies()), Output(spark, output_dir))
     return labelled(train=splits.train, test=splits.test, dropped=splits.dropped, validation=splits.validation)
 
 
@@ -81,11 +83,10 @@ def stratified_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_give_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a tenth for validation, returning cold rows to development so that none is lost."""
     catalog = Catalog(spark, data_dir)
-    holdout = hold_out(catalog.usable_ratings(), VALIDATION_DRAW)
-    rows = holdout.kept.selectExpr("*", "'dev' AS split", "false AS given_back").union(
-        holdout.held.selectExpr(*RATING_COLUMNS, "if(cold IS NULL, 'validation', 'dev')", "cold IS NOT NULL")
+    holdout = hold_out(enrich(spread(catalog.usable_ratings()), catalog.movies()), VALIDATION_DRAW)
+    return holdout.kept.selectExpr("*", "'dev' AS split", "false AS given_back").union(
+        holdout.held.selectExpr(*FACT_COLUMNS, "if(cold IS NULL, 'validation', 'dev')", "cold IS NOT NULL")
     )
-    return enrich(rows, catalog.movies()).select(*FACT_COLUMNS, "split", "given_back")
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:

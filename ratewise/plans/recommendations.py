@@ -1,11 +1,12 @@
 """Top-ten lists from the effect model, and item-based rivals to that model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import item_based, recommendation
-from ratewise.operators.effects import USER, fit_effects
+from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.joins import known_rows
-from ratewise.runtime import materialize, run_concurrently, union_all
+from ratewise.runtime import map_concurrently, materialize, run_concurrently, union_all
 from ratewise.sources.catalog import Catalog
 
 
@@ -16,37 +17,51 @@ def recommend_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation.recommend(fit_effects(ratings, movies), ratings, movies)
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how few movies fill the top-ten lists: each one's number of lists and mean rank, beside its ratings."""
+    catalog = Catalog(spark, data_dir)
+    ratings, movies = catalog.usable_ratings(), catalog.movies()
+    model = fit_effects(ratings, movies)
+    lists = recommendation.top_unseen(model.effects[USER], ratings, recommendation.items_by_effect(model, movies))
+    exposure = lists.groupBy("item_id").agg(F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank"))
+    described = exposure.join(model.effects[ITEM], "item_id").join(movies, "item_id", "left")
+    return described.selectExpr("item_id", "title", "n AS n_ratings", "n_lists", "mean_rank")
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the effect model's top-ten lists with plain popularity by how many liked movies they find."""
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
-    model, liked, by_popularity = run_concurrently(
+    model, liked = run_concurrently(
         spark,
         lambda: fit_effects(ratings, movies),
         lambda: materialize(recommendation.new_liked_pairs(known_rows(catalog.usable_probes(), ratings), ratings)),
-        lambda: recommendation.items_by_popularity(ratings),
     )
-    judged = model.effects[USER].join(liked.select("user_id").distinct(), "user_id", "left_semi")
-    rankings = {"effects": recommendation.items_by_effect(model, movies), "popularity": by_popularity}
-    qualities = {
-        ranker: recommendation.list_quality(recommendation.top_unseen(judged, ratings, ranked), liked)
-        for ranker, ranked in rankings.items()
+    judged = materialize(model.effects[USER].join(liked.select("user_id").distinct(), "user_id", "left_semi"))
+    rankers = {
+        "effects": lambda: recommendation.items_by_effect(model, movies),
+        "popularity": lambda: recommendation.items_by_popularity(ratings),
     }
-    return union_all(quality.selectExpr(f"'{ranker}' AS ranker", "*") for ranker, quality in qualities.items())
+
+    def quality(ranker: str) -> DataFrame:
+        lists = recommendation.top_unseen(judged, ratings, rankers[ranker]())
+        return recommendation.list_quality(lists, liked).selectExpr(f"'{ranker}' AS ranker", "*")
+
+    return union_all(map_concurrently(spark, quality, rankers))
 
 
 def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Slope One model: the mean rating difference of every pair of movies with common raters."""
-    return item_based.deviations(item_based.current_ratings(Catalog(spark, data_dir).usable_ratings()))
+    return item_based.deviations(Catalog(spark, data_dir).usable_ratings())
 
 
 def slope_one_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every probe pair with weighted Slope One."""
     catalog = Catalog(spark, data_dir)
-    scored = item_based.slope_one(item_based.current_ratings(catalog.usable_ratings()), catalog.table("probe_ratings"))
+    scored = item_based.slope_one(catalog.usable_ratings(), catalog.table("probe_ratings"))
     return scored.select("probe_id", "n_items", "pred")
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each movie the ten that its raters score most alike, for 'more like this' lists."""
-    return item_based.neighbours(item_based.current_ratings(Catalog(spark, data_dir).usable_ratings()))
+    return item_based.neighbours(Catalog(spark, data_dir).usable_ratings())

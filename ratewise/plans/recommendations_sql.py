@@ -16,6 +16,12 @@ TOP_UNSEEN = f"""
 WITH {_CANDIDATES}
 SELECT user_id, effects::INTEGER AS rank, item_id, pred FROM candidates WHERE effects <= 10"""
 
+EXPOSURE = f"""
+WITH {_CANDIDATES}
+SELECT item_id, title, n_i AS n_ratings, count(*) AS n_lists, avg(effects) AS mean_rank
+FROM candidates JOIN model_items USING (item_id) LEFT JOIN movies USING (item_id)
+WHERE effects <= 10 GROUP BY item_id, title, n_i"""
+
 _LIKED = "(SELECT DISTINCT user_id, item_id FROM known WHERE rating >= 4)"
 
 HIT_RATES = f"WITH {_CANDIDATES} " + " UNION ALL ".join(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.dates import epoch_week
 from ratewise.functions.text import release_year
 from ratewise.operators import evaluation
+from ratewise.operators.diagnostics import variance_components
 from ratewise.operators.effects import GENRES, ITEM, USER, Term, fit_effects
 from ratewise.operators.joins import known_rows
 from ratewise.operators.sweep import Penalties, cross_validate, is_best, penalty_curves
@@ -92,3 +93,16 @@ def extra_effects_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ladder = evaluation.error_ladder(model, model.transform_known(probes, movies))
     return sizes.join(ladder, "depth").selectExpr("depth AS step", "added", "n_keys", "rmse")
+
+
+def penalty_from_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a penalty for each effect from the variance within and between its keys, without any sweep."""
+    catalog = Catalog(spark, data_dir)
+    ratings = catalog.usable_ratings()
+    return variance_components(fit_effects(ratings, catalog.movies()), ratings)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether more ratings would still help: the probe error when fitting on one to five fifths of them."""
+    catalog = Catalog(spark, data_dir)
+    return evaluation.errors_by_training_share(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())

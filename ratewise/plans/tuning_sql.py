@@ -3,7 +3,9 @@
 from itertools import permutations
 
 from ratewise.plans.common_sql import (
+    IS_USABLE,
     KNOWN,
+    MODEL,
     PENALTY_GRID,
     USABLE,
     drawn,
@@ -14,6 +16,8 @@ from ratewise.plans.common_sql import (
     scored_per_run,
 )
 
+_FOLD = "('0x' || md5('9:' || user_id || ':' || item_id)[:8])::BIGINT % 5"
+
 # The category that each effect is fitted per.
 _CATEGORIES = {
     "item": "item_id",
@@ -60,7 +64,7 @@ SELECT lam, count(rating) AS n, {rmse()} AS rmse FROM grid_mean LEFT JOIN grid_s
 
 CROSS_VALIDATED_CURVE = f"""
 WITH {USABLE},
-folded AS (SELECT *, ('0x' || md5('9:' || user_id || ':' || item_id)[:8])::BIGINT % 5 AS fold FROM usable),
+folded AS (SELECT *, {_FOLD} AS fold FROM usable),
 curve AS (
     SELECT lam, sum(n)::BIGINT AS n_scored, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse
     FROM ({" UNION ALL ".join(map(_fold_errors, range(5)))}) GROUP BY lam)
@@ -117,3 +121,30 @@ SELECT {step} AS step, '{name}' AS added, count(DISTINCT [{category}]) FILTER (t
 FROM {_errors_after(tuple(_CATEGORIES)[:step])}"""
     for step, (name, category) in enumerate(_CATEGORIES.items(), start=1)
 )
+
+
+def _variances(effect: str, key: str, residual: str) -> str:
+    return f"""
+SELECT '{effect}' AS effect, count(*) AS n_keys,
+    CASE WHEN n_keys > 1 THEN sum(variance * (n - 1)) / nullif(sum(n - 1), 0) END AS within_variance,
+    CASE WHEN within_variance IS NOT NULL THEN greatest(var_samp(mean) - within_variance * avg(1 / n), 0) END
+        AS between_variance,
+    within_variance / nullif(between_variance, 0) AS lam
+FROM (SELECT count(*) AS n, avg({residual}) AS mean, var_samp({residual}) AS variance FROM model_scored GROUP BY {key})
+"""
+
+
+VARIANCE_COMPONENTS = f"""
+WITH {MODEL}, {scored("model", "usable")}
+{_variances("b_i", "item_id", "rating")}
+UNION ALL {_variances("b_u", "user_id", "rating - b_i")}
+UNION ALL {_variances("b_g", "genres", "rating - b_i - b_u")}"""
+
+ERRORS_BY_TRAINING_SHARE = f"""
+WITH {KNOWN},
+fifths AS (SELECT k::INTEGER AS run FROM range(1, 6) AS counted(k)),
+shares AS (SELECT * FROM usable JOIN fifths ON {_FOLD} < run),
+{scored_per_run("shares", f"(SELECT * FROM probes, fifths WHERE {IS_USABLE})")}
+SELECT run / 5 AS share, n_fit, count(*) AS n_scored,
+    count(*) FILTER (b_i IS NULL OR b_u IS NULL) AS n_cold, {rmse()} AS rmse
+FROM run_scored GROUP BY run, n_fit"""

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -70,6 +71,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame``, with its partitioning, for the block. A lost partition is computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, a large overestimate for a join."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -84,6 +95,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame`` if it is known to be small; otherwise its stored result, which may turn out to be."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -93,7 +109,7 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) >= cores * SMALLEST_FILE_SPLIT_BYTES:
         return frame
-    return frame.repartition(cores, *frame.columns)
+    return frame.repartition(cores)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -112,6 +112,9 @@ class KeyedTable:
     def has_batch(self, batch: int) -> bool:
         return any(done >= batch for done in self.changes.versions.committed())
 
+    def next_batch(self) -> int:
+        return max(self.changes.versions.committed(), default=-1) + 1
+
     def seed(self, rows: DataFrame) -> None:
         """Set the content that the table has before any batch, unless it has been set."""
         if not self.base.exists():

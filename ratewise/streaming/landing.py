@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.dates import DAY_SECONDS, received_seconds
 from ratewise.functions.ratings import FACT_COLUMNS, RATING_COLUMNS, failed_check
 from ratewise.operators.joins import enrich, mark_cold, seen_ids
-from ratewise.runtime import map_concurrently, materialize, run_concurrently
+from ratewise.runtime import run_concurrently
 from ratewise.sources.catalog import FACT_SCHEMA, RATING_SCHEMA, SCHEMAS, Catalog
 from ratewise.sources.delimited import parse_rating_lines
 from ratewise.sources.output import Output
@@ -55,7 +55,7 @@ def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Turn the live feed into an enriched table without redeliveries, marking late and cold-start ratings."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     table = AppendTable(spark, output.path("enriched_events"), ENRICHED_EVENT_SCHEMA)
-    users, items = map_concurrently(spark, materialize, seen_ids(catalog.usable_ratings()))
+    users, items = seen_ids(catalog.usable_ratings())
     events = enrich(mark_cold(usable_events(catalog), users, items), catalog.movies()).select(
         "event_id",
         *FACT_COLUMNS,

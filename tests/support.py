@@ -35,7 +35,8 @@ def query(data_dir: str, statement: str) -> pd.DataFrame:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [repr(round(value, 6) + 0.0) for value in doubles], doubles
 
 
 def _same(actual, expected) -> bool:

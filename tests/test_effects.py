@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ratewise.operators.effects import GENRES, ITEM, USER, EffectModel, fit_effects, separately_per
 from ratewise.operators.evaluation import error_ladder
 from ratewise.operators.sweep import PENALTY_GRID, is_best, penalty_curves, shared_penalties
-from ratewise.runtime import literal_table
-from tests.support import assert_rows, plan_of
+from ratewise.runtime import literal_table, map_concurrently
+from tests.support import assert_rows
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
 TRAIN = [(1, 10, 4.0), (1, 20, 5.0), (1, 30, 4.5), (2, 10, 2.0), (2, 20, 3.5), (3, 20, 4.0), (3, 30, 4.0), (3, 40, 1.0)]
@@ -66,9 +66,15 @@ def test_sweep_gives_the_errors_of_separate_fits(train, held_out, movies):
     assert [point.rmse for point in curves.collect()] == pytest.approx(ERRORS[0] + ERRORS[1], abs=1e-6)
 
 
-def test_a_longer_grid_adds_no_shuffle(train, held_out, movies):
-    short, long = (plan_of(penalty_curves(train, held_out, movies, grid)) for grid in (PENALTY_GRID[:2], PENALTY_GRID))
-    assert long.count("Exchange") == short.count("Exchange")
+def test_a_longer_grid_adds_no_spark_job(spark, train, held_out, movies):
+    def jobs_for(grid):
+        group = f"sweep of {len(grid)}"
+        spark.sparkContext.setJobGroup(group, group)
+        penalty_curves(train, held_out, movies, grid).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    short, long = map_concurrently(spark, jobs_for, [PENALTY_GRID[:2], PENALTY_GRID])
+    assert long == short
 
 
 def test_best_penalty_is_the_smallest_of_equals_and_never_null(spark):

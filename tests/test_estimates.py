@@ -8,7 +8,7 @@ from ratewise.operators.sketches import PERCENTS, distinct_estimates, heavy_valu
 from ratewise.plans import profile, scoring
 from ratewise.plans.common_sql import SCORED_KNOWN, USABLE
 from ratewise.runtime import map_concurrently
-from tests.support import query
+from tests.support import assert_rows, query
 
 
 def assert_percentiles(estimates: dict[int, float], values):
@@ -28,10 +28,11 @@ def test_distinct_counts_per_genres_and_in_total(catalog):
         assert estimated[is_total, genres][1:] == pytest.approx(distinct, rel=0.05, abs=2)
 
 
-def test_distinct_counts_far_beyond_the_size_of_a_sketch(spark):
-    rows = spark.range(600_000).selectExpr("id % 2 AS half", "id DIV 3 AS value")
-    for row in distinct_estimates(rows, "half", {"n_values": "value"}).collect():
-        assert row.n_values == pytest.approx(200_000, rel=0.03)
+def test_large_distinct_counts_are_close_and_ignore_repeats_and_layout(spark):
+    rows = spark.range(0, 600_000, numPartitions=1).selectExpr("id % 2 AS half", "id DIV 3 AS value")
+    once, twice = (distinct_estimates(table, "half", {"n_values": "value"}).drop("n") for table in (rows, rows.union(rows.repartition(3))))
+    assert [row.n_values for row in once.collect()] == pytest.approx([200_000] * 3, rel=0.03)
+    assert_rows(twice, once.collect())
 
 
 def test_activity_percentiles(catalog):

@@ -60,6 +60,7 @@ STATEMENTS = {
     effects.sort_by_effect: effects_sql.ITEM_RANKS,
     effects.top_items_per_genres: effects_sql.BEST_ITEMS_PER_GENRES,
     effects.export_item_report: effects_sql.ITEM_REPORT,
+    effects.item_rating_drift: effects_sql.ITEM_TRENDS,
     analysis.baseline_model_ladder: analysis_sql.UNPENALIZED_ERRORS,
     analysis.extreme_items_report: analysis_sql.EXTREME_ITEMS,
     analysis.tune_penalty: analysis_sql.PENALTY_CURVES,
@@ -74,6 +75,8 @@ STATEMENTS = {
     tuning.yearly_backtest: tuning_sql.ERRORS_BY_YEAR,
     tuning.effect_order_comparison: tuning_sql.ERRORS_BY_EFFECT_ORDER,
     tuning.extra_effects_ladder: tuning_sql.ERRORS_WITH_EXTRA_EFFECTS,
+    tuning.penalty_from_variances: tuning_sql.VARIANCE_COMPONENTS,
+    tuning.learning_curve: tuning_sql.ERRORS_BY_TRAINING_SHARE,
     scoring.mean_model: scoring_sql.MEAN_MODEL_ERROR,
     scoring.predict_ratings: scoring_sql.PREDICTIONS,
     scoring.score_with_saved_model: scoring_sql.PREDICTIONS_WITH_FALLBACK,
@@ -84,6 +87,7 @@ STATEMENTS = {
     scoring.prediction_calibration: scoring_sql.CALIBRATION,
     scoring.largest_errors: scoring_sql.LARGEST_ERRORS,
     recommendations.recommend_top_unseen: recommendations_sql.TOP_UNSEEN,
+    recommendations.recommendation_exposure: recommendations_sql.EXPOSURE,
     recommendations.recommendation_hit_rate: recommendations_sql.HIT_RATES,
     recommendations.slope_one_deviations: recommendations_sql.SLOPE_ONE_DEVIATIONS,
     recommendations.slope_one_predict: recommendations_sql.SLOPE_ONE_PREDICTIONS,
