@@ -1 +1,12 @@
 """Column expressions shared by the operators. All of them run inside the JVM."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: Column | str) -> list[Column]:
+    """Columns or SQL expressions under the names of their keywords, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]

@@ -41,6 +41,11 @@ def pair_hash(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(seed), *PAIR))
 
 
+def hash_prefix(seed: int, digits: int) -> Column:
+    """The first hex digits of ``pair_hash`` as a number."""
+    return F.conv(F.substring(pair_hash(seed), 1, digits), 16, 10).cast("bigint")
+
+
 def fold_of_pair(seed: int, folds: int) -> Column:
     """A fold from 0 to ``folds - 1``. All ratings of one user-item pair share a fold."""
-    return F.conv(F.substring(pair_hash(seed), 1, 8), 16, 10).cast("bigint") % folds
+    return hash_prefix(seed, digits=8) % folds

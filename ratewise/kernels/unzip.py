@@ -1,4 +1,4 @@
-"""The one step of reading archives that runs in Python: inflating their members, inside tasks."""
+"""Inflating the members of ZIP archives into chunks of whole lines."""
 
 import io
 import lzma

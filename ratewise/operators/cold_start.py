@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.text import genre_labels, release_year
 from ratewise.operators.effects import GENRES, Term, fit_effects
 from ratewise.operators.joins import lookup
@@ -37,7 +38,7 @@ def effects_from_metadata(item_effects: DataFrame, movies: DataFrame) -> DataFra
     """
     described = materialize(
         movies.join(item_effects, "item_id", "left")
-        .select("item_id", "genres", release_year().alias("release_year"), F.expr("s / n AS rating"), F.expr("coalesce(n, 0) AS n"))
+        .select("item_id", "genres", *named(release_year=release_year(), rating="s / n", n="coalesce(n, 0)"))
         .selectExpr("*", "release_year DIV 10 AS decade", "sqrt(n) AS weight")
     )
     labelled = _with_label_effects(described)

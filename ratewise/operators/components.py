@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.joins import Side, lookup, lookup_all
 from ratewise.runtime import materialize
@@ -38,8 +39,8 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 
     Users are taken out of the graph first, by tying each user's items to the smallest of them.
     """
-    users = materialize(ratings.groupBy("user_id").agg(F.expr("min(item_id) AS anchor"), F.expr("count(*) AS n")))
+    users = materialize(ratings.groupBy("user_id").agg(*named(anchor="min(item_id)", n="count(*)")))
     ties = lookup(ratings.select(*PAIR), users, "user_id").selectExpr("anchor AS a", "item_id AS b").distinct()
-    anchored = users.groupBy(F.expr("anchor AS node")).agg(F.expr("count(*) AS n_users"), F.expr("sum(n) AS n"))
-    totals = ["min(node) AS component", "sum(n_users) AS n_users", "count(*) AS n_items", "sum(n) AS n_ratings"]
-    return connected_labels(ties).join(anchored, "node", "left").groupBy("label").agg(*map(F.expr, totals)).drop("label")
+    anchored = users.groupBy(*named(node="anchor")).agg(*named(n_users="count(*)", n="sum(n)"))
+    totals = named(component="min(node)", n_users="sum(n_users)", n_items="count(*)", n_ratings="sum(n)")
+    return connected_labels(ties).join(anchored, "node", "left").groupBy("label").agg(*totals).drop("label")

@@ -42,6 +42,11 @@ GENRES = Term("b_g", ("genres",))
 STANDARD_TERMS = (ITEM, USER, GENRES)
 
 
+def is_known() -> Column:
+    """Whether a scored row's item and user were both seen in training."""
+    return F.expr(f"{ITEM.name} IS NOT NULL AND {USER.name} IS NOT NULL")
+
+
 def separately_per(group: str, terms: Sequence[Term] = STANDARD_TERMS) -> list[Term]:
     """Terms that fit an independent model, with its own mean, to each ``group`` in the same passes."""
     mean = Term(f"b_{group}", (group,), penalized=False)
@@ -72,8 +77,7 @@ class EffectModel:
 
     def transform_known(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """``transform`` for only the rows whose user and item were both seen in training."""
-        scored = self.transform(rows, movies, fallback=True)
-        return scored.where(f"{ITEM.name} IS NOT NULL AND {USER.name} IS NOT NULL")
+        return self.transform(rows, movies, fallback=True).where(is_known())
 
     def extend(
         self, train: DataFrame, term: Term, movies: DataFrame | None = None, weight: str | None = None

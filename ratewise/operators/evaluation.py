@@ -1,29 +1,18 @@
-"""Ways to judge an effect model, and to compare models, on rated rows."""
+"""Ways to judge fitted effect models on rated rows."""
 
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate, permutations
+from collections.abc import Mapping
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.dates import is_plausible_time, utc_date
-from ratewise.functions.numeric import hashed_uniform, power_of_ten_band
-from ratewise.functions.ratings import PAIR
+from ratewise.functions import named
+from ratewise.functions.numeric import comparable, double_literal, hashed_uniform, power_of_ten_band
 from ratewise.functions.statistics import improvement_pct, prediction_error, rmse, standard_error
-from ratewise.operators.effects import (
-    DEFAULT_PENALTY,
-    ITEM,
-    USER,
-    EffectModel,
-    Term,
-    fit_effects,
-    separately_per,
-)
+from ratewise.operators.effects import ITEM, USER, EffectModel
 from ratewise.operators.joins import lookup_all
-from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
-from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
+from ratewise.runtime import materialize, spread
 
 # The distribution function of a Poisson count with mean 1, as far as a double can tell it from 1.
 POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(17)))
@@ -31,7 +20,7 @@ POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in
 
 def fit_summary(model: EffectModel) -> list[Column]:
     """The constant columns ``n_fit`` and ``mu``."""
-    return [F.lit(model.n_fit).cast("bigint").alias("n_fit"), F.lit(model.mu).cast("double").alias("mu")]
+    return named(n_fit=f"{model.n_fit}L", mu=double_literal(model.mu))
 
 
 def errors_by_scope(scored: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
@@ -40,38 +29,45 @@ def errors_by_scope(scored: DataFrame, scopes: Mapping[str, Column]) -> DataFram
     def measure(name: str, inside: Column) -> Column:
         n_unscored = F.count_if(inside & F.isnull("pred"))
         error = F.when(n_unscored == 0, F.sqrt(F.avg(F.when(inside, prediction_error() ** 2))))
-        return F.struct(
-            F.lit(name).alias("scope"), F.count_if(inside).alias("n"), n_unscored.alias("n_unscored"), error.alias("rmse")
-        )
+        return F.struct(*named(scope=F.lit(name), n=F.count_if(inside), n_unscored=n_unscored, rmse=error))
 
     return scored.agg(F.inline(F.array(*(measure(name, inside) for name, inside in scopes.items()))))
 
 
+def errors_by_group(scored: DataFrame, group: str) -> DataFrame:
+    """``(<group>, n, mean_error, mae, rmse)``: each group's bias and the size of its errors."""
+    error = prediction_error()
+    measures = named(n="count(*)", mean_error=F.avg(error), mae=F.avg(F.abs(error)), rmse=rmse())
+    return scored.groupBy(group).agg(*measures)
+
+
+def calibration(scored: DataFrame, band_width: float = 0.5) -> DataFrame:
+    """``(band, n, mean_pred, mean_rating, rmse)``, a ``band`` being a prediction rounded down to ``band_width``."""
+    band = F.floor(comparable("pred") / band_width) * band_width
+    measures = named(n="count(*)", mean_pred="avg(pred)", mean_rating="avg(rating)", rmse=rmse())
+    return scored.groupBy(band.alias("band")).agg(*measures)
+
+
 def error_ladder(model: EffectModel, scored: DataFrame) -> DataFrame:
     """``(depth, n_scored, rmse, improvement_pct)`` as the effects are added one by one, in one pass."""
     errors = [rmse(model.prediction(depth, fallback=True)) for depth in range(len(model.effects) + 1)]
-    steps = scored.agg(F.count("*").alias("n_scored"), F.array(*errors).alias("errors")).selectExpr(
-        "*", "posexplode(errors) AS (depth, rmse)"
-    )
+    summary = scored.agg(*named(n_scored="count(*)", errors=F.array(*errors)))
+    steps = summary.selectExpr("*", "posexplode(errors) AS (depth, rmse)")
     gain = improvement_pct(F.get("errors", F.col("depth") - 1), F.col("rmse"))
     return steps.select("depth", "n_scored", "rmse", gain.alias("improvement_pct"))
 
 
 def paired_gains(model: EffectModel, scored: DataFrame) -> DataFrame:
-    """Per effect, how much it lowers a row's squared error: ``(depth, n, mean_gain, se, is_clear)``.
+    """Per effect, how much it lowers a row's squared error: ``(n, depth, mean_gain, se, is_clear)``.
 
     Comparing the two errors of the same row cancels the noise that both models share.
     """
     squared = [prediction_error(model.prediction(depth)) ** 2 for depth in range(len(model.effects) + 1)]
     gains = [
-        F.struct(
-            F.lit(depth).alias("depth"),
-            F.avg(before - after).alias("mean_gain"),
-            standard_error(before - after).alias("se"),
-        )
-        for depth, (before, after) in enumerate(zip(squared, squared[1:]), start=1)
+        F.struct(*named(depth=F.lit(depth), mean_gain=F.avg(before - after), se=standard_error(before - after)))
+        for depth, (before, after) in enumerate(pairwise(squared), start=1)
     ]
-    summary = scored.agg(F.count("*").alias("n"), F.array(*gains).alias("gains"))
+    summary = scored.agg(*named(n="count(*)", gains=F.array(*gains)))
     return summary.selectExpr("n", "inline(gains)").selectExpr("*", "mean_gain > 2 * se AS is_clear")
 
 
@@ -82,14 +78,14 @@ def errors_by_support(models: Mapping[str, EffectModel], rows: DataFrame, movies
     """
     for name, model in models.items():
         scored = model.transform_known(rows, movies).withColumnRenamed("pred", name)
-        rows = scored.drop(*(term.name for term in model.effects))
+        rows = materialize(scored.drop(*(term.name for term in model.effects)))
     counts = next(iter(models.values())).effects
     bands = [
         term.side(counts[term].select(*term.keys, power_of_ten_band("n").alias(band)))
         for term, band in ((ITEM, "item_band"), (USER, "user_band"))
     ]
-    errors = [rmse(name).alias(name) for name in models]
-    return lookup_all(rows, bands).groupBy("item_band", "user_band").agg(F.count("*").alias("n"), *errors)
+    errors = named(n="count(*)", **{name: rmse(name) for name in models})
+    return lookup_all(rows, bands).groupBy("item_band", "user_band").agg(*errors)
 
 
 def _poisson_count(uniform: str) -> Column:
@@ -104,15 +100,14 @@ def bootstrap_rmse(scored: DataFrame, resamples: int = 200, seed: int = 1) -> Da
     replacement is done as a Poisson bootstrap: each user enters each resample a Poisson(1) number
     of times, decided by a hash, which needs no coordination between tasks and repeats exactly.
     """
-    squared = F.sum(prediction_error() ** 2).alias("sse")
-    users = materialize(scored.groupBy("user_id").agg(F.count("*").alias("n"), squared))
+    users = materialize(scored.groupBy("user_id").agg(*named(n="count(*)", sse=F.sum(prediction_error() ** 2))))
     resampled = (
         spread(users)
         .selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")
         .withColumn("uniform", hashed_uniform(F.lit(seed), "user_id", "resample"))
         .withColumn("copies", _poisson_count("uniform"))
         .groupBy("resample")
-        .agg(F.expr("sqrt(try_divide(sum(copies * sse), sum(copies * n))) AS resampled"))
+        .agg(*named(resampled="sqrt(try_divide(sum(copies * sse), sum(copies * n)))"))
     )
     exact = users.selectExpr("sum(n) AS n", "sum(sse) AS sse")
     return exact.unionByName(resampled, allowMissingColumns=True).selectExpr(
@@ -122,89 +117,3 @@ def bootstrap_rmse(scored: DataFrame, resamples: int = 200, seed: int = 1) -> Da
         "percentile(resampled, 0.025) AS lo",
         "percentile(resampled, 0.975) AS hi",
     )
-
-
-def repeated_holdout(
-    ratings: DataFrame,
-    movies: DataFrame,
-    seeds: Sequence[int],
-    share: Fraction = TEST_DRAW.share,
-    penalty: float = DEFAULT_PENALTY,
-) -> DataFrame:
-    """``(seed, n_fit, n_scored, rmse)`` of the standard model on one stratified hold-out per seed."""
-    rows = repeated_samples(ratings, [Draw(seed, share) for seed in seeds])
-    terms = separately_per("seed")
-    model = fit_effects(rows.where("NOT held"), movies, terms, penalty)
-    errors = model.transform_known(rows.where("held"), movies).groupBy("seed")
-    return (
-        literal_table(ratings.sparkSession, zip(seeds), "seed int")
-        .join(model.effects[terms[0]].selectExpr("seed", "n AS n_fit"), "seed", "left")
-        .join(errors.agg(F.expr("count(*) AS n_scored"), rmse().alias("rmse")), "seed", "left")
-        .fillna(0, ["n_fit", "n_scored"])
-    )
-
-
-def _errors_per_run(run: str, train: DataFrame, test: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
-    """``(<run>, n_fit, n_scored, n_cold, rmse)`` of one model per value of ``run``, unseen keys adding nothing."""
-    terms = separately_per(run)
-    model = fit_effects(train, movies, terms, penalty)
-    is_cold = F.isnull(ITEM.name) | F.isnull(USER.name)
-    scored = model.transform(test, movies, fallback=True).groupBy(run)
-    errors = scored.agg(F.count("*").alias("n_scored"), F.count_if(is_cold).alias("n_cold"), rmse().alias("rmse"))
-    return model.effects[terms[0]].selectExpr(run, "n AS n_fit").join(errors, run)
-
-
-def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-    """Score each year's ratings with a model of all earlier years, unseen keys adding nothing.
-
-    The models of all years are fitted together, every rating serving each year that follows it.
-    """
-    year = F.year(utc_date(F.col("ts"))).alias("rating_year")
-    dated = ratings.where(is_plausible_time(F.col("ts"))).select(*PAIR, "rating", year)
-    years = sorted(row.rating_year for row in dated.select("rating_year").distinct().collect())[1:]
-    history = (
-        spread(dated)
-        .withColumnRenamed("rating_year", "own_year")
-        .withColumn("rating_year", F.explode(F.lit(years).cast("array<int>")))
-        .where("own_year < rating_year")
-    )
-    return _errors_per_run("rating_year", history, dated.where(F.col("rating_year").isin(years)), movies, penalty)
-
-
-def errors_by_training_share(
-    train: DataFrame, test: DataFrame, movies: DataFrame, steps: int = 5, seed: int = 9, penalty: float = DEFAULT_PENALTY
-) -> DataFrame:
-    """Score all test rows with models of growing, nested shares of the training pairs."""
-    nested = with_folds(train, seed, steps).selectExpr("*", f"explode(sequence(own_fold + 1, {steps})) AS parts")
-    repeated = test.selectExpr("*", f"explode(sequence(1L, {steps})) AS parts")
-    errors = _errors_per_run("parts", nested, repeated, movies, penalty)
-    return errors.selectExpr(f"parts / {steps} AS share", "* EXCEPT (parts)")
-
-
-def compare_orders(
-    train: DataFrame,
-    test: DataFrame,
-    movies: DataFrame,
-    terms: Mapping[str, Term],
-    penalty: float = DEFAULT_PENALTY,
-) -> DataFrame:
-    """``(key_order, rmse)`` on known rows for every order of the named terms.
-
-    Orders that start alike share the effects they have in common.
-    """
-    models: dict[tuple[str, ...], EffectModel] = {}
-
-    def fit(order: tuple[str, ...]) -> EffectModel:
-        if len(order) == 1:
-            return fit_effects(train, movies, [terms[order[0]]], penalty)
-        return models[order[:-1]].extend(train, terms[order[-1]], movies)
-
-    for length in range(1, len(terms) + 1):
-        orders = list(permutations(terms, length))
-        models.update(zip(orders, map_concurrently(train.sparkSession, fit, orders)))
-    return union_all(
-        models[order]
-        .transform_known(test, movies)
-        .agg(F.lit(",".join(order)).alias("key_order"), rmse().alias("rmse"))
-        for order in permutations(terms)
-    )

@@ -10,13 +10,12 @@ so nearly all blocks are ruled out for nearly all users.
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.numeric import NOISE
 from ratewise.functions.ratings import PAIR
+from ratewise.kernels.factors import best_unseen
 from ratewise.operators.charts import CHART_LENGTH
 from ratewise.operators.factors import FactorModel, factor_names
 from ratewise.operators.joins import lookup
@@ -48,21 +47,10 @@ def _with_lengths(model: FactorModel) -> tuple[DataFrame, DataFrame]:
 
 
 def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
-    """``(user_id, item_id, score)``: for each visit of a user to a block, up to ``k`` unrated items above ``to_beat``."""
-
-    def matrix(vectors: pa.Array) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-    def score_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        [users], members = visitors.combine_chunks().to_batches(), block["members"].combine_chunks().flatten()
-        item_id, seen = members.field("item_id").to_numpy(), users["seen"]
-        scores = np.einsum("uf,fi->ui", matrix(users["vector"]), matrix(members.field("vector")).T.copy())
-        scores[seen.value_parent_indices().to_numpy(), np.searchsorted(item_id, seen.flatten().to_numpy())] = -np.inf
-        kept = min(k, len(item_id))
-        row, column = np.repeat(np.arange(len(users)), kept), np.argpartition(scores, -kept)[:, -kept:].ravel()
-        best = pa.table({"user_id": users["user_id"].take(row), "item_id": item_id[column], "score": scores[row, column]})
-        return best.filter(scores[row, column] > users["to_beat"].to_numpy()[row])
+    """``(user_id, item_id, score)``: per visit of a user to a block, up to ``k`` unrated items above ``to_beat``.
 
+    The visitors of a block are split into groups of bounded size, and each gets a copy of the block.
+    """
     sizes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_GROUP).alias("groups")))
     visited = measured(items.join(sizes, "block", "left_semi"))
     blocks = visited.groupBy("block").agg(F.expr("sort_array(collect_list(struct(item_id, vector))) AS members"))
@@ -71,11 +59,13 @@ def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k:
     grouped = lookup(visits, sizes, "block").withColumn("group", F.expr("pmod(xxhash64(user_id), groups)"))
     visitors = grouped.join(seen, ["user_id", "block"], "left")
     copies = lookup(grouped.select("block", "group").distinct(), blocks, "block")
-    left, right = (
-        side.toDF(*side.columns).repartition(shuffle_partitions(side.sparkSession), "block", "group").groupBy("block", "group")
-        for side in (visitors, copies)
+    # An explicit count keeps Spark from merging these partitions, which are small but costly.
+    tasks, key = shuffle_partitions(visits.sparkSession), ("block", "group")
+    left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))
+    best = left.cogroup(right).applyInArrow(
+        lambda users, block: best_unseen(users, block, k), "user_id bigint, item_id bigint, score double"
     )
-    return materialize(left.cogroup(right).applyInArrow(score_block, "user_id bigint, item_id bigint, score double"))
+    return materialize(best)
 
 
 def _blocks_within_reach(items: DataFrame, needed: Column, block_size: int) -> Column:

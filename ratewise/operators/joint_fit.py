@@ -1,24 +1,26 @@
 """Iterative fits of the penalized least-squares problem that the one-pass fit approximates.
 
 The objective is the sum of squared training errors plus ``penalty`` times the sum of all squared
-effects, with the mean held fixed. It is evaluated from per-key sums, without a pass over ratings.
+effects, with the mean held fixed. It is evaluated without a pass over the ratings: to the squares
+that the mean alone leaves, every user and every item adds a ``part`` that follows from its own sums.
+
 In the item tables below, ``t`` is the item's sum of ratings less the mean and the user effects.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.numeric import NOISE
 from ratewise.functions.statistics import rmse
 from ratewise.operators.effects import DEFAULT_PENALTY, GENRES, ITEM, USER
-from ratewise.operators.joins import lookup, lookup_all
-from ratewise.operators.propagation import Edges, cached_edges
+from ratewise.operators.joins import lookup_all
+from ratewise.operators.propagation import Edges
 from ratewise.operators.rating_matrix import RatingMatrix
-from ratewise.runtime import materialize, run_concurrently, union_all
-
-STEPS_PER_STORED_STATE = 4
+from ratewise.runtime import materialize, measured, union_all
 
 
 class NotConvergedError(RuntimeError):
@@ -42,53 +44,54 @@ def _untouched_items(matrix: RatingMatrix, movies: DataFrame) -> DataFrame:
 
 def _with_genres_effect(items: DataFrame, effect: str) -> DataFrame:
     """Add ``b_g``, the aggregate ``effect`` over the items of each genres, and their row count ``n_g``."""
-    genres = items.groupBy("genres").agg(F.expr(f"{effect} AS b_g"), F.expr("sum(n) AS n_g"))
-    return lookup_all(items, [GENRES.side(genres)])
-
-
-def _best_user_effects(to_users: Edges, items: DataFrame, penalty: float) -> DataFrame:
-    sums = ["sum(n) AS n", "sum(s) AS s", f"{_user_effect('offset', penalty)} AS b_u"]
-    return to_users.gather(items.selectExpr("item_id", "b_i + b_g AS offset")).agg(*map(F.expr, sums))
+    genres = items.groupBy("genres").agg(*named(b_g=effect, n_g="sum(n)"))
+    return lookup_all(items, [GENRES.side(measured(genres))])
 
 
 def _user_effect(offset: str, penalty: float) -> str:
+    """A user's best effect, given the column with what the item and genres effects add up to."""
     return f"sum(s - n * {offset}) / (sum(n) + {penalty}D)"
 
 
+def _best_user_effects(to_users: Edges, items: DataFrame, penalty: float) -> DataFrame:
+    offsets = items.selectExpr("item_id", "b_i + b_g AS offset")
+    return to_users.gather(offsets).agg(*named(n="sum(n)", s="sum(s)", b_u=_user_effect("offset", penalty)))
+
+
 def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame) -> DataFrame:
-    remainders = to_items.gather(users.select("user_id", "b_u")).agg(F.expr("sum(s - n * b_u) AS t"))
-    return materialize(remainders.join(items, "item_id"))
+    remainders = to_items.gather(users.select("user_id", "b_u")).agg(*named(t="sum(s - n * b_u)"))
+    return materialize(remainders.join(items.drop("t"), "item_id"))
 
 
 def _user_part(effect: str, penalty: float) -> str:
-    """What a user's effect adds to the objective of the model without effects."""
     return f"{effect} * ((n + {penalty}D) * {effect} - 2 * s)"
 
 
 def _item_part(penalty: float) -> str:
-    """The same for an item's own effect and its share of its genres effect, given the user effects."""
+    """The items of a genres share the penalty on its effect."""
     return f"(b_i + b_g) * (n * (b_i + b_g) - 2 * t) + {penalty}D * (b_i * b_i + b_g * b_g * n / n_g)"
 
 
-def _backfitted(matrix: RatingMatrix, movies: DataFrame, passes: int, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """Items and users, each with its effect and its ``part`` of the objective after every pass.
+def _backfitted_items(items: DataFrame, to_users: Edges, to_items: Edges, passes: int, penalty: float) -> DataFrame:
+    """Per pass ``k``, each item's final ``item_effect<k>`` and ``part<k>``, and the ``offset<k>`` that users saw."""
+    items = items.withColumn("b_g", F.lit(0.0))
+    for k in range(passes):
+        items = items.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
+        users = _best_user_effects(to_users, items, penalty)
+        items = items.selectExpr("*", f"b_i + b_g AS offset{k}").drop("b_g", "n_g")
+        items = _with_new_remainders(to_items, users, items)
+        items = _with_genres_effect(items, f"sum(t - n * b_i) / (sum(n) + {penalty}D)")
+        items = items.selectExpr("*", f"b_i + b_g AS item_effect{k}", f"{_item_part(penalty)} AS part{k}")
+    return materialize(items.drop("genres", "n"))
 
-    Only the item table is stored between passes. It remembers the offsets that each pass's user
-    effects were fitted to, so that all of these can be had again in one last pass.
-    """
-    items = _untouched_items(matrix, movies).withColumn("b_g", F.lit(0.0))
-    with matrix.both_ways(passes) as (to_users, to_items):
-        for k in range(passes):
-            items = items.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
-            remembered = items.selectExpr("*", f"b_i + b_g AS offset{k}").drop("t", "b_g", "n_g")
-            items = _with_new_remainders(to_items, _best_user_effects(to_users, items, penalty), remembered)
-            items = _with_genres_effect(items, f"sum(t - n * b_i) / (sum(n) + {penalty}D)")
-            items = items.selectExpr("*", f"b_i + b_g AS item_effect{k}", f"{_item_part(penalty)} AS part{k}")
-        items = materialize(items.drop("genres", "n"))
-        offsets = items.select("item_id", *(f"offset{k}" for k in range(passes)))
-        effects = [f"{_user_effect(f'offset{k}', penalty)} AS user_effect{k}" for k in range(passes)]
-        users = materialize(to_users.gather(offsets).agg(*map(F.expr, ["sum(n) AS n", "sum(s) AS s", *effects])))
-    return items, users.selectExpr("*", *(f"{_user_part(f'user_effect{k}', penalty)} AS part{k}" for k in range(passes)))
+
+def _backfitted_users(items: DataFrame, to_users: Edges, passes: int, penalty: float) -> DataFrame:
+    """Each user's ``user_effect<k>`` and ``part<k>``, recovered for all passes at once instead of being stored."""
+    offsets = items.select("item_id", *(f"offset{k}" for k in range(passes)))
+    effects = {f"user_effect{k}": _user_effect(f"offset{k}", penalty) for k in range(passes)}
+    parts = {f"part{k}": _user_part(f"user_effect{k}", penalty) for k in range(passes)}
+    users = materialize(to_users.gather(offsets).agg(*named(n="sum(n)", s="sum(s)", **effects)))
+    return users.select("*", *named(**parts))
 
 
 def backfit(
@@ -96,8 +99,10 @@ def backfit(
 ) -> DataFrame:
     """Repeat the item, user, genres pass; ``(pass_no, objective, rmse)`` on known test rows after each."""
     matrix = RatingMatrix.of(train)
-    items, users = _backfitted(matrix, movies, passes, penalty)
-    objectives = [F.expr(f"coalesce(sum(part{k}), 0) + {matrix.total_squares}D") for k in range(passes)]
+    with matrix.both_ways(numbers_per_key=passes) as (to_users, to_items):
+        items = _backfitted_items(_untouched_items(matrix, movies), to_users, to_items, passes, penalty)
+        users = _backfitted_users(items, to_users, passes, penalty)
+    objectives = [F.expr(f"{matrix.total_squares}D + coalesce(sum(part{k}), 0)") for k in range(passes)]
     errors = [rmse(F.expr(f"{matrix.mu}D + item_effect{k} + user_effect{k}")) for k in range(passes)]
     keys = items.unionByName(users, allowMissingColumns=True)
     known = lookup_all(test, [ITEM.side(items), USER.side(users)], "inner")
@@ -108,12 +113,34 @@ def backfit(
     )
 
 
+class _Progress(NamedTuple):
+    """How good a solution is in which only the user effects are not yet at their best."""
+
+    parts: float
+    max_excess: float
+    largest_move: float
+    best_shift: float
+
+
+def _progress(items: DataFrame, users: DataFrame, best_users: DataFrame, penalty: float) -> _Progress:
+    moves = users.join(best_users.selectExpr("user_id", "b_u AS best"), "user_id")
+    of_users = moves.select("n", *named(part=_user_part("b_u", penalty), move="best - b_u", pull="-b_u", keys="1D"))
+    of_items = items.select(*named(part=_item_part(penalty), pull="b_g * n / n_g", keys="n / n_g"))
+    measures = _Progress(
+        parts="sum(part)",
+        max_excess=f"sum(pow((n + {penalty}D) * move, 2)) / {penalty}D",
+        largest_move="max(abs(move))",
+        best_shift="sum(pull) / sum(keys)",
+    )
+    both = of_users.unionByName(of_items, allowMissingColumns=True)
+    return _Progress(*both.selectExpr(*(f"coalesce({measure}, 0)" for measure in measures)).first())
+
+
 def _effect_rows(items: DataFrame, users: DataFrame) -> DataFrame:
-    genres = items.groupBy("genres").agg(F.expr("sum(n) AS n"), F.expr("min(b_g) AS b_g"))
-    kinds = (("item", ITEM, items), ("user", USER, users), ("genres", GENRES, genres))
+    genres = items.groupBy("genres").agg(*named(n="sum(n)", b_g="min(b_g)"))
     return union_all(
-        table.selectExpr(f"'{kind}' AS kind", f"string({term.keys[0]}) AS label", "n", f"{term.name} AS effect")
-        for kind, term, table in kinds
+        table.select(*named(kind=F.lit(kind), label=f"string({term.keys[0]})", n="n", effect=term.name))
+        for kind, term, table in (("item", ITEM, items), ("user", USER, users), ("genres", GENRES, genres))
     )
 
 
@@ -139,63 +166,14 @@ def solve_jointly(
         for passes in range(1, max_passes + 1):
             solved = _with_genres_effect(items, f"sum(t / (n + {penalty}D)) / (1 + sum(n / (n + {penalty}D)))")
             solved = solved.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
-            improved = _best_user_effects(to_users, solved, penalty)
-            of_users = users.join(improved.selectExpr("user_id", "b_u AS best"), "user_id").selectExpr(
-                f"{_user_part('b_u', penalty)} AS part", "-b_u AS imbalance", "1D AS keys", "n", "best - b_u AS move"
-            )
-            of_items = solved.selectExpr(
-                f"{_item_part(penalty)} AS part", "b_g * n / n_g AS imbalance", "n / n_g AS keys"
-            )
-            measures = (
-                "sum(part)",
-                f"sum(pow((n + {penalty}D) * move, 2)) / {penalty}D",
-                "max(abs(move))",
-                "sum(imbalance) / sum(keys)",
-            )
-            both = of_users.unionByName(of_items, allowMissingColumns=True)
-            change, excess, move, shift = both.selectExpr(*(f"coalesce({m}, 0)" for m in measures)).first()
-            objective = max(matrix.total_squares + change, 0.0)
-            if excess <= objective_tolerance * objective + NOISE**2 and move <= effect_tolerance:
-                return JointFit(_effect_rows(solved, users), passes, objective, excess)
+            best_users = materialize(_best_user_effects(to_users, solved, penalty))
+            progress = _progress(solved, users, best_users, penalty)
+            objective = max(matrix.total_squares + progress.parts, 0.0)
+            near_minimum = progress.max_excess <= objective_tolerance * objective + NOISE**2
+            if near_minimum and progress.largest_move <= effect_tolerance:
+                return JointFit(_effect_rows(solved, users), passes, objective, progress.max_excess)
             # Moving a constant from all genres to all users changes no error, only the penalty.
             # Alternating passes are slow to find that move, so it is made directly.
-            users = improved.withColumn("b_u", F.col("b_u") + shift)
-            items = _with_new_remainders(to_items, users, items.drop("t"))
-    raise NotConvergedError(f"The objective may still be {excess:g} too high after {max_passes} passes.")
-
-
-def _descent_steps(matrix: RatingMatrix, rate: float, penalty: float) -> DataFrame:
-    """One gradient step as a sparse linear map: a target's new effect is ``sum(weight * effect + constant)``."""
-    maps = []
-    for kind, other in (("item", "user"), ("user", "item")):
-        target = (f"{kind == 'item'} AS is_item", f"{kind}_id AS key_id")
-        sized = matrix.totals(f"{kind}_id").selectExpr(f"{kind}_id", "s AS key_sum", f"{rate}D / (n + {penalty}D) AS step")
-        own = sized.selectExpr(*target, f"{kind == 'item'}", f"{kind}_id", f"{1 - rate}D", "step * key_sum")
-        across = lookup(matrix.pairs, sized, f"{kind}_id").selectExpr(
-            *target, f"{other == 'item'}", f"{other}_id", "-step * n", "0D"
-        )
-        maps += [part.toDF("is_item", "key_id", "from_item", "from_id", "weight", "constant") for part in (own, across)]
-    return materialize(union_all(maps))
-
-
-def gradient_descent(
-    train: DataFrame, steps: int = 20, rate: float = 0.5, penalty: float = DEFAULT_PENALTY
-) -> DataFrame:
-    """``(kind, key_id, n, effect)`` of items and users after ``steps`` simultaneous steps from zero.
-
-    An effect moves by ``rate`` times its negative gradient over its curvature, ``n + penalty``, so
-    the same rate suits keys with one rating and keys with millions.
-    """
-    matrix = RatingMatrix.of(train)
-    keys = matrix.totals("item_id").selectExpr("true AS is_item", "item_id AS key_id", "n").union(
-        matrix.totals("user_id").selectExpr("false", "user_id", "n")
-    )
-    effects = keys.selectExpr("is_item", "key_id", "0D AS effect")
-    source, target = ("from_item", "from_id"), ("is_item", "key_id")
-    with cached_edges(_descent_steps(matrix, rate, penalty), source, target, matrix.n_items + matrix.n_users) as edges:
-        for step in range(1, steps + 1):
-            moved = F.expr("sum(weight * effect + constant) AS effect")
-            effects = edges.gather(effects.toDF(*source, "effect")).agg(moved)
-            if step % STEPS_PER_STORED_STATE == 0 or step == steps:
-                effects = materialize(effects)
-    return effects.join(keys, list(target)).selectExpr("if(is_item, 'item', 'user') AS kind", "key_id", "n", "effect")
+            users = best_users.withColumn("b_u", F.col("b_u") + progress.best_shift)
+            items = _with_new_remainders(to_items, users, items)
+    raise NotConvergedError(f"The objective may still be {progress.max_excess:g} too high after {max_passes} passes.")

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
+from ratewise.functions.numeric import double_literal
 from ratewise.functions.statistics import rmse
 from ratewise.operators.effects import STANDARD_TERMS, EffectModel, fit_effects, fit_mean
-from ratewise.operators.sweep import PENALTY_GRID, is_best, penalty_curves, shared_penalties
+from ratewise.operators.splitting import Splits
+from ratewise.operators.sweep import PENALTY_GRID, curves_of_marked_rows, is_best, shared_penalties
 from ratewise.runtime import union_all
 
 # The models with no, one, two and three effects.
@@ -18,15 +21,15 @@ def model_name(prefix: str = "") -> Column:
     return F.lit([prefix + name for name in MODEL_NAMES])[F.col("depth")].alias("method")
 
 
-def sweep_all_models(train: DataFrame, test: DataFrame, movies: DataFrame | None = None) -> DataFrame:
-    """``penalty_curves`` of all models over the grid and at no penalty, from a single sweep."""
-    return penalty_curves(train, test, movies, [*shared_penalties([0.0]), *PENALTY_GRID])
+def sweep_all_models(splits: Splits, movies: DataFrame | None = None) -> DataFrame:
+    """The test errors of all models, over the penalty grid and without a penalty, from a single sweep."""
+    return curves_of_marked_rows(splits.marked_dev, movies, [*shared_penalties([0.0]), *PENALTY_GRID])
 
 
 def tuning_curves(errors: DataFrame) -> DataFrame:
     """``(depth, method, lam, n_scored, rmse, is_best)`` of the penalized models in ``sweep_all_models``."""
     penalized = errors.where("depth > 0 AND lam_item > 0")
-    return penalized.select("depth", model_name("reg_"), F.expr("lam_item AS lam"), "n_scored", "rmse", is_best())
+    return penalized.select("depth", model_name("reg_"), *named(lam="lam_item"), "n_scored", "rmse", is_best())
 
 
 def refit_at_best_penalty(dev: DataFrame, errors: DataFrame, movies: DataFrame | None = None) -> EffectModel:
@@ -37,24 +40,26 @@ def refit_at_best_penalty(dev: DataFrame, errors: DataFrame, movies: DataFrame |
 
 def validate(model: EffectModel, validation: DataFrame, movies: DataFrame | None = None) -> DataFrame:
     """One row of ``lam, mu, n_fit, n_scored, rmse``. A model that was not tuned gets no score."""
-    return model.transform(validation, movies).agg(
-        F.lit(model.penalty).cast("double").alias("lam"),
-        F.lit(model.mu).cast("double").alias("mu"),
-        F.lit(model.n_fit).cast("bigint").alias("n_fit"),
-        F.count("*").alias("n_scored"),
-        F.when(F.lit(model.penalty is not None), rmse()).alias("rmse"),
+    summary = named(
+        lam=double_literal(model.penalty),
+        mu=double_literal(model.mu),
+        n_fit=f"{model.n_fit}L",
+        n_scored="count(*)",
+        rmse=double_literal(None) if model.penalty is None else rmse(),
     )
+    return model.transform(validation, movies).agg(*summary)
 
 
 def leaderboard(errors: DataFrame, validated: DataFrame) -> DataFrame:
     """``(step, method, lam, n_scored, rmse)``: the plain models, the tuned ones, then the final one."""
     plain = errors.where("lam_item = 0").select(
-        F.expr("depth + 1 AS step"), model_name(), F.expr("if(depth > 0, lam_item, NULL) AS lam"), "n_scored", "rmse"
+        *named(step="depth + 1", method=model_name(), lam="if(depth > 0, lam_item, NULL)"), "n_scored", "rmse"
     )
     tuned = (
         tuning_curves(errors)
-        .groupBy(F.expr(f"depth + {FULL_DEPTH + 1} AS step"), "method")
-        .agg(F.expr("min(lam) FILTER (WHERE is_best) AS lam"), F.expr("min(n_scored) AS n_scored"), F.expr("min(rmse) AS rmse"))
+        .groupBy(*named(step=f"{len(MODEL_NAMES)} + depth"), "method")
+        .agg(*named(lam="min(lam) FILTER (WHERE is_best)", n_scored="min(n_scored)", rmse="min(rmse)"))
     )
-    final = validated.selectExpr(f"{2 * FULL_DEPTH + 2} AS step", "'final' AS method", "lam", "n_scored", "rmse")
+    last_step = len(MODEL_NAMES) + FULL_DEPTH + 1
+    final = validated.selectExpr(f"{last_step} AS step", "'final' AS method", "lam", "n_scored", "rmse")
     return union_all([plain, tuned, final])

@@ -7,24 +7,27 @@ ranking that one bucket gives its last row. Being held out is then a plain filte
 """
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, groupby
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import fold_of_pair, pair_hash
+from ratewise.functions.ratings import fold_of_pair, hash_prefix, pair_hash
 from ratewise.operators.joins import mark_cold, seen_ids
+from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
 from ratewise.operators.ranking import number_rows
 from ratewise.runtime import map_concurrently, materialize, spread, union_all
 
-QUARTILES = (0.25, 0.5, 0.75)
+LOWEST_AND_QUARTILES = (0.0, 0.25, 0.5, 0.75)
 
 # Beyond these sizes a distributed sort takes over from the shortcut.
-MAX_COUNTED_LEVELS = 1_000
+MAX_COUNTED_CELLS = 32_768
 MAX_ROWS_RANKED_PER_TASK = 1_000_000
 
 
@@ -56,8 +59,9 @@ class Holdout:
     held: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, is_held: Column, columns: Sequence[str]) -> "Holdout":
-        kept, held = (rows.where(side).select(*columns) for side in (~is_held, is_held))
+    def of(cls, marked: DataFrame) -> "Holdout":
+        """Part rows by their ``held`` flag."""
+        kept, held = (marked.where(side).drop("held") for side in ("NOT held", "held"))
         return cls(kept, mark_cold(held, *seen_ids(kept)))
 
     @property
@@ -68,30 +72,31 @@ class Holdout:
     def cold(self) -> DataFrame:
         return self.held.where("cold IS NOT NULL").drop("cold")
 
-    def give_back(self) -> tuple[DataFrame, DataFrame]:
-        """The kept rows together with the cold ones, and the warm rows; both cheap to read again."""
-        stored = Holdout(self.kept, materialize(self.held))
-        return stored.kept.unionByName(stored.cold), stored.warm
-
 
 @dataclass(frozen=True)
 class Splits:
-    """The input is ``dev`` plus ``validation``; ``dev`` is ``train``, ``test`` and ``dropped``.
+    """``validation`` and the development rows, of which those marked ``held`` are for testing.
 
-    ``unsifted_test`` may still hold the dropped rows. It is cheaper to read, and as good for a step
-    that skips unseen ids anyway.
+    Some held rows are cold. Scoring passes over them; ``Holdout.of(marked_dev)`` tells them apart.
     """
 
-    dev: DataFrame
+    marked_dev: DataFrame
     validation: DataFrame
-    train: DataFrame
-    test: DataFrame
-    dropped: DataFrame
-    unsifted_test: DataFrame
 
+    @property
+    def dev(self) -> DataFrame:
+        return self.marked_dev.drop("held")
 
-@dataclass(frozen=True)
-class _Cut:
+    @property
+    def train(self) -> DataFrame:
+        return self.marked_dev.where("NOT held").drop("held")
+
+    @property
+    def held(self) -> DataFrame:
+        return self.marked_dev.where("held").drop("held")
+
+
+class _Cut(NamedTuple):
     """Where a stratum's hold-out ends: after ``n_held`` of the ``n_rows`` rows in ``bucket``."""
 
     stratum: int
@@ -100,40 +105,52 @@ class _Cut:
     n_held: int
 
 
-def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float]) -> list[float]:
-    """Quantiles interpolated at index ``p * (n - 1)``; none for an empty table.
+class _Outcome(NamedTuple):
+    stratum: Column
+    held: Column
 
-    A star scale has few distinct values, which are simply counted. A continuous one is sorted.
-    """
-    counts = rows.groupBy(column).count().orderBy(column).limit(MAX_COUNTED_LEVELS + 1).collect()
-    if not counts:
-        return []
-    ends = list(accumulate(n for _, n in counts))
-    all_counted = len(counts) <= MAX_COUNTED_LEVELS
-    last_index = (ends[-1] if all_counted else rows.count()) - 1
-    positions = [level * last_index for level in levels]
-    indexes = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
-    if all_counted:
-        value = {index: counts[bisect_right(ends, index)][column] for index in indexes}
-    else:
-        numbered = number_rows(rows.select(column), [column], "number").selectExpr("number - 1 AS i", column)
-        value = dict(numbered.where(F.col("i").isin(indexes)).collect())
-    return [value[int(at)] + (at % 1) * (value[math.ceil(at)] - value[int(at)]) for at in positions]
 
+def _prepare(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
+    """The rows, stored with each draw's hash byte and an id that tells copies apart."""
+    added = {draw.bucket_column: hash_prefix(draw.seed, digits=2) for draw in draws}
+    return materialize(spread(rows).withColumns(added | {"_row": F.monotonically_increasing_id()}))
 
-def rating_stratum(rows: DataFrame) -> Column:
-    """How many distinct quartiles lie strictly between the lowest rating and a row's own."""
-    breaks = sorted(set(exact_quantiles(rows, "rating", (0.0, *QUARTILES))))[1:]
-    cases = " ".join(f"WHEN rating <= {value}D THEN {stratum}" for stratum, value in enumerate(breaks))
-    return F.expr(f"CASE {cases} ELSE {len(breaks)} END" if breaks else "int(0)")
 
+def _stratify(prepared: DataFrame, draw: Draw) -> tuple[Column, dict[int, Counter]]:
+    """A row's stratum, and the number of rows per stratum and bucket.
 
-def _prepare(rows: DataFrame, draws: Sequence[Draw]) -> tuple[DataFrame, Column]:
-    """The rows, stored with each draw's hash byte and an id that tells copies apart, and their stratum."""
-    added = {draw.bucket_column: F.conv(F.substring(pair_hash(draw.seed), 1, 2), 16, 10).cast("int") for draw in draws}
-    added["_row"] = F.monotonically_increasing_id()
-    stored = materialize(spread(rows).withColumns(added))
-    return stored, rating_stratum(stored)
+    The stratum is the number of distinct quartiles strictly between the lowest rating and the
+    row's own. A star scale has few levels, so one count gives both; a continuous one is sorted.
+    """
+    counted = prepared.groupBy("rating", draw.bucket_column).count()
+    cells = counted.orderBy("rating").limit(MAX_COUNTED_CELLS + 1).collect()
+    all_counted = len(cells) <= MAX_COUNTED_CELLS
+    if all_counted:
+        quantiles = quantiles_of_counts([(rating, n) for rating, _, n in cells], LOWEST_AND_QUARTILES)
+    else:
+        quantiles = quantiles_by_sorting(prepared, "rating", LOWEST_AND_QUARTILES)
+
+    breaks = sorted(set(quantiles))[1:]
+    cases = " ".join(f"WHEN rating <= {value}D THEN {number}" for number, value in enumerate(breaks))
+    stratum = F.expr(f"CASE {cases} ELSE {len(breaks)} END" if breaks else "int(0)")
+    if not all_counted:
+        grouped = prepared.groupBy(stratum, draw.bucket_column).agg(
+            F.min("rating").alias("rating"), F.count("*").alias("n")
+        )
+        cells = grouped.select("rating", draw.bucket_column, "n").collect()
+    sizes = defaultdict(Counter)
+    for rating, bucket, n in cells:
+        sizes[bisect_left(breaks, rating)][bucket] += n
+    return stratum, sizes
+
+
+def _find_cut(stratum: int, sizes: Counter, share: Fraction) -> _Cut:
+    buckets = sorted(sizes)
+    ends = list(accumulate(sizes[bucket] for bucket in buckets))
+    wanted = math.ceil(ends[-1] * share)
+    position = bisect_left(ends, wanted)
+    n_rows = sizes[buckets[position]]
+    return _Cut(stratum, buckets[position], n_rows, n_held=wanted - (ends[position] - n_rows))
 
 
 def _sort_key(seed: int) -> Column:
@@ -149,25 +166,10 @@ def _sort_key_literal(key: Row) -> str:
 
 
 def _per_stratum(stratum: Column, literals: dict[int, int | str]) -> Column:
-    listed = ", ".join(str(literals.get(number, "NULL")) for number in range(len(QUARTILES) + 1))
+    listed = ", ".join(str(literals.get(number, "NULL")) for number in range(max(literals) + 1))
     return F.get(F.expr(f"array({listed})"), stratum)
 
 
-def _find_cuts(prepared: DataFrame, draw: Draw, stratum: Column) -> list[_Cut]:
-    """Locate the cuts from at most 4 x 256 counts."""
-    counts = sorted(prepared.groupBy(stratum.alias("stratum"), draw.bucket_column).count().collect())
-    cuts = []
-    for number, buckets in groupby(counts, key=lambda count: count.stratum):
-        sizes = {bucket: n for _, bucket, n in buckets}
-        wanted = math.ceil(sum(sizes.values()) * draw.share)
-        for bucket, n in sizes.items():
-            if wanted <= n:
-                cuts.append(_Cut(number, bucket, n, wanted))
-                break
-            wanted -= n
-    return cuts
-
-
 def _last_held_keys(contested: DataFrame, cuts: Sequence[_Cut]) -> dict[int, str]:
     """Rank the ``(stratum, key)`` rows of the cut buckets and pick each stratum's last held one."""
     if all(cut.n_rows <= MAX_ROWS_RANKED_PER_TASK for cut in cuts):
@@ -181,51 +183,63 @@ def _last_held_keys(contested: DataFrame, cuts: Sequence[_Cut]) -> dict[int, str
     return {row.stratum: _sort_key_literal(row.key) for row in last}
 
 
-def _is_held(prepared: DataFrame, draw: Draw, stratum: Column) -> Column:
-    cuts = _find_cuts(prepared, draw, stratum)
+def _carry_out(prepared: DataFrame, draw: Draw) -> _Outcome:
+    stratum, sizes = _stratify(prepared, draw)
+    cuts = [_find_cut(number, sizes[number], draw.share) for number in sorted(sizes)]
     if not cuts:
-        return F.lit(False)
+        return _Outcome(stratum, F.lit(False))
     bucket, key = F.col(draw.bucket_column), _sort_key(draw.seed)
     cut_bucket = _per_stratum(stratum, {cut.stratum: cut.bucket for cut in cuts})
+    at_cut = bucket == cut_bucket
     # The strata's cuts lie close together, so these two cheap tests settle nearly every row.
     before_cuts, near_cuts = bucket < min(cut.bucket for cut in cuts), bucket <= max(cut.bucket for cut in cuts)
-    contested = prepared.where(near_cuts & (bucket == cut_bucket)).select(stratum.alias("stratum"), key.alias("key"))
+    contested = prepared.where(near_cuts & at_cut).select(stratum.alias("stratum"), key.alias("key"))
     last_key = _per_stratum(stratum, _last_held_keys(contested, cuts))
-    return before_cuts | (near_cuts & F.when(bucket == cut_bucket, key <= last_key).otherwise(bucket < cut_bucket))
+    return _Outcome(stratum, before_cuts | (near_cuts & F.when(at_cut, key <= last_key).otherwise(bucket < cut_bucket)))
+
+
+def _mark(prepared: DataFrame, draw: Draw) -> DataFrame:
+    return prepared.withColumn("held", _carry_out(prepared, draw).held)
+
+
+def _give_back_cold(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
+    marked = _mark(prepared, draw)
+    holdout = Holdout.of(marked)
+    cold = materialize(holdout.cold.hint("rebalance"))
+    return holdout.kept.unionByName(cold), marked.where("held").join(cold, "_row", "left_anti")
 
 
 def stratified_sample(rows: DataFrame, draw: Draw) -> DataFrame:
     """Add ``stratum`` and ``held`` to usable ratings, holding each stratum's share, rounded up."""
-    prepared, stratum = _prepare(rows, [draw])
-    return prepared.select(*rows.columns, stratum.alias("stratum"), _is_held(prepared, draw, stratum).alias("held"))
+    prepared = _prepare(rows, [draw])
+    return prepared.withColumns(_carry_out(prepared, draw)._asdict()).select(*rows.columns, *_Outcome._fields)
 
 
 def repeated_samples(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
     """Every usable rating once per draw, with the draw's ``seed`` and whether it is ``held`` there."""
-    prepared, stratum = _prepare(rows, draws)
+    prepared = _prepare(rows, draws)
 
     def outcome(draw: Draw) -> Column:
-        return F.struct(F.lit(draw.seed).alias("seed"), _is_held(prepared, draw, stratum).alias("held"))
+        return F.struct(F.lit(draw.seed).alias("seed"), _carry_out(prepared, draw).held.alias("held"))
 
     return prepared.select(*rows.columns, F.inline(F.array(*map_concurrently(rows.sparkSession, outcome, draws))))
 
 
 def hold_out(rows: DataFrame, draw: Draw) -> Holdout:
     """Hold out a stratified share of usable ratings."""
-    prepared, stratum = _prepare(rows, [draw])
-    return Holdout.of(prepared, _is_held(prepared, draw, stratum), rows.columns)
+    return Holdout.of(stratified_sample(rows, draw).drop("stratum"))
 
 
-def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw = TEST_DRAW) -> Splits:
-    """Split usable ratings twice, so that every user and item that gets scored has been trained on.
+def development_set(rows: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
+    """The ``dev`` of ``split_ratings``, without making the second draw."""
+    dev, _ = _give_back_cold(_prepare(rows, [draw]), draw)
+    return dev.select(*rows.columns)
 
-    Cold rows of the validation draw go back to ``dev``; those of the test draw are dropped.
-    """
-    prepared, stratum = _prepare(rows, [first, second])
-    dev, validation = Holdout.of(prepared, _is_held(prepared, first, stratum), prepared.columns).give_back()
-    tuning = Holdout.of(dev, _is_held(dev, second, rating_stratum(dev)), rows.columns)
-    parts = (dev, validation, tuning.kept, tuning.warm, tuning.cold, tuning.held)
-    return Splits(*(part.select(*rows.columns) for part in parts))
+
+def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw = TEST_DRAW) -> Splits:
+    """Draw a validation set from usable ratings, giving its cold rows back, and then test rows from the rest."""
+    dev, validation = _give_back_cold(_prepare(rows, [first, second]), first)
+    return Splits(_mark(dev, second).select(*rows.columns, "held"), validation.select(*rows.columns))
 
 
 def with_folds(rows: DataFrame, seed: int, folds: int) -> DataFrame:
@@ -233,6 +247,11 @@ def with_folds(rows: DataFrame, seed: int, folds: int) -> DataFrame:
     return materialize(spread(rows).withColumn("own_fold", fold_of_pair(seed, folds)))
 
 
+def mark_held(kept: DataFrame, held: DataFrame) -> DataFrame:
+    """Two sets of rows as one, with the columns of ``kept`` and a ``held`` flag."""
+    return kept.selectExpr("*", "false AS held").union(held.selectExpr(*kept.columns, "true"))
+
+
 def labelled(**parts: DataFrame) -> DataFrame:
     """The parts as one table, each row with the name of its part in ``split``."""
     return union_all(part.withColumn("split", F.lit(name)) for name, part in parts.items())

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from ratewise.operators.effects import ITEM, fit_effects, separately_per
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.skew import Salting
-from ratewise.operators.splitting import with_folds
+from ratewise.operators.splitting import mark_held, with_folds
 from ratewise.runtime import cached, materialize
 
 # Grid points evaluated per row. More would make the generated code too long to compile well.
-MAX_LANES = 16
+MAX_LANES = 8
 
 
 class Penalties(NamedTuple):
@@ -75,7 +75,7 @@ def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
 
 def _with_user_errors(clustered: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
     effects = (
-        _with_item_errors(lanes.fan_out(clustered.where("NOT is_test")), lanes)
+        _with_item_errors(lanes.fan_out(clustered.where("NOT held")), lanes)
         .groupBy(*users.keys, "block")
         .agg(*map(F.expr, lanes.each("sum(e1_{k}) / (count(*) + {lam_user}) AS b_{k}")))
     )
@@ -97,12 +97,12 @@ def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by:
 
 def _squared_errors(errors: DataFrame, lanes: _Lanes, depth: int, groups: Sequence[str]) -> DataFrame:
     """Partial ``n`` and ``sse0`` to ``sse<depth>`` of the test rows, per group and grid point."""
-    squares = {f"sse{d}": f"sum(e{d}_{{k}} * e{d}_{{k}}) FILTER (WHERE is_test)" for d in (1, 2) if d <= depth}
+    squares = {f"sse{d}": f"sum(e{d}_{{k}} * e{d}_{{k}}) FILTER (WHERE held)" for d in (1, 2) if d <= depth}
     if depth < 3:
-        return _sums_per_point(errors.where("is_test"), lanes, squares, groups)
-    sums = _sums_per_point(errors, lanes, squares | {"total": "sum(e2_{k})"}, [*groups, "genres", "is_test"])
-    of_test = [f"sum({name}) FILTER (WHERE is_test) AS {name}" for name in ("n", "total", "sse0", *squares)]
-    of_train = [f"sum({name}) FILTER (WHERE NOT is_test) AS train_{name}" for name in ("n", "total")]
+        return _sums_per_point(errors.where("held"), lanes, squares, groups)
+    sums = _sums_per_point(errors, lanes, squares | {"total": "sum(e2_{k})"}, [*groups, "genres", "held"])
+    of_test = [f"sum({name}) FILTER (WHERE held) AS {name}" for name in ("n", "total", "sse0", *squares)]
+    of_train = [f"sum({name}) FILTER (WHERE NOT held) AS train_{name}" for name in ("n", "total")]
     penalty = _pick(lanes.points, "point")["lam_genres"]
     return (
         sums.groupBy("point", *groups, "genres")
@@ -129,20 +129,20 @@ def _scores(squared_errors: DataFrame, grid: Sequence[Penalties], depth: int, gr
 def _with_item_sums(rows: DataFrame, genres: DataFrame | None, group: str | None) -> DataFrame:
     """Add ``e0``, and the item's ``n`` and ``s`` in the training rows, leaving out rows of unseen items."""
     *means, item = terms = separately_per(group, [ITEM]) if group else [ITEM]
-    model = fit_effects(rows.where("NOT is_test"), terms=terms)
+    model = fit_effects(rows.where("NOT held"), terms=terms)
     sides = [] if genres is None else [ITEM.side(genres)]
     sides += [item.side(model.effects[item].drop(item.name))]
     sides += [mean.side(model.effects[mean].drop("n", "s")) for mean in means]
     return lookup_all(rows, sides).where("n > 0").withColumn("e0", F.col("rating") - model.prediction(len(means)))
 
 
-def _curves(
-    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int, group: str | None = None
+def curves_of_marked_rows(
+    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int = 3, group: str | None = None
 ) -> DataFrame:
-    """``penalty_curves`` for rows marked ``is_test``, optionally with a separate model per ``group``."""
+    """``penalty_curves`` of one table whose test rows are marked ``held``, optionally with a model per ``group``."""
     lanes, groups = _Lanes(grid), [group] if group else []
     genres = movies.select("item_id", "genres") if depth == 3 and "genres" not in rows.columns else None
-    carried = [*groups, "user_id", "is_test", "e0", "n", "s", *(["genres"] if depth == 3 else [])]
+    carried = [*groups, "user_id", "held", "e0", "n", "s", *(["genres"] if depth == 3 else [])]
     narrow = _with_item_sums(rows, genres, group).select(carried)
 
     def score(errors: DataFrame) -> DataFrame:
@@ -167,8 +167,7 @@ def penalty_curves(
     Test rows of an unseen item are left out, as are, from depth 2 on, those of an unseen user.
     At depth 3, ``genres`` is taken from ``movies`` unless the rows have it.
     """
-    rows = train.selectExpr("*", "false AS is_test").union(test.selectExpr(*train.columns, "true"))
-    return _curves(rows, movies, grid, depth)
+    return curves_of_marked_rows(mark_held(train, test), movies, grid, depth)
 
 
 def is_best(score: str = "rmse") -> Column:
@@ -186,7 +185,7 @@ def cross_validate(
 ) -> DataFrame:
     """``penalty_curves`` with each fold held out in turn, as ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
     rows = with_folds(ratings.drop("ts"), seed, folds).selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
-    curves = _curves(rows.selectExpr("*", "fold = own_fold AS is_test"), movies, grid, depth=3, group="fold")
+    curves = curves_of_marked_rows(rows.selectExpr("*", "fold = own_fold AS held"), movies, grid, group="fold")
     return curves.groupBy("depth", *Penalties._fields).agg(
         F.expr("sum(n_scored) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse")
     )

@@ -8,7 +8,7 @@ from ratewise.operators import selection
 from ratewise.operators.charts import extreme_items
 from ratewise.operators.effects import EffectModel, fit_effects
 from ratewise.operators.evaluation import error_ladder
-from ratewise.operators.splitting import Splits, split_ratings
+from ratewise.operators.splitting import Splits, mark_held, split_ratings
 from ratewise.plans.ingest import archive_tables
 from ratewise.plans.preparation import split_tables
 from ratewise.plans.profile import profile_tables
@@ -38,8 +38,7 @@ class Analysis:
 
     def sweep(self) -> DataFrame:
         """The test error of every model at every penalty."""
-        train, test = self.splits.train, self.splits.unsifted_test
-        return self.output.stage_table("test_errors", lambda: selection.sweep_all_models(train, test, self.movies))
+        return self.output.stage_table("test_errors", lambda: selection.sweep_all_models(self.splits, self.movies))
 
     def curves(self, errors: DataFrame) -> DataFrame:
         curves = selection.tuning_curves(errors).select("method", "lam", "rmse", "is_best")
@@ -54,7 +53,9 @@ class Analysis:
         return selection.validate(model, self.splits.validation, self.movies)
 
     def leaderboard(self, errors: DataFrame) -> DataFrame:
-        return self.output.stage_table("leaderboard", lambda: selection.leaderboard(errors, self.validation_score(errors)))
+        return self.output.stage_table(
+            "leaderboard", lambda: selection.leaderboard(errors, self.validation_score(errors))
+        )
 
 
 def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,14 +66,16 @@ def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: st
     """
     output = Output(spark, output_dir, resume=True)
     ingested = archive_tables(spark, archive_dir, output)
-    analysis = Analysis(split_tables(ingested["facts"], output), ingested["movies"], output)
+    tables = split_tables(ingested["facts"], output)
+    marked_dev = mark_held(tables["train"], tables["test"].unionByName(tables["dropped"]))
+    analysis = Analysis(Splits(marked_dev, tables["validation"]), ingested["movies"], output)
 
     def compare_models() -> DataFrame:
         errors = analysis.sweep()
         return run_concurrently(spark, lambda: analysis.leaderboard(errors), lambda: analysis.curves(errors))[0]
 
     leaderboard, *_ = run_concurrently(
-        spark, compare_models, analysis.extremes, lambda: profile_tables(analysis.splits.dev, analysis.movies, output)
+        spark, compare_models, analysis.extremes, lambda: profile_tables(tables["dev"], analysis.movies, output)
     )
     return leaderboard.select("*", meets_target()).orderBy("step")
 
@@ -82,7 +85,7 @@ def baseline_model_ladder(spark: SparkSession, data_dir: str, output_dir: str |
     catalog = Catalog(spark, data_dir)
     splits = split_ratings(catalog.usable_ratings())
     model = fit_effects(splits.train, catalog.movies(), penalty=0)
-    ladder = error_ladder(model, model.transform_known(splits.unsifted_test, catalog.movies()))
+    ladder = error_ladder(model, model.transform_known(splits.held, catalog.movies()))
     report = ladder.select(F.expr("depth + 1 AS step"), selection.model_name(), "n_scored", "rmse", "improvement_pct")
     return Output(spark, output_dir).publish("baseline_models", report)
 

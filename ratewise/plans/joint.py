@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.functions.numeric import snap_to_zero
 from ratewise.operators import joint_fit
 from ratewise.operators.components import rating_components
+from ratewise.operators.gradient_descent import descend
 from ratewise.runtime import literal_table
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
@@ -28,7 +29,7 @@ def backfitting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradient_descent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit movie and user effects together by twenty steps of gradient descent."""
-    effects = joint_fit.gradient_descent(Catalog(spark, data_dir).usable_ratings())
+    effects = descend(Catalog(spark, data_dir).usable_ratings())
     return effects.withColumn("effect", snap_to_zero("effect"))
 
 

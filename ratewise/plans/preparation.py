@@ -9,7 +9,7 @@ from ratewise.operators.profiling import quality_checks
 from ratewise.operators.splitting import (
     TEST_DRAW,
     VALIDATION_DRAW,
-    Splits,
+    Holdout,
     hold_out,
     labelled,
     split_ratings,
@@ -27,21 +27,23 @@ def unusable_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_usable()).withColumn("reason", failed_check())
 
 
-def split_tables(facts: DataFrame, output: Output) -> Splits:
-    """Write one table per split of the usable facts, and a quarantine of the others."""
+def split_tables(facts: DataFrame, output: Output) -> Tables:
+    """Write the ``SPLIT_TABLES`` of the usable facts, and a quarantine of the others."""
 
     def build() -> Tables:
-        return vars(split_ratings(facts.where(is_usable()))) | {UNUSABLE_RATINGS: unusable_rows(facts)}
+        splits = split_ratings(facts.where(is_usable()))
+        tuning = Holdout.of(splits.marked_dev)
+        parts = (splits.dev, splits.validation, tuning.kept, tuning.warm, tuning.cold)
+        return dict(zip(SPLIT_TABLES, parts)) | {UNUSABLE_RATINGS: unusable_rows(facts)}
 
-    tables = output.stage([*SPLIT_TABLES, UNUSABLE_RATINGS], build)
-    return Splits(**{name: tables[name] for name in SPLIT_TABLES}, unsifted_test=tables["test"])
+    return output.stage([*SPLIT_TABLES, UNUSABLE_RATINGS], build)
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the enriched ratings reproducibly into train, test and validation, with no cold row scored."""
     catalog = Catalog(spark, data_dir)
-    splits = split_tables(enrich(spread(catalog.table("ratings")), catalog.movies()), Output(spark, output_dir))
-    return labelled(train=splits.train, test=splits.test, dropped=splits.dropped, validation=splits.validation)
+    tables = split_tables(enrich(spread(catalog.table("ratings")), catalog.movies()), Output(spark, output_dir))
+    return labelled(**{name: tables[name] for name in SPLIT_TABLES if name != "dev"})
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

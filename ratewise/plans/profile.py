@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import profiling, sketches
 from ratewise.operators.joins import enrich
-from ratewise.operators.splitting import VALIDATION_DRAW, hold_out
+from ratewise.operators.splitting import development_set
 from ratewise.runtime import union_all
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
@@ -38,7 +38,7 @@ def profile_tables(dev: DataFrame, movies: DataFrame, output: Output) -> Tables:
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the development set: cardinalities, missing values, activity and genre means."""
     catalog = Catalog(spark, data_dir)
-    dev, _ = hold_out(catalog.usable_ratings(), VALIDATION_DRAW).give_back()
+    dev = development_set(catalog.usable_ratings())
     tables = profile_tables(dev, catalog.movies(), Output(spark, output_dir))
     distinct = tables["distinct"].selectExpr("n_users AS user_id", "n_items AS item_id", "n_genres AS genres")
     counts = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.numeric import comparable, snap_to_zero
 from ratewise.functions.statistics import prediction_error, rmse
 from ratewise.operators import evaluation
-from ratewise.operators.effects import STANDARD_TERMS, EffectModel, fit_effects, fit_mean
+from ratewise.operators.effects import STANDARD_TERMS, EffectModel, fit_effects, fit_mean, is_known
 from ratewise.operators.joins import known_rows
 from ratewise.operators.ranking import first_rows
 from ratewise.operators.sketches import percentiles
@@ -53,8 +53,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 def rmse_with_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the error on all probes and on the known ones, without silently skipping unscored rows."""
     catalog = Catalog(spark, data_dir)
-    scored = fit_effects(catalog.usable_ratings(), catalog.movies()).transform(catalog.usable_probes(), catalog.movies())
-    return evaluation.errors_by_scope(scored, {"all": F.lit(True), "known": F.isnotnull("b_i") & F.isnotnull("b_u")})
+    model = fit_effects(catalog.usable_ratings(), catalog.movies())
+    scored = model.transform(catalog.usable_probes(), catalog.movies())
+    return evaluation.errors_by_scope(scored, {"all": F.lit(True), "known": is_known()})
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,32 +78,12 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genre combinations that the model predicts worst or with a bias."""
-    error = prediction_error()
-    return (
-        _scored_known_probes(Catalog(spark, data_dir))
-        .groupBy("genres")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(error).alias("mean_error"),
-            F.avg(F.abs(error)).alias("mae"),
-            rmse().alias("rmse"),
-        )
-    )
+    return evaluation.errors_by_group(_scored_known_probes(Catalog(spark, data_dir)), "genres")
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted with actual ratings per half-star band, including bands beyond the scale."""
-    band = F.floor(comparable("pred") * 2) / 2
-    return (
-        _scored_known_probes(Catalog(spark, data_dir))
-        .groupBy(band.alias("band"))
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("pred").alias("mean_pred"),
-            F.avg("rating").alias("mean_rating"),
-            rmse().alias("rmse"),
-        )
-    )
+    return evaluation.calibration(_scored_known_probes(Catalog(spark, data_dir)))
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:

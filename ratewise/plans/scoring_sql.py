@@ -20,7 +20,10 @@ SELECT probe_id, mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_g, 0) AS
     list_count([b_i, b_u, b_g])::INTEGER AS n_effects
 FROM model_scored"""
 
-_STRICT_ERROR = f"count(*) AS n, count(*) - count(pred) AS n_unscored, CASE WHEN n_unscored = 0 THEN {rmse()} END AS rmse"
+_STRICT_ERROR = f"""
+count(*) AS n, count(*) - count(pred) AS n_unscored, CASE WHEN n_unscored = 0 THEN {rmse()} END AS rmse"""
+
+_ADDITIONS = (("item", "mu", "b_i"), ("user", "mu + b_i", "b_u"), ("genres", "mu + b_i + b_u", "b_g"))
 
 ERRORS_BY_SCOPE = f"""
 WITH {_SCORED_PROBES}
@@ -33,7 +36,7 @@ PAIRED_GAINS = f"WITH {SCORED_KNOWN} " + " UNION ALL ".join(
 SELECT '{added}' AS added, count(*) AS n, avg(gain) AS mean_gain,
     stddev_samp(gain) / sqrt(count(*)) AS se, mean_gain > 2 * se AS is_clear
 FROM (SELECT (rating - ({before})) ** 2 - (rating - ({before} + {effect})) ** 2 AS gain FROM model_scored)"""
-    for added, before, effect in (("item", "mu", "b_i"), ("user", "mu + b_i", "b_u"), ("genres", "mu + b_i + b_u", "b_g"))
+    for added, before, effect in _ADDITIONS
 )
 
 ERRORS_BY_SUPPORT = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.dates import epoch_week
 from ratewise.functions.text import release_year
-from ratewise.operators import evaluation
+from ratewise.operators import evaluation, experiments
 from ratewise.operators.diagnostics import variance_components
 from ratewise.operators.effects import GENRES, ITEM, USER, Term, fit_effects
 from ratewise.operators.joins import known_rows
@@ -63,19 +63,19 @@ def kfold_penalty_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the test error depends on the split, over five seeded hold-outs."""
     catalog = Catalog(spark, data_dir)
-    return evaluation.repeated_holdout(catalog.usable_ratings(), catalog.movies(), seeds=range(1, 6))
+    return experiments.repeated_holdout(catalog.usable_ratings(), catalog.movies(), seeds=range(1, 6))
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well a model fitted on the past predicts each following year."""
     catalog = Catalog(spark, data_dir)
-    return evaluation.backtest_by_year(catalog.usable_ratings(), catalog.movies())
+    return experiments.backtest_by_year(catalog.usable_ratings(), catalog.movies())
 
 
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the order of fitting the movie, user and genre effects changes the probe error."""
     catalog = Catalog(spark, data_dir)
-    return evaluation.compare_orders(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies(), NAMED_TERMS)
+    return experiments.compare_orders(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies(), NAMED_TERMS)
 
 
 def extra_effects_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,4 @@ def penalty_from_variances(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether more ratings would still help: the probe error when fitting on one to five fifths of them."""
     catalog = Catalog(spark, data_dir)
-    return evaluation.errors_by_training_share(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())
+    return experiments.errors_by_training_share(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())

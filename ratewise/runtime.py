@@ -109,7 +109,8 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(frame) >= cores * SMALLEST_FILE_SPLIT_BYTES:
         return frame
-    return frame.repartition(cores)
+    # Hashing spares the sort that dealing rows out in turn needs, and this input cannot overload a task.
+    return frame.repartition(cores, *frame.columns)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

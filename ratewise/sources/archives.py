@@ -2,19 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.kernels.unzip import inflate
 from ratewise.runtime import literal_table, materialize
-from ratewise.sources import unzip
 
 RATING_MEMBER = "ratings.dat"
 MOVIE_MEMBER = "movies.dat"
 
-# The task code travels with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(unzip)
-
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, content)`` for every file under a folder. Spark limits a file to 2 GiB."""
@@ -62,6 +58,6 @@ def unpack(archives: DataFrame, id_column: str) -> UnpackedArchives:
         f"{id_column} {id_type}, member string, first_line_no bigint, text string,"
         " problem string, detail string"
     )
-    inflate, wanted = unzip.inflate, (RATING_MEMBER, MOVIE_MEMBER)
+    wanted = (RATING_MEMBER, MOVIE_MEMBER)
     chunks = archives.select(id_column, "content").mapInArrow(lambda rows: inflate(rows, wanted), schema)
     return UnpackedArchives(materialize(chunks.hint("rebalance")), id_column)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.numeric import snap_to_zero
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import prediction_error
 from ratewise.operators import merging
 from ratewise.operators.effects import DEFAULT_PENALTY, ITEM, USER, EffectModel, fit_effects
-from ratewise.operators.factors import FactorModel, factor_names, fit_factors, gradient_step
+from ratewise.operators.factors import FactorModel, fit_factors, gradient_step
 from ratewise.operators.joins import lookup
 from ratewise.runtime import literal_table, materialize
 from ratewise.sources.catalog import Catalog
@@ -27,8 +28,8 @@ def _adjusted_item_effects(effects: DataFrame, changes: DataFrame) -> DataFrame:
         "bigint(rating IS NOT NULL) - bigint(previous_rating IS NOT NULL) AS n",
         "coalesce(rating, 0) - coalesce(previous_rating, 0) AS total",
     )
-    summed = effects.drop("b_i").unionByName(differences).groupBy("item_id")
-    sums = materialize(summed.agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")).where("n > 0"))
+    per_item = effects.drop("b_i").unionByName(differences).groupBy("item_id")
+    sums = materialize(per_item.agg(*named(n="sum(n)", total="sum(total)")).where("n > 0"))
     mu = sums.selectExpr("sum(total) / sum(n)").scalar()
     return sums.withColumn("b_i", (F.col("total") - F.col("n") * mu) / (F.col("n") + DEFAULT_PENALTY))
 
@@ -48,28 +49,40 @@ def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | No
     def store(events: DataFrame, number: int) -> None:
         standing.upsert(merging.winning_events(standing.read(), events), number)
         if number not in effects.versions.committed():
-            effects.replace(_adjusted_item_effects(effects.read(ITEM_EFFECT_SCHEMA), standing.upserted_by(number)), number)
+            adjusted = _adjusted_item_effects(effects.read(ITEM_EFFECT_SCHEMA), standing.upserted_by(number))
+            effects.replace(adjusted, number)
 
     catch_up(Catalog(spark, data_dir).stream("rating_feed"), store, output, "live_item_effects")
     return effects.read(ITEM_EFFECT_SCHEMA).select("item_id", "n", snap_to_zero("b_i"))
 
 
+def _folded_in(new_sums: DataFrame, model: EffectModel) -> DataFrame:
+    """User effects from each user's residual sums in the feed and in the ratings behind ``model``."""
+    # Narrowing all users to the batch's first saves shuffling them for a small batch.
+    stored = model.effects[USER].join(new_sums, "user_id", "left_semi")
+    return (
+        new_sums.join(stored.selectExpr("user_id", "n AS n_stored", "s AS s_stored"), "user_id", "left")
+        .fillna(0, ["n_stored", "s_stored"])
+        .withColumn("b_u", F.expr(f"(s_stored + s_new) / (n_stored + n_new + {model.penalty}D)"))
+        .select("user_id", "n_stored", "n_new", snap_to_zero("b_u"))
+    )
+
+
 def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update user effects from live ratings, new users included, while the mean and movie effects stay frozen."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     table = KeyedTable(spark, output.path("live_user_effects"), USER_EFFECT_SCHEMA, ["user_id"])
-    model = output.stage_model("frozen_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), terms=[ITEM, USER]))
-    stored = model.effects[USER].selectExpr("user_id", "n AS n_stored", "s AS s_stored")
-    residual = prediction_error(model.prediction(depth=1, fallback=True))
-    users = (
-        lookup(usable_events(catalog), model.effects[ITEM].select("item_id", "b_i"), "item_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_new"), F.sum(residual).alias("s_new"))
-        .join(stored, "user_id", "left")
-        .fillna(0, ["n_stored", "s_stored"])
-        .withColumn("b_u", F.expr(f"(s_stored + s_new) / (n_stored + n_new + {model.penalty}D)"))
+    model = output.stage_model(
+        "frozen_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), terms=[ITEM, USER])
     )
-    catch_up(users.select("user_id", "n_stored", "n_new", snap_to_zero("b_u")), table.upsert, output, "live_user_effects")
+    residual = prediction_error(model.prediction(depth=1, fallback=True))
+    events = lookup(usable_events(catalog), model.effects[ITEM].select("item_id", "b_i"), "item_id")
+    running_sums = events.groupBy("user_id").agg(*named(n_new="count(*)", s_new=F.sum(residual)))
+
+    def store(changed_sums: DataFrame, number: int) -> None:
+        table.upsert(_folded_in(changed_sums, model), number)
+
+    catch_up(running_sums, store, output, "live_user_effects")
     return table.read()
 
 
@@ -81,9 +94,7 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, output_dir: str |
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     start = output.stage_model("starting_factors", FactorModel, lambda: fit_factors(catalog.usable_ratings()))
-    numbers = ["bias", *factor_names(start.rank)]
-    schema = ", ".join(["kind string, key_id bigint, n bigint", *(f"{name} double" for name in numbers)])
-    table = KeyedTable(spark, output.path("live_factors"), schema, ["kind", "key_id"])
+    table = KeyedTable(spark, output.path("live_factors"), start.as_rows().schema.toDDL(), ["kind", "key_id"])
     table.seed(start.as_rows())
 
     def store(events: DataFrame, number: int) -> None:

@@ -23,7 +23,9 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None
     """Score live ratings with a frozen model and watch each day's error against the accuracy target."""
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     table = KeyedTable(spark, output.path("daily_errors"), DAILY_SCHEMA, ["received_day"])
-    model = output.stage_model("watched_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), catalog.movies()))
+    model = output.stage_model(
+        "watched_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), catalog.movies())
+    )
     daily = (
         model.transform(usable_events(catalog), catalog.movies())
         .groupBy(utc_date(received_seconds()).alias("received_day"))

@@ -39,7 +39,7 @@ TITLES = (
     "Two\nlines (1987)\n",
     "Years (1950) (2010)",
     "Ｗide (１９９４)",
-    "Café \U0001f3ac (2020)",
+    "Cafe\u0301 \U0001f3ac (2020)",
 )
 GENRES = (None, "", "Drama", "Drama", "drama", " Drama", "Drama|Farce", "Farce|Drama", "Farce|Farce|", "Féerie| Saga")
 
@@ -121,7 +121,9 @@ def hostile_tables() -> dict[str, list[tuple]]:
     ratings += [(1_000 + n, 1_000 + n // 2, chance.choice(STARS), None) for n in range(40)]
     movies = [(item_id, chance.choice(TITLES), chance.choice(GENRES)) for item_id in range(2, 80) if item_id % 9]
     movie_lines = [f"{item_id}::{title}::{genres}" for item_id, title, genres in movies]
-    movie_lines += ["", "7", "7::A", " 5 ::é::B::C", "5::z:::B", "5::z:::B", "x::Bad id::Drama", "2::～", "2::\U0001f3ac"]
+    movie_lines += [
+        "", "7", "7::A", " 5 ::é::B::C", "5::z:::B", "5::z:::B", "x::Bad id::Drama", "2::～", "2::\U0001f3ac"
+    ]
     rating_lines = _rating_lines(ratings[:300])
     edit_times = (None, NEW_YEAR, NEW_YEAR + timedelta(days=1))
     return {
@@ -130,7 +132,13 @@ def hostile_tables() -> dict[str, list[tuple]]:
         "probe_ratings": [(probe_id, *_rating(chance, users=70, items=90)) for probe_id in range(400)],
         "rating_feed": _feed(chance),
         "movie_edits": [
-            (n, chance.choice((None, *range(60, 90))), chance.choice(TITLES), chance.choice(GENRES), chance.choice(edit_times))
+            (
+                n,
+                chance.choice((None, *range(60, 90))),
+                chance.choice(TITLES),
+                chance.choice(GENRES),
+                chance.choice(edit_times),
+            )
             for n in range(90)
         ],
         "rating_lines": [(n, chance.choice(("a.dat", "b c/d.dat", "")), line) for n, line in enumerate(rating_lines)],

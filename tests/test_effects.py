@@ -101,7 +101,9 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, model, held_out, movies
 def test_groups_are_fitted_independently(train, movies):
     both = train.withColumn("run", F.lit(1)).union(train.selectExpr("user_id", "item_id", "5 - rating", "2"))
     *_, genres = terms = separately_per("run")
-    expected = [(run, name, sign * effect) for name, effect in EFFECTS[1][GENRES].items() for run, sign in ((1, 1), (2, -1))]
+    expected = [
+        (run, name, sign * effect) for name, effect in EFFECTS[1][GENRES].items() for run, sign in ((1, 1), (2, -1))
+    ]
     assert_rows(fit_effects(both, movies, terms, penalty=1).effects[genres].drop("n", "s"), expected)
 
 

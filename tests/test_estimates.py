@@ -20,7 +20,10 @@ def assert_percentiles(estimates: dict[int, float], values):
 
 def test_distinct_counts_per_genres_and_in_total(catalog):
     counts = "count(*), count(DISTINCT user_id), count(DISTINCT item_id)"
-    exact = query(catalog.folder, f"WITH {USABLE} SELECT grouping(genres) = 1, genres, {counts} FROM usable GROUP BY ROLLUP (genres)")
+    exact = query(
+        catalog.folder,
+        f"WITH {USABLE} SELECT grouping(genres) = 1, genres, {counts} FROM usable GROUP BY ROLLUP (genres)",
+    )
     estimated = {row[:2]: row[2:] for row in profile.approx_distinct_counts(catalog.spark, catalog.folder).collect()}
     assert len(estimated) == len(exact)
     for is_total, genres, n, *distinct in exact.itertuples(index=False):
@@ -30,7 +33,10 @@ def test_distinct_counts_per_genres_and_in_total(catalog):
 
 def test_large_distinct_counts_are_close_and_ignore_repeats_and_layout(spark):
     rows = spark.range(0, 600_000, numPartitions=1).selectExpr("id % 2 AS half", "id DIV 3 AS value")
-    once, twice = (distinct_estimates(table, "half", {"n_values": "value"}).drop("n") for table in (rows, rows.union(rows.repartition(3))))
+    once, twice = (
+        distinct_estimates(table, "half", {"n_values": "value"}).drop("n")
+        for table in (rows, rows.union(rows.repartition(3)))
+    )
     assert [row.n_values for row in once.collect()] == pytest.approx([200_000] * 3, rel=0.03)
     assert_rows(twice, once.collect())
 
@@ -47,7 +53,8 @@ def test_heavy_items(catalog):
     exact = query(catalog.folder, f"WITH {USABLE} SELECT item_id FROM usable").item_id.value_counts()
     found = profile.approx_heavy_items(catalog.spark, catalog.folder).collect()
     total = exact.sum()
-    assert set(exact[exact > 0.001 * total].index) <= {row.item_id for row in found} <= set(exact[exact >= 0.0008 * total].index)
+    required, allowed = set(exact.index[exact > 0.001 * total]), set(exact.index[exact >= 0.0008 * total])
+    assert required <= {row.item_id for row in found} <= allowed
     assert all(row.n_total == total and abs(row.n_estimate - exact[row.item_id]) <= 0.0002 * total for row in found)
 
 
@@ -61,8 +68,12 @@ def test_heavy_values_among_far_more_values_than_counters(spark, position):
 
 def test_error_percentiles_and_bootstrap_interval(catalog):
     jobs = [scoring.approx_error_quantiles, scoring.bootstrap_rmse_interval, scoring.bootstrap_rmse_interval]
-    percentiles, [interval], [again] = map_concurrently(catalog.spark, lambda job: job(catalog.spark, catalog.folder).collect(), jobs)
-    errors = query(catalog.folder, f"WITH {SCORED_KNOWN} SELECT user_id, (rating - pred) ** 2 AS squared FROM model_scored")
+    percentiles, [interval], [again] = map_concurrently(
+        catalog.spark, lambda job: job(catalog.spark, catalog.folder).collect(), jobs
+    )
+    errors = query(
+        catalog.folder, f"WITH {SCORED_KNOWN} SELECT user_id, (rating - pred) ** 2 AS squared FROM model_scored"
+    )
     assert {row.n for row in percentiles} == {interval.n} == {len(errors)}
     assert_percentiles({row.pct: row.abs_error for row in percentiles}, np.sqrt(errors.squared))
 
@@ -82,4 +93,5 @@ def test_estimates_of_empty_tables(spark, catalogs):
         scoring.approx_error_quantiles: [],
         scoring.bootstrap_rmse_interval: [(0, None, None, None, None)],
     }
-    assert map_concurrently(spark, lambda job: job(spark, catalogs["empty"].folder).collect(), expected) == list(expected.values())
+    results = map_concurrently(spark, lambda job: job(spark, catalogs["empty"].folder).collect(), expected)
+    assert results == list(expected.values())

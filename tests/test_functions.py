@@ -27,7 +27,9 @@ def test_decimals_need_digits_on_both_sides_of_the_point(spark):
 
 
 def test_fixed_split_keeps_the_rest_and_pads_with_empty_strings(spark):
-    expected = {"1::A::B::C": ["1", "A", "B::C"], "1::A": ["1", "A", ""], "1::A:::B": ["1", "A", ":B"], "": ["", "", ""]}
+    expected = {
+        "1::A::B::C": ["1", "A", "B::C"], "1::A": ["1", "A", ""], "1::A:::B": ["1", "A", ":B"], "": ["", "", ""]
+    }
     assert_maps(spark, F.array(*text.split_fixed("x", "::", 3)), "string", expected)
 
 
@@ -55,7 +57,9 @@ def test_noise_is_reported_as_zero(spark):
 
 def test_calendar_is_utc_whatever_the_session_time_zone(spark):
     last_second_of_sunday = 1_704_671_999
-    assert_maps(spark, dates.utc_date(F.col("x")), "bigint", {-1: date(1969, 12, 31), last_second_of_sunday: date(2024, 1, 7)})
+    assert_maps(
+        spark, dates.utc_date(F.col("x")), "bigint", {-1: date(1969, 12, 31), last_second_of_sunday: date(2024, 1, 7)}
+    )
     mondays = {last_second_of_sunday: date(2024, 1, 1), last_second_of_sunday + 1: date(2024, 1, 8)}
     assert_maps(spark, dates.utc_monday(F.col("x")), "bigint", mondays)
 

@@ -7,14 +7,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from ratewise.kernels.unzip import archive_chunks
 from ratewise.plans import ingest, ingest_sql
 from ratewise.sources.output import Output
-from ratewise.sources.unzip import archive_chunks
 from tests.datasets import hostile_tables, write_catalog, zipped
 from tests.support import assert_matches_sql, assert_rows
 
 WANTED = ("ratings.dat", "movies.dat")
-GOOD = zipped({"a/ratings.dat": "1::10::4::5\r\n2::20::x::6\nshort::line\n1::30::2::7", "movies.dat": "10::A::Drama\nx::B\n"})
+GOOD = zipped(
+    {"a/ratings.dat": "1::10::4::5\r\n2::20::x::6\nshort::line\n1::30::2::7", "movies.dat": "10::A::Drama\nx::B\n"}
+)
+UNCOMPRESSED = zipped({"ratings.dat": "9::9::1::1", "notes.txt": "intact"}, zipfile.ZIP_STORED)
 DELIVERY = {
     "good.zip": GOOD,
     "same bytes, 100% again.zip": GOOD,
@@ -22,7 +25,7 @@ DELIVERY = {
     "cut.zip": GOOD[:-30],
     "empty.zip": b"",
     "page.zip": b"<html>Try again</html>",
-    "flipped.zip": zipped({"ratings.dat": "9::9::1::1", "notes.txt": "intact"}, zipfile.ZIP_STORED).replace(b"intact", b"broken"),
+    "flipped.zip": UNCOMPRESSED.replace(b"intact", b"broken"),
 }
 
 
@@ -34,11 +37,13 @@ def deliver(folder: Path, files: dict[str, bytes]) -> str:
 
 
 def test_lines_are_numbered_and_kept_verbatim(spark, tmp_path):
-    members = {"x/ratings.dat": b"a\r\n\nb\rc\xff\r\r\n\nlast\r", "movies.dat": "\n", "y/movies.dat": "", "Ratings.dat": "no"}
+    members = {
+        "x/ratings.dat": b"a\r\n\nb\rc\xff\r\r\n\nlast\r", "movies.dat": "\n", "y/movies.dat": "", "Ratings.dat": "no"
+    }
     folder = write_catalog(tmp_path, rating_archives=[(1, "a.zip", zipped(members)), (2, "b.zip", GOOD[:40])])
-    lines = ["a", "", "b\rc�\r", "", "last\r"]
-    expected = [(1, "x/ratings.dat", number, line) for number, line in enumerate(lines, start=1)] + [(1, "movies.dat", 1, "")]
-    assert_rows(ingest.scan_zip_lines(spark, folder), expected)
+    lines = ["a", "", "b\rc\ufffd\r", "", "last\r"]
+    expected = [(1, "x/ratings.dat", number, line) for number, line in enumerate(lines, start=1)]
+    assert_rows(ingest.scan_zip_lines(spark, folder), [*expected, (1, "movies.dat", 1, "")])
 
 
 def test_scanned_lines_equal_those_of_a_plain_unzip(spark, data_root):

@@ -115,7 +115,10 @@ def checks(request, catalogs):
     """The selected checks, started several at a time, since on tables this small Spark mostly waits."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["job"], case["tables"]): pool.submit(check, case["job"], catalogs[case["tables"]]) for case in selected}
+        yield {
+            (case["job"], case["tables"]): pool.submit(check, case["job"], catalogs[case["tables"]])
+            for case in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -22,7 +22,9 @@ class Design:
     """The dense design matrix of a catalog, with one column per ``(kind, label)``."""
 
     def __init__(self, folder, kinds=("item", "user", "genres")):
-        train, test = (query(folder, f"WITH {KNOWN} SELECT {LABELS}, rating FROM {rows}") for rows in ("usable", "known"))
+        train, test = (
+            query(folder, f"WITH {KNOWN} SELECT {LABELS}, rating FROM {rows}") for rows in ("usable", "known")
+        )
         self.keys = [(kind, label) for kind in kinds for label in dict.fromkeys(train[kind])]
         self.x, self.test_x = (self._indicators(rows, kinds) for rows in (train, test))
         self.y, self.test_y = (rows.rating.to_numpy() - train.rating.mean() for rows in (train, test))
@@ -45,11 +47,15 @@ class Design:
 
 def test_joint_solution_is_as_close_to_the_minimum_as_it_reports(catalog, tmp_path):
     design = Design(catalog.folder)
-    fitted = {row[:2]: row for row in joint.joint_penalized_effects(catalog.spark, catalog.folder, str(tmp_path)).collect()}
+    fitted = {
+        row[:2]: row for row in joint.joint_penalized_effects(catalog.spark, catalog.folder, str(tmp_path)).collect()
+    }
     assert {key: row.n for key, row in fitted.items()} == dict(zip(design.keys, design.n))
 
     effects = np.array([fitted[key].effect for key in design.keys])
-    minimum = design.objective(np.linalg.solve(design.x.T @ design.x + PENALTY * np.eye(len(effects)), design.x.T @ design.y))
+    minimum = design.objective(
+        np.linalg.solve(design.x.T @ design.x + PENALTY * np.eye(len(effects)), design.x.T @ design.y)
+    )
     report = Output(catalog.spark, str(tmp_path)).read("convergence").first()
     assert report.objective == pytest.approx(design.objective(effects))
     assert report.objective - minimum <= report.max_excess <= 0.001 * minimum
@@ -87,7 +93,8 @@ def groups_by_search(pairs):
     for user, item in pairs:
         touching = [group for group in groups if user in group[0] or item in group[1]]
         users, items, rows = zip(({user}, {item}, 1), *touching)
-        groups = [group for group in groups if group not in touching] + [(set.union(*users), set.union(*items), sum(rows))]
+        groups = [group for group in groups if group not in touching]
+        groups.append((set.union(*users), set.union(*items), sum(rows)))
     return [(min(items), len(users), len(items), rows) for users, items, rows in groups]
 
 
@@ -98,12 +105,22 @@ def test_components_of_the_ratings(catalog):
 
 def test_long_chains_are_followed_to_their_ends(spark):
     ordered, shuffled = range(400), random.Random(7).sample(range(1_000, 1_400), 400)
-    pairs = [(item, linked) for chain in (ordered, shuffled) for item, after in zip(chain, chain[1:]) for linked in (item, after)]
+    pairs = [
+        (item, linked)
+        for chain in (ordered, shuffled)
+        for item, after in zip(chain, chain[1:])
+        for linked in (item, after)
+    ]
     components = rating_components(literal_table(spark, pairs, "user_id bigint, item_id bigint"))
     assert_rows(components, [(0, 399, 400, 798), (1_000, 399, 400, 798)])
 
 
 def test_without_ratings_there_is_nothing_to_fit(spark, catalogs):
-    jobs = [joint.joint_penalized_effects, joint.gradient_descent_effects, joint.rating_graph_components, joint.backfitting_curve]
+    jobs = [
+        joint.joint_penalized_effects,
+        joint.gradient_descent_effects,
+        joint.rating_graph_components,
+        joint.backfitting_curve,
+    ]
     results = map_concurrently(spark, lambda job: sorted(job(spark, catalogs["empty"].folder).collect()), jobs)
     assert results == [[], [], [], [(pass_no, 0.0, None) for pass_no in range(1, 11)]]

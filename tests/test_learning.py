@@ -39,16 +39,24 @@ def test_item_parameters_solve_their_ridge_regression(catalogs):
     catalog, settings = catalogs["hostile"], FactorSettings(rank=2, passes=3)
     model = fit_factors(catalog.usable_ratings(), settings)
     users, items = (table.toPandas().set_index(table.columns[0]) for table in (model.users, model.items))
-    pairs = query(catalog.folder, f"WITH {USABLE} SELECT user_id, item_id, avg(rating) AS rating FROM usable GROUP BY ALL")
+    pairs = query(
+        catalog.folder, f"WITH {USABLE} SELECT user_id, item_id, avg(rating) AS rating FROM usable GROUP BY ALL"
+    )
     for item_id, rated in pairs.groupby("item_id"):
         raters = users.loc[rated.user_id]
-        x, y = np.c_[np.ones(len(rated)), raters[["f1", "f2"]]], rated.rating.to_numpy() - model.mu - raters.bias.to_numpy()
+        x = np.c_[np.ones(len(rated)), raters[["f1", "f2"]]]
+        y = rated.rating.to_numpy() - model.mu - raters.bias.to_numpy()
         penalties = settings.penalty + settings.penalty_per_rating * len(rated) * np.array([0, 1, 1])
-        assert list(items.loc[item_id]) == pytest.approx([len(rated), *np.linalg.solve(x.T @ x + np.diag(penalties), x.T @ y)])
+        assert list(items.loc[item_id]) == pytest.approx(
+            [len(rated), *np.linalg.solve(x.T @ x + np.diag(penalties), x.T @ y)]
+        )
 
 
 def test_a_burst_of_ratings_moves_the_prediction_without_overshooting(spark):
-    users, items = (literal_table(spark, [(1, 5, 0.0, 0.2)], f"{key} bigint, n bigint, bias double, f1 double") for key in ("user_id", "item_id"))
+    users, items = (
+        literal_table(spark, [(1, 5, 0.0, 0.2)], f"{key} bigint, n bigint, bias double, f1 double")
+        for key in ("user_id", "item_id")
+    )
     burst = literal_table(spark, [(1, 1, 5.0)] * 1_000, "user_id bigint, item_id bigint, rating double")
     moved = gradient_step(FactorModel(3.0, 1, users, items), burst)
     assert 3.5 < moved.transform(burst).first().pred <= 5.0
@@ -60,11 +68,15 @@ def test_blend_is_the_saved_linear_mix_and_about_as_good_as_its_best_member(spar
     members = f"""
         WITH {SCORED_KNOWN} SELECT probe_id, m.pred, coalesce(s.pred, m.pred)
         FROM model_scored AS m JOIN ({recommendations_sql.SLOPE_ONE_PREDICTIONS}) AS s USING (probe_id)"""
-    assert_rows(result.select("probe_id", "pred_effects", "pred_slope_one"), query(data_dir, members).itertuples(index=False))
+    assert_rows(
+        result.select("probe_id", "pred_effects", "pred_slope_one"), query(data_dir, members).itertuples(index=False)
+    )
 
     rows, weights = result.toPandas(), dict(Output(spark, str(tmp_path)).read("blend_weights").collect())
     constant = weights.pop("constant")
-    assert list(rows.pred) == pytest.approx(list(constant + sum(rows[name] * weight for name, weight in weights.items())))
+    assert list(rows.pred) == pytest.approx(
+        list(constant + sum(rows[name] * weight for name, weight in weights.items()))
+    )
     assert error(rows, rows.pred) <= 1.01 * min(error(rows, rows[name]) for name in weights)
 
 
@@ -90,7 +102,9 @@ def test_every_user_gets_ten_unrated_movies_in_falling_order(spark, catalogs):
 
 def test_metadata_effects_beat_the_mean_and_depend_on_metadata_alone(spark, data_dir, tmp_path):
     effects = learning.cold_item_effects(spark, data_dir, str(tmp_path)).toPandas()
-    movies = query(data_dir, r"SELECT item_id, genres, regexp_extract(title, '\(([0-9]{4})\) *$', 1) AS year FROM movies")
+    movies = query(
+        data_dir, r"SELECT item_id, genres, regexp_extract(title, '\(([0-9]{4})\) *$', 1) AS year FROM movies"
+    )
     assert len(effects) == len(movies) and np.isfinite(effects.b_pred).all()
     assert effects.merge(movies).groupby(["genres", "year"], dropna=False).b_pred.nunique().max() == 1
 
@@ -102,14 +116,25 @@ def test_metadata_effects_beat_the_mean_and_depend_on_metadata_alone(spark, data
 
 
 def test_an_unrated_movie_with_a_new_combination_inherits_from_its_labels(spark):
-    movies = [(n, "Title (1990)", "Good" if n % 2 else "Bad") for n in range(40)] + [(40, None, "New|Good"), (41, None, "New|Bad")]
-    sums = literal_table(spark, [(n, 25, 25.0 if n % 2 else -25.0) for n in range(40)], "item_id bigint, n bigint, s double")
-    unrated = dict(effects_from_metadata(sums, literal_table(spark, movies, MOVIE_SCHEMA)).where("n = 0").drop("n").collect())
+    movies = [(n, "Title (1990)", "Good" if n % 2 else "Bad") for n in range(40)]
+    movies += [(40, None, "New|Good"), (41, None, "New|Bad")]
+    sums = literal_table(
+        spark, [(n, 25, 25.0 if n % 2 else -25.0) for n in range(40)], "item_id bigint, n bigint, s double"
+    )
+    unrated = dict(
+        effects_from_metadata(sums, literal_table(spark, movies, MOVIE_SCHEMA)).where("n = 0").drop("n").collect()
+    )
     assert unrated[40] > 0.5 and unrated[41] < -0.5
 
 
 def test_learning_from_no_ratings_gives_no_predictions(spark, catalogs):
-    jobs = [learning.tune_factor_model, learning.blended_predict, learning.factor_top_unseen, learning.cold_item_effects, stream_factor_updates]
+    jobs = [
+        learning.tune_factor_model,
+        learning.blended_predict,
+        learning.factor_top_unseen,
+        learning.cold_item_effects,
+        stream_factor_updates,
+    ]
     trials, *others = map_concurrently(spark, lambda job: job(spark, catalogs["empty"].folder).collect(), jobs)
     assert {trial.rmse for trial in trials} == {None}
     assert not any(others)

@@ -24,7 +24,9 @@ def rated():
 
 
 def as_table(spark, rated):
-    return literal_table(spark, [(user, item) for user in rated for item in rated[user]], "user_id bigint, item_id bigint")
+    return literal_table(
+        spark, [(user, item) for user in rated for item in rated[user]], "user_id bigint, item_id bigint"
+    )
 
 
 def test_shared_order_skips_what_each_user_rated(large_scale, rated):
@@ -43,7 +45,9 @@ def test_pruning_blocks_loses_no_better_item(large_scale, rated, block_size):
     chance = np.random.default_rng(6)
     users, items = (chance.normal(size=(n, 3)) * chance.exponential(size=(n, 1)) for n in (len(rated), ITEMS))
     tables = [
-        literal_table(large_scale, [(n, *row) for n, row in enumerate(rows)], f"{key} bigint, bias double, f1 double, f2 double")
+        literal_table(
+            large_scale, [(n, *row) for n, row in enumerate(rows)], f"{key} bigint, bias double, f1 double, f2 double"
+        )
         for key, rows in (("user_id", users), ("item_id", items))
     ]
     predictions = 3.5 + users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
@@ -52,6 +56,8 @@ def test_pruning_blocks_loses_no_better_item(large_scale, rated, block_size):
         for user, seen in rated.items()
         for rank, item in enumerate([item for item in np.argsort(-predictions[user]) if item not in seen][:5], start=1)
     ]
-    lists = top_unseen_by_factors(FactorModel(3.5, 2, *tables), as_table(large_scale, rated), k=5, block_size=block_size)
+    lists = top_unseen_by_factors(
+        FactorModel(3.5, 2, *tables), as_table(large_scale, rated), k=5, block_size=block_size
+    )
     assert_rows(lists, expected)
     assert_scalable_plan(lists)

@@ -67,14 +67,18 @@ def test_a_stream_neither_loses_nor_repeats_a_batch(spark, job, tmp_path):
 
 def test_every_line_lands_in_exactly_one_table(spark, tmp_path):
     run_in_two_deliveries(spark, landing.stream_ingest_lines, "rating_lines", tmp_path, stopped("lines/v000001_"))
-    folders = [str(marker.parent) for name in ("line_ratings", "quarantine") for marker in commits(tmp_path / "out" / name)]
+    folders = [
+        str(marker.parent) for name in ("line_ratings", "quarantine") for marker in commits(tmp_path / "out" / name)
+    ]
     assert_rows(spark.read.schema("line_id bigint").parquet(*folders), [row[:1] for row in TABLES["rating_lines"]])
 
 
 def test_a_replayed_batch_moves_the_factors_only_once(spark, tmp_path):
     job = models.stream_factor_updates
     unbroken = run_in_two_deliveries(spark, job, "rating_feed", tmp_path / "unbroken")
-    replayed = run_in_two_deliveries(spark, job, "rating_feed", tmp_path / "replayed", stopped("/v000001_", after_commit=True))
+    replayed = run_in_two_deliveries(
+        spark, job, "rating_feed", tmp_path / "replayed", stopped("/v000001_", after_commit=True)
+    )
     assert_rows(replayed, unbroken.collect())
     new_users = {row[1] for row in TABLES["rating_feed"]} - {row[0] for row in TABLES["ratings"]}
     assert new_users & {row.key_id for row in replayed.where("kind = 'user' AND f1 != 0").collect()}
@@ -86,7 +90,9 @@ def test_a_stopped_merge_goes_on_at_the_open_month(spark, catalogs, tmp_path):
         maintenance.upsert_ratings(spark, data_dir, str(tmp_path))
     assert len(commits(tmp_path)) == 2
     for _ in range(2):
-        assert_matches_sql(maintenance.upsert_ratings(spark, data_dir, str(tmp_path)), maintenance_sql.CURRENT_RATINGS, data_dir)
+        assert_matches_sql(
+            maintenance.upsert_ratings(spark, data_dir, str(tmp_path)), maintenance_sql.CURRENT_RATINGS, data_dir
+        )
         assert len(commits(tmp_path)) == 5
 
 
@@ -97,7 +103,9 @@ def test_a_month_that_grows_is_refreshed_without_counting_events_twice(spark, tm
     write_table(Path(data_dir, "rating_feed.parquet", "later.parquet"), "rating_feed", late + early[:50])
     with stopped("appended_ratings", after_commit=True):
         maintenance.refresh_model_monthly(spark, data_dir, output_dir)
-    assert_matches_sql(maintenance.refresh_model_monthly(spark, data_dir, output_dir), maintenance_sql.MONTHLY_MODELS, data_dir)
+    assert_matches_sql(
+        maintenance.refresh_model_monthly(spark, data_dir, output_dir), maintenance_sql.MONTHLY_MODELS, data_dir
+    )
     assert len(commits(Path(output_dir, "monthly_models"))) == 5
 
 
@@ -116,7 +124,9 @@ def test_the_whole_analysis_resumes_without_redoing_finished_stages(spark, tmp_p
     finished = commits(output.folder)
     result = analysis.analyse_archive_folder(spark, str(archive_dir), output.folder)
 
-    assert_matches_sql(result, f"SELECT *, rmse <= 0.8649 AS meets_target FROM ({analysis_sql.LEADERBOARD})", same_as_tables)
+    assert_matches_sql(
+        result, f"SELECT *, rmse <= 0.8649 AS meets_target FROM ({analysis_sql.LEADERBOARD})", same_as_tables
+    )
     assert [marker.parts[-3] for marker in commits(output.folder) - finished] == ["leaderboard"]
     assert_matches_sql(output.read("penalty_curves"), analysis_sql.PENALTY_CURVES, same_as_tables)
     written = {marker.parts[-3] for marker in finished}

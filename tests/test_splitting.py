@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from ratewise.operators import splitting
-from ratewise.operators.splitting import VALIDATION_DRAW, Draw, exact_quantiles, stratified_sample
+from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
+from ratewise.operators.splitting import VALIDATION_DRAW, Draw, stratified_sample
 from ratewise.runtime import literal_table
 from ratewise.sources.catalog import RATING_SCHEMA
 from tests.support import assert_rows, plan_of
@@ -20,7 +21,9 @@ def sample_by_sorting(rows, draw):
     for row in rows:
         strata.setdefault(sum(lowest < quartile < row[2] for quartile in set(quartiles)), []).append(row)
     for stratum, members in strata.items():
-        members.sort(key=lambda r: (hashlib.md5(f"{draw.seed}:{r[0]}:{r[1]}".encode()).hexdigest(), r[2], r[3] is None, r[3]))
+        members.sort(
+            key=lambda r: (hashlib.md5(f"{draw.seed}:{r[0]}:{r[1]}".encode()).hexdigest(), r[2], r[3] is None, r[3])
+        )
         yield from ((*row, int(stratum), n < math.ceil(len(members) * draw.share)) for n, row in enumerate(members))
 
 
@@ -31,7 +34,9 @@ def one_heavy_pair(chance, stars):
 
 
 def test_equal_ratings_form_one_stratum_whose_share_is_rounded_up(spark):
-    sample = stratified_sample(literal_table(spark, [(n, n, 3.0, n) for n in range(11)], RATING_SCHEMA), VALIDATION_DRAW)
+    sample = stratified_sample(
+        literal_table(spark, [(n, n, 3.0, n) for n in range(11)], RATING_SCHEMA), VALIDATION_DRAW
+    )
     assert_rows(sample.groupBy("stratum", "held").count(), [(0, True, 2), (0, False, 9)])
     assert "Exchange" not in plan_of(sample)
 
@@ -45,7 +50,7 @@ def test_copies_may_fall_on_both_sides_and_layout_does_not_matter(large_scale, p
 
 
 def test_distributed_sorts_choose_the_same_rows_as_the_shortcuts(large_scale, monkeypatch):
-    monkeypatch.setattr(splitting, "MAX_COUNTED_LEVELS", 5)
+    monkeypatch.setattr(splitting, "MAX_COUNTED_CELLS", 5)
     monkeypatch.setattr(splitting, "MAX_ROWS_RANKED_PER_TASK", 5)
     chance, draw = random.Random(2), Draw(3, Fraction(2, 5))
     rows = one_heavy_pair(chance, lambda: chance.uniform(0, 5))
@@ -54,7 +59,9 @@ def test_distributed_sorts_choose_the_same_rows_as_the_shortcuts(large_scale, mo
 
 def test_quantiles_interpolate_between_neighbours(spark):
     table = literal_table(spark, zip([1.0, 2.0, 2.0, 5.0]), "x double")
-    assert exact_quantiles(table, "x", [0, 0.25, 0.5, 0.75, 1]) == [1.0, 1.75, 2.0, 2.75, 5.0]
+    levels, expected = [0, 0.25, 0.5, 0.75, 1], [1.0, 1.75, 2.0, 2.75, 5.0]
+    assert quantiles_by_sorting(table, "x", levels) == expected
+    assert quantiles_of_counts([(1.0, 1), (2.0, 2), (5.0, 1)], levels) == expected
 
 
 @pytest.mark.parametrize(("seed", "share"), [(-1, Fraction(1, 2)), (1, Fraction(0)), (1, Fraction(3, 2))])

@@ -62,11 +62,15 @@ def test_a_resumed_stage_writes_only_what_is_missing(spark, rows, tmp_path):
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     # Made-up strings of the characters that CSV readers trip over.
-    chance, awkward = random.Random(9), ['"', '""', ",", "\\", "\\N", "\n", "\r", "\r\n", "\t", " ", "#", "\x00", "﻿", "é", "a"]
-    texts = [None, "", "null", "x" * 100_000, *awkward, *("".join(chance.choices(awkward, k=chance.randint(2, 5))) for _ in range(3_000))]
+    awkward = ['"', '""', ",", "\\", "\\N", "\n", "\r", "\r\n", "\t", " ", "#", "\x00", "﻿", "é", "a"]
+    chance = random.Random(9)
+    mixed = ["".join(chance.choices(awkward, k=chance.randint(2, 5))) for _ in range(3_000)]
+    texts = [None, "", "null", "x" * 100_000, *awkward, *mixed]
     schema = "first string, number double, last string"
     expected = [(text, chance.random() / 1e5, text) for text in texts]
-    assert_rows(reports.export_report(literal_table(spark, expected, schema), schema, Versions(spark, str(tmp_path))), expected)
+    assert_rows(
+        reports.export_report(literal_table(spark, expected, schema), schema, Versions(spark, str(tmp_path))), expected
+    )
 
 
 def test_a_lossy_export_is_not_published(spark, rows, tmp_path, monkeypatch):
