@@ -44,7 +44,7 @@ def _open_verified(content: bytes) -> zipfile.ZipFile:
 
 
 def archive_chunks(content: bytes, wanted: Collection[str], chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
-    """Runs of whole lines from the ``wanted`` members, and a record for each problem."""
+    """Runs of whole lines from the ``wanted`` members, joined by LF, and a record for each problem."""
     try:
         archive = _open_verified(content)
     except DAMAGE as error:
@@ -57,7 +57,7 @@ def archive_chunks(content: bytes, wanted: Collection[str], chunk_bytes: int = C
         line_no = 1
         with archive.open(member) as stream:
             while chunk := stream.read(chunk_bytes) + stream.readline():
-                text = chunk.decode("utf-8", errors="replace")
+                text = chunk.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8", errors="replace")
                 yield {"member": member.filename, "first_line_no": line_no, "text": text}
                 line_no += chunk.count(b"\n")
 

@@ -1,21 +1,22 @@
 """From raw rating and movie lines to one typed table, with every unused line accounted for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.operators.joins import enrich, lookup
 from ratewise.runtime import materialize
-from ratewise.sources.delimited import parse_movie_lines, parse_rating_lines
+from ratewise.sources.delimited import has_rating_shape, parse_movie_lines, parse_rating_lines
 
 INGESTED_TABLES = ("facts", "movies", "quarantine/rating_lines", "quarantine/movie_lines")
 
 
-def _movie_entry():
+def _movie_entry() -> Column:
     return F.struct("title", "genres", "source", "line")
 
 
 def _unused_movie_lines(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each distinct line that lost or has no id, and in ``n_lines`` how often it went unused."""
     distinct = parsed.groupBy("item_id", "title", "genres", "source", "line").count()
     same_text = F.expr("title = winner.title AND genres = winner.genres")
     reason = F.when(F.isnull("item_id"), "bad_id").when(same_text, "repeated").otherwise("superseded")
@@ -30,16 +31,15 @@ def ingest_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> dict[str, D
     Every rating line with four fields becomes a fact, even if some are null. Of several lines for
     one movie the greatest (title, genres) wins, so that the order of delivery does not matter.
     """
-    ratings = parse_rating_lines(rating_lines)
+    ratings = parse_rating_lines(rating_lines.where(has_rating_shape()))
     parsed = parse_movie_lines(movie_lines)
     identified = parsed.where(F.isnotnull("item_id"))
     winners = materialize(identified.groupBy("item_id").agg(F.max(_movie_entry()).alias("winner")))
     movies = winners.select("item_id", "winner.title", "winner.genres")
-    rejected = F.col("status") == "bad_shape"
     tables = (
-        enrich(ratings.where(~rejected).select(*RATING_COLUMNS), movies),
+        enrich(ratings.select(*RATING_COLUMNS), movies),
         movies,
-        ratings.where(rejected).selectExpr("source", "line", "status AS reason"),
+        rating_lines.where(~has_rating_shape()).selectExpr("source", "line", "'bad_shape' AS reason"),
         _unused_movie_lines(parsed, winners),
     )
     return dict(zip(INGESTED_TABLES, tables))

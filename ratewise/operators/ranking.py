@@ -11,8 +11,12 @@ Order = Sequence[Column | str]
 
 
 def first_rows(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows, numbered from 1. Only those ``k`` rows reach the window."""
-    return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """The first ``k`` rows, numbered from 1.
+
+    Spark keeps ``k`` rows per partition and merges these into one sorted partition, in which row
+    ids count from zero.
+    """
+    return rows.orderBy(*order).limit(k).withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def first_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.charts import CHART_LENGTH, highest_first
 from ratewise.operators.effects import GENRES, ITEM, USER, EffectModel
-from ratewise.operators.joins import lookup, lookup_all
+from ratewise.operators.joins import Side, lookup, lookup_all
 from ratewise.operators.profiling import activity
 from ratewise.operators.ranking import first_rows_per_group, number_rows
 from ratewise.runtime import materialize, measured
@@ -65,8 +65,8 @@ def recommend(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: int
 
 def new_liked_pairs(known: DataFrame, ratings: DataFrame) -> DataFrame:
     """The distinct pairs that ``known`` rates highly and that ``ratings`` lacks."""
-    liked = known.where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct()
-    rated = ratings.join(liked, list(PAIR), "left_semi").select(*PAIR).distinct()
+    liked = measured(known.where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct())
+    rated = lookup_all(ratings.select(*PAIR), [Side(liked, PAIR)], "left_semi").distinct()
     return liked.join(rated, list(PAIR), "left_anti")
 
 

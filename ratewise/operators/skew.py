@@ -1,8 +1,9 @@
 """Salting for keys that hold more rows than one shuffle partition should."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,16 @@ from ratewise.functions.ratings import PAIR
 from ratewise.operators.sketches import heavy_values
 from ratewise.runtime import fits_broadcast, shuffle_partitions
 
-# Keys below this share of the rows are left to Spark's adaptive execution. It caps the hot keys.
+# Keys below this share of the rows are left to Spark's adaptive execution, so at most 4,000 are hot.
 SMALLEST_HOT_SHARE = 0.0005
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of a table's hot keys and the number of parts to split each of them into."""
+    """For the hash of each ``hot`` key of a table, the number of parts to split its rows into."""
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
-    parts: int = 1
+    hot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
@@ -34,9 +34,9 @@ class Salting:
             return cls(tuple(keys))
         fair_share = 0.5 / shuffle_partitions(rows.sparkSession)
         share = max(fair_share, SMALLEST_HOT_SHARE)
-        heavy = heavy_values(rows, F.xxhash64(*keys), share, share / 2).collect()
-        largest = max((key.n_estimate / key.n_total for key in heavy), default=fair_share)
-        return cls(tuple(keys), tuple(key.value for key in heavy), math.ceil(largest / fair_share))
+        heavy = heavy_values(rows, F.xxhash64(*keys), share, tolerance=share / 2).collect()
+        parts = {key: 2 ** math.ceil(math.log2(n / total / fair_share)) for key, n, total in heavy}
+        return cls(tuple(keys), parts)
 
     @property
     def salt_column(self) -> str:
@@ -46,9 +46,18 @@ class Salting:
     def shuffle_keys(self) -> tuple[str, ...]:
         return (*self.keys, self.salt_column) if self.hot else self.keys
 
+    def _key_among(self, hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    def is_hot(self) -> Column:
+        return F.expr(self._key_among(self.hot) if self.hot else "false")
+
     def _parts_of_key(self) -> Column:
-        hot = ", ".join(f"{key}L" for key in self.hot)
-        return F.expr(f"if(xxhash64({', '.join(self.keys)}) IN ({hot}), {self.parts}, 1)")
+        keys_with = defaultdict(list)
+        for key, parts in self.hot.items():
+            keys_with[parts].append(key)
+        cases = " ".join(f"WHEN {self._key_among(keys)} THEN {parts}" for parts, keys in keys_with.items())
+        return F.when(self.is_hot(), F.expr(f"CASE {cases} ELSE 1 END")).otherwise(1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out over its parts.
@@ -58,8 +67,9 @@ class Salting:
         """
         if not self.hot:
             return rows
-        origin = F.spark_partition_id() + F.hash(F.lit(0), *(key for key in PAIR if key in rows.columns)).cast("bigint")
-        return rows.withColumn(self.salt_column, F.pmod(origin, self._parts_of_key()).cast("int"))
+        ids = F.hash(F.lit(0), *(key for key in PAIR if key in rows.columns))
+        salt = F.pmod(F.spark_partition_id() + ids.cast("bigint"), self._parts_of_key())
+        return rows.withColumn(self.salt_column, salt.cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per part, to meet the scattered rows."""

@@ -73,13 +73,19 @@ def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
     return rows.selectExpr("*", *lanes.each("e0 - s / (n + {lam_item}) AS e1_{k}"))
 
 
+def _user_effects(rows: DataFrame, keys: Sequence[str], lanes: _Lanes) -> DataFrame:
+    training_errors = _with_item_errors(lanes.fan_out(rows.where("NOT held")), lanes)
+    effects = lanes.each("sum(e1_{k}) / (count(*) + {lam_user}) AS b_{k}")
+    return training_errors.groupBy(*keys, "block").agg(*map(F.expr, effects))
+
+
 def _with_user_errors(clustered: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
-    effects = (
-        _with_item_errors(lanes.fan_out(clustered.where("NOT held")), lanes)
-        .groupBy(*users.keys, "block")
-        .agg(*map(F.expr, lanes.each("sum(e1_{k}) / (count(*) + {lam_user}) AS b_{k}")))
-    )
-    joined = clustered.join(users.replicate(effects).hint("merge"), list(users.shuffle_keys))
+    """An ordinary user's effects never leave their partition; those of the few hot users are broadcast."""
+    ordinary = clustered.where(~users.is_hot())
+    joined = ordinary.join(_user_effects(ordinary, users.shuffle_keys, lanes).hint("merge"), list(users.shuffle_keys))
+    if users.hot:
+        hot = clustered.where(users.is_hot())
+        joined = joined.unionByName(hot.join(F.broadcast(_user_effects(hot, users.keys, lanes)), list(users.keys)))
     return _with_item_errors(joined, lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
 
 

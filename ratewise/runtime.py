@@ -76,6 +76,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame``, with its partitioning, for the block. A lost partition is computed again."""
     frame.persist()
     try:
+        # Filling the cache now keeps several readers from each computing it at the same time.
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Jobs repeat the same few hundred stages; the default cache of 100 would keep recompiling them.
+    # Jobs repeat the same few hundred stages. These three let Spark compile each of them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every event id, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

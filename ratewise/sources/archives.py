@@ -35,10 +35,7 @@ class UnpackedArchives:
         chunks = self.chunks.where(F.isnull("problem"))
         if member_name:
             chunks = chunks.where(F.substring_index("member", "/", -1) == member_name)
-        lines = F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n")
-        numbered = chunks.select(
-            self.id_column, "member", "first_line_no", F.posexplode(lines).alias("offset", "line")
-        )
+        numbered = chunks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         return numbered.selectExpr(self.id_column, "member", "first_line_no + offset AS line_no", "line")
 
     def problems(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Headerless '::'-delimited rating and movie files, in which quotes mean nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import RATING_COLUMNS
@@ -15,14 +15,29 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("source"), "line")
 
 
+def _delimiters() -> Column:
+    shortened_by = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(DELIMITER)))
+    return (shortened_by / len(DELIMITER)).cast("int")
+
+
+def has_rating_shape() -> Column:
+    """Whether ``line`` has four fields. Filter by this before parsing: a filter on ``status`` parses again."""
+    return _delimiters() == len(RATING_COLUMNS) - 1
+
+
+def _numeric_fields() -> Column:
+    """The fields of ``line``. Splitting at one character spares Spark compiling a pattern for every row."""
+    tabbed = F.replace(F.replace("line", F.lit("\t"), F.lit("?")), F.lit(DELIMITER), F.lit("\t"))
+    return F.split(tabbed, "\t", len(RATING_COLUMNS) + 1)
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id, item_id, rating, ts`` and a ``status`` to a batch or stream with a ``line``.
 
     ``status`` is 'bad_shape' unless there are exactly four fields (all four columns are then
     null), 'bad_field' if some field is not a number (only that one is null), and 'ok' otherwise.
     """
-    width = len(RATING_COLUMNS)
-    well_shaped = F.size("fields") == width
+    well_shaped = F.size("fields") == len(RATING_COLUMNS)
     parsers = (parse_integer, parse_integer, parse_decimal, parse_integer)
     values = {
         name: F.when(well_shaped, parse(F.get("fields", index)))
@@ -31,7 +46,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in RATING_COLUMNS))
     status = F.when(~well_shaped, "bad_shape").when(incomplete, "bad_field").otherwise("ok")
     return (
-        lines.withColumn("fields", F.split("line", DELIMITER, width + 1))
+        lines.withColumn("fields", _numeric_fields())
         .withColumns(values)
         .withColumn("status", status)
         .drop("fields")
@@ -46,12 +61,8 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
 def to_tab_separated(lines: DataFrame) -> DataFrame:
     """Swap ``line`` for ``tsv_line``, with a tab per delimiter, and count these in ``n_replaced``."""
-    shortened_by = F.octet_length("line") - F.octet_length("tsv_line")
-    return (
-        lines.withColumn("tsv_line", F.replace("line", F.lit(DELIMITER), F.lit("\t")))
-        .withColumn("n_replaced", (shortened_by / (len(DELIMITER) - 1)).cast("int"))
-        .drop("line")
-    )
+    tsv_line = F.replace("line", F.lit(DELIMITER), F.lit("\t"))
+    return lines.withColumns({"tsv_line": tsv_line, "n_replaced": _delimiters()}).drop("line")
 
 
 def write_lines_by_file(lines: DataFrame, column: str, folder: str) -> None:

@@ -58,10 +58,10 @@ def test_scanned_lines_equal_those_of_a_plain_unzip(spark, data_root):
 
 
 def test_a_large_member_is_cut_only_between_lines():
-    text = "".join(f"é{n}\r\n" for n in range(1, 200))
-    chunks = list(archive_chunks(zipped({"ratings.dat": text}), ["ratings.dat"], chunk_bytes=7))
-    assert len(chunks) > 50 and "".join(chunk["text"] for chunk in chunks) == text
-    assert all(chunk["text"].startswith(f"é{chunk['first_line_no']}\r\n") for chunk in chunks)
+    content = zipped({"ratings.dat": "".join(f"é{n}\r\n" for n in range(1, 200))})
+    chunks = list(archive_chunks(content, ["ratings.dat"], chunk_bytes=7))
+    lines = [line for chunk in chunks for line in enumerate(chunk["text"].split("\n"), chunk["first_line_no"])]
+    assert len(chunks) > 50 and lines == [(n, f"é{n}") for n in range(1, 200)]
 
 
 def test_damage_never_raises_and_never_yields_wrong_text():
