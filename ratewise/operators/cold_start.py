@@ -25,7 +25,7 @@ def _with_label_effects(movies: DataFrame) -> DataFrame:
     label = F.explode(genre_labels()).alias("label")
     model = fit_effects(movies.where("n > 0").select("*", label), terms=[LABEL], penalty=PENALTY, weight="weight")
     labels = model.transform(movies.select("genres").distinct().select("genres", label))
-    means = materialize(labels.groupBy("genres").agg(F.expr("avg(b_label) AS b_labels")))
+    means = materialize(labels.groupBy("genres").agg(*named(b_labels="avg(b_label)")))
     return lookup(movies, means, "genres").fillna(0, "b_labels")
 
 

@@ -21,7 +21,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         priority = F.xxhash64(F.lit(len(merges)), "other") if len(merges) % 2 else F.col("other")
         options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leaders = materialize(options.groupBy("node").agg(F.min_by("other", priority).alias("label")))
+        leaders = materialize(options.groupBy("node").agg(*named(label=F.min_by("other", priority))))
         ends = [Side(leaders.toDF(end, f"new_{end}"), (end,)) for end in ("a", "b")]
         remaining = lookup_all(edges, ends).where("new_a != new_b")
         edges = materialize(remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())

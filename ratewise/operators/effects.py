@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.joins import Side, lookup_all
@@ -71,9 +72,15 @@ class EffectModel:
         effects = [f"coalesce({name}, 0)" if fallback else name for name in names]
         return F.expr(" + ".join([double_literal(self.mu), *effects]))
 
-    def transform(self, rows: DataFrame, movies: DataFrame | None = None, fallback: bool = False) -> DataFrame:
-        """Add a column per effect, null for an unseen key, and the unclipped prediction ``pred``."""
-        return self._attach(rows, movies).withColumn("pred", self.prediction(fallback=fallback))
+    def transform(
+        self, rows: DataFrame, movies: DataFrame | None = None, fallback: bool = False, like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add a column per effect, null for an unseen key, and the unclipped prediction ``pred``.
+
+        ``rows`` may be a stream; ``like`` is then a table with the same hot keys.
+        """
+        scored = lookup_all(rows, self._sides(rows, movies), like=like)
+        return scored.withColumn("pred", self.prediction(fallback=fallback))
 
     def transform_known(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """``transform`` for only the rows whose user and item were both seen in training."""
@@ -85,22 +92,22 @@ class EffectModel:
         """This model plus one more effect, fitted to what it leaves unexplained in ``train``."""
         return self._with_effect(term, self._key_totals(train, term, movies, weight))
 
-    def _attach(self, rows: DataFrame, movies: DataFrame | None, more_keys: Sequence[str] = ()) -> DataFrame:
+    def _sides(self, rows: DataFrame, movies: DataFrame | None, more_keys: Sequence[str] = ()) -> list[Side]:
+        """What to look up to give ``rows`` all effects, and also the columns ``more_keys``."""
         keys = {*more_keys, *(key for term in self.effects for key in term.keys)}
         sides = [term.side(table.select(*term.keys, term.name)) for term, table in self.effects.items()]
         if missing := sorted(keys - set(rows.columns)):
             if movies is None:
                 raise ValueError(f"The rows lack {missing}, and there is no movie list to take them from.")
             sides.insert(0, ITEM.side(movies.select("item_id", *missing)))
-        return lookup_all(rows, sides)
+        return sides
 
     def _key_totals(self, train: DataFrame, term: Term, movies: DataFrame | None, weight: str | None) -> DataFrame:
         """Per key, the row count and the sum of the ratings less the effects so far."""
         checked = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
         remainder = " - ".join([checked, *(earlier.name for earlier in self.effects)])
-        grouped = self._attach(train, movies, term.keys).groupBy(*term.keys)
-        sums = [f"sum({weight or 1}) AS n", f"sum({weight or 1} * ({remainder})) AS total"]
-        return materialize(grouped.agg(*map(F.expr, sums)))
+        sums = named(n=f"sum({weight or 1})", total=f"sum({weight or 1} * ({remainder}))")
+        return materialize(lookup_all(train, self._sides(train, movies, term.keys)).groupBy(*term.keys).agg(*sums))
 
     def _with_effect(self, term: Term, totals: DataFrame) -> "EffectModel":
         residual_sum = f"total - n * {double_literal(self.mu)}"

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.numeric import NOISE
 from ratewise.functions.ratings import PAIR
 from ratewise.kernels.factors import best_unseen
@@ -20,7 +21,7 @@ from ratewise.operators.charts import CHART_LENGTH
 from ratewise.operators.factors import FactorModel, factor_names
 from ratewise.operators.joins import lookup
 from ratewise.operators.ranking import first_rows_per_group, number_rows
-from ratewise.runtime import materialize, measured, shuffle_partitions
+from ratewise.runtime import materialize, measured, partitions_for
 
 ITEMS_PER_BLOCK = 512
 USERS_PER_GROUP = 2_048
@@ -51,16 +52,16 @@ def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k:
 
     The visitors of a block are split into groups of bounded size, and each gets a copy of the block.
     """
-    sizes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_GROUP).alias("groups")))
+    sizes = materialize(visits.groupBy("block").agg(*named(groups=F.ceil(F.count("*") / USERS_PER_GROUP))))
     visited = measured(items.join(sizes, "block", "left_semi"))
-    blocks = visited.groupBy("block").agg(F.expr("sort_array(collect_list(struct(item_id, vector))) AS members"))
+    blocks = visited.groupBy("block").agg(*named(members="sort_array(collect_list(struct(item_id, vector)))"))
     rated = lookup(ratings.select(*PAIR), visited.select("item_id", "block"), "item_id", "inner")
-    seen = rated.groupBy("user_id", "block").agg(F.collect_set("item_id").alias("seen"))
+    seen = rated.groupBy("user_id", "block").agg(*named(seen=F.collect_set("item_id")))
     grouped = lookup(visits, sizes, "block").withColumn("group", F.expr("pmod(xxhash64(user_id), groups)"))
     visitors = grouped.join(seen, ["user_id", "block"], "left")
     copies = lookup(grouped.select("block", "group").distinct(), blocks, "block")
     # An explicit count keeps Spark from merging these partitions, which are small but costly.
-    tasks, key = shuffle_partitions(visits.sparkSession), ("block", "group")
+    tasks, key = partitions_for(visits), ("block", "group")
     left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))
     best = left.cogroup(right).applyInArrow(
         lambda users, block: best_unseen(users, block, k), "user_id bigint, item_id bigint, score double"
@@ -87,7 +88,7 @@ def top_unseen_by_factors(
 
     first_visits = users.selectExpr("user_id", "vector", "double('-inf') AS to_beat", "0L AS block")
     first = _best_in_blocks(first_visits, items, ratings, k)
-    full_lists = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS to_beat"))
+    full_lists = first.groupBy("user_id").agg(*named(to_beat=f"if(count(*) = {k}, min(score), NULL)"))
     later_visits = materialize(
         users.join(full_lists, "user_id", "left")
         .fillna(-math.inf, "to_beat")

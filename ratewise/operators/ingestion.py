@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.operators.joins import enrich, lookup
 from ratewise.runtime import materialize
@@ -34,7 +35,7 @@ def ingest_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> dict[str, D
     ratings = parse_rating_lines(rating_lines.where(has_rating_shape()))
     parsed = parse_movie_lines(movie_lines)
     identified = parsed.where(F.isnotnull("item_id"))
-    winners = materialize(identified.groupBy("item_id").agg(F.max(_movie_entry()).alias("winner")))
+    winners = materialize(identified.groupBy("item_id").agg(*named(winner=F.max(_movie_entry()))))
     movies = winners.select("item_id", "winner.title", "winner.genres")
     tables = (
         enrich(ratings.select(*RATING_COLUMNS), movies),

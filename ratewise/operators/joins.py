@@ -1,7 +1,7 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,35 +27,34 @@ def _join(rows: DataFrame, side: Side, how: str) -> DataFrame:
     return rows.join(side.table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup_all(rows: DataFrame, sides: Iterable[Side], how: str = "left") -> DataFrame:
+def lookup_all(rows: DataFrame, sides: Iterable[Side], how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """Join each side in turn; a later side may be keyed by a column that an earlier one adds.
 
     A side within the session's broadcast limit is broadcast. Any other is joined by shuffle, with
-    the hot keys of ``rows`` salted; neighbouring sides with the same keys share that shuffle.
+    the hot keys of ``rows`` salted; neighbouring sides with the same keys share that shuffle. A
+    stream cannot be read ahead for its hot keys, so they are taken from a table that it is ``like``.
     """
-    joined, saltings = rows, {}
+    joined, saltings, like = rows, {}, rows if like is None else like
     for side in sides:
         if fits_broadcast(side.table):
-            joined = _join(joined, Side(F.broadcast(side.table), side.keys, side.match_nulls), how)
+            joined = _join(joined, replace(side, table=F.broadcast(side.table)), how)
             continue
         if side.keys not in saltings:
-            cheapest_source = rows if set(side.keys) <= set(rows.columns) else joined
-            saltings[side.keys] = Salting.measure(cheapest_source, side.keys)
+            saltings[side.keys] = Salting.measure(like if set(side.keys) <= set(like.columns) else joined, side.keys)
             joined = saltings[side.keys].scatter(joined)
         salting = saltings[side.keys]
-        salted = Side(salting.replicate(side.table), salting.shuffle_keys, side.match_nulls)
-        joined = _join(joined, salted, how)
+        joined = _join(joined, replace(side, table=salting.replicate(side.table), keys=salting.shuffle_keys), how)
     return joined.drop(*(salting.salt_column for salting in saltings.values()))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """``lookup_all`` for one table with a single key."""
-    return lookup_all(rows, [Side(table, (key,))], how)
+    return lookup_all(rows, [Side(table, (key,))], how, like)
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
-    """Add movie attributes to every rating; they are null for an unlisted movie."""
-    return lookup(ratings, movies.select("item_id", *columns), "item_id")
+def enrich(ratings: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``title`` and ``genres`` to every rating; they are null for an unlisted movie."""
+    return lookup(ratings, movies.select("item_id", "title", "genres"), "item_id", like=like)
 
 
 def seen_ids(train: DataFrame) -> list[DataFrame]:

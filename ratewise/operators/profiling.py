@@ -7,6 +7,7 @@ row per item and never to the ratings themselves.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.numeric import comparable, floor_divide
 from ratewise.functions.ratings import (
     FACT_COLUMNS,
@@ -40,9 +41,7 @@ def preview(ratings: DataFrame, movies: DataFrame, k: int = 6) -> DataFrame:
 def cardinalities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row of ``n_rows, n_users, n_items, n_genres``, all exact; null counts as one value."""
     items = ratings.groupBy("item_id").count().join(movies, "item_id", "left")
-    per_genres = items.groupBy("genres").agg(
-        F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_items"), F.expr("1 AS n_genres")
-    )
+    per_genres = items.groupBy("genres").agg(*named(n_rows="sum(count)", n_items="count(*)", n_genres="1"))
     per_user = ratings.select("user_id").distinct().selectExpr("1 AS n_users")
     totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("n_rows", "n_users", "n_items", "n_genres")]
     return per_genres.unionByName(per_user, allowMissingColumns=True).selectExpr(*totals)
@@ -50,12 +49,9 @@ def cardinalities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def missing_values(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(column_name, n_missing, n_rows)`` for the six columns of the enriched ratings."""
-    per_item = ratings.groupBy("item_id").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.isnull("user_id")).alias("no_user_id"),
-        F.count_if(rating_is_missing()).alias("no_rating"),
-        F.count_if(F.isnull("ts")).alias("no_ts"),
-    )
+    of_row = {"user_id": F.isnull("user_id"), "rating": rating_is_missing(), "ts": F.isnull("ts")}
+    counts = {f"no_{name}": F.count_if(missing) for name, missing in of_row.items()}
+    per_item = ratings.groupBy("item_id").agg(*named(n="count(*)", **counts))
     of_item = [f"if({name} IS NULL, n, 0) AS no_{name}" for name in ("item_id", "title", "genres")]
     totals = [f"coalesce(sum(no_{name}), 0) AS {name}" for name in FACT_COLUMNS]
     return (
@@ -72,11 +68,9 @@ def quality_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     outcomes = ratings.select(F.coalesce(failed_check(), F.lit("usable")).alias("outcome")).selectExpr(
         *(f"count_if(outcome = '{name}') AS {name}" for name in (*FAILED_CHECKS, "usable"))
     )
-    rows = ratings.where(is_usable()).groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS n"))
-    pairs = rows.groupBy(*PAIR).agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_distinct"))
-    items = pairs.groupBy("item_id").agg(
-        F.expr("sum(n) AS n"), F.expr("sum(n_distinct) AS n_distinct"), F.expr("count(*) AS n_pairs")
-    )
+    rows = ratings.where(is_usable()).groupBy(*RATING_COLUMNS).agg(*named(n="count(*)"))
+    pairs = rows.groupBy(*PAIR).agg(*named(n="sum(n)", n_distinct="count(*)"))
+    items = pairs.groupBy("item_id").agg(*named(n="sum(n)", n_distinct="sum(n_distinct)", n_pairs="count(*)"))
     warnings = items.join(movies.selectExpr("item_id", "true AS listed"), "item_id", "left").selectExpr(
         "coalesce(sum(n) FILTER (WHERE listed IS NULL), 0) AS unlisted_item",
         "coalesce(sum(n - n_distinct), 0) AS repeated_row",
@@ -87,7 +81,7 @@ def quality_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def activity(ratings: DataFrame, key: str) -> DataFrame:
     """The number of ratings ``n`` per user or per item."""
-    return ratings.groupBy(key).agg(F.count("*").alias("n"))
+    return ratings.groupBy(key).agg(*named(n="count(*)"))
 
 
 def activity_histogram(

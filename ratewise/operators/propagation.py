@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewise.operators.skew import Salting
-from ratewise.runtime import broadcast_limit, cached, shuffle_partitions
+from ratewise.runtime import broadcast_limit, cached, partitions_for
 
 BYTES_PER_NUMBER = 8
 
@@ -49,9 +49,8 @@ def cached_edges(
     at most that many, and a pass needs no shuffle. Otherwise they are laid out by salted source, so
     that only the values are shuffled to meet them.
     """
-    spark = rows.sparkSession
-    if n_sources * (len(source) + numbers_per_source) * BYTES_PER_NUMBER <= broadcast_limit(spark):
-        by_source, arranged = None, rows.repartition(shuffle_partitions(spark), *target)
+    if n_sources * (len(source) + numbers_per_source) * BYTES_PER_NUMBER <= broadcast_limit(rows.sparkSession):
+        by_source, arranged = None, rows.repartition(partitions_for(rows), *target)
     else:
         by_source = Salting.measure(rows, source)
         arranged = by_source.cluster(rows).sortWithinPartitions(*by_source.shuffle_keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.charts import CHART_LENGTH, highest_first
 from ratewise.operators.effects import GENRES, ITEM, USER, EffectModel
@@ -44,7 +45,7 @@ def top_unseen(users: DataFrame, ratings: DataFrame, ranked: DataFrame, k: int =
         .selectExpr("user_id", "stack(2, place, -1, place + 1, 1) AS (edge, mark)")
         .union(users.selectExpr("user_id", "1L", "1"))
     )
-    edges = marks.groupBy("user_id", "edge").agg(F.sum("mark").alias("mark")).where("mark != 0")
+    edges = marks.groupBy("user_id", "edge").agg(*named(mark="sum(mark)")).where("mark != 0")
     along = "OVER (PARTITION BY user_id ORDER BY edge)"
     runs = first_rows_per_group(edges, "user_id", ["edge"], 2 * k).selectExpr(
         "user_id", "edge", "mark", f"lead(edge) {along} - edge AS length", f"edge - sum(mark * edge) {along} AS before"
@@ -73,7 +74,7 @@ def new_liked_pairs(known: DataFrame, ratings: DataFrame) -> DataFrame:
 def list_quality(lists: DataFrame, liked: DataFrame) -> DataFrame:
     """One row of ``n_users, n_hits, hit_rate, recall`` over the users who have a liked pair."""
     matched = liked.join(lists.select(*PAIR, "rank"), list(PAIR), "left")
-    per_user = matched.groupBy("user_id").agg(F.expr("count(*) AS liked"), F.expr("count(rank) AS hits"))
+    per_user = matched.groupBy("user_id").agg(*named(liked="count(*)", hits="count(rank)"))
     return per_user.selectExpr(
         "count(*) AS n_users",
         "coalesce(sum(hits), 0) AS n_hits",

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
+
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
 # Ranks are off by at most one part in this many.
@@ -33,11 +35,11 @@ def heavy_values(rows: DataFrame, value: Column, share: float, tolerance: float)
     partial = (
         rows.select(value.alias("value"), group)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(*named(sketch=f"approx_top_k_accumulate(value, {counters})", n="count(*)"))
     )
     # A constant key rather than none, because Spark cannot serialize the merge of no sketches.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS n_total")
+        *named(sketch=f"approx_top_k_combine(sketch, {counters})", n_total="sum(n)")
     )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "n_total")
     return top.toDF("value", "n_estimate", "n_total").where(f"n_estimate > {share}D * n_total")
@@ -46,24 +48,21 @@ def heavy_values(rows: DataFrame, value: Column, share: float, tolerance: float)
 def percentiles(rows: DataFrame, value: Column, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """``(pct, n, value)`` per percent, each value being one that occurs; nothing for no rows."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    summary = rows.agg(F.count(value).alias("n"), estimates.alias("value")).where("n > 0")
+    summary = rows.agg(*named(n=F.count(value), value=estimates)).where("n > 0")
     paired = F.inline(F.arrays_zip("pct", "value"))
     return summary.withColumn("pct", F.lit(list(percents))).select(paired, "n").select("pct", "n", "value")
 
 
-def distinct_estimates(rows: DataFrame, by: str, columns: dict[str, str]) -> DataFrame:
-    """Row count ``n`` and estimated distinct ``columns`` (result name to source) per group.
+def audience_per_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(is_total, genres, n, n_users, n_items)`` per genre combination and for all; only ``n_users`` is an estimate.
 
-    The row with ``is_total`` merges the groups' sketches rather than reading the input again.
+    Users are sketched per item, and the sketches are merged upwards, so no rating is ever joined.
     """
-    sketches = [F.hll_sketch_agg(source, HLL_PRECISION).alias(name) for name, source in columns.items()]
-    groups = rows.groupBy(by).agg(F.count("*").alias("n"), *sketches)
-    total = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *(F.hll_union_agg(name).alias(name) for name in columns)
-    )
-    both = groups.withColumn("is_total", F.lit(False)).unionByName(
-        total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
-    )
+    items = ratings.groupBy("item_id").agg(*named(n="count(*)", users=F.hll_sketch_agg("user_id", HLL_PRECISION)))
+    described = items.withColumn("n_items", F.lit(1)).join(movies, "item_id", "left")
+    merged = named(n="coalesce(sum(n), 0)", users="hll_union_agg(users)", n_items="coalesce(sum(n_items), 0)")
+    groups = described.groupBy("genres").agg(*merged, *named(is_total="false"))
+    both = groups.unionByName(groups.agg(*merged, *named(is_total="true")), allowMissingColumns=True)
     # A sketch that was never merged estimates by the order of its rows; merging it with itself stops that.
-    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in columns]
-    return both.select("is_total", by, "n", *estimates)
+    n_users = "hll_sketch_estimate(hll_union(users, users)) AS n_users"
+    return both.selectExpr("is_total", "genres", "n", n_users, "n_items")

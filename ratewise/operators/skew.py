@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.sketches import heavy_values
-from ratewise.runtime import fits_broadcast, shuffle_partitions
+from ratewise.runtime import fits_broadcast, partitions_for, shuffle_partitions
 
 # Keys below this share of the rows are left to Spark's adaptive execution, so at most 4,000 are hot.
 SMALLEST_HOT_SHARE = 0.0005
@@ -18,25 +18,28 @@ SMALLEST_HOT_SHARE = 0.0005
 
 @dataclass(frozen=True)
 class Salting:
-    """For the hash of each ``hot`` key of a table, the number of parts to split its rows into."""
+    """How to shuffle a table into ``partitions``: for the hash of each ``hot`` key, its number of parts."""
 
     keys: tuple[str, ...]
+    partitions: int
     hot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the keys that would fill over half a shuffle partition, in one pass over the keys.
 
-        A stream is left unsalted, as it cannot be read ahead and its micro-batches are bounded. So
-        is a table small enough for any one task to hold.
+        A table small enough for any one task to hold has none. A stream cannot be measured.
         """
-        if rows.isStreaming or fits_broadcast(rows):
-            return cls(tuple(keys))
-        fair_share = 0.5 / shuffle_partitions(rows.sparkSession)
+        if rows.isStreaming:
+            return cls(tuple(keys), shuffle_partitions(rows.sparkSession))
+        partitions = partitions_for(rows)
+        if fits_broadcast(rows):
+            return cls(tuple(keys), partitions)
+        fair_share = 0.5 / partitions
         share = max(fair_share, SMALLEST_HOT_SHARE)
         heavy = heavy_values(rows, F.xxhash64(*keys), share, tolerance=share / 2).collect()
         parts = {key: 2 ** math.ceil(math.log2(n / total / fair_share)) for key, n, total in heavy}
-        return cls(tuple(keys), parts)
+        return cls(tuple(keys), partitions, parts)
 
     @property
     def salt_column(self) -> str:
@@ -79,4 +82,4 @@ class Salting:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each key, or of each part of a hot key, into one partition."""
-        return self.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *self.shuffle_keys)
+        return self.scatter(rows).repartition(self.partitions, *self.shuffle_keys)

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.ratings import fold_of_pair, hash_prefix, pair_hash
 from ratewise.operators.joins import mark_cold, seen_ids
 from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
@@ -134,9 +135,7 @@ def _stratify(prepared: DataFrame, draw: Draw) -> tuple[Column, dict[int, Counte
     cases = " ".join(f"WHEN rating <= {value}D THEN {number}" for number, value in enumerate(breaks))
     stratum = F.expr(f"CASE {cases} ELSE {len(breaks)} END" if breaks else "int(0)")
     if not all_counted:
-        grouped = prepared.groupBy(stratum, draw.bucket_column).agg(
-            F.min("rating").alias("rating"), F.count("*").alias("n")
-        )
+        grouped = prepared.groupBy(stratum, draw.bucket_column).agg(*named(rating="min(rating)", n="count(*)"))
         cells = grouped.select("rating", draw.bucket_column, "n").collect()
     sizes = defaultdict(Counter)
     for rating, bucket, n in cells:

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.operators.effects import ITEM, fit_effects, separately_per
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.skew import Salting
@@ -93,9 +94,7 @@ def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by:
     """Aggregate the lanes side by side, then turn them into one row per group and grid ``point``."""
     fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in sums.items())
     totals = errors.groupBy("block", *by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("sum(e0 * e0) AS sse0"),
-        F.expr(f"array({', '.join(lanes.each(f'struct({fields})'))}) AS lanes"),
+        *named(n="count(*)", sse0="sum(e0 * e0)", lanes=f"array({', '.join(lanes.each(f'struct({fields})'))})")
     )
     unfolded = totals.selectExpr("*", "posexplode(lanes) AS (lane, sums)")
     return unfolded.selectExpr(f"block * {lanes.width} + lane AS point", *by, "n", "sse0", "sums.*")
@@ -127,7 +126,7 @@ def _scores(squared_errors: DataFrame, grid: Sequence[Penalties], depth: int, gr
         squared_errors.where(f"point < {len(grid)}")
         .unionByName(every_point, allowMissingColumns=True)
         .groupBy("point", *groups)
-        .agg(F.expr("coalesce(sum(n), 0) AS n_scored"), F.expr(f"array({scores}) AS scores"))
+        .agg(*named(n_scored="coalesce(sum(n), 0)", scores=f"array({scores})"))
         .selectExpr(*penalties, "n_scored", "posexplode(scores) AS (depth, rmse)")
     )
 
@@ -193,5 +192,5 @@ def cross_validate(
     rows = with_folds(ratings.drop("ts"), seed, folds).selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
     curves = curves_of_marked_rows(rows.selectExpr("*", "fold = own_fold AS held"), movies, grid, group="fold")
     return curves.groupBy("depth", *Penalties._fields).agg(
-        F.expr("sum(n_scored) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse")
+        *named(n_scored="sum(n_scored)", mean_rmse="avg(rmse)", sd_rmse="stddev_samp(rmse)")
     )

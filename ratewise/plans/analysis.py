@@ -13,8 +13,10 @@ from ratewise.plans.ingest import archive_tables
 from ratewise.plans.preparation import split_tables
 from ratewise.plans.profile import profile_tables
 from ratewise.runtime import run_concurrently, union_all
+from ratewise.sources.archives import read_archive_folder
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
+from ratewise.sources.reports import same_rows
 
 
 class Analysis:
@@ -58,13 +60,23 @@ class Analysis:
         )
 
 
+def _claim_for_archives(output: Output, archive_dir: str) -> None:
+    """Note which archives the output folder is for, so that it is never resumed on others."""
+    present = read_archive_folder(output.spark, archive_dir).select("source")
+    if not output.table("archives").exists():
+        output.publish("archives", present)
+    elif not same_rows(present, output.read("archives")):
+        raise ValueError(f"{output.folder} holds the analysis of other archives; choose a new output folder.")
+
+
 def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole analysis, from a folder of ZIP exports to the comparison of eight models.
 
-    Started again on the same ``output_dir``, the job goes on after the last finished stage. An
-    output folder therefore belongs to one set of archives.
+    Started again on the same ``output_dir``, the job goes on after the last finished stage.
     """
     output = Output(spark, output_dir, resume=True)
+    if output_dir:
+        _claim_for_archives(output, archive_dir)
     ingested = archive_tables(spark, archive_dir, output)
     tables = split_tables(ingested["facts"], output)
     marked_dev = mark_held(tables["train"], tables["test"].unionByName(tables["dropped"]))

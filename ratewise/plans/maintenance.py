@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.dates import received_month
 from ratewise.functions.ratings import PAIR, RATING_COLUMNS, is_usable
 from ratewise.functions.statistics import rmse
@@ -80,7 +81,7 @@ def refresh_model_monthly(spark: SparkSession, data_dir: str, output_dir: str |
 
     def refresh(batch: int) -> None:
         model = fit_effects(history.unionByName(appended.read(through=batch)), movies)
-        summary = model.transform(probes, movies).agg(rmse().alias("rmse")).select(
+        summary = model.transform(probes, movies).agg(*named(rmse=rmse())).select(
             F.lit(batches[batch][0]).alias("refresh_month"),
             model.effects[USER].selectExpr("count(*)").scalar().alias("n_users"),
             model.effects[ITEM].selectExpr("count(*)").scalar().alias("n_items"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import profiling, sketches
-from ratewise.operators.joins import enrich
 from ratewise.operators.splitting import development_set
 from ratewise.runtime import union_all
 from ratewise.sources.catalog import Catalog
@@ -111,8 +110,7 @@ def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users and movies each genre combination has, and the whole table."""
     catalog = Catalog(spark, data_dir)
-    rated = enrich(catalog.usable_ratings(), catalog.movies(), ["genres"])
-    return sketches.distinct_estimates(rated, "genres", {"n_users": "user_id", "n_items": "item_id"})
+    return sketches.audience_per_genres(catalog.usable_ratings(), catalog.movies())
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

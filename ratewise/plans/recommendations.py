@@ -1,8 +1,8 @@
 """Top-ten lists from the effect model, and item-based rivals to that model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.operators import item_based, recommendation
 from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.joins import known_rows
@@ -23,7 +23,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     model = fit_effects(ratings, movies)
     lists = recommendation.top_unseen(model.effects[USER], ratings, recommendation.items_by_effect(model, movies))
-    exposure = lists.groupBy("item_id").agg(F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank"))
+    exposure = lists.groupBy("item_id").agg(*named(n_lists="count(*)", mean_rank="avg(rank)"))
     described = exposure.join(model.effects[ITEM], "item_id").join(movies, "item_id", "left")
     return described.selectExpr("item_id", "title", "n AS n_ratings", "n_lists", "mean_rank")
 

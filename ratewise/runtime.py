@@ -106,13 +106,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _leaves_cores_idle(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) < frame.sparkSession.sparkContext.defaultParallelism * SMALLEST_FILE_SPLIT_BYTES
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, but at most one per core for a small input."""
+    spark = frame.sparkSession
+    configured = shuffle_partitions(spark)
+    return min(configured, spark.sparkContext.defaultParallelism) if _leaves_cores_idle(frame) else configured
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use every core for costly work on an input too small to be read in that many splits."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * SMALLEST_FILE_SPLIT_BYTES:
+    if not _leaves_cores_idle(frame):
         return frame
     # Hashing spares the sort that dealing rows out in turn needs, and this input cannot overload a task.
-    return frame.repartition(cores, *frame.columns)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *frame.columns)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -21,7 +21,8 @@ SCHEMAS = {
     "rating_archives": "archive_id bigint, file_name string, content binary",
 }
 
-BYTES_PER_MICRO_BATCH = 4 << 30
+# By default Spark would ignore a file that lands with a modification time over a week old.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 4 << 30, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,9 @@ class Catalog:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         # A file stream takes a single file only when it is named by a pattern.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def movies(self) -> DataFrame:
         return self.table("movies")

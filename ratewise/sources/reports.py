@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.sources.tables import Versions
 
 CSV_DIALECT = {
@@ -44,7 +45,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether both hold the same rows equally often."""
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    return signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_excess")).where("_excess != 0").isEmpty()
+    return signed.groupBy(*left.columns).agg(*named(_excess="sum(_sign)")).where("_excess != 0").isEmpty()
 
 
 def export_report(report: DataFrame, schema: str, target: Versions) -> DataFrame:

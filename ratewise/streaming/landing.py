@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.dates import DAY_SECONDS, received_seconds
 from ratewise.functions.ratings import FACT_COLUMNS, RATING_COLUMNS, failed_check
 from ratewise.operators.joins import enrich, mark_cold, seen_ids
@@ -33,10 +34,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     def store(lines: DataFrame, number: int) -> None:
         usable = lines.where("reason IS NULL").select("line_id", "file_name", *RATING_COLUMNS)
         faulty = lines.where("reason IS NOT NULL").select("line_id", "file_name", "line", "reason")
-        counts = lines.groupBy("file_name").agg(
-            *(F.expr(count).alias(name) for name, count in LINE_COUNTS.items()),
-            F.expr("sum(rating) FILTER (WHERE reason IS NULL) AS total"),
-        )
+        counts = lines.groupBy("file_name").agg(*named(**LINE_COUNTS, total="sum(if(reason IS NULL, rating, NULL))"))
         run_concurrently(
             spark,
             lambda: typed.append(usable, number),
@@ -47,8 +45,8 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     reason = F.when(F.col("status") == "bad_shape", "bad_shape").otherwise(failed_check())
     parsed = parse_rating_lines(Catalog(spark, data_dir).stream("rating_lines")).withColumn("reason", reason)
     catch_up(parsed, store, output, "line_ratings")
-    sums = [F.sum(name).alias(name) for name in LINE_COUNTS]
-    return totals.read().groupBy("file_name").agg(*sums, F.expr("try_divide(sum(total), sum(n_usable)) AS avg"))
+    sums = named(**{name: F.sum(name) for name in LINE_COUNTS}, avg="try_divide(sum(total), sum(n_usable))")
+    return totals.read().groupBy("file_name").agg(*sums)
 
 
 def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,11 +54,11 @@ def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     table = AppendTable(spark, output.path("enriched_events"), ENRICHED_EVENT_SCHEMA)
     users, items = seen_ids(catalog.usable_ratings())
-    events = enrich(mark_cold(usable_events(catalog), users, items), catalog.movies()).select(
-        "event_id",
-        *FACT_COLUMNS,
-        (F.col("ts") < received_seconds() - DAY_SECONDS).alias("is_late"),
-        F.isnotnull("cold").alias("is_cold"),
-    )
-    catch_up(events, table.append, output, "enriched_events")
+    flags = named(is_late=F.col("ts") < received_seconds() - DAY_SECONDS, is_cold="cold IS NOT NULL")
+
+    def store(events: DataFrame, number: int) -> None:
+        described = enrich(mark_cold(events, users, items), catalog.movies(), like=events)
+        table.append(described.select("event_id", *FACT_COLUMNS, *flags), number)
+
+    catch_up(usable_events(catalog), store, output, "enriched_events")
     return table.read()

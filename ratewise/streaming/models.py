@@ -76,7 +76,8 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
         "frozen_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), terms=[ITEM, USER])
     )
     residual = prediction_error(model.prediction(depth=1, fallback=True))
-    events = lookup(usable_events(catalog), model.effects[ITEM].select("item_id", "b_i"), "item_id")
+    item_effects = model.effects[ITEM].select("item_id", "b_i")
+    events = lookup(usable_events(catalog), item_effects, "item_id", like=catalog.table("rating_feed"))
     running_sums = events.groupBy("user_id").agg(*named(n_new="count(*)", s_new=F.sum(residual)))
 
     def store(changed_sums: DataFrame, number: int) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.dates import DAY_SECONDS, WEEK_SECONDS, received_seconds, utc_date, utc_monday
 from ratewise.functions.statistics import meets_target, prediction_error, standard_error
 from ratewise.operators.effects import EffectModel, fit_effects
@@ -26,14 +27,9 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None
     model = output.stage_model(
         "watched_model", EffectModel, lambda: fit_effects(catalog.usable_ratings(), catalog.movies())
     )
-    daily = (
-        model.transform(usable_events(catalog), catalog.movies())
-        .groupBy(utc_date(received_seconds()).alias("received_day"))
-        .agg(
-            F.count("pred").alias("n_scored"),
-            F.count_if(F.isnull("pred")).alias("n_unscored"),
-            F.sqrt(F.avg(prediction_error() ** 2)).alias("rmse"),
-        )
+    scored = model.transform(usable_events(catalog), catalog.movies(), like=catalog.table("rating_feed"))
+    daily = scored.groupBy(utc_date(received_seconds()).alias("received_day")).agg(
+        *named(n_scored="count(pred)", n_unscored="count_if(pred IS NULL)", rmse=F.sqrt(F.avg(prediction_error() ** 2)))
     )
     catch_up(daily.select("*", meets_target()), table.upsert, output, "daily_errors")
     return table.read()
@@ -50,9 +46,9 @@ def stream_weekly_genre_stats(spark: SparkSession, data_dir: str, output_dir: st
     received = received_seconds()
     on_time = F.col("ts").between(received - ALLOWED_LATENESS_SECONDS, received + ALLOWED_CLOCK_LEAD_SECONDS)
     weekly = (
-        enrich(usable_events(catalog).where(on_time), catalog.movies(), ["genres"])
+        enrich(usable_events(catalog).where(on_time), catalog.movies(), like=catalog.table("rating_feed"))
         .groupBy(utc_monday(F.col("ts")).alias("week_start"), "genres")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("avg"), standard_error("rating").alias("se"))
+        .agg(*named(n="count(*)", avg="avg(rating)", se=standard_error("rating")))
     )
     catch_up(weekly, table.upsert, output, "weekly_genre_means")
     return table.read()

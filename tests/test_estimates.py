@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators.sketches import PERCENTS, distinct_estimates, heavy_values
+from ratewise.operators.sketches import PERCENTS, audience_per_genres, heavy_values
 from ratewise.plans import profile, scoring
 from ratewise.plans.common_sql import SCORED_KNOWN, USABLE
 from ratewise.runtime import map_concurrently
@@ -32,12 +32,10 @@ def test_distinct_counts_per_genres_and_in_total(catalog):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats_and_layout(spark):
-    rows = spark.range(0, 600_000, numPartitions=1).selectExpr("id % 2 AS half", "id DIV 3 AS value")
-    once, twice = (
-        distinct_estimates(table, "half", {"n_values": "value"}).drop("n")
-        for table in (rows, rows.union(rows.repartition(3)))
-    )
-    assert [row.n_values for row in once.collect()] == pytest.approx([200_000] * 3, rel=0.03)
+    rows = spark.range(0, 600_000, numPartitions=1).selectExpr("id % 2 AS item_id", "id DIV 3 AS user_id")
+    movies = spark.range(1).selectExpr("id AS item_id", "'Drama' AS genres")
+    once, twice = (audience_per_genres(table, movies).drop("n") for table in (rows, rows.union(rows.repartition(3))))
+    assert [row.n_users for row in once.collect()] == pytest.approx([200_000] * 3, rel=0.03)
     assert_rows(twice, once.collect())
 
 

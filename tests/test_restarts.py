@@ -1,5 +1,6 @@
 """Jobs that are stopped, or fed in several batches, end up with the same tables as an unbroken run."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.datasets import hostile_tables, write_catalog, write_table, zipped
 from tests.support import assert_matches_sql, assert_rows
 
 TABLES = hostile_tables()
+LONG_AGO = 1_000_000_000
 
 
 @contextmanager
@@ -37,11 +39,13 @@ def commits(folder) -> set[Path]:
 
 
 def run_in_two_deliveries(spark, job, table, folder, outage=None):
-    """Run on half the rows; then, after an optional outage, on the rest."""
+    """Run on half the rows; then, after an optional outage, on the rest, which land in an old file."""
     rows, output_dir = TABLES[table], str(folder / "out")
     data_dir = write_catalog(folder / "in", **TABLES | {table: rows[::2]})
     job(spark, data_dir, output_dir)
-    write_table(Path(data_dir, f"{table}.parquet", "later.parquet"), table, rows[1::2])
+    late_file = Path(data_dir, f"{table}.parquet", "later.parquet")
+    write_table(late_file, table, rows[1::2])
+    os.utime(late_file, (LONG_AGO, LONG_AGO))
     if outage:
         with outage:
             job(spark, data_dir, output_dir)
@@ -96,6 +100,13 @@ def test_a_stopped_merge_goes_on_at_the_open_month(spark, catalogs, tmp_path):
         assert len(commits(tmp_path)) == 5
 
 
+def test_merging_the_same_movie_edits_again_changes_nothing(spark, catalogs, tmp_path):
+    data_dir = catalogs["hostile"].folder
+    for _ in range(2):
+        movies = maintenance.upsert_movies(spark, data_dir, str(tmp_path))
+        assert_matches_sql(movies, maintenance_sql.EDITED_MOVIES, data_dir)
+
+
 def test_a_month_that_grows_is_refreshed_without_counting_events_twice(spark, tmp_path):
     early, late = ([event for event in TABLES["rating_feed"] if (event[0] < 200) == side] for side in (True, False))
     data_dir, output_dir = write_catalog(tmp_path / "in", **TABLES | {"rating_feed": early}), str(tmp_path / "out")
@@ -131,3 +142,7 @@ def test_the_whole_analysis_resumes_without_redoing_finished_stages(spark, tmp_p
     assert_matches_sql(output.read("penalty_curves"), analysis_sql.PENALTY_CURVES, same_as_tables)
     written = {marker.parts[-3] for marker in finished}
     assert {"facts", "dev", "validation", "train", "test", "preview", "best_items", "final_model"} <= written
+
+    (archive_dir / "new.zip").write_bytes(zipped({"ratings.dat": "1::1::1::1"}))
+    with pytest.raises(ValueError, match="other archives"):
+        analysis.analyse_archive_folder(spark, str(archive_dir), output.folder)

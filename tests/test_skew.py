@@ -26,7 +26,7 @@ def test_only_hot_keys_are_salted(large_scale):
     assert len(salting.hot) == 2
     largest_part = salting.scatter(skewed(large_scale)).groupBy(*salting.shuffle_keys).count().agg(F.max("count"))
     assert largest_part.first()[0] <= ROWS / 8
-    assert Salting.measure(large_scale.range(ROWS), ["id"]).hot == ()
+    assert Salting.measure(large_scale.range(ROWS), ["id"]).hot == {}
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
