@@ -107,7 +107,10 @@ class EffectModel:
         checked = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
         remainder = " - ".join([checked, *(earlier.name for earlier in self.effects)])
         sums = named(n=f"sum({weight or 1})", total=f"sum({weight or 1} * ({remainder}))")
-        return materialize(lookup_all(train, self._sides(train, movies, term.keys)).groupBy(*term.keys).agg(*sums))
+        # The effects so far have counted these very rows, so finding their hot keys takes no pass.
+        counts = {earlier.keys: table for earlier, table in self.effects.items()}
+        sides = [replace(side, counts=counts.get(side.keys)) for side in self._sides(train, movies, term.keys)]
+        return materialize(lookup_all(train, sides).groupBy(*term.keys).agg(*sums))
 
     def _with_effect(self, term: Term, totals: DataFrame) -> "EffectModel":
         residual_sum = f"total - n * {double_literal(self.mu)}"

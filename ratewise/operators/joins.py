@@ -13,11 +13,16 @@ from ratewise.runtime import fits_broadcast, measured
 
 @dataclass(frozen=True)
 class Side:
-    """A table with at most one row per key. With ``match_nulls``, null is a key like any other."""
+    """A table to look up, with one row or a bounded few per key.
+
+    With ``match_nulls``, null is a key like any other. ``counts``, where already known, has the
+    number ``n`` of rows that will look each key up.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     match_nulls: bool = False
+    counts: DataFrame | None = None
 
 
 def _join(rows: DataFrame, side: Side, how: str) -> DataFrame:
@@ -40,7 +45,8 @@ def lookup_all(rows: DataFrame, sides: Iterable[Side], how: str = "left", like:
             joined = _join(joined, replace(side, table=F.broadcast(side.table)), how)
             continue
         if side.keys not in saltings:
-            saltings[side.keys] = Salting.measure(like if set(side.keys) <= set(like.columns) else joined, side.keys)
+            with_keys = like if set(side.keys) <= set(like.columns) else joined
+            saltings[side.keys] = Salting.measure(with_keys, side.keys, side.counts)
             joined = saltings[side.keys].scatter(joined)
         salting = saltings[side.keys]
         joined = _join(joined, replace(side, table=salting.replicate(side.table), keys=salting.shuffle_keys), how)

@@ -23,6 +23,8 @@ from ratewise.functions.text import genre_labels
 from ratewise.operators.ranking import first_rows, number_rows
 from ratewise.runtime import materialize, union_all
 
+MOMENTS = {"n": "count(*)", "total": "sum(rating)", "squares": "sum(rating * rating)"}
+
 HISTOGRAM_BINS = 100
 HISTOGRAM_LIMIT = 1_000
 
@@ -109,14 +111,13 @@ def activity_histogram(
 
 
 def _item_moments(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    moments = ["count(*) AS n", "sum(rating) AS total", "sum(rating * rating) AS squares"]
-    return ratings.groupBy("item_id").agg(*map(F.expr, moments)).join(movies, "item_id", "left")
+    return ratings.groupBy("item_id").agg(*named(**MOMENTS)).join(movies, "item_id", "left")
 
 
 def _pooled_means(moments: DataFrame, group: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
+    sums = [F.sum(name).alias(name) for name in MOMENTS]
     pooled = moments.groupBy(group).agg(F.count("*").alias("n_items"), *sums)
-    se = standard_error_from_sums("n", "total", "squares")
+    se = standard_error_from_sums(*MOMENTS)
     return pooled.select(group, "n_items", "n", F.expr("total / n AS avg"), se.alias("se"))
 
 
@@ -144,3 +145,19 @@ def error_bars(means: DataFrame) -> DataFrame:
     bars = means.selectExpr("*", "avg - 2 * se AS lo", "avg + 2 * se AS hi")
     ranked = number_rows(bars, [comparable("avg"), F.asc_nulls_last("genres")], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def audit_splits(rows: DataFrame) -> DataFrame:
+    """``(split, n, n_pairs, avg, se, n_leaked)`` of rows labelled train, test, dropped or validation.
+
+    A scored row has leaked if the model that scores it was fitted on another rating of the same pair.
+    """
+    cells = rows.groupBy(*PAIR, "split").agg(*named(**MOMENTS))
+    # A pair has at most one cell per split, so this window is tiny.
+    pair = "OVER (PARTITION BY user_id, item_id)"
+    leaked = f"CASE split WHEN 'test' THEN any(split = 'train') {pair} WHEN 'validation' THEN count(*) {pair} > 1 END"
+    sums = named(**{name: F.sum(name) for name in MOMENTS}, n_pairs="count(*)", n_leaked="sum(if(leaked, n, 0))")
+    splits = cells.withColumn("leaked", F.expr(leaked)).groupBy("split").agg(*sums)
+    return splits.select(
+        "split", "n", "n_pairs", *named(avg="total / n", se=standard_error_from_sums(*MOMENTS)), "n_leaked"
+    )

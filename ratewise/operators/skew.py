@@ -25,10 +25,11 @@ class Salting:
     hot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys that would fill over half a shuffle partition, in one pass over the keys.
+    def measure(cls, rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> "Salting":
+        """Find the keys that would fill over half a shuffle partition.
 
-        A table small enough for any one task to hold has none. A stream cannot be measured.
+        That takes one pass over the keys of ``rows``, unless a table of ``counts`` already has each
+        key's ``n``. A table small enough for one task has no hot keys; a stream cannot be measured.
         """
         if rows.isStreaming:
             return cls(tuple(keys), shuffle_partitions(rows.sparkSession))
@@ -36,9 +37,13 @@ class Salting:
         if fits_broadcast(rows):
             return cls(tuple(keys), partitions)
         fair_share = 0.5 / partitions
-        share = max(fair_share, SMALLEST_HOT_SHARE)
-        heavy = heavy_values(rows, F.xxhash64(*keys), share, tolerance=share / 2).collect()
-        parts = {key: 2 ** math.ceil(math.log2(n / total / fair_share)) for key, n, total in heavy}
+        hot_share, key = max(fair_share, SMALLEST_HOT_SHARE), F.xxhash64(*keys)
+        if counts is None:
+            shares = heavy_values(rows, key, hot_share, hot_share / 2).selectExpr("value", "n_estimate / n_total")
+        else:
+            share = F.col("n") / counts.selectExpr("sum(n)").scalar()
+            shares = counts.where(share > hot_share).select(key, share)
+        parts = {value: 2 ** math.ceil(math.log2(share / fair_share)) for value, share in shares.collect()}
         return cls(tuple(keys), partitions, parts)
 
     @property

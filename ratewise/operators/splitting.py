@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
+from ratewise.functions.dates import is_plausible_time
 from ratewise.functions.ratings import fold_of_pair, hash_prefix, pair_hash
-from ratewise.operators.joins import mark_cold, seen_ids
+from ratewise.operators.joins import lookup, mark_cold, seen_ids
 from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
 from ratewise.operators.ranking import number_rows
-from ratewise.runtime import map_concurrently, materialize, spread, union_all
+from ratewise.runtime import map_concurrently, materialize, measured, spread, union_all
 
 LOWEST_AND_QUARTILES = (0.0, 0.25, 0.5, 0.75)
 
@@ -241,6 +242,14 @@ def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw =
     return Splits(_mark(dev, second).select(*rows.columns, "held"), validation.select(*rows.columns))
 
 
+def mark_latest_item(rows: DataFrame) -> DataFrame:
+    """Mark as ``held`` each user's ratings of the item they rated last, unless it is their only one."""
+    dated_item = F.when(is_plausible_time(F.col("ts")), F.struct("ts", "item_id"))
+    latest = F.when(F.min("item_id") < F.max("item_id"), F.max(dated_item)["item_id"])
+    users = measured(rows.groupBy("user_id").agg(latest.alias("_latest")))
+    return materialize(lookup(rows, users, "user_id").selectExpr(*rows.columns, "item_id <=> _latest AS held"))
+
+
 def with_folds(rows: DataFrame, seed: int, folds: int) -> DataFrame:
     """The rows, stored with ``own_fold``, so that the passes that follow need not hash them again."""
     return materialize(spread(rows).withColumn("own_fold", fold_of_pair(seed, folds)))

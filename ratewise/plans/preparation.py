@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import FACT_COLUMNS, failed_check, is_usable
 from ratewise.operators.joins import enrich, known_rows, mark_cold, seen_ids
-from ratewise.operators.profiling import quality_checks
+from ratewise.operators.profiling import audit_splits, quality_checks
 from ratewise.operators.splitting import (
     TEST_DRAW,
     VALIDATION_DRAW,
@@ -46,6 +46,15 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return labelled(**{name: tables[name] for name in SPLIT_TABLES if name != "dev"})
 
 
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the splits have the same mean rating, and count scored rows whose pair was also trained on."""
+    splits = split_ratings(Catalog(spark, data_dir).usable_ratings())
+    tuning = Holdout.of(splits.marked_dev)
+    return audit_splits(
+        labelled(train=tuning.kept, test=tuning.warm, dropped=tuning.cold, validation=splits.validation)
+    )
+
+
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set unusable ratings aside, and count them along with unlisted movies and repeats."""
     catalog = Catalog(spark, data_dir)

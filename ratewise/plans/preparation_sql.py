@@ -49,3 +49,14 @@ HOLDOUT_DROPPING_COLD = f"""
 WITH {USABLE}, {drawn("draw", "usable", 9, 5)}
 SELECT user_id, item_id, rating, ts, CASE WHEN warm THEN 'test' ELSE 'train' END AS split
 FROM draw WHERE warm OR NOT held"""
+
+SPLIT_AUDIT = f"""
+WITH parts AS MATERIALIZED ({LABELLED_SPLITS})
+SELECT split, count(*) AS n, count(DISTINCT (user_id, item_id)) AS n_pairs,
+    avg(rating) AS avg, stddev_samp(rating) / sqrt(count(*)) AS se,
+    count(*) FILTER (EXISTS (
+        SELECT 1 FROM parts AS fitted_on
+        WHERE (fitted_on.user_id, fitted_on.item_id) = (p.user_id, p.item_id)
+        AND (p.split = 'test' AND fitted_on.split = 'train' OR p.split = 'validation' AND fitted_on.split != p.split)
+    )) AS n_leaked
+FROM parts AS p GROUP BY split"""

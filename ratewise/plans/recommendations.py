@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.functions import named
+from ratewise.functions.ratings import PAIR
+from ratewise.functions.statistics import prediction_error
 from ratewise.operators import item_based, recommendation
 from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.joins import known_rows
@@ -65,3 +67,18 @@ def slope_one_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each movie the ten that its raters score most alike, for 'more like this' lists."""
     return item_based.neighbours(Catalog(spark, data_dir).usable_ratings())
+
+
+def neighbour_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Improve the effect model's predictions for known probes by how each user rated the most similar movies."""
+    catalog = Catalog(spark, data_dir)
+    ratings, movies = catalog.usable_ratings(), catalog.movies()
+    model, similar = run_concurrently(
+        spark, lambda: fit_effects(ratings, movies), lambda: materialize(item_based.neighbours(ratings))
+    )
+    fitted = model.transform(item_based.current_ratings(ratings), movies, like=ratings)
+    known = materialize(
+        model.transform_known(catalog.usable_probes(), movies).select("probe_id", *PAIR, "rating", "pred")
+    )
+    corrected = item_based.corrected_by_neighbours(known, fitted.withColumn("error", prediction_error()), similar)
+    return corrected.select("probe_id", "rating", "baseline", "n_neighbours", "pred")

@@ -1,6 +1,6 @@
 """The results of ``recommendations``, stated by brute force in DuckDB SQL, for small tables only."""
 
-from ratewise.plans.common_sql import IS_USABLE, MODEL
+from ratewise.plans.common_sql import IS_USABLE, MODEL, SCORED_KNOWN, fitted, scored
 
 _CANDIDATES = f"""{MODEL},
 candidates AS (
@@ -60,3 +60,13 @@ SELECT item_a AS item_id,
     (row_number() OVER (PARTITION BY item_a ORDER BY round(similarity, 9) DESC, n_users DESC, item_b))::INTEGER AS rank,
     item_b AS neighbour_id, n_users, similarity
 FROM co_rated WHERE n_users >= 10 AND round(similarity, 9) > 0 QUALIFY rank <= 10"""
+
+NEIGHBOUR_PREDICTIONS = f"""
+WITH {SCORED_KNOWN}, {_CO_RATED}, {fitted("own", "usable")},
+{scored("own", "(SELECT * FROM latest LEFT JOIN movies USING (item_id))")},
+evidence AS (
+    SELECT o.user_id, s.item_id, similarity, o.rating - o.pred AS error
+    FROM ({ITEM_NEIGHBOURS}) AS s JOIN own_scored AS o ON o.item_id = neighbour_id)
+SELECT probe_id, rating, m.pred AS baseline, count(error) AS n_neighbours,
+    m.pred + coalesce(sum(similarity * error) / (sum(similarity) + 1), 0) AS pred
+FROM model_scored AS m LEFT JOIN evidence USING (user_id, item_id) GROUP BY probe_id, rating, m.pred"""

@@ -9,6 +9,8 @@ from ratewise.operators import evaluation, experiments
 from ratewise.operators.diagnostics import variance_components
 from ratewise.operators.effects import GENRES, ITEM, USER, Term, fit_effects
 from ratewise.operators.joins import known_rows
+from ratewise.operators.selection import model_name
+from ratewise.operators.splitting import mark_latest_item
 from ratewise.operators.sweep import Penalties, cross_validate, is_best, penalty_curves
 from ratewise.runtime import union_all
 from ratewise.sources.catalog import Catalog
@@ -106,3 +108,12 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether more ratings would still help: the probe error when fitting on one to five fifths of them."""
     catalog = Catalog(spark, data_dir)
     return experiments.errors_by_training_share(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())
+
+
+def latest_rating_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each effect's worth on the movie that every user rated last, as a live service would meet it."""
+    catalog = Catalog(spark, data_dir)
+    marked = mark_latest_item(catalog.usable_ratings())
+    model = fit_effects(marked.where("NOT held"), catalog.movies())
+    ladder = evaluation.error_ladder(model, model.transform_known(marked.where("held"), catalog.movies()))
+    return ladder.select(model_name(), "n_scored", "rmse", "improvement_pct")

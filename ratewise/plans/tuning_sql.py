@@ -148,3 +148,21 @@ shares AS (SELECT * FROM usable JOIN fifths ON {_FOLD} < run),
 SELECT run / 5 AS share, n_fit, count(*) AS n_scored,
     count(*) FILTER (b_i IS NULL OR b_u IS NULL) AS n_cold, {rmse()} AS rmse
 FROM run_scored GROUP BY run, n_fit"""
+
+ERRORS_ON_LATEST_RATINGS = f"""
+WITH {USABLE},
+marked AS (
+    SELECT *, count(DISTINCT item_id) OVER (PARTITION BY user_id) > 1
+        AND count(dated) OVER (PARTITION BY user_id) > 0
+        AND item_id = first(item_id) OVER (PARTITION BY user_id ORDER BY dated DESC NULLS LAST, item_id DESC) AS held
+    FROM (SELECT *, CASE WHEN ts BETWEEN 1 AND 4102444799 THEN ts END AS dated FROM usable)),
+train AS (SELECT * FROM marked WHERE NOT held),
+test AS (SELECT * FROM marked WHERE held AND item_id IN (SELECT item_id FROM train)),
+{fitted("model", "train")}, {scored("model", "test")},
+ladder AS (
+    SELECT unnest([1, 2, 3, 4]) AS step, unnest(['mean', 'item', 'item_user', 'item_user_genre']) AS method,
+        count(*) AS n_scored, unnest([{rmse("mu")}, {rmse("mu + b_i")}, {rmse("mu + b_i + b_u")}, {rmse()}]) AS rmse
+    FROM model_scored)
+SELECT method, n_scored, rmse,
+    round_even(100 - 100 * rmse / nullif(lag(rmse) OVER (ORDER BY step), 0), 2) AS improvement_pct
+FROM ladder"""

@@ -33,6 +33,7 @@ STATEMENTS = {
     ingest.scan_items: ingest_sql.PARSED_MOVIE_LINES,
     ingest.rating_lines_to_tsv: ingest_sql.TAB_SEPARATED_LINES,
     preparation.prepare_splits: preparation_sql.LABELLED_SPLITS,
+    preparation.split_audit: preparation_sql.SPLIT_AUDIT,
     preparation.validate_ratings: preparation_sql.QUALITY_CHECKS,
     preparation.enrich_ratings: preparation_sql.ENRICHED_RATINGS,
     preparation.semi_join_known: preparation_sql.KNOWN_PROBES,
@@ -77,6 +78,7 @@ STATEMENTS = {
     tuning.extra_effects_ladder: tuning_sql.ERRORS_WITH_EXTRA_EFFECTS,
     tuning.penalty_from_variances: tuning_sql.VARIANCE_COMPONENTS,
     tuning.learning_curve: tuning_sql.ERRORS_BY_TRAINING_SHARE,
+    tuning.latest_rating_holdout: tuning_sql.ERRORS_ON_LATEST_RATINGS,
     scoring.mean_model: scoring_sql.MEAN_MODEL_ERROR,
     scoring.predict_ratings: scoring_sql.PREDICTIONS,
     scoring.score_with_saved_model: scoring_sql.PREDICTIONS_WITH_FALLBACK,
@@ -92,6 +94,7 @@ STATEMENTS = {
     recommendations.slope_one_deviations: recommendations_sql.SLOPE_ONE_DEVIATIONS,
     recommendations.slope_one_predict: recommendations_sql.SLOPE_ONE_PREDICTIONS,
     recommendations.item_neighbours: recommendations_sql.ITEM_NEIGHBOURS,
+    recommendations.neighbour_predict: recommendations_sql.NEIGHBOUR_PREDICTIONS,
     maintenance.upsert_ratings: maintenance_sql.CURRENT_RATINGS,
     maintenance.upsert_movies: maintenance_sql.EDITED_MOVIES,
     maintenance.refresh_model_monthly: maintenance_sql.MONTHLY_MODELS,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import Side, lookup, lookup_all
+from ratewise.operators.profiling import activity
 from ratewise.operators.ranking import first_rows_per_group, number_rows
 from ratewise.operators.skew import Salting
 from ratewise.runtime import literal_table
@@ -29,6 +30,11 @@ def test_only_hot_keys_are_salted(large_scale):
     assert Salting.measure(large_scale.range(ROWS), ["id"]).hot == {}
 
 
+def test_known_counts_give_the_same_salting_as_a_pass_over_the_rows(large_scale):
+    rows = skewed(large_scale)
+    assert Salting.measure(rows, ["key"], activity(rows, "key")) == Salting.measure(rows, ["key"])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_a_salted_lookup_equals_a_plain_join(large_scale, how, match_nulls):
