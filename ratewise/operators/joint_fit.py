@@ -7,10 +7,10 @@ that the mean alone leaves, every user and every item adds a ``part`` that follo
 In the item tables below, ``t`` is the item's sum of ratings less the mean and the user effects.
 """
 
+import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
@@ -58,8 +58,8 @@ def _best_user_effects(to_users: Edges, items: DataFrame, penalty: float) -> Dat
     return to_users.gather(offsets).agg(*named(n="sum(n)", s="sum(s)", b_u=_user_effect("offset", penalty)))
 
 
-def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame) -> DataFrame:
-    remainders = to_items.gather(users.select("user_id", "b_u")).agg(*named(t="sum(s - n * b_u)"))
+def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame, t: str = "sum(s - n * b_u)") -> DataFrame:
+    remainders = to_items.gather(users.select("user_id", "b_u")).agg(*named(t=t))
     return materialize(remainders.join(items.drop("t"), "item_id"))
 
 
@@ -113,27 +113,24 @@ def backfit(
     )
 
 
-class _Progress(NamedTuple):
-    """How good a solution is in which only the user effects are not yet at their best."""
+def _best_item_effects(items: DataFrame, penalty: float) -> DataFrame:
+    """Add the jointly best ``b_i`` and ``b_g`` for ``t``. Each item has one genres, which gives a closed form."""
+    solved = _with_genres_effect(items, f"sum(t / (n + {penalty}D)) / (1 + sum(n / (n + {penalty}D)))")
+    return solved.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
 
-    parts: float
-    max_excess: float
-    largest_move: float
-    best_shift: float
-
-
-def _progress(items: DataFrame, users: DataFrame, best_users: DataFrame, penalty: float) -> _Progress:
-    moves = users.join(best_users.selectExpr("user_id", "b_u AS best"), "user_id")
-    of_users = moves.select("n", *named(part=_user_part("b_u", penalty), move="best - b_u", pull="-b_u", keys="1D"))
-    of_items = items.select(*named(part=_item_part(penalty), pull="b_g * n / n_g", keys="n / n_g"))
-    measures = _Progress(
-        parts="sum(part)",
-        max_excess=f"sum(pow((n + {penalty}D) * move, 2)) / {penalty}D",
-        largest_move="max(abs(move))",
-        best_shift="sum(pull) / sum(keys)",
+
+def _with_response(users: DataFrame, items: DataFrame, to_users: Edges, to_items: Edges, penalty: float) -> DataFrame:
+    """Add ``response``: how much of its ``move`` a step along ``direction`` settles, once the items have followed."""
+    pushed = _with_new_remainders(to_items, users.selectExpr("user_id", "direction AS b_u"), items, t="-sum(n * b_u)")
+    offsets = _best_item_effects(pushed, penalty).selectExpr("item_id", "b_i + b_g AS offset")
+    returned = to_users.gather(offsets).agg(*named(returned="sum(n * offset)"))
+    return materialize(
+        users.join(returned, "user_id").selectExpr(*users.columns, "direction + returned / scale AS response")
     )
-    both = of_users.unionByName(of_items, allowMissingColumns=True)
-    return _Progress(*both.selectExpr(*(f"coalesce({measure}, 0)" for measure in measures)).first())
+
+
+def _totals(table: DataFrame, *aggregates: str) -> Row:
+    return table.selectExpr(*(f"coalesce({aggregate}, 0)" for aggregate in aggregates)).first()
 
 
 def _effect_rows(items: DataFrame, users: DataFrame) -> DataFrame:
@@ -154,26 +151,34 @@ def solve_jointly(
 ) -> JointFit:
     """Minimize the objective over all three effects together. The penalty must be positive.
 
-    Each item has one genres, so given the user effects the best item and genres effects have a
-    closed form. Passes alternate between that and the best user effects. The penalty makes the
-    objective strongly convex, so the pending move of the user effects proves how far it is from
-    its minimum; the fit stops when that share, and each single move, is within tolerance.
+    With the item and genres effects always at their best, only the user effects are unknown. They
+    are found by conjugate gradients, preconditioned so that a user's ``move`` is the way to their
+    own best effect. Making those moves outright would take thousands of passes where one user and
+    one item share most of their ratings.
+
+    The penalty makes the objective strongly convex, so the pending moves prove how far it is from
+    its minimum. The fit stops when that share, and each single move, is within tolerance.
     """
     matrix = RatingMatrix.of(train)
     items = _untouched_items(matrix, movies)
-    users = matrix.totals("user_id").withColumn("b_u", F.lit(0.0))
+    without_users = _best_item_effects(items, penalty)
+    objective = matrix.total_squares + _totals(without_users, f"sum({_item_part(penalty)})")[0]
     with matrix.both_ways() as (to_users, to_items):
+        users = materialize(_best_user_effects(to_users, without_users, penalty)).selectExpr(
+            "user_id", "n", f"n + {penalty}D AS scale", "b_u AS move", "0D AS b_u", "0D AS direction"
+        )
+        last_energy = math.inf
         for passes in range(1, max_passes + 1):
-            solved = _with_genres_effect(items, f"sum(t / (n + {penalty}D)) / (1 + sum(n / (n + {penalty}D)))")
-            solved = solved.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
-            best_users = materialize(_best_user_effects(to_users, solved, penalty))
-            progress = _progress(solved, users, best_users, penalty)
-            objective = max(matrix.total_squares + progress.parts, 0.0)
-            near_minimum = progress.max_excess <= objective_tolerance * objective + NOISE**2
-            if near_minimum and progress.largest_move <= effect_tolerance:
-                return JointFit(_effect_rows(solved, users), passes, objective, progress.max_excess)
-            # Moving a constant from all genres to all users changes no error, only the penalty.
-            # Alternating passes are slow to find that move, so it is made directly.
-            users = best_users.withColumn("b_u", F.col("b_u") + progress.best_shift)
-            items = _with_new_remainders(to_items, users, items)
-    raise NotConvergedError(f"The objective may still be {progress.max_excess:g} too high after {max_passes} passes.")
+            energy, max_excess, largest_move = _totals(
+                users, "sum(scale * move * move)", f"sum(pow(scale * move, 2)) / {penalty}D", "max(abs(move))"
+            )
+            if max_excess <= objective_tolerance * abs(objective) + NOISE and largest_move <= effect_tolerance:
+                solved = _best_item_effects(_with_new_remainders(to_items, users, items), penalty)
+                return JointFit(_effect_rows(solved, users), passes, objective, max_excess)
+            users = users.withColumn("direction", F.expr(f"move + {energy / last_energy}D * direction"))
+            users = _with_response(users, items, to_users, to_items, penalty)
+            step = energy / _totals(users, "sum(scale * direction * response)")[0]
+            stepped = {"b_u": F.expr(f"b_u + {step}D * direction"), "move": F.expr(f"move - {step}D * response")}
+            users = users.withColumns(stepped).drop("response")
+            objective, last_energy = objective - step * energy, energy
+    raise NotConvergedError(f"The objective may still be {max_excess:g} too high after {max_passes} passes.")

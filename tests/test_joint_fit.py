@@ -62,6 +62,13 @@ def test_joint_solution_is_as_close_to_the_minimum_as_it_reports(catalog, tmp_pa
     assert np.abs(design.best_moves(effects)).max() <= 0.01
 
 
+def test_a_heap_of_copies_does_not_stall_the_joint_solver(spark, catalogs):
+    catalog = catalogs["ordinary"]
+    ratings = catalog.usable_ratings()
+    copies = spark.range(1_000_000).selectExpr("-1L", f"{ratings.first().item_id}L", "0.5D", "0L")
+    assert solve_jointly(ratings.union(copies), catalog.movies()).passes <= 15
+
+
 def test_joint_solver_does_not_pass_off_an_unfinished_fit(catalogs):
     catalog = catalogs["ordinary"]
     with pytest.raises(NotConvergedError):

@@ -39,17 +39,14 @@ def test_item_parameters_solve_their_ridge_regression(catalogs):
     catalog, settings = catalogs["hostile"], FactorSettings(rank=2, passes=3)
     model = fit_factors(catalog.usable_ratings(), settings)
     users, items = (table.toPandas().set_index(table.columns[0]) for table in (model.users, model.items))
-    pairs = query(
-        catalog.folder, f"WITH {USABLE} SELECT user_id, item_id, avg(rating) AS rating FROM usable GROUP BY ALL"
-    )
-    for item_id, rated in pairs.groupby("item_id"):
-        raters = users.loc[rated.user_id]
+    means = f"WITH {USABLE} SELECT user_id, item_id, avg(rating) AS rating, count(*) AS n FROM usable GROUP BY ALL"
+    for item_id, rated in query(catalog.folder, means).groupby("item_id"):
+        raters, weight = users.loc[rated.user_id], np.sqrt(rated.n.to_numpy())
         x = np.c_[np.ones(len(rated)), raters[["f1", "f2"]]]
         y = rated.rating.to_numpy() - model.mu - raters.bias.to_numpy()
-        penalties = settings.penalty + settings.penalty_per_rating * len(rated) * np.array([0, 1, 1])
-        assert list(items.loc[item_id]) == pytest.approx(
-            [len(rated), *np.linalg.solve(x.T @ x + np.diag(penalties), x.T @ y)]
-        )
+        penalties = settings.penalty + settings.penalty_per_rating * weight.sum() * np.array([0, 1, 1])
+        coefficients = np.linalg.solve(x.T * weight @ x + np.diag(penalties), x.T * weight @ y)
+        assert list(items.loc[item_id]) == pytest.approx([len(rated), *coefficients])
 
 
 def test_a_burst_of_ratings_moves_the_prediction_without_overshooting(spark):
