@@ -11,6 +11,7 @@ from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors
 from ratewise.operators.recommendation import recommend
 from ratewise.operators.splitting import Draw, hold_out, split_ratings
 from ratewise.operators.sweep import penalty_curves, shared_penalties
+from ratewise.runtime import scratch_scope
 from ratewise.session import get_session
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
@@ -34,6 +35,7 @@ __all__ = [
     "penalty_curves",
     "recommend",
     "rmse",
+    "scratch_scope",
     "shared_penalties",
     "split_ratings",
 ]

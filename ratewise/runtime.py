@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratewise.sources import filesystem
+from ratewise.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
@@ -24,7 +25,8 @@ SMALLEST_FILE_SPLIT_BYTES = 4 << 20
 T = TypeVar("T")
 R = TypeVar("R")
 
-_scratch_folders: dict[str, str] = {}
+_application_scratch: dict[str, TemporaryFolder] = {}
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 _scratch_lock = threading.Lock()
 
 
@@ -48,15 +50,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ratewise-{purpose}-{uuid.uuid4().hex}"
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """This application's own folder for intermediate tables, removed when it exits."""
+def _new_scratch(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), "ratewise-scratch-")
+
+
+def _current_scratch(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
     application = spark.sparkContext.applicationId
     with _scratch_lock:
-        if application not in _scratch_folders:
-            folder = new_folder(spark, "scratch")
-            filesystem.make_temporary_folder(spark, folder)
-            _scratch_folders[application] = folder
-        return _scratch_folders[application]
+        if application not in _application_scratch:
+            _application_scratch[application] = _new_scratch(spark)
+        return _application_scratch[application]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block at its end, rather than when the application exits.
+
+    Whatever is to outlast the block must have been written or collected by then.
+    """
+    folder = _new_scratch(spark)
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.discard()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -66,7 +86,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     joins a measured size instead of a guess.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_current_scratch(spark).path}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -128,7 +148,7 @@ def spread(frame: DataFrame) -> DataFrame:
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side and return their results in input order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value) for value in inputs]
         return [result.result() for result in running]
 
 

@@ -5,7 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.runtime import map_concurrently, new_folder
+from ratewise.runtime import map_concurrently, new_folder, scratch_scope
 from ratewise.sources.tables import Table, Versions
 
 Tables = Mapping[str, DataFrame]
@@ -45,12 +45,13 @@ class Output:
         return dict(zip(tables, stored))
 
     def stage(self, names: Sequence[str], build: Callable[[], Tables]) -> Tables:
-        """The tables ``names``, of which ``build`` is only called for those still missing."""
+        """The tables ``names``. If any is missing they are built, and the intermediate tables are removed."""
         done = {name: self.read(name) for name in names if self.resume and self.table(name).exists()}
         if len(done) == len(names):
             return done
-        built = build()
-        return done | self.publish_all({name: built[name] for name in names if name not in done})
+        with scratch_scope(self.spark):
+            built = build()
+            return done | self.publish_all({name: built[name] for name in names if name not in done})
 
     def stage_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """``stage`` for a single table."""

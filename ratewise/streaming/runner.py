@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ratewise.functions.ratings import is_usable
-from ratewise.runtime import materialize
+from ratewise.runtime import materialize, scratch_scope
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
 
@@ -26,9 +26,14 @@ def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], None], output:
     nothing that it already wrote, which the tables of ``sources.tables`` see to. The batch is
     computed once beforehand, because its state must advance even when there is nothing to write.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(output.spark):
+            store(materialize(batch), number)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: store(materialize(batch), number))
+        .foreachBatch(process)
         .option("checkpointLocation", output.path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
         .start()

@@ -1,7 +1,9 @@
 """Output tables, exported reports and scratch space."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -86,6 +88,16 @@ def test_intermediate_tables_live_in_the_shared_folder(spark, rows):
     assert runtime.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark, rows):
+    before = runtime.materialize(rows(("a", 1)))
+    with runtime.scratch_scope(spark):
+        [inside] = runtime.map_concurrently(spark, runtime.materialize, [before])
+        [file] = inside.inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert_rows(runtime.materialize(before), [("a", 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
