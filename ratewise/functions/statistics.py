@@ -16,7 +16,7 @@ def prediction_error(prediction: Column | str = "pred") -> Column:
 def rmse(prediction: Column | str = "pred") -> Column:
     """Root mean squared error. Null if any row lacks a prediction, which ``avg`` would hide."""
     error = prediction_error(prediction)
-    return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error)))
+    return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error * error))).alias("rmse")
 
 
 def meets_target(score: str = "rmse") -> Column:

@@ -3,6 +3,13 @@
 A job takes ``(spark, data_dir)`` and returns its result. One that also leaves tables behind takes
 an ``output_dir``; without it, the tables go to a new folder under ``spark.checkpoint.dir``.
 
+The jobs' descriptions share these terms:
+
+* A rating is *usable* if it has both ids and a value from 0 to 5. Repeats all count.
+* The *history* is the usable rows of ``ratings``, and the *probes* are the rows of ``probe_ratings``.
+* A probe is *known* if it is usable and its user and its movie each occur in the history.
+* The *standard model* is the mean plus the item, user and genres effects, at a penalty of 5.
+
 Beside a module stands a ``*_sql`` module that states the same results in plain DuckDB SQL. The
 tests compare the two.
 """

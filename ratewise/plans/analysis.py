@@ -70,9 +70,11 @@ def _claim_for_archives(output: Output, archive_dir: str) -> None:
 
 
 def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole analysis, from a folder of ZIP exports to the comparison of eight models.
+    """Take a folder of ZIP exports all the way to a validated model, leaving every stage's tables behind.
 
-    Started again on the same ``output_dir``, the job goes on after the last finished stage.
+    The stages are loading, splitting, profiling, the best and worst lists, the penalty sweep and the
+    final fit. The result is that of ``model_leaderboard``, plus ``meets_target``. Started again on the
+    same ``output_dir``, the job goes on after the last finished stage.
     """
     output = Output(spark, output_dir, resume=True)
     if output_dir:
@@ -93,7 +95,11 @@ def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: st
 
 
 def baseline_model_ladder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the four unpenalized models on train and report each one's test error and gain over the last."""
+    """See what each effect is worth before any penalty is involved.
+
+    Four steps, fitted on train and scored on test: the mean alone, then with the item, user and genres
+    effects added in turn. ``improvement_pct`` compares a step's ``rmse`` with the one before.
+    """
     catalog = Catalog(spark, data_dir)
     splits = split_ratings(catalog.usable_ratings())
     model = fit_effects(splits.train, catalog.movies(), penalty=0)
@@ -103,24 +109,40 @@ def baseline_model_ladder(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def extreme_items_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the ten best and ten worst movies by unpenalized effect, with the few ratings behind them."""
+    """Expose the weakness of plain averages: the top and bottom ten movies usually have hardly any ratings.
+
+    One row per ``side`` and ``rank``, by unpenalized effect ``b_i`` on train, with the rating count
+    ``n``. Equal effects are ordered by id.
+    """
     lists = Analysis.of_catalog(spark, data_dir, output_dir).extremes()
     return union_all(lists[f"{side}_items"].selectExpr(f"'{side}' AS side", "*") for side in ("best", "worst"))
 
 
 def tune_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace test error over 91 penalties for the three penalized models and pick each one's best."""
+    """Choose how strongly to shrink, for the models with one, two and three effects.
+
+    One row per ``method`` and penalty ``lam`` from 1.0 to 10.0 in tenths, fitted on train and scored on
+    test. ``is_best`` marks each method's lowest ``rmse``. Validation rows play no part.
+    """
     analysis = Analysis.of_catalog(spark, data_dir, output_dir)
     return analysis.curves(analysis.sweep())
 
 
 def final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refit the tuned model on all development data, save it, and score the validation set once."""
+    """Produce the model to ship, and the one error figure that tuning has not flattered.
+
+    All three effects are refitted on dev at the best penalty, saved as ``final_model``, and scored on
+    validation. The single row has ``lam``, ``mu``, the row counts, ``rmse`` and ``meets_target``.
+    """
     analysis = Analysis.of_catalog(spark, data_dir, output_dir)
     return analysis.validation_score(analysis.sweep()).select("*", meets_target())
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare all eight models by error, in the order they are fitted."""
+    """Tell the story of the analysis in eight rows, from guessing the mean to the final model.
+
+    Steps 1 to 4 are the unpenalized models and steps 5 to 7 the penalized ones at their best ``lam``,
+    all scored on test. Step 8 is the last of these refitted on dev and scored on validation.
+    """
     analysis = Analysis.of_catalog(spark, data_dir, output_dir)
     return analysis.leaderboard(analysis.sweep()).orderBy("step")

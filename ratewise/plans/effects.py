@@ -23,58 +23,73 @@ def _last_effect(catalog: Catalog, terms: Sequence[Term], penalty: float) -> Dat
 
 
 def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far each movie is rated above or below the overall mean."""
+    """Give each rated movie's ``b_i``: its mean rating less the mean of all usable ratings, with its count ``n``."""
     return _last_effect(Catalog(spark, data_dir), [ITEM], penalty=0)
 
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how generous each user is once the movies they chose are accounted for."""
+    """Give each user's ``b_u``: by how much they rate movies above those movies' own means, on average."""
     return _last_effect(Catalog(spark, data_dir), [ITEM, USER], penalty=0)
 
 
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what each genre combination adds after movie and user effects."""
+    """Give each genre combination's ``b_g``: the mean of what the item and user effects leave in its ratings."""
     return _last_effect(Catalog(spark, data_dir), STANDARD_TERMS, penalty=0)
 
 
 def reg_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink movie effects that rest on few ratings, keeping the residual sums that serve any penalty."""
+    """Give movie effects that distrust small samples: ``b_i = s / (n + 5)``.
+
+    ``s``, the sum of the movie's ratings less the mean, is returned too, so any other penalty is a
+    division away.
+    """
     effects = fit_effects(Catalog(spark, data_dir).usable_ratings(), terms=[ITEM]).effects[ITEM]
     residual_sum = F.when(is_noise("b_i"), 0.0).otherwise(F.col("s"))
     return effects.select("item_id", "n", residual_sum.alias("s"), snap_to_zero("b_i"))
 
 
 def reg_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate shrunken user effects on top of shrunken movie effects."""
+    """Give ``user_effect`` with a penalty of 5, on both the user effects and the item effects beneath them."""
     return _last_effect(Catalog(spark, data_dir), [ITEM, USER], DEFAULT_PENALTY)
 
 
 def reg_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate shrunken genre-combination effects on top of shrunken movie and user effects."""
+    """Give ``genre_effect`` with a penalty of 5 on all three effects."""
     return _last_effect(Catalog(spark, data_dir), STANDARD_TERMS, DEFAULT_PENALTY)
 
 
 def sort_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all movies before and after shrinkage, to show which owe their place to few ratings."""
+    """See which movies the penalty moves most, by ranking all of them with and without it.
+
+    ``rank`` is by ``b_i`` and ``reg_rank`` by ``reg_b_i``, best first, equal effects in id order.
+    """
     catalog = Catalog(spark, data_dir)
     return charts.ranks_with_and_without_penalty(catalog.usable_ratings(), catalog.movies())
 
 
 def top_items_per_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the ten best movies of every genre combination by shrunken effect."""
+    """Fill a 'best of' shelf for every genre combination: its ten movies with the highest penalized ``b_i``."""
     catalog = Catalog(spark, data_dir)
     return charts.best_items_per_genres(catalog.usable_ratings(), catalog.movies())
 
 
 def export_item_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each movie's title, rating count and effect as CSV and Parquet, and return the CSV's rows."""
+    """Share ``item_effect``, with titles and genres, as CSV and Parquet files under ``item_report``.
+
+    The report is only published if both copies read back the same. The rows returned are the CSV's.
+    """
     described = item_effect(spark, data_dir).join(Catalog(spark, data_dir).movies(), "item_id", "left")
     report = described.select("item_id", "title", "genres", "n", "b_i")
     return export_report(report, ITEM_REPORT_SCHEMA, Output(spark, output_dir).versions("item_report"))
 
 
 def item_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the movies whose standing rises or falls over the years, which a fixed effect cannot follow."""
+    """Find the movies whose standing rises or falls over the years, which a fixed effect cannot follow.
+
+    For movies with 30 dated ratings or more, ``stars_per_year`` is the slope of their ratings less the
+    user effects, and ``is_clear`` says that it exceeds two standard errors. By chance, one in twenty
+    will.
+    """
     catalog = Catalog(spark, data_dir)
     ratings = catalog.usable_ratings()
     trends = item_trends(fit_effects(ratings, terms=[ITEM, USER]).transform(ratings))

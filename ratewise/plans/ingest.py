@@ -23,10 +23,10 @@ def archive_tables(spark: SparkSession, archive_dir: str, output: Output) -> Tab
 
 
 def ingest_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of ZIP exports into one typed table of ratings with their movie's title and genres.
+    """Turn a folder of ZIP exports into a ``facts`` table: typed ratings beside their movie's title and genres.
 
-    Broken archives, rejected rating lines and unused movie lines are quarantined with a reason.
-    A rerun replaces the tables and adds no rows.
+    The movie lines of all archives form one list. Broken archives, rejected rating lines and unused
+    movie lines are quarantined with a reason. A rerun replaces the tables and adds no rows.
     """
     output = Output(spark, output_dir)
     archive_tables(spark, archive_dir, output)
@@ -36,10 +36,10 @@ def ingest_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str
 def ingest_text_folders(
     spark: SparkSession, rating_dir: str, movie_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load folders of rating files and movie files into one typed, enriched table.
+    """Turn folders of '::'-delimited rating files and movie files into a ``facts`` table.
 
-    Rejected rating lines and unused movie lines are quarantined with a reason. A rerun replaces
-    the tables and adds no rows.
+    Rejected rating lines and unused movie lines are quarantined with a reason. A rerun replaces the
+    tables and adds no rows.
     """
     output = Output(spark, output_dir)
     output.publish_all(ingest_lines(delimited.read_lines(spark, rating_dir), delimited.read_lines(spark, movie_dir)))
@@ -47,25 +47,41 @@ def ingest_text_folders(
 
 
 def scan_zip_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the numbered lines of every archive's rating and movie members, and report faulty archives."""
+    """Look inside stored ZIP exports: every line of their rating and movie members, as delivered.
+
+    Lines are numbered from 1 per ``archive_id`` and ``member``. A damaged archive yields no line; it is
+    listed under ``quarantine/archives``, as is one that lacks a member.
+    """
     unpacked = archives.unpack(Catalog(spark, data_dir).table("rating_archives"), "archive_id")
     Output(spark, output_dir).publish(ARCHIVE_PROBLEMS, unpacked.problems())
     return unpacked.lines()
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw rating lines into four typed columns and mark the faulty ones."""
+    """See how each raw rating line parses, without discarding any.
+
+    One row per ``line_id`` with the four typed fields and a ``status`` of ok, bad_field or bad_shape.
+    Values are not checked against the rating scale.
+    """
     lines = Catalog(spark, data_dir).table("rating_lines")
     return delimited.parse_rating_lines(lines).select("line_id", *RATING_COLUMNS, "status")
 
 
 def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw movie lines into exactly three columns, whatever their titles hold."""
+    """See how each raw movie line parses, without discarding any.
+
+    One row per ``line_id``. ``item_id`` is null if it is no number; ``title`` and ``genres`` are left
+    as written, and are empty if missing.
+    """
     return delimited.parse_movie_lines(Catalog(spark, data_dir).table("movie_lines")).drop("line")
 
 
 def rating_lines_to_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the rating files with tabs, for tools that need a one-character delimiter."""
+    """Hand the rating files to tools that only accept a single-character delimiter.
+
+    Each '::' becomes a tab and nothing else changes. The text is written under ``tsv``, one folder per
+    file, and returned line by line with the number of replacements.
+    """
     converted = delimited.to_tab_separated(Catalog(spark, data_dir).table("rating_lines"))
     with Output(spark, output_dir).versions("tsv").new() as folder:
         delimited.write_lines_by_file(converted, "tsv_line", folder)

@@ -12,7 +12,11 @@ from ratewise.sources.output import Output
 
 
 def joint_penalized_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Solve the joint penalized least-squares problem, and report the passes and objective it took."""
+    """Fit the item, user and genres effects that are best together, rather than one after the other.
+
+    One row per ``kind`` and ``label``, at a penalty of 5. The table ``convergence`` records the passes
+    taken, the objective reached and how far above the minimum that can be.
+    """
     catalog = Catalog(spark, data_dir)
     fit = joint_fit.solve_jointly(catalog.usable_ratings(), catalog.movies())
     convergence = literal_table(
@@ -22,17 +26,25 @@ def joint_penalized_effects(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def backfitting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what repeating the movie, user and genre pass ten times gains over doing it once."""
+    """Find out what stopping after one pass gives up, by making ten.
+
+    One row per ``pass_no``, with the penalized training ``objective`` and the ``rmse`` on the known
+    probes.
+    """
     catalog = Catalog(spark, data_dir)
     return joint_fit.backfit(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())
 
 
 def gradient_descent_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit movie and user effects together by twenty steps of gradient descent."""
+    """Let item and user effects settle together over twenty gradient steps: one ``effect`` per ``kind`` and id."""
     effects = descend(Catalog(spark, data_dir).usable_ratings())
     return effects.withColumn("effect", snap_to_zero("effect"))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of users and movies that share no rating with the rest, so that their effects can't be compared."""
+    """Detect islands of users and movies with no rating in common with the rest.
+
+    Effects can only be compared within an island. One row per ``component``, named by its smallest
+    movie id, with its numbers of users, movies and ratings.
+    """
     return rating_components(Catalog(spark, data_dir).usable_ratings())

@@ -35,9 +35,11 @@ def _monthly_batches(feed: DataFrame) -> dict[int, tuple[date, DataFrame]]:
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new, changed and withdrawn ratings, month by month, into a table of current ratings.
+    """Maintain a table of what each user currently thinks of each movie, from the history and the feed.
 
-    A month is merged completely or not at all, and a restart skips the months that are done.
+    The rating with the latest ``ts`` stands unless it was withdrawn, and ``source`` says where it came
+    from. The feed is merged a month at a time, completely or not at all; a restart skips the months
+    that are done.
     """
     catalog = Catalog(spark, data_dir)
     target = KeyedTable(spark, Output(spark, output_dir).path("current_ratings"), merging.STANDING_SCHEMA, PAIR)
@@ -50,9 +52,10 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge title and genre corrections and new entries into the stored movie list.
+    """Maintain the movie list from the editors' corrections and additions.
 
-    Only the movies that change are written, so merging the same edits again changes nothing.
+    Returns the whole list, with each movie's ``status``: inserted, updated or unchanged. Only the
+    movies that change are written, so merging the same edits again changes nothing.
     """
     catalog = Catalog(spark, data_dir)
     path = Output(spark, output_dir).path("current_movies")
@@ -63,9 +66,10 @@ def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def refresh_model_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each month's new ratings once and save a model of all ratings up to then.
+    """Retrain the standard model at the end of each month of the feed, and keep every version.
 
-    The stored ratings are the history, which is left where it is, and the appended months. A
+    One row per ``refresh_month`` with the model's size and its ``rmse`` on the same known probes. The
+    stored ratings are the history, which is left where it is, and each month's events, appended once. A
     restart goes on with the months that have no saved model yet.
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)

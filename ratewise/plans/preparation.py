@@ -40,14 +40,22 @@ def split_tables(facts: DataFrame, output: Output) -> Tables:
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the enriched ratings reproducibly into train, test and validation, with no cold row scored."""
+    """Write the tables that models are trained, tuned and validated on, identically on every run.
+
+    Returns each usable rating with title, genres and its ``split``: validation, train, test, or dropped
+    for a test row whose user or movie is not in train. Other rows are quarantined.
+    """
     catalog = Catalog(spark, data_dir)
     tables = split_tables(enrich(spread(catalog.table("ratings")), catalog.movies()), Output(spark, output_dir))
     return labelled(**{name: tables[name] for name in SPLIT_TABLES if name != "dev"})
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the splits have the same mean rating, and count scored rows whose pair was also trained on."""
+    """Check that the splits are alike, and that scored pairs were not also trained on.
+
+    One row per ``split`` with its size, distinct pairs, mean rating and standard error, and in
+    ``n_leaked`` the scored rows whose pair the scoring model has seen.
+    """
     splits = split_ratings(Catalog(spark, data_dir).usable_ratings())
     tuning = Holdout.of(splits.marked_dev)
     return audit_splits(
@@ -56,7 +64,11 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set unusable ratings aside, and count them along with unlisted movies and repeats."""
+    """Separate the ratings that a model can use from those it cannot, and account for every row.
+
+    Five ``check_name`` rows add up to the table: the four reasons for quarantine, and usable. Three
+    more warn of usable rows with an unlisted movie, a repeated row or a repeated pair.
+    """
     catalog = Catalog(spark, data_dir)
     ratings = catalog.table("ratings")
     tables = {
@@ -68,31 +80,47 @@ def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach title and genres to every rating, keeping those of unlisted movies."""
+    """Put each rating beside its movie's title and genres.
+
+    Every row stays, however faulty; the two columns are null where the movie is not listed.
+    """
     catalog = Catalog(spark, data_dir)
     return enrich(catalog.table("ratings"), catalog.movies())
 
 
 def semi_join_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the probe ratings that a model can score: those of a known user and a known movie."""
+    """Select the probes that give a fair test: usable, with a user and a movie that the history has.
+
+    The two ids need not have occurred together. ``anti_join_removed`` returns the other usable probes.
+    """
     catalog = Catalog(spark, data_dir)
     return known_rows(catalog.usable_probes(), catalog.usable_ratings())
 
 
 def anti_join_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the probe ratings that a model cannot score, and whether the user, movie or both are new."""
+    """Select the usable probes that no model of the history can score, so that they can be trained on instead.
+
+    Rows come with title and genres, and ``cold`` says whether the user, the item or both are new.
+    """
     catalog = Catalog(spark, data_dir)
     marked = mark_cold(catalog.usable_probes(), *seen_ids(catalog.usable_ratings()))
     return enrich(marked.where(F.isnotnull("cold")), catalog.movies()).select("probe_id", *FACT_COLUMNS, "cold")
 
 
 def stratified_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag a seeded sample of exactly a tenth of each rating stratum."""
+    """Draw a repeatable tenth of the usable ratings that has the same mix of low and high ones.
+
+    Every usable row comes back with its quartile ``stratum`` and a ``held`` flag.
+    """
     return stratified_sample(Catalog(spark, data_dir).usable_ratings(), VALIDATION_DRAW)
 
 
 def holdout_give_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a tenth for validation, returning cold rows to development so that none is lost."""
+    """Set a validation tenth aside without wasting a rating.
+
+    Every usable row comes back enriched, with ``split`` dev or validation. A drawn row whose user or
+    movie would then be unknown stays in dev and is marked ``given_back``.
+    """
     catalog = Catalog(spark, data_dir)
     holdout = hold_out(enrich(spread(catalog.usable_ratings()), catalog.movies()), VALIDATION_DRAW)
     return holdout.kept.selectExpr("*", "'dev' AS split", "false AS given_back").union(
@@ -101,6 +129,9 @@ def holdout_give_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a fifth for testing and discard the cold rows."""
+    """Make a plain 80/20 split of the usable ratings in which every test row can be scored.
+
+    Rows have ``split`` train or test. Drawn rows whose user or movie is not in train are left out.
+    """
     holdout = hold_out(Catalog(spark, data_dir).usable_ratings(), TEST_DRAW)
     return labelled(train=holdout.kept, test=holdout.warm)

@@ -35,7 +35,12 @@ def profile_tables(dev: DataFrame, movies: DataFrame, output: Output) -> Tables:
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile the development set: cardinalities, missing values, activity and genre means."""
+    """Get to know the development set before modelling it, in one long table.
+
+    Each ``section`` (distinct, missing, item_activity, user_activity, genres) has a count ``n`` per
+    ``label``; genres also has ``avg`` and ``se``. The sections and a preview are written under
+    ``profile/``.
+    """
     catalog = Catalog(spark, data_dir)
     dev = development_set(catalog.usable_ratings())
     tables = profile_tables(dev, catalog.movies(), Output(spark, output_dir))
@@ -52,69 +57,100 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first six enriched ratings in a repeatable order."""
+    """Glance at the data: the same six enriched, usable ratings on every run.
+
+    They are the first by user, item, rating and time, numbered in ``row_no``.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.preview(catalog.usable_ratings(), catalog.movies())
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exactly the different users, movies and genre combinations in the raw ratings."""
+    """Size up the raw ratings: one row with their exact numbers of rows, users, movies and genre combinations.
+
+    Faulty rows count too, and null counts as one value.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.cardinalities(catalog.table("ratings"), catalog.movies())
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in each column of the enriched raw ratings."""
+    """Find the gaps in the raw ratings once title and genres are attached.
+
+    One row per ``column_name``, with ``n_missing`` out of ``n_rows``. A NaN rating counts as missing.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.missing_values(catalog.table("ratings"), catalog.movies())
 
 
 def ratings_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the usable ratings of each movie."""
+    """See how unevenly attention is spread: each rated movie's number ``n`` of usable ratings."""
     return profiling.activity(Catalog(spark, data_dir).usable_ratings(), "item_id")
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the usable ratings of each user."""
+    """See how unevenly users contribute: each user's number ``n`` of usable ratings."""
     return profiling.activity(Catalog(spark, data_dir).usable_ratings(), "user_id")
 
 
 def item_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in 100 bins how many movies have how many ratings, up to 1000."""
+    """Chart data for ratings per movie: 100 bins, each with the movies that have over ``lo`` and up to ``hi``.
+
+    Movies with more than 1,000 ratings are off the chart.
+    """
     return profiling.activity_histogram(Catalog(spark, data_dir).usable_ratings(), "item_id")
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in 100 bins how many users have how many ratings, up to 1000."""
+    """Chart data for ratings per user: 100 bins, each with the users who have over ``lo`` and up to ``hi``.
+
+    Users with more than 1,000 ratings are off the chart.
+    """
     return profiling.activity_histogram(Catalog(spark, data_dir).usable_ratings(), "user_id")
 
 
 def group_mean_se(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rating count, mean and standard error of every genre combination."""
+    """Compare genre combinations by their usable ratings: count ``n``, mean ``avg`` and its standard error ``se``.
+
+    The genres string is taken exactly as it is. Unlisted movies fall under null.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.genre_means(catalog.usable_ratings(), catalog.movies())
 
 
 def genre_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the well-supported genre combinations by mean rating, with bars of two standard errors."""
+    """Chart data showing whether genres matter: mean ratings with bars from ``lo`` to ``hi``, lowest first.
+
+    Only combinations with 50,000 ratings, or 1% of all if that is fewer, are shown.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.error_bars(profiling.supported_genre_means(catalog.usable_ratings(), catalog.movies()))
 
 
 def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which single genres rate high or low across all the combinations that contain them."""
+    """Compare single genres rather than combinations: movies, ratings, mean and standard error per ``label``.
+
+    A rating counts once under each label of its movie.
+    """
     catalog = Catalog(spark, data_dir)
     return profiling.label_means(catalog.usable_ratings(), catalog.movies())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users and movies each genre combination has, and the whole table."""
+    """Gauge each genre combination's audience without an exact distinct count of users.
+
+    Gives ratings, users (to about 1%) and movies per ``genres``, and for everything in the ``is_total``
+    row.
+    """
     catalog = Catalog(spark, data_dir)
     return sketches.audience_per_genres(catalog.usable_ratings(), catalog.movies())
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of ratings per movie and per user, including the tail beyond the histograms."""
+    """Summarize activity including its long tail: six percentiles of ratings per movie and per user.
+
+    One row per ``kind`` and ``pct``; ``n_ratings`` is a count that occurs, at very nearly that rank.
+    """
     ratings = Catalog(spark, data_dir).usable_ratings()
     return union_all(
         sketches.percentiles(profiling.activity(ratings, f"{kind}_id"), F.col("n")).selectExpr(
@@ -125,7 +161,11 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the movies that take over a thousandth of all ratings, with approximate counts."""
+    """Find in one pass the movies that hold over 0.1% of the usable ratings and so skew every join.
+
+    ``n_estimate`` is too high by at most 0.015% of ``n_total``, so a movie just below the bar may
+    appear.
+    """
     ratings = Catalog(spark, data_dir).usable_ratings()
     heavy = sketches.heavy_values(ratings, F.col("item_id"), HEAVY_SHARE, HEAVY_TOLERANCE)
     return heavy.withColumnRenamed("value", "item_id")

@@ -13,14 +13,22 @@ from ratewise.sources.catalog import Catalog
 
 
 def recommend_top_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to every user the ten movies with the highest prediction that they haven't rated."""
+    """Build each user's top-ten list from the standard model, leaving out what they have rated.
+
+    One row per ``user_id`` and ``rank``, with the movie and its ``pred``. Only rated movies are
+    candidates.
+    """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     return recommendation.recommend(fit_effects(ratings, movies), ratings, movies)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how few movies fill the top-ten lists: each one's number of lists and mean rank, beside its ratings."""
+    """Show how few movies fill the lists of ``recommend_top_unseen``.
+
+    One row per recommended movie, with its number of ratings, the lists it is on and its mean rank
+    there.
+    """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     model = fit_effects(ratings, movies)
@@ -31,7 +39,11 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the effect model's top-ten lists with plain popularity by how many liked movies they find."""
+    """Test whether a low error makes good lists, with 'most rated first' as the rival ``ranker``.
+
+    A hit is a movie on a user's top-ten list that they gave four stars or more among the probes.
+    ``hit_rate`` and ``recall`` are averaged over the users who have such a movie to find.
+    """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     model, liked = run_concurrently(
@@ -53,24 +65,37 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the Slope One model: the mean rating difference of every pair of movies with common raters."""
+    """Export what Slope One knows: by how much the same users prefer ``item_a`` to ``item_b``.
+
+    One row per pair of movies with two or more common raters, each counted with their latest rating.
+    """
     return item_based.deviations(Catalog(spark, data_dir).usable_ratings())
 
 
 def slope_one_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every probe pair with weighted Slope One."""
+    """Predict every probe from its user's other ratings and how the movie usually compares with those.
+
+    ``n_items`` counts the movies that could be compared; without any, ``pred`` is null.
+    """
     catalog = Catalog(spark, data_dir)
     scored = item_based.slope_one(catalog.usable_ratings(), catalog.table("probe_ratings"))
     return scored.select("probe_id", "n_items", "pred")
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each movie the ten that its raters score most alike, for 'more like this' lists."""
+    """Supply 'similar movies': per movie, the ten whose ratings correlate best with its own.
+
+    A neighbour needs ten common raters and a positive ``similarity``.
+    """
     return item_based.neighbours(Catalog(spark, data_dir).usable_ratings())
 
 
 def neighbour_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Improve the effect model's predictions for known probes by how each user rated the most similar movies."""
+    """Add a personal touch to the standard model, from how each user rated the most similar movies.
+
+    One row per known probe, with the ``baseline``, the ``n_neighbours`` used and the corrected
+    ``pred``.
+    """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     model, similar = run_concurrently(

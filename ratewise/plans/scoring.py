@@ -24,16 +24,19 @@ def _scored_known_probes(catalog: Catalog) -> DataFrame:
 
 
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error of predicting the training mean for every rating, which any model must beat."""
+    """Set the bar for all other models: the error on the known probes of always guessing the mean ``mu``."""
     catalog = Catalog(spark, data_dir)
     model = fit_mean(catalog.usable_ratings())
     return model.transform(known_rows(catalog.usable_probes(), catalog.usable_ratings())).agg(
-        *evaluation.fit_summary(model), F.count("*").alias("n_scored"), rmse().alias("rmse")
+        *evaluation.fit_summary(model), F.count("*").alias("n_scored"), rmse()
     )
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every probe pair from the three penalized effects, leaving unseen keys visibly unscored."""
+    """Predict every probe and show the parts: ``b_i``, ``b_u``, ``b_g`` and their sum with the mean, ``pred``.
+
+    An effect is null if the history lacks its key, and then so is ``pred``.
+    """
     catalog = Catalog(spark, data_dir)
     model = fit_effects(catalog.usable_ratings(), catalog.movies())
     scored = model.transform(catalog.table("probe_ratings"), catalog.movies())
@@ -41,7 +44,11 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the model, load it again, and score every probe pair with whichever effects are known."""
+    """Score the way a serving job would: from the saved model alone, and with an answer for every probe.
+
+    A new user, movie or genres adds nothing to ``pred``, and ``n_effects`` counts the effects that were
+    found. Writes ``model`` and ``predictions``.
+    """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     with output.versions("model").new() as folder:
         fit_effects(catalog.usable_ratings(), catalog.movies()).save(spark, folder)
@@ -51,7 +58,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def rmse_with_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the error on all probes and on the known ones, without silently skipping unscored rows."""
+    """Report the error together with how many probes had no prediction.
+
+    One row for ``scope`` all and one for known. If ``n_unscored`` is above 0, ``rmse`` is null rather
+    than the error of the easier rest.
+    """
     catalog = Catalog(spark, data_dir)
     model = fit_effects(catalog.usable_ratings(), catalog.movies())
     scored = model.transform(catalog.usable_probes(), catalog.movies())
@@ -59,7 +70,11 @@ def rmse_with_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each added effect lowers squared error by more than two standard errors."""
+    """Decide whether an effect earns its place or only looks better by chance.
+
+    One row per effect ``added``, with the ``mean_gain`` in squared error on the known probes.
+    ``is_clear`` says that it exceeds twice its ``se``.
+    """
     catalog = Catalog(spark, data_dir)
     model = fit_effects(catalog.usable_ratings(), catalog.movies())
     gains = evaluation.paired_gains(model, model.transform_known(catalog.usable_probes(), catalog.movies()))
@@ -67,7 +82,10 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where shrinkage helps: error with and without it, by how many ratings movie and user have."""
+    """See for whom the penalty pays: ``rmse_plain`` against ``rmse_reg`` on the known probes.
+
+    Rows are grouped by ``item_band`` and ``user_band``, the orders of magnitude of their rating counts.
+    """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
     plain, penalized = run_concurrently(
@@ -77,17 +95,20 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the genre combinations that the model predicts worst or with a bias."""
+    """Look for genres that the model serves badly: bias, mean absolute error and ``rmse`` on the known probes."""
     return evaluation.errors_by_group(_scored_known_probes(Catalog(spark, data_dir)), "genres")
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predicted with actual ratings per half-star band, including bands beyond the scale."""
+    """Check that a predicted four stars means four stars: mean prediction and rating per half-star ``band``.
+
+    Covers the known probes. Predictions are not clipped, so a band may lie outside 0 to 5.
+    """
     return evaluation.calibration(_scored_known_probes(Catalog(spark, data_dir)))
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hundred probe ratings that the model misses most."""
+    """Pick cases to inspect by hand: the 100 known probes furthest from their prediction, with titles."""
     catalog = Catalog(spark, data_dir)
     order = [comparable(F.abs(prediction_error())).desc(), "probe_id"]
     worst = first_rows(_scored_known_probes(catalog), order, LARGEST_ERRORS)
@@ -96,11 +117,15 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the absolute prediction error, to show what a single average hides."""
+    """Tell typical misses from bad ones: six percentiles of the absolute error on the known probes."""
     scored = _scored_known_probes(Catalog(spark, data_dir))
     return percentiles(scored, F.abs(prediction_error())).withColumnRenamed("value", "abs_error")
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval on the model's error by resampling users."""
+    """Say how sure the error on the known probes is, before holding it against a target.
+
+    One row with ``rmse``, its ``se`` and the 95% interval from ``lo`` to ``hi`` over 200 resamples of
+    users.
+    """
     return evaluation.bootstrap_rmse(_scored_known_probes(Catalog(spark, data_dir)))

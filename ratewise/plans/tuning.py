@@ -26,26 +26,29 @@ def _curve(curves: DataFrame, depth: int) -> DataFrame:
 
 
 def sweep_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the probe error of the penalized movie model over 91 penalties."""
+    """Tune the item-only model against the known probes: ``rmse`` per ``lam`` from 1.0 to 10.0, and ``is_best``."""
     catalog = Catalog(spark, data_dir)
     ratings = catalog.usable_ratings()
     return _curve(penalty_curves(ratings, known_rows(catalog.usable_probes(), ratings), depth=1), depth=1)
 
 
 def sweep_item_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the probe error of the penalized movie and user model over 91 penalties."""
+    """Tune the item and user model against the known probes, with one ``lam`` for both, as in ``sweep_item``."""
     catalog = Catalog(spark, data_dir)
     return _curve(penalty_curves(catalog.usable_ratings(), catalog.usable_probes(), depth=2), depth=2)
 
 
 def sweep_item_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the probe error of the penalized three-effect model over 91 penalties."""
+    """Tune the full model against the known probes, with one ``lam`` for all effects, as in ``sweep_item``."""
     catalog = Catalog(spark, data_dir)
     return _curve(penalty_curves(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies()), depth=3)
 
 
 def sweep_separate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether movies and users need penalties of their own, over a 10 x 10 grid."""
+    """Find out what sharing one penalty costs, by trying every ``lam_item`` and ``lam_user`` from 1 to 10.
+
+    ``rmse`` is that of the item and user model on the known probes, and ``is_best`` marks the lowest.
+    """
     catalog = Catalog(spark, data_dir)
     curves = penalty_curves(catalog.usable_ratings(), catalog.usable_probes(), grid=SEPARATE_PENALTIES, depth=2)
     return (
@@ -56,32 +59,47 @@ def sweep_separate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_penalty_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the three-effect model's penalty by five-fold cross-validation instead of one hold-out."""
+    """Choose the full model's penalty with less luck involved, by scoring every rating in one of five folds.
+
+    One row per ``lam`` with the mean and standard deviation of the folds' errors. All ratings of a
+    user-movie pair share a fold, and cold rows are not scored.
+    """
     catalog = Catalog(spark, data_dir)
     curve = cross_validate(catalog.usable_ratings(), catalog.movies()).where("depth = 3")
     return curve.select(F.expr("lam_item AS lam"), "n_scored", "mean_rmse", "sd_rmse", is_best("mean_rmse"))
 
 
 def repeated_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the test error depends on the split, over five seeded hold-outs."""
+    """Learn how large a difference in error can be mere luck of the split.
+
+    One row per ``seed`` from 1 to 5: the standard model's error on that seed's 80/20 split.
+    """
     catalog = Catalog(spark, data_dir)
     return experiments.repeated_holdout(catalog.usable_ratings(), catalog.movies(), seeds=range(1, 6))
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well a model fitted on the past predicts each following year."""
+    """Replay history: for each ``rating_year``, how would a model of all earlier years have done?
+
+    All of the year's ratings are scored, the ``n_cold`` with a new user or movie included. Ratings
+    without a plausible time are ignored.
+    """
     catalog = Catalog(spark, data_dir)
     return experiments.backtest_by_year(catalog.usable_ratings(), catalog.movies())
 
 
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the order of fitting the movie, user and genre effects changes the probe error."""
+    """Check how much the one-pass fit depends on its order: the known probes' ``rmse`` for all six of them."""
     catalog = Catalog(spark, data_dir)
     return experiments.compare_orders(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies(), NAMED_TERMS)
 
 
 def extra_effects_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether further effects, for release year and week of rating, still lower the probe error."""
+    """Try two more effects on top of the usual three: the movie's release year and the week of the rating.
+
+    One row per ``step``, with the effect ``added``, its number of keys, and the known probes' ``rmse``
+    so far.
+    """
     catalog = Catalog(spark, data_dir)
     movies = catalog.movies().withColumn("release_year", release_year())
     ratings, probes = (
@@ -98,20 +116,31 @@ def extra_effects_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_from_variances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a penalty for each effect from the variance within and between its keys, without any sweep."""
+    """Estimate a penalty for each effect in one pass, for when a sweep costs too much.
+
+    One row per ``effect``, with the variance within and between its keys and their ratio ``lam``.
+    """
     catalog = Catalog(spark, data_dir)
     ratings = catalog.usable_ratings()
     return variance_components(fit_effects(ratings, catalog.movies()), ratings)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether more ratings would still help: the probe error when fitting on one to five fifths of them."""
+    """Find out whether more ratings would still help, by fitting on one to five fifths of them.
+
+    One row per ``share``. All usable probes are scored every time, ``n_cold`` of them without a user or
+    item effect.
+    """
     catalog = Catalog(spark, data_dir)
     return experiments.errors_by_training_share(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies())
 
 
 def latest_rating_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each effect's worth on the movie that every user rated last, as a live service would meet it."""
+    """Measure each effect's worth on the movie that every user rated last, as a live service would meet it.
+
+    One row per ``method``, as in ``baseline_model_ladder`` but with a penalty of 5. Users with a single
+    movie are only trained on.
+    """
     catalog = Catalog(spark, data_dir)
     marked = mark_latest_item(catalog.usable_ratings())
     model = fit_effects(marked.where("NOT held"), catalog.movies())

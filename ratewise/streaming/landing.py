@@ -25,7 +25,11 @@ ENRICHED_EVENT_SCHEMA = f"event_id bigint, {FACT_SCHEMA}, is_late boolean, is_co
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load rating lines as they land, into a typed table and a quarantine, and give the totals per file."""
+    """Sort arriving rating lines into a typed table and a quarantine, each line exactly once.
+
+    Returns, per ``file_name``, how many lines were rejected, usable and unusable, and the mean usable
+    rating.
+    """
     output = Output(spark, output_dir)
     typed = AppendTable(spark, output.path("line_ratings"), f"line_id bigint, file_name string, {RATING_SCHEMA}")
     quarantine = AppendTable(spark, output.path("quarantine/lines"), f"{SCHEMAS['rating_lines']}, reason string")
@@ -50,7 +54,11 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the live feed into an enriched table without redeliveries, marking late and cold-start ratings."""
+    """Make the feed fit for analysis: one row per usable event, with its movie's title and genres.
+
+    ``is_late`` marks an event received over a day after its ``ts``, and ``is_cold`` one whose user or
+    movie the history lacks.
+    """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     table = AppendTable(spark, output.path("enriched_events"), ENRICHED_EVENT_SCHEMA)
     users, items = seen_ids(catalog.usable_ratings())

@@ -35,10 +35,10 @@ def _adjusted_item_effects(effects: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep shrunken movie effects current while the feed adds, changes and withdraws ratings.
+    """Maintain each movie's penalized ``b_i`` over the feed's standing ratings, through changes and withdrawals.
 
-    Each batch is merged into a table of standing ratings, and only what that changed is applied to
-    the item sums. Redelivered and overtaken events lose the merge, so the stream needs no state.
+    Each batch is merged into a table of standing ratings, and only what that changed is applied to the
+    item sums. Redelivered and overtaken events lose the merge, so the stream needs no state.
     """
     output = Output(spark, output_dir)
     standing = KeyedTable(spark, output.path("standing_ratings"), merging.STANDING_SCHEMA, PAIR)
@@ -69,7 +69,11 @@ def _folded_in(new_sums: DataFrame, model: EffectModel) -> DataFrame:
 
 
 def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update user effects from live ratings, new users included, while the mean and movie effects stay frozen."""
+    """Personalize from a user's first live rating on, without waiting for the next full fit.
+
+    One row per user with a usable event: ``b_u`` over their ``n_stored`` old and ``n_new`` live
+    ratings. The mean and the item effects stay those of the first run.
+    """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     table = KeyedTable(spark, output.path("live_user_effects"), USER_EFFECT_SCHEMA, ["user_id"])
     model = output.stage_model(
@@ -88,10 +92,10 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_factor_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep latent factors current with one small gradient step per batch of live ratings.
+    """Let a factor model follow the feed, by one gradient step per micro-batch.
 
-    The factors start from a fit to the stored ratings. Users and items share one table, so that a
-    batch moves both or neither. The result is that table: ``(kind, key_id, n, bias, f1, ...)``.
+    The factors start from a fit to the history. Users and items share one table, so that a batch moves
+    both or neither. The result is that table: ``(kind, key_id, n, bias, f1, ...)``.
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     start = output.stage_model("starting_factors", FactorModel, lambda: fit_factors(catalog.usable_ratings()))

@@ -21,7 +21,11 @@ ALLOWED_CLOCK_LEAD_SECONDS = DAY_SECONDS
 
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score live ratings with a frozen model and watch each day's error against the accuracy target."""
+    """Notice when the model goes stale: its error on the live ratings of each ``received_day``.
+
+    The model is fitted to the history on the first run and then left alone. Events with a new user or
+    movie are counted in ``n_unscored``.
+    """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     table = KeyedTable(spark, output.path("daily_errors"), DAILY_SCHEMA, ["received_day"])
     model = output.stage_model(
@@ -36,10 +40,11 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_weekly_genre_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow each genre combination's mean rating by the week ratings were given, allowing seven days of lateness.
+    """Track how genres fare over time: count, mean rating and standard error per ``week_start`` and ``genres``.
 
-    Lateness is judged per event, against its own time of receipt. A watermark would judge it
-    against other events and so make the figures depend on how the feed is cut into batches.
+    An event counts in the week of its ``ts`` if it was received at most a week later or a day earlier.
+    That is decided per event. A watermark would compare it with other events, and so make the figures
+    depend on how the feed is cut into batches.
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     table = KeyedTable(spark, output.path("weekly_genre_means"), WEEKLY_SCHEMA, ["week_start", "genres"])

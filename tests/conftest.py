@@ -9,9 +9,10 @@ from ratewise.session import get_session
 from ratewise.sources.catalog import Catalog
 from tests.datasets import hostile_tables, write_catalog
 
+# A failed task is tried a second time, as on a cluster.
 # The time zone is far from UTC on purpose: no result may depend on it.
 TEST_SETTINGS = {
-    "spark.master": "local[8]",
+    "spark.master": "local[8,2]",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.enabled": "false",

@@ -5,8 +5,10 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from ratewise.operators import splitting
+from ratewise.operators.joins import lookup
 from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
 from ratewise.operators.splitting import VALIDATION_DRAW, Draw, stratified_sample
 from ratewise.runtime import literal_table
@@ -57,6 +59,21 @@ def test_distributed_sorts_choose_the_same_rows_as_the_shortcuts(large_scale, mo
     assert_rows(stratified_sample(literal_table(large_scale, rows, RATING_SCHEMA), draw), sample_by_sorting(rows, draw))
 
 
+def test_tasks_that_die_halfway_change_nothing(large_scale):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch[: len(batch) // 2]
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError("made-up loss of an executor")
+            yield batch[len(batch) // 2 :]
+
+    chance = random.Random(3)
+    rows = one_heavy_pair(chance, lambda: chance.randrange(11) / 2)
+    flaky = literal_table(large_scale, rows, RATING_SCHEMA).mapInArrow(die_on_first_attempt, RATING_SCHEMA)
+    salted = lookup(flaky, large_scale.range(50).toDF("item_id"), "item_id", "inner")
+    assert_rows(stratified_sample(salted, VALIDATION_DRAW), sample_by_sorting(rows, VALIDATION_DRAW))
+
+
 def test_quantiles_interpolate_between_neighbours(spark):
     table = literal_table(spark, zip([1.0, 2.0, 2.0, 5.0]), "x double")
     levels, expected = [0, 0.25, 0.5, 0.75, 1], [1.0, 1.75, 2.0, 2.75, 5.0]
