@@ -15,6 +15,9 @@ from ratewise.runtime import fits_broadcast, partitions_for, shuffle_partitions
 # Keys below this share of the rows are left to Spark's adaptive execution, so at most 4,000 are hot.
 SMALLEST_HOT_SHARE = 0.0005
 
+# Parts are much smaller than a partition, so that it matters little when several hash to the same one.
+PARTS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -36,14 +39,14 @@ class Salting:
         partitions = partitions_for(rows)
         if fits_broadcast(rows):
             return cls(tuple(keys), partitions)
-        fair_share = 0.5 / partitions
-        hot_share, key = max(fair_share, SMALLEST_HOT_SHARE), F.xxhash64(*keys)
+        hot_share, key = max(0.5 / partitions, SMALLEST_HOT_SHARE), F.xxhash64(*keys)
         if counts is None:
             shares = heavy_values(rows, key, hot_share, hot_share / 2).selectExpr("value", "n_estimate / n_total")
         else:
             share = F.col("n") / counts.selectExpr("sum(n)").scalar()
             shares = counts.where(share > hot_share).select(key, share)
-        parts = {value: 2 ** math.ceil(math.log2(share / fair_share)) for value, share in shares.collect()}
+        all_parts = partitions * PARTS_PER_PARTITION
+        parts = {value: 2 ** math.ceil(math.log2(share * all_parts)) for value, share in shares.collect()}
         return cls(tuple(keys), partitions, parts)
 
     @property
