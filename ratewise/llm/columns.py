@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.llm.kernels.arrays import in_portions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,3 +48,9 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     # Behind a generator, the struct is not computed a second time for a later filter on one of its fields.
     extended = frame.select("*", F.explode(F.array(result)).alias(name))
     return extended.drop(*extended.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
+
+
+def unpacked(frame: DataFrame, record: str, **results: Column) -> DataFrame:
+    """The fields of the struct ``record``, in which the caller's columns were kept out of the way, and ``results``."""
+    kept = [name for name in frame.schema[record].dataType.names if name.lower() not in results]
+    return frame.select(*(F.col(record)[name].alias(name) for name in kept), *named(**results))

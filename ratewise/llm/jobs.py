@@ -2,14 +2,15 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm import mixing, quality, sharding, token_files, url_filter
+from ratewise.llm import decontamination, language_model, mixing, quality, sharding, token_files, toxicity, url_filter
 from ratewise.runtime import literal_table, materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SUBWORD_FILE = "piece_bpe_32k.model"
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -35,6 +36,10 @@ def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(folder, name)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def encode_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +59,36 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", *counts, "base_failed", "kept", "n_lines", *faults, "lost_share")
 
 
+def score_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Give every document its log10 probability under subword and whole-word models of six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", *named(held_out=_in_fold(2, 7)))
+    counts = language_model.WordCounts.of(documents.where("NOT held_out"))
+    vocabulary = language_model.read_vocabulary(_vocabulary_path(SUBWORD_FILE, tokenizer_dir))
+    model = language_model.SubwordModel.of(vocabulary).adapted_to(counts)
+    scored = counts.score(documents.withColumn("score", model.log10_probability()), ["doc_id", "held_out", "score"])
+    train_tokens = F.lit(counts.n_tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether and where it holds a passage of the benchmark."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark).select("doc_id", "contaminated", "leaks")
+
+
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labels of two thirds of the documents."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and point out the offending words; ``held_out`` labels were never seen."""
+    scored = standard_toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", *named(held_out=_in_fold(1, 3), score="score", predicted=predicted), "spans")
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest of ``URL_RULES`` that fits; pages that none fits are allowed."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
+from ratewise.llm.columns import unpacked
 from ratewise.runtime import materialize, shuffle_partitions
 
 SAMPLES_PER_RANGE = 8
@@ -203,8 +204,7 @@ def assign_shards(
     routed = keyed.withColumn("position", position).select("record", "key", "tie", F.inline(F.array(destination)))
     rank = F.row_number().over(Window.partitionBy("task", "shard", "first_slot").orderBy("key", "tie"))
     numbered = routed.repartitionById(tasks, "task").withColumn("slot", F.col("first_slot") + rank - 1)
-    passed = [F.col("record")[name].alias(name) for name in records.columns if name.lower() not in ("shard", "slot")]
-    return numbered.select(*passed, "shard", "slot")
+    return unpacked(numbered, "record", shard=F.col("shard"), slot=F.col("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
