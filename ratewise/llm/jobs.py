@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm import decontamination, language_model, mixing, quality, sharding, token_files, toxicity, url_filter
+from ratewise.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    mixing,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from ratewise.runtime import literal_table, materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -106,6 +116,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).decisions()
 
 
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by having 90% of their three-word shingles in common."""
+    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), jaccard.JoinSettings(n=3, percent=90))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a slot in one of ``SHARDS`` shards of near-equal bytes, with equal texts side by side.
 
