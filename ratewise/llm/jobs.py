@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import named
 from ratewise.llm import (
     decontamination,
+    extraction,
     jaccard,
     language_model,
     mixing,
@@ -121,6 +122,13 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), jaccard.JoinSettings(n=3, percent=90))
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every web page to its article, without menus, adverts, notices, comments or markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extractor = extraction.fit_extractor(extraction.self_labelled_pages(pages))
+    return extractor.extract(pages).select("page_id", "url", "text", "n_chars")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a slot in one of ``SHARDS`` shards of near-equal bytes, with equal texts side by side.
 
