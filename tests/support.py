@@ -1,15 +1,15 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
-import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ratewise.sources.catalog import SCHEMAS
 
@@ -17,10 +17,10 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a copy of every table in the folder."""
+def connect(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
+    """An in-process database with a copy of those of the ``tables`` that the folder has."""
     database = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             database.register("incoming", pq.read_table(path))
@@ -55,9 +55,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
         assert matches, f"{found_row} instead of {wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
     """The same column names, types and rows as the statement gives on the folder's tables."""
-    with connect(data_dir) as database:
+    with connect(data_dir, tables) as database:
         expected = database.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
@@ -65,11 +65,25 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Several threads may ask at once."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def assert_scalable_plan(frame: DataFrame) -> None:
+def assert_scalable_plan(frame: DataFrame) -> str:
     plan = plan_of(frame)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    return plan
+
+
+@contextmanager
+def checked_writes(session: SparkSession) -> Iterator[list[str]]:
+    """Check the plan of every table that the session writes, intermediate ones too, and gather these plans."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        if writer._spark is session:
+            plans.append(assert_scalable_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", checked):
+        yield plans
