@@ -1,7 +1,5 @@
 """Keeping the stored ratings, the movie list and the model current as changes come in."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,40 +11,32 @@ from ratewise.operators import merging
 from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.evaluation import fit_summary
 from ratewise.operators.joins import known_rows
-from ratewise.runtime import map_concurrently, materialize
+from ratewise.runtime import map_concurrently, materialize, scratch_scope
 from ratewise.sources.catalog import MOVIE_SCHEMA, RATING_SCHEMA, Catalog
 from ratewise.sources.output import Output
+from ratewise.sources.periods import Period, periods_of
 from ratewise.sources.tables import AppendTable, KeyedTable, read_folders
 
+APPENDED_SCHEMA = f"event_id bigint, {RATING_SCHEMA}, received_month date"
 REFRESH_SCHEMA = "refresh_month date, n_fit bigint, n_users bigint, n_items bigint, mu double, rmse double"
 
 
-def _monthly_batches(feed: DataFrame) -> dict[int, tuple[date, DataFrame]]:
-    """Each UTC month and its events, oldest first, numbered by the microsecond of its last event.
-
-    A month that has grown since it was processed thus counts as a new batch.
-    """
-    received = F.unix_micros("received_at")
-    spans = feed.groupBy(received_month()).agg(F.min(received), F.max(received)).collect()
-    return {
-        last: (month, feed.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"))
-        for month, first, last in sorted(spans)
-    }
-
-
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain a table of what each user currently thinks of each movie, from the history and the feed.
 
     The rating with the latest ``ts`` stands unless it was withdrawn, and ``source`` says where it came
-    from. The feed is merged a month at a time, completely or not at all; a restart skips the months
-    that are done.
+    from. The feed is merged a month at a time, completely or not at all. A later run merges only the
+    months that have new events, however old these are.
     """
     catalog = Catalog(spark, data_dir)
     target = KeyedTable(spark, Output(spark, output_dir).path("current_ratings"), merging.STANDING_SCHEMA, PAIR)
     target.seed(merging.as_standing(catalog.usable_ratings()))
-    for batch, (_, events) in _monthly_batches(catalog.table("rating_feed")).items():
-        if not target.has_batch(batch):
-            target.upsert(merging.winning_events(target.read(), events), batch)
+    merged = target.changes.versions.tagged()
+    for month in periods_of(catalog.table("rating_feed"), received_month()):
+        if month.digest not in merged:
+            with scratch_scope(spark):
+                winners = merging.winning_events(target.read(near=month.events), month.events)
+                target.upsert(winners, target.next_batch(), month.digest)
     standing = target.read().where(F.isnotnull("rating"))
     return standing.selectExpr(*RATING_COLUMNS, "if(event_id IS NULL, 'stored', 'feed') AS source")
 
@@ -54,14 +44,16 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def upsert_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the movie list from the editors' corrections and additions.
 
-    Returns the whole list, with each movie's ``status``: inserted, updated or unchanged. Only the
-    movies that change are written, so merging the same edits again changes nothing.
+    Returns the whole list, with each movie's ``status`` against ``movies``: inserted, updated or
+    unchanged. Only the movies that change are written, so merging the same edits again changes nothing.
     """
     catalog = Catalog(spark, data_dir)
     path = Output(spark, output_dir).path("current_movies")
     target = KeyedTable(spark, path, f"{MOVIE_SCHEMA}, status string", ["item_id"])
     target.seed(catalog.movies().withColumn("status", F.lit("unchanged")))
-    target.upsert(merging.edited_movies(target.read(), catalog.table("movie_edits")), target.next_batch())
+    edits = catalog.table("movie_edits")
+    changed = merging.edited_movies(target.read(near=edits), edits)
+    target.upsert(merging.with_status(changed, catalog.movies()), target.next_batch())
     return target.read()
 
 
@@ -70,34 +62,42 @@ def refresh_model_monthly(spark: SparkSession, data_dir: str, output_dir: str |
 
     One row per ``refresh_month`` with the model's size and its ``rmse`` on the same known probes. The
     stored ratings are the history, which is left where it is, and each month's events, appended once. A
-    restart goes on with the months that have no saved model yet.
+    later run goes on with the months that have no model yet; where events have landed late, it refits
+    their month and all that follow.
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir)
     history, movies = catalog.usable_ratings(), catalog.movies()
-    appended = AppendTable(spark, output.path("appended_ratings"), RATING_SCHEMA)
+    appended = AppendTable(spark, output.path("appended_ratings"), APPENDED_SCHEMA)
     models = output.versions("monthly_models")
-    batches = _monthly_batches(catalog.table("rating_feed"))
-
-    for batch, (_, events) in batches.items():
-        if done := appended.versions.committed():
-            events = events.where(F.unix_micros("received_at") > max(done))
-        appended.append(events.where(is_usable()).distinct().select(*RATING_COLUMNS), batch)
-
-    def refresh(batch: int) -> None:
-        model = fit_effects(history.unionByName(appended.read(through=batch)), movies)
+    months = periods_of(catalog.table("rating_feed"), received_month())
+
+    stored = appended.versions.tagged()
+    for month in months:
+        if month.digest not in stored:
+            earlier = [folder for digest, folder in stored.items() if digest.startswith(str(month.start))]
+            events = month.events.where(is_usable()).select("event_id", *RATING_COLUMNS).distinct()
+            new = events.join(read_folders(spark, earlier, APPENDED_SCHEMA), "event_id", "left_anti")
+            appended.append(new.withColumn("received_month", F.lit(month.start)), appended.next_batch(), month.digest)
+
+    def refresh(numbered: tuple[int, Period]) -> None:
+        version, month = numbered
+        events = appended.read().where(F.col("received_month") <= month.start).select(*RATING_COLUMNS)
+        model = fit_effects(history.unionByName(events), movies)
         summary = model.transform(probes, movies).agg(*named(rmse=rmse())).select(
-            F.lit(batches[batch][0]).alias("refresh_month"),
+            F.lit(month.start).alias("refresh_month"),
             model.effects[USER].selectExpr("count(*)").scalar().alias("n_users"),
             model.effects[ITEM].selectExpr("count(*)").scalar().alias("n_items"),
             *fit_summary(model),
             "rmse",
         )
-        with models.new(batch) as folder:
+        with models.new(version, month.history) as folder:
             model.save(spark, folder)
             summary.write.parquet(f"{folder}/summary")
 
-    if pending := sorted(batches.keys() - models.committed().keys()):
-        probes = materialize(known_rows(catalog.usable_probes(), history))
-        map_concurrently(spark, refresh, pending)
-    summaries = [f"{folder}/summary" for batch, folder in models.committed().items() if batch in batches]
-    return read_folders(spark, summaries, REFRESH_SCHEMA)
+    fitted = models.tagged()
+    if pending := [month for month in months if month.history not in fitted]:
+        with scratch_scope(spark):
+            probes = materialize(known_rows(catalog.usable_probes(), history))
+            map_concurrently(spark, refresh, enumerate(pending, max(models.committed(), default=-1) + 1))
+        fitted = models.tagged()
+    return read_folders(spark, [f"{fitted[month.history]}/summary" for month in months], REFRESH_SCHEMA)

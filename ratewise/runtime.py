@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -79,6 +80,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is removed with the intermediate tables."""
+    return f"{_current_scratch(spark).path}/{uuid.uuid4().hex}"
+
+
 def _store(frame: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     path = f"{scratch.path}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
@@ -101,6 +107,21 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return _store(build(), outer)
 
 
+class IterationState:
+    """Stores one pass of an iterative fit after the other, and removes all but the last two."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        self._folders.append(TemporaryFolder(self.spark, _current_scratch(self.spark).path, "pass-"))
+        stored = _store(frame, self._folders[-1])
+        if len(self._folders) > 2:
+            self._folders.popleft().discard()
+        return stored
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a block."""

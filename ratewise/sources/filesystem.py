@@ -1,19 +1,52 @@
 """The few file operations that DataFrames lack, on whatever storage Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark's and Hadoop's own writers leave beside the data.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """Names of the direct subfolders of ``folder`` that contain a file called ``file_name``."""
-    system, pattern = _resolve(spark, f"{folder}/*/{file_name}")
-    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
+def _matching(spark: SparkSession, pattern: str):
+    """The JVM's array of the files and folders that match."""
+    system, location = _resolve(spark, pattern)
+    return system.globStatus(location) or []
+
+
+def entries_of_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
+    """``(subfolder, name)`` for the entries that match ``pattern`` in the direct subfolders of ``folder``."""
+    paths = (match.getPath() for match in _matching(spark, f"{folder}/*/{pattern}"))
+    return [(path.getParent().getName(), path.getName()) for path in paths]
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """``(path, length, modified)`` of the files that Spark passes over for a leading ``_`` or ``.`` in their path.
+
+    The other files are matched inside the JVM and never looked at one by one.
+    """
+    found, level = set(), folder
+    while _matching(spark, f"{level}/*"):
+        for match in _matching(spark, f"{level}/[_.]*"):
+            if not BOOKKEEPING.fullmatch(match.getPath().getName()):
+                files = _resolve(spark, folder)[0].listFiles(match.getPath(), True)
+                while files.hasNext():
+                    file = files.next()
+                    found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        level += "/*"
+    return sorted(found)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file; fails if the target exists."""
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -4,14 +4,15 @@ Every write goes to a new folder and counts once its marker file exists. Readers
 see half a write, a failed attempt needs no cleaning up, and nothing is ever deleted in place.
 """
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.runtime import literal_table
+from ratewise.runtime import estimated_bytes, literal_table, shuffle_partitions
 from ratewise.sources import filesystem
 
 COMMIT_MARKER = "_COMMITTED"
@@ -19,6 +20,8 @@ COMMIT_MARKER = "_COMMITTED"
 BEFORE_ALL_BATCHES = -(1 << 63)
 AFTER_ALL_BATCHES = 1 << 63
 
+PART_BYTES = 256 << 20
+
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The Parquet rows of any number of folders, including none."""
@@ -26,16 +29,28 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
 
 
 class Versions:
-    """The numbered folders under one path. Meant for one writer at a time."""
+    """The numbered folders under one path. Meant for one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A version may have a tag, which says what it was made from. With ``only_tags``, others are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, only_tags: Collection[str] | None = None):
         self.spark = spark
         self.path = path
+        self.only_tags = only_tags
+
+    def _finished(self) -> list[tuple[int, str, str]]:
+        names = [name for name, _ in filesystem.entries_of_subfolders(self.spark, self.path, COMMIT_MARKER)]
+        versions = sorted((int(name[1:].split("_")[0]), name.partition("@")[2], f"{self.path}/{name}") for name in names)
+        return [version for version in versions if self.only_tags is None or version[1] in ("", *self.only_tags)]
 
     def committed(self) -> dict[int, str]:
         """Folder per finished version, oldest first."""
-        names = filesystem.subfolders_holding(self.spark, self.path, COMMIT_MARKER)
-        return dict(sorted((int(name[1:].split("_")[0]), f"{self.path}/{name}") for name in names))
+        return {number: folder for number, _, folder in self._finished()}
+
+    def tagged(self) -> dict[str, str]:
+        """The newest finished folder per tag."""
+        return {tag: folder for _, tag, folder in self._finished()}
 
     def latest(self) -> str:
         committed = self.committed()
@@ -44,11 +59,11 @@ class Versions:
         return committed[max(committed)]
 
     @contextmanager
-    def new(self, number: int | None = None) -> Iterator[str]:
+    def new(self, number: int | None = None, tag: str = "") -> Iterator[str]:
         """Yield a fresh folder to write to, and commit it unless the block raises."""
         if number is None:
             number = max(self.committed(), default=-1) + 1
-        folder = f"{self.path}/v{number:06d}_{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/v{number:06d}_{uuid.uuid4().hex[:8]}" + (f"@{tag}" if tag else "")
         yield folder
         filesystem.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
 
@@ -76,16 +91,19 @@ class Table:
 class AppendTable:
     """A table that grows by numbered batches. Appending a batch again does nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, only_tags: Collection[str] | None = None):
         self.spark = spark
         self.schema = schema
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, only_tags)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, tag: str = "") -> None:
         if batch not in self.versions.committed():
-            with self.versions.new(batch) as folder:
+            with self.versions.new(batch, tag) as folder:
                 rows.write.parquet(folder)
 
+    def next_batch(self) -> int:
+        return max(self.versions.committed(), default=-1) + 1
+
     def read(self, after: int = BEFORE_ALL_BATCHES, through: int = AFTER_ALL_BATCHES) -> DataFrame:
         """The rows of all batches, or of those numbered in ``(after, through]``."""
         folders = [path for batch, path in self.versions.committed().items() if after < batch <= through]
@@ -95,49 +113,92 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key that takes upserts in batches of rising number.
 
-    A batch writes only its own rows, which override the base table when read. Every
-    ``compact_every`` batches they are folded into a new base, so that reads stay cheap.
+    A batch writes only its own rows, which override the base when read. The base is cut by a hash of
+    the key into parts of about ``part_bytes``. A lookup reads only the parts of its keys, and every
+    ``compact_every`` batches only the parts that have changed are written anew.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        part_bytes: int = PART_BYTES,
+        only_tags: Collection[str] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = keys
         self.compact_every = compact_every
-        self.base = Table(spark, f"{path}/base")
-        self.changes = AppendTable(spark, f"{path}/changes", f"{schema}, batch bigint")
+        self.part_bytes = part_bytes
+        self.base = Versions(spark, f"{path}/base", only_tags)
+        self.changes = AppendTable(spark, f"{path}/changes", f"{schema}, batch bigint", only_tags)
 
     def has_batch(self, batch: int) -> bool:
-        return any(done >= batch for done in self.changes.versions.committed())
+        return batch < self.next_batch()
 
     def next_batch(self) -> int:
-        return max(self.changes.versions.committed(), default=-1) + 1
+        return self.changes.next_batch()
 
     def seed(self, rows: DataFrame) -> None:
         """Set the content that the table has before any batch, unless it has been set."""
-        if not self.base.exists():
-            self.base.replace(rows, BEFORE_ALL_BATCHES)
+        if not self.base.committed():
+            # The estimate for rows that are not stored yet can be far too high.
+            n_parts = min(self._parts_for(rows), shuffle_partitions(self.spark))
+            self._write_parts(rows, n_parts, BEFORE_ALL_BATCHES, "")
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, tag: str = "") -> None:
         """Insert or replace ``rows``, which hold each key at most once. A replay does nothing."""
         if self.has_batch(batch):
             return
-        self.changes.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        self.changes.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch, tag)
         if len(self.changes.versions.committed()) % self.compact_every == 0:
-            self.base.replace(self.read(), batch)
+            n_parts, folders = self._layout()
+            needed = self._parts_for(self._pending(), read_folders(self.spark, list(folders.values()), self.schema))
+            if needed > 2 * n_parts:
+                self._write_parts(self.read(), needed, batch, tag)
+            else:
+                self._write_parts(self.read(near=self._pending()), n_parts, batch, tag)
 
     def upserted_by(self, batch: int) -> DataFrame:
         return self.changes.read(after=batch - 1, through=batch).drop("batch")
 
-    def read(self) -> DataFrame:
-        bases = self.base.versions.committed()
-        changes = self.changes.read(after=max(bases, default=BEFORE_ALL_BATCHES))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only those parts of it that the keys of ``near`` belong to."""
+        (n_parts, folders), changes = self._layout(), self._pending()
+        if near is not None and n_parts > 1:
+            wanted = [part for (part,) in near.select(self._part(n_parts)).distinct().collect()]
+            folders = {part: folders[part] for part in wanted if part in folders}
+            changes = changes.where(self._part(n_parts).isin(wanted))
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         newest = changes.withColumn("age", age).where("age = 1").drop("age", "batch")
-        if not bases:
-            return newest
-        base = self.spark.read.schema(self.schema).parquet(bases[max(bases)])
+        base = read_folders(self.spark, list(folders.values()), self.schema)
         overridden = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         return base.join(changes, overridden, "left_anti").unionByName(newest)
+
+    def _part(self, n_parts: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_parts))
+
+    def _parts_for(self, *tables: DataFrame) -> int:
+        return max(math.ceil(sum(map(estimated_bytes, tables)) / self.part_bytes), 1)
+
+    def _pending(self) -> DataFrame:
+        return self.changes.read(after=max(self.base.committed(), default=BEFORE_ALL_BATCHES))
+
+    def _layout(self) -> tuple[int, dict[int, str]]:
+        """The number of parts, which only ever grows, and the newest folder of each."""
+        versions = {folder: number for number, folder in self.base.committed().items()}
+        written = sorted(
+            (versions[folder], *map(int, name.removeprefix("part=").split("-of-")), f"{folder}/{name}")
+            for version, name in filesystem.entries_of_subfolders(self.spark, self.base.path, "part=*")
+            if (folder := f"{self.base.path}/{version}") in versions
+        )
+        n_parts = max((of for _, _, of, _ in written), default=1)
+        return n_parts, {part: folder for _, part, of, folder in written if of == n_parts}
+
+    def _write_parts(self, rows: DataFrame, n_parts: int, batch: int, tag: str) -> None:
+        placed = rows.withColumn("part", F.concat(self._part(n_parts).cast("string"), F.lit(f"-of-{n_parts}")))
+        with self.base.new(batch, tag) as folder:
+            (placed.hint("rebalance", "part") if n_parts > 1 else placed).write.partitionBy("part").parquet(folder)

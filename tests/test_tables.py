@@ -51,7 +51,22 @@ def test_upserts_override_by_key_before_and_after_compaction(spark, rows, tmp_pa
         table.upsert(rows((key, 99)), batch)
         expected[key] = batch
         assert_rows(table.read(), expected.items())
-    assert max(table.base.versions.committed()) == 2
+    assert max(table.base.committed()) == 2
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_part_of_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1, part_bytes=2_000)
+    expected = {f"key {n}": n for n in range(3_000)}
+    table.upsert(rows(*expected.items()), 0)
+    files = set(table.read().inputFiles())
+    assert len(files) > 10
+
+    batch = rows(("key 7", -1))
+    assert len(table.read(near=batch).inputFiles()) == 1
+    assert_rows(table.read(near=batch).where("key = 'key 7'"), [("key 7", 7)])
+    table.upsert(batch, 1)
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert_rows(table.read(), (expected | {"key 7": -1}).items())
 
 
 def test_a_resumed_stage_writes_only_what_is_missing(spark, rows, tmp_path):
@@ -98,6 +113,23 @@ def test_a_scope_removes_its_own_intermediate_tables_only(spark, rows):
     assert_rows(runtime.materialize(before), [("a", 1)])
 
 
+def test_an_iterative_fit_keeps_its_last_two_passes(spark, rows):
+    state = runtime.IterationState(spark)
+    files = [state.store(rows(("a", n))).inputFiles()[0] for n in range(4)]
+    assert [Path(urlparse(file).path).exists() for file in files] == [False, False, True, True]
+
+
+def test_a_stored_result_outlasts_its_intermediate_tables(spark, rows):
+    steps = []
+
+    def build():
+        steps.append(runtime.materialize(rows(("a", 1))))
+        return steps[0]
+
+    assert_rows(runtime.stored_result(spark, build), [("a", 1)])
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
