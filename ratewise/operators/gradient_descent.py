@@ -7,7 +7,7 @@ from ratewise.operators.effects import DEFAULT_PENALTY
 from ratewise.operators.joins import lookup
 from ratewise.operators.propagation import cached_edges
 from ratewise.operators.rating_matrix import RatingMatrix
-from ratewise.runtime import materialize, measured
+from ratewise.runtime import IterationState, materialize, measured
 
 STEPS_PER_STORED_STATE = 4
 
@@ -45,11 +45,11 @@ def descend(train: DataFrame, steps: int = 20, rate: float = 0.5, penalty: float
     user_step = _step_towards(matrix, "user_id", "item_id", rate, penalty)
     linear_map = materialize(item_step.unionByName(user_step))
 
-    effects = keys.selectExpr(*KEY, "0D AS effect")
+    effects, state = keys.selectExpr(*KEY, "0D AS effect"), IterationState(train.sparkSession)
     with cached_edges(linear_map, SOURCE_KEY, KEY, matrix.n_items + matrix.n_users) as edges:
         for step in range(1, steps + 1):
             arriving = edges.gather(effects.toDF(*SOURCE_KEY, "effect"))
             effects = arriving.agg(*named(effect="sum(weight * effect + constant)"))
             if step % STEPS_PER_STORED_STATE == 0 or step == steps:
-                effects = materialize(effects)
+                effects = state.store(effects)
     return effects.join(keys, list(KEY)).selectExpr("if(is_item, 'item', 'user') AS kind", "key_id", "n", "effect")

@@ -20,7 +20,7 @@ from ratewise.operators.effects import DEFAULT_PENALTY, GENRES, ITEM, USER
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.propagation import Edges
 from ratewise.operators.rating_matrix import RatingMatrix
-from ratewise.runtime import materialize, measured, union_all
+from ratewise.runtime import IterationState, materialize, measured, union_all
 
 
 class NotConvergedError(RuntimeError):
@@ -124,9 +124,7 @@ def _with_response(users: DataFrame, items: DataFrame, to_users: Edges, to_items
     pushed = _with_new_remainders(to_items, users.selectExpr("user_id", "direction AS b_u"), items, t="-sum(n * b_u)")
     offsets = _best_item_effects(pushed, penalty).selectExpr("item_id", "b_i + b_g AS offset")
     returned = to_users.gather(offsets).agg(*named(returned="sum(n * offset)"))
-    return materialize(
-        users.join(returned, "user_id").selectExpr(*users.columns, "direction + returned / scale AS response")
-    )
+    return users.join(returned, "user_id").selectExpr(*users.columns, "direction + returned / scale AS response")
 
 
 def _totals(table: DataFrame, *aggregates: str) -> Row:
@@ -167,7 +165,7 @@ def solve_jointly(
         users = materialize(_best_user_effects(to_users, without_users, penalty)).selectExpr(
             "user_id", "n", f"n + {penalty}D AS scale", "b_u AS move", "0D AS b_u", "0D AS direction"
         )
-        last_energy = math.inf
+        last_energy, state = math.inf, IterationState(train.sparkSession)
         for passes in range(1, max_passes + 1):
             energy, max_excess, largest_move = _totals(
                 users, "sum(scale * move * move)", f"sum(pow(scale * move, 2)) / {penalty}D", "max(abs(move))"
@@ -176,7 +174,7 @@ def solve_jointly(
                 solved = _best_item_effects(_with_new_remainders(to_items, users, items), penalty)
                 return JointFit(_effect_rows(solved, users), passes, objective, max_excess)
             users = users.withColumn("direction", F.expr(f"move + {energy / last_energy}D * direction"))
-            users = _with_response(users, items, to_users, to_items, penalty)
+            users = state.store(_with_response(users, items, to_users, to_items, penalty))
             step = energy / _totals(users, "sum(scale * direction * response)")[0]
             stepped = {"b_u": F.expr(f"b_u + {step}D * direction"), "move": F.expr(f"move - {step}D * response")}
             users = users.withColumns(stepped).drop("response")
