@@ -33,3 +33,7 @@ def received_seconds() -> Column:
 
 def received_month() -> Column:
     return F.trunc(utc_date(received_seconds()), "month")
+
+
+def received_week() -> Column:
+    return utc_monday(received_seconds())

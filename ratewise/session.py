@@ -14,11 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every event id, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

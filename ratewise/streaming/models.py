@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
+from ratewise.functions.dates import received_week
 from ratewise.functions.numeric import snap_to_zero
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import prediction_error
@@ -11,27 +12,42 @@ from ratewise.operators import merging
 from ratewise.operators.effects import DEFAULT_PENALTY, ITEM, USER, EffectModel, fit_effects
 from ratewise.operators.factors import FactorModel, fit_factors, gradient_step
 from ratewise.operators.joins import lookup
-from ratewise.runtime import literal_table, materialize
-from ratewise.sources.catalog import Catalog
+from ratewise.runtime import materialize, scratch_scope
+from ratewise.sources.catalog import SCHEMAS, Catalog
 from ratewise.sources.output import Output
-from ratewise.sources.tables import KeyedTable
+from ratewise.sources.periods import periods_of
+from ratewise.sources.tables import AppendTable, KeyedTable
 from ratewise.streaming.runner import catch_up, usable_events
 
-ITEM_EFFECT_SCHEMA = "item_id bigint, n bigint, total double, b_i double"
+ITEM_SUM_SCHEMA = "item_id bigint, n bigint, total double"
 USER_EFFECT_SCHEMA = "user_id bigint, n_stored bigint, n_new bigint, b_u double"
 
 
-def _adjusted_item_effects(effects: DataFrame, changes: DataFrame) -> DataFrame:
-    """Swap each changed pair's previous rating for its new one in the item sums, and derive the effects again."""
+def _adjusted_item_sums(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """The sums of the items in ``changes``, with each changed pair's previous rating swapped for its new one."""
     differences = changes.selectExpr(
         "item_id",
         "bigint(rating IS NOT NULL) - bigint(previous_rating IS NOT NULL) AS n",
         "coalesce(rating, 0) - coalesce(previous_rating, 0) AS total",
     )
-    per_item = effects.drop("b_i").unionByName(differences).groupBy("item_id")
-    sums = materialize(per_item.agg(*named(n="sum(n)", total="sum(total)")).where("n > 0"))
+    touched = sums.join(changes.select("item_id").distinct(), "item_id", "left_semi")
+    return touched.unionByName(differences).groupBy("item_id").agg(*named(n="sum(n)", total="sum(total)"))
+
+
+def _item_sums(output: Output) -> KeyedTable:
+    return KeyedTable(output.spark, output.path("live_item_effects"), ITEM_SUM_SCHEMA, ["item_id"])
+
+
+def live_item_effects(output: Output) -> DataFrame:
+    """``(item_id, n, b_i)`` as of the last batch of ``stream_item_effects``, also while that runs.
+
+    Every event moves the mean, and with it all effects. They are therefore stored as sums, of which a
+    batch rewrites only its own items, and the mean is applied here.
+    """
+    sums = materialize(_item_sums(output).read().where("n > 0"))
     mu = sums.selectExpr("sum(total) / sum(n)").scalar()
-    return sums.withColumn("b_i", (F.col("total") - F.col("n") * mu) / (F.col("n") + DEFAULT_PENALTY))
+    effects = sums.withColumn("b_i", (F.col("total") - F.col("n") * mu) / (F.col("n") + DEFAULT_PENALTY))
+    return effects.select("item_id", "n", snap_to_zero("b_i"))
 
 
 def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,18 +58,15 @@ def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = Output(spark, output_dir)
     standing = KeyedTable(spark, output.path("standing_ratings"), merging.STANDING_SCHEMA, PAIR)
-    effects = output.table("live_item_effects")
-    if not effects.exists():
-        effects.replace(literal_table(spark, [], ITEM_EFFECT_SCHEMA), version=-1)
+    sums = _item_sums(output)
 
     def store(events: DataFrame, number: int) -> None:
-        standing.upsert(merging.winning_events(standing.read(), events), number)
-        if number not in effects.versions.committed():
-            adjusted = _adjusted_item_effects(effects.read(ITEM_EFFECT_SCHEMA), standing.upserted_by(number))
-            effects.replace(adjusted, number)
+        standing.upsert(merging.winning_events(standing.read(near=events), events), number)
+        changes = standing.upserted_by(number)
+        sums.upsert(_adjusted_item_sums(sums.read(near=changes), changes), number)
 
     catch_up(Catalog(spark, data_dir).stream("rating_feed"), store, output, "live_item_effects")
-    return effects.read(ITEM_EFFECT_SCHEMA).select("item_id", "n", snap_to_zero("b_i"))
+    return live_item_effects(output)
 
 
 def _folded_in(new_sums: DataFrame, model: EffectModel) -> DataFrame:
@@ -92,18 +105,25 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_factor_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Let a factor model follow the feed, by one gradient step per micro-batch.
+    """Let a factor model follow the feed, by one gradient step per UTC week of ``received_at``.
 
-    The factors start from a fit to the history. Users and items share one table, so that a batch moves
-    both or neither. The result is that table: ``(kind, key_id, n, bias, f1, ...)``.
+    The factors start from a fit to the history. Users and items share one table, so that a step moves
+    both or neither. The result is that table: ``(kind, key_id, n, bias, f1, ...)``. It depends on the
+    events alone, not on how they were delivered: when a week gains events, the steps are redone from there.
     """
     catalog, output = Catalog(spark, data_dir), Output(spark, output_dir, resume=True)
     start = output.stage_model("starting_factors", FactorModel, lambda: fit_factors(catalog.usable_ratings()))
-    table = KeyedTable(spark, output.path("live_factors"), start.as_rows().schema.toDDL(), ["kind", "key_id"])
-    table.seed(start.as_rows())
+    landed = AppendTable(spark, output.path("factor_events"), SCHEMAS["rating_feed"])
+    catch_up(usable_events(catalog), landed.append, output, "factor_events")
 
-    def store(events: DataFrame, number: int) -> None:
-        table.upsert(gradient_step(start.with_rows(table.read()), events).as_rows(), number)
-
-    catch_up(usable_events(catalog), store, output, "live_factors")
+    weeks = periods_of(landed.read(), received_week())
+    schema, still_valid = start.as_rows().schema.toDDL(), {week.history for week in weeks}
+    table = KeyedTable(spark, output.path("live_factors"), schema, ["kind", "key_id"], only_tags=still_valid)
+    table.seed(start.as_rows())
+    for step in range(table.next_batch(), len(weeks)):
+        events = weeks[step].events
+        keys = events.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, key_id)")
+        with scratch_scope(spark):
+            moved = gradient_step(start.with_rows(table.read(near=keys)), events)
+            table.upsert(moved.as_rows(), step, weeks[step].history)
     return table.read()

@@ -1,14 +1,25 @@
 """Running a stream into tables exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from ratewise.functions.ratings import is_usable
-from ratewise.runtime import materialize, scratch_scope
+from ratewise.runtime import materialize, scratch_scope, session_settings
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
 
+# Streams remember every event id, which belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 def usable_events(catalog: Catalog) -> DataFrame:
     """The stream of usable feed events, each event once.
@@ -25,19 +36,23 @@ def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], None], output:
     After a failure Spark replays the open batch under its old number. ``store`` must then change
     nothing that it already wrote, which the tables of ``sources.tables`` see to. The batch is
     computed once beforehand, because its state must advance even when there is nothing to write.
+    ``STATE_SETTINGS`` apply in any session that has not chosen otherwise.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         with scratch_scope(output.spark):
             store(materialize(batch), number)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(process)
         .option("checkpointLocation", output.path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    with _starting:
+        unset = {name: value for name, value in STATE_SETTINGS.items() if output.spark.conf.get(name, None) is None}
+        with session_settings(output.spark, unset):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -3,15 +3,17 @@
 import numpy as np
 import pytest
 
+from ratewise.functions.ratings import is_usable
 from ratewise.operators.cold_start import effects_from_metadata
-from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors, gradient_step
+from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors, gradient_step, has_converged
 from ratewise.plans import analysis_sql, learning, recommendations_sql
 from ratewise.plans.common_sql import IS_USABLE, SCORED_KNOWN, USABLE
 from ratewise.runtime import literal_table, map_concurrently
 from ratewise.sources.catalog import MOVIE_SCHEMA, Catalog
 from ratewise.sources.output import Output
 from ratewise.streaming.models import stream_factor_updates
-from tests.support import assert_rows, query
+from tests.datasets import write_catalog
+from tests.support import assert_rows, connect, query
 
 
 def error(rows, prediction):
@@ -44,9 +46,43 @@ def test_item_parameters_solve_their_ridge_regression(catalogs):
         raters, weight = users.loc[rated.user_id], np.sqrt(rated.n.to_numpy())
         x = np.c_[np.ones(len(rated)), raters[["f1", "f2"]]]
         y = rated.rating.to_numpy() - model.mu - raters.bias.to_numpy()
-        penalties = settings.penalty + settings.penalty_per_rating * weight.sum() * np.array([0, 1, 1])
-        coefficients = np.linalg.solve(x.T * weight @ x + np.diag(penalties), x.T * weight @ y)
-        assert list(items.loc[item_id]) == pytest.approx([len(rated), *coefficients])
+        gram = x.T * weight @ x + np.diag(settings.penalty + weight @ raters.doubt * np.array([0, 1, 1]))
+        coefficients, doubt = np.linalg.solve(gram, x.T * weight @ y), np.mean(settings.noise / gram.diagonal()[1:])
+        assert list(items.loc[item_id]) == pytest.approx([len(rated), *coefficients, doubt])
+
+
+def test_a_fit_ends_only_when_its_gains_are_small_and_falling():
+    slow_start, falling_fast, settled = [1000, 999, 997], [1000, 900, 850], [850, 840, 838]
+    assert [has_converged(losses, 0.01) for losses in (slow_start, falling_fast, settled)] == [False, False, True]
+
+
+def test_factors_keep_their_gain_when_one_user_movie_and_pair_hold_three_quarters(spark, data_dir, tmp_path):
+    moved = f"""
+        WITH {USABLE}, dealt AS (SELECT *, hash(user_id, item_id, ts) % 4 AS quarter FROM usable)
+        SELECT if(quarter % 2 = 1, mode(user_id) OVER (), user_id), if(quarter > 1, mode(item_id) OVER (), item_id),
+            rating, ts
+        FROM dealt"""
+    with connect(data_dir) as database:
+        tables = {name: database.table(name).fetchall() for name in ("movies", "probe_ratings")}
+        ratings = database.sql(moved).fetchall()
+    assert len(ratings) >= 50_000
+    rows = learning.blended_predict(spark, write_catalog(tmp_path, ratings=ratings, **tables)).toPandas()
+    assert error(rows, rows.pred_factor) <= 0.97 * error(rows, rows.pred_effects)
+    assert error(rows, rows.pred) <= 1.01 * error(rows, rows.pred_factor)
+
+
+def test_following_the_feed_lowers_the_error_on_later_events(spark, data_dir, tmp_path):
+    with connect(data_dir) as database:
+        ratings = database.table("ratings").fetchall()
+    feed = Catalog(spark, data_dir).table("rating_feed")
+    is_early = "received_at < timestamp '2024-02-12 00:00:00Z'"
+    early = zip(*(column.to_pylist() for column in feed.where(is_early).toArrow().columns))
+    output = Output(spark, str(tmp_path / "out"))
+    rows = stream_factor_updates(spark, write_catalog(tmp_path, ratings=ratings, rating_feed=list(early)), output.folder)
+    frozen = FactorModel.load(spark, output.versions("starting_factors").latest())
+    later = feed.where(f"NOT {is_early}").where(is_usable())
+    before, after = (model.transform(later).toPandas() for model in (frozen, frozen.with_rows(rows)))
+    assert error(after, after.pred) < error(before, before.pred)
 
 
 def test_a_burst_of_ratings_moves_the_prediction_without_overshooting(spark):
