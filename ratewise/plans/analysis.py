@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.functions.statistics import meets_target
 from ratewise.operators import selection
 from ratewise.operators.charts import extreme_items
@@ -13,8 +14,8 @@ from ratewise.plans.ingest import archive_tables
 from ratewise.plans.preparation import split_tables
 from ratewise.plans.profile import profile_tables
 from ratewise.runtime import run_concurrently, union_all
-from ratewise.sources.archives import read_archive_folder
 from ratewise.sources.catalog import Catalog
+from ratewise.sources.folders import list_files
 from ratewise.sources.output import Output, Tables
 from ratewise.sources.reports import same_rows
 
@@ -61,8 +62,8 @@ class Analysis:
 
 
 def _claim_for_archives(output: Output, archive_dir: str) -> None:
-    """Note which archives the output folder is for, so that it is never resumed on others."""
-    present = read_archive_folder(output.spark, archive_dir).select("source")
+    """Note the name, length and time of each archive, so that the output folder is never resumed on others."""
+    present = list_files(output.spark, archive_dir)
     if not output.table("archives").exists():
         output.publish("archives", present)
     elif not same_rows(present, output.read("archives")):
@@ -80,7 +81,7 @@ def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: st
     if output_dir:
         _claim_for_archives(output, archive_dir)
     ingested = archive_tables(spark, archive_dir, output)
-    tables = split_tables(ingested["facts"], output)
+    tables = split_tables(ingested["facts"].select(*RATING_COLUMNS), ingested["movies"], output)
     marked_dev = mark_held(tables["train"], tables["test"].unionByName(tables["dropped"]))
     analysis = Analysis(Splits(marked_dev, tables["validation"]), ingested["movies"], output)
 

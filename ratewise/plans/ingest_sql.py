@@ -27,7 +27,8 @@ FROM (SELECT line_id, string_split(line, '::') AS f FROM {lines})"""
 
 
 def _physical_lines(table: str) -> str:
-    return rf"(SELECT line_id, unnest(regexp_split_to_array(line, '\r\n|\r|\n')) AS line FROM {table})"
+    lines = r"unnest(regexp_split_to_array(line, '\r\n|\r|\n'))"
+    return f"(SELECT line_id, ltrim({lines}, chr(65279)) AS line FROM {table})"
 
 
 PARSED_RATING_LINES = f"""

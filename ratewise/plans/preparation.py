@@ -1,5 +1,7 @@
 """Getting ratings ready for modelling: checking, enriching and splitting them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ratewise.operators.splitting import (
     split_ratings,
     stratified_sample,
 )
-from ratewise.runtime import spread
+from ratewise.runtime import materialize, spread
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
 
@@ -27,14 +29,15 @@ def unusable_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_usable()).withColumn("reason", failed_check())
 
 
-def split_tables(facts: DataFrame, output: Output) -> Tables:
-    """Write the ``SPLIT_TABLES`` of the usable facts, and a quarantine of the others."""
+def split_tables(ratings: DataFrame, movies: DataFrame, output: Output) -> Tables:
+    """Write the ``SPLIT_TABLES`` of the usable ratings, and a quarantine of the others, with titles and genres."""
 
     def build() -> Tables:
-        splits = split_ratings(facts.where(is_usable()))
+        splits = split_ratings(ratings.where(is_usable()))
         tuning = Holdout.of(splits.marked_dev)
-        parts = (splits.dev, splits.validation, tuning.kept, tuning.warm, tuning.cold)
-        return dict(zip(SPLIT_TABLES, parts)) | {UNUSABLE_RATINGS: unusable_rows(facts)}
+        tuning = replace(tuning, held=materialize(tuning.held))
+        parts = (splits.dev, splits.validation, tuning.kept, tuning.warm, tuning.cold, unusable_rows(ratings))
+        return {name: enrich(part, movies) for name, part in zip([*SPLIT_TABLES, UNUSABLE_RATINGS], parts)}
 
     return output.stage([*SPLIT_TABLES, UNUSABLE_RATINGS], build)
 
@@ -46,7 +49,7 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     for a test row whose user or movie is not in train. Other rows are quarantined.
     """
     catalog = Catalog(spark, data_dir)
-    tables = split_tables(enrich(spread(catalog.table("ratings")), catalog.movies()), Output(spark, output_dir))
+    tables = split_tables(catalog.table("ratings"), catalog.movies(), Output(spark, output_dir))
     return labelled(**{name: tables[name] for name in SPLIT_TABLES if name != "dev"})
 
 

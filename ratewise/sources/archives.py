@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.kernels.unzip import inflate
-from ratewise.runtime import literal_table, materialize
+from ratewise.runtime import materialize
+from ratewise.sources.folders import list_files, scan_folder
 
 RATING_MEMBER = "ratings.dat"
 MOVIE_MEMBER = "movies.dat"
@@ -14,13 +15,8 @@ MOVIE_MEMBER = "movies.dat"
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, content)`` for every file under a folder. Spark limits a file to 2 GiB."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    read = files.select(F.col("_metadata.file_path").alias("source"), "content")
-    # Spark's scan passes over files of no bytes, but an empty delivery has to be reported too.
-    listed = literal_table(spark, zip(files.inputFiles()), "uri string")
-    sources = listed.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("source"))
-    empty = sources.join(read.select("source"), "source", "left_anti")
-    return read.unionByName(empty.withColumn("content", F.lit(b"")))
+    read = scan_folder(spark, folder, lambda: spark.read.format("binaryFile")).select("source", "content")
+    return read.union(list_files(spark, folder).where("length = 0").select("source", F.lit(b"")))
 
 
 @dataclass(frozen=True)

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.functions.text import parse_decimal, parse_integer, split_fixed
+from ratewise.sources.folders import scan_folder
 
 DELIMITER = "::"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(source, line)`` for every line of the text files in a folder. LF, CR and CRLF end a line."""
-    text = spark.read.schema("line string").option("recursiveFileLookup", True).text(folder)
-    return text.select(F.col("_metadata.file_path").alias("source"), "line")
+    """``(source, line)`` for every line of the text files in a folder. LF, CR and CRLF end a line.
+
+    Byte order marks are dropped at the start of any line, not just the first, where Spark drops one anyway.
+    """
+    lines = scan_folder(spark, folder, lambda: spark.read.format("text").schema("line string"))
+    unmarked = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
+    return lines.withColumn("line", F.coalesce(unmarked, "line"))
 
 
 def _delimiters() -> Column:

@@ -100,6 +100,22 @@ def test_text_folders_are_loaded_with_every_line_accounted_for(catalogs, tmp_pat
     assert output.read("movies").count() + unused == len(texts["movie_lines"].splitlines())
 
 
+def test_archives_are_loaded_whatever_their_names_begin_with(spark, tmp_path):
+    names = ("a.zip", "_b.zip", "deep/.c 1%.zip", "_folder/d.zip")
+    files = {name: zipped({"ratings.dat": f"{user}::1::4::5"}) for user, name in enumerate(names)}
+    archive_dir = deliver(tmp_path / "in", files | {"_cut.zip": GOOD[:-30], "_empty.zip": b"", "_SUCCESS": b""})
+    output = Output(spark, str(tmp_path / "out"))
+    assert_rows(ingest.ingest_archive_folder(spark, archive_dir, output.folder).select("user_id"), zip(range(4)))
+    broken = output.read("quarantine/archives").where("reason = 'broken_archive'")
+    assert_rows(broken.selectExpr("substring_index(source, '/', -1)"), [("_cut.zip",), ("_empty.zip",)])
+
+
+def test_a_byte_order_mark_means_the_same_on_every_line(spark, tmp_path):
+    rating_dir = deliver(tmp_path / "ratings", {"a.dat": "\ufeff1::2::3::4\n".encode() * 2, "_b.dat": b"5::2::3::4"})
+    facts = ingest.ingest_text_folders(spark, rating_dir, deliver(tmp_path / "movies", {"a.dat": b"2::T::G"}))
+    assert_rows(facts, [(user, 2, 3.0, 4, "T", "G") for user in (1, 1, 5)])
+
+
 def test_converted_files_stay_apart_and_in_order(spark, tmp_path):
     lines = [(n, f"file-{n % 2}.dat", f"{n}:::x" if n % 5 else "") for n in range(200)]
     output = Output(spark, str(tmp_path / "out"))

@@ -2,16 +2,17 @@
 
 import os
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from ratewise.plans import analysis, analysis_sql, maintenance, maintenance_sql
-from ratewise.sources import filesystem
+from ratewise.sources import catalog, filesystem
 from ratewise.sources.output import Output
 from ratewise.sources.tables import COMMIT_MARKER
 from ratewise.streaming import landing, models, monitoring, results_sql
-from tests.datasets import hostile_tables, write_catalog, write_table, zipped
+from tests.datasets import NEW_YEAR, hostile_tables, write_catalog, write_table, zipped
 from tests.support import assert_matches_sql, assert_rows
 
 TABLES = hostile_tables()
@@ -77,12 +78,20 @@ def test_every_line_lands_in_exactly_one_table(spark, tmp_path):
     assert_rows(spark.read.schema("line_id bigint").parquet(*folders), [row[:1] for row in TABLES["rating_lines"]])
 
 
-def test_a_replayed_batch_moves_the_factors_only_once(spark, tmp_path):
-    job = models.stream_factor_updates
-    unbroken = run_in_two_deliveries(spark, job, "rating_feed", tmp_path / "unbroken")
-    replayed = run_in_two_deliveries(
-        spark, job, "rating_feed", tmp_path / "replayed", stopped("/v000001_", after_commit=True)
-    )
+def test_the_factors_do_not_depend_on_batches_deliveries_or_outages(spark, tmp_path, monkeypatch):
+    job, feed = models.stream_factor_updates, [event for event in TABLES["rating_feed"] if 0 < event[0] <= 120]
+    unbroken = job(spark, write_catalog(tmp_path / "whole", **TABLES | {"rating_feed": feed}))
+
+    monkeypatch.setitem(catalog.STREAM_OPTIONS, "maxBytesPerTrigger", 1)
+    prompt = [event for event in feed if not 40 < event[0] < 50]
+    data_dir, output_dir = write_catalog(tmp_path / "in", **TABLES | {"rating_feed": prompt}), str(tmp_path / "out")
+    with stopped("factor_events/v000001_", after_commit=True):
+        job(spark, data_dir, output_dir)
+    job(spark, data_dir, output_dir)
+    write_table(Path(data_dir, "rating_feed.parquet", "later.parquet"), "rating_feed", feed)
+    with stopped("changes/v000002_"):
+        job(spark, data_dir, output_dir)
+    replayed = job(spark, data_dir, output_dir)
     assert_rows(replayed, unbroken.collect())
     new_users = {row[1] for row in TABLES["rating_feed"]} - {row[0] for row in TABLES["ratings"]}
     assert new_users & {row.key_id for row in replayed.where("kind = 'user' AND f1 != 0").collect()}
@@ -100,6 +109,44 @@ def test_a_stopped_merge_goes_on_at_the_open_month(spark, catalogs, tmp_path):
         assert len(commits(tmp_path)) == 5
 
 
+def test_a_stream_keeps_its_state_off_the_heap_in_any_session(spark, catalogs, tmp_path):
+    session = spark.newSession()
+    landing.stream_enrich_feed(session, catalogs["hostile"].folder, str(tmp_path))
+    assert list(tmp_path.rglob("*.changelog"))
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize(
+    "job, statement, stop_at",
+    [
+        (maintenance.upsert_ratings, maintenance_sql.CURRENT_RATINGS, "/changes/"),
+        (maintenance.refresh_model_monthly, maintenance_sql.MONTHLY_MODELS, "appended_ratings"),
+    ],
+    ids=["ratings", "models"],
+)
+def test_a_january_file_that_lands_after_march_counts(spark, job, statement, stop_at, tmp_path):
+    prompt, late = ([event for event in TABLES["rating_feed"] if (20 < event[0] < 70) == side] for side in (False, True))
+    withdrawal = (900, 3, 5, None, 1_700_000_000, NEW_YEAR + timedelta(days=2))
+    at_the_newest_time = (901, 500, 5, 1.0, 1_700_000_000, max(event[-1] for event in prompt))
+    data_dir, output_dir = write_catalog(tmp_path / "in", **TABLES | {"rating_feed": prompt}), str(tmp_path / "out")
+    job(spark, data_dir, output_dir)
+    landed = [*late, withdrawal, at_the_newest_time]
+    write_table(Path(data_dir, "rating_feed.parquet", "later.parquet"), "rating_feed", landed)
+    with stopped(stop_at, after_commit=True):
+        job(spark, data_dir, output_dir)
+    assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
+
+
+def test_a_movie_status_compares_with_the_original_list_after_any_delivery(spark, tmp_path):
+    first = [(1, 1, "Changed", None, NEW_YEAR), (2, 2, "New", None, NEW_YEAR)]
+    second = [(3, 1, "Original", None, NEW_YEAR), (4, 2, None, "Farce", NEW_YEAR)]
+    data_dir = write_catalog(tmp_path / "in", movies=[(1, "Original", "Drama")], movie_edits=first)
+    maintenance.upsert_movies(spark, data_dir, str(tmp_path / "out"))
+    write_table(Path(data_dir, "movie_edits.parquet", "later.parquet"), "movie_edits", second)
+    expected = [(1, "Original", "Drama", "unchanged"), (2, "New", "Farce", "inserted")]
+    assert_rows(maintenance.upsert_movies(spark, data_dir, str(tmp_path / "out")), expected)
+
+
 def test_merging_the_same_movie_edits_again_changes_nothing(spark, catalogs, tmp_path):
     data_dir = catalogs["hostile"].folder
     for _ in range(2):
@@ -143,6 +190,7 @@ def test_the_whole_analysis_resumes_without_redoing_finished_stages(spark, tmp_p
     written = {marker.parts[-3] for marker in finished}
     assert {"facts", "dev", "validation", "train", "test", "preview", "best_items", "final_model"} <= written
 
-    (archive_dir / "new.zip").write_bytes(zipped({"ratings.dat": "1::1::1::1"}))
-    with pytest.raises(ValueError, match="other archives"):
-        analysis.analyse_archive_folder(spark, str(archive_dir), output.folder)
+    for replaced_or_added in ("0.zip", "new.zip"):
+        (archive_dir / replaced_or_added).write_bytes(zipped({"ratings.dat": "1::1::1::1"}))
+        with pytest.raises(ValueError, match="other archives"):
+            analysis.analyse_archive_folder(spark, str(archive_dir), output.folder)
