@@ -11,12 +11,9 @@ Order = Sequence[Column | str]
 
 
 def first_rows(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows, numbered from 1.
-
-    Spark keeps ``k`` rows per partition and merges these into one sorted partition, in which row
-    ids count from zero.
-    """
-    return rows.orderBy(*order).limit(k).withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
+    """The first ``k`` rows, numbered from 1. Spark keeps ``k`` per partition, so only ``k`` reach the window."""
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return rows.orderBy(*order).limit(k).withColumn(name, rank)
 
 
 def first_rows_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:

@@ -12,8 +12,8 @@ from ratewise.functions.ratings import PAIR
 from ratewise.operators.sketches import heavy_values
 from ratewise.runtime import fits_broadcast, partitions_for, shuffle_partitions
 
-# Keys below this share of the rows are left to Spark's adaptive execution, so at most 4,000 are hot.
-SMALLEST_HOT_SHARE = 0.0005
+# Half of one of 50,000 partitions, which is as fine as Spark's largest frequent-items sketch resolves.
+SMALLEST_HOT_SHARE = 0.00001
 
 # Parts are much smaller than a partition, so that it matters little when several hash to the same one.
 PARTS_PER_PARTITION = 16

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.joins import Side, lookup, lookup_all
 from ratewise.operators.profiling import activity
-from ratewise.operators.ranking import first_rows_per_group, number_rows
+from ratewise.operators.ranking import first_rows, first_rows_per_group, number_rows
 from ratewise.operators.skew import Salting
-from ratewise.runtime import literal_table
-from tests.support import assert_rows, plan_of
+from ratewise.runtime import literal_table, materialize
+from tests.support import assert_rows, checked_writes, plan_of
 
 ROWS = 12_000
 
@@ -74,3 +74,22 @@ def test_groups_are_cut_down_before_the_shuffle(spark):
     top = first_rows_per_group(spark.range(ROWS).selectExpr("id % 2 AS half", "id"), "half", ["id"], 2)
     assert "Partial" in plan_of(top)
     assert_rows(top, [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)])
+
+
+def test_first_rows_are_numbered_when_the_limit_is_optimized_away(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_rows(first_rows(session.range(0, 8, 1, 4), ["id"], 10), zip(range(8), range(1, 9)))
+    assert "TakeOrderedAndProject" in plan_of(first_rows(session.range(ROWS), [F.desc("id")], 10))
+
+
+def test_a_key_is_hot_by_the_number_of_partitions(large_scale):
+    session = large_scale.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    counts = literal_table(session, [(0, 100_000), (1, 10), (2, 1)], "id bigint, n bigint")
+    assert len(Salting.measure(session.range(10**12), ["id"], counts).hot) == 2
+
+
+def test_the_plan_check_sees_intermediate_tables(large_scale):
+    with checked_writes(large_scale), pytest.raises(AssertionError):
+        materialize(large_scale.range(3).crossJoin(names(large_scale)))
