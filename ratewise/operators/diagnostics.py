@@ -1,13 +1,19 @@
 """What a fitted effect model says about the ratings: how much keys really differ, and what drifts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.dates import DAY_SECONDS, is_plausible_time
+from ratewise.functions.numeric import NOISE
+from ratewise.functions.statistics import RELATIVE_ROUNDING_ERROR
 from ratewise.operators.effects import EffectModel
 from ratewise.runtime import literal_table, union_all
 
 YEAR_SECONDS = 365.25 * DAY_SECONDS
+
+# Student's two-sided 5% points for one to five degrees of freedom.
+CRITICAL_T = (12.706, 4.303, 3.182, 2.776, 2.571)
+
 VARIANCE_SCHEMA = "effect string, n_keys bigint, within_variance double, between_variance double"
 
 
@@ -43,21 +49,31 @@ def variance_components(model: EffectModel, train: DataFrame) -> DataFrame:
     return variances.withColumn("lam", F.try_divide("within_variance", "between_variance"))
 
 
-def item_trends(scored: DataFrame, min_ratings: int = 30) -> DataFrame:
-    """``(item_id, n, stars_per_year, se, is_clear)``: the slope over time of each item's prediction errors."""
+def _critical_t(freedom: Column) -> Column:
+    """Student's two-sided 5% point; beyond the table, by its expansion around the normal one."""
+    tabled = F.try_element_at(F.lit(list(CRITICAL_T)), F.least(freedom, F.lit(len(CRITICAL_T) + 1)).cast("int"))
+    return F.coalesce(tabled, 1.95996 + 2.37227 / freedom + 2.8225 / freedom**2 + 2.55585 / freedom**3)
+
+
+def item_trends(scored: DataFrame) -> DataFrame:
+    """``(item_id, n, stars_per_year, se, is_clear)``: the slope over time of each item's prediction errors.
+
+    Every item is listed whose slope and standard error exist: three dated ratings, at two times or more.
+    """
     points = scored.where(is_plausible_time(F.col("ts"))).selectExpr(
         "item_id", "rating - pred AS error", f"ts / {YEAR_SECONDS}D AS year"
     )
     moments = [f"regr_{name}(error, year) AS {name}" for name in ("sxx", "sxy", "syy")]
+    residual = "syy - sxy * sxy / sxx"
     return (
         points.groupBy("item_id")
-        .agg(F.count("*").alias("n"), *map(F.expr, moments))
-        .where(f"n >= {min_ratings} AND sxx > 0")
+        .agg(F.count("*").alias("n"), *map(F.expr, moments), F.expr("min(year) < max(year) AS is_spread"))
+        .where("n > 2 AND is_spread")
         .selectExpr(
             "item_id",
             "n",
             "sxy / sxx AS stars_per_year",
-            "sqrt(try_divide(greatest(syy - sxy * sxy / sxx, 0), (n - 2) * sxx)) AS se",
+            f"sqrt(if({residual} > {RELATIVE_ROUNDING_ERROR}D * syy, {residual}, 0) / ((n - 2) * sxx)) AS se",
         )
-        .selectExpr("*", "abs(stars_per_year) > 2 * se AS is_clear")
+        .withColumn("is_clear", F.abs("stars_per_year") > _critical_t(F.col("n") - 2) * F.col("se") + NOISE)
     )

@@ -1,7 +1,7 @@
 """Experiments that fit the effect model many times over: per seed, year, training share or order.
 
-Where the fits differ only in their rows, they share their passes: each row is repeated for the runs
-that it belongs to, and the run becomes part of every key.
+Where the fits differ only in their rows, they share their passes. For a fixed few runs, each row is
+repeated for those that it belongs to, and the run becomes part of every key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,22 @@ from ratewise.functions import named
 from ratewise.functions.dates import is_plausible_time, utc_date
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import rmse
-from ratewise.operators.effects import DEFAULT_PENALTY, EffectModel, Term, fit_effects, is_known, separately_per
+from ratewise.operators.effects import (
+    DEFAULT_PENALTY,
+    GENRES,
+    ITEM,
+    STANDARD_TERMS,
+    EffectModel,
+    Term,
+    fit_effects,
+    is_known,
+    separately_per,
+)
+from ratewise.operators.joins import lookup_all
 from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
-from ratewise.runtime import literal_table, map_concurrently, spread, union_all
+from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
+
+BACKTEST_SCHEMA = "rating_year int, n_fit bigint, n_scored bigint, n_cold bigint, rmse double"
 
 
 def _fit_per_run(run: str, train: DataFrame, movies: DataFrame, penalty: float) -> tuple[EffectModel, DataFrame]:
@@ -53,18 +66,44 @@ def repeated_holdout(
     )
 
 
+def _effects_by_year(rows: DataFrame, term: Term, means: Mapping[int, float], penalty: float) -> DataFrame:
+    """Per key an array of effects, one for each year of ``means``; null where the key has no earlier row."""
+    fitted = [earlier.name for earlier in STANDARD_TERMS if earlier.name in rows.columns]
+
+    def effect(slot: int, year: int, mu: float) -> str:
+        residual = " - ".join(["rating", f"{mu}D", *(f"{name}[{slot}]" for name in fitted)])
+        return f"sum({residual}) FILTER (WHERE rating_year < {year}) / (count_if(rating_year < {year}) + {penalty}D)"
+
+    slots = ", ".join(effect(slot, *entry) for slot, entry in enumerate(means.items()))
+    return materialize(rows.groupBy(*term.keys).agg(F.expr(f"array({slots})").alias(term.name)))
+
+
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-    """Score the ratings of each ``rating_year`` with a model of all earlier years."""
+    """Score the ratings of each ``rating_year`` with a model of all earlier years.
+
+    The models are slots of arrays, so a rating is read once per effect however many years follow it.
+    """
     year = F.year(utc_date(F.col("ts"))).alias("rating_year")
-    dated = ratings.where(is_plausible_time(F.col("ts"))).select(*PAIR, "rating", year)
-    years = sorted(row.rating_year for row in dated.select("rating_year").distinct().collect())[1:]
-    history = (
-        spread(dated)
-        .withColumnRenamed("rating_year", "own_year")
-        .withColumn("rating_year", F.explode(F.lit(years).cast("array<int>")))
-        .where("own_year < rating_year")
-    )
-    return _errors_per_run("rating_year", history, dated.where(F.col("rating_year").isin(years)), movies, penalty)
+    dated = spread(ratings.where(is_plausible_time(F.col("ts"))).select(*PAIR, "rating", year))
+    means, sizes, n_fit, total = {}, [], 0, 0.0
+    for rating_year, n, stars in sorted(dated.groupBy("rating_year").agg(F.count("*"), F.sum("rating")).collect()):
+        if n_fit:
+            means[rating_year] = total / n_fit
+            sizes.append((rating_year, n_fit, len(sizes), total / n_fit))
+        n_fit, total = n_fit + n, total + stars
+    if not means:
+        return literal_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
+
+    sides = [ITEM.side(movies.select("item_id", "genres"))]
+    for term in STANDARD_TERMS:
+        needed = sides if term == GENRES else sides[1:]
+        sides.append(term.side(_effects_by_year(lookup_all(dated, needed), term, means, penalty)))
+    models = literal_table(ratings.sparkSession, sizes, "rating_year int, n_fit bigint, slot int, mu double")
+    own_effects = {term.name: F.expr(f"{term.name}[slot]") for term in STANDARD_TERMS}
+    scored = lookup_all(dated, sides).join(F.broadcast(models), "rating_year").withColumns(own_effects)
+    prediction = F.expr(" + ".join(["mu", *(f"coalesce({name}, 0)" for name in own_effects)]))
+    measures = named(n_scored="count(*)", n_cold=F.count_if(~is_known()), rmse=rmse(prediction))
+    return scored.groupBy("rating_year", "n_fit").agg(*measures)
 
 
 def errors_by_training_share(

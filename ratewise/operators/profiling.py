@@ -40,25 +40,27 @@ def preview(ratings: DataFrame, movies: DataFrame, k: int = 6) -> DataFrame:
     return first.join(movies, "item_id", "left").select("row_no", *FACT_COLUMNS)
 
 
-def cardinalities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row of ``n_rows, n_users, n_items, n_genres``, all exact; null counts as one value."""
-    items = ratings.groupBy("item_id").count().join(movies, "item_id", "left")
-    per_genres = items.groupBy("genres").agg(*named(n_rows="sum(count)", n_items="count(*)", n_genres="1"))
-    per_user = ratings.select("user_id").distinct().selectExpr("1 AS n_users")
+def item_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per item, null being one: the ``MOMENTS`` of its ratings, their missing values, and its title and genres."""
+    of_row = {"user_id": F.isnull("user_id"), "rating": rating_is_missing(), "ts": F.isnull("ts")}
+    gaps = {f"no_{name}": F.count_if(missing) for name, missing in of_row.items()}
+    return ratings.groupBy("item_id").agg(*named(**MOMENTS, **gaps)).join(movies, "item_id", "left")
+
+
+def cardinalities(items: DataFrame, users: DataFrame) -> DataFrame:
+    """One exact row of ``n_rows, n_users, n_items, n_genres`` from an ``item_summary`` and the users' ``activity``."""
+    per_genres = items.groupBy("genres").agg(*named(n_rows="sum(n)", n_items="count(*)", n_genres="1"))
+    per_user = users.selectExpr("1 AS n_users")
     totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("n_rows", "n_users", "n_items", "n_genres")]
     return per_genres.unionByName(per_user, allowMissingColumns=True).selectExpr(*totals)
 
 
-def missing_values(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(column_name, n_missing, n_rows)`` for the six columns of the enriched ratings."""
-    of_row = {"user_id": F.isnull("user_id"), "rating": rating_is_missing(), "ts": F.isnull("ts")}
-    counts = {f"no_{name}": F.count_if(missing) for name, missing in of_row.items()}
-    per_item = ratings.groupBy("item_id").agg(*named(n="count(*)", **counts))
+def missing_values(items: DataFrame) -> DataFrame:
+    """``(column_name, n_missing, n_rows)`` for the six columns of the enriched ratings, from their ``item_summary``."""
     of_item = [f"if({name} IS NULL, n, 0) AS no_{name}" for name in ("item_id", "title", "genres")]
     totals = [f"coalesce(sum(no_{name}), 0) AS {name}" for name in FACT_COLUMNS]
     return (
-        per_item.join(movies, "item_id", "left")
-        .selectExpr("*", *of_item)
+        items.selectExpr("*", *of_item)
         .selectExpr("coalesce(sum(n), 0) AS n_rows", *totals)
         .unpivot("n_rows", list(FACT_COLUMNS), "column_name", "n_missing")
         .select("column_name", "n_missing", "n_rows")
@@ -86,20 +88,18 @@ def activity(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(*named(n="count(*)"))
 
 
-def activity_histogram(
-    ratings: DataFrame, key: str, bins: int = HISTOGRAM_BINS, limit: int = HISTOGRAM_LIMIT
-) -> DataFrame:
-    """``(bin, lo, hi, n_keys)``: how many keys have ``lo < n <= hi`` ratings, for ``n`` up to ``limit``.
+def activity_histogram(keys: DataFrame, bins: int = HISTOGRAM_BINS, limit: int = HISTOGRAM_LIMIT) -> DataFrame:
+    """``(bin, lo, hi, n_keys)``: how many ``keys`` have ``lo < n <= hi`` ratings, for ``n`` up to ``limit``.
 
     The bins are centred on evenly spaced points from 0 to ``limit``, and all of them are returned.
     """
     gaps = bins - 1
     # The nearest centre, a tie going down, in integers so that no count lands on the wrong side.
     nearest = floor_divide(2 * gaps * F.col("n") + (limit - 1), 2 * limit)
-    filled = activity(ratings, key).where(F.col("n") <= limit).groupBy(nearest.alias("id")).count()
+    filled = keys.where(F.col("n") <= limit).groupBy(nearest.alias("id")).count()
     width = limit / gaps
     return (
-        ratings.sparkSession.range(0, bins, numPartitions=1)
+        keys.sparkSession.range(0, bins, numPartitions=1)
         .join(filled, "id", "left")
         .selectExpr(
             "int(id) AS bin",
@@ -110,10 +110,6 @@ def activity_histogram(
     )
 
 
-def _item_moments(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    return ratings.groupBy("item_id").agg(*named(**MOMENTS)).join(movies, "item_id", "left")
-
-
 def _pooled_means(moments: DataFrame, group: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in MOMENTS]
     pooled = moments.groupBy(group).agg(F.count("*").alias("n_items"), *sums)
@@ -121,21 +117,19 @@ def _pooled_means(moments: DataFrame, group: str) -> DataFrame:
     return pooled.select(group, "n_items", "n", F.expr("total / n AS avg"), se.alias("se"))
 
 
-def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(genres, n, avg, se)`` of the ratings of each exact genre combination, null being one."""
-    return _pooled_means(_item_moments(ratings, movies), "genres").drop("n_items")
+def genre_means(items: DataFrame) -> DataFrame:
+    """``(genres, n, avg, se)`` of each exact genre combination in an ``item_summary``, null being one."""
+    return _pooled_means(items, "genres").drop("n_items")
 
 
-def label_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(label, n_items, n, avg, se)``, a rating counting under every label of its movie."""
-    return _pooled_means(_item_moments(ratings, movies).withColumn("label", F.explode(genre_labels())), "label")
+def label_means(items: DataFrame) -> DataFrame:
+    """``(label, n_items, n, avg, se)`` from an ``item_summary``, a rating counting under every label of its movie."""
+    return _pooled_means(items.withColumn("label", F.explode(genre_labels())), "label")
 
 
-def supported_genre_means(
-    ratings: DataFrame, movies: DataFrame, rows: int = SUPPORT_ROWS, percent: float = SUPPORT_PERCENT
-) -> DataFrame:
+def supported_genre_means(items: DataFrame, rows: int = SUPPORT_ROWS, percent: float = SUPPORT_PERCENT) -> DataFrame:
     """``genre_means`` of the combinations with at least ``rows`` ratings or ``percent`` of them all."""
-    means = materialize(genre_means(ratings, movies))
+    means = materialize(genre_means(items))
     total = means.selectExpr("sum(n)").scalar()
     return means.where((F.col("n") >= rows) | (F.col("n") * 100 >= total * percent))
 

@@ -86,9 +86,9 @@ def export_item_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def item_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies whose standing rises or falls over the years, which a fixed effect cannot follow.
 
-    For movies with 30 dated ratings or more, ``stars_per_year`` is the slope of their ratings less the
-    user effects, and ``is_clear`` says that it exceeds two standard errors. By chance, one in twenty
-    will.
+    For every movie with enough dated ratings to have a slope and its ``se``, ``stars_per_year`` is the
+    slope of its ratings less the user effects. ``is_clear`` is a t-test at 5%, which asks for more the
+    fewer ratings there are; by chance, one movie in twenty passes it.
     """
     catalog = Catalog(spark, data_dir)
     ratings = catalog.usable_ratings()

@@ -43,8 +43,9 @@ points AS (
     SELECT item_id, title, rating - b_u AS y, ts / 31557600 AS x FROM model_scored WHERE ts BETWEEN 1 AND 4102444799),
 lines AS (
     SELECT item_id, count(*) AS n, regr_slope(y, x) AS stars_per_year, regr_intercept(y, x) AS intercept
-    FROM points GROUP BY item_id HAVING n >= 30 AND min(x) < max(x))
+    FROM points GROUP BY item_id HAVING n > 2 AND min(x) < max(x))
 SELECT item_id, n, stars_per_year,
     sqrt(sum((y - intercept - stars_per_year * x) ** 2) / (n - 2) / (n * var_pop(x))) AS se,
-    abs(stars_per_year) > 2 * se AS is_clear, title
+    abs(stars_per_year) > 1e-9 + se * coalesce([12.706, 4.303, 3.182, 2.776, 2.571][n - 2],
+        1.95996 + 2.37227 / (n - 2) + 2.8225 / (n - 2) ** 2 + 2.55585 / (n - 2) ** 3) AS is_clear, title
 FROM points JOIN lines USING (item_id) GROUP BY item_id, n, stars_per_year, title"""

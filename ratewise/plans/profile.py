@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import profiling, sketches
 from ratewise.operators.splitting import development_set
-from ratewise.runtime import union_all
+from ratewise.runtime import map_concurrently, materialize, union_all
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
 
@@ -20,13 +20,15 @@ def profile_tables(dev: DataFrame, movies: DataFrame, output: Output) -> Tables:
     paths = [f"profile/{name}" for name in PROFILE_TABLES]
 
     def build() -> Tables:
+        summaries = profiling.item_summary(dev, movies), profiling.activity(dev, "user_id")
+        items, users = map_concurrently(output.spark, materialize, summaries)
         tables = (
             profiling.preview(dev, movies),
-            profiling.cardinalities(dev, movies),
-            profiling.missing_values(dev, movies),
-            profiling.activity_histogram(dev, "item_id"),
-            profiling.activity_histogram(dev, "user_id"),
-            profiling.supported_genre_means(dev, movies),
+            profiling.cardinalities(items, users),
+            profiling.missing_values(items),
+            profiling.activity_histogram(items),
+            profiling.activity_histogram(users),
+            profiling.supported_genre_means(items),
         )
         return dict(zip(paths, tables))
 
@@ -71,7 +73,9 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Faulty rows count too, and null counts as one value.
     """
     catalog = Catalog(spark, data_dir)
-    return profiling.cardinalities(catalog.table("ratings"), catalog.movies())
+    ratings = catalog.table("ratings")
+    items, users = profiling.item_summary(ratings, catalog.movies()), profiling.activity(ratings, "user_id")
+    return profiling.cardinalities(items, users)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ``column_name``, with ``n_missing`` out of ``n_rows``. A NaN rating counts as missing.
     """
     catalog = Catalog(spark, data_dir)
-    return profiling.missing_values(catalog.table("ratings"), catalog.movies())
+    return profiling.missing_values(profiling.item_summary(catalog.table("ratings"), catalog.movies()))
 
 
 def ratings_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def item_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Movies with more than 1,000 ratings are off the chart.
     """
-    return profiling.activity_histogram(Catalog(spark, data_dir).usable_ratings(), "item_id")
+    return profiling.activity_histogram(profiling.activity(Catalog(spark, data_dir).usable_ratings(), "item_id"))
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Users with more than 1,000 ratings are off the chart.
     """
-    return profiling.activity_histogram(Catalog(spark, data_dir).usable_ratings(), "user_id")
+    return profiling.activity_histogram(profiling.activity(Catalog(spark, data_dir).usable_ratings(), "user_id"))
 
 
 def group_mean_se(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +119,7 @@ def group_mean_se(spark: SparkSession, data_dir: str) -> DataFrame:
     The genres string is taken exactly as it is. Unlisted movies fall under null.
     """
     catalog = Catalog(spark, data_dir)
-    return profiling.genre_means(catalog.usable_ratings(), catalog.movies())
+    return profiling.genre_means(profiling.item_summary(catalog.usable_ratings(), catalog.movies()))
 
 
 def genre_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,8 @@ def genre_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     Only combinations with 50,000 ratings, or 1% of all if that is fewer, are shown.
     """
     catalog = Catalog(spark, data_dir)
-    return profiling.error_bars(profiling.supported_genre_means(catalog.usable_ratings(), catalog.movies()))
+    items = profiling.item_summary(catalog.usable_ratings(), catalog.movies())
+    return profiling.error_bars(profiling.supported_genre_means(items))
 
 
 def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A rating counts once under each label of its movie.
     """
     catalog = Catalog(spark, data_dir)
-    return profiling.label_means(catalog.usable_ratings(), catalog.movies())
+    return profiling.label_means(profiling.item_summary(catalog.usable_ratings(), catalog.movies()))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,10 +136,10 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_rating_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each effect's worth on the movie that every user rated last, as a live service would meet it.
+    """Measure each effect's worth on the movie that every user rated last, given their earlier ones.
 
     One row per ``method``, as in ``baseline_model_ladder`` but with a penalty of 5. Users with a single
-    movie are only trained on.
+    movie are only trained on. Other users' later ratings stay in training; ``yearly_backtest`` has no such look-ahead.
     """
     catalog = Catalog(spark, data_dir)
     marked = mark_latest_item(catalog.usable_ratings())
