@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ratewise.plans import (
     analysis,
     effects,
+    history,
     ingest,
     joint,
     learning,
@@ -27,6 +28,7 @@ JOB_MODULES = (
     analysis,
     ingest,
     preparation,
+    history,
     profile,
     effects,
     tuning,

@@ -1,4 +1,7 @@
-"""Every job whose result can be stated in SQL gives that result, on ordinary, hostile and empty tables."""
+"""Every job whose result can be stated in SQL gives that result, on ordinary, hostile and empty tables.
+
+On the hostile ones, which take the plans for large data, the plan of every table written is checked too.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +12,8 @@ from ratewise.plans import (
     analysis_sql,
     effects,
     effects_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
     maintenance,
@@ -26,7 +31,7 @@ from ratewise.plans import (
 )
 from ratewise.sources.catalog import Catalog
 from ratewise.streaming import landing, models, monitoring, results_sql
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_scalable_plan, checked_writes
 
 STATEMENTS = {
     ingest.scan_ratings: ingest_sql.PARSED_RATING_LINES,
@@ -41,6 +46,8 @@ STATEMENTS = {
     preparation.stratified_partition: preparation_sql.STRATIFIED_TENTH,
     preparation.holdout_give_back: preparation_sql.HOLDOUT_GIVING_BACK,
     preparation.holdout_drop_cold: preparation_sql.HOLDOUT_DROPPING_COLD,
+    history.point_in_time_replay: history_sql.REPLAYED_RATINGS,
+    history.dense_rating_core: history_sql.RATING_CORE,
     profile.profile_report: profile_sql.DEVELOPMENT_PROFILE,
     profile.preview_rows: profile_sql.FIRST_RATINGS,
     profile.distinct_counts: profile_sql.CARDINALITIES,
@@ -117,7 +124,7 @@ def check(job, catalog: Catalog) -> None:
 def checks(request, catalogs):
     """The selected checks, started several at a time, since on tables this small Spark mostly waits."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    with checked_writes(catalogs["hostile"].spark), ThreadPoolExecutor(6) as pool:
         yield {
             (case["job"], case["tables"]): pool.submit(check, case["job"], catalogs[case["tables"]])
             for case in selected
