@@ -35,7 +35,10 @@ def with_past(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> D
     spans = seconds.where("span IS NOT NULL").groupBy(*in_span).agg(*named(n="sum(n)", total="sum(total)"))
     starts = spans.select(*in_span, *named(n_start=before("n", keys, "span"), start=before("total", keys, "span")))
     placed = seconds.join(materialize(starts), list(in_span), "left").fillna(0, ["n_start", "start"])
-    totals = {count: F.col("n_start") + before("n", in_span, "ts"), "past_sum": F.col("start") + before("total", in_span, "ts")}
+    totals = {
+        count: F.col("n_start") + before("n", in_span, "ts"),
+        "past_sum": F.col("start") + before("total", in_span, "ts"),
+    }
     pasts = materialize(placed.select(*keys, "ts", *named(**totals)))
     return lookup_all(rows, [Side(pasts, (*keys, "ts"), counts=seconds)])
 

@@ -20,7 +20,8 @@ def point_in_time_replay(spark: SparkSession, data_dir: str, output_dir: str | N
     These are features free of look-ahead, and ``replay_error`` is the error that a service would have
     had by updating its effects after every rating. Ratings of the same second do not see each other.
     """
-    output, dated = Output(spark, output_dir), Catalog(spark, data_dir).usable_ratings().where(is_plausible_time(F.col("ts")))
+    output = Output(spark, output_dir)
+    dated = Catalog(spark, data_dir).usable_ratings().where(is_plausible_time(F.col("ts")))
 
     def build() -> DataFrame:
         rows = replay(dated).select(*RATING_COLUMNS, "n_item", "n_user", "mu", snap_to_zero("b_i"), snap_to_zero("b_u"))

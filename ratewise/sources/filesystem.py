@@ -14,6 +14,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that other libraries take it to mean the same storage as Spark does."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _matching(spark: SparkSession, pattern: str):
     """The JVM's array of the files and folders that match."""
     system, location = _resolve(spark, pattern)

@@ -25,7 +25,8 @@ def periods_of(feed: DataFrame, start: Column) -> list[Period]:
     """
     received, checksum = F.unix_micros("received_at"), F.sum_distinct(F.xxhash64("event_id").cast("decimal(38, 0)"))
     periods, running = [], 0
-    for day, first, last, total in sorted(feed.groupBy(start).agg(F.min(received), F.max(received), checksum).collect()):
+    spans = feed.groupBy(start).agg(F.min(received), F.max(received), checksum)
+    for day, first, last, total in sorted(spans.collect()):
         running += int(total)
         events = feed.where(f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
         periods.append(Period(day, events, *(f"{day}-{value % (1 << 64):016x}" for value in (int(total), running))))

@@ -41,8 +41,8 @@ class Versions:
 
     def _finished(self) -> list[tuple[int, str, str]]:
         names = [name for name, _ in filesystem.entries_of_subfolders(self.spark, self.path, COMMIT_MARKER)]
-        versions = sorted((int(name[1:].split("_")[0]), name.partition("@")[2], f"{self.path}/{name}") for name in names)
-        return [version for version in versions if self.only_tags is None or version[1] in ("", *self.only_tags)]
+        parsed = ((int(name[1:].split("_")[0]), name.partition("@")[2], f"{self.path}/{name}") for name in names)
+        return sorted(entry for entry in parsed if self.only_tags is None or not entry[1] or entry[1] in self.only_tags)
 
     def committed(self) -> dict[int, str]:
         """Folder per finished version, oldest first."""

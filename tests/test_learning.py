@@ -78,7 +78,8 @@ def test_following_the_feed_lowers_the_error_on_later_events(spark, data_dir, tm
     is_early = "received_at < timestamp '2024-02-12 00:00:00Z'"
     early = zip(*(column.to_pylist() for column in feed.where(is_early).toArrow().columns))
     output = Output(spark, str(tmp_path / "out"))
-    rows = stream_factor_updates(spark, write_catalog(tmp_path, ratings=ratings, rating_feed=list(early)), output.folder)
+    early_dir = write_catalog(tmp_path, ratings=ratings, rating_feed=list(early))
+    rows = stream_factor_updates(spark, early_dir, output.folder)
     frozen = FactorModel.load(spark, output.versions("starting_factors").latest())
     later = feed.where(f"NOT {is_early}").where(is_usable())
     before, after = (model.transform(later).toPandas() for model in (frozen, frozen.with_rows(rows)))

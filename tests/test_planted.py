@@ -23,7 +23,8 @@ def test_a_drift_is_found_and_thinly_rated_movies_are_listed_too(spark, tmp_path
         for n in range(200)
     ]
     ratings += [(n, 3, stars, (n + 1) * 10**8) for n, stars in enumerate((1.0, 3.5, 4.5))]
-    trends = {row.item_id: row for row in effects.item_rating_drift(spark, write_catalog(tmp_path, ratings=ratings)).collect()}
+    drift = effects.item_rating_drift(spark, write_catalog(tmp_path, ratings=ratings))
+    trends = {row.item_id: row for row in drift.collect()}
     # The effect of a user with one rating takes a sixth of its residual.
     assert trends[1].stars_per_year == pytest.approx(0.2 * 5 / 6, abs=0.02)
     assert trends[3].stars_per_year > 2 * trends[3].se
@@ -34,13 +35,14 @@ def test_known_variances_give_their_ratio_as_the_penalty(spark, tmp_path):
     chance = random.Random(2)
     means = [2.5 + chance.gauss(0, 0.25) for _ in range(600)]
     ratings = [(user, item, mean + chance.gauss(0, 0.5), 0) for item, mean in enumerate(means) for user in range(15)]
-    found = tuning.penalty_from_variances(spark, write_catalog(tmp_path, ratings=ratings)).where("effect = 'b_i'").first()
+    variances = tuning.penalty_from_variances(spark, write_catalog(tmp_path, ratings=ratings))
+    found = variances.where("effect = 'b_i'").first()
     assert (found.within_variance, found.between_variance, found.lam) == pytest.approx((0.25, 0.0625, 4), rel=0.15)
 
 
 def test_the_audit_counts_scored_rows_whose_pair_was_trained_on(spark):
-    splits = {(1, 1): ["train", "test"], (2, 1): ["test", "test"], (3, 1): ["dropped", "validation"], (4, 1): ["validation"]}
-    rows = [(*pair, 3.0, 0, split) for pair, names in splits.items() for split in names]
+    splits = {1: ["train", "test"], 2: ["test", "test"], 3: ["dropped", "validation"], 4: ["validation"]}
+    rows = [(user, 1, 3.0, 0, split) for user, names in splits.items() for split in names]
     audit = audit_splits(literal_table(spark, rows, f"{RATING_SCHEMA}, split string"))
     assert dict(audit.select("split", "n_leaked").collect()) == {"train": 0, "test": 1, "dropped": 0, "validation": 1}
 
@@ -72,7 +74,8 @@ def test_a_chain_of_removals_is_followed_to_its_end(spark):
     square = [(user, item) for user in (0, 1) for item in (0, 1)]
     chain = [(n + step, n) for n in range(2, 6) for step in (-1, 0)]
     rows = [(*pair, 3.0, None) for pair in [*square, *chain, *chain]]
-    assert_rows(dense_core(literal_table(spark, rows, RATING_SCHEMA), k=2), [(*pair, 3.0, None, 2, 2) for pair in square])
+    core = dense_core(literal_table(spark, rows, RATING_SCHEMA), k=2)
+    assert_rows(core, [(*pair, 3.0, None, 2, 2) for pair in square])
 
 
 def test_a_replayed_rating_sees_only_earlier_seconds(spark, tmp_path):

@@ -125,7 +125,8 @@ def test_a_stream_keeps_its_state_off_the_heap_in_any_session(spark, catalogs, t
     ids=["ratings", "models"],
 )
 def test_a_january_file_that_lands_after_march_counts(spark, job, statement, stop_at, tmp_path):
-    prompt, late = ([event for event in TABLES["rating_feed"] if (20 < event[0] < 70) == side] for side in (False, True))
+    late = [event for event in TABLES["rating_feed"] if 20 < event[0] < 70]
+    prompt = [event for event in TABLES["rating_feed"] if event not in late]
     withdrawal = (900, 3, 5, None, 1_700_000_000, NEW_YEAR + timedelta(days=2))
     at_the_newest_time = (901, 500, 5, 1.0, 1_700_000_000, max(event[-1] for event in prompt))
     data_dir, output_dir = write_catalog(tmp_path / "in", **TABLES | {"rating_feed": prompt}), str(tmp_path / "out")
