@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,22 +48,23 @@ def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``JOB_MODULES`` that takes just a session and folders."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every function of the modules that takes just a session and folders, and returns a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and inspect.signature(function).return_annotation is DataFrame
         and _parameters(function)[:1] == ["spark"]
         and all(parameter.endswith("_dir") for parameter in _parameters(function)[1:])
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratewise", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -74,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    job, spark = jobs()[options.job], get_session(f"ratewise {options.job}")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = _parser(modules).parse_args(arguments)
+    job, spark = jobs(modules)[options.job], get_session(f"ratewise {options.job}")
     result = job(spark, *(getattr(options, folder) for folder in _parameters(job)[1:]))
     if options.output_dir:
         result = Output(spark, options.output_dir).publish(f"results/{options.job}", result)
