@@ -25,6 +25,7 @@ from ratewise.runtime import materialize
 
 END_OF_TEXT = ""
 WORD_START = "▁"
+LOOKED_UP_TYPE = "n_words bigint, log_counts double, rare array<string>"
 
 # These two bound the broadcast of frequent words to about 23 MB.
 MAX_FREQUENT_WORDS = 1 << 19
@@ -73,9 +74,9 @@ class WordCounts:
         def look_up(texts: pa.Array) -> pa.Array:
             return word_counts.look_up_frequent(texts, frequent.value)
 
-        found = per_text(look_up, "n_words bigint, log_counts double, rare array<string>", text, word_counts.PORTION_BYTES)
-        packed = documents.select(*named(record=F.struct(*keep)), F.inline(F.array(found)))
-        rows = materialize(packed.withColumn("row", F.monotonically_increasing_id()))
+        found = per_text(look_up, LOOKED_UP_TYPE, text, word_counts.PORTION_BYTES)
+        numbered = documents.select(*named(record=F.struct(*keep), found=found, row=F.monotonically_increasing_id()))
+        rows = materialize(numbered).select("record", "row", "found.*")
         known = lookup(rows.select("row", F.explode("rare").alias("word")), self.table, "word", "inner")
         rare = known.groupBy("row").agg(*named(n_rare_known="count(*)", rare_log_counts="sum(log10(n + 1))"))
         joined = rows.withColumn("rare", F.size("rare")).join(rare, "row", "left").fillna(0, rare.columns)
@@ -146,4 +147,5 @@ class SubwordModel:
         text has the probability of the end alone. Equal texts tie, and no other column matters.
         """
         marginals = partial(self.lattice.text_log_marginals, log_weights=self.log_weights)
-        return (per_text(marginals, "double", text, word_counts.PORTION_BYTES) + float(self.log_weights[-1])) / math.log(10)
+        of_words = per_text(marginals, "double", text, word_counts.PORTION_BYTES)
+        return (of_words + float(self.log_weights[-1])) / math.log(10)
