@@ -1,16 +1,21 @@
-"""Sums over all the ways to cut words into vocabulary pieces, for many words in step."""
+"""Sums over all the ways to cut words into vocabulary pieces."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ratewise.llm.kernels.arrays import SPACE, Words, as_bytes, portions, sums
 
 WORD_BYTES_PER_PASS = 512 << 10
 
+# Words advance together, one array step per byte. A longer one would advance alone, and is faster in a plain loop.
+LONGEST_IN_STEP = 1000
+
 
 class Arcs(NamedTuple):
     """The pieces that end after ``end`` bytes of their word, each with its ``share`` of the paths to there."""
@@ -21,6 +26,35 @@ class Arcs(NamedTuple):
     share: np.ndarray
 
 
+class LongWord:
+    """The forward recursion for a single word, read with a space before it.
+
+    ``endings`` has every ending of a piece, and for a whole piece its number and log weight.
+    """
+
+    def __init__(self, word: str, endings: dict[bytes, tuple[int, float] | None]):
+        self.data, self.endings, self.alpha = f" {word}".encode(), endings, [0.0]
+        for end in range(1, len(self.data) + 1):
+            scores = [score for _, _, score in self._arcs(end)]
+            best = max(scores)
+            self.alpha.append(best + math.log(sum(math.exp(score - best) for score in scores)))
+
+    def _arcs(self, end: int) -> Iterator[tuple[int, int, float]]:
+        for start in reversed(range(end)):
+            if (ending := self.data[start:end]) not in self.endings:
+                return
+            if piece := self.endings[ending]:
+                yield start, piece[0], self.alpha[start] + piece[1]
+
+    def add_expected(self, expected: np.ndarray, count: int) -> None:
+        flow = [0.0] * len(self.data) + [count]
+        for end in range(len(self.data), 0, -1):
+            for start, piece, score in self._arcs(end):
+                through = flow[end] * math.exp(score - self.alpha[end])
+                flow[start] += through
+                expected[piece] += through
+
+
 class Lattice:
     """A trie over the bytes of ``pieces``. Every single byte must be a piece, so that every word has a path."""
 
@@ -35,6 +69,7 @@ class Lattice:
         self.piece_at = np.full(len(edges) + 1, -1)
         self.piece_at[ends] = np.arange(len(pieces))
         self.piece_bytes = np.array([len(piece) for piece in pieces])
+        self.pieces = pieces
 
     def _forward(self, words: pa.Array, log_weights: np.ndarray, alpha: np.ndarray) -> Iterator[Arcs]:
         """The forward recursion in log space, a byte at a time. It leaves each word's total in ``alpha``.
@@ -62,12 +97,27 @@ class Lattice:
             alpha[live] += np.log(total[live])
             yield Arcs(read + 1, ended, piece, relative / total[ended])
 
+    def _lots(self, words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The numbers of the words to take in step, in bounded lots, and of the long ones."""
+        is_long = pc.binary_length(words).to_numpy() > LONGEST_IN_STEP
+        short = np.flatnonzero(~is_long)
+        return [short[portion] for portion in portions(words.take(short), WORD_BYTES_PER_PASS)], np.flatnonzero(is_long)
+
+    def _long_words(self, words: pa.Array, log_weights: np.ndarray) -> Iterator[LongWord]:
+        if len(words):
+            endings = dict.fromkeys(piece[start:] for piece in self.pieces for start in range(len(piece)))
+            endings |= zip(self.pieces, enumerate(log_weights.tolist()))
+            yield from (LongWord(word, endings) for word in words.to_pylist())
+
     def log_marginals(self, words: pa.Array, log_weights: np.ndarray) -> np.ndarray:
-        alpha = np.zeros(len(words))
-        for portion in portions(words, WORD_BYTES_PER_PASS):
-            for _ in self._forward(words[portion], log_weights, alpha[portion]):
+        marginals, (lots, long) = np.zeros(len(words)), self._lots(words)
+        for lot in lots:
+            alpha = np.zeros(len(lot))
+            for _ in self._forward(words.take(lot), log_weights, alpha):
                 pass
-        return alpha
+            marginals[lot] = alpha
+        marginals[long] = [word.alpha[-1] for word in self._long_words(words.take(long), log_weights)]
+        return marginals
 
     def text_log_marginals(self, texts: pa.Array, log_weights: np.ndarray) -> pa.Array:
         """No piece reaches over the start of a word, so the lattice of a text is a chain of those of its words."""
@@ -76,13 +126,15 @@ class Lattice:
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, found by sending each word's count back along its arcs."""
-        expected = np.zeros(len(log_weights))
-        for portion in portions(words, WORD_BYTES_PER_PASS):
-            offsets = as_bytes(words[portion])[1]
+        expected, (lots, long) = np.zeros(len(log_weights)), self._lots(words)
+        for word, count in zip(self._long_words(words.take(long), log_weights), counts[long].tolist()):
+            word.add_expected(expected, count)
+        for lot in lots:
+            offsets = as_bytes(words.take(lot))[1]
             first_state = offsets + 2 * np.arange(len(offsets))
             flow = np.zeros(first_state[-1])
-            flow[first_state[1:] - 1] = counts[portion]
-            for arcs in reversed(list(self._forward(words[portion], log_weights, np.zeros(len(offsets) - 1)))):
+            flow[first_state[1:] - 1] = counts[lot]
+            for arcs in reversed(list(self._forward(words.take(lot), log_weights, np.zeros(len(lot))))):
                 state = first_state[arcs.word] + arcs.end
                 through = flow[state] * arcs.share
                 flow[state - self.piece_bytes[arcs.piece]] += through

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -42,17 +43,19 @@ def word_scores(training, documents):
 
 
 @settings(deadline=None, database=None, max_examples=100)
-@given(words=st.lists(st.text("abé", min_size=1, max_size=7), max_size=5), seed=st.integers(0, 9))
-def test_the_recursions_equal_sums_over_every_segmentation(words, seed):
-    log_weights, expected, marginals = np.random.default_rng(seed).uniform(-9, 0, len(PIECES)), np.zeros(len(PIECES)), []
+@given(words=st.lists(st.text("abé", min_size=1, max_size=7), max_size=5), longest=st.integers(0, 14))
+def test_the_recursions_equal_sums_over_every_segmentation(words, longest):
+    log_weights = np.random.default_rng(longest).uniform(-9, 0, len(PIECES))
+    expected, marginals = np.zeros(len(PIECES)), []
     for count, word in enumerate(words, start=1):
         paths = [(path, np.exp(log_weights[path].sum())) for path in segmentations(f" {word}".encode())]
         marginals.append(sum(weight for _, weight in paths))
         for path, weight in paths:
             np.add.at(expected, path, count * weight / marginals[-1])
     lattice, array = Lattice(PIECES), pa.array(words, pa.string())
-    assert lattice.log_marginals(array, log_weights) == pytest.approx(np.log(marginals))
-    assert lattice.expected_counts(array, np.arange(1, len(words) + 1), log_weights) == pytest.approx(expected)
+    with mock.patch("ratewise.llm.kernels.lattice.LONGEST_IN_STEP", longest):
+        assert lattice.log_marginals(array, log_weights) == pytest.approx(np.log(marginals))
+        assert lattice.expected_counts(array, np.arange(1, len(words) + 1), log_weights) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("max_frequent", [0, 80])
