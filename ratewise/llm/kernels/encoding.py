@@ -1,16 +1,33 @@
 """Token ids of many texts, with each distinct word put through the tokenizer only once."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ratewise.llm.kernels.arrays import SPACE, as_binary, as_bytes, lists, offsets_of
 
 MAX_CACHE_BYTES = 32 << 20
 WORDS_PER_CALL = 2000
+LAST_SPACE = 0x3000
+
+# What can follow a word: a space or line feed, or a punctuation mark.
+GAP, MARK = 1, 2
 
-# The last byte but one of every white-space character beyond ASCII is among these.
-WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+
+def _endings() -> np.ndarray:
+    """By the last two bytes, before what a word ends: any visible character before a gap, a letter before a mark."""
+    endings = np.zeros((256, 256), np.uint8)
+    endings[:, SPACE + 1 :] = GAP
+    for character in map(chr, range(SPACE + 1, LAST_SPACE + 1)):
+        *before, last = character.encode()
+        if character.isspace():
+            endings[before[-1], last] = 0
+        elif character.isalpha() and len(before) < 2:
+            endings[before[0] if before else slice(None), last] |= MARK
+    return endings
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
@@ -25,20 +42,11 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.split() == [token.content] and not (token.lstrip or token.rstrip) for token in added)
+        and all(token.content.split() == [token.content] for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts between texts, and before each space or line feed that certainly follows a visible character."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == SPACE) | (data[1:] == ord("\n"))) & (data[:-1] > SPACE)
-    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    is_cut[after_wide] = ~np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
-
-
 class Encoder:
     """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
 
@@ -49,8 +57,11 @@ class Encoder:
         self.dtype = np.dtype(dtype)
         self.by_word = _encodes_words_alone(self.tokenizer)
         lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        self.endings, self.followers = _endings(), np.zeros(256, np.uint8)
+        self.followers[list(b" \n")], self.followers[list(string.punctuation.encode())] = GAP, MARK
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             lengths[number] = len(token.content.encode())
+            self.followers[list(token.content.encode())] = 0
         self.token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
         self._forget()
 
@@ -58,27 +69,45 @@ class Encoder:
         self.words = pa.array([], pa.large_binary())
         self.word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
 
+    def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Cuts between texts, and wherever the tokenizer's own splitting is certain to cut."""
+        follower = self.followers[data]
+        at = np.flatnonzero(follower[2:]) + 2
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[at] = follower[at] & self.endings[data[at - 2], data[at - 1]]
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         strings = words.cast(pa.large_string()).to_pylist()
         [encoding] = self.tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, self.dtype)
         return lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), as_bytes(words)[1]))
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from the cache or else from the tokenizer."""
+        if self.words.nbytes + self.word_ids.nbytes > MAX_CACHE_BYTES:
+            self._forget()
+        # Looking the cache up in the words, and not the other way, needs only a small hash table.
+        found = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(False))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
+        self.word_ids = pa.concat_arrays([self.word_ids, *map(self._encode_words, calls)])
+        self.words = pa.concat_arrays([self.words, new])
+        return self.word_ids.take(places)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets."""
         if not self.by_word:
             encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             per_text = pa.array([encoding.ids for encoding in encodings], self.word_ids.type)
             return per_text.flatten().to_numpy(), per_text.offsets.to_numpy().astype(np.int64)
-        if self.words.nbytes + self.word_ids.nbytes > MAX_CACHE_BYTES:
-            self._forget()
         data, text_offsets = as_bytes(texts)
-        cuts, known = _word_offsets(data, text_offsets), len(self.words)
-        # The dictionary lists words in order of appearance, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self.words, as_binary(data, cuts)]).dictionary_encode()
-        self.words = numbered.dictionary
-        calls = (self.words[at : at + WORDS_PER_CALL] for at in range(known, len(self.words), WORDS_PER_CALL))
-        self.word_ids = pa.concat_arrays([self.word_ids, *map(self._encode_words, calls)])
-        per_word = self.word_ids.take(numbered.indices[known:])
+        cuts = self._word_offsets(data, text_offsets)
+        words = as_binary(data, cuts).dictionary_encode()
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         offsets = per_word.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return per_word.flatten().to_numpy(), offsets.astype(np.int64)

@@ -3,16 +3,17 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from ratewise.llm.kernels.arrays import as_binary, portions
+from ratewise.llm.kernels.arrays import as_binary, portions, run_offsets
 from ratewise.llm.kernels.encoding import Encoder
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
+TOKENS_PER_BATCH = 1 << 21
 OFFSET_TYPE, DOC_ID_TYPE = "<u8", "<i8"
 
 
@@ -22,27 +23,17 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, dtype: str, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    """Write one partition of sorted ``(part, doc_id, text)`` and describe it.
-
-    Every attempt has file names of its own, so a lost or doubled task cannot harm the one that counts.
-    """
-    if (first := next(batches, None)) is None:
-        return
-    part, encoder = first["part"][0].as_py(), Encoder(tokenizer, dtype)
-    name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
-    storage, root = _resolve(folder)
-    storage.create_dir(root)
+def _write_files(batches: Iterator[pa.RecordBatch], stem: str, encoder: Encoder, end_id: int) -> dict[str, int]:
+    storage, location = _resolve(stem)
+    storage.create_dir(location.rpartition("/")[0])
     n_docs = n_unnamed = n_tokens = 0
     with ExitStack() as files:
         tokens, offsets, doc_ids = (
-            files.enter_context(storage.open_output_stream(f"{root}/{name}.{kind}"))
+            files.enter_context(storage.open_output_stream(f"{location}.{kind}"))
             for kind in ("tokens", "offsets", "doc_ids")
         )
         offsets.write(np.zeros(1, OFFSET_TYPE))
-        for batch in chain([first], batches):
+        for batch in batches:
             doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype(DOC_ID_TYPE))
             n_docs += len(batch)
             n_unnamed += batch["doc_id"].null_count
@@ -52,29 +43,42 @@ def write_part(
                 tokens.write(np.insert(ids, bounds[1:], end_id))
                 offsets.write(ends.astype(OFFSET_TYPE))
                 n_tokens = int(ends[-1])
-    description = {"part": part, "name": name, "n_docs": n_docs, "n_unnamed": n_unnamed, "n_tokens": n_tokens}
-    yield pa.RecordBatch.from_pylist([description])
+    return {"n_docs": n_docs, "n_unnamed": n_unnamed, "n_tokens": n_tokens}
+
+
+def write_part(
+    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, dtype: str, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Write one partition of sorted ``(part, doc_id, text)``, unless it is empty, and describe it.
+
+    Every attempt has file names of its own, so a lost or doubled task cannot harm the one that counts.
+    """
+    for part, own_batches in groupby(batches, lambda batch: batch["part"][0].as_py()):
+        name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
+        counts = _write_files(own_batches, f"{folder}/{name}", Encoder(tokenizer, dtype), end_id)
+        yield pa.RecordBatch.from_pylist([{"part": part, "name": name, **counts}])
 
 
-def _mapped(path: str, dtype: str, length: int) -> np.ndarray:
-    """A file as an array: memory-mapped where the storage is mounted, and fetched from an object store."""
-    storage, location = _resolve(path)
+def _values(path: str, dtype: str, length: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """A stretch of a file of ``length`` values: memory-mapped where the storage is mounted, and otherwise fetched."""
+    (storage, location), width = _resolve(path), np.dtype(dtype).itemsize
     is_mounted = isinstance(storage, fs.LocalFileSystem)
     with pa.memory_map(location) if is_mounted else storage.open_input_file(location) as file:
-        if file.size() != length * np.dtype(dtype).itemsize:
+        if file.size() != length * width:
             raise OSError(f"{path} does not hold the {length} values that the manifest lists.")
-        return np.frombuffer(file.read_buffer(), dtype)
+        file.seek(start * width)
+        return np.frombuffer(file.read_buffer(((stop or length) - start) * width), dtype)
 
 
 def read_parts(manifest: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """``(doc_id, start, n_tokens, ids)`` for the documents of the listed parts."""
     for part in chain.from_iterable(batch.to_pylist() for batch in manifest):
         stem, n_docs = f"{folder}/{part['name']}", part["n_docs"]
-        tokens = _mapped(f"{stem}.tokens", part["dtype"], part["n_tokens"])
-        offsets = _mapped(f"{stem}.offsets", OFFSET_TYPE, n_docs + 1).view(np.int64)
-        doc_ids = pa.array(_mapped(f"{stem}.doc_ids", DOC_ID_TYPE, n_docs), mask=np.arange(n_docs) < part["n_unnamed"])
-        for portion in portions(as_binary(tokens, offsets), PORTION_BYTES // 2):
-            bounds = offsets[portion.start : portion.stop + 1]
-            ids = as_binary(tokens[bounds[0] : bounds[-1]].astype("<u4"), bounds - bounds[0]).cast(pa.binary())
-            starts = part["base"] + bounds[:-1]
-            yield pa.record_batch({"doc_id": doc_ids[portion], "start": starts, "n_tokens": np.diff(bounds), "ids": ids})
+        offsets = _values(f"{stem}.offsets", OFFSET_TYPE, n_docs + 1).view(np.int64)
+        doc_ids = pa.array(_values(f"{stem}.doc_ids", DOC_ID_TYPE, n_docs), mask=np.arange(n_docs) < part["n_unnamed"])
+        for first, last in pairwise(run_offsets(offsets[1:] // TOKENS_PER_BATCH)):
+            bounds = offsets[first : last + 1]
+            tokens = _values(f"{stem}.tokens", part["dtype"], part["n_tokens"], bounds[0], bounds[-1])
+            ids = as_binary(tokens.astype("<u4"), bounds - bounds[0]).cast(pa.binary())
+            columns = [doc_ids[first:last], part["base"] + bounds[:-1], np.diff(bounds), ids]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

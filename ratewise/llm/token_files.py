@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from ratewise.llm.columns import text_of
 from ratewise.llm.kernels import token_parts
 from ratewise.runtime import literal_table
+from ratewise.sources.filesystem import qualified
 from ratewise.sources.tables import Table
 
 PART_SCHEMA = "part bigint, name string, n_docs bigint, n_unnamed bigint, n_tokens bigint"
@@ -30,6 +31,9 @@ DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 TEXT_BYTES_PER_PART = 128 << 20
 INDEX_BYTES_PER_DOCUMENT = 16
 
+# A larger corpus gets larger parts, which are streamed, rather than a wider shuffle.
+MAX_PARTS = 100_000
+
 # Below this much text, a part is not worth loading the tokenizer for just to occupy a core.
 SMALLEST_PART_BYTES = 4 << 20
 
@@ -38,12 +42,6 @@ def manifest_of(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/manifest")
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that tasks mean the same storage as Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, part_bytes: int = TEXT_BYTES_PER_PART
 ) -> DataFrame:
@@ -62,12 +60,13 @@ def write_token_files(
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + INDEX_BYTES_PER_DOCUMENT)).first()[0] or 1
-    n_parts = max(math.ceil(total / part_bytes), min(spark.sparkContext.defaultParallelism, total // SMALLEST_PART_BYTES))
+    for_all_cores = min(spark.sparkContext.defaultParallelism, total // SMALLEST_PART_BYTES)
+    n_parts = min(max(math.ceil(total / part_bytes), for_all_cores), MAX_PARTS)
     # Sorting by origin last lets a long run of identical rows span several parts.
     keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(n_parts, "doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
     write = partial(
-        token_parts.write_part, folder=_qualified(spark, folder), tokenizer=definition, dtype=dtype, end_id=end_id
+        token_parts.write_part, folder=qualified(spark, folder), tokenizer=definition, dtype=dtype, end_id=end_id
     )
     written = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(write, PART_SCHEMA)
 
@@ -84,5 +83,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = manifest_of(spark, folder).read()
     n_parts = (manifest.agg(F.max("part")).first()[0] or 0) + 1
-    read = partial(token_parts.read_parts, folder=_qualified(spark, folder))
+    read = partial(token_parts.read_parts, folder=qualified(spark, folder))
     return manifest.repartitionById(n_parts, F.col("part").cast("int")).mapInArrow(read, DOCUMENT_SCHEMA)

@@ -53,7 +53,7 @@ ODD_DOCUMENTS = [
     (-5, None),
     (-4, ""),
     (-3, " \t\r\n\x0b\x0c"),
-    (-2, "İstanbul ẞ ÉÉ non-breaking   wide\x85 \x00 日本語のテキスト。 🎬🎬  twice\n\n\nend "),
+    (-2, "İstanbul ẞ ÉÉ\u00a0non-breaking \u2003 wide\x85 \x00 日本語のテキスト。 🎬🎬  twice\n\n\nend "),
     (-1, LONG_TEXT),
     (-6, "x" * 3_000),
     (None, "No id at all."),

@@ -20,7 +20,7 @@ from ratewise.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import ODD_DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import assert_rows
 
-AWKWARD_PIECES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "a", "à", "'s", "7", "!", "日"]
+AWKWARD_PIECES = [*"  \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000aàß×7!.'日", "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,8 @@ def ids_of(tokenizer, text, end_id=0):
 
 
 def assert_holds(spark, folder, documents, tokenizer_file, end_id=0):
-    stored, tokenizer = read_token_files(spark, str(folder)).orderBy("start").collect(), Tokenizer.from_file(tokenizer_file)
+    stored = read_token_files(spark, str(folder)).orderBy("start").collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     expected = [(doc_id, ids_of(tokenizer, text, end_id)) for doc_id, text in documents]
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
@@ -80,7 +81,7 @@ def test_no_documents_give_an_empty_corpus(spark, tokenizer_file, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
-def test_the_files_of_a_lost_attempt_do_not_count_and_a_cut_file_is_an_error(spark, tokenizer_file, tmp_path, monkeypatch):
+def test_a_lost_attempt_does_not_count_and_a_cut_file_is_an_error(spark, tokenizer_file, tmp_path, monkeypatch):
     write_part, documents = token_parts.write_part, [(1, "One."), (2, "Two.")]
 
     def dies_once(batches, **options):
