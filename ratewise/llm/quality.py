@@ -15,7 +15,9 @@ from ratewise.llm.columns import WORD, let, text_of, with_fields, words
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"[.!?…][\"'”’»)\]]*(?:\s|$)|[。！？؟।]|:\s*$"
 EXCLAMATION_RUN = r"[!?]{2,}"
-MENU_SEPARATOR = r"[|·•›→]| [»>/] "
+
+# A bar, dot or arrow; the last three marks count only between spaces.
+MENU_SEPARATOR = r"[|·•›→»>/](?:(?<![»>/])|(?<= .) )"
 
 # What links and buttons say when they stand on a line of their own.
 NAVIGATION_PHRASES = (
@@ -78,8 +80,12 @@ def repeated_words(all_words: Column, window: int) -> Column:
     """How many words lie in a run of ``window`` words that occurs at least twice."""
 
     def starts_of_repeats(ordered: Column) -> Column:
+        def is_twin(entry: Column, other: Column) -> Column:
+            own, others = (F.slice(all_words, run.start + 1, window) for run in (entry, other))
+            return (entry.digest == other.digest) & (own == others)
+
         def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.run == F.get(ordered, at - 1).run) | (entry.run == F.get(ordered, at + 1).run)
+            return is_twin(entry, F.get(ordered, at - 1)) | is_twin(entry, F.get(ordered, at + 1))
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
@@ -87,14 +93,14 @@ def repeated_words(all_words: Column, window: int) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(runs: Column) -> Column:
-        ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(*named(run=run, start=at))))
-        all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
+    def count(digests: Column) -> Column:
+        ordered = F.sort_array(F.transform(digests, lambda digest, at: F.struct(*named(digest=digest, start=at))))
+        all_differ = F.size(F.array_distinct(digests)) == F.size(digests)
         return F.when(all_differ, 0).otherwise(let(let(ordered, starts_of_repeats), covered))
 
-    positions = F.sequence(F.lit(1), F.size(all_words) - window + 1)
-    runs = F.transform(positions, lambda at: F.concat_ws(" ", F.slice(all_words, at, window)))
-    return F.when(F.size(all_words) > window, let(runs, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(all_words) - window)
+    digests = F.transform(starts, lambda at: F.xxhash64(*(F.get(all_words, at + step) for step in range(window))))
+    return F.when(F.size(all_words) > window, let(digests, count)).otherwise(0)
 
 
 def _chars(strings: Column) -> Column:
@@ -148,4 +154,5 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules(), text
     measured = with_fields(documents, let(text_of(text), lambda bound: _measures(bound, rules)))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("lost_share") <= rules.max_lost_share)})
+    kept = ~failed & (F.col("lost_share") <= rules.max_lost_share)
+    return measured.withColumns({"base_failed": failed, "kept": kept})

@@ -26,7 +26,8 @@ def base_measures(text):
 
 def test_counts_equal_plain_counting_on_odd_rows(spark):
     chance = random.Random(1)
-    jumbled = ["".join(chance.choices(["a ", "b ", "b\n", "\n", "#é ", " \r"], [9, 9, 3, 1, 1, 1], k=n)) for n in range(150)]
+    pieces = ["a ", "b ", "b\n", "\n", "#é ", " \r"]
+    jumbled = ["".join(chance.choices(pieces, [9, 9, 3, 1, 1, 1], k=n)) for n in range(150)]
     documents = [*ODD_DOCUMENTS, *enumerate(jumbled), (200, "one " * 50_000)]
     rows = assert_passed_through(clean_lines(with_clashing_columns(table(spark, documents), "KEPT", "n_words")))
     assert len(rows) == len(documents)
@@ -36,14 +37,15 @@ def test_counts_equal_plain_counting_on_odd_rows(spark):
 
 
 def test_each_kind_of_faulty_line_is_removed(spark):
-    navigation = ["Home | News | Sport | About us.", "Read more »"]
+    navigation = ["Home | News | Sport | About us.", "Home > News > Sport.", "Read more »"]
     boilerplate = ["© 2020 Made-up Press.", "This site uses cookies."]
     punctuation = ["no sentence ends here", "buy$$$ now### cheap***.", "WOW!! LOOK!! HERE!!"]
-    good = [PROSE, "It costs $5 & takes a day.", "彼は橋を直した。", f"{'A long passage goes on. ' * 9}It cites a privacy policy."]
+    mention = f"{'A long passage goes on. ' * 9}It cites a privacy policy."
+    good = [PROSE, "It costs $5 & takes a day.", "«Oui», «non», and/or 1/2.", "彼は橋を直した。", mention]
     text = "\n".join([*navigation, *good, "", *boilerplate, *punctuation, PROSE])
     row = clean_lines(table(spark, [(1, text)])).first()
     assert row.clean_text == "\n".join(good)
-    assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines, row.n_dup_lines) == (2, 2, 3, 1)
+    assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines, row.n_dup_lines) == (3, 2, 3, 1)
 
 
 def test_a_document_may_lose_exactly_half_but_no_more(spark):
