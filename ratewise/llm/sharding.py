@@ -6,7 +6,6 @@ of ranges leaves the executors; its length follows the shards and shuffle partit
 """
 
 import json
-import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
+from ratewise.functions.numeric import hashed_uniform
 from ratewise.llm.columns import unpacked
 from ratewise.runtime import materialize, shuffle_partitions
 
@@ -36,6 +36,11 @@ class KeyRange:
     size: int
     n_rows: int
 
+    @property
+    def after_low(self) -> Position:
+        key, tie, copy = self.low
+        return key, tie, copy + 1
+
 
 def _size(ranges: Iterable[KeyRange]) -> int:
     return sum(part.size for part in ranges)
@@ -66,13 +71,10 @@ def _measure(weights: DataFrame, lows: Sequence[Position]) -> list[KeyRange]:
     return [KeyRange(tuple(low), tuple(high), *sizes) for _, low, high, *sizes in measured]
 
 
-def _weighted_sample(weights: DataFrame, n: int, seed: int) -> list[tuple[Position, float]]:
-    """Priority sampling: up to ``n`` positions in order, each with the size that it stands for."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "position"), 11) + 1) / float(1 << 53)
-    drawn = weights.select("position", "size", (F.col("size") / uniform).alias("priority"))
-    top = drawn.orderBy(F.desc("priority"), "position").take(n + 1)
-    floor = top[n].priority if len(top) > n else 0
-    return sorted((tuple(row.position), max(row.size, floor)) for row in top[:n])
+def _weighted_sample(weights: DataFrame, spacing: float, seed: int) -> list[tuple[Position, float]]:
+    """About one position per ``spacing`` of size, in order, each with the size that it stands for."""
+    drawn = weights.where(hashed_uniform(F.lit(seed), "position") * spacing < F.col("size"))
+    return sorted((tuple(row.position), max(row.size, spacing)) for row in drawn.collect())
 
 
 def _quantiles(whole: KeyRange, sample: Sequence[tuple[Position, float]], step: float) -> Iterator[Position]:
@@ -98,13 +100,14 @@ def split_ranges(weights: DataFrame, apart: Sequence[int], limit: float, seed: i
         if not any(overfull):
             break
         lows, step = [part.low for part in ranges], limit / 2
-        wanted = SAMPLES_PER_RANGE * math.ceil(_size(compress(ranges, overfull)) / step)
         # Each range is looked up as two: its first position, which is a splitter already, and the rest.
-        bounds = [bound for key, tie, copy in lows for bound in ((key, tie, copy), (key, tie, copy + 1))]
+        bounds = [bound for part in ranges for bound in (part.low, part.after_low)]
         is_open = _constant([flag for full in overfull for flag in (False, full)], "array<boolean>")
-        sample = _weighted_sample(weights.where(is_open[_range_number(bounds)]), wanted, attempt)
+        sample = _weighted_sample(weights.where(is_open[_range_number(bounds)]), step / SAMPLES_PER_RANGE, attempt)
         per_range = groupby(sample, lambda entry: bisect_right(lows, entry[0]) - 1)
         splitters = [low for number, entries in per_range for low in _quantiles(ranges[number], list(entries), step)]
+        # What follows a heavy first position may be too light ever to be sampled.
+        splitters += [part.after_low for part in compress(ranges, overfull) if part.low_size > step]
         ranges = _measure(weights, sorted(lows + splitters))
     return ranges
 
@@ -166,7 +169,8 @@ def assign_shards(
     ``key``, ``tie`` and ``size`` are integers: by default a hash of ``text``, ``doc_id`` and
     ``stored_size``. Every shard is within ``tolerance`` of the mean size, as far as large rows allow.
     Rows with the same key stay together in order of ``tie``, unless they outgrow a shard; then they
-    are divided by ``tie``, and if need be one by one. No task has to number a whole shard or a hot key.
+    are divided by ``tie``, and if need be one by one. No task has to number a hot key alone.
+    ``records`` is read twice, and must give the same rows both times.
 
     A null key or tie sorts first, and a size counts as at least 1, so null and empty texts are placed
     too. No row is cut, however long. Repeated rows get a slot each. With few rows some shards stay

@@ -38,10 +38,12 @@ def test_a_group_with_a_third_of_the_rows_is_divided_over_shards_and_tasks(large
 
 def test_shards_are_ranges_of_the_key_in_any_layout(spark, tmp_path):
     def assigned(partitions):
-        return assign_shards(spark.range(5_000, numPartitions=partitions), 4, F.col("id") ** 3, F.lit(0), F.col("id") % 7)
+        records = spark.range(5_000, numPartitions=partitions)
+        return assign_shards(records, 4, key=F.col("id") ** 3, tie=F.lit(0), size=F.col("id") % 7)
 
     write_shards(assigned(7), str(tmp_path / "shards"))
-    stored = spark.read.parquet(str(tmp_path / "shards")).select("id", "shard", "slot").orderBy("shard", "slot").collect()
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    stored = written.select("id", "shard", "slot").orderBy("shard", "slot").collect()
     assert [row.id for row in stored] == list(range(5_000))
     assert_rows(assigned(2), stored)
 
@@ -52,6 +54,12 @@ def test_odd_rows_each_get_a_slot_and_a_very_long_one_a_shard_of_its_own(spark):
     assert max(shard_sizes(rows)) == max(len((text or "").encode()) + 1 for _, text in ODD_DOCUMENTS)
 
 
+def test_light_rows_right_behind_a_huge_one_are_parted_from_it(spark):
+    size = F.when(F.col("id") == 0, 10**12).otherwise(1)
+    assigned = assign_shards(spark.range(4), 2, key=F.col("id"), tie=F.lit(0), size=size)
+    assert_rows(assigned, [(0, 0, 0), (1, 1, 0), (2, 1, 1), (3, 1, 2)])
+
+
 def test_fewer_rows_than_shards_and_no_rows(spark):
     assert_rows(assign_shards(table(spark, [(1, None)]), 16), [(1, None, 0, 0)])
     assert assign_shards(table(spark, []), 16).collect() == []
