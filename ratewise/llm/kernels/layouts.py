@@ -3,6 +3,7 @@
 import random
 import string
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 
@@ -24,7 +25,7 @@ class Layout:
     def __init__(self, seed: int):
         self.dice = random.Random(seed)
         self.semantic, self.telling = self.dice.choice((0, 0, 0.6, 1)), self.dice.choice((0, 0.5, 1, 1))
-        self.paragraph_tag = self.dice.choice(("p", "p", "p", "div"))
+        self.paragraph_tag = self.dice.choice(("p", "p", "p", "p", "div", "div", "br"))
         self.lines: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -72,7 +73,8 @@ class Layout:
     def masthead(self) -> str:
         logo = self.dice.choice(("<div>{}</div>", "<h2>{}</h2>", "{}", "<h1>{}</h1>"))
         name = self.link() if self.chance(0.6) else self.filler(3)
-        return self.box("header", logo.format(name) + self.some_of(0.5, self.menu, lambda: self.blurb(12)), "h1" in logo)
+        rest = self.some_of(0.5, self.menu, lambda: self.blurb(12))
+        return self.box("header", logo.format(name) + rest, marked="h1" in logo)
 
     def notice(self, marked: bool = False) -> str:
         return self.box("notice", self.blurb() + self.some_of(0.4, self.link, lambda: "<button>ok</button>"), marked)
@@ -80,7 +82,8 @@ class Layout:
     def advert(self, marked: bool = False) -> str:
         if self.chance(0.1):
             return f'<p class="{self.dice.choice(CUE_TOKENS["advert"].split())}">{self.filler(40)}</p>'
-        return self.box("advert", self.dice.choice((self.blurb(40), self.blurb(20) + self.link(), self.link(12))), marked)
+        offers = self.blurb(40), self.blurb(20) + self.link(), self.link(12)
+        return self.box("advert", self.dice.choice(offers), marked)
 
     def form(self) -> str:
         fields = self.some_of(0.5, self.caption, self.blurb, lambda: f"<label>{self.filler(4)}</label>")
@@ -111,10 +114,15 @@ class Layout:
         return self.box("hidden", self.blurb(100), marked=True)
 
     def line(self, tag: str, most_words: int) -> str:
-        start, linked = self.filler(most_words), self.filler(4) * (most_words > 30 and self.chance(0.25))
-        self.lines.append(f"{start} {linked}".strip())
+        """One block of the main text. It may hold a link, or be one, and may have a name of its own."""
+        plain, linked = self.filler(most_words), self.filler(6) * (most_words > 30 and self.chance(0.25))
+        if tag in ("p", "h1") and self.chance(0.03):
+            plain, linked = "", self.filler(12)
+        self.lines.append(f"{plain} {linked}".strip())
         aside = self.dice.choice(('<span class="ad">ad</span>', "<button>copy</button>")) * self.chance(0.02)
-        return f'<{tag}>{start}{f" <a>{linked}</a>" * bool(linked)}{aside}</{tag}>'
+        name = ' class="text"' * self.chance(self.telling / 8)
+        inner = f"{plain} <a>{linked}</a>{aside}" if linked else plain + aside
+        return f"{inner}<br>" if tag == "br" else f"<{tag}{name}>{inner}</{tag}>"
 
     def passage(self) -> str:
         """One element of an article's body, or something that interrupts it."""
@@ -137,17 +145,22 @@ class Layout:
         if self.chance(0.35):
             body = f'<div class="{"entry-content" * self.chance(self.telling)}">{body}</div>'
         if title and self.chance(0.2):
-            title = f"<header>{title}</header>" if self.semantic == 1 else f"<div>{title}</div>"
-        ending = self.some_of(
-            0.15, lambda: self.comments(True), lambda: self.footer(True), lambda: self.box("action", self.links(), True)
-        )
-        return title + self.box("content", body + ending) if self.chance(0.1) else self.box("content", title + body + ending)
+            title = self.box("header", title)
+        elif self.chance(0.1):
+            return title + (self.box("content", body) if self.chance(0.5) else body)
+        endings = self.comments, self.footer, partial(self.box, "action", self.links())
+        whole = title + body + self.some_of(0.15, *(partial(ending, marked=True) for ending in endings))
+        if self.chance(self.semantic * self.telling / 8):
+            return f'<article class="post {self.dice.choice(WRAPPER_NAMES)}">{whole}</article>'
+        return self.box("content", whole)
 
     def page(self) -> str:
-        column = self.some_of(0.15, self.menu, self.advert) + self.article() + self.some_of(0.3, self.comments, self.sidebar)
+        above, below = self.some_of(0.15, self.menu, self.advert), self.some_of(0.3, self.comments, self.sidebar)
+        column = above + self.article() + below
         column = f"<main>{column}</main>" if self.chance(self.semantic / 2) else self.wrapped(column, 0.35)
         columns = [self.some_of(0.25, self.sidebar), column, self.some_of(0.3, self.sidebar, self.advert)]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self.chance(0.08) else self.wrapped("".join(columns), 0.35)
+        as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = as_table if self.chance(0.08) else self.wrapped("".join(columns), 0.35)
         top = self.some_of(0.5, self.masthead, self.menu, self.advert, self.notice)
         bottom = self.some_of(0.2, self.form, self.notice, self.hidden) + self.some_of(0.9, self.footer)
         whole = self.wrapped(top + middle + bottom, 0.25)

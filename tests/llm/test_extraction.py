@@ -24,6 +24,7 @@ BODY = f"<h1>Bridge to be mended</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Bridge to be mended\n{FIRST}\nYes.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("News", "Sport", "Weather", "Contact"))
 REMARK = "<p>I have crossed that bridge every day for thirty years and I do not believe a word of any of this.</p>"
+FRAGMENTS = ("<div>", "</div>", "<p>", "</p>", "<li>", "<td>", "<a>", "<button>", "x", "<")
 
 PAGES = {
     "semantic": f"""<!doctype html><html><head><title>T</title></head><body>
@@ -37,7 +38,8 @@ PAGES = {
         <div class="comment-list">{REMARK * 3}</div></div><div class="sidebar">{REMARK}</div></div>""",
     "unnamed": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>
         <div class="x3">{f'<div class="x4"><b>reader</b>{REMARK}</div>' * 3}</div><div class="x5">© The Herald</div>""",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<p style='display: none'>Secret.</table><div>© The Herald</div>",
+    "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{BODY}<p style='display: none'>Secret.</table>
+        <div>© The Herald</div>""",
     "bare": f"<body><nav><ul>{LINKS}</ul></nav>{BODY}<footer>© The Herald</footer></body>",
 }
 
@@ -67,7 +69,7 @@ def test_markup_is_read_as_a_browser_reads_it():
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(pages=st.lists(st.lists(st.sampled_from(re.findall("<[^>]*>|.", "<div></div><p></p><li><td><a><button>x<"))).map("".join)))
+@given(pages=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_no_node_is_kept_under_a_dropped_one_whatever_the_markup_and_scores(pages):
     forest = Forest(pages)
     assert all(np.isfinite(values).all() for values in forest.features().values())
@@ -100,7 +102,8 @@ def test_odd_pages_have_defined_texts(spark, extractor):
 
 
 def test_the_job_returns_the_article_of_every_page(spark, data_dir):
-    pages = jobs.extract_main_text(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/pages.parquet"), how="right")
+    given = pd.read_parquet(f"{data_dir}/pages.parquet")
+    pages = given.merge(jobs.extract_main_text(spark, data_dir).toPandas(), how="left")
     for page in pages.itertuples():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         assert page.text == "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
