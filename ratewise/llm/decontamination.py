@@ -18,7 +18,8 @@ PORTION_BYTES = 2 << 20
 
 def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, rule: LeakRule, block_chars: int) -> DataFrame:
     def leaks_of(block: list[Row]) -> Column:
-        items = documents.sparkSession.sparkContext.broadcast(([row.item_id for row in block], [row.text for row in block]))
+        columns = [row.item_id for row in block], [row.text for row in block]
+        items = documents.sparkSession.sparkContext.broadcast(columns)
         index_of_task = []
 
         def search(texts: pa.Array) -> pa.Array:

@@ -137,4 +137,5 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = named(size=sharding.stored_size(), text_crc32="crc32(coalesce(text, ''))", key="xxhash64(text)")
     described = materialize(read_table(spark, data_dir, "documents").select("doc_id", *digests))
     assigned = sharding.assign_shards(described, SHARDS, key=F.col("key"), size=F.col("size"))
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    placement = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return assigned.selectExpr("doc_id", "size", "text_crc32", *placement)

@@ -13,10 +13,8 @@ def _grow(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth
     leaf, splits, rows = np.zeros(len(gradient), np.int64), [], np.arange(len(gradient))
     for level in range(depth):
         cells = [leaf * BINS + column for column in binned]
-        slopes, weights = (
-            np.stack([np.bincount(cell, values, BINS << level).reshape(-1, BINS) for cell in cells], axis=1).cumsum(axis=2)
-            for values in (gradient, curvature)
-        )
+        histograms = [[np.bincount(cell, values, BINS << level) for cell in cells] for values in (gradient, curvature)]
+        slopes, weights = np.reshape(histograms, (2, len(cells), -1, BINS)).swapaxes(1, 2).cumsum(axis=3)
         gain = slopes**2 / (weights + LEAF_PENALTY)
         gain += (slopes[..., -1:] - slopes) ** 2 / (weights[..., -1:] - weights + LEAF_PENALTY)
         feature, last_left = np.divmod(gain.reshape(1 << level, -1).argmax(axis=1), BINS)

@@ -31,7 +31,11 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HIDING_VALUES = {
+    "hidden": re.compile(""),
+    "aria-hidden": re.compile("true"),
+    "style": re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE),
+}
 NAMING_ATTRIBUTES = ("aria-label", "class", "id", "itemprop", "role")
 
 # The elements that become nodes, by kind. Those of the last kind do not begin a new block of text.
@@ -58,7 +62,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 PAGE_TAGS = frozenset(("body", "head", "html"))
 
 # The open elements, besides a paragraph, that a start tag ends.
-ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Tokens of class names, ids and roles, by what they hint at.
 CUE_TOKENS = {
@@ -94,7 +105,7 @@ def _cues(attributes: str) -> int:
         if name in NAMING_ATTRIBUTES:
             for token in NAME_TOKEN.findall(value):
                 cues |= CUE_OF_TOKEN.get(token.lower(), 0)
-        elif name == "hidden" or name == "aria-hidden" and "true" in value or name == "style" and INVISIBLE_STYLE.search(value):
+        elif name in HIDING_VALUES and HIDING_VALUES[name].search(value):
             cues |= HIDDEN_CUE
     return cues
 
@@ -171,7 +182,8 @@ class Forest:
     def texts(self, kept: np.ndarray) -> list[str]:
         """Per page the lines of the ``kept`` nodes."""
         is_kept = kept.tolist()
-        pages = (groupby((piece for piece in page if is_kept[piece.node]), lambda piece: piece.block) for page in self.pieces)
+        remaining = ((piece for piece in page if is_kept[piece.node]) for page in self.pieces)
+        pages = (groupby(pieces, lambda piece: piece.block) for pieces in remaining)
         return ["\n".join(filter(None, (_line(pieces) for _, pieces in blocks))) for blocks in pages]
 
     def holding(self, texts: Iterable[str]) -> np.ndarray:

@@ -16,7 +16,7 @@ def _as_rows(features: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def declared_texts(pages: pa.Array) -> pa.Array:
-    """The main text where the markup leaves no doubt, else empty: a single article, with no furniture in or around it."""
+    """The text of a page's only article, if there is no furniture in or around it; otherwise empty."""
     forest = Forest(pages.to_pylist())
     articles, flagged = forest.is_a("article"), forest.is_flagged()
     is_alone = forest.in_subtree(articles)[forest.root] == 1

@@ -101,7 +101,8 @@ class PassageIndex:
         offset = in_items[dense] - self.item_start[item]
 
         lowest = -(np.minimum(self.length[item] - rule.q - offset, 0) // rule.stride)
-        highest = np.where(offset >= self.last_start[item], -(-self.last_start[item] // rule.stride), offset // rule.stride)
+        last_start = self.last_start[item]
+        highest = np.where(offset >= last_start, -(-last_start // rule.stride), offset // rule.stride)
         n_passages = np.maximum(highest - lowest + 1, 0)
         item, band, in_text = (np.repeat(column, n_passages) for column in (item, band, in_text))
         start = self.item_start[item] + np.minimum(ranges(lowest, n_passages) * rule.stride, self.last_start[item])

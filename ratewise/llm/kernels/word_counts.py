@@ -17,7 +17,8 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batch["text"], 2 * PORTION_BYTES):
             words = Words.split(batch["text"][portion])
             distinct = pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)])
-            yield pa.record_batch({"word": distinct, "n": np.append(np.bincount(words.indices), len(words.offsets) - 1)})
+            counts = np.append(np.bincount(words.indices), len(words.offsets) - 1)
+            yield pa.record_batch({"word": distinct, "n": counts})
 
 
 def look_up_frequent(texts: pa.Array, frequent: pa.Table) -> pa.Array:

@@ -76,16 +76,22 @@ def test_leaks_are_located_among_odd_rows_in_one_block_or_several(spark, block_c
     items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, other), (3, None), (4, ""), (5, "The same row")]
     planted = [(1, f"🎬 {disguised}?"), (2, f"{LONG_TEXT} {other}"), (3, QUESTION[:40]), (4, QUESTION[40:])]
     documents, benchmark = table(spark, ODD_DOCUMENTS + planted), table(spark, items, BENCHMARK_SCHEMA)
-    rows = assert_passed_through(find_leaks(with_clashing_columns(documents, "leaks"), benchmark, block_chars=block_chars))
+    judged = find_leaks(with_clashing_columns(documents, "leaks"), benchmark, block_chars=block_chars)
+    rows = assert_passed_through(judged)
     assert len(rows) == len(ODD_DOCUMENTS + planted)
-    found = {row.doc_id: [(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks] for row in rows if row.contaminated}
+    found = {
+        row.doc_id: [(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks]
+        for row in rows
+        if row.contaminated
+    }
     assert found == {1: [(None, disguised), (1, disguised)], 2: [(2, other[:-1])]}
 
 
 def test_either_table_may_be_empty(spark):
     documents, benchmark = table(spark, [(1, QUESTION)]), table(spark, [(1, QUESTION)], BENCHMARK_SCHEMA)
     assert drop_contaminated(documents, benchmark.limit(0)).collect() == documents.collect()
-    assert find_leaks(documents.limit(0), benchmark).collect() == drop_contaminated(documents, benchmark).collect() == []
+    assert drop_contaminated(documents, benchmark).collect() == []
+    assert find_leaks(documents.limit(0), benchmark).collect() == []
 
 
 def test_a_rule_that_could_lose_matches_is_refused():

@@ -27,7 +27,8 @@ def shingles_of(text, n):
 
 
 def every_link(sets, percent):
-    return [(a, b) for a, b in combinations(set(sets), 2) if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
+    pairs = combinations(set(sets), 2)
+    return [(a, b) for a, b in pairs if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
 
 
 def groups_by_every_pair(documents, settings):
@@ -106,4 +107,5 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
 
 
 def test_the_job_matches_its_statement(spark, data_dir):
-    assert_matches_sql(jobs.group_similar_documents(spark, data_dir), jobs_sql.SIMILARITY_GROUPS, data_dir, ["documents"])
+    groups = jobs.group_similar_documents(spark, data_dir)
+    assert_matches_sql(groups, jobs_sql.SIMILARITY_GROUPS, data_dir, ["documents"])

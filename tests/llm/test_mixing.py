@@ -47,7 +47,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 
 def test_odd_rows_and_a_hot_source_are_mixed_alike_in_any_layout(spark, large_scale):
     chance = random.Random(1)
-    rows = [(n, prose(chance, chance.randint(1, 60)), chance.choice(["hot"] * 6 + ["a", "é", None, "unweighted"])) for n in range(900)]
+    sources = ["hot"] * 6 + ["a", "é", None, "unweighted"]
+    rows = [(n, prose(chance, chance.randint(1, 60)), chance.choice(sources)) for n in range(900)]
     rows += [(*row, "a") for row in ODD_DOCUMENTS] + [(900, "one two", "tiny"), (901, None, "wordless")]
     weights = {"hot": 1.0, "a": 2.0, "é": 0.2, None: 0.1, "tiny": 5.0, "wordless": 5.0, "absent": 9.0}
     listed = [*weights.items(), ("unweighted", None), ("unweighted", float("nan")), ("unweighted", -1.0)]
@@ -55,7 +56,7 @@ def test_odd_rows_and_a_hot_source_are_mixed_alike_in_any_layout(spark, large_sc
     documents = with_clashing_columns(table(large_scale, rows, SCHEMA), "weight", "target")
     mix = plan_mix(documents, table(large_scale, listed, WEIGHT_SCHEMA))
     decisions = mix.decisions().collect()
-    assert Counter((row.doc_id, row.size) for row in decisions) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter(row[:2] for row in decisions) == Counter((row[0], len(words_of(row[1]))) for row in rows)
     assert_near_targets(decisions, weights)
     assert mix.rows().columns == documents.columns
     repeated = Counter(row.doc_id for row in assert_passed_through(mix.rows()))
@@ -65,7 +66,8 @@ def test_odd_rows_and_a_hot_source_are_mixed_alike_in_any_layout(spark, large_sc
 
 def test_weights_repeat_over_the_sources_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "～", "🎬", None]
-    assert_rows(cyclic_weights(table(spark, list(zip(sources * 2)), "source string"), (5, 2, 1)), zip(sources, [5.0, 2.0, 1.0] * 2))
+    weights = cyclic_weights(table(spark, list(zip(sources * 2)), "source string"), (5, 2, 1))
+    assert_rows(weights, zip(sources, [5.0, 2.0, 1.0] * 2))
 
 
 def test_no_documents_give_an_empty_mix(spark):

@@ -27,8 +27,9 @@ def planted(spark, tmp_path_factory):
     chance, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     documents, labels = labelled_documents(chance, 300)
     original, item = prose(chance, 200), prose(chance, 25)
-    texts = [with_insults(chance, prose(chance, 50)), original, original, f"{original} So.", f"{prose(chance, 40)} {item}"]
-    rows = [(*row, chance.choice(["a", "a", "b", None])) for row in [*documents, *enumerate(texts, TOXIC), *ODD_DOCUMENTS]]
+    toxic, leak = with_insults(chance, prose(chance, 50)), f"{prose(chance, 40)} {item}"
+    documents += [*enumerate([toxic, original, original, f"{original} So.", leak], TOXIC), *ODD_DOCUMENTS]
+    rows = [(*row, chance.choice(["a", "a", "b", None])) for row in documents]
     tables = {
         "documents": with_clashing_columns(table(spark, rows, SCHEMA), "score", "leaks", "component_id", "shard"),
         "labels": table(spark, labels, "doc_id bigint, toxic int"),

@@ -24,6 +24,7 @@ from tests.llm.corpora import (
 )
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
+EMISSIONS = st.lists(st.floats(-12, 12), min_size=1, max_size=6)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def model(large_scale):
 
 
 @settings(deadline=None, database=None, max_examples=100)
-@given(texts=st.lists(st.lists(st.floats(-12, 12), min_size=1, max_size=6), min_size=1, max_size=4), seed=st.integers(0, 9))
+@given(texts=st.lists(EMISSIONS, min_size=1, max_size=4), seed=st.integers(0, 9))
 def test_forward_backward_equals_summing_over_every_tag_sequence(texts, seed):
     transitions, marginals, log_total = np.random.default_rng(seed).normal(0, 3, (3, 2)), [], 0
     for emissions in texts:
@@ -53,7 +54,8 @@ def test_forward_backward_equals_summing_over_every_tag_sequence(texts, seed):
 def test_the_gradient_is_that_of_the_likelihood(monkeypatch):
     def compare(objective, point, steps):
         point = np.random.default_rng(0).normal(size=len(point))
-        slopes = [(objective(point + step)[0] - objective(point - step)[0]) / 2e-6 for step in np.eye(len(point)) * 1e-6]
+        nudges = np.eye(len(point)) * 1e-6
+        slopes = [(objective(point + nudge)[0] - objective(point - nudge)[0]) / 2e-6 for nudge in nudges]
         assert objective(point)[1] == pytest.approx(slopes, abs=1e-5)
         return point
 

@@ -18,7 +18,11 @@ HOSTS, PATHS = st.text("ab.", min_size=1, max_size=4), st.text("ab/", max_size=4
 @settings(deadline=None, database=None, max_examples=500)
 @given(rules=st.lists(st.tuples(HOSTS, PATHS, st.booleans()), max_size=25), host=HOSTS, path=PATHS)
 def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
-    fitting = [(len(h + p), blocks, h + p) for h, p, blocks in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(domain + prefix), blocks, domain + prefix)
+        for domain, prefix, blocks in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
     [found] = trie.longest_matches(trie.build(rules), pa.array([host]), pa.array([path])).to_pylist()
     assert (found and tuple(found.values())) == max(fitting, default=None)
 
@@ -38,7 +42,8 @@ def test_odd_urls_get_the_same_verdict_from_one_trie_or_several(spark, chars_per
         f"http://{long_host}{long_path}": (long_host, long_path, "net/fr/", "block"),
         **dict.fromkeys([None, "", "a.net/es/"], ("", "", None, "allow")),
     }
-    pages = with_clashing_columns(table(spark, [(None, url) for url in expected] * 2, "page_id int, url string"), "host", "rule")
+    twice = table(spark, [(None, url) for url in expected] * 2, "page_id int, url string")
+    pages = with_clashing_columns(twice, "host", "rule")
     rules = table(spark, [*jobs.URL_RULES, *odd_rules], RULE_SCHEMA)
     rows = assert_passed_through(judge_urls(pages, rules, rule_chars_per_trie=chars_per_trie))
     assert len(rows) == 2 * len(expected)
