@@ -48,6 +48,13 @@ def spelling_lists(words: pa.Array) -> pa.Array:
     return lists(pa.concat_arrays(features).take(by_word), np.arange(len(words) + 1) * len(features))
 
 
+def mark_cues(texts: pa.Array, cues: pa.Array) -> pa.Array:
+    """For each token of each text, 1 if any of its spelling features is among the ``cues``, else 0."""
+    words = tokenize(texts)[0]
+    is_cue = np.any([pc.is_in(feature, cues).to_numpy(False) for feature in spelling_features(words.distinct)], axis=0)
+    return lists(is_cue.astype(np.int32)[words.indices], words.offsets)
+
+
 def _features(words: pa.Array) -> pa.Array:
     """What each word says about the next word, about the previous one and about itself, kind after kind."""
     as_neighbour = [pc.binary_join_element_wise(side, words, ":") for side in ("after", "before")]
@@ -79,7 +86,7 @@ def _is_first(offsets: np.ndarray) -> np.ndarray:
     return is_first[:-1]
 
 
-def pair_marginals(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pair_marginals(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, ...]:
     """``P(previous tag, tag)`` per word, and the word's term in the log normaliser of its text.
 
     The potential of a text's first word ignores the previous tag, so all texts can form one chain.

@@ -6,14 +6,17 @@ common in toxic documents than in clean ones. Scoring reads nothing but the text
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
+from ratewise.functions.numeric import hashed_uniform
 from ratewise.llm.columns import let, per_text, with_fields
 from ratewise.llm.kernels import crf
+from ratewise.llm.sampling import lowest_draws
 from ratewise.operators.joins import lookup
 from ratewise.runtime import materialize, scratch_scope, union_all
 
@@ -84,16 +87,14 @@ def fit_tagger(sequences: DataFrame, settings: ToxicitySettings = ToxicitySettin
     }
     usable = sequences.where("size(tokens) = size(tags) AND size(tokens) > 0")
     starts = F.explode(F.sequence(F.lit(1), F.size("tokens"), length))
-    runs = materialize(usable.withColumn("start", starts).select(*named(**cut)))
+    counted = usable.withColumn("start", starts).select(*named(**cut)).groupBy(*cut).count()
+    runs = materialize(counted.withColumn("draw", hashed_uniform(F.lit(settings.seed), "tokens", "tags")))
 
-    order = F.xxhash64(F.lit(settings.seed), "tokens"), "tags"
-    counts = dict(runs.groupBy("marked").count().collect())
+    counts = {True: 0, False: 0} | dict(runs.groupBy("marked").count().collect())
     sample = union_all(
-        runs.where(F.col("marked") == marked)
-        .orderBy(*order)
-        .limit(settings.max_runs)
-        .withColumn("weight", F.lit(max(counts.get(marked, 0) / settings.max_runs, 1.0)))
-        for marked in (True, False)
+        lowest_draws(runs.where(F.col("marked") == marked), settings.max_runs, n_runs)
+        .withColumn("weight", F.col("count") * max(n_runs / settings.max_runs, 1.0))
+        for marked, n_runs in counts.items()
     ).toArrow()
     tags, weight = _column(sample, "tags").flatten().to_numpy(), sample["weight"].to_numpy()
     return ToxicityModel(crf.Tagger.fit(_column(sample, "tokens"), tags, weight, settings.penalty, settings.steps))
@@ -111,8 +112,8 @@ def find_cues(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings
         "'word', word, 'neighbours', hash(get(tokens, at - 1), get(tokens, at + 1)))) AS uses",
     ).select("toxic", "document", F.inline("uses"))
     contexts = uses.groupBy("word", "neighbours", "toxic").agg(*named(document="min(if(toxic, document, NULL))"))
-    per_word = named(n_toxic="count_if(toxic)", n_clean="count_if(NOT toxic)", one="min(document)", other="max(document)")
-    words = materialize(contexts.groupBy("word").agg(*per_word))
+    per_label = named(n_toxic="count_if(toxic)", n_clean="count_if(NOT toxic)")
+    words = materialize(contexts.groupBy("word").agg(*per_label, *named(one="min(document)", other="max(document)")))
     all_toxic, all_clean = words.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -131,13 +132,15 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Toxicity
     """``(text, toxic, tokens)``. The sample is drawn from the ids, so that only its own texts are shuffled."""
     given = labels.select("doc_id", *named(toxic="int(toxic)")).where("toxic IN (0, 1)")
     verdicts = materialize(given.groupBy("doc_id").agg(*named(toxic="max(toxic) = 1")))
-    keyed = documents.select("doc_id", "text", *named(draw=F.xxhash64(F.lit(settings.seed), "text")))
-    distinct = lookup(keyed.drop("text"), verdicts, "doc_id", "inner").groupBy("draw").agg(*named(toxic="max(toxic)"))
-    stored = materialize(distinct)
+    keyed = documents.select("doc_id", "text", *named(text_hash="xxhash64(text)"))
+    labelled = lookup(materialize(keyed.drop("text")), verdicts, "doc_id", "inner")
+    distinct = materialize(labelled.groupBy("text_hash").agg(*named(toxic="max(toxic)")))
+    counts = {True: 0, False: 0} | dict(distinct.groupBy("toxic").count().collect())
+    drawable = distinct.withColumn("draw", hashed_uniform(F.lit(settings.seed), "text_hash"))
     drawn = union_all(
-        stored.where(F.col("toxic") == toxic).orderBy("draw").limit(settings.max_documents) for toxic in (True, False)
+        lowest_draws(drawable.where(F.col("toxic") == toxic), settings.max_documents, n) for toxic, n in counts.items()
     )
-    texts = keyed.join(F.broadcast(drawn), "draw").select("text", "toxic").distinct()
+    texts = keyed.join(F.broadcast(drawn), "text_hash").select("text", "toxic").distinct()
     return materialize(texts.withColumn("tokens", per_text(crf.token_lists, "array<string>", "text", PORTION_BYTES)))
 
 
@@ -152,14 +155,8 @@ def fit_toxicity(
     """
     with scratch_scope(documents.sparkSession):
         sample = _labelled_sample(documents, labels, settings)
-        cues = find_cues(sample, settings)
-
-        def is_cue(word: Column) -> Column:
-            closed = F.concat(word, F.lit(" "))
-            spellings = [closed, *(F.left(closed, F.lit(length)) for length in crf.PREFIX_LENGTHS)]
-            return F.exists(F.array(*spellings), lambda spelling: spelling.isin(cues)).cast("int")
-
-        marked = sample.withColumn("cues", F.transform("tokens", is_cue))
+        mark_cues = partial(crf.mark_cues, cues=pa.array(find_cues(sample, settings), pa.string()))
+        marked = with_fields(sample, F.struct(per_text(mark_cues, "array<int>", "text", PORTION_BYTES).alias("cues")))
         model = fit_tagger(marked.withColumn("tags", F.expr("transform(cues, cue -> cue * int(toxic))")), settings)
         scored = sample.select(*named(peaks=model.tagged().peaks, toxic="double(toxic)")).toArrow()
     peaks, verdicts = _column(scored, "peaks").flatten().to_numpy(), scored["toxic"].to_numpy()
