@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm.columns import text_of
+from ratewise.llm.columns import text_of, with_fields
 from ratewise.llm.components import connected_labels
 from ratewise.llm.kernels import shingles
 from ratewise.operators.joins import Side, lookup, lookup_all
-from ratewise.runtime import materialize, measured, releasing_shuffles, stored_result
+from ratewise.runtime import materialize, measured, releasing_shuffles, shuffle_partitions, stored_result
 
 CENSUS_SCHEMA = (
     "members array<struct<doc_id: bigint, text_hash: bigint, fingerprint: bigint, size: bigint>>, "
@@ -36,6 +36,9 @@ SET_SCHEMA = "fingerprint bigint, size bigint, grams array<bigint>, signature ar
 SET_KEY = ("fingerprint", "size")
 SIGNATURE = [f"bits{word}" for word in range(shingles.SIGNATURE_WORDS)]
 
+# The signature bits that all, and that any, of some sets have.
+BIT_BOUNDS = {"all": "bit_and", "any": "bit_or"}
+
 # This bounds the broadcast of hot n-grams to 64 MB.
 MAX_HOT_GRAMS = 1 << 22
 
@@ -67,6 +70,7 @@ def _ordered_sets(texts: DataFrame, census: DataFrame, settings: JoinSettings) -
     context = texts.sparkSession.sparkContext
     total = census.select(F.inline("members")).agg(F.sum("size")).first()[0] or 1
     parts = max(math.ceil(total / settings.grams_per_part), context.defaultParallelism)
+    tasks = min(parts, max(shuffle_partitions(texts.sparkSession), context.defaultParallelism))
     counts = census.select(F.inline("repeats")).groupBy("gram").agg(*named(n="sum(n)"))
     hot = context.broadcast(counts.where(F.col("n") >= max(settings.hot_frequency, total / MAX_HOT_GRAMS)).toArrow())
     n, percent = settings.n, settings.percent
@@ -80,18 +84,19 @@ def _ordered_sets(texts: DataFrame, census: DataFrame, settings: JoinSettings) -
     def assemble(parcels: pa.Table) -> pa.Table:
         return shingles.assemble_sets(parcels, percent)
 
-    by_gram = texts.select("text").mapInArrow(deal, PARCEL_SCHEMA).repartitionById(parts, "part")
-    by_set = by_gram.groupBy("part").applyInArrow(rank, PARCEL_SCHEMA).repartitionById(parts, "part")
+    by_gram = texts.select("text").mapInArrow(deal, PARCEL_SCHEMA).repartitionById(tasks, "part")
+    by_set = by_gram.groupBy("part").applyInArrow(rank, PARCEL_SCHEMA).repartitionById(tasks, "part")
     sets = by_set.groupBy("part").applyInArrow(assemble, SET_SCHEMA)
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     """``(node, size, fragment, grams)``, cut at quantiles of one pseudo-random n-gram per set."""
-    quantiles = F.approx_percentile(F.expr("grams[pmod(fingerprint, size(grams))]"), [i / fragments for i in range(fragments)])
+    one_gram = F.expr("grams[pmod(fingerprint, size(grams))]")
+    quantiles = F.approx_percentile(one_gram, [number / fragments for number in range(fragments)])
     pivots = (sets.agg(quantiles).first()[0] or [])[1:]
     ends = [F.size(F.filter("grams", lambda gram: gram < pivot)) for pivot in pivots]
-    cuts = sets.select("node", "size", "grams", F.explode(F.array(F.array(F.lit(0), *ends, F.size("grams")))).alias("cuts"))
+    cuts = with_fields(sets, F.struct(F.array(F.lit(0), *ends, F.size("grams")).alias("cuts")))
     pieces = F.expr("transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(grams, cuts[i] + 1, cut - cuts[i]))")
     return cuts.select("node", "size", F.posexplode(pieces).alias("fragment", "grams")).where("size(grams) > 0")
 
@@ -111,7 +116,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _as_bounds(*columns: str) -> list[Column]:
     """A prefix row as the ``other`` side of ``_may_link``."""
-    bits = {f"{kind}_{name}": name for name in SIGNATURE for kind in ("all", "any")}
+    bits = {f"{kind}_{name}": name for name in SIGNATURE for kind in BIT_BOUNDS}
     return named(**{f"other_{name}": name for name in ("size", "reach", "lone", *columns)}, **bits)
 
 
@@ -138,8 +143,10 @@ class _Index:
         n = settings.n
         census = materialize(texts.mapInArrow(lambda batches: shingles.take_census(batches, n), CENSUS_SCHEMA))
         sets = _ordered_sets(texts, census, settings)
-        segments, prefixes = materialize(_segments(sets, settings.fragments)), materialize(_prefixes(sets, settings.percent))
-        return cls(census.select(F.inline("members")), sets.select("node", *SET_KEY), segments, prefixes, settings.percent)
+        segments = materialize(_segments(sets, settings.fragments))
+        prefixes = materialize(_prefixes(sets, settings.percent))
+        members = census.select(F.inline("members"))
+        return cls(members, sets.select("node", *SET_KEY), segments, prefixes, settings.percent)
 
     def pairs_with_typical_sets(self) -> DataFrame:
         """Candidates ``(a, b)`` in which ``b`` is the most typical set of its size class under some n-gram."""
@@ -147,7 +154,8 @@ class _Index:
         most_typical = F.max_by(F.struct(*_as_bounds("node")), F.struct("commonness", "node"))
         typical = self.prefixes.where("reach >= size").groupBy("gram", size_class).agg(most_typical.alias("bounds"))
         met = lookup(self.prefixes, typical.select("gram", "bounds.*"), "gram", "inner")
-        return met.where(_may_link(self.percent) & F.expr("node != other_node")).select(*named(a="node", b="other_node"))
+        paired = met.where(_may_link(self.percent)).where("node != other_node")
+        return paired.select(*named(a="node", b="other_node"))
 
     def pairs_across(self, labels: DataFrame | None = None) -> DataFrame:
         """Candidates ``(a, b)`` that include every link between different ``labels``; ``b`` is never the larger.
@@ -158,9 +166,11 @@ class _Index:
         if labels is None:
             entries = self.prefixes.withColumn("label", F.col("node"))
         else:
-            entries = materialize(lookup(self.prefixes, labels, "node").withColumn("label", F.coalesce("label", "node")))
-        smaller, cell = entries.where("reach >= size").select("gram", *_as_bounds("node", "label")), ("gram", "other_label", "other_size")
-        bits = {f"{kind}_{name}": f"{fold}({kind}_{name})" for name in SIGNATURE for kind, fold in (("all", "bit_and"), ("any", "bit_or"))}
+            labelled = lookup(self.prefixes, labels, "node")
+            entries = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+        smaller = entries.where("reach >= size").select("gram", *_as_bounds("node", "label"))
+        cell = "gram", "other_label", "other_size"
+        bits = {f"{kind}_{name}": f"{fold}({kind}_{name})" for name in SIGNATURE for kind, fold in BIT_BOUNDS.items()}
         cells = smaller.groupBy(*cell).agg(*named(other_reach="max(other_reach)", other_lone="min(other_lone)", **bits))
         is_ahead = F.expr("label != other_label AND (size > other_size OR size = other_size AND label > other_label)")
         met = lookup(entries, cells, "gram", "inner").where(is_ahead & _may_link(self.percent))
@@ -171,10 +181,11 @@ class _Index:
     def links_among(self, candidates: DataFrame) -> DataFrame:
         """``(a, b, n_common, n_either)`` for the candidates whose overlaps, summed over the fragments, suffice."""
         pairs = materialize(candidates.distinct())
-        sides = [Side(self.segments.toDF(end, f"size_{end}", f"fragment_{end}", f"grams_{end}"), (end,)) for end in "ab"]
+        sides = [Side(self.segments.toDF(x, f"size_{x}", f"fragment_{x}", f"grams_{x}"), (x,)) for x in "ab"]
         per_fragment = lookup_all(pairs, sides, "inner").where("fragment_a = fragment_b")
         overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b")))
-        summed = per_fragment.groupBy("a", "b").agg(*named(n_common=overlap, n_either=F.expr("max(size_a + size_b)") - overlap))
+        sums = named(n_common=overlap, n_either=F.expr("max(size_a + size_b)") - overlap)
+        summed = per_fragment.groupBy("a", "b").agg(*sums)
         return materialize(summed.where(f"100 * n_common >= {self.percent} * n_either"))
 
     def grouped_members(self, labels: DataFrame) -> DataFrame:
@@ -243,7 +254,8 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
         index = _Index.of(documents, settings)
         smallest = index.members.groupBy(*SET_KEY).agg(*named(doc_id="min(doc_id)"))
         names = measured(index.sets.join(smallest, list(SET_KEY)).select("node", "doc_id"))
-        links = lookup_all(index.links_among(index.pairs_across()), [Side(names.toDF(end, f"id_{end}"), (end,)) for end in "ab"])
+        sides = [Side(names.toDF(end, f"id_{end}"), (end,)) for end in "ab"]
+        links = lookup_all(index.links_among(index.pairs_across()), sides)
         ids = F.array_sort(F.array("id_a", "id_b"))
         return links.select(*named(doc_id=ids[0], other_id=ids[1]), "n_common", "n_either")
 

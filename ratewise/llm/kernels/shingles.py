@@ -30,7 +30,7 @@ from ratewise.llm.kernels.arrays import (
 HASH_BITS = 56
 CLASSES_PER_DOUBLING = 2
 SIGNATURE_WORDS = 4
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
 RUN = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
 PARCEL = pa.schema({"part": pa.int32(), "runs": pa.binary(), "grams": pa.binary()})
@@ -117,7 +117,7 @@ def take_census(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Record
             members = struct(**identity, fingerprint=runs["fingerprint"].copy(), size=runs["size"].astype(np.int64))
             distinct, counts = np.unique(_without_copies(runs, grams)[1], return_counts=True)
             repeats = struct(gram=distinct[counts > 1], n=counts[counts > 1])
-            yield pa.record_batch({"members": lists(members, [0, len(members)]), "repeats": lists(repeats, [0, len(repeats)])})
+            yield pa.record_batch([lists(rows, [0, len(rows)]) for rows in (members, repeats)], ["members", "repeats"])
 
 
 def deal_grams(batches: Iterator[pa.RecordBatch], n: int, hot: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
