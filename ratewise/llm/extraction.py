@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm.columns import per_text, text_of
+from ratewise.functions.numeric import hashed_uniform
+from ratewise.llm.columns import per_text, text_of, with_fields
 from ratewise.llm.kernels import layouts, main_text
 from ratewise.llm.kernels.boosting import BoostedTrees
+from ratewise.llm.sampling import lowest_draws
+from ratewise.runtime import materialize
 
 EXAMPLES_TYPE = "array<struct<features: array<float>, kept: boolean>>"
 PORTION_BYTES = 2 << 20
@@ -44,7 +47,7 @@ class Extractor:
         give no rows. Other columns pass through, nulls included, unless a result has their name.
         """
         text = per_text(partial(main_text.extract, trees=self.trees), "string", html, PORTION_BYTES)
-        return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+        return with_fields(pages, F.struct(text.alias("text"))).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def self_labelled_pages(pages: DataFrame, sampled: int = 300, composed: int = 2500, html: str = "html") -> DataFrame:
@@ -53,21 +56,27 @@ def self_labelled_pages(pages: DataFrame, sampled: int = 300, composed: int = 25
     Of at most ``sampled`` of the ``pages``, those count whose markup declares the main text. So that the
     trees also know pages without such markup, ``composed`` pages of generated layouts are added.
     """
-    spark, keyed = pages.sparkSession, pages.select(*named(html=text_of(html), draw=F.xxhash64(html)))
-    drawn = keyed.select("draw").distinct().orderBy("draw").limit(sampled)
-    sample = keyed.join(F.broadcast(drawn), "draw").select("html").distinct()
+    spark, keyed = pages.sparkSession, pages.select(*named(html=text_of(html), draw=hashed_uniform(html)))
+    draws = materialize(keyed.select("draw").distinct())
+    drawn = lowest_draws(draws, sampled, draws.count())
+    sample = materialize(keyed.join(F.broadcast(drawn), "draw").select("html").distinct())
     declared = sample.withColumn("text", per_text(main_text.declared_texts, "string", "html", PORTION_BYTES))
     seeds = spark.range(composed, numPartitions=spark.sparkContext.defaultParallelism)
     return declared.where("text != ''").union(seeds.mapInArrow(layouts.compose_pages, "html string, text string"))
 
 
 def fit_extractor(labelled: DataFrame, settings: ExtractorSettings = ExtractorSettings()) -> Extractor:
-    """Learn from pages ``(html, text)`` whose text has the blocks to keep, one per line. Null labels are left out."""
+    """Learn from pages ``(html, text)`` whose text has the blocks to keep, one per line.
+
+    Repeated pages count once, and those with a null text are left out.
+    """
     examples = F.arrow_udf(main_text.examples, EXAMPLES_TYPE)(text_of("html"), text_of("text"))
-    nodes = labelled.where("text IS NOT NULL").select(*named(page="xxhash64(html)"), F.posexplode(examples))
-    drawn = nodes.select("col.*", *named(draw=F.xxhash64(F.lit(settings.seed), "page", "pos")))
-    sample = drawn.orderBy("draw", "kept").limit(settings.max_nodes).toArrow()
+    distinct = labelled.select("html", "text").where("text IS NOT NULL").distinct()
+    nodes = distinct.select(*named(page="xxhash64(html, text)"), F.posexplode(examples))
+    drawable = materialize(nodes.select("col.*", *named(draw=hashed_uniform(F.lit(settings.seed), "page", "pos"))))
+    sample = lowest_draws(drawable, settings.max_nodes, drawable.count()).toArrow()
     if not len(sample):
         raise ValueError("There is no labelled page with any text to learn from.")
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    return Extractor(BoostedTrees.fit(rows, sample["kept"].to_numpy(), settings.trees, settings.depth, settings.learning_rate))
+    trees = BoostedTrees.fit(rows, sample["kept"].to_numpy(), settings.trees, settings.depth, settings.learning_rate)
+    return Extractor(trees)
