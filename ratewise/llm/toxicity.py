@@ -103,7 +103,8 @@ def fit_tagger(sequences: DataFrame, settings: ToxicitySettings = ToxicitySettin
 def find_cues(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> list[str]:
     """The words, closed by a space, and beginnings of words that mark the ``toxic`` among rows of ``tokens``.
 
-    A word counts once per pair of neighbours, so that a passage does not become a cue by being copied.
+    A word counts once per pair of neighbours, so that a passage does not become a cue by being copied. A
+    beginning must also mark the words that no longer cue explains, or it would tag their harmless kin.
     """
     uses = labelled.selectExpr(
         "toxic",
@@ -119,13 +120,17 @@ def find_cues(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings
         return []
 
     spellings = F.array_distinct(per_text(crf.spelling_lists, "array<string>", "word", PORTION_BYTES))
-    per_cue = named(n_toxic="sum(n_toxic)", n_clean="sum(n_clean)", in_several="min(one) < max(other)")
-    candidates = words.withColumn("cue", F.explode(spellings)).groupBy("cue").agg(*per_cue)
+    totals = named(n_toxic="sum(n_toxic)", n_clean="sum(n_clean)", in_several="min(one) < max(other)")
+    spelled = materialize(words.withColumn("spellings", spellings))
+    candidates = spelled.withColumn("cue", F.explode("spellings")).groupBy("cue").agg(*totals)
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     share, bar = toxic / (toxic + clean), settings.cue_ratio * all_toxic / (settings.cue_ratio * all_toxic + all_clean)
     evidence = toxic * F.log(share / bar) + F.coalesce(clean * F.log((1 - share) / (1 - bar)), F.lit(0))
-    cues = candidates.where(F.col("in_several") & (share > bar) & (evidence >= settings.cue_evidence))
-    return [row.cue for row in cues.orderBy(evidence.desc(), "cue").take(settings.max_cues)]
+    evident = candidates.where(F.col("in_several") & (share > bar) & (evidence >= settings.cue_evidence))
+    best = [row.cue for row in evident.orderBy(evidence.desc(), "cue").take(settings.max_cues)]
+    longest = F.array_max(F.filter("spellings", lambda spelling: spelling.isin(best)))
+    on_their_own = spelled.groupBy(longest.alias("cue")).agg(*totals).where(share > bar)
+    return sorted(row.cue for row in on_their_own.collect() if row.cue)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:

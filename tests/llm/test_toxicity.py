@@ -14,6 +14,7 @@ from ratewise.llm import jobs
 from ratewise.llm.kernels import crf
 from ratewise.llm.toxicity import THRESHOLD, ToxicitySettings, find_cues, fit_tagger, fit_toxicity
 from tests.llm.corpora import (
+    INSULTS,
     LONG_TEXT,
     ODD_DOCUMENTS,
     assert_passed_through,
@@ -95,7 +96,16 @@ def test_a_passage_does_not_become_a_cue_by_being_copied(spark):
     rows = [(text[:-1].split(), bool(toxic)) for (_, text), (_, toxic) in zip(documents, labels)]
     rows += [(["some", "harmless", "words", "quubix", prose(chance, 1)], True) for _ in range(50)]
     cues = find_cues(table(spark, rows, "tokens array<string>, toxic boolean"))
-    assert {"quubix ", "zorvex"} <= set(cues) and all(cue.startswith(("quu", "zor")) for cue in cues)
+    assert set(cues) == {f"{insult} " for insult in INSULTS}
+
+
+def test_a_harmless_word_is_no_cue_for_beginning_like_an_insult(spark):
+    chance = random.Random(4)
+    documents, labels = labelled_documents(chance, 400)
+    texts = [text[:-1] + " quuma" * (doc_id % 12 == 0) for doc_id, text in documents]
+    rows = [(text.split(), bool(toxic)) for text, (_, toxic) in zip(texts, labels)]
+    cues = find_cues(table(spark, rows, "tokens array<string>, toxic boolean"))
+    assert crf.mark_cues(pa.array(["quubix quuma"]), pa.array(cues)).to_pylist() == [[1, 0]]
 
 
 def test_without_labels_nothing_is_toxic(spark):
