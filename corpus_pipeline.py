@@ -13,12 +13,21 @@ from ratewise.llm import decontamination, jaccard, jobs, sharding
 from ratewise.runtime import releasing_shuffles
 from ratewise.sources.output import Output
 
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has its own limit; each is held several times over."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model of the folder's labels finds toxic anywhere in their text.
 
     Null and empty texts stay, null ids make no difference, and repeated rows stay or go together.
     """
+    _limit_batches(spark)
     return jobs.standard_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -27,6 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null ids come last. Texts without words are groups of their own, and a repeated row stays once.
     """
+    _limit_batches(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.JoinSettings(n=5, percent=80))
 
 
@@ -35,6 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, null ids make no difference, and repeated rows stay or go together.
     """
+    _limit_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
