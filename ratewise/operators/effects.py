@@ -18,6 +18,7 @@ from ratewise.operators.joins import Side, lookup_all
 from ratewise.runtime import literal_table, map_concurrently, materialize
 
 DEFAULT_PENALTY = 5.0
+CHECKED_RATING = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
 
 PARAMETER_SCHEMA = (
     "mu double, n_fit bigint, penalty double,"
@@ -104,8 +105,7 @@ class EffectModel:
 
     def _key_totals(self, train: DataFrame, term: Term, movies: DataFrame | None, weight: str | None) -> DataFrame:
         """Per key, the row count and the sum of the ratings less the effects so far."""
-        checked = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
-        remainder = " - ".join([checked, *(earlier.name for earlier in self.effects)])
+        remainder = " - ".join([CHECKED_RATING, *(earlier.name for earlier in self.effects)])
         sums = named(n=f"sum({weight or 1})", total=f"sum({weight or 1} * ({remainder}))")
         # The effects so far have counted these very rows, so finding their hot keys takes no pass.
         counts = {earlier.keys: table for earlier, table in self.effects.items()}

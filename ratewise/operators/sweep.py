@@ -8,6 +8,8 @@ not depend on the grid, and no rating crosses the network with more than a few n
   summed and joined back where the rows already are.
 * The genres effect is never joined back. It is constant in its group, so the squared error that
   remains follows from the group's sums.
+* In cross-validation a row carries its item's sums for every fold, and fans out over the folds only
+  after it has been brought to its user.
 
 Below, ``e0``, ``e1`` and ``e2`` are a row's errors with no, one and two effects, and ``sse0`` to
 ``sse3`` are sums of squared errors.
@@ -21,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.operators.effects import ITEM, fit_effects, separately_per
+from ratewise.functions.numeric import double_literal
+from ratewise.operators.effects import CHECKED_RATING, ITEM, fit_effects
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import mark_held, with_folds
@@ -70,6 +73,51 @@ class _Lanes:
         return rows.selectExpr("*", f"explode(sequence(0, {self.blocks - 1})) AS block")
 
 
+class _HoldoutModel:
+    """The mean and the ``item_sums`` of the rows that are not ``held``."""
+
+    groups = ()
+
+    def __init__(self, rows: DataFrame):
+        model = fit_effects(rows.where("NOT held"), terms=[ITEM])
+        self.item_sums = model.effects[ITEM].drop(ITEM.name)
+        self.carried = ["held", "n", "s", *named(e0=F.col("rating") - model.prediction(0))]
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class _FoldModels:
+    """The means and the ``item_sums`` with each fold left out in turn, as slots of arrays."""
+
+    groups = ("fold",)
+    carried = ("own_fold", "rating", "counts", "totals")
+
+    def __init__(self, rows: DataFrame, folds: int):
+        def per_fold(aggregate: str) -> str:
+            return f"array({', '.join(aggregate.format(fold=fold) for fold in range(folds))})"
+
+        counts = per_fold("count_if(own_fold != {fold})")
+        totals = per_fold(f"sum({CHECKED_RATING}) FILTER (WHERE own_fold != {{fold}})")
+        self.item_sums = materialize(rows.groupBy("item_id").agg(*named(counts=counts, totals=totals)))
+        self.means = self.item_sums.selectExpr(per_fold("sum(totals[{fold}]) / sum(counts[{fold}])")).first()[0]
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0, {len(self.means) - 1})) AS fold")
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        """Add ``held``, ``e0``, ``n`` and ``s`` under the model of each row's ``fold``, if that has seen its item."""
+        mu = f"array({', '.join(map(double_literal, self.means))})[fold]"
+        sums = named(n="counts[fold]", s=f"totals[fold] - counts[fold] * {mu}")
+        return rows.select("*", *named(held="fold = own_fold", e0=f"rating - {mu}"), *sums).where("n > 0")
+
+
+_Models = _HoldoutModel | _FoldModels
+
+
 def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
     return rows.selectExpr("*", *lanes.each("e0 - s / (n + {lam_item}) AS e1_{k}"))
 
@@ -80,14 +128,18 @@ def _user_effects(rows: DataFrame, keys: Sequence[str], lanes: _Lanes) -> DataFr
     return training_errors.groupBy(*keys, "block").agg(*map(F.expr, effects))
 
 
-def _with_user_errors(clustered: DataFrame, users: Salting, lanes: _Lanes) -> DataFrame:
+def _with_user_errors(clustered: DataFrame, users: Salting, models: _Models, lanes: _Lanes) -> DataFrame:
     """An ordinary user's effects never leave their partition; those of the few hot users are broadcast."""
+
+    def effects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _user_effects(models.applied(models.fan_out(rows)), [*keys, *models.groups], lanes)
+
     ordinary = clustered.where(~users.is_hot())
-    joined = ordinary.join(_user_effects(ordinary, users.shuffle_keys, lanes).hint("merge"), list(users.shuffle_keys))
+    joined = ordinary.join(effects(ordinary, users.shuffle_keys).hint("merge"), list(users.shuffle_keys))
     if users.hot:
         hot = clustered.where(users.is_hot())
-        joined = joined.unionByName(hot.join(F.broadcast(_user_effects(hot, users.keys, lanes)), list(users.keys)))
-    return _with_item_errors(joined, lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
+        joined = joined.unionByName(hot.join(F.broadcast(effects(hot, users.keys)), list(users.keys)))
+    return _with_item_errors(models.applied(joined), lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
 
 
 def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
@@ -131,33 +183,29 @@ def _scores(squared_errors: DataFrame, grid: Sequence[Penalties], depth: int, gr
     )
 
 
-def _with_item_sums(rows: DataFrame, genres: DataFrame | None, group: str | None) -> DataFrame:
-    """Add ``e0``, and the item's ``n`` and ``s`` in the training rows, leaving out rows of unseen items."""
-    *means, item = terms = separately_per(group, [ITEM]) if group else [ITEM]
-    model = fit_effects(rows.where("NOT held"), terms=terms)
-    sides = [] if genres is None else [ITEM.side(genres)]
-    sides += [item.side(model.effects[item].drop(item.name))]
-    sides += [mean.side(model.effects[mean].drop("n", "s")) for mean in means]
-    return lookup_all(rows, sides).where("n > 0").withColumn("e0", F.col("rating") - model.prediction(len(means)))
-
-
-def curves_of_marked_rows(
-    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int = 3, group: str | None = None
+def _curves(
+    rows: DataFrame, models: _Models, movies: DataFrame | None, grid: Sequence[Penalties], depth: int
 ) -> DataFrame:
-    """``penalty_curves`` of one table whose test rows are marked ``held``, optionally with a model per ``group``."""
-    lanes, groups = _Lanes(grid), [group] if group else []
-    genres = movies.select("item_id", "genres") if depth == 3 and "genres" not in rows.columns else None
-    carried = [*groups, "user_id", "held", "e0", "n", "s", *(["genres"] if depth == 3 else [])]
-    narrow = _with_item_sums(rows, genres, group).select(carried)
+    lanes, genres = _Lanes(grid), ["genres"] if depth == 3 else []
+    listed = [ITEM.side(movies.select("item_id", "genres"))] if genres and "genres" not in rows.columns else []
+    with_sums = lookup_all(rows, [*listed, ITEM.side(models.item_sums.withColumn("is_seen", F.lit(True)))])
+    narrow = with_sums.where("is_seen").select("user_id", *models.carried, *genres)
 
     def score(errors: DataFrame) -> DataFrame:
-        return materialize(_scores(_squared_errors(errors, lanes, depth, groups), grid, depth, groups))
+        return materialize(_scores(_squared_errors(errors, lanes, depth, models.groups), grid, depth, models.groups))
 
     if depth == 1:
-        return score(_with_item_errors(lanes.fan_out(narrow), lanes))
-    users = Salting.measure(rows, [*groups, "user_id"])
+        return score(_with_item_errors(lanes.fan_out(models.applied(models.fan_out(narrow))), lanes))
+    users = Salting.measure(rows, ["user_id"])
     with cached(users.cluster(narrow)) as clustered:
-        return score(_with_user_errors(clustered, users, lanes))
+        return score(_with_user_errors(clustered, users, models, lanes))
+
+
+def curves_of_marked_rows(
+    rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int = 3
+) -> DataFrame:
+    """``penalty_curves`` of one table whose test rows are marked ``held``."""
+    return _curves(rows, _HoldoutModel(rows), movies, grid, depth)
 
 
 def penalty_curves(
@@ -189,8 +237,8 @@ def cross_validate(
     seed: int = 9,
 ) -> DataFrame:
     """``penalty_curves`` with each fold held out in turn, as ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
-    rows = with_folds(ratings.drop("ts"), seed, folds).selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
-    curves = curves_of_marked_rows(rows.selectExpr("*", "fold = own_fold AS held"), movies, grid, group="fold")
+    rows = with_folds(ratings.drop("ts"), seed, folds)
+    curves = _curves(rows, _FoldModels(rows, folds), movies, grid, depth=3)
     return curves.groupBy("depth", *Penalties._fields).agg(
         *named(n_scored="sum(n_scored)", mean_rmse="avg(rmse)", sd_rmse="stddev_samp(rmse)")
     )

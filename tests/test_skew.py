@@ -1,8 +1,11 @@
 """Joins and rankings give the plain result and spread a hot key over several tasks."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.operators import sweep
 from ratewise.operators.joins import Side, lookup, lookup_all
 from ratewise.operators.profiling import activity
 from ratewise.operators.ranking import first_rows, first_rows_per_group, number_rows
@@ -55,6 +58,21 @@ def test_lookups_on_one_key_shuffle_the_rows_once(large_scale):
     assert plan_of(lookup_all(skewed(large_scale), sides)).count("hashpartitioning") == 1 + len(sides)
 
 
+def test_cross_validation_brings_each_rating_to_its_user_once(catalogs):
+    catalog, kept, cached = catalogs["hostile"], [], sweep.cached
+
+    def counted(rows):
+        kept.append(rows.count())
+        return cached(rows)
+
+    with mock.patch.object(sweep, "cached", counted), checked_writes(catalog.spark) as plans:
+        sweep.cross_validate(catalog.usable_ratings(), catalog.movies(), sweep.shared_penalties([1.0, 2.0]))
+    assert kept == [catalog.usable_ratings().count()]
+    # Ratings travel with their salt; the only exchange by user without it adds up the parts of hot users.
+    by_user = [line for line in plans[-1].splitlines() if "hashpartitioning(" in line and "_salt_user_id" in line]
+    assert by_user and all("REPARTITION" in line for line in by_user)
+
+
 def test_numbering_needs_no_window_and_has_no_gaps(large_scale):
     numbered = number_rows(skewed(large_scale), [F.desc_nulls_last("key")], "number")
     assert "Window" not in plan_of(numbered)
