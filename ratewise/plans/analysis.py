@@ -17,7 +17,6 @@ from ratewise.runtime import run_concurrently, union_all
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.folders import list_files
 from ratewise.sources.output import Output, Tables
-from ratewise.sources.reports import same_rows
 
 
 class Analysis:
@@ -61,15 +60,6 @@ class Analysis:
         )
 
 
-def _claim_for_archives(output: Output, archive_dir: str) -> None:
-    """Note the name, length and time of each archive, so that the output folder is never resumed on others."""
-    present = list_files(output.spark, archive_dir)
-    if not output.table("archives").exists():
-        output.publish("archives", present)
-    elif not same_rows(present, output.read("archives")):
-        raise ValueError(f"{output.folder} holds the analysis of other archives; choose a new output folder.")
-
-
 def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take a folder of ZIP exports all the way to a validated model, leaving every stage's tables behind.
 
@@ -79,7 +69,7 @@ def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: st
     """
     output = Output(spark, output_dir, resume=True)
     if output_dir:
-        _claim_for_archives(output, archive_dir)
+        output.claim("archives", list_files(spark, archive_dir))
     ingested = archive_tables(spark, archive_dir, output)
     tables = split_tables(ingested["facts"].select(*RATING_COLUMNS), ingested["movies"], output)
     marked_dev = mark_held(tables["train"], tables["test"].unionByName(tables["dropped"]))

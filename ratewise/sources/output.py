@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.runtime import map_concurrently, new_folder, scratch_scope
+from ratewise.sources.reports import same_rows
 from ratewise.sources.tables import Table, Versions
 
 Tables = Mapping[str, DataFrame]
@@ -44,6 +45,13 @@ class Output:
         stored = map_concurrently(self.spark, lambda name: self.publish(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def claim(self, name: str, files: DataFrame) -> None:
+        """Note the list of input ``files`` as the table ``name``, and refuse a folder that was begun on others."""
+        if not self.table(name).exists():
+            self.publish(name, files)
+        elif not same_rows(files, self.read(name)):
+            raise ValueError(f"{self.folder} holds the results of other {name}; choose a new output folder.")
+
     def stage(self, names: Sequence[str], build: Callable[[], Tables]) -> Tables:
         """The tables ``names``. If any is missing they are built, and the intermediate tables are removed."""
         done = {name: self.read(name) for name in names if self.resume and self.table(name).exists()}
