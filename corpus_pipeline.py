@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.llm import decontamination, jaccard, jobs, sharding
-from ratewise.runtime import releasing_shuffles
+from ratewise.runtime import releasing_shuffles, union_all
+from ratewise.sources.folders import list_files
 from ratewise.sources.output import Output
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
 BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
@@ -77,9 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents, storing each result as Parquet for the next to read.
 
-    Started again on the same input and ``output_dir``, it goes on after the last stage that finished.
+    Started again on the same ``output_dir``, it goes on after the last stage that finished. If the name,
+    length or time of any input file has changed since, that is an error rather than a stale result.
     """
     output = Output(spark, output_dir, resume=True)
+    if output_dir:
+        output.claim("inputs", union_all(list_files(spark, jobs.table_path(sf_dir, name)) for name in INPUT_TABLES))
     docs = jobs.read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for name, stage in STAGES:

@@ -36,8 +36,12 @@ MAX_EPOCHS = 3
 SHARDS = 16
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:

@@ -40,7 +40,7 @@ def planted(spark, tmp_path_factory):
     return str(folder), tables["documents"]
 
 
-def test_each_stage_takes_effect_and_a_second_run_resumes(spark, planted, tmp_path):
+def test_each_stage_takes_effect_and_only_the_same_input_resumes(spark, planted, tmp_path):
     (folder, documents), output = planted, Output(spark, str(tmp_path))
     sharded = assert_passed_through(corpus_pipeline.run(spark, folder, output.folder))
     stages = [documents, *(output.read(name) for name, _ in corpus_pipeline.STAGES[:-1])]
@@ -58,6 +58,11 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, planted, tmp_pa
     assert corpus_pipeline.run(spark, folder, output.folder).count() == len(sharded)
     assert set(tmp_path.rglob("*")) == written
 
+    later_item = table(spark, [(2, "An item that was added later.")], "item_id bigint, text string")
+    later_item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, folder, output.folder)
+
 
 def test_every_stage_turns_no_rows_into_no_rows(spark, planted):
     folder, documents = planted
