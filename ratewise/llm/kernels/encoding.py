@@ -50,8 +50,9 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
 class Encoder:
     """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
 
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str, dtype: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype(dtype)

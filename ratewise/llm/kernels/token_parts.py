@@ -1,7 +1,7 @@
 """Writing and mapping the three flat files of one part of a token corpus."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from itertools import chain, groupby, pairwise
 
@@ -47,7 +47,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], stem: str, encoder: Encoder,
 
 
 def write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, dtype: str, end_id: int
+    batches: Iterator[pa.RecordBatch], folder: str, new_encoder: Callable[[], Encoder], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition of sorted ``(part, doc_id, text)``, unless it is empty, and describe it.
 
@@ -55,7 +55,7 @@ def write_part(
     """
     for part, own_batches in groupby(batches, lambda batch: batch["part"][0].as_py()):
         name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
-        counts = _write_files(own_batches, f"{folder}/{name}", Encoder(tokenizer, dtype), end_id)
+        counts = _write_files(own_batches, f"{folder}/{name}", new_encoder(), end_id)
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, **counts}])
 
 

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from ratewise.llm.columns import text_of
 from ratewise.llm.kernels import token_parts
+from ratewise.llm.kernels.encoding import Encoder
 from ratewise.runtime import literal_table
 from ratewise.sources.filesystem import qualified
 from ratewise.sources.tables import Table
@@ -43,12 +44,19 @@ def manifest_of(spark: SparkSession, folder: str) -> Table:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, part_bytes: int = TEXT_BYTES_PER_PART
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    part_bytes: int = TEXT_BYTES_PER_PART,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Encode ``(doc_id, text)``, end each document with ``end_id`` and write them by rising id. Returns the manifest.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; only this process has to see it.
     ``folder`` must be shared by the executors. Texts are shuffled once, into parts of about ``part_bytes``.
+    The string of a special token gets that token's id, as in the library. With ``special_as_text`` it is
+    spelled out like any other text, so that a document that quotes an end mark does not seem to end there.
 
     A null or empty text is just the end id, and a long one is encoded whole. Null ids come first. Rows
     with the same id are all written, in the order of a hash of their text. No rows give an empty
@@ -65,9 +73,8 @@ def write_token_files(
     # Sorting by origin last lets a long run of identical rows span several parts.
     keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(n_parts, "doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
-    write = partial(
-        token_parts.write_part, folder=qualified(spark, folder), tokenizer=definition, dtype=dtype, end_id=end_id
-    )
+    new_encoder = partial(Encoder, definition, dtype, special_as_text)
+    write = partial(token_parts.write_part, folder=qualified(spark, folder), new_encoder=new_encoder, end_id=end_id)
     written = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(write, PART_SCHEMA)
 
     parts = sorted(written.collect())

@@ -76,6 +76,16 @@ def test_odd_rows_come_back_in_order_over_many_parts(spark, tokenizer_dir, tmp_p
     assert offsets[-1] == len(tokens) and set(tokens[offsets[1:] - 1]) == {end_id}
 
 
+@pytest.mark.parametrize("special_as_text, n_ends", [(False, 2), (True, 1)])
+def test_a_quoted_end_mark_can_be_kept_from_ending_a_document(spark, tokenizer_file, tmp_path, special_as_text, n_ends):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file), "Texts end in <|endoftext|>, they say."
+    end_id, documents = tokenizer.token_to_id("<|endoftext|>"), table(spark, [(1, text)])
+    write_token_files(documents, str(tmp_path), tokenizer_file, end_id, special_as_text=special_as_text)
+    ids = np.frombuffer(read_token_files(spark, str(tmp_path)).first().ids, "<u4").tolist()
+    assert ids.count(end_id) == n_ends
+    assert tokenizer.decode(ids[:-1], skip_special_tokens=False) == text
+
+
 def test_no_documents_give_an_empty_corpus(spark, tokenizer_file, tmp_path):
     assert write_token_files(table(spark, []), str(tmp_path), tokenizer_file).isEmpty()
     assert read_token_files(spark, str(tmp_path)).collect() == []
