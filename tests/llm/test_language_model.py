@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter
 from unittest import mock
 
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from ratewise.llm import jobs
 from ratewise.llm.kernels.lattice import Lattice
-from ratewise.llm.language_model import SubwordModel, WordCounts, read_vocabulary
+from ratewise.llm.language_model import PRIOR_END, SubwordModel, WordCounts, read_vocabulary
 from tests.llm.corpora import ODD_DOCUMENTS, lowered_words, prose, table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -69,6 +70,26 @@ def test_word_scores_of_odd_rows_equal_plain_counting(large_scale, max_frequent)
     assert_rows(scored, [(doc_id, "mine", "mine", *rest) for doc_id, *rest in word_scores(documents[::2], documents)])
 
 
+def unigram_file(path, probabilities):
+    """A SentencePiece file of the unknown piece (type 2) and made-up normal ones (type 1), as protocol buffer bytes."""
+    entries = [(b"<unk>", 0.0, 2), *((piece.encode(), math.log(p), 1) for piece, p in probabilities.items())]
+    encoded = [b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", log), kind) for text, log, kind in entries]
+    path.write_bytes(b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in encoded))
+    return str(path)
+
+
+def test_the_scores_of_a_unigram_file_weight_the_segmentations(spark, tmp_path):
+    given = {"▁": 0.3, "a": 0.2, "b": 0.15, "▁a": 0.12, "ab": 0.1, "▁ab": 0.08, "a▁b": 0.05, "z": 1e-12}
+    vocabulary = read_vocabulary(unigram_file(tmp_path / "unigram.model", given))
+    assert b"a b" not in vocabulary and vocabulary[b"q"] == vocabulary[b"z"]
+    # The pieces that remain, 0.95 of the file's mass, share all probability but that of the end.
+    scale = (1 - PRIOR_END) / 0.95
+    paths = ("▁", "a", "b"), ("▁a", "b"), ("▁", "ab"), ("▁ab",)
+    of_word = sum(math.prod(given[piece] * scale for piece in path) for path in paths)
+    [score] = table(spark, [(1, "ab AB")]).select(SubwordModel.of(vocabulary).log10_probability()).first()
+    assert score == pytest.approx(math.log10(of_word**2 * PRIOR_END))
+
+
 def test_every_odd_text_has_a_finite_probability(spark, prior):
     scores = dict(table(spark, ODD_DOCUMENTS).select("text", prior.log10_probability()).collect())
     assert all(-math.inf < score < 0 for score in scores.values())
