@@ -29,7 +29,7 @@ from ratewise.runtime import materialize, measured, releasing_shuffles, shuffle_
 
 CENSUS_SCHEMA = (
     "members array<struct<doc_id: bigint, text_hash: bigint, fingerprint: bigint, size: bigint>>, "
-    "repeats array<struct<gram: bigint, n: bigint>>"
+    "uses array<struct<gram: bigint, n: bigint>>"
 )
 PARCEL_SCHEMA = "part int, runs binary, grams binary"
 SET_SCHEMA = "fingerprint bigint, size bigint, grams array<bigint>, signature array<bigint>, commonness double"
@@ -51,7 +51,7 @@ class JoinSettings:
     """Sets of ``n`` words link if their intersection is at least ``percent`` of their union.
 
     The other settings shape the work, never the result: the order is cut into ``fragments``, a task
-    ranks ``grams_per_part`` uses at a time, and an n-gram is hot from ``hot_frequency`` sets on.
+    ranks ``grams_per_part`` uses at a time, and an n-gram is hot from about ``hot_frequency`` sets on.
     """
 
     n: int = 5
@@ -71,7 +71,7 @@ def _ordered_sets(texts: DataFrame, census: DataFrame, settings: JoinSettings) -
     total = census.select(F.inline("members")).agg(F.sum("size")).first()[0] or 1
     parts = max(math.ceil(total / settings.grams_per_part), context.defaultParallelism)
     tasks = min(parts, max(shuffle_partitions(texts.sparkSession), context.defaultParallelism))
-    counts = census.select(F.inline("repeats")).groupBy("gram").agg(*named(n="sum(n)"))
+    counts = census.select(F.inline("uses")).groupBy("gram").agg(*named(n="sum(n)"))
     hot = context.broadcast(counts.where(F.col("n") >= max(settings.hot_frequency, total / MAX_HOT_GRAMS)).toArrow())
     n, percent = settings.n, settings.percent
 

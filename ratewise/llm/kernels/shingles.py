@@ -32,6 +32,12 @@ CLASSES_PER_DOUBLING = 2
 SIGNATURE_WORDS = 4
 PORTION_BYTES = 4 << 20
 
+# In the search for hot grams, one stands for this many of those that a portion uses only once.
+SINGLES_PER_SAMPLE = 64
+
+# So many sets take about 25 MB to remember.
+MAX_REMEMBERED_SETS = 1 << 18
+
 RUN = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
 PARCEL = pa.schema({"part": pa.int32(), "runs": pa.binary(), "grams": pa.binary()})
 
@@ -88,6 +94,25 @@ def _without_copies(runs: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np
     return _taken(runs, grams, order[offsets[:-1]])
 
 
+def _not_yet_seen(runs: np.ndarray, grams: np.ndarray, seen: set[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One copy of each set that is not among those ``seen``, which it joins. Forgetting only lets more copies pass."""
+    if len(seen) > MAX_REMEMBERED_SETS:
+        seen.clear()
+    new = {key: at for at, key in enumerate(runs.view(f"V{RUN.itemsize}").tolist()) if key not in seen}
+    seen.update(new)
+    return _taken(runs, grams, np.fromiter(new.values(), np.int64, len(new)))
+
+
+def _estimated_uses(grams: np.ndarray) -> pa.Array:
+    """``(gram, n)``, exact for the repeated grams and sampled for the rest. The ``n`` add up to at most all uses.
+
+    Without the sample, a gram that occurs once in each of millions of portions would not be found hot.
+    """
+    distinct, counts = np.unique(grams, return_counts=True)
+    counts[np.flatnonzero(counts == 1)[SINGLES_PER_SAMPLE - 1 :: SINGLES_PER_SAMPLE]] = SINGLES_PER_SAMPLE
+    return struct(gram=distinct[counts > 1], n=counts[counts > 1])
+
+
 def _pack(runs: np.ndarray, grams: np.ndarray, part: np.ndarray, parts: int) -> pa.RecordBatch:
     """Parcels that take each gram to its part. A gram whose part is ``parts`` is left behind."""
     order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")[: np.count_nonzero(part < parts)]
@@ -109,24 +134,27 @@ def _with_class(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
 
 
 def take_census(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Per portion of texts, the set that each is a member of, and counts of the grams that several sets have."""
+    """Per portion of texts, the set that each is a member of, and estimates of how many sets use each gram."""
+    seen = set()
     for batch in batches:
         for portion in portions(batch["text"], PORTION_BYTES):
             runs, grams = shingle_sets(batch["text"][portion], n)
             identity = {name: batch[name][portion] for name in ("doc_id", "text_hash")}
             members = struct(**identity, fingerprint=runs["fingerprint"].copy(), size=runs["size"].astype(np.int64))
-            distinct, counts = np.unique(_without_copies(runs, grams)[1], return_counts=True)
-            repeats = struct(gram=distinct[counts > 1], n=counts[counts > 1])
-            yield pa.record_batch([lists(rows, [0, len(rows)]) for rows in (members, repeats)], ["members", "repeats"])
+            uses = _estimated_uses(_not_yet_seen(runs, grams, seen)[1])
+            yield pa.record_batch([lists(rows, [0, len(rows)]) for rows in (members, uses)], ["members", "uses"])
 
 
 def deal_grams(batches: Iterator[pa.RecordBatch], n: int, hot: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
-    """Send all uses of a gram to one part. The ``hot`` grams get their class now and are scattered instead."""
-    hot_grams = pd.Index(hot["gram"].to_numpy())
+    """Send all uses of a gram to one part. The ``hot`` grams get their class now and are scattered instead.
+
+    A task sends a set once however many copies it holds, since all of them would go to the same parts.
+    """
+    hot_grams, seen = pd.Index(hot["gram"].to_numpy()), set()
     classed = _with_class(hot["gram"].to_numpy(), hot["n"].to_numpy())
     for batch in batches:
         for portion in portions(batch["text"], PORTION_BYTES):
-            runs, grams = _without_copies(*shingle_sets(batch["text"][portion], n))
+            runs, grams = _not_yet_seen(*shingle_sets(batch["text"][portion], n), seen)
             found = hot_grams.get_indexer(grams)
             salt = np.repeat(runs["fingerprint"], runs["length"]) * (found >= 0)
             grams[found >= 0] = classed[found[found >= 0]]

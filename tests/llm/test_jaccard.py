@@ -1,14 +1,17 @@
 """The join against comparing every pair of sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from ratewise.llm import jaccard, jobs, jobs_sql
 from ratewise.llm.components import connected_labels
 from ratewise.llm.jaccard import JoinSettings, drop_near_duplicates, similar_pairs, similarity_groups
+from ratewise.llm.kernels import shingles
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -94,6 +97,29 @@ def test_a_large_family_costs_a_few_comparisons_per_member_and_leaves_one_row(sp
     assert sorted((row[:2] for row in assert_passed_through(kept)), key=repr) == sorted(expected, key=repr)
 
 
+def one_per_batch(texts):
+    return (pa.record_batch({"doc_id": [0], "text_hash": [0], "text": [text]}) for text in texts)
+
+
+def test_a_phrase_that_no_portion_repeats_is_still_found_hot():
+    chance, phrase, uses, total = random.Random(5), "one common phrase", Counter(), 0
+    for census in shingles.take_census(one_per_batch(f"{phrase} {prose(chance, 400)}" for _ in range(1_500)), 3):
+        [portion] = census.to_pylist()
+        uses.update({entry["gram"]: entry["n"] for entry in portion["uses"]})
+        total += portion["members"][0]["size"]
+    hot = [gram for gram, n in uses.items() if n >= JoinSettings().hot_frequency]
+    assert hot == shingles.shingle_sets(pa.array([phrase]), 3)[1].tolist()
+    assert uses.total() <= total
+
+
+@pytest.mark.parametrize("remembered, n_sent", [(10, 5), (0, 150)])
+def test_a_task_sends_copies_once_as_long_as_it_remembers_them(remembered, n_sent):
+    none_hot = pa.table({name: pa.array([], pa.int64()) for name in ("gram", "n")})
+    with mock.patch.object(shingles, "MAX_REMEMBERED_SETS", remembered):
+        dealt = list(shingles.deal_grams(one_per_batch(["a b c", "d e", ""] * 30), 1, none_hot, 4))
+    assert sum(len(grams) for parcels in dealt for grams in parcels["grams"].to_pylist()) == 8 * n_sent
+
+
 def test_no_documents_give_no_groups(spark):
     assert similarity_groups(table(spark, [])).collect() == []
 
