@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import named
 from ratewise.llm import (
+    conversations,
     decontamination,
     extraction,
     jaccard,
@@ -14,6 +15,8 @@ from ratewise.llm import (
     mixing,
     quality,
     sharding,
+    simhash,
+    spelling,
     token_files,
     toxicity,
     url_filter,
@@ -143,3 +146,21 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = sharding.assign_shards(described, SHARDS, key=F.col("key"), size=F.col("size"))
     placement = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     return assigned.selectExpr("doc_id", "size", "text_crc32", *placement)
+
+
+def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every conversation, by its cheapest edits, so that user and assistant take turns."""
+    return conversations.repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by SimHash fingerprints with at most three differing bits."""
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+    digits = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", digits, "component_id", "n_members")
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every long word of the documents its far more common spelling, if there is one a single edit away."""
+    rules = spelling.VariantRules()
+    return spelling.group_variants(spelling.letter_runs(read_table(spark, data_dir, "documents"), rules.min_length), rules)

@@ -4,14 +4,18 @@ import numpy as np
 import pyarrow as pa
 
 
+def joined(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's ``root`` after the edges ``ends``: trees hook onto smaller roots and are flattened, in turn."""
+    ends = root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    return root
+
+
 def smallest_connected(edges: pa.Table) -> pa.Table:
-    """``(node, label)`` for the ends of ``(a, b)``: trees hook onto smaller roots and are flattened, in turn."""
+    """``(node, label)`` for the ends of ``(a, b)``; the label is the smallest node that can be reached."""
     nodes, ends = np.unique(np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    parent = np.arange(len(nodes))
-    ends = ends.reshape(2, -1)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        ends = parent[ends]
-    return pa.table({"node": nodes, "label": nodes[parent]})
+    return pa.table({"node": nodes, "label": nodes[joined(np.arange(len(nodes)), ends.reshape(2, -1))]})
