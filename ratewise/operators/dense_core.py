@@ -1,35 +1,132 @@
-"""The largest part of the ratings in which every user and every item has enough different partners."""
+"""The largest part of the ratings in which every user and every item has enough different partners.
 
-from functools import partial
+Users and items that are short of partners, the frontier, are peeled off until none is left.
 
+- The pairs are written anew only when a tenth of them has gone, so all rewriting together is linear.
+- In between, the stored degrees stand, and a pass writes only what the frontier's neighbours have lost.
+- Removals run in chains only through nodes with few partners to spare. Each connected group of such
+  fragile nodes goes to a task, which follows the chains in it to their end within one pass.
+"""
+
+import math
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions import named
 from ratewise.functions.ratings import PAIR
-from ratewise.operators.joins import Side, lookup_all
-from ratewise.operators.profiling import activity
-from ratewise.runtime import IterationState, run_concurrently
+from ratewise.kernels.peeling import follow_removals
+from ratewise.operators.components import connected_labels
+from ratewise.operators.joins import Side, lookup, lookup_all
+from ratewise.runtime import IterationState, literal_table, materialize, partitions_for, stored_result
 
+NODE = ("is_item", "id")
+NODE_SCHEMA = "is_item boolean, id bigint"
+REWRITE_SHARE = 0.1
 
-def dense_core(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The usable ratings of the ``k``-core, with the ``n_items`` of their user and the ``n_users`` of their item there.
+# At first a node is fragile with fewer than so many partners to spare; each pass multiplies that by as much.
+SPARE_FACTOR = 4
 
-    Each pass removes the pairs of all users and items that are short of partners, until none is. The
-    passes work on distinct pairs, which shrink quickly, and there is no limit to their number.
-    """
-    spark = ratings.sparkSession
-    state, count_states = IterationState(spark), {key: IterationState(spark) for key in PAIR}
+PAIRS_PER_TASK = 1_000_000
+
+
+def _both_ends(nodes: DataFrame) -> list[Side]:
+    """``(is_item, id, n)`` as ``n_items`` per user and ``n_users`` per item."""
+    users, items = (nodes.where(F.col("is_item") == is_item).select("id", "n") for is_item in (False, True))
+    return [Side(users.toDF("user_id", "n_items"), ("user_id",)), Side(items.toDF("item_id", "n_users"), ("item_id",))]
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Stored ``pairs``, their ``degrees``, and the ``losses`` of those nodes that removals have touched since."""
+
+    pairs: DataFrame
+    n_pairs: int
+    degrees: DataFrame
+    losses: DataFrame
+
+    @classmethod
+    def of(cls, pairs: DataFrame, pair_state: IterationState, degree_state: IterationState) -> "_Graph":
+        stored = pair_state.store(pairs)
+        ends = stored.selectExpr("stack(2, false, user_id, true, item_id) AS (is_item, id)")
+        degrees = degree_state.store(ends.groupBy(*NODE).agg(*named(n="count(*)")))
+        no_losses = literal_table(pairs.sparkSession, [], f"{NODE_SCHEMA}, lost bigint, gone boolean")
+        return cls(stored, stored.count(), degrees, no_losses)
+
+    def remaining(self) -> DataFrame:
+        """The nodes that are left, each with its number ``n`` of partners among them."""
+        left = self.degrees.join(self.losses, list(NODE), "left").where("gone IS NOT TRUE")
+        return left.selectExpr(*NODE, "n - coalesce(lost, 0) AS n")
 
-    def partners(pairs: DataFrame, key: str) -> tuple[DataFrame, bool]:
-        counts = count_states[key].store(activity(pairs, key))
-        return counts, counts.where(F.col("n") < k).isEmpty()
+    def without(self, removed: DataFrame, state: IterationState) -> "_Graph":
+        changes = self.losses.union(removed.selectExpr(*NODE, "0", "true"))
+        for is_item, (key, other) in ((False, PAIR), (True, PAIR[::-1])):
+            ids = removed.where(F.col("is_item") == is_item).selectExpr(f"id AS {key}")
+            partners = lookup(self.pairs, ids, key, "left_semi")
+            changes = changes.union(partners.selectExpr(f"{not is_item}", other, "1", "false"))
+        return replace(self, losses=state.store(changes.groupBy(*NODE).agg(*named(lost="sum(lost)", gone="max(gone)"))))
 
-    pairs = state.store(ratings.select(*PAIR).distinct())
+
+@dataclass(frozen=True)
+class _Region:
+    """The stored pairs between fragile nodes, each with a ``part``. It is ``intact`` if no group had to be divided."""
+
+    pairs: DataFrame
+    intact: bool
+
+    @classmethod
+    def below(cls, degree: int, graph: _Graph, pairs_per_task: int) -> "_Region":
+        fragile = materialize(graph.remaining().where(F.col("n") < degree))
+        pairs = materialize(lookup_all(graph.pairs, _both_ends(fragile), "left_semi"))
+        parts = math.ceil(pairs.count() / pairs_per_task)
+        if parts <= 1:
+            return cls(pairs.withColumn("part", F.lit(0)), True)
+        # Should a hashed user equal an item, two groups merely share a task.
+        edges = pairs.selectExpr("xxhash64(user_id) AS a", "item_id AS b")
+        labels = stored_result(pairs.sparkSession, lambda: connected_labels(edges))
+        grouped = materialize(lookup(pairs, labels.toDF("item_id", "label"), "item_id"))
+        sizes = grouped.groupBy("label").agg(F.ceil(F.count("*") / pairs_per_task).alias("pieces"))
+        too_large = materialize(sizes.where("pieces > 1"))
+        part = F.expr(f"int(pmod(xxhash64(label, pmod(xxhash64(user_id), pieces)), {2 * parts}))")
+        placed = lookup(grouped, too_large, "label").select(*PAIR, part.alias("part"))
+        return cls(materialize(placed), too_large.isEmpty())
+
+    def collapsing(self, graph: _Graph, k: int) -> DataFrame:
+        """The nodes that fall short even if all partners outside their part stay, and so are not in the core."""
+
+        def follow(pairs: pa.Table) -> pa.Table:
+            return follow_removals(pairs, k)
+
+        current = lookup_all(self.pairs, _both_ends(graph.remaining()), "inner")
+        dealt = current.repartitionById(partitions_for(self.pairs), "part")
+        return dealt.groupBy("part").applyInArrow(follow, NODE_SCHEMA)
+
+
+def dense_core(ratings: DataFrame, k: int = 10, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """The usable ratings of the ``k``-core, with the ``n_items`` of their user and the ``n_users`` of their item there.
+
+    There is no limit to the number of passes, and ``pairs_per_task`` shapes only the work. A chain still
+    takes a pass per step or two where it runs through a fragile group that is too large for a task.
+    """
+    pair_state, degree_state, loss_state, frontier_state = (IterationState(ratings.sparkSession) for _ in range(4))
+    graph, n_gone = _Graph.of(ratings.select(*PAIR).distinct(), pair_state, degree_state), 0
+    region, spare, may_widen = None, 1, True
     while True:
-        counts, suffice = zip(*run_concurrently(spark, *(partial(partners, pairs, key) for key in PAIR)))
-        if all(suffice):
-            break
-        supported = [Side(table.where(F.col("n") >= k), (key,), counts=table) for key, table in zip(PAIR, counts)]
-        pairs = state.store(lookup_all(pairs, supported, "left_semi"))
-    sizes = [Side(table.toDF(key, name), (key,)) for key, name, table in zip(PAIR, ("n_items", "n_users"), counts)]
-    return lookup_all(ratings, sizes, "inner")
+        frontier = frontier_state.store(graph.remaining().where(F.col("n") < k))
+        n_leaving = frontier.agg(F.sum("n")).first()[0]
+        if n_leaving is None:
+            return lookup_all(ratings, _both_ends(materialize(graph.remaining())), "inner")
+        n_gone += n_leaving
+        if n_gone >= REWRITE_SHARE * graph.n_pairs:
+            supported = frontier_state.store(graph.remaining().where(F.col("n") >= k))
+            graph = _Graph.of(lookup_all(graph.pairs, _both_ends(supported), "left_semi"), pair_state, degree_state)
+            n_gone = 0
+            continue
+        if may_widen:
+            spare *= SPARE_FACTOR
+            wider = _Region.below(k + spare, graph, pairs_per_task)
+            region, may_widen = wider if wider.intact or region is None else region, wider.intact
+        removed = frontier_state.store(frontier.select(*NODE).union(region.collapsing(graph, k)).distinct())
+        graph = graph.without(removed, loss_state)
