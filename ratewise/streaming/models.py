@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import named
 from ratewise.functions.dates import received_week
 from ratewise.functions.numeric import snap_to_zero
-from ratewise.functions.ratings import PAIR
+from ratewise.functions.ratings import PAIR, is_usable, is_withdrawal
 from ratewise.functions.statistics import prediction_error
 from ratewise.operators import merging
 from ratewise.operators.effects import DEFAULT_PENALTY, ITEM, USER, EffectModel, fit_effects
@@ -17,6 +17,7 @@ from ratewise.sources.catalog import SCHEMAS, Catalog
 from ratewise.sources.output import Output
 from ratewise.sources.periods import periods_of
 from ratewise.sources.tables import AppendTable, KeyedTable
+from ratewise.streaming.changes import replacements
 from ratewise.streaming.runner import catch_up, usable_events
 
 ITEM_SUM_SCHEMA = "item_id bigint, n bigint, total double"
@@ -27,8 +28,8 @@ def _adjusted_item_sums(sums: DataFrame, changes: DataFrame) -> DataFrame:
     """The sums of the items in ``changes``, with each changed pair's previous rating swapped for its new one."""
     differences = changes.selectExpr(
         "item_id",
-        "bigint(rating IS NOT NULL) - bigint(previous_rating IS NOT NULL) AS n",
-        "coalesce(rating, 0) - coalesce(previous_rating, 0) AS total",
+        "bigint(new.rating IS NOT NULL) - bigint(old.rating IS NOT NULL) AS n",
+        "coalesce(new.rating, 0) - coalesce(old.rating, 0) AS total",
     )
     touched = sums.join(changes.select("item_id").distinct(), "item_id", "left_semi")
     return touched.unionByName(differences).groupBy("item_id").agg(*named(n="sum(n)", total="sum(total)"))
@@ -53,19 +54,17 @@ def live_item_effects(output: Output) -> DataFrame:
 def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain each movie's penalized ``b_i`` over the feed's standing ratings, through changes and withdrawals.
 
-    Each batch is merged into a table of standing ratings, and only what that changed is applied to the
-    item sums. Redelivered and overtaken events lose the merge, so the stream needs no state.
+    The standing ratings live in Spark's state store, where a batch touches only its own pairs, and only
+    what it changes there is applied to the item sums. Redelivered and overtaken events change nothing.
     """
     output = Output(spark, output_dir)
-    standing = KeyedTable(spark, output.path("standing_ratings"), merging.STANDING_SCHEMA, PAIR)
     sums = _item_sums(output)
+    events = Catalog(spark, data_dir).stream("rating_feed").where(is_usable() | is_withdrawal())
 
-    def store(events: DataFrame, number: int) -> None:
-        standing.upsert(merging.winning_events(standing.read(near=events), events), number)
-        changes = standing.upserted_by(number)
+    def store(changes: DataFrame, number: int) -> None:
         sums.upsert(_adjusted_item_sums(sums.read(near=changes), changes), number)
 
-    catch_up(Catalog(spark, data_dir).stream("rating_feed"), store, output, "live_item_effects")
+    catch_up(replacements(events, PAIR, F.struct(*merging.PRECEDENCE)), store, output, "live_item_effects")
     return live_item_effects(output)
 
 

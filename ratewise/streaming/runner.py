@@ -3,7 +3,10 @@
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import is_usable
 from ratewise.runtime import materialize, scratch_scope, session_settings
@@ -18,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCH_PROPERTY = "ratewise.batch"
+
 _starting = threading.Lock()
 
 
@@ -30,6 +35,15 @@ def usable_events(catalog: Catalog) -> DataFrame:
     return catalog.stream("rating_feed").where(is_usable()).dropDuplicates(["event_id"])
 
 
+def per_batch(value_of: Callable[[int], int]) -> Column:
+    """A function of the number of the running batch of ``catch_up``. A replay has the same number."""
+
+    def constant(rows: pa.Array) -> pa.Array:
+        return pa.repeat(value_of(int(TaskContext.get().getLocalProperty(BATCH_PROPERTY))), len(rows))
+
+    return F.arrow_udf(constant, "bigint")(F.lit(True))
+
+
 def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], None], output: Output, name: str) -> None:
     """Hand ``store`` the new or changed rows of every outstanding micro-batch, then stop.
 
@@ -40,6 +54,7 @@ def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], None], output:
     """
 
     def process(batch: DataFrame, number: int) -> None:
+        output.spark.sparkContext.setLocalProperty(BATCH_PROPERTY, str(number))
         with scratch_scope(output.spark):
             store(materialize(batch), number)
 
