@@ -28,7 +28,7 @@ FROM (SELECT line_id, string_split(line, '::') AS f FROM {lines})"""
 
 def _physical_lines(table: str) -> str:
     lines = r"unnest(regexp_split_to_array(line, '\r\n|\r|\n'))"
-    return f"(SELECT line_id, ltrim({lines}, chr(65279)) AS line FROM {table})"
+    return f"(SELECT line_id, {lines} AS line FROM {table})"
 
 
 PARSED_RATING_LINES = f"""

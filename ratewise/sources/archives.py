@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.kernels.files import whole_files
 from ratewise.kernels.unzip import inflate
 from ratewise.runtime import materialize
-from ratewise.sources.folders import list_files, scan_folder
+from ratewise.sources.folders import Delivery, list_files
 
 RATING_MEMBER = "ratings.dat"
 MOVIE_MEMBER = "movies.dat"
@@ -15,8 +16,13 @@ MOVIE_MEMBER = "movies.dat"
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, content)`` for every file under a folder. Spark limits a file to 2 GiB."""
-    read = scan_folder(spark, folder, lambda: spark.read.format("binaryFile")).select("source", "content")
-    return read.union(list_files(spark, folder).where("length = 0").select("source", F.lit(b"")))
+
+    def read_listed(files: DataFrame) -> DataFrame:
+        return files.mapInArrow(whole_files, "source string, content binary")
+
+    read = Delivery.at(spark, folder).read(lambda: spark.read.format("binaryFile"), read_listed)
+    empty = list_files(spark, folder).where("length = 0").select("source", F.lit(b""))
+    return read.select("source", "content").union(empty)
 
 
 @dataclass(frozen=True)

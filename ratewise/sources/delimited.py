@@ -5,20 +5,38 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.functions.text import parse_decimal, parse_integer, split_fixed
-from ratewise.sources.folders import scan_folder
+from ratewise.kernels import files
+from ratewise.operators.joins import lookup
+from ratewise.runtime import materialize, shuffle_partitions
+from ratewise.sources.folders import Delivery
 
 DELIMITER = "::"
-BYTE_ORDER_MARK = "\ufeff"
+SPLIT_BYTES = 128 << 20
+
+
+def _listed_lines(listed: DataFrame) -> DataFrame:
+    """The lines of the files ``(source, length)``, read by tasks in splits unless a file is compressed."""
+    is_compressed = F.concat(F.lit("."), F.substring_index("source", ".", -1)).isin(*files.CODECS)
+    step = F.when(is_compressed, 1 << 62).otherwise(SPLIT_BYTES)
+    splits = listed.select("source", F.explode(F.sequence(F.lit(0), F.col("length") - 1, step)).alias("start"))
+    dealt = splits.withColumn("stop", F.col("start") + step).repartition(shuffle_partitions(listed.sparkSession))
+    lines = dealt.mapInArrow(files.split_lines, "source string, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(source, line)`` for every line of the text files in a folder. LF, CR and CRLF end a line.
+    """``(source, line)`` for every line of the text files in a folder, verbatim. LF, CR and CRLF end a line.
 
-    Byte order marks are dropped at the start of any line, not just the first, where Spark drops one anyway.
+    Spark's reader drops a byte order mark from a file's first line only, so that the order of lines would
+    matter. Files that begin with one are therefore read through Arrow, wherever that can open the storage.
     """
-    lines = scan_folder(spark, folder, lambda: spark.read.format("text").schema("line string"))
-    unmarked = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.ltrim("line", F.lit(BYTE_ORDER_MARK)))
-    return lines.withColumn("line", F.coalesce(unmarked, "line"))
+    delivery = Delivery.at(spark, folder)
+    lines = delivery.read(lambda: spark.read.format("text").schema("line string"), _listed_lines)
+    scanned = delivery.scanned_files()
+    marked = materialize(scanned.where(F.arrow_udf(files.begin_with_mark, "boolean")("source")))
+    if marked.isEmpty():
+        return lines
+    return lookup(lines, marked.select("source"), "source", "left_anti").union(_listed_lines(marked))
 
 
 def _delimiters() -> Column:

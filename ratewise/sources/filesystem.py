@@ -2,12 +2,17 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 # What Spark's and Hadoop's own writers leave beside the data.
 BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
 
+# Names that Spark lists in spite of their underscore.
+PARTITION_NAME = re.compile(r"_.*=")
+SUMMARY_NAMES = ("_metadata", "_common_metadata")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,26 +37,29 @@ def entries_of_subfolders(spark: SparkSession, folder: str, pattern: str) -> lis
     return [(path.getParent().getName(), path.getName()) for path in paths]
 
 
-def hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
-    """``(path, length, modified)`` of the files that Spark passes over for a leading ``_`` or ``.`` in their path.
+def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """The subfolders, and ``(uri, length, modified)`` of the files, that Spark passes over for their names.
 
-    The other files are matched inside the JVM and never looked at one by one.
+    All other entries are matched inside the JVM and never looked at one by one.
     """
-    found, level = set(), folder
-    while _matching(spark, f"{level}/*"):
-        for match in _matching(spark, f"{level}/[_.]*"):
-            if not BOOKKEEPING.fullmatch(match.getPath().getName()):
-                files = _resolve(spark, folder)[0].listFiles(match.getPath(), True)
-                while files.hasNext():
-                    file = files.next()
-                    found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        level += "/*"
-    return sorted(found)
-
-
-def copy(spark: SparkSession, source: str, target: str) -> None:
+    subfolders, files, depth = [], [], 0
+    while _matching(spark, f"{folder}{'/*' * depth}/*"):
+        for match in _matching(spark, f"{folder}{'/*' * depth}/[_.]*"):
+            path = match.getPath().toString()
+            *_, name = steps = path.split("/")[-1 - depth :]
+            if any(map(BOOKKEEPING.fullmatch, steps)) or PARTITION_NAME.match(name):
+                continue
+            if match.isFile():
+                files.append((match.getPath().toUri().toString(), match.getLen(), match.getModificationTime()))
+            elif not name.startswith(SUMMARY_NAMES):
+                subfolders.append(path)
+        depth += 1
+    return sorted(subfolders), sorted(files)
+
+
+def copy(spark: SparkSession, source_uri: str, target: str) -> None:
     """Copy a file; fails if the target exists."""
-    ends = *_resolve(spark, source), *_resolve(spark, target)
+    ends = *_resolve(spark, unquote(source_uri)), *_resolve(spark, target)
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
 
 

@@ -1,44 +1,73 @@
-"""Reading every file of a delivery, also those that Spark's scan passes over without a word."""
+"""Reading every file of a delivery, also those that Spark's scan passes over without a word.
 
-from collections.abc import Callable
+Spark skips any name with a leading ``_`` or ``.`` below the path that it is given. Such a folder is
+therefore given to it as a path of its own, and such a file is opened by a task through Arrow.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.kernels import files
 from ratewise.runtime import literal_table, scratch_path
 from ratewise.sources import filesystem
 
 FILE_SCHEMA = "source string, length bigint, modified bigint"
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def _scan(reader: DataFrameReader, roots: Sequence[str]) -> DataFrame:
+    rows = reader.option("recursiveFileLookup", True).load(list(roots))
+    return rows.select(F.col("_metadata.file_path").alias("source"), "*")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``roots`` from which Spark's scan reaches a folder's files, and the ``hidden`` ones that it never does."""
 
+    spark: SparkSession
+    roots: list[str]
+    hidden: list[tuple[str, int, int]]
 
-def _scan(reader: DataFrameReader, folder: str) -> DataFrame:
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    return files.select(F.col("_metadata.file_path").alias("source"), "*")
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Delivery":
+        subfolders, hidden = filesystem.hidden_entries(spark, folder)
+        return cls(spark, [folder, *(GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in subfolders)], hidden)
 
+    def scanned_files(self) -> DataFrame:
+        """``(source, length, modified)`` of the files that Spark reads. Their content is not touched."""
+        scanned = _scan(self.spark.read.format("binaryFile"), self.roots)
+        return scanned.select("source", "length", F.unix_millis("modificationTime").alias("modified"))
 
-def scan_folder(spark: SparkSession, folder: str, reader: Callable[[], DataFrameReader]) -> DataFrame:
-    """The rows of all files under a folder, each with its file as ``source``.
+    def read(self, reader: Callable[[], DataFrameReader], read_listed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of all files, each with its ``source``: by Spark's ``reader``, and else by ``read_listed``.
 
-    Spark never reads a path with a leading ``_`` or ``.``, so such files are read from scratch copies.
-    """
-    rows = _scan(reader(), folder)
-    hidden = [path for path, length, _ in filesystem.hidden_files(spark, folder) if length]
-    if not hidden:
+        Only a hidden file whose storage or compression Arrow lacks is first copied to a visible scratch name.
+        """
+        rows, filled = _scan(reader(), self.roots), [file for file in self.hidden if file[1]]
+        reachable = bool(filled) and files.can_reach(filled[0][0])
+        if direct := [file for file in filled if reachable and files.can_decode(file[0])]:
+            listed = literal_table(self.spark, direct, FILE_SCHEMA)
+            rows = rows.unionByName(read_listed(listed), allowMissingColumns=True)
+        if copied := sorted(source for source, *_ in set(filled) - set(direct)):
+            copies = scratch_path(self.spark)
+            for number, source in enumerate(copied):
+                filesystem.copy(self.spark, source, f"{copies}/{number}/copy-{source.rpartition('/')[2]}")
+            original = F.lit(copied)[F.split_part("source", F.lit("/"), F.lit(-2)).cast("int")]
+            rows = rows.unionByName(_scan(reader(), [copies]).withColumn("source", original))
         return rows
-    copies = scratch_path(spark)
-    for number, path in enumerate(hidden):
-        filesystem.copy(spark, path, f"{copies}/{number}/copy-{path.rpartition('/')[2]}")
-    original = F.lit(hidden)[F.split_part("source", F.lit("/"), F.lit(-2)).cast("int")]
-    return rows.unionByName(_scan(reader(), copies).withColumn("source", original))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, length, modified)`` of every file under a folder. The names stay in the JVM that listed them."""
-    files = _scan(spark.read.format("binaryFile"), folder)
-    filled = files.select("source", "length", F.unix_millis("modificationTime").alias("modified"))
+    delivery = Delivery.at(spark, folder)
+    filled = delivery.scanned_files()
     # Files of no bytes are listed but not scanned.
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles())
     uris = spark._jsparkSession.createDataset(names, spark._jvm.Encoders.STRING())
     listed = DataFrame(uris.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("source"))
     visible = listed.join(filled, "source", "left").fillna(0, ["length"])
-    return visible.unionByName(literal_table(spark, filesystem.hidden_files(spark, folder), FILE_SCHEMA))
+    return visible.unionByName(literal_table(spark, delivery.hidden, FILE_SCHEMA))

@@ -1,14 +1,22 @@
 """Reading deliveries. The archives and lines here, including the corrupted ones, are made up."""
 
+import gzip
 import io
 import random
 import zipfile
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from ratewise.kernels import files
 from ratewise.kernels.unzip import archive_chunks
 from ratewise.plans import ingest, ingest_sql
+from ratewise.sources import delimited, filesystem
 from ratewise.sources.output import Output
 from tests.datasets import hostile_tables, write_catalog, zipped
 from tests.support import assert_matches_sql, assert_rows
@@ -100,20 +108,42 @@ def test_text_folders_are_loaded_with_every_line_accounted_for(catalogs, tmp_pat
     assert output.read("movies").count() + unused == len(texts["movie_lines"].splitlines())
 
 
-def test_archives_are_loaded_whatever_their_names_begin_with(spark, tmp_path):
-    names = ("a.zip", "_b.zip", "deep/.c 1%.zip", "_folder/d.zip")
-    files = {name: zipped({"ratings.dat": f"{user}::1::4::5"}) for user, name in enumerate(names)}
-    archive_dir = deliver(tmp_path / "in", files | {"_cut.zip": GOOD[:-30], "_empty.zip": b"", "_SUCCESS": b""})
-    output = Output(spark, str(tmp_path / "out"))
-    assert_rows(ingest.ingest_archive_folder(spark, archive_dir, output.folder).select("user_id"), zip(range(4)))
+@pytest.mark.parametrize("arrow_has_the_storage, n_copied", [(True, 0), (False, 4)])
+def test_archives_are_loaded_whatever_their_names_begin_with(spark, tmp_path, arrow_has_the_storage, n_copied):
+    names = ["a.zip", "_b.zip", "deep/.c 1%.zip", "_day=1/d.zip"]
+    names += ["_incoming/e.zip", "_incoming/.[1]/f.zip", "_incoming/_g.zip"]
+    archives = {name: zipped({"ratings.dat": f"{user}::1::4::5"}) for user, name in enumerate(names)}
+    unread = {"_cut.zip": GOOD[:-30], "_empty.zip": b"", "_SUCCESS": b"", "_temporary/_h.zip": GOOD}
+    archive_dir, output = deliver(tmp_path / "in", archives | unread), Output(spark, str(tmp_path / "out"))
+    with (
+        mock.patch.object(files, "can_reach", lambda _: arrow_has_the_storage),
+        mock.patch.object(filesystem, "copy", wraps=filesystem.copy) as copy,
+    ):
+        assert_rows(ingest.ingest_archive_folder(spark, archive_dir, output.folder).select("user_id"), zip(range(7)))
+    assert copy.call_count == n_copied
     broken = output.read("quarantine/archives").where("reason = 'broken_archive'")
     assert_rows(broken.selectExpr("substring_index(source, '/', -1)"), [("_cut.zip",), ("_empty.zip",)])
 
 
-def test_a_byte_order_mark_means_the_same_on_every_line(spark, tmp_path):
-    rating_dir = deliver(tmp_path / "ratings", {"a.dat": "\ufeff1::2::3::4\n".encode() * 2, "_b.dat": b"5::2::3::4"})
+def test_a_byte_order_mark_spoils_the_id_on_every_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "SPLIT_BYTES", 20)
+    marked, plain = "\ufeff1::2::3::4\n".encode(), b"5::2::3::4\r\n"
+    texts = {"a 1.dat": marked * 2 + plain, "b.dat": plain + marked, "_c.dat": marked + plain}
+    packed = {f"{name}.gz": gzip.compress(text) for name, text in texts.items()}
+    rating_dir = deliver(tmp_path / "ratings", texts | packed)
     facts = ingest.ingest_text_folders(spark, rating_dir, deliver(tmp_path / "movies", {"a.dat": b"2::T::G"}))
-    assert_rows(facts, [(user, 2, 3.0, 4, "T", "G") for user in (1, 1, 5)])
+    assert_rows(facts, [(user, 2, 3.0, 4, "T", "G") for user in [None] * 8 + [5] * 6])
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(content=st.lists(st.sampled_from([b"\r", b"\n", b"a", b"\xff\x85"])).map(b"".join), step=st.integers(1, 9))
+def test_splits_of_a_listed_file_give_each_line_once(tmp_path_factory, content, step):
+    path = tmp_path_factory.mktemp("splits") / "_a.dat"
+    path.write_bytes(content)
+    splits = [{"source": path.as_uri(), "start": at, "stop": at + step} for at in range(0, len(content), step)]
+    with mock.patch.object(files, "CHUNK_BYTES", 3):
+        batches = list(files.split_lines([pa.RecordBatch.from_pylist(splits)]))
+    assert [line for batch in batches for line in batch["line"].to_pylist()] == content.splitlines()
 
 
 def test_converted_files_stay_apart_and_in_order(spark, tmp_path):
