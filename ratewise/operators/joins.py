@@ -1,6 +1,6 @@
-"""Many-to-one joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.skew import Salting
-from ratewise.runtime import fits_broadcast, measured
+from ratewise.runtime import fits_broadcast, materialize, measured, shuffle_partitions
+
+ROWS_PER_TILE_SIDE = 2048
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like:
     return lookup_all(rows, [Side(table, (key,))], how, like)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int = ROWS_PER_TILE_SIDE) -> DataFrame:
+    """An inner join in which a key may have many distinct rows in both tables, which are each read twice.
+
+    The work of a key is the product of its two counts. Where that exceeds ``side`` squared, both sets of
+    rows are dealt into parts of about ``side``, and every two parts meet as a shuffle key of their own.
+    """
+    n_left, n_right = (rows.groupBy(*keys).count().toDF(*keys, n) for rows, n in ((left, "_left"), (right, "_right")))
+    crowded = n_left.join(n_right, list(keys)).where(f"double(_left) * _right > {side * side}")
+    parts = materialize(crowded.withColumns({name: F.ceil(F.col(name) / side) for name in ("_left", "_right")}))
+    if parts.isEmpty():
+        return left.join(right, list(keys))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = lookup_all(rows, [Side(parts, tuple(keys))]).fillna(1, [own, other])
+        placed = dealt.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own) + 1)
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+        return repeated.repartition(shuffle_partitions(rows.sparkSession), *keys, "_left", "_right")
+
+    tiles = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), [*keys, "_left", "_right"])
+    return tiles.drop("_left", "_right")
+
+
 def enrich(ratings: DataFrame, movies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add ``title`` and ``genres`` to every rating; they are null for an unlisted movie."""
     return lookup(ratings, movies.select("item_id", "title", "genres"), "item_id", like=like)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import sweep
-from ratewise.operators.joins import Side, lookup, lookup_all
+from ratewise.operators.joins import Side, join_in_tiles, lookup, lookup_all
 from ratewise.operators.profiling import activity
 from ratewise.operators.ranking import first_rows, first_rows_per_group, number_rows
 from ratewise.operators.skew import Salting
@@ -111,3 +111,12 @@ def test_a_key_is_hot_by_the_number_of_partitions(large_scale):
 def test_the_plan_check_sees_intermediate_tables(large_scale):
     with checked_writes(large_scale), pytest.raises(AssertionError):
         materialize(large_scale.range(3).crossJoin(names(large_scale)))
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_tiles(large_scale):
+    left = large_scale.range(300).selectExpr("if(id < 200, 0, nullif(id % 7, 3)) AS key", "id AS a")
+    right = large_scale.range(150).selectExpr("if(id < 100, 0, nullif(id % 9, 3)) AS key", "id AS b")
+    tiled = join_in_tiles(left, right, ["key"], side=10)
+    assert_rows(tiled, left.join(right, "key").collect())
+    per_task = [n for _, n in tiled.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
