@@ -1,34 +1,93 @@
-"""Holding every row of a table against a list of any length, one broadcast block of the list at a time."""
+"""Holding every row of a table against a list of any length, through an index in blocks of bounded size.
 
-from collections.abc import Callable, Iterable, Iterator
+The executors build the blocks side by side. One block is simply broadcast. Several are broadcast and
+released in turn, and between them only the findings are stored, under a digest of what was searched.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
-from ratewise.runtime import materialize
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ratewise.llm.columns import free_name, with_fields
+from ratewise.llm.kernels.arrays import bounded_runs
+from ratewise.operators.joins import lookup
+from ratewise.runtime import materialize, stored_result, union_all
 
-def bounded_blocks(entries: DataFrame, size: Column, limit: int) -> Iterator[list[Row]]:
-    """The entries in blocks of at most ``limit`` in ``size``, or of a single entry. No entries give one empty block."""
-    block, filled = [], 0
-    for entry, entry_size in entries.select(F.struct("*"), size).toLocalIterator():
-        if block and filled + entry_size > limit:
-            yield block
-            block, filled = [], 0
-        block.append(entry)
-        filled += entry_size
-    yield block
+# Entries are dealt out by hash, so blocks are planned with room to spare.
+PLANNED_FILL = 0.9
 
 
-def merge_findings(
-    rows: DataFrame, name: str, findings: Iterable[Column], merge: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Add the column ``name``, which merges the findings of all blocks.
+@dataclass(frozen=True)
+class BlockSearch:
+    """``build`` turns entries into plain data, from which ``open`` makes a function of the probed columns.
 
-    The rows are stored between two blocks, so that no task ever holds more than one.
+    That function ``returns`` null where it finds nothing. ``merge`` joins an array of findings into one.
     """
-    remaining = iter(findings)
-    rows = rows.withColumn(name, next(remaining))
-    for finding in remaining:
-        rows = materialize(rows).withColumn(name, merge(F.col(name), finding))
-    return rows
+
+    build: Callable[[pa.Table], object]
+    open: Callable[[object], Callable[..., pa.Array]]
+    returns: str
+    merge: Callable[[Column], Column]
+
+    def _blocks(self, entries: DataFrame, limit: int) -> DataFrame:
+        """Stored ``(block, index)``, each for at most ``limit`` in ``size`` or for a single entry."""
+        build, total = self.build, entries.agg(F.sum("size")).first()[0] or 0
+        groups = 1 if total <= limit else math.ceil(total / limit / PLANNED_FILL)
+
+        def build_blocks(group: pa.Table) -> pa.Table:
+            runs = bounded_runs(group["size"].to_numpy(), limit)
+            return pa.table({"index": [pickle.dumps(build(group[run])) for run in runs]})
+
+        grouped = entries.withColumn("group", F.pmod(F.xxhash64(*entries.columns), F.lit(groups))).groupBy("group")
+        built = grouped.applyInArrow(build_blocks, "index binary")
+        return materialize(built.select(F.monotonically_increasing_id().alias("block"), "index"))
+
+    def _findings(self, index: Broadcast, probes: Sequence[Column]) -> Column:
+        open_index, search_of_task = self.open, []
+
+        def search(*columns: pa.Array) -> pa.Array:
+            if not search_of_task:
+                search_of_task.append(open_index(index.value))
+            return search_of_task[0](*columns)
+
+        return F.arrow_udf(search, self.returns)(*probes)
+
+    def apply(self, rows: DataFrame, name: str, probes: Sequence[Column], entries: DataFrame, limit: int) -> DataFrame:
+        """Add the column ``name``: what the ``entries``, each with a ``size``, say about each row's ``probes``.
+
+        The probes are strings that stay distinct when concatenated. ``rows`` is read once per block, and
+        once more if there are several.
+        """
+        spark, blocks = rows.sparkSession, self._blocks(entries, limit)
+        numbers = [row.block for row in blocks.select("block").collect()]
+
+        def broadcast(number: int) -> Broadcast:
+            [stored] = blocks.where(F.col("block") == number).collect()
+            return spark.sparkContext.broadcast(pickle.loads(stored["index"]))
+
+        if not numbers:
+            return rows.withColumn(name, F.lit(None).cast(self.returns))
+        if len(numbers) == 1:
+            return rows.withColumn(name, self._findings(broadcast(numbers[0]), probes))
+        key = free_name(rows, "digest")
+        digest = F.unhex(F.sha2(F.concat(*probes), 256)).alias(key)
+
+        def stored_findings() -> Iterator[DataFrame]:
+            for index in map(broadcast, numbers):
+                try:
+                    searched = with_fields(rows, F.struct(self._findings(index, probes).alias(name)))
+                    yield materialize(searched.where(F.isnotnull(name)).select(digest, name).distinct())
+                finally:
+                    index.destroy()
+
+        def merged() -> DataFrame:
+            gathered = union_all(stored_findings()).groupBy(key).agg(F.collect_list(name).alias(name))
+            return gathered.withColumn(name, self.merge(F.col(name)))
+
+        return lookup(rows.select("*", digest), stored_result(spark, merged), key).drop(key)

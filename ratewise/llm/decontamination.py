@@ -1,37 +1,41 @@
-"""Finding benchmark passages in a corpus, also where they were slightly edited. Documents are never shuffled."""
+"""Finding benchmark passages in a corpus, also where they were slightly edited."""
+
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm.blocks import bounded_blocks, merge_findings
-from ratewise.llm.columns import free_name, per_text, text_of, with_fields
-from ratewise.llm.kernels.qgrams import LeakRule, PassageIndex
+from ratewise.llm.blocks import BlockSearch
+from ratewise.llm.columns import free_name, text_of, with_fields
+from ratewise.llm.kernels.arrays import in_portions
+from ratewise.llm.kernels.passages import LeakRule, cut_items, index_items
+from ratewise.llm.kernels.qgrams import PassageIndex, merge_leaks
+from ratewise.runtime import materialize
 
 LEAKS_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
-# So many benchmark characters make an index of about 120 MB in a task.
-BENCHMARK_CHARS_PER_BLOCK = 2_000_000
-PORTION_BYTES = 2 << 20
+# So many benchmark characters make a broadcast of about 30 MB, and an index of about 100 MB in a task.
+BENCHMARK_CHARS_PER_BLOCK = 4_000_000
+PIECES_PER_BLOCK = 32
+PORTION_BYTES = 1 << 19
 
 
-def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, rule: LeakRule, block_chars: int) -> DataFrame:
-    def leaks_of(block: list[Row]) -> Column:
-        columns = [row.item_id for row in block], [row.text for row in block]
-        items = documents.sparkSession.sparkContext.broadcast(columns)
-        index_of_task = []
+def _merged(per_block: Column) -> Column:
+    return F.arrow_udf(merge_leaks, LEAKS_TYPE)(F.flatten(per_block))
 
-        def search(texts: pa.Array) -> pa.Array:
-            if not index_of_task:
-                index_of_task.append(PassageIndex(*items.value, rule))
-            return index_of_task[0].search(texts)
 
-        return per_text(search, LEAKS_TYPE, "text", PORTION_BYTES)
+def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, rule: LeakRule, block_chars: int) -> DataFrame:
+    def open_index(fields: dict) -> Callable[[pa.Array], pa.Array]:
+        return in_portions(PassageIndex(rule, **fields).search, PORTION_BYTES)
 
-    distinct = benchmark.select(*named(item_id="bigint(item_id)", text=text_of())).distinct()
-    blocks = bounded_blocks(distinct, F.length("text") + 1, block_chars)
-    return merge_findings(documents, name, map(leaks_of, blocks), F.concat)
+    items = benchmark.select(*named(item_id="bigint(item_id)", text=text_of())).distinct()
+    cut = partial(cut_items, rule=rule, piece_chars=max(block_chars // PIECES_PER_BLOCK, rule.passage_chars))
+    entries = materialize(items.mapInArrow(cut, "item_id bigint, text string")).withColumn("size", F.length("text"))
+    search = BlockSearch(partial(index_items, rule=rule), open_index, LEAKS_TYPE, _merged)
+    return search.apply(documents, name, [text_of()], entries, block_chars)
 
 
 def find_leaks(
@@ -43,15 +47,18 @@ def find_leaks(
     """Add ``contaminated`` and the ``leaks`` of the ``benchmark`` ``(item_id, text)`` in each document's ``text``.
 
     A leak has its item, the code points ``[start, end)`` that it covers and the fewest ``edits`` of its
-    passages. The search is exact for ``rule``: the filter loses no match, and each one is verified. The
-    benchmark is broadcast, and beyond ``block_chars`` in several blocks in turn.
+    passages. The search is exact for ``rule``: the filter loses no match, and each one is verified.
+
+    The index is cut into blocks of ``block_chars``, and the documents are read once for each. They are
+    never written, and shuffled only if several blocks find more leaks than can be broadcast.
 
-    Null and empty texts, on either side, match nothing, and long ones are searched whole. Items with
+    A text without letters or digits, on either side, matches nothing, and so does null. Long ones are
+    searched whole, in windows of bounded size. Of equally good alignments the longest counts. Items with
     equal texts are all reported, repeated benchmark rows once. Repeated documents agree, and either
     table may be empty. Other columns pass through, nulls included, unless a result has their name.
     """
     name = free_name(documents, "leaks")
-    result = F.struct(*named(contaminated=F.size(name) > 0, leaks=F.sort_array(name)))
+    result = F.struct(*named(contaminated=F.isnotnull(name), leaks=F.coalesce(F.sort_array(name), F.array())))
     return with_fields(_with_leaks(documents, name, benchmark, rule, block_chars), result).drop(name)
 
 
@@ -63,4 +70,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns as they are."""
     name = free_name(documents, "leaks")
-    return _with_leaks(documents, name, benchmark, rule, block_chars).where(F.size(name) == 0).drop(name)
+    # Without ids, a passage that thousands of items share is one finding.
+    unnamed = benchmark.select("text", F.lit(None).alias("item_id"))
+    return _with_leaks(documents, name, unnamed, rule, block_chars).where(F.isnull(name)).drop(name)

@@ -1,5 +1,6 @@
 """Many texts as one flat array, cut by offsets: item ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
+import codecs
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 
 SPACE = ord(" ")
 
+# A longer text is folded and examined piece by piece.
+PIECE_BYTES = 1 << 20
+
 
 def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -73,6 +77,24 @@ def in_portions(kernel: Callable[[pa.Array], pa.Array], portion_bytes: int) -> C
     return apply
 
 
+def by_length(texts: pa.Array, on_short: Callable[[pa.Array], pa.Array], on_long: Callable[[pa.Array], pa.Array]):
+    """Apply one kernel to the runs of texts within ``PIECE_BYTES``, and another to each longer text alone."""
+    is_long = pc.binary_length(texts).to_numpy() > PIECE_BYTES
+    if not is_long.any():
+        return on_short(texts)
+    runs = pairwise(run_offsets(is_long, np.cumsum(is_long)).tolist())
+    return pa.concat_arrays([(on_long if is_long[start] else on_short)(texts[start:stop]) for start, stop in runs])
+
+
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to at most ``limit``, or of a single item."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 class Words(NamedTuple):
     """The words of some texts, as ``indices`` into the ``distinct`` ones."""
 
@@ -118,3 +140,24 @@ class Folded(NamedTuple):
         starts = offsets_of([len(text) + 1 for text in texts])
         offsets = np.searchsorted(positions, starts)
         return cls(codes[positions], positions - np.repeat(starts[:-1], np.diff(offsets)), offsets)
+
+    @classmethod
+    def _single(cls, codes: np.ndarray, origins: np.ndarray) -> "Folded":
+        return cls(codes, origins, np.array([0, len(codes)]))
+
+    @classmethod
+    def pieces(cls, text: pa.Array) -> Iterator[tuple["Folded", bool]]:
+        """One text in pieces that together are its folding, each with whether it is the last."""
+        data, decoder = as_bytes(text)[0], codecs.getincrementaldecoder("utf-8")()
+        previous, n_before = " ", 0
+        for start in range(0, len(data), PIECE_BYTES):
+            # Whether a piece begins with the space after a word depends on the code point before it.
+            raw = previous + decoder.decode(data[start : start + PIECE_BYTES].tobytes())
+            (codes, origins, _), is_last = cls.of([raw]), start + PIECE_BYTES >= len(data)
+            own = (origins > 0) & (origins < len(raw) + is_last)
+            yield cls._single(codes[own], origins[own] + n_before - 1), is_last
+            previous, n_before = raw[-1], n_before + len(raw) - 1
+
+    def continued(self, kept: slice, piece: "Folded") -> "Folded":
+        """The ``kept`` part of this single text, followed by its next ``piece``."""
+        return self._single(np.append(self.codes[kept], piece.codes), np.append(self.origins[kept], piece.origins))

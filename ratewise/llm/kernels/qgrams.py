@@ -1,154 +1,282 @@
-"""Approximate search for passages: a q-gram filter on diagonal bands, then banded alignment.
+"""Approximate search for passages: q-gram counts in overlapping diagonal bands, then banded alignment.
 
-The q-gram lemma: if a passage of m characters occurs with at most k edits, at least m + 1 - q(k + 1)
-of its q-grams occur unchanged, and they lie on at most k + 1 neighbouring diagonals.
+A hash collision only adds a hit, so the filter loses no match.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ratewise.llm.kernels.arrays import Folded, lists, offsets_of, owners, ranges, run_offsets, struct
+from ratewise.llm.kernels.arrays import SPACE, Folded, by_length, offsets_of, owners, ranges, run_offsets, struct
+from ratewise.llm.kernels.passages import LeakRule, extend_hashes, gram_hashes, letter_table
 
-HASH_FACTOR = np.uint32(0x9E3779B1)
-HITS_AT_ONCE = 1 << 18
-ALIGNMENTS_AT_ONCE = 1 << 14
+HITS_AT_ONCE = 1 << 16
+REGIONS_AT_ONCE = 1 << 13
 
+# A hit is one number: its band above so many bits for its position in the items.
+POSITION_BITS = 32
 
-@dataclass(frozen=True)
-class LeakRule:
-    """What counts as a leak: a passage of a benchmark item that occurs with at most ``error_percent`` edits.
+# Where scripts without spaces between words begin and end: Thai to Myanmar, Khmer, and Chinese and Japanese.
+UNSPACED_BOUNDS = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000)
 
-    The passages of an item have ``passage_chars`` characters, start every ``stride`` and reach its end.
-    A shorter item is one passage, unless it has under ``min_chars`` and so could occur by chance.
-    Case, punctuation and spacing are ignored. ``q`` changes only the speed, never the result.
+# Matches are the columns of an array with these rows: text, passage or item, start, end, edits.
+NO_MATCHES = np.empty((5, 0), np.int64)
+
+
+class _Directory:
+    """Finds the entries of a sorted list of hashes by their leading bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.shift = 32 - min(len(hashes).bit_length() + 6, 23)
+        last_of_each = np.diff(hashes >> self.shift, prepend=-1, append=1 << 32 - self.shift)
+        self.offsets = np.repeat(np.arange(len(hashes) + 1, dtype=np.int32), last_of_each)
+        self.is_used = self.offsets[1:] > self.offsets[:-1]
+
+    def hits(self, hashes: np.ndarray, possible=True, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lots of pairs of a ``possible`` place in ``hashes`` and an entry. A lot goes on for ``overlap`` places."""
+        at = np.flatnonzero(self.is_used.take(hashes >> self.shift) & possible).astype(np.int32)
+        slots = hashes[at] >> self.shift
+        first = self.offsets.take(slots)
+        counts = self.offsets.take(slots + 1) - first
+        for start, stop in _lots(counts):
+            lot = slice(start, np.searchsorted(at, at[stop - 1] + overlap, "right"))
+            yield np.repeat(at[lot], counts[lot]), ranges(first[lot], counts[lot])
+
+
+def _lots(counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    return pairwise(run_offsets(offsets_of(counts)[:-1] // HITS_AT_ONCE))
+
+
+def _columns(letters: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` letters from each start on, as a column. Fetching them as one value is several times faster."""
+    stretches = np.ndarray(len(letters) - n + 1, f"V{n * letters.itemsize}", letters, strides=letters.strides)
+    return stretches[starts].view(letters.dtype).reshape(-1, n).T.copy()
+
+
+def _evened(lots: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The columns of all lots, ``REGIONS_AT_ONCE`` at a time."""
+    waiting = None
+    for lot in lots:
+        waiting = lot if waiting is None else np.concatenate([waiting, lot], axis=1)
+        while waiting.shape[1] > REGIONS_AT_ONCE:
+            ready, waiting = np.hsplit(waiting, [REGIONS_AT_ONCE])
+            yield ready
+    if waiting is not None:
+        yield waiting
+
+
+def _merged(matches: np.ndarray) -> np.ndarray:
+    """The matches in order, with those of one item in one text joined where they touch."""
+    owner, item, start, end, edits = matches[:, np.lexsort([matches[2], matches[0] << 32 | matches[1]])]
+    apart = owners(run_offsets(owner, item)) << 32
+    firsts = np.flatnonzero(start + apart > np.append(-1, np.maximum.accumulate(end + apart))[:-1])
+    folded = np.maximum.reduceat(end, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([owner[firsts], item[firsts], start[firsts], *folded])
+
+
+def _unbeaten(matches: np.ndarray, slack: int) -> np.ndarray:
+    """The longest of the best matches for each end, unless a better one of its passage ends within ``slack``."""
+    _, passage, start, end, edits = matches
+    order = np.lexsort([edits << 32 | start, passage << 32 | end])
+    order = order[run_offsets(passage[order], end[order])[:-1]]
+    place, edits, is_best = (passage << 32 | end)[order], edits[order], np.ones(len(order), bool)
+    for step in range(1, slack + 1):
+        gain = (edits[step:] - edits[:-step]) * (place[step:] - place[:-step] <= slack)
+        is_best[step:] &= gain <= 0
+        is_best[:-step] &= gain >= 0
+    return matches[:, order[is_best]]
+
+
+def _as_leaks(matches: np.ndarray, item_ids: pa.Array, n_texts: int) -> pa.Array:
+    owner, item, start, end, edits = _merged(matches)
+    offsets = np.searchsorted(owner, np.arange(n_texts + 1)).astype(np.int32)
+    leaks = struct(item_id=item_ids.take(item), start=start, end=end, edits=edits)
+    return pa.ListArray.from_arrays(offsets, leaks, mask=pa.array(np.diff(offsets) == 0))
+
+
+def merge_leaks(found: pa.Array) -> pa.Array:
+    """Join the leaks that several indexes found in each text, as one index would have."""
+    item_id, *numbers = found.flatten().flatten()
+    ids = item_id.dictionary_encode(null_encoding="encode")
+    return _as_leaks(np.stack([pc.list_parent_indices(found), ids.indices, *numbers]), ids.dictionary, len(found))
+
+
+@dataclass
+class PassageIndex:
+    """The distinct passages of some items, each with the hits that it has ``needed`` and its ``holders``.
+
+    ``positions`` are those of the indexed q-grams in ``letters``, in the order of their hashes.
     """
 
-    passage_chars: int = 50
-    stride: int = 5
-    error_percent: int = 8
-    min_chars: int = 25
-    q: int = 8
+    rule: LeakRule
+    alphabet: np.ndarray
+    letters: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    needed: np.ndarray
+    positions: np.ndarray
+    item_ids: pa.Array
+    holders: np.ndarray
+    holder_offsets: np.ndarray
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not 1 <= self.stride <= self.passage_chars or not len(lengths) or self.shared_grams(lengths).min() < 1:
-            raise ValueError("Passages must overlap, and each must keep a q-gram after its edits; lower q.")
+        rule = self.rule
+        self.reach, self.letter_of = rule.passage_chars + rule.band_width, letter_table(self.alphabet)
+        self.stretch, self.hopeless = 3 * rule.slack + 1, (rule.slack + 1) * rule.band_width
+        self.letters = np.pad(self.letters, (0, self.reach))
+        self.grams = _Directory(gram_hashes(self.letters, rule.q)[self.positions])
+        gaps = np.diff(self.start, prepend=-1, append=len(self.letters))
+        self.passages_before = np.repeat(np.arange(len(gaps), dtype=np.int32), gaps)
+        self.least_needed = self.needed[self.length >= rule.exact_below].min(initial=rule.passage_chars)
+        self.last_gram = np.where(self.length >= rule.exact_below, self.start + self.length - rule.q, -1)
 
-    def max_edits(self, length):
-        return length * self.error_percent // 100
+        exact = np.flatnonzero(self.length < rule.exact_below)
+        self.exact_lengths, hashes = set(self.length[exact].tolist()), np.zeros(len(exact), np.uint32)
+        for length, so_far in self._growing_hashes(self.letters, self.start[exact]):
+            np.copyto(hashes, so_far, where=self.length[exact] == length)
+        self.exact, self.exact_grams = exact[np.argsort(hashes)], _Directory(np.sort(hashes))
 
-    def shared_grams(self, length):
-        return length + 1 - self.q * (self.max_edits(length) + 1)
+    def _growing_hashes(self, letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        hashes = np.zeros(len(starts), np.uint32)
+        for done in range(max(self.exact_lengths, default=0)):
+            extend_hashes(hashes, letters.take(starts + done, mode="clip"))
+            if done + 1 in self.exact_lengths:
+                yield done + 1, hashes
 
+    def _exact_matches(self, text: Folded, letters: np.ndarray) -> Iterator[np.ndarray]:
+        """A short item has no edits to spend, so it is its own single q-gram, looked up at each word boundary."""
+        parts_words = (text.codes == SPACE) | (np.searchsorted(UNSPACED_BOUNDS, text.codes, "right") % 2 == 1)
+        is_boundary = np.append(True, parts_words) | np.append(parts_words, True)
+        starts = np.flatnonzero(is_boundary[:-1] & (text.codes != SPACE))
+        for length, hashes in self._growing_hashes(letters, starts):
+            for places, entries in self.exact_grams.hits(hashes):
+                at, passage = starts[places], self.exact[entries]
+                fits = (self.length[passage] == length) & is_boundary.take(at + length, mode="clip")
+                at, passage = at[fits], passage[fits]
+                found = letters.take(at + np.arange(length)[:, None], mode="clip")
+                agrees = (found == _columns(self.letters, self.start[passage], length)).all(axis=0)
+                owner = np.searchsorted(text.offsets, at, "right") - 1
+                yield np.compress(agrees, [owner, passage, at, at + length, 0 * at], axis=1)
 
-def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
-    hashes = np.zeros(max(len(codes) - q + 1, 0), np.uint32)
-    for shift in range(q):
-        hashes += codes[shift : shift + len(hashes)]
-        hashes *= HASH_FACTOR
-    return hashes
+    def _clusters(self, in_text: np.ndarray, in_items: np.ndarray) -> np.ndarray:
+        """Runs of passages that have the hits they need in one band: ``(first, last, the band's first diagonal)``."""
+        rule, least, diagonal = self.rule, self.least_needed, in_text - in_items
+        band = diagonal // rule.band_step
+        hits = band.astype(np.int64) << POSITION_BITS | in_items
+        in_band_before = hits.compress(diagonal - band * rule.band_step < rule.slack) - (1 << POSITION_BITS)
+        hits = np.concatenate([[-1 << 62], hits, in_band_before, [1 << 62] * least])
+        hits.sort()
+        span = rule.passage_chars - rule.q
+        first = 1 + np.flatnonzero(hits[least:-1] - hits[1:-least] <= span)
 
+        # Each passage is tried from its first hit only.
+        hit = hits[first]
+        position = hit & (1 << POSITION_BITS) - 1
+        room = np.minimum(hit - hits[first - 1] - 1, span - (hits[first + least - 1] - hit))
+        lowest = self.passages_before.take(position - room, mode="clip")
+        n_passages = self.passages_before[position + 1] - lowest
+        first, band = np.repeat(first, n_passages), np.repeat(hit - position, n_passages)
+        passage = ranges(lowest, n_passages)
+        last_hit = hits.take(first + self.needed[passage] - 1, mode="clip")
+        regions = (band + passage).compress(last_hit - band <= self.last_gram[passage])
+        runs = run_offsets(regions - np.arange(len(regions)))
+        ends = regions[np.stack([runs[:-1], runs[1:] - 1])]
+        return np.stack([*(ends & (1 << POSITION_BITS) - 1), (ends[0] >> POSITION_BITS) * rule.band_step])
 
-def _in_dense_bands(group: np.ndarray, band: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Whether a hit's band and one beside it together hold ``needed`` hits of its group."""
-    band = band - band.min(initial=0)
-    cells, cell, counts = np.unique(group * (band.max(initial=0) + 2) + band, return_inverse=True, return_counts=True)
-    touching = np.diff(cells) == 1
-    beside = np.maximum(np.append(counts[1:] * touching, 0), np.append(0, counts[:-1] * touching))
-    return counts[cell] + beside[cell] >= needed
+    def _first_cells(self, n: int) -> np.ndarray:
+        """A cell holds its edits times the band's width, plus the diagonal on which its alignment began."""
+        width = self.rule.band_width
+        return np.arange(width, dtype=np.min_scalar_type((2 * self.rule.slack + 2) * width))[:, None].repeat(n, axis=1)
 
+    def _advanced(self, cells: np.ndarray, texts: np.ndarray, at: np.ndarray, diagonal: np.ndarray, n: np.ndarray):
+        """The cells of some bands after ``n`` more letters of the items from ``at`` on, but at most a stretch."""
+        width, slack, fewest = self.rule.band_width, self.rule.slack, n.min(initial=self.stretch)
+        one_edit, ceiling = cells.dtype.type(width), np.full_like(cells, self.hopeless)
+        found = _columns(texts, at + diagonal, self.stretch + width)
+        for row, letter in enumerate(_columns(self.letters, at, self.stretch)[: n.max(initial=0)]):
+            step = np.minimum(cells + one_edit * (found[row : row + width] != letter).view(np.uint8), ceiling)
+            np.minimum(step[:-1], cells[1:] + one_edit, out=step[:-1])
+            for inserted in (1 << bit for bit in range(slack.bit_length())):
+                np.minimum(step[inserted:], step[:-inserted] + inserted * one_edit, out=step[inserted:])
+            cells = step if row < fewest else np.where(row < n, step, cells)
+        return cells
 
-class PassageIndex:
-    """The q-grams and passages of some benchmark items. A hash collision only adds a hit, so nothing is lost."""
-
-    def __init__(self, item_ids: list[int | None], texts: list[str], rule: LeakRule):
-        self.rule, self.item_ids = rule, pa.array(item_ids, pa.int64())
-        self.band_width = rule.max_edits(rule.passage_chars) + 1
-        self.codes, _, offsets = Folded.of(texts)
-        self.item_start, self.item_at = offsets[:-1], owners(offsets)
-        lengths = np.diff(offsets) - 1
-        self.length = np.minimum(lengths, rule.passage_chars)
-        self.last_start = lengths - self.length
-
-        positions = ranges(self.item_start, np.where(lengths >= rule.min_chars, lengths - rule.q + 1, 0))
-        self.shift = 32 - min(max(len(positions), 1).bit_length() + 6, 24)
-        slots = _gram_hashes(self.codes, rule.q)[positions] >> self.shift
-        self.positions = positions[np.argsort(slots, kind="stable")]
-        self.slot_offsets = np.zeros((1 << (32 - self.shift)) + 1, np.int32)
-        np.add.at(self.slot_offsets, slots + 1, 1)
-        self.is_used = self.slot_offsets[1:] > 0
-        np.cumsum(self.slot_offsets, out=self.slot_offsets)
-
-    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in the texts and in the items with equal q-grams, in lots that overlap by a passage."""
-        slots = _gram_hashes(codes, self.rule.q) >> self.shift
-        at = np.flatnonzero(self.is_used[slots])
-        first = self.slot_offsets[slots[at]]
-        counts = self.slot_offsets[slots[at] + 1] - first
-        lots = run_offsets(offsets_of(counts)[:-1] // HITS_AT_ONCE)
-        for start, stop in zip(lots, lots[1:] + self.rule.passage_chars + self.band_width):
-            lot = slice(start, stop)
-            yield np.repeat(at[lot], counts[lot]), self.positions[ranges(first[lot], counts[lot])]
-
-    def _regions(self, text: Folded, in_text: np.ndarray, in_items: np.ndarray) -> np.ndarray:
-        """Rows of (text, passage start, band) that meet the lemma's bound, tested first for whole items."""
-        rule, item, band = self.rule, self.item_at[in_items], (in_text - in_items) // self.band_width
-        dense = _in_dense_bands(item, band, rule.shared_grams(self.length)[item])
-        item, band, in_text = item[dense], band[dense], in_text[dense]
-        offset = in_items[dense] - self.item_start[item]
-
-        lowest = -(np.minimum(self.length[item] - rule.q - offset, 0) // rule.stride)
-        last_start = self.last_start[item]
-        highest = np.where(offset >= last_start, -(-last_start // rule.stride), offset // rule.stride)
-        n_passages = np.maximum(highest - lowest + 1, 0)
-        item, band, in_text = (np.repeat(column, n_passages) for column in (item, band, in_text))
-        start = self.item_start[item] + np.minimum(ranges(lowest, n_passages) * rule.stride, self.last_start[item])
-        dense = _in_dense_bands(start, band, rule.shared_grams(self.length)[item])
-        regions = np.stack([np.searchsorted(text.offsets, in_text[dense], "right") - 1, start[dense], band[dense]])
-        regions = regions[:, np.lexsort(regions)]
-        return regions[:, run_offsets(*regions)[:-1]].T
-
-    def _align(self, text: Folded, regions: np.ndarray) -> np.ndarray:
-        """Rows of (text, item, start, end, edits) for the regions whose best alignment is within the budget.
-
-        A cell holds its edits times the band's width, plus the diagonal on which its alignment began.
+    def _regions(self, texts: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        """``(passage, diagonal)`` for what is left of the clusters after aligning both ends of a middle passage.
+
+        A stretch that alone takes too many edits rules out every passage that has it, which most often is all.
         """
-        owner, start, band = regions.T
-        item, margin = self.item_at[start], self.band_width - 1
-        length, width = self.length[item], self.band_width + 2 * margin
-        diagonal = np.arange(width, dtype=np.int32)[:, None]
-        origin = start + band * self.band_width - margin
-        at = origin + np.arange(self.rule.passage_chars + width)[:, None]
-        window = text.codes.take(at, mode="clip") * ((at >= text.offsets[owner]) & (at < text.offsets[owner + 1] - 1))
-
-        cells = np.repeat(diagonal, len(regions), axis=1)
-        for row in range(length.max()):
-            step = cells + width * (window[row : row + width] != self.codes.take(start + row, mode="clip"))
-            step[:-1] = np.minimum(step[:-1], cells[1:] + width)
-            cells = np.where(row < length, np.minimum.accumulate(step - diagonal * width) + diagonal * width, cells)
-        edits, began = np.divmod(cells.min(axis=0), width)
-        ends = np.stack([origin + began, origin + cells.argmin(axis=0) + length - 1])
-        first, last = text.origins[ends.clip(text.offsets[owner], text.offsets[owner + 1] - 2)]
-        return np.stack([owner, item, first, last + 1, edits], axis=1)[edits <= self.rule.max_edits(length)]
+        lowest, highest, diagonal = clusters
+        middle = (lowest + highest) // 2
+        n = np.minimum(self.length[middle], self.stretch)
+        passage, cluster = ranges(lowest, highest - lowest + 1), owners(offsets_of(highest - lowest + 1))
+        start, end, is_open = self.start[passage], self.last_gram[passage] + self.rule.q, np.ones(len(passage), bool)
+        for at in (self.start[middle], self.start[middle] + self.length[middle] - n):
+            fails = self._advanced(self._first_cells(len(at)), texts, at, diagonal, n).min(axis=0) >= self.hopeless
+            is_open &= (start > np.where(fails, at, -1)[cluster]) | (end < (at + n)[cluster])
+        return np.stack([passage[is_open], diagonal[cluster[is_open]]])
+
+    def _aligned(self, texts: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """``(passage, start, end, edits)`` for every end at which a region aligns within its budget."""
+        (passage, diagonal), cells, width = regions, self._first_cells(regions.shape[1]), self.rule.band_width
+        for done in range(0, self.rule.passage_chars, self.stretch):
+            at, n = self.start[passage] + np.minimum(done, self.length[passage]), self.length[passage] - done
+            cells = self._advanced(cells, texts, at, diagonal, n)
+            hopeful = np.flatnonzero(cells.min(axis=0) < self.hopeless)
+            cells, passage, diagonal = cells.take(hopeful, axis=1), passage[hopeful], diagonal[hopeful]
+        ended, region = np.nonzero(cells < (self.rule.max_edits(self.length[passage]) + 1) * width)
+        passage, (edits, began) = passage[region], np.divmod(cells[ended, region], width)
+        origin = self.start[passage] + diagonal[region]
+        return np.stack([passage, origin + began, origin + ended + self.length[passage], edits])
+
+    def _edited_matches(self, text: Folded, letters: np.ndarray) -> np.ndarray:
+        # The texts are moved so far apart that no band touches two of them.
+        shifts = self.reach * np.arange(1, len(text.offsets))
+        spaced = np.pad(np.insert(letters, np.repeat(text.offsets, self.reach), 0), (0, self.reach))
+        lots = self.grams.hits(gram_hashes(spaced, self.rule.q), spaced > 0, self.reach)
+        clusters = _evened(self._clusters(in_text, self.positions.take(entries)) for in_text, entries in lots)
+        regions = _evened(self._regions(spaced, lot) for lot in clusters)
+        found = [NO_MATCHES[1:], *(self._aligned(spaced, lot) for lot in regions)]
+        passage, start, end, edits = np.concatenate(found, axis=1)
+        owner = np.searchsorted(text.offsets[:-1] + shifts, end) - 1
+        ends = np.clip([start, end], text.offsets[owner] + shifts[owner], text.offsets[owner + 1] + shifts[owner] - 1)
+        matches = _unbeaten(np.stack([owner, passage, *ends, edits]), self.rule.slack)
+        matches[2:4] -= shifts[matches[0]]
+        return matches
+
+    def _leaks(self, text: Folded, after: int = -1, through: float = np.inf) -> np.ndarray:
+        """Matches per item, in the code points of the given texts, whose last lies in ``(after, through]``."""
+        letters = self.letter_of.take(text.codes)
+        letters[text.offsets[text.offsets > 0] - 1] = 0
+        exact = self._exact_matches(text, letters) if self.exact_lengths else []
+        matches, leaks = np.concatenate([self._edited_matches(text, letters), *exact], axis=1), [NO_MATCHES]
+        matches[2], matches[3] = text.origins[matches[2]], text.origins[matches[3] - 1] + 1
+        matches = matches[:, (matches[3] > after + 1) & (matches[3] <= through + 1)]
+        first, counts = self.holder_offsets[matches[1]], np.diff(self.holder_offsets)[matches[1]]
+        for start, stop in _lots(counts):
+            held = np.repeat(matches[:, start:stop], counts[start:stop], axis=1)
+            held[1] = self.holders[ranges(first[start:stop], counts[start:stop])]
+            leaks.append(_merged(held))
+        return np.concatenate(leaks, axis=1)
+
+    def _search_short(self, texts: pa.Array) -> pa.Array:
+        return _as_leaks(self._leaks(Folded.of(texts.to_pylist())), self.item_ids, len(texts))
+
+    def _search_long(self, text: pa.Array) -> pa.Array:
+        """Windows overlap by all that can decide a match, and each match counts in the window in which it ends."""
+        window, done, leaks = Folded.of([]), -1, [NO_MATCHES]
+        for piece, is_last in Folded.pieces(text):
+            window = window.continued(slice(-3 * self.reach, None), piece)
+            if is_last or len(window.codes) > self.reach:
+                through = np.inf if is_last else window.origins[-1 - self.reach]
+                leaks.append(self._leaks(window, done, through))
+                done = through
+        return _as_leaks(np.concatenate(leaks, axis=1), self.item_ids, 1)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """Per text its leaks, with the overlapping passages of one item merged."""
-        text, found = Folded.of(texts.to_pylist()), [np.empty((0, 5), np.int64)]
-        for hits in self._hits(text.codes):
-            regions = self._regions(text, *hits)
-            lots = range(0, len(regions), ALIGNMENTS_AT_ONCE)
-            found += [self._align(text, regions[at : at + ALIGNMENTS_AT_ONCE]) for at in lots]
-        matches = np.concatenate(found).T
-        owner, item, start, end, edits = matches[:, np.lexsort(matches[::-1])]
-        apart = owners(run_offsets(owner, item)) << 32
-        firsts = np.flatnonzero(start + apart > np.append(-1, np.maximum.accumulate(end + apart))[:-1])
-        leaks = struct(
-            item_id=self.item_ids.take(item[firsts]),
-            start=start[firsts],
-            end=np.maximum.reduceat(end, firsts),
-            edits=np.minimum.reduceat(edits, firsts),
-        )
-        return lists(leaks, np.searchsorted(owner[firsts], np.arange(len(texts) + 1)))
+        """Per text its leaks, with the overlapping passages of one item merged, or null if there are none."""
+        return by_length(texts, self._search_short, self._search_long)

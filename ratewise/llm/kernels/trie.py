@@ -3,9 +3,11 @@
 It is one flat dictionary of edges ``(node, step)``, so that it is broadcast as plain data at any depth.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ROOT = 0
 
@@ -20,14 +22,14 @@ Edges = dict[tuple[int, str], int]
 Endings = dict[int, dict[int, dict[str, Match]]]
 
 
-def build(rules: Iterable[tuple[str, str, bool]]) -> tuple[Edges, Endings]:
-    """The trie of ``(host, path, blocks)`` rules.
+def build(rules: pa.Table) -> tuple[Edges, Endings, int]:
+    """The trie of ``(host, path, blocks)`` rules, and the length of their longest path.
 
     A rule's path may stop within a segment, so each node keeps the last, open segments by their length.
     """
     edges: Edges = {}
     endings: Endings = {}
-    for host, path, blocks in rules:
+    for host, path, blocks in zip(*(rules[name].to_pylist() for name in ("host", "path", "blocks"))):
         *segments, ending = path.split("/")
         node = ROOT
         for step in [*reversed(host.split(".")), INTO_PATH, *segments]:
@@ -35,24 +37,45 @@ def build(rules: Iterable[tuple[str, str, bool]]) -> tuple[Edges, Endings]:
         same_length = endings.setdefault(node, {}).setdefault(len(ending), {})
         match = (len(host + path), blocks, host + path)
         same_length[ending] = max(match, same_length.get(ending, match))
-    return edges, endings
+    return edges, endings, max(map(len, rules["path"].to_pylist()), default=0)
 
 
-def _matches(edges: Edges, endings: Endings, host: str, path: str) -> Iterator[Match]:
-    domain, segments = ROOT, path.split("/")
+def _path_roots(edges: Edges, host: str) -> Iterator[int]:
+    """The nodes below which the rules of a host and of its parent domains lie."""
+    domain = ROOT
     for label in reversed(host.split(".")):
         if (domain := edges.get((domain, label))) is None:
             return
-        node = edges.get((domain, INTO_PATH))
-        for segment in segments:
-            if node is None:
-                break
-            for length, same_length in endings.get(node, {}).items():
-                if match := same_length.get(segment[:length]):
-                    yield match
-            node = edges.get((node, segment))
-
-
-def longest_matches(trie: tuple[Edges, Endings], hosts: pa.Array, paths: pa.Array) -> pa.Array:
-    addresses = zip(hosts.to_pylist(), paths.to_pylist())
-    return pa.array([max(_matches(*trie, host, path), default=None) for host, path in addresses], MATCH)
+        if root := edges.get((domain, INTO_PATH)):
+            yield root
+
+
+def _matches(edges: Edges, endings: Endings, node: int, path: str) -> Iterator[Match]:
+    for segment in path.split("/"):
+        for length, same_length in endings.get(node, {}).items():
+            if match := same_length.get(segment[:length]):
+                yield match
+        if (node := edges.get((node, segment))) is None:
+            return
+
+
+def matcher(trie: tuple[Edges, Endings, int]) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The longest match for each host and path.
+
+    A batch walks each distinct host once, and each distinct path once as far as any rule could follow it.
+    """
+    edges, endings, longest_path = trie
+
+    def longest_matches(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        roots_of = cache(lambda host: list(_path_roots(edges, host)))
+
+        def longest(address: str) -> Match | None:
+            host, _, path = address.partition(INTO_PATH)
+            found = (match for root in roots_of(host) for match in _matches(edges, endings, root, path))
+            return max(found, default=None)
+
+        addresses = pc.binary_join_element_wise(hosts, pc.utf8_slice_codeunits(paths, 0, longest_path), INTO_PATH)
+        distinct = addresses.dictionary_encode()
+        return pa.array(map(longest, distinct.dictionary.to_pylist()), MATCH).take(distinct.indices)
+
+    return longest_matches

@@ -1,18 +1,18 @@
-"""Allow and block lists for URLs, in which the longest fitting rule decides. Pages are never shuffled."""
+"""Allow and block lists for URLs, in which the longest fitting rule decides."""
 
 import string
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.llm.blocks import bounded_blocks, merge_findings
+from ratewise.llm.blocks import BlockSearch
 from ratewise.llm.columns import free_name, text_of
 from ratewise.llm.kernels import trie
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 VERDICTS = ("allow", "block")
+MATCH_TYPE = "struct<length: int, blocks: boolean, rule: string>"
 
 # Some 200,000 rules, which make a trie of about 200 MB.
 RULE_CHARS_PER_TRIE = 4_000_000
@@ -22,12 +22,6 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _parsed(rule: Row) -> tuple[str, str, bool]:
-    if rule.verdict not in VERDICTS:
-        raise ValueError(f"The rule {rule.host}{rule.path} must say allow or block, not {rule.verdict!r}.")
-    return rule.host, rule.path, rule.verdict == "block"
-
-
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -50,21 +44,16 @@ def judge_urls(
     if default not in VERDICTS:
         raise ValueError(f"The default must be allow or block, not {default!r}.")
 
-    def longest_in(block: list[Row]) -> Column:
-        shared = pages.sparkSession.sparkContext.broadcast(trie.build(map(_parsed, block)))
-
-        def longest_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-            return trie.longest_matches(shared.value, hosts, paths)
-
-        return F.arrow_udf(longest_match, "length int, blocks boolean, rule string")("host", "path")
-
     entries = rules.select(*named(host=_ascii_lower(text_of("host")), path=text_of("path")), "verdict")
     usable = entries.where("host != '' AND verdict IS NOT NULL")
-    blocks = bounded_blocks(usable, F.length("host") + F.length("path"), rule_chars_per_trie)
+    if faulty := usable.where(~F.col("verdict").isin(*VERDICTS)).first():
+        raise ValueError(f"The rule {faulty.host}{faulty.path} must say allow or block, not {faulty.verdict!r}.")
+    sized = usable.selectExpr("host", "path", "verdict = 'block' AS blocks", "length(host) + length(path) AS size")
 
     host, path = (F.regexp_extract(text_of(url), HOST_AND_PATH, group) for group in (1, 2))
     name = free_name(pages, "match")
     parsed = pages.withColumns({"host": _ascii_lower(host), "path": path})
-    matched, match = merge_findings(parsed, name, map(longest_in, blocks), F.greatest), F.col(name)
+    search, match = BlockSearch(trie.build, trie.matcher, MATCH_TYPE, F.array_max), F.col(name)
+    matched = search.apply(parsed, name, [F.col("host"), F.col("path")], sized, rule_chars_per_trie)
     verdict = F.when(match.blocks, "block").when(~match.blocks, "allow").otherwise(default)
     return matched.withColumns({"rule": match.rule, "verdict": verdict}).drop(name)

@@ -3,6 +3,8 @@
 import random
 import re
 import string
+import tracemalloc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +81,12 @@ def assert_passed_through(result: DataFrame) -> list:
     rows = result.collect()
     assert {row[name] for row in rows for name in CLASHING_NAMES} == {"mine"}
     return rows
+
+
+def peak_bytes(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of ``work``, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

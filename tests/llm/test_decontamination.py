@@ -4,45 +4,63 @@ import random
 import re
 from unittest import mock
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from ratewise.llm import jobs
-from ratewise.llm.decontamination import drop_contaminated, find_leaks
-from ratewise.llm.kernels import qgrams
-from ratewise.llm.kernels.qgrams import LeakRule, PassageIndex
-from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, assert_passed_through, prose, table, with_clashing_columns
+from pyspark import Broadcast
+
+from ratewise.llm import blocks, jobs
+from ratewise.llm.decontamination import LeakRule, drop_contaminated, find_leaks
+from ratewise.llm.kernels import arrays, qgrams
+from ratewise.llm.kernels.passages import cut_items, index_items
+from ratewise.llm.kernels.qgrams import PassageIndex
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    assert_passed_through,
+    peak_bytes,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 BENCHMARK_SCHEMA = "item_id bigint, text string"
 QUESTION = "Which of the five made-up rivers flows through the valley of Zembrava in spring"
 
 
+def index_of(items, rule=LeakRule(), piece_chars=10**6):
+    given_items = pa.record_batch({"item_id": range(len(items) + 1), "text": [*items, "never quoted"]})
+    return PassageIndex(rule, **index_items(pa.Table.from_batches(cut_items([given_items], rule, piece_chars)), rule))
+
+
 def fewest_edits(passage, text):
-    row = [0] * (len(text) + 1)
+    letters, steps = np.array(list(text), str), np.arange(len(text) + 1)
+    row = 0 * steps
     for done, wanted in enumerate(passage, start=1):
-        above, row = row, [done]
-        for at, found in enumerate(text):
-            row.append(min(above[at] + (found != wanted), above[at + 1] + 1, row[-1] + 1))
-    return min(row)
+        row = np.append(done, np.minimum(row[:-1] + (letters != wanted), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row.min()
 
 
 def leaks_by_full_alignment(text, items, rule):
     text, *items = (" ".join(re.findall(r"\w+", string.lower())) for string in (text, *items))
     found = {}
     for number, item in enumerate(items):
-        if (length := min(len(item), rule.passage_chars)) >= rule.min_chars:
+        if (length := min(len(item), rule.passage_chars)) >= rule.exact_below:
             starts = [*range(0, len(item) - length, rule.stride), len(item) - length]
             edits = min(fewest_edits(item[start : start + length], text) for start in starts)
             found |= {number: edits} if edits <= rule.max_edits(length) else {}
+        elif item and f" {item} " in f" {text} ":
+            found[number] = 0
     return found
 
 
 def edited(chance, text, alphabet):
-    for _ in range(chance.randrange(6)):
+    for _ in range(chance.randrange(6 + len(text) // 12)):
         at = chance.randrange(len(text) + 1)
         text = text[:at] + chance.choice(["", *alphabet]) + text[at + chance.randrange(2) :]
     return text
@@ -51,32 +69,89 @@ def edited(chance, text, alphabet):
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     seed=st.integers(),
-    alphabet=st.sampled_from(["ab", "abcdefgÉ, "]),
-    rule=st.sampled_from([LeakRule(16, 3, 20, 6, 3), LeakRule(20, 7, 10, 12, 5), LeakRule(9, 1, 0, 4, 4)]),
-    hits_at_once=st.sampled_from([5, 10_000]),
+    alphabet=st.sampled_from(["ab", "abcdefgÉ, ", ("of the ", "of the ", "the ", "ing ", "a", "b", "c")]),
+    rule=st.sampled_from(
+        [LeakRule(), LeakRule(least_hits=1), LeakRule(16, 3, 20, 6, 3, 1, 1), LeakRule(9, 1, 0, 6, 4, 3, 1)]
+    ),
 )
-def test_the_search_equals_a_full_alignment_of_every_passage(seed, alphabet, rule, hits_at_once):
+def test_the_search_equals_a_full_alignment_however_the_work_is_cut(seed, alphabet, rule):
     chance = random.Random(seed)
 
     def noise(most):
-        return "".join(chance.choices(alphabet, k=chance.randrange(most)))
+        return "".join(chance.choices(alphabet, k=most))[: chance.randrange(most)]
 
-    items = [noise(32) for _ in range(3)]
-    texts = [noise(6) + edited(chance, chance.choice(items), alphabet) + noise(6) for _ in range(4)]
-    with mock.patch.object(qgrams, "HITS_AT_ONCE", hits_at_once):
-        found = PassageIndex([0, 1, 2], items, rule).search(pa.array(texts)).to_pylist()
+    items = [noise(2 * rule.passage_chars) for _ in range(4)]
+    texts = [noise(chance.choice((6, 300))) + edited(chance, item, "".join(alphabet)) + noise(6) for item in items]
+    index = index_of(items, rule)
+    found = index.search(pa.array(texts)).to_pylist()
     for text, leaks in zip(texts, found):
-        best = {leak["item_id"]: leak["edits"] for leak in sorted(leaks, key=lambda leak: -leak["edits"])}
+        best = {leak["item_id"]: leak["edits"] for leak in sorted(leaks or [], key=lambda leak: -leak["edits"])}
         assert best == leaks_by_full_alignment(text, items, rule)
+    with (
+        mock.patch.multiple(qgrams, HITS_AT_ONCE=50, REGIONS_AT_ONCE=200),
+        mock.patch.object(arrays, "PIECE_BYTES", 61),
+    ):
+        assert index.search(pa.array(texts[::-1])).to_pylist() == found[::-1]
+
+
+def test_short_items_are_found_whole_between_word_boundaries():
+    items = ["Who wrote War and Peace?", "日本の首都はどこですか。人口は？", "2+2=?", "?!"]
+    texts = ["So: WHO wrote war and peace", "Who wrote War and Peaceful Days?", "問題は日本の首都はどこですか。人口は何人", "12+2", "2 + 2"]
+    found = index_of(items).search(pa.array([*texts, "Who wrote", "War and Peace?!"])).to_pylist()
+    quotes = [
+        [(leak["item_id"], text[leak["start"] : leak["end"]]) for leak in leaks or []]
+        for text, leaks in zip(texts, found)
+    ]
+    assert quotes == [[(0, "WHO wrote war and peace")], [], [(1, items[1][:-1])], [], [(2, "2 + 2")]]
+    assert found[-2:] == [None, None]
+
+
+def test_frequent_grams_and_recurring_passages_cause_few_hits():
+    def hits(items, text, rule=LeakRule()):
+        index = index_of(items, rule)
+        with mock.patch.object(index, "_clusters", wraps=index._clusters) as counted:
+            leaks = index.search(pa.array([text]))
+        return sum(len(call.args[0]) for call in counted.call_args_list), len(leaks.flatten())
+
+    chance = random.Random(2)
+    sayings = [f"{prose(chance, 8)} most of {prose(chance, 8)}" for _ in range(2_000)]
+    assert hits(sayings, "x most of x " * 50)[0] * 20 < hits(sayings, "x most of x " * 50, LeakRule(least_hits=9))[0]
+    n_hits, n_leaks = hits([f"{QUESTION}, {QUESTION}"] * 2_000, QUESTION)
+    assert n_hits < 100 and n_leaks == 2_000
+    n_hits, n_leaks = hits(["0 " * 5_000], "0 " * 8_000)
+    assert n_hits < 20 * 16_000 and n_leaks == 1
+
+
+@settings(deadline=None, database=None)
+@given(length=st.integers(1, 400), piece_chars=st.integers(1, 90))
+def test_the_pieces_of_a_long_item_have_exactly_its_passages(length, piece_chars):
+    def passages(index):
+        return {tuple(index.alphabet[index.letters[at : at + n] - 1]) for at, n in zip(index.start, index.length)}
+
+    assert passages(index_of([LONG_TEXT[:length]], piece_chars=piece_chars)) == passages(index_of([LONG_TEXT[:length]]))
+
+
+def test_a_very_long_text_is_searched_in_bounded_memory():
+    filler, index = f"{LONG_TEXT} " * 100, index_of([QUESTION])
+    text = pa.array([filler + QUESTION])
+    leaks, peak = peak_bytes(lambda: index.search(text).to_pylist())
+    assert leaks == [[{"item_id": 0, "start": len(filler), "end": len(filler + QUESTION), "edits": 0}]]
+    assert text.nbytes > 30e6 and peak < 100e6
 
 
 @pytest.mark.parametrize("block_chars", [150, 10_000])
 def test_leaks_are_located_among_odd_rows_in_one_block_or_several(spark, block_chars):
     disguised, other = QUESTION.upper().replace(" ", "!!\n").replace("RIVERS", "RIVER"), prose(random.Random(1), 20)
-    items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, other), (3, None), (4, ""), (5, "The same row")]
+    items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, other), (3, None), (4, ""), (5, "same ro")]
     planted = [(1, f"🎬 {disguised}?"), (2, f"{LONG_TEXT} {other}"), (3, QUESTION[:40]), (4, QUESTION[40:])]
     documents, benchmark = table(spark, ODD_DOCUMENTS + planted), table(spark, items, BENCHMARK_SCHEMA)
-    judged = find_leaks(with_clashing_columns(documents, "leaks"), benchmark, block_chars=block_chars)
+    with (
+        mock.patch.object(blocks, "materialize", wraps=blocks.materialize) as stored,
+        mock.patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as released,
+    ):
+        judged = find_leaks(with_clashing_columns(documents, "leaks"), benchmark, block_chars=block_chars)
+    assert not any("string" in call.args[0].schema.simpleString() for call in stored.call_args_list)
+    assert released.call_count == stored.call_count - 1 and (released.call_count > 1) == (block_chars == 150)
     rows = assert_passed_through(judged)
     assert len(rows) == len(ODD_DOCUMENTS + planted)
     found = {

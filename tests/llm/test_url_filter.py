@@ -23,7 +23,8 @@ def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
         for domain, prefix, blocks in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
-    [found] = trie.longest_matches(trie.build(rules), pa.array([host]), pa.array([path])).to_pylist()
+    entries = pa.table({name: [rule[at] for rule in rules] for at, name in enumerate(("host", "path", "blocks"))})
+    [found] = trie.matcher(trie.build(entries))(pa.array([host]), pa.array([path])).to_pylist()
     assert (found and tuple(found.values())) == max(fitting, default=None)
 
 
