@@ -1,13 +1,14 @@
 """A linear-chain conditional random field that tags each word as clean (0) or toxic (1)."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratewise.llm.kernels.arrays import SPACE, Folded, Words, as_binary, as_bytes, lists, owners, struct
+from ratewise.llm.kernels.arrays import SPACE, Folded, Words, as_binary, as_bytes, by_length, lists, owners, struct
+from ratewise.llm.kernels.optimise import minimise, sigmoid
 
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
@@ -19,11 +20,16 @@ AT_START = 2
 PRIOR_HEAD = np.array([-4.0, 6.0, 3.0, 3.0])
 
 MAX_LOG_POTENTIAL = 50
+NEGLIGIBLE = 1e-3
+NO_NEWS = np.full(2, 0.5)
 
 
 def tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The lower-cased runs of letters and digits, and the code points at which each starts and ends."""
-    codes, origins, offsets = Folded.of(texts.to_pylist())
+    return _words_of(*Folded.of(texts.to_pylist()))
+
+
+def _words_of(codes: np.ndarray, origins: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
     cuts = np.append(0, np.flatnonzero(codes == SPACE) + 1)
     encoded = as_binary(codes, cuts).dictionary_encode()
     distinct = pa.array(as_bytes(encoded.dictionary)[0].tobytes().decode("utf-32-le").split(" ")[:-1], pa.string())
@@ -61,20 +67,32 @@ def _features(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([*as_neighbour, *spelling_features(words)])
 
 
-def _messages(potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over a chain of 2 x 2 potentials: the scaled message into each, from either side.
+def _halved(potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The even and the odd ones of a chain of 2 x 2 potentials, and the scaled product of each such pair."""
+    padded = np.concatenate([potentials, np.eye(2)[..., None]], axis=-1) if potentials.shape[-1] % 2 else potentials
+    even, odd = padded[..., 0::2], padded[..., 1::2]
+    paired = np.einsum("ijn,jkn->ikn", even, odd)
+    return even, odd, paired / paired.sum(axis=(0, 1))
+
+
+def _product(potentials: np.ndarray) -> np.ndarray:
+    while potentials.shape[-1] > 1:
+        potentials = _halved(potentials)[2]
+    return potentials
+
+
+def _messages(potentials: np.ndarray, before=NO_NEWS, after=NO_NEWS) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over a chain: the scaled message into each potential, given those into its two ends.
 
     Neighbours are multiplied pairwise and the half as long chain is solved first, so that a long
     text takes logarithmically many array steps rather than one per word.
     """
     n = potentials.shape[-1]
     if n <= 1:
-        return np.full((2, n), 0.5), np.full((2, n), 0.5)
-    padded = np.concatenate([potentials, np.eye(2)[..., None]], axis=-1) if n % 2 else potentials
-    even, odd = padded[..., 0::2], padded[..., 1::2]
-    paired = np.einsum("ijn,jkn->ikn", even, odd)
-    forward, backward = np.empty((2, 2, padded.shape[-1]))
-    forward[:, 0::2], backward[:, 1::2] = _messages(paired / paired.sum(axis=(0, 1)))
+        return before[:, None][:, :n], after[:, None][:, :n]
+    even, odd, paired = _halved(potentials)
+    forward, backward = np.empty((2, 2, n + n % 2))
+    forward[:, 0::2], backward[:, 1::2] = _messages(paired, before, after)
     onward, back = np.einsum("in,ijn->jn", forward[:, 0::2], even), np.einsum("ijn,jn->in", odd, backward[:, 1::2])
     forward[:, 1::2], backward[:, 0::2] = onward / onward.sum(axis=0), back / back.sum(axis=0)
     return forward[:, :n], backward[:, :n]
@@ -86,49 +104,26 @@ def _is_first(offsets: np.ndarray) -> np.ndarray:
     return is_first[:-1]
 
 
-def pair_marginals(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``P(previous tag, tag)`` per word, and the word's term in the log normaliser of its text.
-
-    The potential of a text's first word ignores the previous tag, so all texts can form one chain.
-    """
+def _potentials(emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """The potential of a text's first word ignores the previous tag, so all texts can form one chain."""
     factors = np.exp(transitions.clip(-MAX_LOG_POTENTIAL, MAX_LOG_POTENTIAL))[..., None]
     potentials = np.where(is_first, factors[AT_START], factors[:AT_START])
     potentials[:, 1] *= np.exp(emissions.clip(-MAX_LOG_POTENTIAL, MAX_LOG_POTENTIAL))
-    forward, backward = _messages(potentials)
+    return potentials
+
+
+def pair_marginals(
+    emissions: np.ndarray, transitions: np.ndarray, is_first: np.ndarray, before=NO_NEWS, after=NO_NEWS
+) -> tuple[np.ndarray, np.ndarray]:
+    """``P(previous tag, tag)`` per word, and the word's term in the log normaliser of its text."""
+    potentials = _potentials(emissions, transitions, is_first)
+    forward, backward = _messages(potentials, before, after)
     potentials *= forward[:, None]
     log_normaliser = np.log(potentials.sum(axis=(0, 1)))
     potentials *= backward
     return potentials / potentials.sum(axis=(0, 1)), log_normaliser
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex ``objective`` that also returns its gradient."""
-    (value, gradient), history = objective(point), []
-    for _ in range(steps):
-        direction, pulls = -gradient, []
-        for moved, change in reversed(history):
-            pulls.append(moved @ direction / (moved @ change))
-            direction = direction - pulls[-1] * change
-        moved, change = history[-1] if history else (1, 1 + np.linalg.norm(gradient))
-        direction = direction * np.dot(moved, change) / np.dot(change, change)
-        for (moved, change), pull in zip(history, reversed(pulls)):
-            direction = direction + moved * (pull - change @ direction / (moved @ change))
-        while -(slope := gradient @ direction) > 1e-6 * (1 + abs(value)):
-            new_value, new_gradient = objective(point + direction)
-            if new_value <= value + 1e-4 * slope:
-                break
-            direction = direction / 2
-        else:
-            return point
-        history = [*history[-9:], (direction, new_gradient - gradient)]
-        point, value, gradient = point + direction, new_value, new_gradient
-    return point
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 @dataclass(frozen=True)
 class Tagger:
     """Log odds of the toxic tag per feature, the chain's ``transitions``, and the ``head`` that scores documents."""
@@ -155,30 +150,66 @@ class Tagger:
         emissions = self._emissions(words, self._feature_ids(words), is_first)
         return pair_marginals(emissions, self.transitions, is_first)[0][:, 1].sum(axis=0)
 
-    def tag(self, texts: pa.Array) -> pa.Array:
-        """Per text its ``score``, the highest marginals behind it, and the ``spans`` of probably toxic words."""
+    def _stretches(self, text: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """A long text's emissions, first-word marks, starts and ends, from windows that overlap by two words."""
+        longest = max(pc.max(pc.utf8_length(self.features)).as_py() or 0, *PREFIX_LENGTHS)
+        window, carried, n_context = Folded.of([]), slice(0), 0
+        for piece, is_last in Folded.pieces(text):
+            window = window.continued(carried, piece)
+            cuts = np.append(0, np.flatnonzero(window.codes == SPACE) + 1)
+            own, first_carried = slice(n_context, len(cuts) - 2 + is_last), 0
+            if own.start < own.stop:
+                words, starts, ends = _words_of(window.codes, window.origins, cuts[[0, -1]])
+                is_first = _is_first(words.offsets)
+                emissions = self._emissions(words, self._feature_ids(words), is_first)
+                yield emissions[own], is_first[own], starts[own], ends[own]
+                first_carried, n_context = cuts[own.stop - 1], 1
+            # No feature can tell an unfinished word from its beginning once it is this long.
+            carried = slice(first_carried, cuts[-1] + longest + 1)
+
+    def _tag_long(self, text: pa.Array) -> pa.Array:
+        """A first pass reduces each stretch to one potential, which gives the second its messages from both sides."""
+        chains = (_potentials(scores, self.transitions, first) for scores, first, *_ in self._stretches(text))
+        forward, backward = _messages(np.concatenate([np.empty((2, 2, 0)), *map(_product, chains)], axis=-1))
+        places, marginals, n_words = [np.empty((4, 0), np.int64)], [np.empty(0)], 0
+        for (scores, first, starts, ends), *messages in zip(self._stretches(text), forward.T, backward.T):
+            own = pair_marginals(scores, self.transitions, first, *messages)[0][:, 1].sum(axis=0).round(9)
+            notable = np.union1d(np.flatnonzero(own >= 0.5), np.argsort(own)[-len(self.head) :])
+            places.append(np.stack([0 * notable, n_words + notable, starts[notable], ends[notable]]))
+            marginals.append(own[notable])
+            n_words += len(own)
+        return self._verdicts(1, np.concatenate(marginals), *np.concatenate(places, axis=1))
+
+    def _tag_short(self, texts: pa.Array) -> pa.Array:
         words, starts, ends = tokenize(texts)
-        marginals, owner = self.marginals(words).round(9), owners(words.offsets)
-        notable = np.flatnonzero(marginals > 1e-3)
+        places = owners(words.offsets), np.arange(len(starts)), starts, ends
+        return self._verdicts(len(texts), self.marginals(words).round(9), *places)
+
+    def _verdicts(self, n_texts: int, marginals: np.ndarray, owner, number, starts, ends) -> pa.Array:
+        notable = np.flatnonzero(marginals > NEGLIGIBLE)
         notable = notable[np.lexsort([-marginals[notable], owner[notable]])]
         rank = np.arange(len(notable)) - np.searchsorted(owner[notable], owner[notable])
-        peaks = np.zeros((len(texts), len(self.head)))
+        peaks = np.zeros((n_texts, len(self.head)))
         peaks[owner[notable], np.minimum(rank, len(self.head) - 1)] = marginals[notable]
         peaks = peaks[:, :-1]
 
         toxic = np.flatnonzero(marginals >= 0.5)
-        firsts = np.flatnonzero(np.diff(toxic + owner[toxic], prepend=-2) > 1)
+        firsts = np.flatnonzero(np.diff(number[toxic] + owner[toxic], prepend=-2) > 1)
         spans = struct(
             start=starts[toxic[firsts]],
             end=np.maximum.reduceat(ends[toxic], firsts),
             probability=np.maximum.reduceat(marginals[toxic], firsts),
         )
         return struct(
-            score=_sigmoid(self.head[0] + (peaks * self.head[1:]).sum(axis=1)),
-            peaks=lists(peaks.ravel(), np.arange(len(texts) + 1) * peaks.shape[1]),
-            spans=lists(spans, np.searchsorted(toxic[firsts], words.offsets)),
+            score=sigmoid(self.head[0] + (peaks * self.head[1:]).sum(axis=1)),
+            peaks=lists(peaks.ravel(), np.arange(n_texts + 1) * peaks.shape[1]),
+            spans=lists(spans, np.searchsorted(owner[toxic[firsts]], np.arange(n_texts + 1))),
         )
 
+    def tag(self, texts: pa.Array) -> pa.Array:
+        """Per text its ``score``, the highest marginals behind it, and the ``spans`` of probably toxic words."""
+        return by_length(texts, self._tag_short, self._tag_long)
+
     @classmethod
     def fit(cls, tokens: pa.ListArray, tags: np.ndarray, weight: np.ndarray, penalty: float, steps: int) -> "Tagger":
         """Maximise the likelihood of all ``tags``, with a ``weight`` per sequence, less a squared penalty."""
@@ -218,6 +249,6 @@ class Tagger:
         def objective(shift: np.ndarray) -> tuple[float, np.ndarray]:
             log_odds = inputs @ (self.head + shift)
             loss = np.logaddexp(0, log_odds).sum() - log_odds @ labels + penalty * shift @ shift / 2
-            return loss, (_sigmoid(log_odds) - labels) @ inputs + penalty * shift
+            return loss, (sigmoid(log_odds) - labels) @ inputs + penalty * shift
 
         return replace(self, head=self.head + minimise(objective, np.zeros(len(self.head)), steps))

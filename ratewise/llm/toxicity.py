@@ -32,7 +32,7 @@ class ToxicitySettings:
     Training takes a seeded sample of at most ``max_documents`` of each label, whole. Their words are
     cut into runs of ``run_words``, and the field is fitted on at most ``max_runs`` runs with a cue or a
     toxic tag and as many without. A cue must be over ``cue_ratio`` times as frequent in toxic documents,
-    by a log-likelihood ratio of ``cue_evidence``; the ``max_cues`` best are used.
+    by a log-likelihood ratio of ``cue_evidence``. Every such cue is used; the sample bounds their number.
     """
 
     max_documents: int = 8000
@@ -40,7 +40,6 @@ class ToxicitySettings:
     max_runs: int = 15_000
     cue_ratio: float = 4.0
     cue_evidence: float = 6.0
-    max_cues: int = 10_000
     penalty: float = 1.0
     steps: int = 60
     seed: int = 0
@@ -57,9 +56,9 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and the offending ``spans`` as code points ``[start, end)``.
 
         The score follows the three highest word marginals of the whole text, so a long text neither
-        dilutes an insult nor piles up doubts. A null or empty text has the lowest score and no spans.
-        Equal texts tie, and no rows give no rows. Other columns pass through, nulls included, unless a
-        result has their name.
+        dilutes an insult nor piles up doubts. It is tagged in windows of bounded size, with the result
+        of one chain. A null or empty text has the lowest score and no spans. Equal texts tie, and no rows
+        give no rows. Other columns pass through, nulls included, unless a result has their name.
         """
         return with_fields(documents, let(self.tagged(text), lambda result: result.dropFields("peaks")))
 
@@ -121,16 +120,16 @@ def find_cues(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings
 
     spellings = F.array_distinct(per_text(crf.spelling_lists, "array<string>", "word", PORTION_BYTES))
     totals = named(n_toxic="sum(n_toxic)", n_clean="sum(n_clean)", in_several="min(one) < max(other)")
-    spelled = materialize(words.withColumn("spellings", spellings))
-    candidates = spelled.withColumn("cue", F.explode("spellings")).groupBy("cue").agg(*totals)
+    spelled = materialize(words.withColumn("cue", spellings)).withColumn("cue", F.explode("cue"))
+    candidates = spelled.groupBy("cue").agg(*totals)
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     share, bar = toxic / (toxic + clean), settings.cue_ratio * all_toxic / (settings.cue_ratio * all_toxic + all_clean)
     evidence = toxic * F.log(share / bar) + F.coalesce(clean * F.log((1 - share) / (1 - bar)), F.lit(0))
     evident = candidates.where(F.col("in_several") & (share > bar) & (evidence >= settings.cue_evidence))
-    best = [row.cue for row in evident.orderBy(evidence.desc(), "cue").take(settings.max_cues)]
-    longest = F.array_max(F.filter("spellings", lambda spelling: spelling.isin(best)))
-    on_their_own = spelled.groupBy(longest.alias("cue")).agg(*totals).where(share > bar)
-    return sorted(row.cue for row in on_their_own.collect() if row.cue)
+    cued = lookup(spelled, materialize(evident.select("cue")), "cue", "left_semi")
+    by_longest_cue = cued.groupBy(*words.columns).agg(*named(cue="max(cue)"))
+    on_their_own = by_longest_cue.groupBy("cue").agg(*totals).where(share > bar)
+    return sorted(row.cue for row in on_their_own.collect())
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:

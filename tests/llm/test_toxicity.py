@@ -1,7 +1,10 @@
 """The random field against listing every tag sequence, and its accuracy on documents that it never saw."""
 
 import random
+import shutil
+import zlib
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewise.llm import jobs
-from ratewise.llm.kernels import crf
+from ratewise.llm.kernels import arrays, crf
 from ratewise.llm.toxicity import THRESHOLD, ToxicitySettings, find_cues, fit_tagger, fit_toxicity
 from tests.llm.corpora import (
     INSULTS,
@@ -19,6 +22,7 @@ from tests.llm.corpora import (
     ODD_DOCUMENTS,
     assert_passed_through,
     labelled_documents,
+    peak_bytes,
     prose,
     table,
     with_clashing_columns,
@@ -65,6 +69,45 @@ def test_the_gradient_is_that_of_the_likelihood(monkeypatch):
     crf.Tagger.fit(tokens, np.array([0, 1, 1, 1, 0, 0]), np.array([1.0, 2.0, 3.0]), penalty=0.5, steps=1)
 
 
+def wavering_tagger(seed):
+    """Neighbours and transitions matter so much here that any lost message shows."""
+    features = pa.array(["a ", "é ", "aaa", "aéa ", "after:a", "before:é", "after:aa", "before:aa"])
+    weights = np.random.default_rng(seed).normal(0, 1, len(features))
+    return crf.Tagger(features, weights, np.array([[3.0, -3], [-3, 3], [0, 1]]), crf.PRIOR_HEAD)
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    texts=st.lists(st.lists(st.sampled_from(["a", "É", " ", " ", "🎬" * 9, "a" * 30])).map("".join), min_size=1),
+    piece_bytes=st.sampled_from([1, 7, 40]),
+    seed=st.integers(0, 9),
+)
+def test_a_text_in_windows_is_tagged_as_one_chain(texts, piece_bytes, seed):
+    def numbers():
+        tagged = wavering_tagger(seed).tag(pa.array(texts)).to_pylist()
+        return [[row["score"], *row["peaks"], *(n for span in row["spans"] for n in span.values())] for row in tagged]
+
+    whole = numbers()
+    with mock.patch.object(arrays, "PIECE_BYTES", piece_bytes):
+        assert numbers() == [pytest.approx(row) for row in whole]
+
+
+def test_a_very_long_text_is_tagged_in_bounded_memory(model):
+    filler = f"{LONG_TEXT} " * 40 + "x" * 15_000_000
+    text = pa.array([f"{filler} quubix ba zorvex"])
+    [tagged], peak = peak_bytes(lambda: model.tagger.tag(text).to_pylist())
+    assert [span["start"] - len(filler) for span in tagged["spans"]] == [1, 11]
+    assert text.nbytes > 25e6 and peak < 100e6
+
+
+def test_every_cue_counts_however_many_there_are(large_scale):
+    chance, insults = random.Random(5), [f"{chr(0x4E00 + number)}x" for number in range(12_000)]
+    rows = [(chance.sample(insults, len(insults)), True) for _ in range(3)] + [(prose(chance, 50_000).split(), False)]
+    labelled = table(large_scale, rows, "tokens array<string>, toxic boolean")
+    cues = find_cues(labelled, ToxicitySettings(cue_evidence=0.5))
+    assert cues == [f"{insult} " for insult in insults]
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     documents, labels = labelled_documents(random.Random(2), 200)
     kept = model.drop_toxic(table(spark, documents))
@@ -113,8 +156,17 @@ def test_without_labels_nothing_is_toxic(spark):
     assert fit_toxicity(documents, table(spark, [], LABEL_SCHEMA)).score(documents).first().score < 0.1
 
 
-def test_the_job_is_accurate_on_held_out_labels(spark, data_dir):
-    scored = jobs.score_toxicity(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
-    held_out = scored[scored.held_out]
+def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_dir, tmp_path):
+    def is_held_out(rows):
+        return rows.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
+
+    labels = pd.read_parquet(f"{data_dir}/labels.parquet")
+    labels.assign(toxic=labels.toxic ^ is_held_out(labels).astype(int)).to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{data_dir}/documents.parquet", tmp_path)
+    scored = jobs.score_toxicity(spark, data_dir).sort("doc_id").toPandas()
+    misled = jobs.score_toxicity(spark, str(tmp_path)).sort("doc_id").toPandas()
+    assert (scored.held_out == is_held_out(scored)).all()
+    assert misled.score.tolist() == pytest.approx(scored.score.tolist())
+    held_out = scored[is_held_out(scored)].merge(labels)
     assert held_out.predicted[held_out.toxic == 1].mean() >= 0.8
     assert held_out.predicted[held_out.toxic == 0].mean() <= 0.02
