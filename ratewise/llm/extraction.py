@@ -1,12 +1,12 @@
 """The main text of web pages, by gradient-boosted trees over their DOM nodes. Pages are never shuffled.
 
-The trees see a node's kind, the tokens of its attributes, its depth, the densities of its subtree
-and how it compares with its siblings. They say how likely it is to hold main text if its parent
-does, and decoding from the root down keeps a node only together with all its ancestors.
+The trees see a node's kind, its depth, the densities of its subtree, how it compares with its siblings,
+and weights that are learned for the hashed tokens of its class, id and role. They say how likely it is
+to hold main text if its parent does, and decoding from the root down keeps a node only together with
+all its ancestors.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,10 @@ from ratewise.functions import named
 from ratewise.functions.numeric import hashed_uniform
 from ratewise.llm.columns import per_text, text_of, with_fields
 from ratewise.llm.kernels import layouts, main_text
-from ratewise.llm.kernels.boosting import BoostedTrees
 from ratewise.llm.sampling import lowest_draws
 from ratewise.runtime import materialize
 
-EXAMPLES_TYPE = "array<struct<features: array<float>, kept: boolean>>"
+EXAMPLES_TYPE = "array<struct<features: array<float>, keys: array<int>, kept: boolean>>"
 PORTION_BYTES = 2 << 20
 
 
@@ -27,16 +26,16 @@ PORTION_BYTES = 2 << 20
 class ExtractorSettings:
     """The ``trees`` are fitted on a seeded sample of at most ``max_nodes`` labelled nodes."""
 
-    trees: int = 50
+    trees: int = 100
     depth: int = 6
-    learning_rate: float = 0.3
-    max_nodes: int = 60_000
+    learning_rate: float = 0.25
+    max_nodes: int = 200_000
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Extractor:
-    trees: BoostedTrees
+    model: main_text.NodeModel
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add the main ``text`` of each whole page, a line per block, and its code points as ``n_chars``.
@@ -46,11 +45,11 @@ class Extractor:
         at any length or depth. A node at exactly even odds is dropped. Repeated rows agree, and no rows
         give no rows. Other columns pass through, nulls included, unless a result has their name.
         """
-        text = per_text(partial(main_text.extract, trees=self.trees), "string", html, PORTION_BYTES)
+        text = per_text(self.model.extract, "string", html, PORTION_BYTES)
         return with_fields(pages, F.struct(text.alias("text"))).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def self_labelled_pages(pages: DataFrame, sampled: int = 300, composed: int = 2500, html: str = "html") -> DataFrame:
+def self_labelled_pages(pages: DataFrame, sampled: int = 2000, composed: int = 6000, html: str = "html") -> DataFrame:
     """``(html, text)`` to learn from when nobody has labelled any page.
 
     Of at most ``sampled`` of the ``pages``, those count whose markup declares the main text. So that the
@@ -68,15 +67,17 @@ def self_labelled_pages(pages: DataFrame, sampled: int = 300, composed: int = 25
 def fit_extractor(labelled: DataFrame, settings: ExtractorSettings = ExtractorSettings()) -> Extractor:
     """Learn from pages ``(html, text)`` whose text has the blocks to keep, one per line.
 
-    Repeated pages count once, and those with a null text are left out.
+    Repeated pages count once, and those with a null text are left out. Null HTML is empty, and long
+    pages are read whole. If no page with any text remains, as in an empty table, that is a ``ValueError``.
     """
     examples = F.arrow_udf(main_text.examples, EXAMPLES_TYPE)(text_of("html"), text_of("text"))
-    distinct = labelled.select("html", "text").where("text IS NOT NULL").distinct()
+    usable = labelled.select("html", "text").where("text IS NOT NULL")
+    # Left to itself, Spark would merge these few but costly pages into one task.
+    distinct = usable.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "html").distinct()
     nodes = distinct.select(*named(page="xxhash64(html, text)"), F.posexplode(examples))
-    drawable = materialize(nodes.select("col.*", *named(draw=hashed_uniform(F.lit(settings.seed), "page", "pos"))))
+    draw = hashed_uniform(F.lit(settings.seed), "page", "pos")
+    drawable = materialize(nodes.select("page", "col.*", draw.alias("draw")))
     sample = lowest_draws(drawable, settings.max_nodes, drawable.count()).toArrow()
     if not len(sample):
         raise ValueError("There is no labelled page with any text to learn from.")
-    rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    trees = BoostedTrees.fit(rows, sample["kept"].to_numpy(), settings.trees, settings.depth, settings.learning_rate)
-    return Extractor(trees)
+    return Extractor(main_text.NodeModel.fit(sample, settings.trees, settings.depth, settings.learning_rate))

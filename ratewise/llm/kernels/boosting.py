@@ -4,12 +4,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ratewise.llm.kernels.optimise import sigmoid
+
 BINS = 32
 LEAF_PENALTY = 1.0
+ROWS_PER_TREE = 10_000
 
 
-def _grow(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """A full tree in heap order: each split's feature and last bin on the left, and every row's leaf."""
+def _grow(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+    """A full tree in heap order: each split's feature and its last bin on the left."""
     leaf, splits, rows = np.zeros(len(gradient), np.int64), [], np.arange(len(gradient))
     for level in range(depth):
         cells = [leaf * BINS + column for column in binned]
@@ -20,7 +23,14 @@ def _grow(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth
         feature, last_left = np.divmod(gain.reshape(1 << level, -1).argmax(axis=1), BINS)
         leaf = 2 * leaf + (binned[feature[leaf], rows] > last_left[leaf])
         splits.append([feature, last_left])
-    return *np.concatenate(splits, axis=1), leaf
+    return np.concatenate(splits, axis=1)
+
+
+def _leaf_of(rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    at, starts = np.zeros(len(rows), np.int64), np.arange(len(rows)) * rows.shape[1]
+    for _ in range(len(feature).bit_length()):
+        at = 2 * at + 1 + (rows.take(starts + feature.take(at)) > threshold.take(at))
+    return at - len(feature)
 
 
 @dataclass(frozen=True)
@@ -33,17 +43,24 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> "BoostedTrees":
-        """Newton boosting of the logistic loss."""
+        """Newton boosting of the logistic loss.
+
+        Splits are sought on a weighted sample that favours the rows still in doubt, and leaves are set from all rows.
+        """
         edges = np.full((rows.shape[1], BINS), np.inf, rows.dtype)
         for column, known in zip(rows.T, edges):
             values = np.unique(np.quantile(column, np.arange(BINS - 1) / (BINS - 1), method="lower"))
             known[: len(values)] = values
-        binned = np.stack([np.searchsorted(known, column) for column, known in zip(rows.T, edges)])
-        log_odds, grown = np.zeros(len(labels)), []
+        binned = np.stack([np.searchsorted(known, column).astype(np.uint8) for column, known in zip(rows.T, edges)], 1)
+        log_odds, grown, dice = np.zeros(len(labels)), [], np.random.default_rng(0)
         for _ in range(trees):
-            chance = 1 / (1 + np.exp(-log_odds))
+            chance = sigmoid(log_odds)
             gradient, curvature = chance - labels, chance * (1 - chance)
-            feature, last_left, leaf = _grow(binned, gradient, curvature, depth)
+            share = np.minimum(np.abs(gradient) * (ROWS_PER_TREE / np.abs(gradient).sum()), 1)
+            drawn = np.flatnonzero(dice.random(len(share)) < share)
+            weighted = (values[drawn] / share[drawn] for values in (gradient, curvature))
+            feature, last_left = _grow(binned[drawn].T.copy(), *weighted, depth)
+            leaf = _leaf_of(binned, feature, last_left)
             slope, weight = (np.bincount(leaf, values, 1 << depth) for values in (gradient, curvature))
             leaves = -rate * slope / (weight + LEAF_PENALTY)
             log_odds += leaves[leaf]
@@ -51,10 +68,5 @@ class BoostedTrees:
         return cls(*map(np.stack, zip(*grown)))
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        total, starts, values = np.zeros(len(rows)), np.arange(len(rows)) * rows.shape[1], rows.ravel()
-        for feature, threshold, leaves in zip(self.feature, self.threshold, self.leaves):
-            at = np.zeros(len(rows), np.int64)
-            for _ in range(len(feature).bit_length()):
-                at = 2 * at + 1 + (values[starts + feature[at]] > threshold[at])
-            total += leaves[at - len(feature)]
-        return total
+        trees = zip(self.feature, self.threshold, self.leaves)
+        return sum(leaves[_leaf_of(rows, feature, threshold)] for feature, threshold, leaves in trees)

@@ -1,62 +1,60 @@
-"""Forgiving HTML parsing into a flat tree, and the features of its nodes.
+"""Forgiving HTML parsing into a flat tree.
 
-Nodes are the block elements and those inline ones that their markup singles out. They are numbered
-in page order, so the subtree of node ``i`` is the range up to ``end[i]`` and its sums are differences.
+Nodes are the block elements, the controls, and those inline elements that have a name or are hidden. They
+are numbered in page order, so the subtree of node ``i`` is the range up to ``end[i]`` and its sums are differences.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from ratewise.llm.kernels.arrays import offsets_of, owners
+from ratewise.llm.kernels.names import CONTENT_CUE, SOURCES, TELLING_ATTRIBUTE, Naming, naming_of
 
-# Elements whose content is never shown as text.
-UNRENDERED = "script|style|title|noscript|template|textarea|iframe|svg"
+# Elements whose content is never shown as text: those that end at their first end tag, and those that nest.
+RAW_TAGS = "script|style|title|noscript|noframes|textarea|iframe"
+OPAQUE_TAGS = frozenset("audio canvas datalist svg template video".split())
 
 MARKUP = re.compile(
     rf"""([^<]+)
     | <!--.*?(?:-->|\Z)
-    | <({UNRENDERED})(?=[\s>])(?![^<>]*/>).*?(?:</\2\s*>|\Z)
+    | <({RAW_TAGS})(?=[\s>])(?![^<>]*/>).*?(?:</\2\s*>|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
     | <[!?/][^>]*(?:>|\Z)
     | (<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_VALUES = {
-    "hidden": re.compile(""),
-    "aria-hidden": re.compile("true"),
-    "style": re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE),
-}
-NAMING_ATTRIBUTES = ("aria-label", "class", "id", "itemprop", "role")
 
-# The elements that become nodes, by kind. Those of the last kind do not begin a new block of text.
+# The elements that always become nodes, by kind. Those of the last two kinds do not begin a new block of text.
 TAG_KINDS = {
-    "container": "address center details div section",
-    "paragraph": "blockquote caption figcaption figure p pre summary",
+    "container": "address center details div",
+    "section": "section",
+    "paragraph": "p",
+    "exhibit": "blockquote caption figcaption figure pre summary",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 hgroup",
     "list": "dl ol ul",
     "item": "dd dt li",
-    "table": "table tbody td tfoot th thead tr",
+    "table": "table",
+    "cell": "tbody td tfoot th thead tr",
     "article": "article",
     "main": "main",
     "header": "header",
-    "furniture": "aside dialog footer menu nav",
+    "footer": "footer",
+    "furniture": "aside dialog menu nav",
     "form": "fieldset form",
-    "inline": "button label select",
+    "control": "button label select",
+    "inline": "",
 }
 KINDS = list(TAG_KINDS)
 KIND_OF_TAG = {tag: KINDS.index(kind) for kind, tags in TAG_KINDS.items() for tag in tags.split()}
-INLINE = KINDS.index("inline")
+CONTROL, INLINE = KINDS.index("control"), KINDS.index("inline")
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PAGE_TAGS = frozenset(("body", "head", "html"))
@@ -71,22 +69,7 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tokens of class names, ids and roles, by what they hint at.
-CUE_TOKENS = {
-    "content": "article blog body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination tabs toolbar",
-    "header": "banner brand hd hdr head header logo masthead top topbar",
-    "footer": "bottom colophon contentinfo copyright foot footer ft ftr imprint legal",
-    "sidebar": "aside complementary more popular rail recommended related side sidebar tags teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo promotion sponsor sponsored",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses",
-    "action": "form login newsletter search share sharing signup social subscribe",
-    "hidden": "hidden",
-}
-CUES = list(CUE_TOKENS)
-CUE_OF_TOKEN = {token: 1 << CUES.index(cue) for cue, tokens in CUE_TOKENS.items() for token in tokens.split()}
-CONTENT_CUE, HEADER_CUE, HIDDEN_CUE = (1 << CUES.index(cue) for cue in ("content", "header", "hidden"))
+UNNAMED = Naming()
 
 
 class Piece(NamedTuple):
@@ -98,19 +81,7 @@ class Piece(NamedTuple):
     text: str
 
 
-def _cues(attributes: str) -> int:
-    cues = 0
-    for name, value in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in NAMING_ATTRIBUTES:
-            for token in NAME_TOKEN.findall(value):
-                cues |= CUE_OF_TOKEN.get(token.lower(), 0)
-        elif name in HIDING_VALUES and HIDING_VALUES[name].search(value):
-            cues |= HIDDEN_CUE
-    return cues
-
-
-def _line(pieces: Iterable[Piece]) -> str:
+def line_of(pieces: Iterable[Piece]) -> str:
     return " ".join("".join(piece.text for piece in pieces).split())
 
 
@@ -119,54 +90,69 @@ class Forest:
 
     def __init__(self, pages: Iterable[str]):
         self._nodes: list[list[int]] = []
+        self._naming_of, self.namings, self.n_blocks = cache(naming_of), [], 0
         self.pieces = [list(self._parse(html)) for html in pages]
-        columns = np.array(self._nodes, np.int64).reshape(-1, 7).T
-        self.parent, self.kind, self.cues, self.depth, self.end, self.n_tags, self.n_inputs = columns
+        columns = np.array(self._nodes, np.int64).reshape(-1, 8).T
+        self.parent, self.kind, self.depth, self.end, self.n_tags, self.n_inputs, self.block, self.in_code = columns
+        self.cues = np.array([naming.cues for naming in self.namings], np.int64).reshape(-1, len(SOURCES)).T
+        self.is_hidden = np.array([naming.is_hidden for naming in self.namings], bool)
         self.node = np.arange(len(self.parent))
         self.roots = np.flatnonzero(self.depth == 0)
         self.root = self.roots[owners(np.append(self.roots, len(self.node)))]
 
     def _parse(self, html: str) -> Iterator[Piece]:
-        """Add a page's nodes as ``[parent, kind, cues, depth, end, n_tags, n_inputs]`` and yield its text."""
-        nodes, block, is_open = self._nodes, 0, Counter()
+        """Add a page's nodes as ``[parent, kind, depth, end, n_tags, n_inputs, block, in_code]``; yield its text."""
+        nodes, block, is_open, n_opaque = self._nodes, self.n_blocks, Counter(), 0
         # Per open element: its tag, and the number and tag of the node that it is or lies in.
         stack = [("", len(nodes), "")]
-        nodes.append([len(nodes), 0, 0, 0, 0, 1, 0])
+        nodes.append([len(nodes), 0, 0, 0, 1, 0, block, 0])
+        self.namings.append(UNNAMED)
 
         def close(tag: str) -> bool:
+            nonlocal n_opaque
             ends_block, closed = False, None
             while closed != tag:
                 closed, node, _ = stack.pop()
                 is_open[closed] -= 1
+                n_opaque -= closed in OPAQUE_TAGS
                 if not stack or stack[-1][1] != node:
-                    nodes[node][4] = len(nodes)
-                    ends_block |= nodes[node][1] != INLINE
+                    nodes[node][3] = len(nodes)
+                    ends_block |= nodes[node][1] < CONTROL
             return ends_block
 
         for text, _, slash, tag, attributes, stray in MARKUP.findall(html):
             tag = tag.lower()
-            if text or stray:
-                yield Piece(stack[-1][1], block, is_open["a"] > 0, unescape(text or stray))
-            elif slash:
+            if slash:
                 block += close(tag) if is_open[tag] > 0 else tag in ("p", "br")
+            elif n_opaque or tag in OPAQUE_TAGS:
+                if tag and not attributes.endswith("/"):
+                    stack.append((tag, *stack[-1][1:]))
+                    is_open[tag] += 1
+                    n_opaque += tag in OPAQUE_TAGS
+            elif text or stray:
+                yield Piece(stack[-1][1], block, is_open["a"] > 0, unescape(text or stray))
             elif tag in VOID_TAGS:
                 block += tag in ("br", "hr")
-                nodes[stack[-1][1]][6 if tag == "input" else 5] += 1
+                nodes[stack[-1][1]][5 if tag == "input" else 4] += 1
             elif tag and tag not in PAGE_TAGS:
-                kind, cues = KIND_OF_TAG.get(tag, INLINE), _cues(attributes) if attributes else 0
-                if kind != INLINE:
+                kind, is_named = KIND_OF_TAG.get(tag, INLINE), TELLING_ATTRIBUTE.search(attributes)
+                naming = self._naming_of(attributes, kind == INLINE) if is_named else UNNAMED
+                if kind < CONTROL:
                     block += 1
                     while stack[-1][2] == "p" or stack[-1][2] in ENDED_BY.get(tag, ()):
                         close(stack[-1][2])
                 _, parent, parent_tag = stack[-1]
                 is_open[tag] += 1
-                if tag in KIND_OF_TAG or cues > CONTENT_CUE:
-                    stack.append((tag, len(nodes), parent_tag if kind == INLINE else tag))
-                    nodes.append([parent, kind, cues, nodes[parent][3] + 1, 0, 1, tag in ("button", "select")])
+                if kind != INLINE or naming != UNNAMED:
+                    stack.append((tag, len(nodes), tag if kind < CONTROL else parent_tag))
+                    is_input, in_code = tag in ("button", "select"), is_open["code"] + is_open["pre"] > 0
+                    nodes.append([parent, kind, nodes[parent][2] + 1, 0, 1, is_input, block, in_code])
+                    self.namings.append(naming)
                 else:
                     stack.append((tag, parent, parent_tag))
-                    nodes[parent][5] += 1
+                    nodes[parent][4] += 1
         close("")
+        self.n_blocks = block + 1
 
     def in_subtree(self, values: np.ndarray) -> np.ndarray:
         """Per node the sum of integer ``values`` over itself and its descendants."""
@@ -176,90 +162,46 @@ class Forest:
     def on_path(self, values: np.ndarray) -> np.ndarray:
         """Per node the sum of integer ``values`` over itself and its ancestors."""
         steps = np.append(values.astype(np.int64), 0)
-        np.subtract.at(steps, self.end, values)
+        np.subtract.at(steps, self.end, steps[:-1].copy())
         return np.cumsum(steps[:-1])
 
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed names of all nodes, and their offsets."""
+        keys = np.array([key for naming in self.namings for key in naming.keys], np.int32)
+        return keys, offsets_of([len(naming.keys) for naming in self.namings])
+
     def texts(self, kept: np.ndarray) -> list[str]:
         """Per page the lines of the ``kept`` nodes."""
         is_kept = kept.tolist()
         remaining = ((piece for piece in page if is_kept[piece.node]) for page in self.pieces)
         pages = (groupby(pieces, lambda piece: piece.block) for pieces in remaining)
-        return ["\n".join(filter(None, (_line(pieces) for _, pieces in blocks))) for blocks in pages]
+        return ["\n".join(filter(None, (line_of(pieces) for _, pieces in blocks))) for blocks in pages]
+
+    def _readings(self, block: list[Piece]) -> Iterator[list[Piece]]:
+        """What may be kept of a block: all, or what is neither hidden nor a control, less one or all inline nodes."""
+        yield block
+        shown = [piece for piece in block if self.kind[piece.node] != CONTROL and not self.is_hidden[piece.node]]
+        yield shown
+        for node in sorted({piece.node for piece in shown if self.kind[piece.node] == INLINE}):
+            yield [piece for piece in shown if not node <= piece.node < self.end[node]]
+        yield [piece for piece in shown if self.kind[piece.node] != INLINE]
 
     def holding(self, texts: Iterable[str]) -> np.ndarray:
-        """Whether a node has a line of its page's given text in its subtree."""
+        """Whether a node has part of a line of its page's given text in its subtree."""
         holds = np.zeros(len(self.node), bool)
         for page, text in zip(self.pieces, texts):
             lines = set(text.split("\n"))
             for _, pieces in groupby(page, lambda piece: piece.block):
-                whole = list(pieces)
-                plain = [piece for piece in whole if self.kind[piece.node] != INLINE]
-                found = next((option for option in (whole, plain) if _line(option) in lines), [])
+                found = next((reading for reading in self._readings(list(pieces)) if line_of(reading) in lines), [])
                 holds[[piece.node for piece in found if piece.text.strip()]] = True
         return self.in_subtree(holds) > 0
 
     def is_a(self, *kinds: str) -> np.ndarray:
         return np.isin(self.kind, [KINDS.index(kind) for kind in kinds])
 
-    def is_flagged(self) -> np.ndarray:
-        """Whether a node's tag or names suggest that it is no part of an article."""
-        return (self.cues > CONTENT_CUE) | self.is_a("header", "furniture", "form", "inline")
-
-    def features(self) -> dict[str, np.ndarray]:
-        pieces = [piece for page in self.pieces for piece in page]
-        owner, _, in_link, texts = zip(*pieces) if pieces else ((),) * 4
-        owner, texts = np.array(owner, np.int64), pc.utf8_trim_whitespace(pa.array(texts, pa.large_string()))
-        lengths, n, parent, root = pc.utf8_length(texts).to_numpy(), len(self.node), self.parent, self.root
-
-        def per_node(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owner, values, n).astype(np.int64)
+    def is_set_apart(self) -> np.ndarray:
+        """Whether a node's tag or style, as opposed to its names, suggests that it is no part of an article."""
+        return self.is_hidden | self.is_a("header", "footer", "furniture", "form", "control")
 
-        def among_children(values: np.ndarray) -> np.ndarray:
-            return np.bincount(parent, values * (self.depth > 0), n)
-
-        def before(values: np.ndarray, since: np.ndarray) -> np.ndarray:
-            return offsets_of(values)[:-1] - offsets_of(values)[since]
-
-        own, own_links = per_node(lengths), per_node(lengths * np.array(in_link))
-        chars, prose = self.in_subtree(own), self.in_subtree(own - own_links)
-        flagged, is_title, is_landmark = self.is_flagged(), self.is_a("title"), self.is_a("article", "main")
-        in_flagged = self.on_path(flagged)
-        plain = self.in_subtree((own - own_links) * (in_flagged == 0))
-        titles, landmarks = self.in_subtree(is_title), self.in_subtree(is_landmark)
-        named_content = self.in_subtree(self.cues == CONTENT_CUE)
-        _, family, family_size = np.unique(parent * len(KINDS) + self.kind, return_inverse=True, return_counts=True)
-        return {
-            **{f"is_{kind}": self.kind == number for number, kind in enumerate(KINDS)},
-            **{f"named_{cue}": self.cues >> bit & 1 for bit, cue in enumerate(CUES)},
-            "flagged": flagged,
-            "named_furniture": self.cues & ~(CONTENT_CUE | HEADER_CUE) > 0,
-            "flagged_ancestors": in_flagged - flagged,
-            "depth": self.depth,
-            "chars": chars,
-            "own_share": own / (chars + 1),
-            "text_density": chars / self.in_subtree(self.n_tags),
-            "link_density": (chars - prose) / np.maximum(chars, 1),
-            "inputs": self.in_subtree(self.n_inputs),
-            "paragraphs": self.in_subtree(self.is_a("paragraph")),
-            "paragraph_children": among_children(self.is_a("paragraph")),
-            "container_children": among_children(self.is_a("container", "item", "article")),
-            "share_of_page": prose / (prose[root] + 1),
-            "share_of_plain": plain / (plain[root] + 1),
-            "titles": titles,
-            "titles_elsewhere": titles[root] - titles,
-            "titles_before": before(is_title, root),
-            "titles_in_parent": titles[parent] - titles,
-            "landmarks": landmarks,
-            "landmarks_in_parent": landmarks[parent] - is_landmark[parent] - landmarks,
-            "in_article": self.on_path(self.is_a("article"))[parent],
-            "content_names": named_content,
-            "content_names_in_parent": among_children(named_content)[parent] - named_content,
-            "parent_named_content": self.cues[parent] == CONTENT_CUE,
-            "parent_kind": self.kind[parent],
-            "siblings": among_children(chars > 0)[parent],
-            "siblings_of_kind": family_size[family],
-            "paragraph_siblings": among_children(self.is_a("paragraph"))[parent],
-            "title_siblings": among_children(is_title)[parent],
-            "share_of_parent": prose / (prose[parent] + 1),
-            "position_in_parent": before(own, parent) / (chars[parent] + 1),
-        }
+    def is_flagged(self) -> np.ndarray:
+        return self.is_set_apart() | (self.cues > CONTENT_CUE).any(axis=0)

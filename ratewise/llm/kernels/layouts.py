@@ -1,4 +1,8 @@
-"""Training pages whose main text is known: filler text, put at random into common ways to lay out an article."""
+"""Training pages whose main text is known: filler text, put at random into common ways to lay out an article.
+
+The same words name both furniture and parts of the article, as on real pages: anchors that spell their
+heading, classes for spacing and colour, highlighted code. No name alone can therefore decide a node.
+"""
 
 import random
 import string
@@ -7,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 
-from ratewise.llm.kernels.dom import CUE_TOKENS
+from ratewise.llm.kernels.names import CUE_OF_TOKEN, CUE_TOKENS
 
 # The element that a page with semantic markup uses for each part.
 SEMANTIC_TAGS = {
@@ -16,24 +20,94 @@ SEMANTIC_TAGS = {
 }
 
 # Real names of wrappers around a whole page, some of which look like those of furniture.
-WRAPPER_NAMES = ("container", "page", "wrap", "row", "main", "site-content", "has-sidebar", "content-sidebar-wrap")
+WRAPPER_NAMES = "container page wrap row main site-content has-sidebar content-sidebar-wrap"
+
+# Words beside a cue that leave its meaning alone, that make it a matter of style, and that only refer to it.
+QUALIFIERS = "site main post page article entry inline user top bottom js"
+SUFFIXES = "area bar block box container content inner list section slot text wrapper"
+STYLE_WORDS = "align bg border btn color float font icon margin overflow pad padding pull rounded sticky theme"
+REFERRING_WORDS = "after before category has no tag topic with without"
 
+# Cues that are also everyday words, so that one alone may be the subject of a section or mark a phrase.
+TOPICS = (
+    "advertising alert consent cookies copyright dialog discussion feedback form legal logo menu navigation "
+    "notification popular promotion recommended related reply responses search sharing social tags"
+)
+INLINE_FURNITURE = "ad ads adsbygoogle advert advertisement hidden popup promo share sponsored subscribe"
+ALL_CUES = " ".join(CUE_OF_TOKEN)
 
-class Layout:
-    """One page. Each has its own liking for semantic tags and for telling names, down to none of either."""
+
+class Namer:
+    """Random names, on a page with its own liking for telling ones and for decorative ones."""
 
     def __init__(self, seed: int):
         self.dice = random.Random(seed)
-        self.semantic, self.telling = self.dice.choice((0, 0, 0.6, 1)), self.dice.choice((0, 0.5, 1, 1))
-        self.paragraph_tag = self.dice.choice(("p", "p", "p", "p", "div", "div", "br"))
-        self.lines: list[str] = []
+        self.telling, self.styled = self.dice.choice((0, 0.5, 1, 1)), self.dice.choice((0, 0.1, 0.2, 0.6))
 
     def chance(self, probability: float) -> bool:
         return self.dice.random() < probability
 
+    def one_of(self, words: str) -> str:
+        return self.dice.choice(words.split())
+
+    def new_word(self) -> str:
+        return "".join(self.dice.choices(string.ascii_lowercase, k=6))
+
+    def usual_or_new(self, words: str) -> str:
+        return self.one_of(words) if self.chance(0.65) else self.new_word()
+
+    def style_class(self) -> str:
+        makers = {
+            self.new_word: 3,
+            lambda: f"{self.new_word()}-{self.usual_or_new(SUFFIXES)}": 2,
+            lambda: f"{self.one_of(CUE_TOKENS['content'])}-{self.usual_or_new(SUFFIXES)}": 1,
+            lambda: self.one_of(CUE_TOKENS["placement"]): 1,
+            lambda: f"{self.usual_or_new(STYLE_WORDS)}-{self.one_of(CUE_TOKENS['placement'])}": 3,
+            lambda: f"{self.one_of(CUE_TOKENS['placement'])}-{self.new_word()}": 1,
+            lambda: f"{self.one_of(STYLE_WORDS)}-{self.one_of(TOPICS + ' header footer hidden hidden')}": 1,
+            lambda: f"{self.one_of(REFERRING_WORDS)}-{self.one_of(ALL_CUES)}": 1,
+        }
+        return self.pick(makers)
+
+    def pick(self, makers: dict) -> str:
+        return self.dice.choices(list(makers), list(makers.values()))[0]()
+
+    def decoration(self) -> str:
+        """Attributes that say nothing about what an element is, or none."""
+        if not self.chance(self.styled):
+            return ""
+        if self.chance(0.15):
+            return f' id="{self.new_word()}-{self.usual_or_new(CUE_TOKENS["placement"])}"'
+        return f' class="{self.style_class()} {self.style_class() * self.chance(0.3)}"'
+
+    def telling_name(self, words: str, by_id: bool = True) -> str:
+        """Attributes that name an element by one of the ``words``."""
+        name, other = self.one_of(words), self.new_word() * self.chance(0.3)
+        if self.chance(0.45):
+            before, after = self.usual_or_new(QUALIFIERS), self.usual_or_new(SUFFIXES)
+            name = self.dice.choice((f"{before}-{name}", f"{name}-{after}"))
+        if by_id and self.chance(0.25):
+            return f' {self.one_of("id id id role")}="{name}" class="{other}"'
+        spacing = f"{self.one_of(STYLE_WORDS)}-{self.one_of('top bottom')}" * self.chance(0.05)
+        return f' class="{name} {other} {spacing}"' + f' id="{self.new_word()}"' * self.chance(0.1)
+
+    def subject(self) -> list[str]:
+        """The words of a heading. Any cue may be among several, but only an everyday word stands alone."""
+        if self.chance(0.3):
+            return [self.usual_or_new(f"{TOPICS} {CUE_TOKENS['placement']}")]
+        words = [self.usual_or_new(self.dice.choice((TOPICS, ALL_CUES))), *(self.new_word() for _ in range(3))]
+        return self.dice.sample(words[: (n := self.dice.choice((2, 2, 3, 4)))], n)
+
+
+class Furniture(Namer):
+    """All that a page has besides its article. A ``marked`` part can be told by its tag or name."""
+
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.semantic = self.dice.choice((0, 0, 0.6, 1, 1))
+
     def filler(self, most_words: int) -> str:
-        n_words = round(most_words ** self.dice.triangular(0, 1, 0.8))
-        return "".join(self.dice.choices(string.ascii_lowercase, k=6)) + " filler" * (n_words - 1)
+        return self.new_word() + " filler" * (round(most_words ** self.dice.triangular(0, 1, 0.8)) - 1)
 
     def several(self, make, most: int) -> str:
         return "".join(make() for _ in range(round(most ** self.dice.random())))
@@ -42,15 +116,18 @@ class Layout:
         return "".join(make() for make in self.dice.sample(makers, len(makers)) if self.chance(probability))
 
     def box(self, part: str, inner: str, marked: bool = False) -> str:
-        tag = SEMANTIC_TAGS.get(part, "div") if self.chance(self.semantic) else "div"
+        plain = "section" if self.chance(self.semantic / 5) else "div"
+        is_semantic = self.chance(self.semantic * (1 if part == "content" else 0.8))
+        tag = SEMANTIC_TAGS.get(part, plain) if is_semantic else plain
         if not (self.chance(self.telling) or marked and tag in ("div", "section")):
-            return f"<{tag}>{inner}</{tag}>"
-        qualifier = self.dice.choice(("", "", "", "site-", "main-", "post-"))
-        return f'<{tag} class="{qualifier}{self.dice.choice(CUE_TOKENS[part].split())}">{inner}</{tag}>'
+            return f"<{tag}{self.decoration()}>{inner}</{tag}>"
+        by_place = part != "content" and not marked and self.chance(0.15)
+        return f"<{tag}{self.telling_name(CUE_TOKENS['placement' if by_place else part])}>{inner}</{tag}>"
 
     def wrapped(self, inner: str, probability: float) -> str:
         while self.chance(probability):
-            inner = f'<div class="{self.dice.choice(WRAPPER_NAMES) if self.chance(self.telling) else ""}">{inner}</div>'
+            name = f' class="{self.one_of(WRAPPER_NAMES)}"' if self.chance(self.telling / 2) else self.decoration()
+            inner = f"<div{name}>{inner}</div>"
         return inner
 
     def link(self, most_words: int = 3) -> str:
@@ -67,6 +144,14 @@ class Layout:
     def caption(self) -> str:
         return f"<h3>{self.filler(3)}</h3>" * self.chance(0.6)
 
+    def titled_box(self, part: str, inner: str, marked: bool) -> str:
+        """Furniture, too, may have an id that spells its heading."""
+        if self.chance(0.8):
+            return self.box(part, self.caption() + inner, marked)
+        word = self.dice.choice([word for word in CUE_TOKENS[part].split() if not marked or word not in TOPICS.split()])
+        tag = self.one_of("div section")
+        return f'<{tag} id="{word}"><h2>{word} {self.dice.randrange(99)}</h2>{inner}</{tag}>'
+
     def menu(self) -> str:
         return self.box("navigation", self.links()) if self.chance(0.85) else f"<div>{self.links()}</div>"
 
@@ -77,26 +162,32 @@ class Layout:
         return self.box("header", logo.format(name) + rest, marked="h1" in logo)
 
     def notice(self, marked: bool = False) -> str:
+        if self.chance(0.1):
+            return f"<p{self.telling_name(CUE_TOKENS['notice'])}>{self.filler(40)}</p>"
         return self.box("notice", self.blurb() + self.some_of(0.4, self.link, lambda: "<button>ok</button>"), marked)
 
     def advert(self, marked: bool = False) -> str:
-        if self.chance(0.1):
-            return f'<p class="{self.dice.choice(CUE_TOKENS["advert"].split())}">{self.filler(40)}</p>'
-        offers = self.blurb(40), self.blurb(20) + self.link(), self.link(12)
+        if self.chance(0.2):
+            tag = self.one_of("p p p figure h4 ins a")
+            return f"<hr><{tag}{self.telling_name(INLINE_FURNITURE, by_id=False)}>{self.filler(40)}</{tag}><hr>"
+        offers = self.blurb(40), self.caption() + self.blurb(20) + self.link(), self.link(12)
         return self.box("advert", self.dice.choice(offers), marked)
 
     def form(self) -> str:
         fields = self.some_of(0.5, self.caption, self.blurb, lambda: f"<label>{self.filler(4)}</label>")
         return f"<form>{fields}<input><button>{self.filler(2)}</button></form>"
 
+    def invitation(self, marked: bool = False) -> str:
+        return self.box("action", self.dice.choice((self.links(), self.caption() + self.blurb(20))), marked)
+
     def sidebar(self, marked: bool = False) -> str:
         widget = self.dice.choice(("{}", "<div>{}</div>"))
         prose = self.several(lambda: self.blurb(80), 3) * self.chance(0.5)
         links = self.several(lambda: widget.format(self.caption() + self.links(8)), 3) * (not prose or self.chance(0.6))
-        return self.box("sidebar", prose + links, marked or not links)
+        return self.titled_box("sidebar", prose + links, bool(prose) and (marked or not links))
 
     def comments(self, marked: bool = False) -> str:
-        tag, has_author = self.dice.choice(("div", "div", "li", "article")), self.chance(0.75)
+        tag, has_author = self.dice.choice(("div", "div", "li", "article")), self.chance(0.7)
         name = ' class="comment"' * self.chance(self.telling)
 
         def comment() -> str:
@@ -104,54 +195,133 @@ class Layout:
             words = self.several(lambda: f"<p>{self.filler(120)}</p>", 2)
             return f"<{tag}{name}>{author}{words}</{tag}>" if has_author else words
 
-        thread = comment() + self.several(comment, 12)
-        return self.box("comments", self.caption() + thread + self.some_of(0.3, self.form), marked or not has_author)
+        thread = comment() * has_author + self.several(comment, 12) + self.some_of(0.3, self.form)
+        if has_author and self.chance(0.1):
+            return f'<section id="{(word := self.one_of(CUE_TOKENS["comments"]))}"><h2>{word} 2</h2>{thread}</section>'
+        return self.titled_box("comments", thread, marked or not has_author)
 
     def footer(self, marked: bool = False) -> str:
         return self.box("footer", self.blurb(40) + self.some_of(0.4, self.links, self.blurb), marked)
 
     def hidden(self) -> str:
-        return self.box("hidden", self.blurb(100), marked=True)
-
-    def line(self, tag: str, most_words: int) -> str:
-        """One block of the main text. It may hold a link, or be one, and may have a name of its own."""
-        plain, linked = self.filler(most_words), self.filler(6) * (most_words > 30 and self.chance(0.25))
-        if tag in ("p", "h1") and self.chance(0.03):
-            plain, linked = "", self.filler(12)
-        self.lines.append(f"{plain} {linked}".strip())
-        aside = self.dice.choice(('<span class="ad">ad</span>', "<button>copy</button>")) * self.chance(0.02)
-        name = ' class="text"' * self.chance(self.telling / 8)
-        inner = f"{plain} <a>{linked}</a>{aside}" if linked else plain + aside
-        return f"{inner}<br>" if tag == "br" else f"<{tag}{name}>{inner}</{tag}>"
+        tag, how = self.one_of("div p"), self.dice.choice((" hidden", ' style="display:none"', ' class="hidden"'))
+        return f"<{tag}{how}>{self.filler(100)}</{tag}>"
+
+    def interjection(self) -> str:
+        """Something within a line that is no part of it."""
+        attributes = self.dice.choice((self.telling_name(INLINE_FURNITURE, by_id=False), " hidden"))
+        return f"<span{attributes}>{self.filler(8)}</span>" if self.chance(0.8) else "<button>copy</button>"
+
+
+class Layout(Furniture):
+    """One page, and the ``lines`` of its article."""
+
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.paragraph_tag = self.one_of("p p p p p div br")
+        self.lines: list[str] = []
+
+    def phrase(self, words: str) -> str:
+        """Some words of a line in an inline element, whose name may be any everyday word."""
+        tag = self.one_of("span span a em")
+        name = self.telling_name(f"{TOPICS} {CUE_TOKENS['placement']} comment header notice sponsor")
+        return f"<{tag}{name if self.chance(0.4) else self.decoration()}>{words}</{tag}>"
+
+    def line(self, tag: str, most_words: int, attributes: str | None = None) -> str:
+        """One block of the main text. It may hold marked phrases, or be a link."""
+        parts = [self.filler(most_words)]
+        shown = [f"<a>{parts[0]}</a>" if self.chance(0.03) and len(parts[0]) < 80 else parts[0]]
+        while self.chance(0.25 if most_words > 30 else 0.05):
+            at = self.dice.randint(0, len(parts))
+            parts.insert(at, self.filler(8))
+            shown.insert(at, self.phrase(parts[at]))
+        self.lines.append(" ".join(parts))
+        inner = (self.phrase if self.chance(0.02) else str)(" ".join(shown)) + self.some_of(0.05, self.interjection)
+        return f"{inner}<br>" if tag == "br" else f"<{tag}{attributes or self.decoration()}>{inner}</{tag}>"
+
+    def paragraph(self) -> str:
+        return self.line(self.paragraph_tag if self.chance(0.9) else "div", 300)
+
+    def heading(self, words: list[str], anchored: bool) -> str:
+        self.lines.append(" ".join(words))
+        attributes = self.dice.choice((self.decoration(), ' class="section-header"' * self.chance(0.2)))
+        heading = "<h2{}>{}</h2>" if self.chance(0.9) else "<h2><span{}>{}</span></h2>"
+        return heading.format(f' id="{"-".join(words)}"' if anchored else attributes, self.lines[-1])
+
+    def section(self) -> str:
+        """A heading and its text. The anchor spells the heading, or at times only names its topic."""
+        words, tag, anchored = self.subject(), self.one_of("section section div"), self.chance(0.7)
+        anchor = f"{self.one_of(TOPICS)}-{self.new_word()}" if self.chance(0.1) else "-".join(words)
+        heading = self.heading(words, not anchored and self.chance(0.5))
+        inner = (f"<header>{heading}</header>" if self.chance(0.05) else heading) + self.line("p", 200)
+        inner += self.several(self.passage, 4) if self.chance(0.6) else ""
+        return f'<{tag} id="{anchor}">{inner}</{tag}>' if anchored else f"<{tag}{self.decoration()}>{inner}</{tag}>"
+
+    def enclosed(self, tag: str, inner: str) -> str:
+        return f"<{tag}{self.decoration()}>{inner}</{tag}>"
+
+    def quotation(self) -> str:
+        return self.enclosed("blockquote", self.line("p", 60) + self.some_of(0.3, lambda: self.line("footer", 5)))
+
+    def listing(self) -> str:
+        def source() -> str:
+            self.lines.append(self.filler(12))
+            return f"<li><a>{self.lines[-1]}</a></li>"
+
+        def nested() -> str:
+            return f"<li>{self.line('p', 20)}{self.enclosed('ul', self.several(lambda: self.line('li', 9), 3))}</li>"
+
+        item = self.dice.choices((lambda: self.line("li", 40), source, nested), (8, 1, 1))[0]
+        return self.enclosed("ul", item() + self.several(item, 6))
+
+    def table(self) -> str:
+        def row(attributes: str = "") -> str:
+            return f"<tr{attributes}>{self.line('td', 3, attributes)}{self.line('td', 6)}</tr>"
+
+        first = row(self.telling_name("header head") * self.chance(0.4))
+        return self.wrapped(self.enclosed("table", first + self.several(row, 4)), 0.2)
+
+    def code(self) -> str:
+        tokens = [self.filler(6) for _ in range(self.dice.randint(1, 5))]
+        self.lines.append(" ".join(tokens))
+        names = (self.telling_name(self.dice.choice(("comment", ALL_CUES))) for _ in tokens)
+        spans = map("<span{}>{}</span>".format, names, tokens)
+        return f"<pre><code>{' '.join(map(self.dice.choice, zip(spans, tokens)))}</code></pre>"
 
     def passage(self) -> str:
         """One element of an article's body, or something that interrupts it."""
         makers = {
-            lambda: self.line(self.paragraph_tag, 200): 30,
-            lambda: self.line("h2", 8): 3,
-            lambda: f"<ul>{self.line('li', 40)}{self.several(lambda: self.line('li', 20), 6)}</ul>": 2,
-            lambda: f"<blockquote>{self.line('p', 60)}</blockquote>": 1,
-            lambda: f"<section>{self.line('h2', 8)}{self.several(lambda: self.line('p', 150), 4)}</section>": 1,
-            lambda: f"<table>{self.several(lambda: '<tr>' + self.line('td', 3) + self.line('td', 6), 5)}</table>": 1,
-            lambda: self.advert(marked=True): 2,
-            lambda: self.dice.choice((self.sidebar, self.notice))(marked=True): 1,
-            lambda: self.dice.choice((self.form, self.hidden, self.menu))(): 1,
+            self.paragraph: 26,
+            lambda: self.heading(self.subject(), self.chance(0.6)) + self.paragraph(): 4,
+            self.section: 4,
+            self.listing: 2,
+            self.table: 1,
+            self.code: 2,
+            self.quotation: 1,
+            lambda: self.enclosed("figure", "<img>" + self.line("figcaption", 20)): 1,
+            lambda: self.enclosed("div", self.several(lambda: self.line("p", 100), 3)): 2,
+            lambda: self.advert(marked=True): 3,
+            lambda: self.dice.choice((self.sidebar, self.notice, self.invitation))(marked=True): 3,
+            lambda: self.dice.choice((self.form, self.hidden, self.menu))(): 1.5,
         }
-        return self.dice.choices(list(makers), list(makers.values()))[0]()
+        return self.pick(makers)
 
     def article(self) -> str:
         title = self.line("h1" if self.chance(0.8) else "h2", 14) if self.chance(0.9) else ""
-        body = self.line(self.paragraph_tag, 200) + (self.several(self.passage, 20) if self.chance(0.9) else "")
+        in_header = title and self.chance(0.2)
+        if in_header:
+            title = self.box("header", title + self.some_of(0.3, lambda: self.line("p", 25)))
+        body = self.pick({self.paragraph: 9, self.section: 1})
+        body += self.some_of(0.9, lambda: self.several(self.passage, 20))
         if self.chance(0.35):
-            body = f'<div class="{"entry-content" * self.chance(self.telling)}">{body}</div>'
-        if title and self.chance(0.2):
-            title = self.box("header", title)
-        elif self.chance(0.1):
+            name = self.telling_name(CUE_TOKENS["content"]) if self.chance(self.telling) else self.decoration()
+            body = f"<div{name}>{body}</div>"
+        if not in_header and self.chance(0.1):
             return title + (self.box("content", body) if self.chance(0.5) else body)
-        endings = self.comments, self.footer, partial(self.box, "action", self.links())
-        whole = title + body + self.some_of(0.15, *(partial(ending, marked=True) for ending in endings))
-        if self.chance(self.semantic * self.telling / 8):
-            return f'<article class="post {self.dice.choice(WRAPPER_NAMES)}">{whole}</article>'
+        endings = self.comments, self.footer, self.invitation, self.sidebar
+        whole = title + body + self.some_of(0.2, *(partial(ending, marked=True) for ending in endings))
+        if self.chance(self.semantic / 8):
+            return f'<article class="post {self.one_of(REFERRING_WORDS)}-{self.one_of(ALL_CUES)}">{whole}</article>'
         return self.box("content", whole)
 
     def page(self) -> str:

@@ -1,14 +1,19 @@
-"""From pages to training examples, and from node scores to text."""
+"""From pages to training examples, from those to a model of their nodes, and from node scores to text."""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from ratewise.llm.kernels.arrays import lists, struct
+from ratewise.llm.kernels.arrays import lists, offsets_of, struct
 from ratewise.llm.kernels.boosting import BoostedTrees
 from ratewise.llm.kernels.dom import Forest
+from ratewise.llm.kernels.names import fit_key_weights, learned_features
+from ratewise.llm.kernels.node_features import node_features
 
 # Log probabilities are added as integers, so that a page's result cannot depend on the pages beside it.
 LOG_SCALE = 1 << 20
+FOLDS = 4
 
 
 def _as_rows(features: dict[str, np.ndarray]) -> np.ndarray:
@@ -25,13 +30,14 @@ def declared_texts(pages: pa.Array) -> pa.Array:
 
 
 def examples(pages: pa.Array, texts: pa.Array) -> pa.Array:
-    """Per page the features and label of each node that has text and whose parent is kept."""
+    """Per page the features, hashed names and label of each node that has text and whose parent is kept."""
     forest = Forest(pages.to_pylist())
-    features, kept = forest.features(), forest.holding(texts.to_pylist())
+    features, kept = node_features(forest), forest.holding(texts.to_pylist())
     kept[forest.roots] = True
     chosen = np.flatnonzero(kept[forest.parent] & (forest.depth > 0) & (features["chars"] > 0))
     rows = lists(_as_rows(features)[chosen].ravel(), np.arange(len(chosen) + 1) * len(features))
-    return lists(struct(features=rows, kept=kept[chosen]), np.searchsorted(chosen, np.append(forest.roots, len(kept))))
+    nodes = struct(features=rows, keys=lists(*forest.keys()).take(chosen), kept=kept[chosen])
+    return lists(nodes, np.searchsorted(chosen, np.append(forest.roots, len(kept))))
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
@@ -44,6 +50,24 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return forest.on_path(surprise) < np.log(2) * LOG_SCALE
 
 
-def extract(pages: pa.Array, trees: BoostedTrees) -> pa.Array:
-    forest = Forest(pages.to_pylist())
-    return pa.array(forest.texts(decode(forest, trees.log_odds(_as_rows(forest.features())))), pa.string())
+@dataclass(frozen=True)
+class NodeModel:
+    """The learned weight of every hashed name, and the trees that weigh those against a node's other features."""
+
+    key_weights: np.ndarray
+    trees: BoostedTrees
+
+    @classmethod
+    def fit(cls, nodes: pa.Table, trees: int, depth: int, rate: float) -> "NodeModel":
+        """The trees see each ``page`` through weights learned on others, and so learn what to do with unknown names."""
+        features, names = (nodes[column].combine_chunks() for column in ("features", "keys"))
+        keys, kept = (names.flatten().to_numpy(), offsets_of(names.value_lengths())), nodes["kept"].to_numpy()
+        fold = nodes["page"].to_numpy() % FOLDS
+        per_fold = [learned_features(fit_key_weights(*keys, kept, fold != own), *keys) for own in range(FOLDS)]
+        rows = np.hstack([features.flatten().to_numpy().reshape(len(nodes), -1), np.choose(fold[:, None], per_fold)])
+        return cls(fit_key_weights(*keys, kept, fold >= 0), BoostedTrees.fit(rows, kept, trees, depth, rate))
+
+    def extract(self, pages: pa.Array) -> pa.Array:
+        forest = Forest(pages.to_pylist())
+        rows = np.hstack([_as_rows(node_features(forest)), learned_features(self.key_weights, *forest.keys())])
+        return pa.array(forest.texts(decode(forest, self.trees.log_odds(rows))), pa.string())

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewise.llm import jobs
-from ratewise.llm.extraction import fit_extractor, self_labelled_pages
+from ratewise.llm.extraction import ExtractorSettings, fit_extractor, self_labelled_pages
 from ratewise.llm.kernels import layouts, main_text
 from ratewise.llm.kernels.boosting import BoostedTrees
 from ratewise.llm.kernels.dom import Forest
+from ratewise.llm.kernels.node_features import node_features
 from tests.llm.corpora import LONG_TEXT, assert_passed_through, table, with_clashing_columns
 
 PAGE_SCHEMA = "page_id bigint, html string"
@@ -43,6 +45,66 @@ PAGES = {
     "bare": f"<body><nav><ul>{LINKS}</ul></nav>{BODY}<footer>© The Herald</footer></body>",
 }
 
+THIRD = "Engineers found that two of the five piers had shifted, and the insurers have agreed to bear half of the cost."
+THREAD = f"<div><b>reader</b>{REMARK}</div>" * 3
+
+# Parts of an article whose names look like those of furniture. No training page has these compounds.
+MISLEADING_PARTS = (
+    f'<section id="discussion"><h2>Discussion</h2><p>{THIRD}</p><p>{FIRST}</p></section>',
+    f'<section id="legal-background"><h2>Legal background</h2><p>{THIRD}</p></section>',
+    f'<section id="legal-background"><h2>What the law says</h2><p>{THIRD}</p><p>{FIRST}</p></section>',
+    f'<div class="section" id="search-and-rescue"><h2>Search and rescue</h2><p>{THIRD}</p></div>',
+    f'<h2 id="related-work">Related work</h2><p>{THIRD}</p>',
+    f'<h2 id="social-impact">Social impact</h2><p>{THIRD}</p>',
+    f'<h3 id="an-ad-hoc-repair">An ad hoc repair</h3><p>{THIRD}</p>',
+    f'<h2><span class="mw-headline" id="In_popular_culture">In popular culture</span></h2><p>{THIRD}</p>',
+    f'<p class="margin-bottom">{THIRD}</p>',
+    f'<div class="border-top">{THIRD}</div>',
+    f'<div class="gutter-top narrow"><p class="u-spaceBottom">{THIRD}</p></div>',
+    f'<div class="overflow-hidden"><p class="no-ads">{THIRD}</p></div>',
+    '<p>The contract went to <span class="brand">Acme</span> last week.</p>',
+    '<p><span class="brand-name">Acme</span> won it under <a class="legal-ref" href="/a">the Bridges Act</a></p>',
+    '<pre><code>load = 40 <span class="hljs-comment"># tonnes at most</span></code></pre>',
+    '<pre><span class="token comment">// nothing else here</span></pre>',
+    '<table><tr class="header"><th>Pier</th><th>Shift</th></tr><tr class="odd"><td>One</td><td>4 cm</td></tr></table>',
+    '<figure class="side"><img src="a.png"><figcaption class="credit">The bridge in 1950.</figcaption></figure>',
+    f"<blockquote><p>{THIRD}</p><footer>The county surveyor</footer></blockquote>",
+    "<dl><dt>Span</dt><dd>Ten metres</dd></dl><ol><li>Close it<ul><li>Post signs</li></ul></li><li>Mend it</li></ol>",
+)
+
+INTERRUPTIONS = (
+    '<div class="ad">Buy two ladders and get a third one free, this week only.</div>',
+    '<div class="zq-advert gutter-top"><p>Buy two ladders and get a third one free.</p></div>',
+    '<div id="ad-leaderboard-2">Buy two ladders and get a third one free.</div>',
+    '<p class="sponsored">Brought to you by the makers of fine ladders.</p>',
+    '<ins class="adsbygoogle">Ladders!</ins>',
+    '<div class="cookie-strip">We use cookies to improve this site. <button>Fine</button></div>',
+    '<div class="newsletter-plug"><h3>Stay informed</h3><p>Get the news every morning.</p></div>',
+    f'<section id="comments"><h2>Comments</h2>{REMARK * 2}</section>',
+    f'<section id="discussion"><h2>Discussion</h2>{THREAD}</section>',
+    f'<div class="reader-comments">{REMARK}</div>',
+    f'<section id="related"><h2>Related</h2><ul>{LINKS}</ul></section>',
+    f'<div class="share-row"><a href="/a">Post</a> <a href="/b">Mail</a></div><aside>{REMARK}</aside>',
+    "<svg><svg><text>inner</text></svg><g/><text>outer</text><foreignObject><p>label</p></foreignObject></svg>",
+    "<template><template>a</template>b</template><video><source src=a>Your browser cannot play this.</video>",
+)
+
+FRAMES = (
+    f"<nav><ul>{LINKS}</ul></nav><article>{{}}</article><footer>© The Herald</footer>",
+    f'<div class="menu"><ul>{LINKS}</ul></div><div class="story">{{}}</div><div class="footer">© The Herald</div>',
+    "<main><article>{}</article></main>",
+)
+
+
+def all_text(html):
+    blocks = re.split("<[^>]*>", re.sub(r"</?(?:a|b|code|span)\b[^>]*>", "", html))
+    return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+
+
+def articles_with(part):
+    """The part in the middle and at the end of an article."""
+    return BODY.replace("<p>Yes.", f"{part}<p>Yes."), BODY + part
+
 
 @pytest.fixture(scope="module")
 def extractor(spark):
@@ -51,12 +113,50 @@ def extractor(spark):
 
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_is_found_in_common_layouts(extractor, layout):
-    assert main_text.extract(pa.array([PAGES[layout]]), extractor.trees).to_pylist() == [ARTICLE]
+    assert extractor.model.extract(pa.array([PAGES[layout]])).to_pylist() == [ARTICLE]
+
+
+@pytest.mark.parametrize("part", MISLEADING_PARTS)
+def test_article_text_stays_whatever_it_is_called(extractor, part):
+    for frame, article in product(FRAMES, articles_with(part)):
+        assert extractor.model.extract(pa.array([frame.format(article)])).to_pylist() == [all_text(article)]
+
+
+@pytest.mark.parametrize("part", INTERRUPTIONS)
+def test_furniture_goes_even_from_inside_the_article(extractor, part):
+    pages = [frame.format(article) for frame, article in product(FRAMES, articles_with(part))]
+    assert set(extractor.model.extract(pa.array(pages)).to_pylist()) == {ARTICLE}
+
+
+def test_names_that_no_list_has_are_learned_from_labelled_pages(spark):
+    def page(number):
+        names = np.roll(["absatz", "werbung", "zitat"], number)
+        blocks = [(name, f"{number} {at} {FIRST}") for at, name in enumerate(names)]
+        html = "".join(f'<p class="{name} n{number}">{text}</p>' for name, text in blocks)
+        return html, "\n".join(text for name, text in blocks if name != "werbung")
+
+    labelled = table(spark, [*map(page, range(60)), (None, ""), ("<p>x", None)], "html string, text string")
+    html, text = page(100)
+    assert fit_extractor(labelled, ExtractorSettings(trees=10)).model.extract(pa.array([html])).to_pylist() == [text]
+    with pytest.raises(ValueError, match="no labelled page"):
+        fit_extractor(labelled.limit(0))
+
+
+@settings(deadline=None, database=None, max_examples=100)
+@given(html=st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join), seed=st.integers(0, 99))
+def test_decoding_has_the_fewest_expected_errors_of_all_labellings(html, seed):
+    forest = Forest([html])
+    log_odds = np.random.default_rng(seed).normal(1, 2, len(forest.node))
+    draws = np.array([(True, *rest) for rest in product((False, True), repeat=len(forest.node) - 1)])
+    chances = (1 / (1 + np.exp(np.where(draws, -log_odds, log_odds))))[:, 1:].prod(axis=1)
+    outcomes = np.array([forest.on_path(~draw) == 0 for draw in draws])
+    best = min(draws, key=lambda labelling: chances @ (outcomes != labelling).sum(axis=1))
+    assert main_text.decode(forest, log_odds).tolist() == best.tolist()
 
 
 def test_most_unseen_generated_pages_come_out_exactly(extractor):
     [pages] = layouts.compose_pages(iter([pa.record_batch({"id": range(10**6, 10**6 + 400)})]))
-    found = main_text.extract(pages["html"], extractor.trees).to_pylist()
+    found = extractor.model.extract(pages["html"]).to_pylist()
     assert np.mean([text == wanted for text, wanted in zip(found, pages["text"].to_pylist())]) >= 0.93
 
 
@@ -72,7 +172,7 @@ def test_markup_is_read_as_a_browser_reads_it():
 @given(pages=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_no_node_is_kept_under_a_dropped_one_whatever_the_markup_and_scores(pages):
     forest = Forest(pages)
-    assert all(np.isfinite(values).all() for values in forest.features().values())
+    assert all(np.isfinite(values).all() for values in node_features(forest).values())
     kept = main_text.decode(forest, np.random.default_rng(0).normal(2, 3, len(forest.node)))
     assert kept[forest.roots].all() and kept[forest.parent[kept]].all()
 
@@ -105,5 +205,4 @@ def test_the_job_returns_the_article_of_every_page(spark, data_dir):
     given = pd.read_parquet(f"{data_dir}/pages.parquet")
     pages = given.merge(jobs.extract_main_text(spark, data_dir).toPandas(), how="left")
     for page in pages.itertuples():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        assert page.text == "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+        assert page.text == all_text(re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
