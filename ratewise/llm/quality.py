@@ -5,6 +5,8 @@ Everything is one expression per row, in built-in functions, so there is neither
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,14 @@ BOILERPLATE_PHRASES = (
     "use cookies", "uses cookies",
 )
 
+# How the other words of such notices begin. They count only in a line that has one of the phrases.
+NOTICE_STEMS = (
+    "accept all", "advertis", "analytic", "brows", "click", "consent", "cookie", "copyright", "disclaim", "distribut",
+    "liab", "licen", "opt out", "our partners", "our site", "permission", "personali", "preferences", "privacy",
+    "reproduc", "settings", "third part", "this file", "this site", "trademark", "warrant", "website", "you accept",
+    "you agree", "your experience",
+)
+
 LINE_FAULTS = ("navigation", "boilerplate", "punctuation")
 
 
@@ -39,15 +49,17 @@ LINE_FAULTS = ("navigation", "boilerplate", "punctuation")
 class QualityRules:
     """Limits for lines, as occurrences per character, and for documents.
 
-    Phrases are looked for in lines of up to ``notice_chars``; a longer line merely mentions them.
+    A line of any length is boilerplate if it has one of the phrases, and phrases and ``notice_stems``
+    together exceed ``max_notice_rate``. Otherwise it merely mentions them.
     """
 
     max_symbol_rate: float = 0.1
     max_exclamation_rate: float = 0.04
     max_separator_rate: float = 0.03
-    notice_chars: int = 200
+    max_notice_rate: float = 0.008
     navigation_phrases: tuple[str, ...] = NAVIGATION_PHRASES
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    notice_stems: tuple[str, ...] = NOTICE_STEMS
     max_lost_share: float = 0.5
     min_words: int = 10
     repeat_window: int = 5
@@ -64,16 +76,19 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     def is_full_of(pattern: str, rate: float) -> Column:
         return F.regexp_count(line, F.lit(pattern)) > F.greatest(F.length(line) * rate, F.lit(1))
 
-    def is_notice(pattern: str) -> Column:
-        return (F.length(line) <= rules.notice_chars) & F.lower(line).rlike(pattern)
+    def fault(lowered: Column) -> Column:
+        is_link = lowered.rlike(rf"^\P{{L}}*+(?:{_any_of(rules.navigation_phrases)})\P{{L}}*$")
+        phrases = [lowered.contains(phrase.lower()) for phrase in rules.boilerplate_phrases]
+        marks = F.lit(rf"{_any_of(rules.boilerplate_phrases)}|\b(?:{_any_of(rules.notice_stems)})")
+        is_dense = F.regexp_count(lowered, marks) > F.length(line) * rules.max_notice_rate
+        is_noise = is_full_of(SYMBOL, rules.max_symbol_rate) | is_full_of(EXCLAMATION_RUN, rules.max_exclamation_rate)
+        return (
+            F.when(is_full_of(MENU_SEPARATOR, rules.max_separator_rate) | is_link, "navigation")
+            .when(reduce(or_, phrases, F.lit(False)) & is_dense, "boilerplate")
+            .when(~line.rlike(SENTENCE_END) | is_noise, "punctuation")
+        )
 
-    is_link = is_notice(rf"^\P{{L}}*(?:{_any_of(rules.navigation_phrases)})\P{{L}}*$")
-    is_noise = is_full_of(SYMBOL, rules.max_symbol_rate) | is_full_of(EXCLAMATION_RUN, rules.max_exclamation_rate)
-    return (
-        F.when(is_full_of(MENU_SEPARATOR, rules.max_separator_rate) | is_link, "navigation")
-        .when(is_notice(_any_of(rules.boilerplate_phrases)), "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_noise, "punctuation")
-    )
+    return let(F.lower(line), fault)
 
 
 def repeated_words(all_words: Column, window: int) -> Column:

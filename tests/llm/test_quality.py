@@ -48,6 +48,25 @@ def test_each_kind_of_faulty_line_is_removed(spark):
     assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines, row.n_dup_lines) == (3, 2, 3, 1)
 
 
+def test_a_notice_is_told_from_a_mention_by_the_same_rule_at_every_length(spark):
+    # Both the banner and the licence line are made up.
+    banner = (
+        "We use cookies to personalise content and ads, to provide social media features and to analyse our traffic. "
+        "We also share information about your use of our site with our social media, advertising and analytics "
+        "partners, who may combine it with other information that you have provided to them or that they have "
+        "collected from your use of their services, in this country or in any other, now or at some later time. "
+    )
+    licence = (
+        "This file is licensed under the Made-up Licence and is handed out in the hope that somebody will find it of "
+        "use, but without any warranty; you may not pass it on except as the licence allows and with this very line. "
+    )
+    mention = f"{PROSE} It then spent the rest of a long evening quarrelling about the privacy policy of the library. "
+    documents = list(enumerate(line * times for line in (banner, licence, mention) for times in (1, 300)))
+    assert len(banner) > 400 and len(licence) > 200 > len(mention)
+    judged = clean_lines(table(spark, documents)).sort("doc_id").collect()
+    assert [row.n_boilerplate_lines for row in judged] == [1, 1, 1, 1, 0, 0]
+
+
 def test_a_document_may_lose_exactly_half_but_no_more(spark):
     documents = [(extra, f"{PROSE}\n{'x' * (len(PROSE) + extra)}") for extra in (0, 1)]
     assert dict(clean_lines(table(spark, documents)).select("doc_id", "kept").collect()) == {0: True, 1: False}
