@@ -6,8 +6,10 @@
 3. Sets that can be similar share an n-gram near the start of the order. For these candidates the
    overlap is counted in each fragment separately, and the counts are summed per pair.
 
-A large family of near copies has far more links than members. To find groups, each set is therefore
-first held against a few typical ones, and then only against the sets that it is not yet connected to.
+A large family of near copies has far more links than members, and groups need only enough of them to
+connect it. Each set is first held against a few typical ones. Where many unconnected sets still share
+their rare n-grams, rounds of contraction follow, in which each meets its neighbours in a few min-hash
+orders. The last pass is exact: it holds every set against all that it is not yet connected to.
 
 N-grams are compared by 56-bit hashes, and sets by their size and a 64-bit fingerprint.
 """
@@ -15,6 +17,7 @@ N-grams are compared by 56-bit hashes, and sets by their size and a 64-bit finge
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +27,7 @@ from ratewise.functions import named
 from ratewise.llm.columns import text_of, with_fields
 from ratewise.llm.components import connected_labels
 from ratewise.llm.kernels import shingles
-from ratewise.operators.joins import Side, lookup, lookup_all
+from ratewise.operators.joins import Side, join_in_tiles, lookup, lookup_all
 from ratewise.runtime import materialize, measured, releasing_shuffles, shuffle_partitions, stored_result
 
 CENSUS_SCHEMA = (
@@ -34,6 +37,7 @@ CENSUS_SCHEMA = (
 PARCEL_SCHEMA = "part int, runs binary, grams binary"
 SET_SCHEMA = "fingerprint bigint, size bigint, grams array<bigint>, signature array<bigint>, commonness double"
 SET_KEY = ("fingerprint", "size")
+CELL = ("gram", "other_label", "other_size")
 SIGNATURE = [f"bits{word}" for word in range(shingles.SIGNATURE_WORDS)]
 
 # The signature bits that all, and that any, of some sets have.
@@ -45,6 +49,13 @@ MAX_HOT_GRAMS = 1 << 22
 # Sets whose sizes differ by this factor have different typical sets.
 SIZE_CLASS_RATIO = 1.05
 
+# Contraction goes on while the exact pass would join more rows per prefix entry, and each round saves this share.
+MEETINGS_PER_ENTRY, LEAST_SAVING = 8, 0.2
+
+# In a round the sets are sorted in so many orders, each by so many min-hashes, and meet so many predecessors.
+ORDERS, HASHES_PER_ORDER, PREDECESSORS = 4, 24, 2
+SETS_PER_STRETCH = 4096
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -101,17 +112,26 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     return cuts.select("node", "size", F.posexplode(pieces).alias("fragment", "grams")).where("size(grams) > 0")
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row for each n-gram that can be the first that its set has in common with a partner.
+def _prefix(percent: int) -> Column:
+    return F.expr(f"slice(grams, 1, size(grams) - (size * {percent} + 99) DIV 100 + 1)")
+
+
+def _bounds_from(sets: DataFrame, percent: int, *columns: str) -> DataFrame:
+    """What ``_may_link`` needs to know of a set whose first common n-gram is the one ``at`` a place in its order.
 
     ``reach`` is the largest partner for which enough n-grams remain from there on. ``lone`` counts
     those that no other set has, which come first in the order.
     """
-    prefix = F.expr(f"slice(grams, 1, size(grams) - (size * {percent} + 99) DIV 100 + 1)")
-    entries = sets.withColumn("n_shared", F.size("grams")).select("*", F.posexplode(prefix).alias("at", "gram"))
     reach = f"bigint(n_shared - at) * {100 + percent} DIV {percent} - size"
     bits = {name: f"signature[{word}]" for word, name in enumerate(SIGNATURE)}
-    return entries.select("gram", "node", "size", "commonness", *named(reach=reach, lone="size - n_shared", **bits))
+    return sets.select(*columns, "node", "size", *named(reach=reach, lone="size - n_shared", **bits))
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """One row for each n-gram that can be the first that its set has in common with a partner."""
+    sized = sets.withColumn("n_shared", F.size("grams"))
+    entries = sized.select("*", F.posexplode(_prefix(percent)).alias("at", "gram"))
+    return _bounds_from(entries, percent, "gram", "commonness")
 
 
 def _as_bounds(*columns: str) -> list[Column]:
@@ -127,6 +147,57 @@ def _may_link(percent: int) -> Column:
     return F.expr(f"other_size <= reach AND size <= other_reach AND {near}")
 
 
+def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(rows, labels, "node").withColumn("label", F.coalesce("label", "node"))
+
+
+@dataclass(frozen=True)
+class _Contest:
+    """The prefix ``entries`` with the label of their group so far, and the ``cells`` that those have to meet.
+
+    A cell holds the sets of one label and size that can be the smaller of a pair under one n-gram. It is
+    first met as a whole, by its bounds, so that the members of a connected family are not visited one by one.
+    """
+
+    entries: DataFrame
+    cells: DataFrame
+    percent: int
+
+    @staticmethod
+    def _smaller(entries: DataFrame) -> DataFrame:
+        return entries.where("reach >= size").select("gram", *_as_bounds("node", "label"))
+
+    @classmethod
+    def of(cls, prefixes: DataFrame, labels: DataFrame | None, percent: int) -> "_Contest":
+        if labels is None:
+            entries = prefixes.withColumn("label", F.col("node"))
+        else:
+            entries = materialize(_with_labels(prefixes, labels))
+        bits = {f"{kind}_{name}": f"{fold}({kind}_{name})" for name in SIGNATURE for kind, fold in BIT_BOUNDS.items()}
+        bounds = named(other_reach="max(other_reach)", other_lone="min(other_lone)", **bits)
+        return cls(entries, materialize(cls._smaller(entries).groupBy(*CELL).agg(*bounds)), percent)
+
+    def _cells_per_gram(self) -> DataFrame:
+        return self.cells.groupBy("gram").agg(*named(n_cells="count(*)"))
+
+    def meetings_per_entry(self) -> float:
+        """How many rows the exact pass would join for each entry."""
+        per_gram = self.entries.groupBy("gram").count().join(self._cells_per_gram(), "gram", "left")
+        return per_gram.selectExpr("sum(double(count) * n_cells) / sum(count)").first()[0] or 0
+
+    def crowded_nodes(self) -> DataFrame:
+        crowded = materialize(self._cells_per_gram().where(F.col("n_cells") > MEETINGS_PER_ENTRY))
+        return lookup(self.entries, crowded, "gram", "left_semi").select("node").distinct()
+
+    def pairs_across(self) -> DataFrame:
+        """Candidates ``(a, b)`` that include every link between different labels; ``b`` is never the larger."""
+        is_ahead = F.expr("label != other_label AND (size > other_size OR size = other_size AND label > other_label)")
+        met = join_in_tiles(self.entries, self.cells, ["gram"]).where(is_ahead & _may_link(self.percent))
+        visits = materialize(met.select(*self.entries.columns, *CELL[1:]))
+        paired = join_in_tiles(visits, self._smaller(self.entries), CELL).where(_may_link(self.percent))
+        return paired.select(*named(a="node", b="other_node"))
+
+
 @dataclass(frozen=True)
 class _Index:
     """The stored tables of one join. ``members`` names the set of each input row."""
@@ -146,7 +217,7 @@ class _Index:
         segments = materialize(_segments(sets, settings.fragments))
         prefixes = materialize(_prefixes(sets, settings.percent))
         members = census.select(F.inline("members"))
-        return cls(members, sets.select("node", *SET_KEY), segments, prefixes, settings.percent)
+        return cls(members, sets, segments, prefixes, settings.percent)
 
     def pairs_with_typical_sets(self) -> DataFrame:
         """Candidates ``(a, b)`` in which ``b`` is the most typical set of its size class under some n-gram."""
@@ -157,26 +228,21 @@ class _Index:
         paired = met.where(_may_link(self.percent)).where("node != other_node")
         return paired.select(*named(a="node", b="other_node"))
 
-    def pairs_across(self, labels: DataFrame | None = None) -> DataFrame:
-        """Candidates ``(a, b)`` that include every link between different ``labels``; ``b`` is never the larger.
+    def pairs_of_neighbours(self, nodes: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+        """A few candidates ``(a, b)`` for each of the ``nodes``: those of another label that sort next to it.
 
-        The smaller sets under one n-gram are first met as cells of one label and size, by their bounds,
-        so that the members of a connected family are not visited one by one.
+        An order compares the lowest hashes of two prefixes in turn, so neighbours share many rare n-grams.
         """
-        if labels is None:
-            entries = self.prefixes.withColumn("label", F.col("node"))
-        else:
-            labelled = lookup(self.prefixes, labels, "node")
-            entries = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-        smaller = entries.where("reach >= size").select("gram", *_as_bounds("node", "label"))
-        cell = "gram", "other_label", "other_size"
-        bits = {f"{kind}_{name}": f"{fold}({kind}_{name})" for name in SIGNATURE for kind, fold in BIT_BOUNDS.items()}
-        cells = smaller.groupBy(*cell).agg(*named(other_reach="max(other_reach)", other_lone="min(other_lone)", **bits))
-        is_ahead = F.expr("label != other_label AND (size > other_size OR size = other_size AND label > other_label)")
-        met = lookup(entries, cells, "gram", "inner").where(is_ahead & _may_link(self.percent))
-        visits = materialize(met.select(*entries.columns, *cell[1:]))
-        paired = lookup_all(visits, [Side(smaller, cell)], "inner").where(_may_link(self.percent))
-        return paired.select(*named(a="node", b="other_node"))
+        labelled = _with_labels(self.sets.join(nodes, "node"), labels)
+        in_orders = labelled.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
+        hashes = F.sort_array(F.transform(_prefix(self.percent), lambda gram: F.hash(F.lit(seed), "order", gram)))
+        keyed = in_orders.select("*", *named(key=F.slice(hashes, 1, HASHES_PER_ORDER), n_shared="size(grams)", at="0"))
+        ordered = materialize(_bounds_from(keyed, self.percent, "label", "key")).orderBy("key", "node")
+        stretch = Window.partitionBy(F.expr(f"place DIV {SETS_PER_STRETCH}")).orderBy("place")
+        before = (F.lag(F.struct(*_as_bounds("node", "label")), n + 1).over(stretch) for n in range(PREDECESSORS))
+        placed = materialize(ordered.drop("key").withColumn("place", F.monotonically_increasing_id()))
+        met = placed.withColumn("before", F.array(*before)).select("*", F.inline("before"))
+        return met.where(_may_link(self.percent)).where("label != other_label").select(*named(a="node", b="other_node"))
 
     def links_among(self, candidates: DataFrame) -> DataFrame:
         """``(a, b, n_common, n_either)`` for the candidates whose overlaps, summed over the fragments, suffice."""
@@ -192,7 +258,8 @@ class _Index:
         """``members`` with the ``first`` row of its group, by id and then by hash of the text, and the group's size."""
         first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash"))
         per_set = self.members.where("size > 0").groupBy(*SET_KEY).agg(*named(first=first, n_members="count(*)"))
-        labelled = materialize(per_set.join(self.sets.join(labels, "node").drop("node"), list(SET_KEY), "left"))
+        label_of_set = self.sets.join(labels, "node").select(*SET_KEY, "label")
+        labelled = materialize(per_set.join(label_of_set, list(SET_KEY), "left"))
         linked = labelled.where("label IS NOT NULL")
         groups = linked.groupBy("label").agg(*named(first="min(first)", n_members="sum(n_members)"))
         merged = lookup(linked.select(*SET_KEY, "label"), groups, "label").unionByName(labelled.where("label IS NULL"))
@@ -202,12 +269,18 @@ class _Index:
 def _grouped_members(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     def build() -> DataFrame:
         index = _Index.of(documents, settings)
-        first_links = index.links_among(index.pairs_with_typical_sets())
-        labels = connected_labels(first_links)
-        other_links = index.links_among(index.pairs_across(labels))
-        if not other_links.isEmpty():
-            labels = connected_labels(other_links.select("a", "b").union(labels))
-        return index.grouped_members(labels)
+        labels, meetings = connected_labels(index.links_among(index.pairs_with_typical_sets())), math.inf
+
+        def extended(candidates: DataFrame) -> DataFrame:
+            links = index.links_among(candidates)
+            return labels if links.isEmpty() else connected_labels(links.select("a", "b").union(labels))
+
+        for seed in count():
+            contest = _Contest.of(index.prefixes, labels, settings.percent)
+            before, meetings = meetings, contest.meetings_per_entry()
+            if not MEETINGS_PER_ENTRY < meetings <= (1 - LEAST_SAVING) * before:
+                return index.grouped_members(extended(contest.pairs_across()))
+            labels = extended(index.pairs_of_neighbours(contest.crowded_nodes(), labels, seed))
 
     with releasing_shuffles(documents.sparkSession):
         return stored_result(documents.sparkSession, build)
@@ -234,20 +307,28 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     """One row, with all its columns, of each of the ``similarity_groups``: the one with the smallest id.
 
     Null ids come last, a hash of the text breaks ties, and rows equal in id and text stay only once.
+    The records are not shuffled while the list of those that go can be broadcast, except for such repeats.
     """
-    is_first = "size = 0 OR doc_id <=> first.doc_id AND text_hash = first.text_hash"
     identity = named(id="coalesce(bigint(doc_id), 0)", is_unnamed="doc_id IS NULL")
-    firsts = _grouped_members(documents, settings).where(is_first).select(*identity, "text_hash")
+    keys = "id", "is_unnamed", "text_hash"
+    stays = "max(size = 0 OR doc_id <=> first.doc_id AND text_hash = first.text_hash)"
+    rows = _grouped_members(documents, settings).groupBy(*identity, "text_hash").agg(*named(stays=stays, n="count(*)"))
+    exceptions = materialize(rows.where("NOT stays OR n > 1"))
     packed = documents.select(*identity, *named(text_hash="xxhash64(text)", record=F.struct("*")))
-    copy = F.row_number().over(Window.partitionBy(*firsts.columns).orderBy("id"))
-    once = packed.withColumn("copy", copy).where("copy = 1")
-    return once.join(firsts.distinct(), firsts.columns, "left_semi").select("record.*")
+    kept, repeated = lookup_all(packed, [Side(exceptions.select(*keys), keys)], "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        copies = lookup_all(packed, [Side(materialize(repeated), keys)], "left_semi")
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+        kept = kept.union(copies.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("record.*")
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """``(doc_id, other_id, n_common, n_either)`` for every link between different sets, each named by its smallest id.
 
-    The result is quadratic in the size of a family of near copies; ``similarity_groups`` is not.
+    The result is quadratic in the size of a family of near copies; ``similarity_groups`` is not. Sets are as
+    there: a text without words has no links, and a pair exactly at the threshold has one. Repeated rows are
+    one set, whose name is null, and comes second, only if all its ids are. No rows give no rows.
     """
 
     def build() -> DataFrame:
@@ -255,7 +336,8 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
         smallest = index.members.groupBy(*SET_KEY).agg(*named(doc_id="min(doc_id)"))
         names = measured(index.sets.join(smallest, list(SET_KEY)).select("node", "doc_id"))
         sides = [Side(names.toDF(end, f"id_{end}"), (end,)) for end in "ab"]
-        links = lookup_all(index.links_among(index.pairs_across()), sides)
+        candidates = _Contest.of(index.prefixes, None, settings.percent).pairs_across()
+        links = lookup_all(index.links_among(candidates), sides)
         ids = F.array_sort(F.array("id_a", "id_b"))
         return links.select(*named(doc_id=ids[0], other_id=ids[1]), "n_common", "n_either")
 

@@ -12,6 +12,7 @@ from ratewise.llm import jaccard, jobs, jobs_sql
 from ratewise.llm.components import connected_labels
 from ratewise.llm.jaccard import JoinSettings, drop_near_duplicates, similar_pairs, similarity_groups
 from ratewise.llm.kernels import shingles
+from ratewise.operators.joins import join_in_tiles
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -79,6 +80,13 @@ def test_pairs_have_exact_overlaps_and_include_ties_with_the_threshold(spark):
     assert_rows(similar_pairs(table(spark, documents)), expected)
 
 
+def test_pairs_of_odd_rows_are_named_by_their_smallest_ids(spark):
+    rows = [*ODD_DOCUMENTS, (5, "The same row twice. Or?"), (6, "No id at all. None.")]
+    documents = with_clashing_columns(table(spark, rows))
+    assert_rows(similar_pairs(documents, JoinSettings(1, 80)), [(-7, 5, 4, 5), (6, None, 4, 5)])
+    assert similar_pairs(documents.limit(0)).collect() == []
+
+
 def test_a_large_family_costs_a_few_comparisons_per_member_and_leaves_one_row(spark):
     chance, compared, links_among = random.Random(3), [], jaccard._Index.links_among
     original = prose(chance, 200)
@@ -97,6 +105,43 @@ def test_a_large_family_costs_a_few_comparisons_per_member_and_leaves_one_row(sp
     assert sorted((row[:2] for row in assert_passed_through(kept)), key=repr) == sorted(expected, key=repr)
 
 
+def from_one_template(n_documents):
+    """Eight slots of six values each: every text has a few partners, but none is typical of the rest."""
+    chance = random.Random(6)
+    template = prose(chance, 200).split()
+
+    def filled_in():
+        return " ".join(f"{word}{chance.randrange(6)}" if at % 25 == 9 else word for at, word in enumerate(template))
+
+    return [(number, filled_in()) for number in range(n_documents)]
+
+
+def test_the_work_on_a_template_family_grows_with_its_members_not_with_their_pairs(spark):
+    def work_and_groups(documents):
+        joined, compared, links_among = [], [], jaccard._Index.links_among
+
+        def counted_join(*sides):
+            joined.append((rows := join_in_tiles(*sides)).count())
+            return rows
+
+        def counted_links(index, candidates):
+            compared.append(candidates.distinct().count())
+            return links_among(index, candidates)
+
+        with (
+            mock.patch.object(jaccard, "join_in_tiles", counted_join),
+            mock.patch.object(jaccard._Index, "links_among", counted_links),
+        ):
+            groups = similarity_groups(table(spark, documents), JoinSettings(3, 90))
+        return sum(joined) / len(documents), sum(compared) / len(documents), groups
+
+    few, many = from_one_template(1_000), from_one_template(8_000)
+    assert_rows(work_and_groups(few)[2], groups_by_every_pair(few, JoinSettings(3, 90)))
+    joined, compared, groups = work_and_groups(many)
+    assert joined < 200 and compared < 20
+    assert_rows(groups.select("component_id", "n_members").distinct(), [(0, len(many))])
+
+
 def one_per_batch(texts):
     return (pa.record_batch({"doc_id": [0], "text_hash": [0], "text": [text]}) for text in texts)
 
