@@ -112,6 +112,22 @@ def split_ranges(weights: DataFrame, apart: Sequence[int], limit: float, seed: i
     return ranges
 
 
+def part_in_order(weights: DataFrame, part_size: int) -> tuple[Column, int]:
+    """Cut stored, distinct ``(position, size)`` at multiples of ``part_size``: a position's part, and their number.
+
+    The sizes are summed up in the order of the positions. A part is below twice ``part_size`` or has a single row.
+    """
+    ordered = materialize(weights.orderBy("position").withColumn("stretch", F.spark_partition_id()))
+    totals = dict(ordered.groupBy("stretch").sum("size").collect())
+    bases = accumulate((totals.get(stretch, 0) for stretch in range(max(totals, default=0))), initial=0)
+    so_far = F.sum("size").over(Window.partitionBy("stretch").orderBy("position"))
+    base = _constant(list(bases), "array<bigint>")[F.col("stretch")]
+    placed = ordered.withColumn("start", base + so_far - F.col("size"))
+    parts = placed.groupBy(F.expr(f"start DIV {part_size}"), F.col("size") > part_size).agg(F.min("position"))
+    lows = [tuple(low) for *_, low in sorted(parts.collect())]
+    return _range_number(lows), max(len(lows), 1)
+
+
 def _large_groups(ranges: Sequence[KeyRange], limit: float, shard_size: float) -> Iterator[list[KeyRange]]:
     """The ranges of each key over the limit: together if they fit a shard, and else those that cannot be divided."""
     for _, same_key in groupby(ranges, lambda part: part.low[0]):
@@ -212,5 +228,8 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/`` files in slot order."""
+    """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/`` files in slot order.
+
+    Every row is written as it is, nulls and repeats included. A shard without rows has no subfolder.
+    """
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

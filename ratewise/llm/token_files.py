@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ratewise.functions import named
 from ratewise.llm.columns import text_of
 from ratewise.llm.kernels import token_parts
 from ratewise.llm.kernels.encoding import Encoder
-from ratewise.runtime import literal_table
+from ratewise.llm.sharding import part_in_order
+from ratewise.runtime import literal_table, materialize
 from ratewise.sources.filesystem import qualified
 from ratewise.sources.tables import Table
 
@@ -66,13 +68,18 @@ def write_token_files(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if largest_id < 1 << 16 else "<u4"
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text") + INDEX_BYTES_PER_DOCUMENT)).first()[0] or 1
+    texts = documents.select(*named(doc_id="bigint(doc_id)", text=text_of()))
+    # The row number only lets a long run of identical rows span several parts; no result depends on it.
+    position = F.struct(*named(key="doc_id", tie="xxhash64(text)", copy=F.monotonically_increasing_id()))
+    size = F.octet_length("text").cast("bigint") + INDEX_BYTES_PER_DOCUMENT
+    keyed = texts.withColumns({"position": position, "size": size})
+    weights = materialize(keyed.select("position", "size"))
+    total = weights.agg(F.sum("size")).first()[0] or 1
     for_all_cores = min(spark.sparkContext.defaultParallelism, total // SMALLEST_PART_BYTES)
-    n_parts = min(max(math.ceil(total / part_bytes), for_all_cores), MAX_PARTS)
-    # Sorting by origin last lets a long run of identical rows span several parts.
-    keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange(n_parts, "doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
+    wanted = min(max(math.ceil(total / part_bytes), for_all_cores), MAX_PARTS)
+    part_of_row, n_parts = part_in_order(weights, math.ceil(total / wanted))
+    routed = keyed.withColumn("part", part_of_row).repartitionById(n_parts, "part")
+    ordered = routed.sortWithinPartitions("doc_id", "position.tie")
     new_encoder = partial(Encoder, definition, dtype, special_as_text)
     write = partial(token_parts.write_part, folder=qualified(spark, folder), new_encoder=new_encoder, end_id=end_id)
     written = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(write, PART_SCHEMA)

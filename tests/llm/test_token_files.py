@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from ratewise.llm import jobs
 from ratewise.llm.kernels import encoding, token_parts
-from ratewise.llm.token_files import read_token_files, write_token_files
+from ratewise.llm.token_files import INDEX_BYTES_PER_DOCUMENT, read_token_files, write_token_files
 from tests.llm.corpora import ODD_DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -76,6 +76,19 @@ def test_odd_rows_come_back_in_order_over_many_parts(spark, tokenizer_dir, tmp_p
     assert offsets[-1] == len(tokens) and set(tokens[offsets[1:] - 1]) == {end_id}
 
 
+def test_parts_are_even_in_bytes_although_long_and_identical_documents_lie_together(spark, tokenizer_file, tmp_path):
+    tiny, long = "Yes.", prose(random.Random(2), 2_000)
+    documents = [(n, tiny if n < 40_000 else long) for n in range(40_400)] + [(7, long)] * 200
+    manifest = write_token_files(table(spark, documents), str(tmp_path), tokenizer_file, part_bytes=700_000).collect()
+    n_tiny, n_long = (len(ids_of(Tokenizer.from_file(tokenizer_file), text)) for text in (tiny, long))
+    stored = read_token_files(spark, str(tmp_path)).drop("ids").sort("start").toPandas()
+    assert stored.doc_id.tolist() == sorted(doc_id for doc_id, _ in documents)
+    assert (stored.start == stored.n_tokens.cumsum() - stored.n_tokens).all()
+    text_bytes = stored.n_tokens.map({n_tiny: len(tiny), n_long: len(long.encode())}) + INDEX_BYTES_PER_DOCUMENT
+    sizes = text_bytes.groupby(np.searchsorted(sorted(part.base for part in manifest), stored.start, "right")).sum()
+    assert sizes.tolist() == pytest.approx([sizes.mean()] * len(manifest), rel=0.03) and sizes.max() < 720_000
+
+
 @pytest.mark.parametrize("special_as_text, n_ends", [(False, 2), (True, 1)])
 def test_a_quoted_end_mark_can_be_kept_from_ending_a_document(spark, tokenizer_file, tmp_path, special_as_text, n_ends):
     tokenizer, text = Tokenizer.from_file(tokenizer_file), "Texts end in <|endoftext|>, they say."
