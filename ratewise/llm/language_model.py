@@ -66,7 +66,8 @@ class WordCounts:
 
         ``base_score`` is the log10 probability under add-one smoothing of whole words, a yardstick for
         subword scores. Frequent words, the hot keys, are looked up in a broadcast; all others by a join.
-        Rows need no id and may repeat. A null or empty text is one token, its end.
+        Rows need no id and may repeat. A null or empty text is one token, its end, and a long one is scored
+        whole. No rows give no rows. Columns that are not kept are not read, whatever they are called.
         """
         is_frequent = (F.col("n") >= self.frequent_from) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
         frequent = documents.sparkSession.sparkContext.broadcast(self.table.where(is_frequent).toArrow())

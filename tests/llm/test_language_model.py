@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import zlib
 from collections import Counter
 from unittest import mock
 
@@ -108,6 +109,7 @@ def test_the_job_predicts_held_out_documents_better_than_the_vocabulary_alone(sp
     documents = pd.read_parquet(f"{data_dir}/documents.parquet")
     scored = jobs.score_likelihood(spark, data_dir).toPandas().merge(documents).sort_values("doc_id")
     rows = list(zip(scored.doc_id, scored.text))
+    assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in scored.doc_id]
     expected = list(word_scores([row for row, held_out in zip(rows, scored.held_out) if not held_out], rows))
     assert scored[["doc_id", "n_tokens", "n_known", "base_score"]].to_numpy() == pytest.approx(np.array(expected))
     assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}

@@ -2,9 +2,13 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
+import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ratewise.llm import jobs
@@ -54,6 +58,13 @@ def test_odd_rows_each_get_a_slot_and_a_very_long_one_a_shard_of_its_own(spark):
     assert max(shard_sizes(rows)) == max(len((text or "").encode()) + 1 for _, text in ODD_DOCUMENTS)
 
 
+def test_odd_rows_and_no_rows_are_written_as_they_are(spark, tmp_path):
+    assigned = assign_shards(table(spark, ODD_DOCUMENTS), 3)
+    for name, rows in (("odd", assigned), ("none", assigned.limit(0))):
+        write_shards(rows, str(tmp_path / name))
+        assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path / name)).select(rows.columns), rows.collect())
+
+
 def test_light_rows_right_behind_a_huge_one_are_parted_from_it(spark):
     size = F.when(F.col("id") == 0, 10**12).otherwise(1)
     assigned = assign_shards(spark.range(4), 2, key=F.col("id"), tie=F.lit(0), size=size)
@@ -73,3 +84,27 @@ def test_the_job_balances_bytes_without_python(spark, data_dir):
     sizes = shard_sizes(rows, lambda row: row.size)
     assert sizes == pytest.approx([sum(sizes) / 16] * 16, rel=0.01)
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
+
+
+def test_the_job_equals_sorting_all_documents_and_cutting_at_equal_bytes(spark, data_dir):
+    def key(text):
+        return (xxhash.xxh64_intdigest(text, seed=42) + 2**63) % 2**64
+
+    given = pd.read_parquet(f"{data_dir}/documents.parquet")
+    texts = zip(given.doc_id, map(str.encode, given.text))
+    documents = sorted((key(text), doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts)
+    shard_size, group_sizes = sum(size for _, _, size, _ in documents) / 16, Counter()
+    for group, _, size, _ in documents:
+        group_sizes[group] += size
+    rows = jobs.shard_documents(spark, data_dir).sort("shard", "slot").collect()
+    assert sorted(row[:3] for row in rows) == sorted(document[1:] for document in documents)
+
+    # Groups over the tolerance go to the emptiest shard, largest first, and the rest fill the shards up in order.
+    loads, shard_of = [0] * 16, {row.doc_id: row.shard for row in rows}
+    for _, size in group_sizes.most_common():
+        loads[loads.index(min(loads))] += size * (size > shard_size / 100)
+    small = [(doc_id, size) for group, doc_id, size, _ in documents if group_sizes[group] <= shard_size / 100]
+    assert [row.doc_id for row in rows if row.doc_id in dict(small)] == list(dict(small))
+    cuts = list(accumulate((shard_size - load for load in loads), initial=0))
+    for (doc_id, _), end in zip(small, accumulate(size for _, size in small)):
+        assert cuts[shard_of[doc_id]] - shard_size / 100 <= end <= cuts[shard_of[doc_id] + 1] + shard_size / 100
