@@ -83,7 +83,7 @@ def _end_states(blocks: DataFrame, span: int, fan_in: int) -> DataFrame:
         moves = F.arrow_udf(edit_lattice.moves_through_blocks, MOVES_TYPE)("members.moves")
         runs = runs.join(_end_states(runs.withColumn("moves", moves), span * fan_in, fan_in), "block")
     chosen = F.arrow_udf(edit_lattice.chosen_moves, MOVES_TYPE)("members.moves", "source", "target")
-    per_block = runs.select(F.col("members.block"), chosen.alias("move")).select(F.inline(F.arrays_zip("block", "move")))
+    per_block = runs.select("members.block", chosen.alias("move")).select(F.inline(F.arrays_zip("block", "move")))
     return materialize(per_block.select("block", "move.source", "move.target"))
 
 

@@ -162,5 +162,5 @@ def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every long word of the documents its far more common spelling, if there is one a single edit away."""
-    rules = spelling.VariantRules()
-    return spelling.group_variants(spelling.letter_runs(read_table(spark, data_dir, "documents"), rules.min_length), rules)
+    documents, rules = read_table(spark, data_dir, "documents"), spelling.VariantRules()
+    return spelling.group_variants(spelling.letter_runs(documents, rules.min_length), rules)

@@ -79,7 +79,8 @@ def segment_counts(fingerprint: str, segment_bits: int) -> Column:
 def _in_finer_grids(entries: DataFrame) -> DataFrame:
     """Each of ``(cell, fingerprint, point)`` in its cell of each of the grids ``(masks, by_bits)``."""
     placed = entries.select("*", F.explode("masks").alias("mask"))
-    return placed.selectExpr("xxhash64(cell, mask, if(by_bits, fingerprint, point) & mask) AS cell", "fingerprint", "point")
+    cell = F.expr("xxhash64(cell, mask, if(by_bits, fingerprint, point) & mask)")
+    return placed.select(cell.alias("cell"), "fingerprint", "point")
 
 
 def _grid_entries(points: DataFrame, settings: SimHashSettings) -> DataFrame:

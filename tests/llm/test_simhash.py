@@ -63,7 +63,8 @@ def test_fingerprints_equal_plain_hashing_whatever_the_lots(texts, n):
 @pytest.mark.parametrize("segment_bits", [1, 2, 4, 8, 16])
 def test_points_differ_by_the_manhattan_distance_of_their_counts(spark, segment_bits):
     def counts(value):
-        return np.array([f"{value % 2**64:064b}".count("1", at, at + segment_bits) for at in range(0, 64, segment_bits)])
+        bits = f"{value % 2**64:064b}"
+        return np.array([bits.count("1", at, at + segment_bits) for at in range(0, 64, segment_bits)])
 
     chance = random.Random(1)
     pairs = [(signed(chance.getrandbits(64)), signed(chance.getrandbits(64))) for _ in range(50)] + [(0, -1)]

@@ -25,7 +25,8 @@ def are_near(one, other):
 
 
 def plain_variants(uses, rules=VariantRules()):
-    counts = {word: n for word, n in Counter(uses).items() if len(word or "") >= rules.min_length and n >= rules.min_count}
+    long_enough = Counter(word for word in uses if len(word or "") >= rules.min_length)
+    counts = {word: n for word, n in long_enough.items() if n >= rules.min_count}
     alike, near = defaultdict(set), defaultdict(set)
     for word in counts:
         for at in range(len(word) + 1):
