@@ -5,12 +5,13 @@ the folder with the tables ``documents``, ``labels`` and ``benchmark``. All stag
 the columns of ``docs`` unchanged, whatever they are called, and no rows give no rows.
 """
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.llm import decontamination, jaccard, jobs, sharding
-from ratewise.runtime import releasing_shuffles, union_all
+from ratewise.runtime import releasing_shuffles, session_settings, union_all
 from ratewise.sources.folders import list_files
 from ratewise.sources.output import Output
 
@@ -18,10 +19,9 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches, unless the session has its own limit; each is held several times over."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, hand texts to Python in small batches, unless the session has a limit of its own."""
+    return session_settings(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, None) or BATCH_SIZE})
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,6 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, null ids make no difference, and repeated rows stay or go together.
     """
-    _limit_batches(spark)
     return jobs.standard_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -38,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null ids come last. Texts without words are groups of their own, and a repeated row stays once.
     """
-    _limit_batches(spark)
-    return jaccard.drop_near_duplicates(docs, jaccard.JoinSettings(n=5, percent=80))
+    with _small_batches(spark):
+        return jaccard.drop_near_duplicates(docs, jaccard.JoinSettings(n=5, percent=80))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +46,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, null ids make no difference, and repeated rows stay or go together.
     """
-    _limit_batches(spark)
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document whole, from zero to three times, so that every source comes near its target.
 
     Null is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    A long text is counted whole and never cut, and a seeded hash decides between documents that tie.
     """
     return jobs.standard_mix(docs).rows()
 
@@ -63,6 +62,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add or replace ``shard`` and ``slot``, for shards of near-equal bytes.
 
     Every row gets a slot of its own, also a repeated one and one with a null id or a null text.
+    A long text is never cut, even if it overfills its shard. Equal texts lie side by side, by id.
     """
     return sharding.assign_shards(docs, jobs.SHARDS)
 
@@ -86,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     if output_dir:
         output.claim("inputs", union_all(list_files(spark, jobs.table_path(sf_dir, name)) for name in INPUT_TABLES))
     docs = jobs.read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), _small_batches(spark):
         for name, stage in STAGES:
             docs = output.stage_table(name, partial(stage, spark, docs, sf_dir))
     return docs
