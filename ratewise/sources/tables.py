@@ -110,6 +110,43 @@ class AppendTable:
         return read_folders(self.spark, folders, self.schema)
 
 
+class SumTable:
+    """Running sums per key. A batch appends only its differences and reads nothing; a replay does nothing.
+
+    Every ``compact_every`` batches the differences are added to the base if they have reached an eighth
+    of its size, so that rewriting, too, stays in proportion to the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+        self.spark = spark
+        self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+        self.base = Versions(spark, f"{path}/sums")
+        self.differences = AppendTable(spark, f"{path}/differences", schema)
+
+    def add(self, differences: DataFrame, batch: int) -> None:
+        self.differences.append(self._summed(differences), batch)
+        if (batch + 1) % self.compact_every == 0 and batch not in self.base.committed():
+            base, pending = self._parts(through=batch)
+            if 8 * estimated_bytes(pending) >= estimated_bytes(base):
+                with self.base.new(batch) as folder:
+                    self._summed(base.union(pending)).write.parquet(folder)
+
+    def read(self) -> DataFrame:
+        base, pending = self._parts()
+        return self._summed(base.union(pending))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*self.keys).columns))
+
+    def _parts(self, through: int = AFTER_ALL_BATCHES) -> tuple[DataFrame, DataFrame]:
+        """The newest base up to a batch, and the differences from there on."""
+        bases = {batch: folder for batch, folder in self.base.committed().items() if batch <= through}
+        base = read_folders(self.spark, list(bases.values())[-1:], self.schema)
+        return base, self.differences.read(max(bases, default=BEFORE_ALL_BATCHES), through)
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts in batches of rising number.
 

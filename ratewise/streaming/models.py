@@ -16,7 +16,7 @@ from ratewise.runtime import materialize, scratch_scope
 from ratewise.sources.catalog import SCHEMAS, Catalog
 from ratewise.sources.output import Output
 from ratewise.sources.periods import periods_of
-from ratewise.sources.tables import AppendTable, KeyedTable
+from ratewise.sources.tables import AppendTable, KeyedTable, SumTable
 from ratewise.streaming.changes import replacements
 from ratewise.streaming.runner import catch_up, usable_events
 
@@ -24,26 +24,24 @@ ITEM_SUM_SCHEMA = "item_id bigint, n bigint, total double"
 USER_EFFECT_SCHEMA = "user_id bigint, n_stored bigint, n_new bigint, b_u double"
 
 
-def _adjusted_item_sums(sums: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sums of the items in ``changes``, with each changed pair's previous rating swapped for its new one."""
-    differences = changes.selectExpr(
+def _item_differences(changes: DataFrame) -> DataFrame:
+    """What swapping each changed pair's old rating for its new one does to the sums of its item."""
+    return changes.selectExpr(
         "item_id",
         "bigint(new.rating IS NOT NULL) - bigint(old.rating IS NOT NULL) AS n",
         "coalesce(new.rating, 0) - coalesce(old.rating, 0) AS total",
     )
-    touched = sums.join(changes.select("item_id").distinct(), "item_id", "left_semi")
-    return touched.unionByName(differences).groupBy("item_id").agg(*named(n="sum(n)", total="sum(total)"))
 
 
-def _item_sums(output: Output) -> KeyedTable:
-    return KeyedTable(output.spark, output.path("live_item_effects"), ITEM_SUM_SCHEMA, ["item_id"])
+def _item_sums(output: Output) -> SumTable:
+    return SumTable(output.spark, output.path("live_item_sums"), ITEM_SUM_SCHEMA, ["item_id"])
 
 
 def live_item_effects(output: Output) -> DataFrame:
     """``(item_id, n, b_i)`` as of the last batch of ``stream_item_effects``, also while that runs.
 
-    Every event moves the mean, and with it all effects. They are therefore stored as sums, of which a
-    batch rewrites only its own items, and the mean is applied here.
+    Every event moves the mean, and with it all effects. They are therefore stored as sums, to which a
+    batch adds only its own differences, and the mean is applied here.
     """
     sums = materialize(_item_sums(output).read().where("n > 0"))
     mu = sums.selectExpr("sum(total) / sum(n)").scalar()
@@ -62,9 +60,9 @@ def stream_item_effects(spark: SparkSession, data_dir: str, output_dir: str | No
     events = Catalog(spark, data_dir).stream("rating_feed").where(is_usable() | is_withdrawal())
 
     def store(changes: DataFrame, number: int) -> None:
-        sums.upsert(_adjusted_item_sums(sums.read(near=changes), changes), number)
+        sums.add(_item_differences(changes), number)
 
-    catch_up(replacements(events, PAIR, F.struct(*merging.PRECEDENCE)), store, output, "live_item_effects")
+    catch_up(replacements(events, PAIR, F.struct(*merging.PRECEDENCE)), store, output, "live_item_sums")
     return live_item_effects(output)
 
 

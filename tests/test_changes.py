@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
+from ratewise.sources.tables import SumTable
 from ratewise.streaming import changes, models, results_sql
 from ratewise.streaming.runner import catch_up
 from tests.datasets import NEW_YEAR, write_catalog, write_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_every_batch_reports_exactly_what_it_replaces(spark, tmp_path, monkeypatch):
@@ -43,3 +44,12 @@ def test_a_small_batch_touches_only_its_own_standing_ratings(spark, tmp_path):
     assert (state.numRowsTotal, state.numRowsUpdated) == (20_000, 100)
     assert state.customMetrics["rocksdbGetCount"] <= 300
     assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+
+
+def test_sums_survive_replays_and_are_rewritten_only_once_the_differences_matter(spark, tmp_path):
+    sums = SumTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], compact_every=2)
+    sizes = [20_000, 1, 2, 3, 4, 20_000]
+    for batch in [0, 1, 1, 2, 3, 4, 5, 3]:
+        sums.add(spark.range(sizes[batch], numPartitions=1).selectExpr("xxhash64(id) AS key", "1L AS n"), batch)
+    assert list(sums.base.committed()) == [1, 5]
+    assert_rows(sums.read().groupBy("n").count(), [(6, 1), (5, 1), (4, 1), (3, 1), (2, 19_996)])
