@@ -19,7 +19,8 @@ def _listed_lines(listed: DataFrame) -> DataFrame:
     is_compressed = F.concat(F.lit("."), F.substring_index("source", ".", -1)).isin(*files.CODECS)
     step = F.when(is_compressed, 1 << 62).otherwise(SPLIT_BYTES)
     splits = listed.select("source", F.explode(F.sequence(F.lit(0), F.col("length") - 1, step)).alias("start"))
-    dealt = splits.withColumn("stop", F.col("start") + step).repartition(shuffle_partitions(listed.sparkSession))
+    tasks = min(splits.count(), shuffle_partitions(listed.sparkSession))
+    dealt = splits.withColumn("stop", F.col("start") + step).repartition(tasks)
     lines = dealt.mapInArrow(files.split_lines, "source string, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
