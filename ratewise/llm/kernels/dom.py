@@ -86,14 +86,17 @@ def line_of(pieces: Iterable[Piece]) -> str:
 
 
 class Forest:
-    """The trees of several pages. Page ``p`` has the root ``roots[p]``, which is its own parent."""
+    """The trees of several pages. Page ``p`` has the root ``roots[p]``, which is its own parent.
+
+    A node's text begins at the ``piece`` with that number, counted over all pages.
+    """
 
     def __init__(self, pages: Iterable[str]):
         self._nodes: list[list[int]] = []
-        self._naming_of, self.namings, self.n_blocks = cache(naming_of), [], 0
+        self._naming_of, self.namings, self._n_blocks, self._n_pieces = cache(naming_of), [], 0, 0
         self.pieces = [list(self._parse(html)) for html in pages]
         columns = np.array(self._nodes, np.int64).reshape(-1, 8).T
-        self.parent, self.kind, self.depth, self.end, self.n_tags, self.n_inputs, self.block, self.in_code = columns
+        self.parent, self.kind, self.depth, self.end, self.n_tags, self.n_inputs, self.piece, self.in_code = columns
         self.cues = np.array([naming.cues for naming in self.namings], np.int64).reshape(-1, len(SOURCES)).T
         self.is_hidden = np.array([naming.is_hidden for naming in self.namings], bool)
         self.node = np.arange(len(self.parent))
@@ -101,11 +104,11 @@ class Forest:
         self.root = self.roots[owners(np.append(self.roots, len(self.node)))]
 
     def _parse(self, html: str) -> Iterator[Piece]:
-        """Add a page's nodes as ``[parent, kind, depth, end, n_tags, n_inputs, block, in_code]``; yield its text."""
-        nodes, block, is_open, n_opaque = self._nodes, self.n_blocks, Counter(), 0
+        """Add a page's nodes as ``[parent, kind, depth, end, n_tags, n_inputs, piece, in_code]``; yield its text."""
+        nodes, block, is_open, n_opaque = self._nodes, self._n_blocks, Counter(), 0
         # Per open element: its tag, and the number and tag of the node that it is or lies in.
         stack = [("", len(nodes), "")]
-        nodes.append([len(nodes), 0, 0, 0, 1, 0, block, 0])
+        nodes.append([len(nodes), 0, 0, 0, 1, 0, self._n_pieces, 0])
         self.namings.append(UNNAMED)
 
         def close(tag: str) -> bool:
@@ -130,6 +133,7 @@ class Forest:
                     is_open[tag] += 1
                     n_opaque += tag in OPAQUE_TAGS
             elif text or stray:
+                self._n_pieces += 1
                 yield Piece(stack[-1][1], block, is_open["a"] > 0, unescape(text or stray))
             elif tag in VOID_TAGS:
                 block += tag in ("br", "hr")
@@ -146,13 +150,13 @@ class Forest:
                 if kind != INLINE or naming != UNNAMED:
                     stack.append((tag, len(nodes), tag if kind < CONTROL else parent_tag))
                     is_input, in_code = tag in ("button", "select"), is_open["code"] + is_open["pre"] > 0
-                    nodes.append([parent, kind, nodes[parent][2] + 1, 0, 1, is_input, block, in_code])
+                    nodes.append([parent, kind, nodes[parent][2] + 1, 0, 1, is_input, self._n_pieces, in_code])
                     self.namings.append(naming)
                 else:
                     stack.append((tag, parent, parent_tag))
                     nodes[parent][4] += 1
         close("")
-        self.n_blocks = block + 1
+        self._n_blocks = block + 1
 
     def in_subtree(self, values: np.ndarray) -> np.ndarray:
         """Per node the sum of integer ``values`` over itself and its descendants."""

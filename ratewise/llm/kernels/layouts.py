@@ -23,17 +23,23 @@ SEMANTIC_TAGS = {
 WRAPPER_NAMES = "container page wrap row main site-content has-sidebar content-sidebar-wrap"
 
 # Words beside a cue that leave its meaning alone, that make it a matter of style, and that only refer to it.
-QUALIFIERS = "site main post page article entry inline user top bottom js"
-SUFFIXES = "area bar block box container content inner list section slot text wrapper"
+QUALIFIERS = "all article bottom entry inline js latest main most page post reader site top user your"
+SUFFIXES = (
+    "area articles bar block box buttons container content inner links list news posts section slot stories text "
+    "this thread wrapper"
+)
 STYLE_WORDS = "align bg border btn color float font icon margin overflow pad padding pull rounded sticky theme"
 REFERRING_WORDS = "after before category has no tag topic with without"
 
 # Cues that are also everyday words, so that one alone may be the subject of a section or mark a phrase.
 TOPICS = (
-    "advertising alert consent cookies copyright dialog discussion feedback form legal logo menu navigation "
+    "advertising alert consent cookies copyright dialog discussion feedback form legal login logo menu navigation "
     "notification popular promotion recommended related reply responses search sharing social tags"
 )
-INLINE_FURNITURE = "ad ads adsbygoogle advert advertisement hidden popup promo share sponsored subscribe"
+
+# Cues whose furniture is mostly links and fields, so that in an unknown compound they may well name prose.
+MILD_CUES = "discussion feedback form legal logo menu navigation popular search share sharing social tags"
+INLINE_FURNITURE = "ad ads adsbygoogle advert advertisement banner hidden popup promo share sponsored subscribe"
 ALL_CUES = " ".join(CUE_OF_TOKEN)
 
 
@@ -65,6 +71,7 @@ class Namer:
             lambda: f"{self.usual_or_new(STYLE_WORDS)}-{self.one_of(CUE_TOKENS['placement'])}": 3,
             lambda: f"{self.one_of(CUE_TOKENS['placement'])}-{self.new_word()}": 1,
             lambda: f"{self.one_of(STYLE_WORDS)}-{self.one_of(TOPICS + ' header footer hidden hidden')}": 1,
+            lambda: "-".join(self.dice.sample((self.one_of(MILD_CUES), self.new_word()), 2)): 1,
             lambda: f"{self.one_of(REFERRING_WORDS)}-{self.one_of(ALL_CUES)}": 1,
         }
         return self.pick(makers)
@@ -80,21 +87,28 @@ class Namer:
             return f' id="{self.new_word()}-{self.usual_or_new(CUE_TOKENS["placement"])}"'
         return f' class="{self.style_class()} {self.style_class() * self.chance(0.3)}"'
 
+    def compound(self, word: str, usual: bool) -> str:
+        """A cue with a word that does not change its meaning: a ``usual`` one, another cue, or else any."""
+        companion = self.one_of if usual or word in MILD_CUES.split() else self.usual_or_new
+        second_cue = self.one_of(f"{CUE_TOKENS['notice']} {CUE_TOKENS['action']} banner widget")
+        options = f"{companion(QUALIFIERS)}-{word}", f"{word}-{companion(SUFFIXES)}", f"{word}-{second_cue}"
+        return f"{companion(QUALIFIERS)}-" * self.chance(0.15) + self.dice.choices(options, (2, 3, 1))[0]
+
     def telling_name(self, words: str, by_id: bool = True) -> str:
         """Attributes that name an element by one of the ``words``."""
         name, other = self.one_of(words), self.new_word() * self.chance(0.3)
-        if self.chance(0.45):
-            before, after = self.usual_or_new(QUALIFIERS), self.usual_or_new(SUFFIXES)
-            name = self.dice.choice((f"{before}-{name}", f"{name}-{after}"))
-        if by_id and self.chance(0.25):
+        if self.chance(0.5):
+            is_content = words == CUE_TOKENS["content"]
+            name = f"{name}-{self.usual_or_new(f'{words} {SUFFIXES}')}" if is_content else self.compound(name, False)
+        if by_id and name not in TOPICS.split() and self.chance(0.3):
             return f' {self.one_of("id id id role")}="{name}" class="{other}"'
         spacing = f"{self.one_of(STYLE_WORDS)}-{self.one_of('top bottom')}" * self.chance(0.05)
         return f' class="{name} {other} {spacing}"' + f' id="{self.new_word()}"' * self.chance(0.1)
 
     def subject(self) -> list[str]:
         """The words of a heading. Any cue may be among several, but only an everyday word stands alone."""
-        if self.chance(0.3):
-            return [self.usual_or_new(f"{TOPICS} {CUE_TOKENS['placement']}")]
+        if self.chance(0.45):
+            return [self.one_of(TOPICS) if self.chance(0.8) else self.usual_or_new(CUE_TOKENS["placement"])]
         words = [self.usual_or_new(self.dice.choice((TOPICS, ALL_CUES))), *(self.new_word() for _ in range(3))]
         return self.dice.sample(words[: (n := self.dice.choice((2, 2, 3, 4)))], n)
 
@@ -115,19 +129,23 @@ class Furniture(Namer):
     def some_of(self, probability: float, *makers) -> str:
         return "".join(make() for make in self.dice.sample(makers, len(makers)) if self.chance(probability))
 
+    def enclosed(self, tag: str, inner: str) -> str:
+        return f"<{tag}{self.decoration()}>{inner}</{tag}>"
+
     def box(self, part: str, inner: str, marked: bool = False) -> str:
         plain = "section" if self.chance(self.semantic / 5) else "div"
         is_semantic = self.chance(self.semantic * (1 if part == "content" else 0.8))
         tag = SEMANTIC_TAGS.get(part, plain) if is_semantic else plain
         if not (self.chance(self.telling) or marked and tag in ("div", "section")):
-            return f"<{tag}{self.decoration()}>{inner}</{tag}>"
+            return self.enclosed(tag, inner)
         by_place = part != "content" and not marked and self.chance(0.15)
         return f"<{tag}{self.telling_name(CUE_TOKENS['placement' if by_place else part])}>{inner}</{tag}>"
 
     def wrapped(self, inner: str, probability: float) -> str:
         while self.chance(probability):
             name = f' class="{self.one_of(WRAPPER_NAMES)}"' if self.chance(self.telling / 2) else self.decoration()
-            inner = f"<div{name}>{inner}</div>"
+            tag = "div" if self.chance(0.9) else "page-view"
+            inner = f"<hr><{tag}{name}>{inner}</{tag}><hr>"
         return inner
 
     def link(self, most_words: int = 3) -> str:
@@ -146,14 +164,15 @@ class Furniture(Namer):
 
     def titled_box(self, part: str, inner: str, marked: bool) -> str:
         """Furniture, too, may have an id that spells its heading."""
-        if self.chance(0.8):
+        if self.chance(0.7):
             return self.box(part, self.caption() + inner, marked)
-        word = self.dice.choice([word for word in CUE_TOKENS[part].split() if not marked or word not in TOPICS.split()])
-        tag = self.one_of("div section")
-        return f'<{tag} id="{word}"><h2>{word} {self.dice.randrange(99)}</h2>{inner}</{tag}>'
+        name, tag, attribute = self.one_of(CUE_TOKENS[part]), self.one_of("div section"), self.one_of("id id class")
+        if self.chance(0.5) or marked and attribute == "id" and name in TOPICS.split():
+            name = self.compound(name, usual=True)
+        return f'<{tag} {attribute}="{name}"><h2>{name} {self.dice.randrange(99)}</h2>{inner}</{tag}>'
 
     def menu(self) -> str:
-        return self.box("navigation", self.links()) if self.chance(0.85) else f"<div>{self.links()}</div>"
+        return self.box("navigation", self.links()) if self.chance(0.7) else self.enclosed("div", self.links())
 
     def masthead(self) -> str:
         logo = self.dice.choice(("<div>{}</div>", "<h2>{}</h2>", "{}", "<h1>{}</h1>"))
@@ -164,11 +183,16 @@ class Furniture(Namer):
     def notice(self, marked: bool = False) -> str:
         if self.chance(0.1):
             return f"<p{self.telling_name(CUE_TOKENS['notice'])}>{self.filler(40)}</p>"
-        return self.box("notice", self.blurb() + self.some_of(0.4, self.link, lambda: "<button>ok</button>"), marked)
+        inner = self.blurb() + self.some_of(0.4, self.link, lambda: "<button>ok</button>")
+        return self.dice.choice((self.box, self.titled_box))("notice", inner, marked)
 
     def advert(self, marked: bool = False) -> str:
+        if self.chance(0.15):
+            slot = "-".join(self.dice.sample((self.one_of("ad ads advert"), self.new_word(), self.new_word()), 3))
+            tag, name = self.one_of("div section"), self.dice.choice((f' id="{slot}"', self.telling_name("banner")))
+            return f"<{tag}{name}>{self.caption()}{self.blurb(40)}</{tag}>"
         if self.chance(0.2):
-            tag = self.one_of("p p p figure h4 ins a")
+            tag = self.one_of("div div p p figure h4 ins a")
             return f"<hr><{tag}{self.telling_name(INLINE_FURNITURE, by_id=False)}>{self.filler(40)}</{tag}><hr>"
         offers = self.blurb(40), self.caption() + self.blurb(20) + self.link(), self.link(12)
         return self.box("advert", self.dice.choice(offers), marked)
@@ -178,7 +202,9 @@ class Furniture(Namer):
         return f"<form>{fields}<input><button>{self.filler(2)}</button></form>"
 
     def invitation(self, marked: bool = False) -> str:
-        return self.box("action", self.dice.choice((self.links(), self.caption() + self.blurb(20))), marked)
+        if self.chance(0.2):
+            return f'<div class="{self.one_of(MILD_CUES)}-{self.new_word()}">{self.links()}</div>'
+        return self.titled_box("action", self.dice.choice((self.links(), self.blurb(20))), marked)
 
     def sidebar(self, marked: bool = False) -> str:
         widget = self.dice.choice(("{}", "<div>{}</div>"))
@@ -196,8 +222,9 @@ class Furniture(Namer):
             return f"<{tag}{name}>{author}{words}</{tag}>" if has_author else words
 
         thread = comment() * has_author + self.several(comment, 12) + self.some_of(0.3, self.form)
-        if has_author and self.chance(0.1):
-            return f'<section id="{(word := self.one_of(CUE_TOKENS["comments"]))}"><h2>{word} 2</h2>{thread}</section>'
+        if has_author and self.chance(0.3):
+            topic = self.one_of("discussion feedback responses")
+            return f'<section id="{topic}"><h2>{topic} 2</h2>{thread}</section>'
         return self.titled_box("comments", thread, marked or not has_author)
 
     def footer(self, marked: bool = False) -> str:
@@ -209,7 +236,8 @@ class Furniture(Namer):
 
     def interjection(self) -> str:
         """Something within a line that is no part of it."""
-        attributes = self.dice.choice((self.telling_name(INLINE_FURNITURE, by_id=False), " hidden"))
+        name = self.one_of(INLINE_FURNITURE)
+        attributes = self.dice.choice((f' class="{name}"', f' class="{self.compound(name, usual=True)}"', " hidden"))
         return f"<span{attributes}>{self.filler(8)}</span>" if self.chance(0.8) else "<button>copy</button>"
 
 
@@ -224,19 +252,23 @@ class Layout(Furniture):
     def phrase(self, words: str) -> str:
         """Some words of a line in an inline element, whose name may be any everyday word."""
         tag = self.one_of("span span a em")
-        name = self.telling_name(f"{TOPICS} {CUE_TOKENS['placement']} comment header notice sponsor")
-        return f"<{tag}{name if self.chance(0.4) else self.decoration()}>{words}</{tag}>"
+        everyday = self.one_of(f"{TOPICS} {CUE_TOKENS['placement']} comment header notice sponsor")
+        name = self.dice.choice((everyday, f"{everyday}-text", f"{self.one_of(ALL_CUES)}-{self.new_word()}"))
+        attributes = f' {self.one_of("class class id")}="{name}"' if self.chance(0.4) else self.decoration()
+        return f"<{tag}{attributes}>{words}</{tag}>"
 
     def line(self, tag: str, most_words: int, attributes: str | None = None) -> str:
         """One block of the main text. It may hold marked phrases, or be a link."""
         parts = [self.filler(most_words)]
-        shown = [f"<a>{parts[0]}</a>" if self.chance(0.03) and len(parts[0]) < 80 else parts[0]]
+        is_link = tag != "div" and len(parts[0]) < 80 and self.chance(0.04)
+        shown = [f"<a>{parts[0]}</a>" if is_link else parts[0]]
         while self.chance(0.25 if most_words > 30 else 0.05):
             at = self.dice.randint(0, len(parts))
             parts.insert(at, self.filler(8))
             shown.insert(at, self.phrase(parts[at]))
         self.lines.append(" ".join(parts))
-        inner = (self.phrase if self.chance(0.02) else str)(" ".join(shown)) + self.some_of(0.05, self.interjection)
+        shown.insert(self.dice.randint(1, len(shown)), self.some_of(0.05, self.interjection))
+        inner = (self.phrase if self.chance(0.02) else str)(" ".join(shown))
         return f"{inner}<br>" if tag == "br" else f"<{tag}{attributes or self.decoration()}>{inner}</{tag}>"
 
     def paragraph(self) -> str:
@@ -244,7 +276,7 @@ class Layout(Furniture):
 
     def heading(self, words: list[str], anchored: bool) -> str:
         self.lines.append(" ".join(words))
-        attributes = self.dice.choice((self.decoration(), ' class="section-header"' * self.chance(0.2)))
+        attributes = self.dice.choice((self.decoration(), self.telling_name("header") * self.chance(0.2)))
         heading = "<h2{}>{}</h2>" if self.chance(0.9) else "<h2><span{}>{}</span></h2>"
         return heading.format(f' id="{"-".join(words)}"' if anchored else attributes, self.lines[-1])
 
@@ -255,10 +287,8 @@ class Layout(Furniture):
         heading = self.heading(words, not anchored and self.chance(0.5))
         inner = (f"<header>{heading}</header>" if self.chance(0.05) else heading) + self.line("p", 200)
         inner += self.several(self.passage, 4) if self.chance(0.6) else ""
-        return f'<{tag} id="{anchor}">{inner}</{tag}>' if anchored else f"<{tag}{self.decoration()}>{inner}</{tag}>"
-
-    def enclosed(self, tag: str, inner: str) -> str:
-        return f"<{tag}{self.decoration()}>{inner}</{tag}>"
+        attribute = "class" if len(words) > 1 and anchor == "-".join(words) and self.chance(0.25) else "id"
+        return f'<{tag} {attribute}="{anchor}">{inner}</{tag}>' if anchored else self.enclosed(tag, inner)
 
     def quotation(self) -> str:
         return self.enclosed("blockquote", self.line("p", 60) + self.some_of(0.3, lambda: self.line("footer", 5)))
@@ -275,11 +305,17 @@ class Layout(Furniture):
         return self.enclosed("ul", item() + self.several(item, 6))
 
     def table(self) -> str:
-        def row(attributes: str = "") -> str:
-            return f"<tr{attributes}>{self.line('td', 3, attributes)}{self.line('td', 6)}</tr>"
+        """Rows are named for their place in the table, and cells also for the subject of their column."""
+
+        def name(words: str) -> str:
+            return self.telling_name(words) * self.chance(0.3)
+
+        def row(part: str, words: str) -> str:
+            cells = self.line("td", 3, name(f"{words} {TOPICS} comment comments sponsor")) + self.line("td", 6)
+            return f"<{part}{name(words)}><tr{name(words)}>{cells}</tr></{part}>"
 
-        first = row(self.telling_name("header head") * self.chance(0.4))
-        return self.wrapped(self.enclosed("table", first + self.several(row, 4)), 0.2)
+        rows = self.some_of(0.6, lambda: row("thead", "header head")) + self.several(lambda: row("tbody", "row"), 3)
+        return self.wrapped(self.enclosed("table", rows + self.some_of(0.3, lambda: row("tfoot", "footer foot"))), 0.2)
 
     def code(self) -> str:
         tokens = [self.filler(6) for _ in range(self.dice.randint(1, 5))]
@@ -295,7 +331,7 @@ class Layout(Furniture):
             lambda: self.heading(self.subject(), self.chance(0.6)) + self.paragraph(): 4,
             self.section: 4,
             self.listing: 2,
-            self.table: 1,
+            self.table: 1.5,
             self.code: 2,
             self.quotation: 1,
             lambda: self.enclosed("figure", "<img>" + self.line("figcaption", 20)): 1,
@@ -312,7 +348,7 @@ class Layout(Furniture):
         if in_header:
             title = self.box("header", title + self.some_of(0.3, lambda: self.line("p", 25)))
         body = self.pick({self.paragraph: 9, self.section: 1})
-        body += self.some_of(0.9, lambda: self.several(self.passage, 20))
+        body += self.some_of(0.9, lambda: self.several(self.passage, 20)) + self.some_of(0.25, self.section)
         if self.chance(0.35):
             name = self.telling_name(CUE_TOKENS["content"]) if self.chance(self.telling) else self.decoration()
             body = f"<div{name}>{body}</div>"

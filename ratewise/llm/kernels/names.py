@@ -11,6 +11,7 @@ from ratewise.llm.kernels.optimise import minimise, sigmoid
 
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 TOKEN = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+(?![a-z])")
+GENERATED = re.compile(r"(?<![a-z\d])[a-z]*\d+(?!x\d)[a-z][a-z\d]*", re.IGNORECASE)
 HIDING_VALUES = {
     "hidden": re.compile(""),
     "aria-hidden": re.compile("true"),
@@ -20,7 +21,7 @@ HIDING_VALUES = {
 # A class says what an element is or how it looks, whereas an id often says what it is about.
 SOURCES = ("class", "id", "role")
 SOURCE_OF_ATTRIBUTE = {"class": 0, "id": 1, "role": 2, "aria-label": 2, "itemprop": 2}
-CLASS, ID, ROLE = range(len(SOURCES))
+CLASS = SOURCES.index("class")
 TELLING_ATTRIBUTE = re.compile(rf"(?<![\w-])(?:{'|'.join([*SOURCE_OF_ATTRIBUTE, *HIDING_VALUES])})\b", re.IGNORECASE)
 
 # Tokens of class names, ids and roles, by what they hint at.
@@ -39,27 +40,34 @@ CUE_TOKENS = {
 }
 CUES = list(CUE_TOKENS)
 CUE_OF_TOKEN = {token: 1 << CUES.index(cue) for cue, tokens in CUE_TOKENS.items() for token in tokens.split()}
-CONTENT_CUE, PLACEMENT_CUE, HEADER_CUE = (1 << CUES.index(cue) for cue in ("content", "placement", "header"))
+CONTENT_CUE = 1 << CUES.index("content")
+HARMLESS_CUES = CONTENT_CUE | 1 << CUES.index("placement")
 
-KEYS_PER_SOURCE = 1 << 16
+# Keys are hashed into one group per source, and one more for the tokens that share a name with a cue.
+KEY_GROUPS, KEYS_PER_GROUP = len(SOURCES) + 1, 1 << 18
 
 
 class Naming(NamedTuple):
-    """Per source the ``cues`` of its tokens as bits, and the hashed ``keys`` under which all names are learned."""
+    """Per source the ``cues`` of its tokens as bits, the hashed ``keys`` of all names, and the names with a cue."""
 
     cues: tuple[int, ...] = (0,) * len(SOURCES)
     keys: tuple[int, ...] = ()
-    id_tokens: frozenset[str] = frozenset()
+    suspects: tuple[frozenset[str], ...] = ()
     is_hidden: bool = False
 
 
 def tokens_of(text: str) -> list[str]:
-    return [token.lower() for token in TOKEN.findall(text)]
+    """The words of a name or a line, without the mixtures of letters and digits that tools generate."""
+    return [token.lower() for token in TOKEN.findall(GENERATED.sub(" ", text))]
 
 
 def naming_of(attributes: str, is_inline: bool) -> Naming:
     """A name is learned whole, by its tokens, and by its first, which may qualify the rest as in ``has-sidebar``."""
-    cues, keys, id_tokens, is_hidden = [0] * len(SOURCES), set(), set(), False
+
+    def key(group: int, spelling: str) -> int:
+        return group * KEYS_PER_GROUP + zlib.crc32(spelling.encode(), is_inline) % KEYS_PER_GROUP
+
+    cues, keys, suspects, is_hidden = [0] * len(SOURCES), set(), [], False
     for attribute, value in ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if (source := SOURCE_OF_ATTRIBUTE.get(attribute)) is None:
@@ -67,33 +75,36 @@ def naming_of(attributes: str, is_inline: bool) -> Naming:
             continue
         for tokens in filter(None, map(tokens_of, value.split())):
             spellings = *tokens, "=" + "-".join(tokens), *(f"{token}-" for token in tokens[:-1][:1])
-            hashes = (zlib.crc32(spelling.encode(), is_inline) for spelling in spellings)
-            keys.update(source * KEYS_PER_SOURCE + value % KEYS_PER_SOURCE for value in hashes)
-            id_tokens.update(tokens * (source == ID))
-            for token in tokens:
-                cues[source] |= CUE_OF_TOKEN.get(token, 0)
-    return Naming(tuple(cues), tuple(sorted(keys)), frozenset(id_tokens), is_hidden)
+            own_cues = sum({CUE_OF_TOKEN.get(token, 0) for token in tokens})
+            cues[source] |= own_cues
+            keys.update(key(source, spelling) for spelling in spellings)
+            if own_cues > HARMLESS_CUES:
+                suspects.append(frozenset(tokens))
+                keys.update(key(len(SOURCES), token) for token in tokens if CUE_OF_TOKEN.get(token, 0) <= HARMLESS_CUES)
+    return Naming(tuple(cues), tuple(sorted(keys)), tuple(suspects), is_hidden)
 
 
 def fit_key_weights(keys: np.ndarray, offsets: np.ndarray, kept: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """The log odds that each key adds to keeping a node, by penalised logistic regression on the ``counted`` nodes."""
     node = owners(offsets)
-    (used, key), (named, node) = (np.unique(column[counted[node]], return_inverse=True) for column in (keys, node))
+    # A name that occurs just once or twice could only be learned by heart.
+    usable = counted[node] & (np.bincount(keys, counted[node])[keys] > 2)
+    (used, key), (named, node) = (np.unique(column[usable], return_inverse=True) for column in (keys, node))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = np.bincount(node, point[key])
         loss = np.logaddexp(0, log_odds).sum() - log_odds @ kept[named] + point @ point / 2
         return loss, np.bincount(key, (sigmoid(log_odds) - kept[named])[node]) + point
 
-    weights = np.zeros(len(SOURCES) * KEYS_PER_SOURCE, np.float32)
+    weights = np.zeros(KEY_GROUPS * KEYS_PER_GROUP, np.float32)
     weights[used] = minimise(objective, np.zeros(len(used)), steps=40)
     return weights
 
 
 def learned_features(weights: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per node and source the sum, the lowest and the highest weight of its keys, and their sum over all sources."""
-    cells = owners(offsets), keys // KEYS_PER_SOURCE
-    total, lowest, highest = np.zeros((3, len(offsets) - 1, len(SOURCES)))
+    """Per node and group the sum, the lowest and the highest weight of its keys, and their sum over all groups."""
+    cells = owners(offsets), keys // KEYS_PER_GROUP
+    total, lowest, highest = np.zeros((3, len(offsets) - 1, KEY_GROUPS))
     for fold, folded in ((np.add, total), (np.minimum, lowest), (np.maximum, highest)):
         fold.at(folded, cells, weights[keys])
     return np.column_stack([total, lowest, highest, total.sum(axis=1)]).astype(np.float32)

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ratewise.llm.kernels.arrays import offsets_of
-from ratewise.llm.kernels.dom import KINDS, Forest, line_of
-from ratewise.llm.kernels.names import CLASS, CONTENT_CUE, CUE_OF_TOKEN, CUES, PLACEMENT_CUE, SOURCES, tokens_of
+from ratewise.llm.kernels.dom import CONTROL, KINDS, Forest, line_of
+from ratewise.llm.kernels.names import CLASS, CONTENT_CUE, CUE_OF_TOKEN, CUES, HARMLESS_CUES, SOURCES, tokens_of
 
 
 class _Measures:
@@ -19,19 +19,20 @@ class _Measures:
         self.lengths = pc.utf8_length(pc.utf8_trim_whitespace(pa.array(texts, pa.large_string()))).to_numpy()
         self.own = np.bincount(self.owner, self.lengths, n).astype(np.int64)
         self.own_prose = np.bincount(self.owner, self.lengths * ~np.array(in_link, bool), n).astype(np.int64)
+        self.own_links = np.bincount(self.owner, (self.lengths > 0) & np.array(in_link, bool), n).astype(np.int64)
         self.chars, self.prose = forest.in_subtree(self.own), forest.in_subtree(self.own_prose)
         filled = np.flatnonzero(self.lengths)
-        first_piece = np.searchsorted(self.block[filled], forest.block)
-        self.first_owner = np.append(self.owner[filled], 0)[first_piece]
-        self.first_block = np.append(self.block[filled], 0)[first_piece]
+        # Each node's first piece with any text; after the last comes an empty one in a block of its own.
+        self.first = np.append(filled, len(self.lengths))[np.searchsorted(filled, forest.piece)]
+        self.first_owner, block = np.append(self.owner, 0)[self.first], np.append(self.block, 1 << 62)[self.first]
+        self.line_start, self.line_stop = np.searchsorted(self.block, [block, block + 1])
         self.cues = np.bitwise_or.reduce(forest.cues)
 
     def among_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.forest.parent, values * (self.forest.depth > 0), len(values))
 
-    def first_line(self, node: int) -> str:
-        start, stop = np.searchsorted(self.block, self.first_block[node] + np.arange(2))
-        return line_of(self.pieces[start:stop])
+    def first_words(self, node: int) -> set[str]:
+        return set(tokens_of(line_of(self.pieces[self.first[node] : self.line_stop[node]])))
 
 
 def _before(values: np.ndarray, since: np.ndarray) -> np.ndarray:
@@ -39,19 +40,21 @@ def _before(values: np.ndarray, since: np.ndarray) -> np.ndarray:
 
 
 def _names(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
-    """An id that spells the node's own first line is an anchor for links, whatever words it has."""
-    spelt, uncued = np.full((2, len(forest.node)), -1.0)
+    """A name that is spelt in the node's own first line says what that is about, whatever cues it has."""
+    spelt, uncued, cued = np.full((3, len(forest.node)), -1.0)
     for node, naming in enumerate(forest.namings):
-        if words := naming.id_tokens:
-            uncued[node] = len(words - CUE_OF_TOKEN.keys())
-            if KINDS[forest.kind[node]] != "inline":
-                spelt[node] = len(words.intersection(tokens_of(text.first_line(node)))) / len(words)
+        if names := naming.suspects:
+            uncued[node] = min(sum(token not in CUE_OF_TOKEN for token in name) for name in names)
+            cued[node] = sum(CUE_OF_TOKEN.get(token, 0) > HARMLESS_CUES for token in frozenset.union(*names))
+            if forest.kind[node] < CONTROL:
+                words = text.first_words(node)
+                spelt[node] = min(len(name & words) / len(name) for name in names)
     return {
         **{f"named_{cue}": text.cues >> bit & 1 for bit, cue in enumerate(CUES)},
-        **{f"{source}_furniture": cues > (CONTENT_CUE | PLACEMENT_CUE) for source, cues in zip(SOURCES, forest.cues)},
-        "named_furniture": text.cues > (CONTENT_CUE | PLACEMENT_CUE),
-        "id_spelt_in_text": spelt,
-        "id_uncued_tokens": uncued,
+        **{f"{source}_furniture": cues > HARMLESS_CUES for source, cues in zip(SOURCES, forest.cues)},
+        "furniture_tokens": cued,
+        "other_tokens_beside_them": uncued,
+        "name_spelt_in_text": spelt,
         "hidden": forest.is_hidden,
         "set_apart": forest.is_set_apart(),
     }
@@ -65,6 +68,7 @@ def _subtree(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
         "own_share": text.own / (text.chars + 1),
         "text_density": text.chars / forest.in_subtree(forest.n_tags),
         "link_density": (text.chars - text.prose) / np.maximum(text.chars, 1),
+        "links": forest.in_subtree(text.own_links),
         "inputs": forest.in_subtree(forest.n_inputs),
         "paragraphs": forest.in_subtree(is_paragraph),
         "paragraph_children": text.among_children(is_paragraph),
@@ -76,7 +80,7 @@ def _subtree(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
 
 def _place(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
     parent, root = forest.parent, forest.root
-    flagged = forest.is_set_apart() | (forest.cues[CLASS] > (CONTENT_CUE | PLACEMENT_CUE))
+    flagged = forest.is_set_apart() | (forest.cues[CLASS] > HARMLESS_CUES)
     in_flagged, is_title, is_landmark = forest.on_path(flagged), forest.is_a("title"), forest.is_a("article", "main")
     plain = forest.in_subtree(text.own_prose * (in_flagged == 0))
     titles, landmarks, articles = map(forest.in_subtree, (is_title, is_landmark, forest.is_a("article")))
@@ -103,6 +107,7 @@ def _place(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
 
 def _siblings(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
     parent, named_content = forest.parent, forest.in_subtree(text.cues == CONTENT_CUE)
+    read = offsets_of(text.lengths)
     _, family, family_size = np.unique(parent * len(KINDS) + forest.kind, return_inverse=True, return_counts=True)
     return {
         "content_names": named_content,
@@ -113,7 +118,8 @@ def _siblings(forest: Forest, text: _Measures) -> dict[str, np.ndarray]:
         "title_siblings": text.among_children(forest.is_a("title"))[parent],
         "share_of_parent": text.prose / (text.prose[parent] + 1),
         "position_in_parent": _before(text.own, parent) / (text.chars[parent] + 1),
-        "rest_of_line": (np.bincount(text.block, text.lengths, forest.n_blocks)[forest.block] - text.chars).clip(0),
+        "line_before": read[text.first] - read[text.line_start],
+        "line_after": (read[text.line_stop] - read[text.first] - text.chars).clip(0),
     }
 
 

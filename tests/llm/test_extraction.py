@@ -48,7 +48,7 @@ PAGES = {
 THIRD = "Engineers found that two of the five piers had shifted, and the insurers have agreed to bear half of the cost."
 THREAD = f"<div><b>reader</b>{REMARK}</div>" * 3
 
-# Parts of an article whose names look like those of furniture. No training page has these compounds.
+# Parts of an article whose names look like those of furniture. Most of these names occur in no training page.
 MISLEADING_PARTS = (
     f'<section id="discussion"><h2>Discussion</h2><p>{THIRD}</p><p>{FIRST}</p></section>',
     f'<section id="legal-background"><h2>Legal background</h2><p>{THIRD}</p></section>',
@@ -58,6 +58,8 @@ MISLEADING_PARTS = (
     f'<h2 id="social-impact">Social impact</h2><p>{THIRD}</p>',
     f'<h3 id="an-ad-hoc-repair">An ad hoc repair</h3><p>{THIRD}</p>',
     f'<h2><span class="mw-headline" id="In_popular_culture">In popular culture</span></h2><p>{THIRD}</p>',
+    f'<section id="notice-period"><h2>Notice period</h2><p class="css-1ad3x">{THIRD}</p></section>',
+    '<table><thead class="table-header"><tr><th>Pier</th></tr></thead><tfoot class="footer"><tr><td>All</table>',
     f'<p class="margin-bottom">{THIRD}</p>',
     f'<div class="border-top">{THIRD}</div>',
     f'<div class="gutter-top narrow"><p class="u-spaceBottom">{THIRD}</p></div>',
@@ -82,6 +84,8 @@ INTERRUPTIONS = (
     '<div class="newsletter-plug"><h3>Stay informed</h3><p>Get the news every morning.</p></div>',
     f'<section id="comments"><h2>Comments</h2>{REMARK * 2}</section>',
     f'<section id="discussion"><h2>Discussion</h2>{THREAD}</section>',
+    f'<section id="reader-comments"><h2>Reader comments</h2>{REMARK * 2}</section>',
+    '<div id="cookie-notice"><h3>Cookie notice</h3><p>We use cookies.</p></div>',
     f'<div class="reader-comments">{REMARK}</div>',
     f'<section id="related"><h2>Related</h2><ul>{LINKS}</ul></section>',
     f'<div class="share-row"><a href="/a">Post</a> <a href="/b">Mail</a></div><aside>{REMARK}</aside>',
