@@ -45,6 +45,13 @@ def manifest_of(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/manifest")
 
 
+def _weighed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, text, copy)`` with their ``position`` in the corpus, and the stored size of each position."""
+    keyed = texts.withColumn("position", F.struct(*named(key="doc_id", tie="xxhash64(text)", copy="copy")))
+    totals = named(size=f"sum(bigint(octet_length(text)) + {INDEX_BYTES_PER_DOCUMENT})", n_rows="count(*)")
+    return keyed, materialize(keyed.groupBy("position").agg(*totals))
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -69,15 +76,14 @@ def write_token_files(
     dtype = "<u2" if largest_id < 1 << 16 else "<u4"
 
     texts = documents.select(*named(doc_id="bigint(doc_id)", text=text_of()))
-    # The row number only lets a long run of identical rows span several parts; no result depends on it.
-    position = F.struct(*named(key="doc_id", tie="xxhash64(text)", copy=F.monotonically_increasing_id()))
-    size = F.octet_length("text").cast("bigint") + INDEX_BYTES_PER_DOCUMENT
-    keyed = texts.withColumns({"position": position, "size": size})
-    weights = materialize(keyed.select("position", "size"))
+    keyed, weights = _weighed(texts.withColumn("copy", F.spark_partition_id().cast("bigint")))
     total = weights.agg(F.sum("size")).first()[0] or 1
     for_all_cores = min(spark.sparkContext.defaultParallelism, total // SMALLEST_PART_BYTES)
-    wanted = min(max(math.ceil(total / part_bytes), for_all_cores), MAX_PARTS)
-    part_of_row, n_parts = part_in_order(weights, math.ceil(total / wanted))
+    part_size = math.ceil(total / min(max(math.ceil(total / part_bytes), for_all_cores), MAX_PARTS))
+    if not weights.where(f"n_rows > 1 AND size > {part_size}").isEmpty():
+        # Only a number that is stored with them tells a partition's identical rows apart in every attempt.
+        keyed, weights = _weighed(materialize(texts.withColumn("copy", F.monotonically_increasing_id())))
+    part_of_row, n_parts = part_in_order(weights, part_size)
     routed = keyed.withColumn("part", part_of_row).repartitionById(n_parts, "part")
     ordered = routed.sortWithinPartitions("doc_id", "position.tie")
     new_encoder = partial(Encoder, definition, dtype, special_as_text)
