@@ -116,6 +116,13 @@ class Words(NamedTuple):
         return words._replace(offsets=words.offsets[offsets_of(has_words)])
 
 
+def _folded(code: int) -> int:
+    return ord(chr(code).casefold()[0]) if chr(code).isalnum() else SPACE
+
+
+FOLDED_ASCII = np.array([_folded(code) for code in range(128)])
+
+
 class Folded(NamedTuple):
     """Texts reduced to lower-case letters and digits, with one space after every run of them.
 
@@ -130,9 +137,9 @@ class Folded(NamedTuple):
     def of(cls, texts: list[str]) -> "Folded":
         raw = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         table = np.full(max(raw.max(initial=0) + 1, 128), SPACE, np.uint32)
-        for code in [*range(128), *np.unique(raw[raw >= 128]).tolist()]:
-            if chr(code).isalnum():
-                table[code] = ord(chr(code).casefold()[0])
+        table[:128] = FOLDED_ASCII
+        for code in np.unique(raw[raw >= 128]).tolist():
+            table[code] = _folded(code)
         codes = table[raw]
         kept = codes != SPACE
         kept[1:] |= kept[:-1].copy()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import named
 from ratewise.functions.numeric import hashed_uniform
-from ratewise.llm.columns import let, per_text, with_fields
+from ratewise.llm.columns import let, per_text, text_of, with_fields
 from ratewise.llm.kernels import crf
 from ratewise.llm.sampling import lowest_draws
 from ratewise.operators.joins import lookup
@@ -23,6 +23,7 @@ from ratewise.runtime import materialize, scratch_scope, union_all
 TAGGED_TYPE = "score double, peaks array<double>, spans array<struct<start: bigint, end: bigint, probability: double>>"
 PORTION_BYTES = 2 << 20
 THRESHOLD = 0.7
+TRAINING_PIECE_CHARS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def find_cues(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """``(text, toxic, tokens)``. The sample is drawn from the ids, so that only its own texts are shuffled."""
+    """``(text, toxic)``. The sample is drawn from the ids, so that only its own texts are shuffled."""
     given = labels.select("doc_id", *named(toxic="int(toxic)")).where("toxic IN (0, 1)")
     verdicts = materialize(given.groupBy("doc_id").agg(*named(toxic="max(toxic) = 1")))
     keyed = documents.select("doc_id", "text", *named(text_hash="xxhash64(text)"))
@@ -144,8 +145,14 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Toxicity
     drawn = union_all(
         lowest_draws(drawable.where(F.col("toxic") == toxic), settings.max_documents, n) for toxic, n in counts.items()
     )
-    texts = keyed.join(F.broadcast(drawn), "text_hash").select("text", "toxic").distinct()
-    return materialize(texts.withColumn("tokens", per_text(crf.token_lists, "array<string>", "text", PORTION_BYTES)))
+    return materialize(keyed.join(F.broadcast(drawn), "text_hash").select("text", "toxic").distinct())
+
+
+def _tokenized(sample: DataFrame) -> DataFrame:
+    """``(text, toxic, tokens)``, with a long text in several rows that end at white space if any is near."""
+    pieces = F.regexp_extract_all(text_of(), F.lit(rf"(?s).{{1,{TRAINING_PIECE_CHARS}}}+\S{{0,1000}}+"), 0)
+    cut = sample.select(F.explode(pieces).alias("text"), "toxic")
+    return materialize(cut.withColumn("tokens", per_text(crf.token_lists, "array<string>", "text", PORTION_BYTES)))
 
 
 def fit_toxicity(
@@ -159,8 +166,9 @@ def fit_toxicity(
     """
     with scratch_scope(documents.sparkSession):
         sample = _labelled_sample(documents, labels, settings)
-        mark_cues = partial(crf.mark_cues, cues=pa.array(find_cues(sample, settings), pa.string()))
-        marked = with_fields(sample, F.struct(per_text(mark_cues, "array<int>", "text", PORTION_BYTES).alias("cues")))
+        pieces = _tokenized(sample)
+        mark_cues = partial(crf.mark_cues, cues=pa.array(find_cues(pieces, settings), pa.string()))
+        marked = with_fields(pieces, F.struct(per_text(mark_cues, "array<int>", "text", PORTION_BYTES).alias("cues")))
         model = fit_tagger(marked.withColumn("tags", F.expr("transform(cues, cue -> cue * int(toxic))")), settings)
         scored = sample.select(*named(peaks=model.tagged().peaks, toxic="double(toxic)")).toArrow()
     peaks, verdicts = _column(scored, "peaks").flatten().to_numpy(), scored["toxic"].to_numpy()

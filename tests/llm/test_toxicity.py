@@ -1,6 +1,7 @@
 """The random field against listing every tag sequence, and its accuracy on documents that it never saw."""
 
 import random
+import re
 import shutil
 import zlib
 from itertools import product
@@ -13,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratewise.llm import jobs
+from ratewise.llm import jobs, toxicity
 from ratewise.llm.kernels import arrays, crf
 from ratewise.llm.toxicity import THRESHOLD, ToxicitySettings, find_cues, fit_tagger, fit_toxicity
 from tests.llm.corpora import (
@@ -100,6 +101,34 @@ def test_a_very_long_text_is_tagged_in_bounded_memory(model):
     assert text.nbytes > 25e6 and peak < 100e6
 
 
+def plain_score(tagger, text):
+    """Forward-backward word by word, from the model's weights alone."""
+    weight = dict(zip(tagger.features.to_pylist(), tagger.weights))
+    words, steps = re.findall(r"[^\W_]+", (text or "").lower()), np.exp(tagger.transitions)
+    odds, forward, backward = [], [], [np.ones(2)]
+    for previous, word, following in zip([None, *words], words, [*words[1:], None]):
+        names = f"after:{previous}", f"before:{following}", f"{word} ", *(f"{word} "[:n] for n in crf.PREFIX_LENGTHS)
+        odds.append(np.exp([0, sum(weight.get(name, 0) for name in names)]))
+        forward.append((forward[-1] @ steps[:2] if forward else steps[crf.AT_START]) * odds[-1])
+    for own in odds[:0:-1]:
+        backward.insert(0, steps[:2] @ (own * backward[0]))
+    marginals = [before[1] * after[1] / (before @ after) for before, after in zip(forward, backward)]
+    peaks = sorted([0, 0, 0, *(share for share in marginals if share > crf.NEGLIGIBLE)], reverse=True)[:3]
+    return 1 / (1 + np.exp(-tagger.head @ [1, *peaks]))
+
+
+def test_scores_equal_those_of_a_plain_chain(spark, model):
+    documents = [*labelled_documents(random.Random(6), 60)[0], (60, None), (61, "Zorvex!")]
+    scores = model.score(table(spark, documents)).sort("doc_id").toPandas().score
+    assert scores.tolist() == pytest.approx([plain_score(model.tagger, text) for _, text in documents])
+
+
+def test_a_long_labelled_text_is_learned_from_whole_but_in_pieces(spark):
+    sample = table(spark, [(LONG_TEXT, True), (None, False)], "text string, toxic boolean")
+    pieces = toxicity._tokenized(sample).collect()
+    assert len(pieces) > 1 and [word for piece in pieces for word in piece.tokens] == LONG_TEXT[:-1].split()
+
+
 def test_every_cue_counts_however_many_there_are(large_scale):
     chance, insults = random.Random(5), [f"{chr(0x4E00 + number)}x" for number in range(12_000)]
     rows = [(chance.sample(insults, len(insults)), True) for _ in range(3)] + [(prose(chance, 50_000).split(), False)]
