@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 from collections import Counter
+from functools import cache
 from unittest import mock
 
 import numpy as np
@@ -91,6 +92,22 @@ def test_the_scores_of_a_unigram_file_weight_the_segmentations(spark, tmp_path):
     assert score == pytest.approx(math.log10(of_word**2 * PRIOR_END))
 
 
+def test_document_scores_equal_a_plain_recursion_over_the_whole_vocabulary(spark, tokenizer_dir, prior, data_dir):
+    vocabulary = read_vocabulary(str(tokenizer_dir / jobs.SUBWORD_FILE))
+
+    @cache
+    def probability(rest):
+        firsts = (rest[:n] for n in range(1, len(rest) + 1) if rest[:n] in vocabulary)
+        return sum(vocabulary[first] * (1 - PRIOR_END) * probability(rest[len(first) :]) for first in firsts) or 1
+
+    def plain_score(text):
+        return sum(math.log10(probability(f" {word}".encode())) for word in lowered_words(text)) + math.log10(PRIOR_END)
+
+    documents = list(enumerate(pd.read_parquet(f"{data_dir}/documents.parquet").text[:100]))
+    scores = table(spark, documents).select("doc_id", prior.log10_probability())
+    assert_rows(scores, [(doc_id, plain_score(text)) for doc_id, text in documents])
+
+
 def test_every_odd_text_has_a_finite_probability(spark, prior):
     scores = dict(table(spark, ODD_DOCUMENTS).select("text", prior.log10_probability()).collect())
     assert all(-math.inf < score < 0 for score in scores.values())

@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from ratewise.runtime import map_concurrently
 from ratewise.sources.output import Output
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -44,6 +43,7 @@ def test_each_stage_takes_effect_and_only_the_same_input_resumes(spark, planted,
     (folder, documents), output = planted, Output(spark, str(tmp_path))
     sharded = assert_passed_through(corpus_pipeline.run(spark, folder, output.folder))
     stages = [documents, *(output.read(name) for name, _ in corpus_pipeline.STAGES[:-1])]
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
     assert all(stage.columns == documents.columns for stage in stages)
 
     given, harmless, distinct, clean, mixed = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
@@ -66,5 +66,6 @@ def test_each_stage_takes_effect_and_only_the_same_input_resumes(spark, planted,
 
 def test_every_stage_turns_no_rows_into_no_rows(spark, planted):
     folder, documents = planted
-    stages = [stage for _, stage in corpus_pipeline.STAGES]
-    assert not any(map_concurrently(spark, lambda stage: stage(spark, documents.limit(0), folder).collect(), stages))
+    settings = spark.conf.getAll
+    assert not any(stage(spark, documents.limit(0), folder).collect() for _, stage in corpus_pipeline.STAGES)
+    assert spark.conf.getAll == settings
