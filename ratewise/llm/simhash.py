@@ -38,7 +38,7 @@ class SimHashSettings:
 
     The other settings shape the work, never the result. A task takes about ``points_per_task`` points
     and compares those of cells with up to ``points_per_cell``. Narrow segments keep the bound sharp: two
-    unrelated fingerprints pass it about once in 10^9 with 2 bits, 10^6 with 4 bits and 10^3 with 8 bits.
+    unrelated fingerprints pass it with a probability of 3e-10 at 2 bits, 3e-6 at 4 bits and 1e-3 at 8 bits.
     """
 
     n: int = 3
