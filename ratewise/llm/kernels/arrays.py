@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
+ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # A longer text is folded and examined piece by piece.
 PIECE_BYTES = 1 << 20
@@ -41,6 +42,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(owners(offsets), values, len(offsets) - 1).astype(np.float64)
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    values = values.view(np.uint64)
+    values = (values ^ (values >> 32)) * ODD_FACTOR
+    return (values ^ (values >> 29)) * ODD_FACTOR
+
+
 def lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -1,6 +1,5 @@
 """SimHash fingerprints, and the range join within some cells of the grid over their segment bit counts."""
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -8,13 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ratewise.llm.kernels.arrays import offsets_of, owners, run_offsets
+from ratewise.llm.kernels.arrays import bounded_runs, offsets_of, owners, ranges, run_offsets, scrambled
 from ratewise.llm.kernels.forest import joined
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
 ENTRIES_AT_ONCE = 1 << 18
-ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+PAIRS_AT_ONCE = 1 << 18
 
 
 def simhashes(texts: pa.Array, n: int, seed: int) -> pa.Array:
@@ -60,44 +59,63 @@ def finer_grids(counts: np.ndarray, bits: np.ndarray, segment_bits: int, radius:
     return masks, by_bits
 
 
-def _small_cells(
-    cell: np.ndarray, node: np.ndarray, points: np.ndarray, bits: np.ndarray, segment_bits: int, radius: int, limit: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lots of ``(cell, node)`` in cell order, refined until no cell has over ``limit`` nodes."""
-    waiting = [(cell, node)]
-    while waiting:
-        cell, node = waiting.pop()
-        order = np.argsort(cell)
-        node, offsets = node[order], run_offsets(cell[order])
-        cell, sizes = owners(offsets), np.diff(offsets)
-        if len(node) > ENTRIES_AT_ONCE and len(sizes) > 1:
-            middle = offsets[len(sizes) // 2]
-            waiting += [(cell[:middle], node[:middle]), (cell[middle:], node[middle:])]
-            continue
-        crowded = (sizes > limit)[cell]
-        yield cell[~crowded], node[~crowded]
-        if crowded.any():
-            node, offsets = node[crowded], offsets_of(sizes[sizes > limit])
-            cell, columns = owners(offsets), (points[node], bits[node])
-            varying = (np.bitwise_or.reduceat(column ^ column[offsets[cell]], offsets[:-1]) for column in columns)
-            masks, by_bits = finer_grids(*varying, segment_bits, radius)
-            place = np.where(by_bits[cell], columns[1], columns[0])
+def _distance(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((values.take(ends[0]) ^ values.take(ends[1])).view(np.uint64))
+
+
+class _RangeJoin:
+    """Connects the distinct fingerprints ``bits``, whose embeddings are ``points``. Each has the ``root`` of its group.
+
+    Only nodes that are not yet connected are compared or keep a cell open, so a dense family is soon done with.
+    """
+
+    def __init__(self, bits: np.ndarray, points: np.ndarray, segment_bits: int, radius: int):
+        self.bits, self.points, self.segment_bits, self.radius = bits, points, segment_bits, radius
+        self.root = np.arange(len(bits))
+
+    def _compare(self, node: np.ndarray, first: np.ndarray, n: np.ndarray) -> None:
+        """Hold each node against the ``n`` from its ``first`` on: by Manhattan distance, and then by their bits."""
+        points = self.points[node]
+        for lot in bounded_runs(n, PAIRS_AT_ONCE):
+            pairs = np.repeat(np.arange(lot.start, lot.stop), n[lot]), ranges(first[lot], n[lot])
+            in_range = np.flatnonzero(_distance(points, pairs) <= self.radius)
+            ends = node[np.stack([side[in_range] for side in pairs])]
+            self.root = joined(self.root, ends[:, _distance(self.bits, ends) <= self.radius])
+
+    def _divided(self, node: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        cell, columns = owners(offsets), (self.points[node], self.bits[node])
+        varying = (np.bitwise_or.reduceat(column ^ column[offsets[cell]], offsets[:-1]) for column in columns)
+        masks, by_bits = finer_grids(*varying, self.segment_bits, self.radius)
+        place = np.where(by_bits[cell], columns[1], columns[0])
+        return [(scrambled(cell).view(np.int64) + (place & mask[cell]), node) for mask in masks.T]
+
+    def run(self, cell: np.ndarray, node: np.ndarray, limit: int) -> None:
+        """Divide each cell until it takes no more comparisons per node than one of ``limit`` unconnected nodes."""
+        waiting, root_bits = [(cell, node)], len(self.root).bit_length()
+        while waiting:
+            cell, node = waiting.pop()
             # Cells whose keys collide are merged, which only adds candidates.
-            scattered = (cell.view(np.uint64) * ODD_FACTOR).view(np.int64)
-            waiting += [(scattered + (place & mask[cell]), node) for mask in masks.T]
+            key = scrambled(cell) >> root_bits << root_bits | self.root[node].view(np.uint64)
+            order = np.argsort(key)
+            key, node = key[order], node[order]
+            cells, groups = run_offsets(key >> root_bits), run_offsets(key)
+            cell, sizes = owners(cells), np.diff(cells)
+            if len(node) > ENTRIES_AT_ONCE and len(sizes) > 1:
+                middle = cells[len(sizes) // 2]
+                waiting += [(cell[:middle], node[:middle]), (cell[middle:], node[middle:])]
+                continue
+            next_group = np.repeat(groups[1:], np.diff(groups))
+            n_partners = cells[cell + 1] - next_group
+            crowded = 2 * np.add.reduceat(n_partners, cells[:-1]) > limit * sizes
+            self._compare(node, next_group, n_partners * ~crowded[cell])
+            if crowded.any():
+                waiting += self._divided(node[crowded[cell]], offsets_of(sizes[crowded]))
 
 
 def link_within_cells(entries: pa.Table, segment_bits: int, radius: int, limit: int) -> pa.Table:
     """Edges ``(a, b)``, at most one per fingerprint, that connect all that link within a ``cell``."""
     bits, first, node = np.unique(entries["fingerprint"].to_numpy(), return_index=True, return_inverse=True)
-    points, root = entries["point"].to_numpy()[first], np.arange(len(bits))
-    for cell, node in _small_cells(entries["cell"].to_numpy(), node, points, bits, segment_bits, radius, limit):
-        at, cell, point, links = np.arange(len(cell)), np.append(cell, -1), points[node], []
-        for step in range(1, limit):
-            at = at[cell[at] == cell[at + step]]
-            in_range = at[np.bitwise_count((point[at] ^ point[at + step]).view(np.uint64)) <= radius]
-            ends = node[np.stack([in_range, in_range + step])]
-            links.append(ends[:, np.bitwise_count((bits[ends[0]] ^ bits[ends[1]]).view(np.uint64)) <= radius])
-        root = joined(root, np.concatenate(links, axis=1))
-    linked = np.flatnonzero(root != np.arange(len(bits)))
-    return pa.table({"a": bits[linked], "b": bits[root[linked]]})
+    join = _RangeJoin(bits, entries["point"].to_numpy()[first], segment_bits, radius)
+    join.run(entries["cell"].to_numpy(), node, limit)
+    linked = np.flatnonzero(join.root != np.arange(len(bits)))
+    return pa.table({"a": bits[linked], "b": bits[join.root[linked]]})

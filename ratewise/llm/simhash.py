@@ -4,7 +4,7 @@
    distance of two points is a lower bound of the number of bits in which their fingerprints differ.
 2. Points within a distance of r differ on at most r axes, so they share a unit cell in one of r + 1
    grids over separate axes. A crowded cell is divided in the same way, along the axes that vary in it:
-   by Spark until it fits a task, and there until it holds a handful of points.
+   by Spark until it fits a task, and there until few of its points are unconnected.
 3. Points of one cell are held against the Manhattan bound, and those within it against their bits.
 
 Texts are never shuffled. Copies are one point, and a task passes on one edge per point, not every link.
@@ -37,7 +37,7 @@ class SimHashSettings:
     """Fingerprints of runs of ``n`` words, hashed with ``seed``, link if at most ``radius`` bits differ.
 
     The other settings shape the work, never the result. A task takes about ``points_per_task`` points
-    and compares those of cells with up to ``points_per_cell``. Narrow segments keep the bound sharp: two
+    and holds each against under ``points_per_cell`` per cell. Narrow segments keep the bound sharp: two
     unrelated fingerprints pass it with a probability of 3e-10 at 2 bits, 3e-6 at 4 bits and 1e-3 at 8 bits.
     """
 

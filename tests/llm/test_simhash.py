@@ -1,7 +1,7 @@
 """SimHash groups against plain hashing and comparing every pair of fingerprints."""
 
 import random
-from itertools import product
+from itertools import combinations, product
 from unittest import mock
 
 import numpy as np
@@ -96,10 +96,14 @@ def test_a_crowded_cell_is_divided_before_any_task_gets_it(spark):
     assert entries.groupBy("cell").count().agg({"count": "max"}).first()[0] <= 100
 
 
-def test_a_dense_family_leaves_a_task_as_one_edge_per_member():
-    bits = np.arange(1 << 12)
-    edges = fingerprints.link_within_cells(pa.table({"cell": bits * 0, "fingerprint": bits, "point": bits}), 1, 3, 64)
-    assert edges["a"].to_pylist() == bits[1:].tolist() and set(edges["b"].to_pylist()) == {0}
+def test_a_dense_family_costs_few_comparisons_and_one_edge_per_member():
+    bits = np.array([signed(sum(1 << bit for bit in flipped)) for flipped in combinations(range(64), 3)])
+    entries = pa.table({"cell": 0 * bits, "fingerprint": bits, "point": bits})
+    compare = fingerprints._RangeJoin._compare
+    with mock.patch.object(fingerprints._RangeJoin, "_compare", autospec=True, side_effect=compare) as compared:
+        edges = fingerprints.link_within_cells(entries, 1, 3, 64)
+    assert len(edges) == len(bits) - 1 > 40_000 and set(edges["b"].to_pylist()) == {bits.min()}
+    assert sum(call.args[-1].sum() for call in compared.call_args_list) < 1_000 * len(bits)
 
 
 def test_odd_documents_have_defined_groups(spark):
