@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning.
 
 1. All n-grams are put into one order, rarest first. Equal sets become one node, and a set with too
-   many n-grams of its own leaves here, since it can have no partner.
+   many n-grams of its own leaves here, since it can have no partner. A sieve over a share of all
+   hashes finds most such sets, so that the rest of their n-grams is never shuffled.
 2. The order is cut into fragments of equal use, and every set into its segments there.
 3. Sets that can be similar share an n-gram near the start of the order. For these candidates the
    overlap is counted in each fragment separately, and the counts are summed per pair.
@@ -15,11 +16,13 @@ N-grams are compared by 56-bit hashes, and sets by their size and a 64-bit finge
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ from ratewise.operators.joins import Side, join_in_tiles, lookup, lookup_all
 from ratewise.runtime import materialize, measured, releasing_shuffles, shuffle_partitions, stored_result
 
 CENSUS_SCHEMA = (
-    "members array<struct<doc_id: bigint, text_hash: bigint, fingerprint: bigint, size: bigint>>, "
+    "members array<struct<doc_id: bigint, text_hash: bigint, fingerprint: bigint, size: bigint, n_sieved: bigint>>, "
     "uses array<struct<gram: bigint, n: bigint>>"
 )
 PARCEL_SCHEMA = "part int, runs binary, grams binary"
@@ -46,6 +49,12 @@ BIT_BOUNDS = {"all": "bit_and", "any": "bit_or"}
 # This bounds the broadcast of hot n-grams to 64 MB.
 MAX_HOT_GRAMS = 1 << 22
 
+# So many hashes of texts, about 64 MB as a table, are broadcast rather than shuffling the texts to them.
+MAX_BROADCAST_TEXTS = 1 << 21
+
+# The sieve covers this much more of all hashes than the share of its n-grams that a set may have to itself.
+SIEVE_MARGIN = 0.2
+
 # Sets whose sizes differ by this factor have different typical sets.
 SIZE_CLASS_RATIO = 1.05
 
@@ -75,29 +84,63 @@ class JoinSettings:
         if self.n < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
 
+    @property
+    def sieved_share(self) -> float:
+        return min(1 - self.percent / 100 + SIEVE_MARGIN, 1)
 
-def _ordered_sets(texts: DataFrame, census: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per ``node``, a distinct set that may have a partner, its shared ``grams`` in the global order."""
-    context = texts.sparkSession.sparkContext
-    total = census.select(F.inline("members")).agg(F.sum("size")).first()[0] or 1
-    parts = max(math.ceil(total / settings.grams_per_part), context.defaultParallelism)
-    tasks = min(parts, max(shuffle_partitions(texts.sparkSession), context.defaultParallelism))
-    counts = census.select(F.inline("uses")).groupBy("gram").agg(*named(n="sum(n)"))
-    hot = context.broadcast(counts.where(F.col("n") >= max(settings.hot_frequency, total / MAX_HOT_GRAMS)).toArrow())
-    n, percent = settings.n, settings.percent
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return shingles.deal_grams(batches, n, hot.value, parts)
+@dataclass(frozen=True)
+class _Exchange:
+    """A shuffle of parcels into ``parts`` of bounded size, of which a task takes several in turn."""
+
+    parts: int
+    tasks: int
+
+    @classmethod
+    def of(cls, sets: DataFrame, n_grams: str, settings: JoinSettings) -> "_Exchange":
+        total, cores = sets.agg(F.sum(n_grams)).first()[0] or 1, sets.sparkSession.sparkContext.defaultParallelism
+        parts = max(math.ceil(total / settings.grams_per_part), cores)
+        return cls(parts, min(parts, max(shuffle_partitions(sets.sparkSession), cores)))
 
-    def rank(parcels: pa.Table) -> pa.Table:
-        return shingles.rank_grams(parcels, parts)
+    def deal(self, texts: DataFrame, n: int, hot: Broadcast, share: float = 1) -> DataFrame:
+        parts = self.parts
 
-    def assemble(parcels: pa.Table) -> pa.Table:
-        return shingles.assemble_sets(parcels, percent)
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return shingles.deal_grams(batches, n, hot.value, parts, share)
 
-    by_gram = texts.select("text").mapInArrow(deal, PARCEL_SCHEMA).repartitionById(tasks, "part")
-    by_set = by_gram.groupBy("part").applyInArrow(rank, PARCEL_SCHEMA).repartitionById(tasks, "part")
-    sets = by_set.groupBy("part").applyInArrow(assemble, SET_SCHEMA)
+        return texts.select("text").mapInArrow(deal, PARCEL_SCHEMA)
+
+    def per_part(self, parcels: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return parcels.repartitionById(self.tasks, "part").groupBy("part").applyInArrow(kernel, schema)
+
+
+def _sieved(texts: DataFrame, members: DataFrame, hot: Broadcast, settings: JoinSettings) -> DataFrame:
+    """One ``text_hash`` and the ``size`` of each set whose lone n-grams in the sieve still allow a partner."""
+    exchange = _Exchange.of(members, "n_sieved", settings)
+    parcels = exchange.deal(texts, settings.n, hot, settings.sieved_share)
+    counts = exchange.per_part(parcels, shingles.count_shared, "fingerprint bigint, size bigint, n_shared bigint")
+    totals = named(text_hash="min(text_hash)", n_lone="max(n_sieved) - coalesce(sum(n_shared), 0)")
+    sets = members.unionByName(counts, allowMissingColumns=True).groupBy(*SET_KEY).agg(*totals)
+    hopeful = sets.where(f"size > 0 AND 100 * (size - n_lone) >= {settings.percent} * size")
+    return materialize(hopeful.select("text_hash", "size"))
+
+
+def _ordered_sets(texts: DataFrame, census: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per ``node``, a distinct set that may have a partner, its shared ``grams`` in the global order."""
+    members = census.select(F.inline("members"))
+    least_hot = max(settings.hot_frequency, (members.agg(F.sum("size")).first()[0] or 1) / MAX_HOT_GRAMS)
+    counts = census.select(F.inline("uses")).groupBy("gram").agg(*named(n="sum(n)"))
+    hot = texts.sparkSession.sparkContext.broadcast(counts.where(F.col("n") >= least_hot).toArrow())
+
+    hopeful = _sieved(texts, members, hot, settings)
+    if hopeful.count() <= MAX_BROADCAST_TEXTS:
+        remaining = texts.join(F.broadcast(hopeful), "text_hash", "left_semi")
+    else:
+        remaining = materialize(lookup(texts, hopeful, "text_hash", "left_semi"))
+    exchange = _Exchange.of(hopeful, "size", settings)
+    parcels, parts, percent = exchange.deal(remaining, settings.n, hot), exchange.parts, settings.percent
+    ranked = exchange.per_part(parcels, lambda own: shingles.rank_grams(own, parts), PARCEL_SCHEMA)
+    sets = exchange.per_part(ranked, lambda own: shingles.assemble_sets(own, percent), SET_SCHEMA)
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -211,8 +254,8 @@ class _Index:
     @classmethod
     def of(cls, documents: DataFrame, settings: JoinSettings) -> "_Index":
         texts = documents.select(*named(doc_id="bigint(doc_id)", text_hash="xxhash64(text)", text=text_of()))
-        n = settings.n
-        census = materialize(texts.mapInArrow(lambda batches: shingles.take_census(batches, n), CENSUS_SCHEMA))
+        take_census = partial(shingles.take_census, n=settings.n, share=settings.sieved_share)
+        census = materialize(texts.mapInArrow(take_census, CENSUS_SCHEMA))
         sets = _ordered_sets(texts, census, settings)
         segments = materialize(_segments(sets, settings.fragments))
         prefixes = materialize(_prefixes(sets, settings.percent))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 
 from ratewise.llm.kernels.arrays import (
+    ODD_FACTOR,
     Words,
     as_binary,
     as_bytes,
@@ -23,6 +24,7 @@ from ratewise.llm.kernels.arrays import (
     portions,
     ranges,
     run_offsets,
+    scrambled,
     struct,
     sums,
 )
@@ -41,14 +43,6 @@ MAX_REMEMBERED_SETS = 1 << 18
 RUN = np.dtype([("fingerprint", "<i8"), ("size", "<i4"), ("length", "<i4")])
 PARCEL = pa.schema({"part": pa.int32(), "runs": pa.binary(), "grams": pa.binary()})
 
-ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values.view(np.uint64)
-    values = (values ^ (values >> 32)) * ODD_FACTOR
-    return (values ^ (values >> 29)) * ODD_FACTOR
-
 
 def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
     for start, stop in pairwise(offsets.tolist()):
@@ -69,12 +63,12 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         rolled += padded[shift : shift + len(rolled)]
 
     n_grams = np.maximum(n_words - n + 1, n_words > 0)
-    grams, offsets = _scrambled(rolled[ranges(starts[:-1], n_grams)]) >> (64 - HASH_BITS), offsets_of(n_grams)
+    grams, offsets = scrambled(rolled[ranges(starts[:-1], n_grams)]) >> (64 - HASH_BITS), offsets_of(n_grams)
     _sort_each(grams, offsets)
     distinct = run_offsets(grams, owners(offsets))[:-1]
     grams, offsets = grams[distinct].view(np.int64), np.searchsorted(distinct, offsets)
     runs = np.empty(len(texts), RUN)
-    runs["fingerprint"] = np.diff(offsets_of(_scrambled(grams).view(np.int64))[offsets])
+    runs["fingerprint"] = np.diff(offsets_of(scrambled(grams).view(np.int64))[offsets])
     runs["size"] = runs["length"] = np.diff(offsets)
     return runs, grams
 
@@ -133,20 +127,31 @@ def _with_class(grams: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return grams | (CLASSES_PER_DOUBLING * np.log2(frequencies)).astype(np.int64) << HASH_BITS
 
 
-def take_census(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Per portion of texts, the set that each is a member of, and estimates of how many sets use each gram."""
+def _is_sieved(grams: np.ndarray, share: float) -> np.ndarray:
+    return grams < int(share * (1 << HASH_BITS))
+
+
+def take_census(batches: Iterator[pa.RecordBatch], n: int, share: float = 1) -> Iterator[pa.RecordBatch]:
+    """Per portion of texts, the set that each is a member of, and estimates of how many sets use each gram.
+
+    ``n_sieved`` counts a set's grams in the lowest ``share`` of all hashes.
+    """
     seen = set()
     for batch in batches:
         for portion in portions(batch["text"], PORTION_BYTES):
             runs, grams = shingle_sets(batch["text"][portion], n)
             identity = {name: batch[name][portion] for name in ("doc_id", "text_hash")}
-            members = struct(**identity, fingerprint=runs["fingerprint"].copy(), size=runs["size"].astype(np.int64))
+            n_sieved = np.diff(offsets_of(_is_sieved(grams, share))[offsets_of(runs["length"])])
+            sizes = {"size": runs["size"].astype(np.int64), "n_sieved": n_sieved}
+            members = struct(**identity, fingerprint=runs["fingerprint"].copy(), **sizes)
             uses = _estimated_uses(_not_yet_seen(runs, grams, seen)[1])
             yield pa.record_batch([lists(rows, [0, len(rows)]) for rows in (members, uses)], ["members", "uses"])
 
 
-def deal_grams(batches: Iterator[pa.RecordBatch], n: int, hot: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
-    """Send all uses of a gram to one part. The ``hot`` grams get their class now and are scattered instead.
+def deal_grams(
+    batches: Iterator[pa.RecordBatch], n: int, hot: pa.Table, parts: int, share: float = 1
+) -> Iterator[pa.RecordBatch]:
+    """Send all uses of each gram within ``share`` to one part. The ``hot`` ones get their class now and are scattered.
 
     A task sends a set once however many copies it holds, since all of them would go to the same parts.
     """
@@ -155,19 +160,35 @@ def deal_grams(batches: Iterator[pa.RecordBatch], n: int, hot: pa.Table, parts:
     for batch in batches:
         for portion in portions(batch["text"], PORTION_BYTES):
             runs, grams = _not_yet_seen(*shingle_sets(batch["text"][portion], n), seen)
+            wanted = _is_sieved(grams, share)
+            runs["length"], grams = np.diff(offsets_of(wanted)[offsets_of(runs["length"])]), grams[wanted]
             found = hot_grams.get_indexer(grams)
             salt = np.repeat(runs["fingerprint"], runs["length"]) * (found >= 0)
             grams[found >= 0] = classed[found[found >= 0]]
             yield _pack(runs, grams, (grams ^ salt) % parts, parts)
 
 
-def rank_grams(parcels: pa.Table, parts: int) -> pa.Table:
-    """Class one part's grams by their number of sets, and send those that are shared back to their sets."""
+def _classed(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One part's runs, and their grams with the class of their number of sets, which is 0 for a single one."""
     runs, grams = _without_copies(*_unpack(parcels))
     ordered = np.sort(grams[grams >> HASH_BITS == 0])
     shared, further_uses = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
     found = pd.Index(shared).get_indexer(grams)
     grams[found >= 0] = _with_class(shared, further_uses + 1)[found[found >= 0]]
+    return runs, grams
+
+
+def count_shared(parcels: pa.Table) -> pa.Table:
+    """For each set that shares any of one part's grams with another set, how many."""
+    runs, grams = _classed(parcels)
+    n_shared = np.diff(offsets_of(grams >> HASH_BITS > 0)[offsets_of(runs["length"])])
+    counts = {name: runs[name].astype(np.int64) for name in ("fingerprint", "size")} | {"n_shared": n_shared}
+    return pa.table(counts).filter(n_shared > 0)
+
+
+def rank_grams(parcels: pa.Table, parts: int) -> pa.Table:
+    """Class one part's grams, and send those that are shared back to their sets."""
+    runs, grams = _classed(parcels)
     home = np.repeat(runs["fingerprint"] % parts, runs["length"])
     return pa.Table.from_batches([_pack(runs, grams, np.where(grams >> HASH_BITS > 0, home, parts), parts)])
 

@@ -63,11 +63,12 @@ def families(chance):
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(3, 90), JoinSettings(1, 60, fragments=3, grams_per_part=9_000, hot_frequency=10)]
+    "settings, broadcast_texts",
+    [(JoinSettings(3, 90), 1_000), (JoinSettings(1, 60, fragments=3, grams_per_part=900, hot_frequency=10), 0)],
 )
-def test_groups_equal_those_of_comparing_every_pair(large_scale, settings):
+def test_groups_equal_those_of_comparing_every_pair(large_scale, settings, broadcast_texts):
     documents = [*families(random.Random(1)), *ODD_DOCUMENTS, (500, LONG_TEXT + " And more.")]
-    with checked_writes(large_scale):
+    with checked_writes(large_scale), mock.patch.object(jaccard, "MAX_BROADCAST_TEXTS", broadcast_texts):
         groups = similarity_groups(with_clashing_columns(table(large_scale, documents)), settings)
     assert_rows(groups, groups_by_every_pair(documents, settings))
 
@@ -142,6 +143,21 @@ def test_the_work_on_a_template_family_grows_with_its_members_not_with_their_pai
     assert_rows(groups.select("component_id", "n_members").distinct(), [(0, len(many))])
 
 
+def test_the_sieve_rules_out_unrelated_texts_but_no_partner(spark):
+    chance, sieved = random.Random(7), []
+    texts = [prose(chance, 150) for _ in range(300)]
+    documents = list(enumerate([*texts, *texts[:50], *(f"{text} {prose(chance, 30)}" for text in texts[:10])]))
+
+    def counted(*arguments):
+        sieved.append(sieve(*arguments).count())
+        raise InterruptedError
+
+    sieve = jaccard._sieved
+    with mock.patch.object(jaccard, "_sieved", counted), pytest.raises(InterruptedError):
+        similarity_groups(table(spark, documents))
+    assert sieved == [20]
+
+
 def one_per_batch(texts):
     return (pa.record_batch({"doc_id": [0], "text_hash": [0], "text": [text]}) for text in texts)
 
