@@ -84,8 +84,9 @@ def _edges_below(frontier: DataFrame) -> DataFrame:
 
     A word walks its own trie without an edit, so those states are just the words below each node.
     """
-    filed = frontier.where("edits = 0 AND depth = length(word)").withColumn("rest", F.expr("substr(word, position + 1)"))
-    spans = filed.groupBy(*NODE, F.left("rest", F.lit(1))).agg(*named(low="min(rest)", high="max(rest)", other_n="max(n)"))
+    filed = frontier.where("edits = 0 AND depth = length(word)").selectExpr("*", "substr(word, position + 1) AS rest")
+    extremes = named(low="min(rest)", high="max(rest)", other_n="max(n)")
+    spans = filed.groupBy(*NODE, F.left("rest", F.lit(1))).agg(*extremes)
     low, high = F.col("low"), F.col("high")
     label = F.when(low == high, low).otherwise(F.left(low, _common_length(low, high)))
     return spans.select(*NODE, "other_n", label.alias("label"))
@@ -150,7 +151,8 @@ def group_variants(uses: DataFrame, rules: VariantRules = VariantRules()) -> Dat
 
     def build() -> DataFrame:
         counts = uses.groupBy(text_of("word").alias("word")).agg(*named(n="count(*)"))
-        vocabulary = materialize(counts.where(F.col("n") >= rules.min_count)).where(F.length("word") >= rules.min_length)
+        recurring = materialize(counts.where(F.col("n") >= rules.min_count))
+        vocabulary = recurring.where(F.length("word") >= rules.min_length)
         both_ways = "stack(2, word, other, other_n, other, word, n) AS (word, other, other_n)"
         best = F.min(F.struct(*named(rank="-other_n", form="other", form_n="other_n")))
         near = near_pairs(vocabulary).selectExpr(both_ways).groupBy("word").agg(*named(n_near="count(*)", best=best))
