@@ -58,8 +58,9 @@ SIEVE_MARGIN = 0.2
 # Sets whose sizes differ by this factor have different typical sets.
 SIZE_CLASS_RATIO = 1.05
 
-# Contraction goes on while the exact pass would join more rows per prefix entry, and each round saves this share.
-MEETINGS_PER_ENTRY, LEAST_SAVING = 8, 0.2
+# Contraction begins if the exact pass would join more rows per prefix entry than the first number. It goes on
+# down to the second, for as long as each round saves the given share.
+MANY_MEETINGS, FEW_MEETINGS, LEAST_SAVING = 8, 1.5, 0.2
 
 # In a round the sets are sorted in so many orders, each by so many min-hashes, and meet so many predecessors.
 ORDERS, HASHES_PER_ORDER, PREDECESSORS = 4, 24, 2
@@ -229,7 +230,7 @@ class _Contest:
         return per_gram.selectExpr("sum(double(count) * n_cells) / sum(count)").first()[0] or 0
 
     def crowded_nodes(self) -> DataFrame:
-        crowded = materialize(self._cells_per_gram().where(F.col("n_cells") > MEETINGS_PER_ENTRY))
+        crowded = materialize(self._cells_per_gram().where(F.col("n_cells") > FEW_MEETINGS))
         return lookup(self.entries, crowded, "gram", "left_semi").select("node").distinct()
 
     def pairs_across(self) -> DataFrame:
@@ -321,7 +322,7 @@ def _grouped_members(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         for seed in count():
             contest = _Contest.of(index.prefixes, labels, settings.percent)
             before, meetings = meetings, contest.meetings_per_entry()
-            if not MEETINGS_PER_ENTRY < meetings <= (1 - LEAST_SAVING) * before:
+            if not (FEW_MEETINGS if seed else MANY_MEETINGS) < meetings <= (1 - LEAST_SAVING) * before:
                 return index.grouped_members(extended(contest.pairs_across()))
             labels = extended(index.pairs_of_neighbours(contest.crowded_nodes(), labels, seed))
 

@@ -139,7 +139,7 @@ def test_the_work_on_a_template_family_grows_with_its_members_not_with_their_pai
     few, many = from_one_template(1_000), from_one_template(8_000)
     assert_rows(work_and_groups(few)[2], groups_by_every_pair(few, JoinSettings(3, 90)))
     joined, compared, groups = work_and_groups(many)
-    assert joined < 200 and compared < 20
+    assert joined < 50 and compared < 8
     assert_rows(groups.select("component_id", "n_members").distinct(), [(0, len(many))])
 
 
