@@ -164,10 +164,10 @@ class Furniture(Namer):
 
     def titled_box(self, part: str, inner: str, marked: bool) -> str:
         """Furniture, too, may have an id that spells its heading."""
-        if self.chance(0.7):
+        if self.chance(0.5 if marked else 0.75):
             return self.box(part, self.caption() + inner, marked)
         name, tag, attribute = self.one_of(CUE_TOKENS[part]), self.one_of("div section"), self.one_of("id id class")
-        if self.chance(0.5) or marked and attribute == "id" and name in TOPICS.split():
+        if self.chance(0.65) or marked and attribute == "id" and name in TOPICS.split():
             name = self.compound(name, usual=True)
         return f'<{tag} {attribute}="{name}"><h2>{name} {self.dice.randrange(99)}</h2>{inner}</{tag}>'
 
