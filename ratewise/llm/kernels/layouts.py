@@ -19,6 +19,9 @@ SEMANTIC_TAGS = {
     "comments": "section", "action": "form",
 }
 
+# What half of all pages call these parts.
+USUAL_NAMES = {"advert": "ad", "comments": "comments", "notice": "cookie notice", "sidebar": "related sidebar"}
+
 # Real names of wrappers around a whole page, some of which look like those of furniture.
 WRAPPER_NAMES = "container page wrap row main site-content has-sidebar content-sidebar-wrap"
 
@@ -87,6 +90,9 @@ class Namer:
             return f' id="{self.new_word()}-{self.usual_or_new(CUE_TOKENS["placement"])}"'
         return f' class="{self.style_class()} {self.style_class() * self.chance(0.3)}"'
 
+    def words_for(self, part: str) -> str:
+        return USUAL_NAMES[part] if part in USUAL_NAMES and self.chance(0.5) else CUE_TOKENS[part]
+
     def compound(self, word: str, usual: bool) -> str:
         """A cue with a word that does not change its meaning: a ``usual`` one, another cue, or else any."""
         companion = self.one_of if usual or word in MILD_CUES.split() else self.usual_or_new
@@ -139,7 +145,7 @@ class Furniture(Namer):
         if not (self.chance(self.telling) or marked and tag in ("div", "section")):
             return self.enclosed(tag, inner)
         by_place = part != "content" and not marked and self.chance(0.15)
-        return f"<{tag}{self.telling_name(CUE_TOKENS['placement' if by_place else part])}>{inner}</{tag}>"
+        return f"<{tag}{self.telling_name(self.words_for('placement' if by_place else part))}>{inner}</{tag}>"
 
     def wrapped(self, inner: str, probability: float) -> str:
         while self.chance(probability):
@@ -166,7 +172,7 @@ class Furniture(Namer):
         """Furniture, too, may have an id that spells its heading."""
         if self.chance(0.5 if marked else 0.75):
             return self.box(part, self.caption() + inner, marked)
-        name, tag, attribute = self.one_of(CUE_TOKENS[part]), self.one_of("div section"), self.one_of("id id class")
+        name, tag, attribute = map(self.one_of, (self.words_for(part), "div section", "id id class"))
         if self.chance(0.65) or marked and attribute == "id" and name in TOPICS.split():
             name = self.compound(name, usual=True)
         return f'<{tag} {attribute}="{name}"><h2>{name} {self.dice.randrange(99)}</h2>{inner}</{tag}>'
