@@ -8,7 +8,7 @@ import pyarrow as pa
 from ratewise.llm.kernels.arrays import lists, offsets_of, struct
 from ratewise.llm.kernels.boosting import BoostedTrees
 from ratewise.llm.kernels.dom import Forest
-from ratewise.llm.kernels.names import fit_key_weights, learned_features
+from ratewise.llm.kernels.names import N_LEARNED_FEATURES, fit_key_weights, learned_features
 from ratewise.llm.kernels.node_features import node_features
 
 # Log probabilities are added as integers, so that a page's result cannot depend on the pages beside it.
@@ -60,11 +60,16 @@ class NodeModel:
     @classmethod
     def fit(cls, nodes: pa.Table, trees: int, depth: int, rate: float) -> "NodeModel":
         """The trees see each ``page`` through weights learned on others, and so learn what to do with unknown names."""
-        features, names = (nodes[column].combine_chunks() for column in ("features", "keys"))
-        keys, kept = (names.flatten().to_numpy(), offsets_of(names.value_lengths())), nodes["kept"].to_numpy()
-        fold = nodes["page"].to_numpy() % FOLDS
-        per_fold = [learned_features(fit_key_weights(*keys, kept, fold != own), *keys) for own in range(FOLDS)]
-        rows = np.hstack([features.flatten().to_numpy().reshape(len(nodes), -1), np.choose(fold[:, None], per_fold)])
+        names, kept, fold = nodes["keys"].combine_chunks(), nodes["kept"].to_numpy(), nodes["page"].to_numpy() % FOLDS
+        keys = names.flatten().to_numpy(), offsets_of(names.value_lengths())
+        width = len(nodes["features"][0])
+        rows = np.empty((len(nodes), width + N_LEARNED_FEATURES), np.float32)
+        lots = [lot.flatten().to_numpy().reshape(-1, width) for lot in nodes["features"].chunks]
+        np.concatenate(lots, out=rows[:, :width])
+        for held_out in (fold == own for own in range(FOLDS)):
+            unseen, weights = names.filter(held_out), fit_key_weights(*keys, kept, ~held_out)
+            unseen_keys = unseen.flatten().to_numpy(), offsets_of(unseen.value_lengths())
+            rows[held_out, width:] = learned_features(weights, *unseen_keys)
         return cls(fit_key_weights(*keys, kept, fold >= 0), BoostedTrees.fit(rows, kept, trees, depth, rate))
 
     def extract(self, pages: pa.Array) -> pa.Array:

@@ -45,6 +45,7 @@ HARMLESS_CUES = CONTENT_CUE | 1 << CUES.index("placement")
 
 # Keys are hashed into one group per source, and one more for the tokens that share a name with a cue.
 KEY_GROUPS, KEYS_PER_GROUP = len(SOURCES) + 1, 1 << 18
+N_LEARNED_FEATURES = 3 * KEY_GROUPS + 1
 
 
 class Naming(NamedTuple):
