@@ -21,7 +21,7 @@ from ratewise.operators.joins import lookup
 from ratewise.runtime import materialize, scratch_scope, union_all
 
 TAGGED_TYPE = "score double, peaks array<double>, spans array<struct<start: bigint, end: bigint, probability: double>>"
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 THRESHOLD = 0.7
 TRAINING_PIECE_CHARS = 1 << 17
 
