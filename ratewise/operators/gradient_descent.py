@@ -1,35 +1,15 @@
-"""Item and user effects by gradient descent on the penalized squared error."""
+"""Item and user effects by gradient descent on the penalized squared error.
+
+A step takes a user's effect a fixed share of the way to its best value, which is linear in the item
+effects. After any number of steps it therefore follows from the ``trail`` of each item, a fading sum
+of its earlier effects, and only the items have to be stored between steps.
+"""
 
 from pyspark.sql import DataFrame
 
-from ratewise.functions import named
 from ratewise.operators.effects import DEFAULT_PENALTY
-from ratewise.operators.joins import lookup
-from ratewise.operators.propagation import cached_edges
 from ratewise.operators.rating_matrix import RatingMatrix
-from ratewise.runtime import IterationState, materialize, measured
-
-STEPS_PER_STORED_STATE = 4
-
-# Items and users share one table, in which this tells an item from a user with the same number.
-KEY = ("is_item", "key_id")
-SOURCE_KEY = ("from_item", "from_id")
-
-
-def _key_of(id_column: str, names: tuple[str, str] = KEY) -> list[str]:
-    return [f"{id_column == 'item_id'} AS {names[0]}", f"{id_column} AS {names[1]}"]
-
-
-def _step_towards(matrix: RatingMatrix, target: str, other: str, rate: float, penalty: float) -> DataFrame:
-    """One step of the ``target`` effects as a sparse linear map: each becomes ``sum(weight * effect + constant)``."""
-    totals = measured(matrix.totals(target).selectExpr(target, "s AS key_sum", f"{rate}D / (n + {penalty}D) AS step"))
-    from_itself = totals.selectExpr(
-        *_key_of(target), *_key_of(target, SOURCE_KEY), f"{1 - rate}D AS weight", "step * key_sum AS constant"
-    )
-    from_partners = lookup(matrix.pairs, totals, target).selectExpr(
-        *_key_of(target), *_key_of(other, SOURCE_KEY), "-step * n AS weight", "0D AS constant"
-    )
-    return from_itself.unionByName(from_partners)
+from ratewise.runtime import IterationState, materialize, union_all
 
 
 def descend(train: DataFrame, steps: int = 20, rate: float = 0.5, penalty: float = DEFAULT_PENALTY) -> DataFrame:
@@ -38,18 +18,22 @@ def descend(train: DataFrame, steps: int = 20, rate: float = 0.5, penalty: float
     An effect moves by ``rate`` times its negative gradient over its curvature, ``n + penalty``, so
     the same rate suits keys with one rating and keys with millions.
     """
-    matrix = RatingMatrix.of(train)
-    items, users = (matrix.totals(column).selectExpr(*_key_of(column), "n") for column in ("item_id", "user_id"))
-    keys = items.unionByName(users)
-    item_step = _step_towards(matrix, "item_id", "user_id", rate, penalty)
-    user_step = _step_towards(matrix, "user_id", "item_id", rate, penalty)
-    linear_map = materialize(item_step.unionByName(user_step))
-
-    effects, state = keys.selectExpr(*KEY, "0D AS effect"), IterationState(train.sparkSession)
-    with cached_edges(linear_map, SOURCE_KEY, KEY, matrix.n_items + matrix.n_users) as edges:
-        for step in range(1, steps + 1):
-            arriving = edges.gather(effects.toDF(*SOURCE_KEY, "effect"))
-            effects = arriving.agg(*named(effect="sum(weight * effect + constant)"))
-            if step % STEPS_PER_STORED_STATE == 0 or step == steps:
-                effects = state.store(effects)
-    return effects.join(keys, list(KEY)).selectExpr("if(is_item, 'item', 'user') AS kind", "key_id", "n", "effect")
+    matrix, state = RatingMatrix.of(train), IterationState(train.sparkSession)
+    items = matrix.totals("item_id").selectExpr("item_id", "n", "0D AS effect", "0D AS trail")
+    effect = f"{1 - rate}D * effect + {rate}D * best AS effect"
+    trail = f"{1 - rate}D * trail + {rate}D * effect AS trail"
+    with matrix.both_ways() as (to_users, to_items):
+
+        def users_after(done: int, items: DataFrame) -> DataFrame:
+            reached = f"({1 - (1 - rate) ** done}D * s - trail) / (n + {penalty}D) AS effect"
+            return to_users.weighted_sums(items.select("item_id", "trail")).selectExpr("user_id", "n", reached)
+
+        for done in range(steps):
+            sums = to_items.weighted_sums(users_after(done, items).drop("n"))
+            best = sums.selectExpr("item_id", f"(s - effect) / (n + {penalty}D) AS best")
+            items = state.store(items.join(best, "item_id").selectExpr("item_id", "n", trail, effect))
+        users = materialize(users_after(steps, items))
+    return union_all(
+        table.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS key_id", "n", "effect")
+        for kind, table in (("item", items), ("user", users))
+    )

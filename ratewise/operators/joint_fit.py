@@ -49,17 +49,17 @@ def _with_genres_effect(items: DataFrame, effect: str) -> DataFrame:
 
 
 def _user_effect(offset: str, penalty: float) -> str:
-    """A user's best effect, given the column with what the item and genres effects add up to."""
-    return f"sum(s - n * {offset}) / (sum(n) + {penalty}D)"
+    """A user's best effect, given the column with what the item and genres effects of their rows add up to."""
+    return f"(s - {offset}) / (n + {penalty}D)"
 
 
 def _best_user_effects(to_users: Edges, items: DataFrame, penalty: float) -> DataFrame:
     offsets = items.selectExpr("item_id", "b_i + b_g AS offset")
-    return to_users.gather(offsets).agg(*named(n="sum(n)", s="sum(s)", b_u=_user_effect("offset", penalty)))
+    return to_users.weighted_sums(offsets).select("user_id", "n", "s", *named(b_u=_user_effect("offset", penalty)))
 
 
-def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame, t: str = "sum(s - n * b_u)") -> DataFrame:
-    remainders = to_items.gather(users.select("user_id", "b_u")).agg(*named(t=t))
+def _with_new_remainders(to_items: Edges, users: DataFrame, items: DataFrame, t: str = "s - b_u") -> DataFrame:
+    remainders = to_items.weighted_sums(users.select("user_id", "b_u")).select("item_id", *named(t=t))
     return materialize(remainders.join(items.drop("t"), "item_id"))
 
 
@@ -90,7 +90,7 @@ def _backfitted_users(items: DataFrame, to_users: Edges, passes: int, penalty: f
     offsets = items.select("item_id", *(f"offset{k}" for k in range(passes)))
     effects = {f"user_effect{k}": _user_effect(f"offset{k}", penalty) for k in range(passes)}
     parts = {f"part{k}": _user_part(f"user_effect{k}", penalty) for k in range(passes)}
-    users = materialize(to_users.gather(offsets).agg(*named(n="sum(n)", s="sum(s)", **effects)))
+    users = materialize(to_users.weighted_sums(offsets).select("user_id", "n", "s", *named(**effects)))
     return users.select("*", *named(**parts))
 
 
@@ -121,9 +121,9 @@ def _best_item_effects(items: DataFrame, penalty: float) -> DataFrame:
 
 def _with_response(users: DataFrame, items: DataFrame, to_users: Edges, to_items: Edges, penalty: float) -> DataFrame:
     """Add ``response``: how much of its ``move`` a step along ``direction`` settles, once the items have followed."""
-    pushed = _with_new_remainders(to_items, users.selectExpr("user_id", "direction AS b_u"), items, t="-sum(n * b_u)")
+    pushed = _with_new_remainders(to_items, users.selectExpr("user_id", "direction AS b_u"), items, t="-b_u")
     offsets = _best_item_effects(pushed, penalty).selectExpr("item_id", "b_i + b_g AS offset")
-    returned = to_users.gather(offsets).agg(*named(returned="sum(n * offset)"))
+    returned = to_users.weighted_sums(offsets).selectExpr("user_id", "offset AS returned")
     return users.join(returned, "user_id").selectExpr(*users.columns, "direction + returned / scale AS response")
 
 
