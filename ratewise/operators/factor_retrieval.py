@@ -6,6 +6,9 @@ times the length of the second. Items are cut into blocks in order of falling re
 the first block, which sets the score that any other item has to beat, and then only those further
 blocks whose reach could beat it. The penalty keeps the reach of the many rarely rated items small,
 so nearly all blocks are ruled out for nearly all users.
+
+A visit to a block costs a shuffled row, so blocks are large. Within one, users of similar taste are
+taken together, and score only the items that can be among the best for some of them.
 """
 
 import math
@@ -16,15 +19,15 @@ from pyspark.sql import functions as F
 from ratewise.functions import named
 from ratewise.functions.numeric import NOISE
 from ratewise.functions.ratings import PAIR
-from ratewise.kernels.factors import best_unseen
+from ratewise.kernels.retrieval import best_unseen
 from ratewise.operators.charts import CHART_LENGTH
 from ratewise.operators.factors import FactorModel, factor_names
 from ratewise.operators.joins import lookup
 from ratewise.operators.ranking import first_rows_per_group, number_rows
-from ratewise.runtime import materialize, measured, partitions_for
+from ratewise.runtime import materialize, measured, partitions_for, releasing_shuffles
 
-ITEMS_PER_BLOCK = 512
-USERS_PER_GROUP = 2_048
+ITEMS_PER_BLOCK = 65_536
+USERS_PER_GROUP = 65_536
 
 # Reach is looked up only at blocks this far apart, which keeps the list short for any catalogue.
 STOP_SPACING = 1.25
@@ -59,14 +62,15 @@ def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k:
     seen = rated.groupBy("user_id", "block").agg(*named(seen=F.collect_set("item_id")))
     grouped = lookup(visits, sizes, "block").withColumn("group", F.expr("pmod(xxhash64(user_id), groups)"))
     visitors = grouped.join(seen, ["user_id", "block"], "left")
-    copies = lookup(grouped.select("block", "group").distinct(), blocks, "block")
+    copies = blocks.join(sizes, "block").selectExpr("block", "explode(sequence(0L, groups - 1)) AS group", "members")
     # An explicit count keeps Spark from merging these partitions, which are small but costly.
     tasks, key = partitions_for(visits), ("block", "group")
     left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))
     best = left.cogroup(right).applyInArrow(
         lambda users, block: best_unseen(users, block, k), "user_id bigint, item_id bigint, score double"
     )
-    return materialize(best)
+    with releasing_shuffles(visits.sparkSession):
+        return materialize(best)
 
 
 def _blocks_within_reach(items: DataFrame, needed: Column, block_size: int) -> Column:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from ratewise.kernels.retrieval import leaves
 from ratewise.operators.factor_retrieval import top_unseen_by_factors
 from ratewise.operators.factors import FactorModel
 from ratewise.operators.profiling import activity
@@ -61,3 +62,13 @@ def test_pruning_blocks_loses_no_better_item(large_scale, rated, block_size):
     )
     assert_rows(lists, expected)
     assert_scalable_plan(lists)
+
+
+def test_users_of_similar_taste_score_a_small_share_of_a_block_and_miss_none_of_their_best():
+    chance = np.random.default_rng(1)
+    users, items = np.c_[np.ones(4_000), chance.normal(size=(4_000, 2))], chance.normal(size=(3_000, 3))
+    places, best = chance.integers(1, 11, len(users)), np.argsort(-users @ items.T)[:, :10]
+    parts = list(leaves(users, items, places, np.full(len(users), -np.inf)))
+    assert sorted(row for rows, _ in parts for row in rows) == list(range(len(users)))
+    assert all(np.isin(best[row, : places[row]], columns).all() for rows, columns in parts for row in rows)
+    assert sum(len(rows) * len(columns) for rows, columns in parts) < 0.2 * len(users) * len(items)
