@@ -1,50 +1,91 @@
 """Experiments that fit the effect model many times over: per seed, year, training share or order.
 
-Where the fits differ only in their rows, they share their passes. For a fixed few runs, each row is
-repeated for those that it belongs to, and the run becomes part of every key.
+Where the fits differ only in their rows, they share their passes: each run has columns of its own, so a
+rating goes to its item once and to its user once, however many runs it belongs to.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
 from ratewise.functions.dates import is_plausible_time, utc_date
+from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import rmse
-from ratewise.operators.effects import (
-    DEFAULT_PENALTY,
-    GENRES,
-    ITEM,
-    STANDARD_TERMS,
-    EffectModel,
-    Term,
-    fit_effects,
-    is_known,
-    separately_per,
-)
-from ratewise.operators.joins import lookup_all
+from ratewise.operators.effects import CHECKED_RATING, DEFAULT_PENALTY, EffectModel, Term, fit_effects
+from ratewise.operators.joins import Side, lookup_all
+from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
-from ratewise.runtime import literal_table, map_concurrently, materialize, spread, union_all
+from ratewise.runtime import cached, literal_table, map_concurrently, materialize, spread, union_all
 
-BACKTEST_SCHEMA = "rating_year int, n_fit bigint, n_scored bigint, n_cold bigint, rmse double"
+ERROR_SCHEMA = "n_fit bigint, n_scored bigint, n_cold bigint, rmse double"
 
 
-def _fit_per_run(run: str, train: DataFrame, movies: DataFrame, penalty: float) -> tuple[EffectModel, DataFrame]:
-    """One standard model per value of ``run``, and each one's number of rows ``n_fit``."""
-    terms = separately_per(run)
-    model = fit_effects(train, movies, terms, penalty)
-    return model, model.effects[terms[0]].selectExpr(run, "n AS n_fit")
+class _Run(NamedTuple):
+    """SQL conditions for the rows that one model is ``fitted`` to, and for those that are ``scored`` with it."""
 
+    label: float
+    fitted: str
+    scored: str
 
-def _errors_per_run(run: str, train: DataFrame, test: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
-    """``(<run>, n_fit, n_scored, n_cold, rmse)`` on all test rows, unseen keys adding nothing."""
-    model, sizes = _fit_per_run(run, train, movies, penalty)
-    measures = named(n_scored="count(*)", n_cold=F.count_if(~is_known()), rmse=rmse())
-    return sizes.join(model.transform(test, movies, fallback=True).groupBy(run).agg(*measures), run)
+
+def _errors_of_runs(
+    rows: DataFrame, movies: DataFrame, runs: Sequence[_Run], label: str, penalty: float, known_only: bool = False
+) -> DataFrame:
+    """The column declared by ``label`` and ``ERROR_SCHEMA``, for one standard model per run.
+
+    An unseen key adds nothing to a prediction. With ``known_only``, cold rows are not scored.
+    """
+    spark, schema = rows.sparkSession, f"{label}, {ERROR_SCHEMA}"
+    if not runs:
+        return literal_table(spark, [], schema)
+
+    def each(*templates: str) -> list[str]:
+        return [template.format(k=k, **run._asdict()) for template in templates for k, run in enumerate(runs)]
+
+    def listed(template: str) -> str:
+        return f"array({', '.join(each(template))})"
+
+    sums = each("count_if({fitted}) AS n{k}", f"sum({CHECKED_RATING}) FILTER (WHERE {{fitted}}) AS total{{k}}")
+    items = rows.groupBy("item_id").agg(*named(n="count(*)"), *map(F.expr, sums))
+    genres = [] if "genres" in rows.columns else ["genres"]
+    items = materialize(items.join(movies.select("item_id", "genres"), "item_id", "left") if genres else items)
+    sizes, means = items.selectExpr(listed("coalesce(sum(n{k}), 0)"), listed("sum(total{k}) / sum(n{k})")).first()
+    of_item = Side(items.select("item_id", *genres, *each("n{k}", "total{k}")), ("item_id",), counts=items)
+    item_errors = [
+        f"rating - {mu} - coalesce((total{k} - n{k} * {mu}) / (nullif(n{k}, 0) + {penalty}D), 0) AS e{k}"
+        for k, mu in enumerate(map(double_literal, means))
+    ]
+
+    users = Salting.measure(rows, ["user_id"])
+    by_user = users.cluster(lookup_all(rows, [of_item])).drop("item_id").sortWithinPartitions(*users.shuffle_keys)
+    effect = f"sum(e{{k}}) FILTER (WHERE {{fitted}}) / (nullif(count_if({{fitted}}), 0) + {penalty}D)"
+    known = "(n{k} > 0 AND b_u{k} IS NOT NULL)"
+    with cached(by_user):
+        errors = by_user.selectExpr("*", *item_errors)
+        user_effects = errors.groupBy("user_id").agg(*map(F.expr, each(f"{effect} AS b_u{{k}}")))
+        errors = errors.join(users.replicate(user_effects).hint("merge"), list(users.shuffle_keys)).selectExpr(
+            *dict.fromkeys(["genres", *rows.drop(*PAIR).columns]),
+            *each("e{k} - coalesce(b_u{k}, 0) AS e{k}", f"NOT {known} AS cold{{k}}"),
+            *each(f"({{scored}}) AND {known if known_only else 'true'} AS scored{{k}}"),
+        )
+        # The genres effect is constant in its group, so the error that it leaves follows from the group's sums.
+        group_sums = each(
+            f"coalesce({effect}, 0) AS b_g{{k}}",
+            "count_if(scored{k}) AS n{k}",
+            "count_if(scored{k} AND cold{k}) AS n_cold{k}",
+            "sum(e{k}) FILTER (WHERE scored{k}) AS total{k}",
+            "sum(e{k} * e{k}) FILTER (WHERE scored{k}) AS sse{k}",
+        )
+        sse = "sse{k} - least(b_g{k} * (2 * total{k} - n{k} * b_g{k}), sse{k})"
+        measures = ("coalesce(sum(n{k}), 0)", "coalesce(sum(n_cold{k}), 0)", f"sqrt(sum({sse}) / sum(n{{k}}))")
+        scores = errors.groupBy("genres").agg(*map(F.expr, group_sums)).selectExpr(*map(listed, measures)).first()
+    return literal_table(spark, zip((run.label for run in runs), sizes, *scores), schema)
 
 
 def repeated_holdout(
@@ -55,55 +96,18 @@ def repeated_holdout(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """``(seed, n_fit, n_scored, rmse)`` on the warm rows of one stratified hold-out per seed."""
-    rows = repeated_samples(ratings, [Draw(seed, share) for seed in seeds])
-    model, sizes = _fit_per_run("seed", rows.where("NOT held"), movies, penalty)
-    scored = model.transform_known(rows.where("held"), movies)
-    return (
-        literal_table(ratings.sparkSession, zip(seeds), "seed int")
-        .join(sizes, "seed", "left")
-        .join(scored.groupBy("seed").agg(*named(n_scored="count(*)", rmse=rmse())), "seed", "left")
-        .fillna(0, ["n_fit", "n_scored"])
-    )
-
-
-def _effects_by_year(rows: DataFrame, term: Term, means: Mapping[int, float], penalty: float) -> DataFrame:
-    """Per key an array of effects, one for each year of ``means``; null where the key has no earlier row."""
-    fitted = [earlier.name for earlier in STANDARD_TERMS if earlier.name in rows.columns]
-
-    def effect(slot: int, year: int, mu: float) -> str:
-        residual = " - ".join(["rating", f"{mu}D", *(f"{name}[{slot}]" for name in fitted)])
-        return f"sum({residual}) FILTER (WHERE rating_year < {year}) / (count_if(rating_year < {year}) + {penalty}D)"
-
-    slots = ", ".join(effect(slot, *entry) for slot, entry in enumerate(means.items()))
-    return materialize(rows.groupBy(*term.keys).agg(F.expr(f"array({slots})").alias(term.name)))
+    rows = repeated_samples(ratings, [Draw(seed, share) for seed in seeds]).drop("ts")
+    runs = [_Run(seed, f"NOT held{k}", f"held{k}") for k, seed in enumerate(seeds)]
+    return _errors_of_runs(materialize(rows), movies, runs, "seed int", penalty, known_only=True).drop("n_cold")
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
-    """Score the ratings of each ``rating_year`` with a model of all earlier years.
-
-    The models are slots of arrays, so a rating is read once per effect however many years follow it.
-    """
+    """Score the ratings of each ``rating_year`` with a model of all earlier years."""
     year = F.year(utc_date(F.col("ts"))).alias("rating_year")
     dated = spread(ratings.where(is_plausible_time(F.col("ts"))).select(*PAIR, "rating", year))
-    means, sizes, n_fit, total = {}, [], 0, 0.0
-    for rating_year, n, stars in sorted(dated.groupBy("rating_year").agg(F.count("*"), F.sum("rating")).collect()):
-        if n_fit:
-            means[rating_year] = total / n_fit
-            sizes.append((rating_year, n_fit, len(sizes), total / n_fit))
-        n_fit, total = n_fit + n, total + stars
-    if not means:
-        return literal_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
-
-    sides = [ITEM.side(movies.select("item_id", "genres"))]
-    for term in STANDARD_TERMS:
-        needed = sides if term == GENRES else sides[1:]
-        sides.append(term.side(_effects_by_year(lookup_all(dated, needed), term, means, penalty)))
-    models = literal_table(ratings.sparkSession, sizes, "rating_year int, n_fit bigint, slot int, mu double")
-    own_effects = {term.name: F.expr(f"{term.name}[slot]") for term in STANDARD_TERMS}
-    scored = lookup_all(dated, sides).join(F.broadcast(models), "rating_year").withColumns(own_effects)
-    prediction = F.expr(" + ".join(["mu", *(f"coalesce({name}, 0)" for name in own_effects)]))
-    measures = named(n_scored="count(*)", n_cold=F.count_if(~is_known()), rmse=rmse(prediction))
-    return scored.groupBy("rating_year", "n_fit").agg(*measures)
+    years = sorted(dated.select("rating_year").distinct().collect())[1:]
+    runs = [_Run(year, f"rating_year < {year}", f"rating_year = {year}") for (year,) in years]
+    return _errors_of_runs(dated, movies, runs, "rating_year int", penalty)
 
 
 def errors_by_training_share(
@@ -115,10 +119,10 @@ def errors_by_training_share(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Score all test rows with models of a growing ``share`` of the training pairs, each containing the last."""
-    nested = with_folds(train, seed, steps).selectExpr("*", f"explode(sequence(own_fold + 1, {steps})) AS parts")
-    repeated = test.selectExpr("*", f"explode(sequence(1L, {steps})) AS parts")
-    errors = _errors_per_run("parts", nested, repeated, movies, penalty)
-    return errors.selectExpr(f"parts / {steps} AS share", "* EXCEPT (parts)")
+    columns = [*PAIR, "rating", *({"genres"} & set(train.columns) & set(test.columns))]
+    rows = with_folds(train.select(columns), seed, steps).union(test.selectExpr(*columns, f"{steps}L"))
+    runs = [_Run(parts / steps, f"own_fold < {parts}", f"own_fold = {steps}") for parts in range(1, steps + 1)]
+    return _errors_of_runs(rows, movies, runs, "share double", penalty).where("n_fit > 0 AND n_scored > 0")
 
 
 def compare_orders(

@@ -216,13 +216,10 @@ def stratified_sample(rows: DataFrame, draw: Draw) -> DataFrame:
 
 
 def repeated_samples(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
-    """Every usable rating once per draw, with the draw's ``seed`` and whether it is ``held`` there."""
+    """Add to usable ratings whether each of the draws holds them out, as ``held0``, ``held1``, ..."""
     prepared = _prepare(rows, draws)
-
-    def outcome(draw: Draw) -> Column:
-        return F.struct(F.lit(draw.seed).alias("seed"), _carry_out(prepared, draw).held.alias("held"))
-
-    return prepared.select(*rows.columns, F.inline(F.array(*map_concurrently(rows.sparkSession, outcome, draws))))
+    outcomes = map_concurrently(rows.sparkSession, lambda draw: _carry_out(prepared, draw), draws)
+    return prepared.select(*rows.columns, *(outcome.held.alias(f"held{k}") for k, outcome in enumerate(outcomes)))
 
 
 def hold_out(rows: DataFrame, draw: Draw) -> Holdout:
