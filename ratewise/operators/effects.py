@@ -15,7 +15,7 @@ from ratewise.functions import named
 from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.joins import Side, lookup_all
-from ratewise.runtime import literal_table, map_concurrently, materialize
+from ratewise.runtime import fits_broadcast, literal_table, map_concurrently, materialize
 
 DEFAULT_PENALTY = 5.0
 CHECKED_RATING = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
@@ -37,6 +37,10 @@ class Term:
     def side(self, table: DataFrame) -> Side:
         return Side(table, self.keys, match_nulls=not set(self.keys) <= set(PAIR))
 
+    def is_of_movie(self, rows: DataFrame) -> bool:
+        """Whether a row's movie decides its key: each column is the item id or has to come from the movie list."""
+        return all(key == "item_id" or key not in rows.columns for key in self.keys)
+
 
 ITEM = Term("b_i", ("item_id",))
 USER = Term("b_u", ("user_id",))
@@ -91,7 +95,7 @@ class EffectModel:
         self, train: DataFrame, term: Term, movies: DataFrame | None = None, weight: str | None = None
     ) -> "EffectModel":
         """This model plus one more effect, fitted to what it leaves unexplained in ``train``."""
-        return self._with_effect(term, self._key_totals(train, term, movies, weight))
+        return self.with_effect(term, self._key_totals(train, term, movies, weight))
 
     def _sides(self, rows: DataFrame, movies: DataFrame | None, more_keys: Sequence[str] = ()) -> list[Side]:
         """What to look up to give ``rows`` all effects, and also the columns ``more_keys``."""
@@ -104,15 +108,34 @@ class EffectModel:
         return sides
 
     def _key_totals(self, train: DataFrame, term: Term, movies: DataFrame | None, weight: str | None) -> DataFrame:
-        """Per key, the row count and the sum of the ratings less the effects so far."""
-        remainder = " - ".join([CHECKED_RATING, *(earlier.name for earlier in self.effects)])
-        sums = named(n=f"sum({weight or 1})", total=f"sum({weight or 1} * ({remainder}))")
-        # The effects so far have counted these very rows, so finding their hot keys takes no pass.
-        counts = {earlier.keys: table for earlier, table in self.effects.items()}
-        sides = [replace(side, counts=counts.get(side.keys)) for side in self._sides(train, movies, term.keys)]
-        return materialize(lookup_all(train, sides).groupBy(*term.keys).agg(*sums))
-
-    def _with_effect(self, term: Term, totals: DataFrame) -> "EffectModel":
+        """Per key, the row count and the sum of the ratings less the effects so far.
+
+        Where the movie decides the key and lookups would shuffle, the ratings are summed per movie first.
+        """
+        of_movies = {earlier: table for earlier, table in self.effects.items() if earlier.is_of_movie(train)}
+        others = {earlier: table for earlier, table in self.effects.items() if earlier not in of_movies}
+        by_movie, by_row = replace(self, effects=of_movies), replace(self, effects=others)
+        rows = train.withColumns({"rating": F.expr(CHECKED_RATING), "_times": F.expr(weight or "1")})
+        sums = named(n="sum(_times)", total="sum(_times * rating)")
+        needed = [key for later in (*others, term) for key in later.keys]
+        if term.is_of_movie(train) and all(key in train.columns for other in others for key in other.keys):
+            if not all(fits_broadcast(side.table) for side in by_movie._sides(train, movies, needed)):
+                items = materialize(by_row._less_effects(rows).groupBy("item_id").agg(*sums))
+                rows = items.selectExpr("item_id", "n AS _times", "coalesce(try_divide(total, n), 0) AS rating")
+                by_row, needed = replace(self, effects={}), term.keys
+        remainders = by_row._less_effects(by_movie._less_effects(rows, movies, needed))
+        return materialize(remainders.groupBy(*term.keys).agg(*sums))
+
+    def _less_effects(self, rows: DataFrame, movies: DataFrame | None = None, keys: Sequence[str] = ()) -> DataFrame:
+        """The training ``rows`` with all effects taken off their ``rating``, and with the columns ``keys``."""
+        # The effects have counted these very rows, so finding their hot keys takes no pass.
+        counts = {term.keys: table for term, table in self.effects.items()}
+        sides = [replace(side, counts=counts.get(side.keys)) for side in self._sides(rows, movies, keys)]
+        remainder = " - ".join(["rating", *(term.name for term in self.effects)])
+        return lookup_all(rows, sides).withColumn("rating", F.expr(remainder))
+
+    def with_effect(self, term: Term, totals: DataFrame) -> "EffectModel":
+        """This model plus one more effect, given each key's ``n`` and ``total`` of ratings less earlier effects."""
         residual_sum = f"total - n * {double_literal(self.mu)}"
         effect = f"({residual_sum}) / (n + {self.penalty if term.penalized else 0}D)"
         table = totals.selectExpr(*term.keys, "n", f"{residual_sum} AS s", f"{effect} AS {term.name}")
@@ -154,7 +177,7 @@ def fit_effects(
     blank = EffectModel(mu=None, n_fit=0, penalty=float(penalty))
     totals = blank._key_totals(train, first, movies, weight)
     mu, n_fit = totals.selectExpr("sum(total) / sum(n)", "coalesce(sum(n), 0)").first()
-    model = replace(blank, mu=mu, n_fit=n_fit)._with_effect(first, totals)
+    model = replace(blank, mu=mu, n_fit=n_fit).with_effect(first, totals)
     for term in later:
         model = model.extend(train, term, movies, weight)
     return model

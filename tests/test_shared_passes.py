@@ -30,3 +30,10 @@ def dated(catalog):
 def test_all_seeds_share_one_copy_of_each_rating(catalogs):
     catalog = catalogs["ordinary"]
     assert rows_brought_to_users(tuning.repeated_holdout_rmse, catalog) == [catalog.usable_ratings().count()]
+
+
+def test_large_ratings_are_summed_per_movie_before_they_meet_the_movie_list(catalogs):
+    catalog = catalogs["hostile"]
+    with checked_writes(catalog.spark) as plans:
+        fit_effects(catalog.usable_ratings(), catalog.movies())
+    assert ["/ratings.parquet" in plan for plan in plans if "/movies.parquet" in plan] == [False]
