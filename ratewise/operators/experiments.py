@@ -5,6 +5,7 @@ rating goes to its item once and to its user once, however many runs it belongs
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from fractions import Fraction
 from itertools import permutations
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from ratewise.functions.dates import is_plausible_time, utc_date
 from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import rmse
-from ratewise.operators.effects import CHECKED_RATING, DEFAULT_PENALTY, EffectModel, Term, fit_effects
+from ratewise.operators.effects import CHECKED_RATING, DEFAULT_PENALTY, ITEM, USER, EffectModel, Term, fit_effects
 from ratewise.operators.joins import Side, lookup_all
 from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
@@ -34,6 +35,9 @@ class _Run(NamedTuple):
     scored: str
 
 
+_Models = dict[tuple[Term, ...], EffectModel]
+
+
 def _errors_of_runs(
     rows: DataFrame, movies: DataFrame, runs: Sequence[_Run], label: str, penalty: float, known_only: bool = False
 ) -> DataFrame:
@@ -125,6 +129,65 @@ def errors_by_training_share(
     return _errors_of_runs(rows, movies, runs, "share double", penalty).where("n_fit > 0 AND n_scored > 0")
 
 
+def _fit_orders_in_turn(train: DataFrame, movies: DataFrame, terms: Sequence[Term], penalty: float) -> _Models:
+    """Orders that start alike share the effects they have in common."""
+    models: _Models = {}
+
+    def fit(order: tuple[Term, ...]) -> EffectModel:
+        if len(order) == 1:
+            return fit_effects(train, movies, order, penalty)
+        return models[order[:-1]].extend(train, order[-1], movies)
+
+    for length in range(1, len(terms) + 1):
+        orders = list(permutations(terms, length))
+        models.update(zip(orders, map_concurrently(train.sparkSession, fit, orders)))
+    return models
+
+
+def _fit_orders_around_users(train: DataFrame, movies: DataFrame, terms: Sequence[Term], penalty: float) -> _Models:
+    """All orders of the user effect and of ``terms`` that the movie decides, with two joins of the ratings.
+
+    Those terms are fitted to sums per movie. One join takes all that can precede the user effect to
+    the users, and one takes all user effects back to the movies.
+    """
+    spark, by_item = train.sparkSession, fit_effects(train, terms=[ITEM], penalty=penalty)
+    blank = replace(by_item, effects={})
+    described = movies.select("item_id", *sorted({key for term in terms for key in term.keys} - {"item_id"}))
+    totals = by_item.effects[ITEM].selectExpr("item_id", "n", f"s + n * {double_literal(blank.mu)} AS total")
+    items = materialize(totals.join(described, "item_id", "left"))
+
+    def extended(model: EffectModel, order: Sequence[Term], sums: DataFrame, total: str) -> EffectModel:
+        rows = sums.selectExpr(*described.columns, "n AS times", f"({total}) / n AS rating")
+        for term in order:
+            model = model.extend(rows, term, weight="times")
+        return model
+
+    heads = [head for length in range(len(terms) + 1) for head in permutations(terms, length)]
+    before = map_concurrently(spark, lambda head: extended(blank, head, items, "total"), heads)
+    offsets = items
+    for k, model in enumerate(before):
+        offsets = replace(model, mu=0.0).transform(offsets, like=items).selectExpr(*offsets.columns, f"pred AS b{k}")
+
+    def summed(effects: DataFrame, source: str, target: str) -> DataFrame:
+        side = Side(effects.select(source, *(f"b{k}" for k in range(len(heads)))), (source,))
+        sums = {f"total{k}": f"sum(rating - b{k})" for k in range(len(heads))}
+        return lookup_all(train, [side]).groupBy(target).agg(*named(n="count(*)", **sums))
+
+    users = materialize(summed(materialize(offsets), "item_id", "user_id"))
+    effects = [f"(total{k} - n * {double_literal(blank.mu)}) / (n + {penalty}D) AS b{k}" for k in range(len(heads))]
+    returned = summed(users.selectExpr("user_id", *effects), "user_id", "item_id")
+    remainders = materialize(returned.join(items.select(described.columns), "item_id"))
+
+    def fit(order: tuple[Term, ...]) -> EffectModel:
+        head, tail = order[: order.index(USER)], order[order.index(USER) + 1 :]
+        k = heads.index(head)
+        model = extended(before[k], tail, remainders, f"total{k}")
+        return model.with_effect(USER, users.selectExpr("user_id", "n", f"total{k} AS total"))
+
+    orders = list(permutations([*terms, USER]))
+    return dict(zip(orders, map_concurrently(spark, fit, orders)))
+
+
 def compare_orders(
     train: DataFrame,
     test: DataFrame,
@@ -132,21 +195,15 @@ def compare_orders(
     terms: Mapping[str, Term],
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
-    """``(key_order, rmse)`` on known rows for every order of the named terms.
-
-    Orders that start alike share the effects they have in common.
-    """
-    models: dict[tuple[str, ...], EffectModel] = {}
-
-    def fit(order: tuple[str, ...]) -> EffectModel:
-        if len(order) == 1:
-            return fit_effects(train, movies, [terms[order[0]]], penalty)
-        return models[order[:-1]].extend(train, terms[order[-1]], movies)
+    """``(key_order, rmse)`` on known rows for every order of the named terms."""
+    of_movies = [term for term in terms.values() if term.is_of_movie(train)]
+    if movies is not None and set(terms.values()) - set(of_movies) == {USER}:
+        models = _fit_orders_around_users(train, movies, of_movies, penalty)
+    else:
+        models = _fit_orders_in_turn(train, movies, list(terms.values()), penalty)
 
     def score(order: tuple[str, ...]) -> DataFrame:
-        return models[order].transform_known(test, movies).agg(*named(key_order=F.lit(",".join(order)), rmse=rmse()))
+        scored = models[tuple(terms[name] for name in order)].transform_known(test, movies)
+        return scored.agg(*named(key_order=F.lit(",".join(order)), rmse=rmse()))
 
-    for length in range(1, len(terms) + 1):
-        orders = list(permutations(terms, length))
-        models.update(zip(orders, map_concurrently(train.sparkSession, fit, orders)))
     return union_all(map_concurrently(train.sparkSession, score, permutations(terms)))

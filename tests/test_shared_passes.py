@@ -32,6 +32,13 @@ def test_all_seeds_share_one_copy_of_each_rating(catalogs):
     assert rows_brought_to_users(tuning.repeated_holdout_rmse, catalog) == [catalog.usable_ratings().count()]
 
 
+def test_all_orders_of_effects_share_two_joins_of_the_ratings(catalogs):
+    catalog = catalogs["ordinary"]
+    with checked_writes(catalog.spark) as plans:
+        tuning.effect_order_comparison(catalog.spark, catalog.folder)
+    assert sum("/ratings.parquet" in plan and "Join" in plan for plan in plans) == 2
+
+
 def test_large_ratings_are_summed_per_movie_before_they_meet_the_movie_list(catalogs):
     catalog = catalogs["hostile"]
     with checked_writes(catalog.spark) as plans:
