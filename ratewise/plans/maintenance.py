@@ -11,7 +11,7 @@ from ratewise.operators import merging
 from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.evaluation import fit_summary
 from ratewise.operators.joins import known_rows
-from ratewise.runtime import map_concurrently, materialize, scratch_scope
+from ratewise.runtime import IterationState, map_concurrently, materialize, scratch_scope, union_all
 from ratewise.sources.catalog import MOVIE_SCHEMA, RATING_SCHEMA, Catalog
 from ratewise.sources.output import Output
 from ratewise.sources.periods import Period, periods_of
@@ -21,6 +21,19 @@ APPENDED_SCHEMA = f"event_id bigint, {RATING_SCHEMA}, received_month date"
 REFRESH_SCHEMA = "refresh_month date, n_fit bigint, n_users bigint, n_items bigint, mu double, rmse double"
 
 
+def _merge_periods(target: KeyedTable, periods: list[Period]) -> None:
+    """Upsert one batch per period. The whole table is searched only once, for the pairs of all of them."""
+    pairs = union_all(period.events.select(*PAIR) for period in periods)
+    touched = target.read(near=pairs).join(pairs, list(PAIR), "left_semi")
+    state = IterationState(target.spark)
+    for period in periods:
+        touched, batch = state.store(touched), target.next_batch()
+        with scratch_scope(target.spark):
+            target.upsert(merging.winning_events(touched, period.events), batch, period.digest)
+        winners = target.upserted_by(batch)
+        touched = touched.join(winners, list(PAIR), "left_anti").unionByName(winners)
+
+
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain a table of what each user currently thinks of each movie, from the history and the feed.
 
@@ -32,11 +45,10 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     target = KeyedTable(spark, Output(spark, output_dir).path("current_ratings"), merging.STANDING_SCHEMA, PAIR)
     target.seed(merging.as_standing(catalog.usable_ratings()))
     merged = target.changes.versions.tagged()
-    for month in periods_of(catalog.table("rating_feed"), received_month()):
-        if month.digest not in merged:
-            with scratch_scope(spark):
-                winners = merging.winning_events(target.read(near=month.events), month.events)
-                target.upsert(winners, target.next_batch(), month.digest)
+    months = periods_of(catalog.table("rating_feed"), received_month())
+    if pending := [month for month in months if month.digest not in merged]:
+        with scratch_scope(spark):
+            _merge_periods(target, pending)
     standing = target.read().where(F.isnotnull("rating"))
     return standing.selectExpr(*RATING_COLUMNS, "if(event_id IS NULL, 'stored', 'feed') AS source")
 

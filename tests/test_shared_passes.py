@@ -44,3 +44,10 @@ def test_large_ratings_are_summed_per_movie_before_they_meet_the_movie_list(cata
     with checked_writes(catalog.spark) as plans:
         fit_effects(catalog.usable_ratings(), catalog.movies())
     assert ["/ratings.parquet" in plan for plan in plans if "/movies.parquet" in plan] == [False]
+
+
+def test_the_stored_ratings_are_searched_once_for_all_months(catalogs):
+    catalog = catalogs["ordinary"]
+    with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+        maintenance.upsert_ratings(catalog.spark, catalog.folder)
+    assert sum("near" in call.kwargs for call in read.call_args_list) == 1
