@@ -16,30 +16,39 @@ MEAN_WITHOUT_PAST = 2.5
 # Time is cut into spans of 2^16 seconds. A century has fewer spans than a span has seconds.
 SPAN_BITS = 16
 
+MAX_ROWS_PER_SPAN = 1_000_000
+
 
 def with_past(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Add the number ``count`` and the ``past_sum`` of ``value`` over the rows of equal ``keys`` and smaller ``ts``.
 
-    Rows are summed per second first. The seconds of a hot key are accumulated span by span, each from
-    the total of the earlier spans, so that no task has to order the whole history of one key.
+    The rows of a hot key are accumulated span by span, each from the total of the earlier spans, so that
+    no task has to order the whole history of one key. If even a span has too many rows for a task, they
+    are summed per second first.
     """
     is_hot = Salting.measure(rows, keys).is_hot() if keys else F.lit(True)
-    per_second = rows.groupBy(*keys, "ts").agg(*named(n="count(*)", total=f"sum({value})"))
-    seconds = materialize(per_second.withColumn("span", F.when(is_hot, F.shiftright("ts", SPAN_BITS))))
+    in_span, sums = (*keys, "span"), named(n="count(*)", total=f"sum({value})")
+    spanned = rows.withColumn("span", F.when(is_hot, F.shiftright("ts", SPAN_BITS)))
+    spans = materialize(spanned.where("span IS NOT NULL").groupBy(*in_span).agg(*sums))
 
-    def before(name: str, group: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(F.lit(0), *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+    def before(term: str, group: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(F.lit(0), *group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(F.expr(term)).over(earlier), F.lit(0))
 
-    in_span = (*keys, "span")
-    spans = seconds.where("span IS NOT NULL").groupBy(*in_span).agg(*named(n="sum(n)", total="sum(total)"))
     starts = spans.select(*in_span, *named(n_start=before("n", keys, "span"), start=before("total", keys, "span")))
-    placed = seconds.join(materialize(starts), list(in_span), "left").fillna(0, ["n_start", "start"])
-    totals = {
-        count: F.col("n_start") + before("n", in_span, "ts"),
-        "past_sum": F.col("start") + before("total", in_span, "ts"),
-    }
-    pasts = materialize(placed.select(*keys, "ts", *named(**totals)))
+
+    def accumulated(table: DataFrame, n: str, total: str) -> DataFrame:
+        placed = table.join(materialize(starts), list(in_span), "left").fillna(0, ["n_start", "start"])
+        totals = {
+            count: F.col("n_start") + before(n, in_span, "ts"),
+            "past_sum": F.col("start") + before(total, in_span, "ts"),
+        }
+        return placed.withColumns(totals)
+
+    if spans.where(F.col("n") > MAX_ROWS_PER_SPAN).isEmpty():
+        return accumulated(spanned, "1L", value).select(*rows.columns, count, "past_sum")
+    seconds = materialize(spanned.groupBy(*in_span, "ts").agg(*sums))
+    pasts = materialize(accumulated(seconds, "n", "total").select(*keys, "ts", count, "past_sum"))
     return lookup_all(rows, [Side(pasts, (*keys, "ts"), counts=seconds)])
 
 

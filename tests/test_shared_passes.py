@@ -51,3 +51,13 @@ def test_the_stored_ratings_are_searched_once_for_all_months(catalogs):
     with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
         maintenance.upsert_ratings(catalog.spark, catalog.folder)
     assert sum("near" in call.kwargs for call in read.call_args_list) == 1
+
+
+def test_the_past_is_only_joined_back_to_the_rows_of_an_overfull_span(catalogs):
+    rows = dated(catalogs["hostile"])
+    with mock.patch.object(replay, "lookup_all", wraps=replay.lookup_all) as join_back:
+        direct = replay.with_past(rows, ["item_id"], "rating", "n_item").collect()
+        assert not join_back.called
+        with mock.patch.object(replay, "MAX_ROWS_PER_SPAN", 0):
+            assert_rows(replay.with_past(rows, ["item_id"], "rating", "n_item"), direct)
+        assert join_back.called
