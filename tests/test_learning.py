@@ -1,9 +1,14 @@
 """Learned models, judged by their error on ratings that they were not fitted to."""
 
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from ratewise.functions.ratings import is_usable
+from ratewise.operators import factor_search
 from ratewise.operators.cold_start import effects_from_metadata
 from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors, gradient_step, has_converged
 from ratewise.plans import analysis_sql, learning, recommendations_sql
@@ -125,6 +130,14 @@ def test_search_refits_the_settings_with_the_lowest_test_error(spark, catalogs):
     assert final.rmse < query(catalogs["ordinary"].folder, analysis_sql.VALIDATION_SCORE).rmse[0]
 
 
+def test_search_keeps_no_users_of_passes_that_it_has_scored(catalogs):
+    catalog, score = catalogs["ordinary"], factor_search.Trial.score
+    with mock.patch.object(factor_search.Trial, "score", side_effect=score) as scored:
+        factor_search.search(catalog.usable_ratings(), catalog.usable_probes(), [FactorSettings(rank=2, passes=1)])
+    files = scored.call_args.args[0].users.inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_every_user_gets_ten_unrated_movies_in_falling_order(spark, catalogs):
     folder = catalogs["ordinary"].folder
     lists = learning.factor_top_unseen(spark, folder).toPandas().sort_values(["user_id", "rank"])
