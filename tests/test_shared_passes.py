@@ -46,6 +46,12 @@ def test_large_ratings_are_summed_per_movie_before_they_meet_the_movie_list(cata
     assert ["/ratings.parquet" in plan for plan in plans if "/movies.parquet" in plan] == [False]
 
 
+def test_all_training_shares_share_one_copy_of_each_rating(catalogs):
+    catalog = catalogs["ordinary"]
+    rows = catalog.usable_ratings().count() + catalog.usable_probes().count()
+    assert rows_brought_to_users(tuning.learning_curve, catalog) == [rows]
+
+
 def test_the_stored_ratings_are_searched_once_for_all_months(catalogs):
     catalog = catalogs["ordinary"]
     with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
