@@ -72,7 +72,7 @@ def _errors_of_runs(
     known = "(n{k} > 0 AND b_u{k} IS NOT NULL)"
     with cached(by_user):
         errors = by_user.selectExpr("*", *item_errors)
-        user_effects = errors.groupBy("user_id").agg(*map(F.expr, each(f"{effect} AS b_u{{k}}")))
+        user_effects = materialize(errors.groupBy("user_id").agg(*map(F.expr, each(f"{effect} AS b_u{{k}}"))))
         errors = errors.join(users.replicate(user_effects).hint("merge"), list(users.shuffle_keys)).selectExpr(
             *dict.fromkeys(["genres", *rows.drop(*PAIR).columns]),
             *each("e{k} - coalesce(b_u{k}, 0) AS e{k}", f"NOT {known} AS cold{{k}}"),
@@ -86,9 +86,10 @@ def _errors_of_runs(
             "sum(e{k}) FILTER (WHERE scored{k}) AS total{k}",
             "sum(e{k} * e{k}) FILTER (WHERE scored{k}) AS sse{k}",
         )
-        sse = "sse{k} - least(b_g{k} * (2 * total{k} - n{k} * b_g{k}), sse{k})"
-        measures = ("coalesce(sum(n{k}), 0)", "coalesce(sum(n_cold{k}), 0)", f"sqrt(sum({sse}) / sum(n{{k}}))")
-        scores = errors.groupBy("genres").agg(*map(F.expr, group_sums)).selectExpr(*map(listed, measures)).first()
+        groups = materialize(errors.groupBy("genres").agg(*map(F.expr, group_sums)))
+    sse = "sse{k} - least(b_g{k} * (2 * total{k} - n{k} * b_g{k}), sse{k})"
+    measures = ("coalesce(sum(n{k}), 0)", "coalesce(sum(n_cold{k}), 0)", f"sqrt(sum({sse}) / sum(n{{k}}))")
+    scores = groups.selectExpr(*map(listed, measures)).first()
     return literal_table(spark, zip((run.label for run in runs), sizes, *scores), schema)
 
 

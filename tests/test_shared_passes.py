@@ -67,3 +67,8 @@ def test_the_past_is_only_joined_back_to_the_rows_of_an_overfull_span(catalogs):
         with mock.patch.object(replay, "MAX_ROWS_PER_SPAN", 0):
             assert_rows(replay.with_past(rows, ["item_id"], "rating", "n_item"), direct)
         assert join_back.called
+
+
+def test_all_years_share_one_copy_of_each_rating(catalogs):
+    catalog = catalogs["ordinary"]
+    assert rows_brought_to_users(tuning.yearly_backtest, catalog) == [dated(catalog).count()]
