@@ -31,7 +31,9 @@ def leaves(
     users: np.ndarray, items: np.ndarray, places: np.ndarray, to_beat: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Halve the users by taste until few items contend for any part; yields the rows of both."""
-    pending = [(np.arange(len(users)), np.arange(len(items)))]
+    # One user who has seen many items would keep many contenders in for all the others.
+    depth = np.log2(places / places.min()) // 2
+    pending = [(np.flatnonzero(depth == level), np.arange(len(items))) for level in np.unique(depth)]
     while pending:
         rows, columns = pending.pop()
         part = users[rows]

@@ -64,8 +64,12 @@ def _best_in_blocks(visits: DataFrame, items: DataFrame, ratings: DataFrame, k:
     visitors = grouped.join(seen, ["user_id", "block"], "left")
     copies = blocks.join(sizes, "block").selectExpr("block", "explode(sequence(0L, groups - 1)) AS group", "members")
     # An explicit count keeps Spark from merging these partitions, which are small but costly.
-    tasks, key = partitions_for(visits), ("block", "group")
-    left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (visitors, copies))
+    tasks = partitions_for(visits)
+    task = f"int(pmod(hash(block) + group, {tasks})) AS task"
+    left, right = (
+        side.toDF(*side.columns).selectExpr("*", task).repartitionById(tasks, "task").groupBy("task", "block", "group")
+        for side in (visitors, copies)
+    )
     best = left.cogroup(right).applyInArrow(
         lambda users, block: best_unseen(users, block, k), "user_id bigint, item_id bigint, score double"
     )
