@@ -8,7 +8,14 @@ from ratewise.functions.statistics import prediction_error
 from ratewise.operators import item_based, recommendation
 from ratewise.operators.effects import ITEM, USER, fit_effects
 from ratewise.operators.joins import known_rows
-from ratewise.runtime import map_concurrently, materialize, run_concurrently, union_all
+from ratewise.runtime import (
+    map_concurrently,
+    materialize,
+    releasing_shuffles,
+    run_concurrently,
+    stored_result,
+    union_all,
+)
 from ratewise.sources.catalog import Catalog
 
 
@@ -98,12 +105,16 @@ def neighbour_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog = Catalog(spark, data_dir)
     ratings, movies = catalog.usable_ratings(), catalog.movies()
-    model, similar = run_concurrently(
-        spark, lambda: fit_effects(ratings, movies), lambda: materialize(item_based.neighbours(ratings))
-    )
-    fitted = model.transform(item_based.current_ratings(ratings), movies, like=ratings)
-    known = materialize(
-        model.transform_known(catalog.usable_probes(), movies).select("probe_id", *PAIR, "rating", "pred")
-    )
-    corrected = item_based.corrected_by_neighbours(known, fitted.withColumn("error", prediction_error()), similar)
+    with releasing_shuffles(spark):
+        model, similar = run_concurrently(
+            spark,
+            lambda: fit_effects(ratings, movies),
+            lambda: stored_result(spark, lambda: item_based.neighbours(ratings)),
+        )
+        known = materialize(
+            model.transform_known(catalog.usable_probes(), movies).select("probe_id", *PAIR, "rating", "pred")
+        )
+        consulted = stored_result(spark, lambda: item_based.ratings_of_neighbours(ratings, known, similar))
+        fitted = model.transform(item_based.current_ratings(consulted), movies, like=consulted)
+        corrected = item_based.corrected_by_neighbours(known, fitted.withColumn("error", prediction_error()), similar)
     return corrected.select("probe_id", "rating", "baseline", "n_neighbours", "pred")

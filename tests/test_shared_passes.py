@@ -4,9 +4,10 @@ from unittest import mock
 
 from ratewise.functions.dates import is_plausible_time
 from ratewise.operators import experiments, replay
-from ratewise.operators.effects import fit_effects
-from ratewise.plans import maintenance, tuning
+from ratewise.operators.effects import EffectModel, fit_effects
+from ratewise.plans import maintenance, recommendations, tuning
 from ratewise.sources.tables import KeyedTable
+from tests.datasets import write_catalog
 from tests.support import assert_rows, checked_writes
 
 
@@ -72,3 +73,12 @@ def test_the_past_is_only_joined_back_to_the_rows_of_an_overfull_span(catalogs):
 def test_all_years_share_one_copy_of_each_rating(catalogs):
     catalog = catalogs["ordinary"]
     assert rows_brought_to_users(tuning.yearly_backtest, catalog) == [dated(catalog).count()]
+
+
+def test_only_the_ratings_that_correct_a_probe_are_scored(spark, tmp_path):
+    ratings = [(user, item, float(user % 5), 0) for user in range(20) for item in range(3)]
+    data_dir = write_catalog(tmp_path, ratings=ratings, probe_ratings=[(1, 7, 0, 2.0, 0)])
+    with mock.patch.object(EffectModel, "transform", autospec=True, side_effect=EffectModel.transform) as transform:
+        corrected = recommendations.neighbour_predict(spark, data_dir)
+    assert_rows(corrected.select("probe_id", "n_neighbours"), [(1, 2)])
+    assert_rows(transform.call_args.args[1], [(7, 1, 2.0), (7, 2, 2.0)])
