@@ -8,7 +8,7 @@ of its earlier effects, and only the items have to be stored between steps.
 from pyspark.sql import DataFrame
 
 from ratewise.operators.effects import DEFAULT_PENALTY
-from ratewise.operators.rating_matrix import RatingMatrix
+from ratewise.operators.rating_matrix import ratings_by_user
 from ratewise.runtime import IterationState, materialize, union_all
 
 
@@ -18,21 +18,19 @@ def descend(train: DataFrame, steps: int = 20, rate: float = 0.5, penalty: float
     An effect moves by ``rate`` times its negative gradient over its curvature, ``n + penalty``, so
     the same rate suits keys with one rating and keys with millions.
     """
-    matrix, state = RatingMatrix.of(train), IterationState(train.sparkSession)
-    items = matrix.totals("item_id").selectExpr("item_id", "n", "0D AS effect", "0D AS trail")
-    effect = f"{1 - rate}D * effect + {rate}D * best AS effect"
+    state = IterationState(train.sparkSession)
+    effect = f"{1 - rate}D * effect + {rate}D * ((s - returned) / (n + {penalty}D)) AS effect"
     trail = f"{1 - rate}D * trail + {rate}D * effect AS trail"
-    with matrix.both_ways() as (to_users, to_items):
 
-        def users_after(done: int, items: DataFrame) -> DataFrame:
-            reached = f"({1 - (1 - rate) ** done}D * s - trail) / (n + {penalty}D) AS effect"
-            return to_users.weighted_sums(items.select("item_id", "trail")).selectExpr("user_id", "n", reached)
+    def after(done: int, items: DataFrame) -> tuple[DataFrame, float, float]:
+        return items.selectExpr("item_id", "trail AS offset"), penalty, 1 - (1 - rate) ** done
 
+    with ratings_by_user(train) as ratings:
+        items = ratings.items.selectExpr("*", "0D AS effect", "0D AS trail")
         for done in range(steps):
-            sums = to_items.weighted_sums(users_after(done, items).drop("n"))
-            best = sums.selectExpr("item_id", f"(s - effect) / (n + {penalty}D) AS best")
-            items = state.store(items.join(best, "item_id").selectExpr("item_id", "n", trail, effect))
-        users = materialize(users_after(steps, items))
+            sums = ratings.through_users(*after(done, items))
+            items = state.store(items.join(sums, "item_id").selectExpr("item_id", "n", "s", trail, effect))
+        users = materialize(ratings.user_effects(*after(steps, items)).withColumnRenamed("b_u", "effect"))
     return union_all(
         table.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS key_id", "n", "effect")
         for kind, table in (("item", items), ("user", users))

@@ -5,7 +5,8 @@ from unittest import mock
 import pytest
 
 from ratewise.operators import propagation
-from ratewise.operators.propagation import RowEdges, cached_edges
+from ratewise.operators.gradient_descent import descend
+from ratewise.operators.propagation import BlockEdges, RowEdges, cached_blocks, cached_edges
 from ratewise.runtime import SHUFFLE_CLEANUP_SETTING, materialize, releasing_shuffles
 from tests.support import assert_rows
 
@@ -39,3 +40,33 @@ def test_shuffles_are_released_until_the_last_of_two_overlapping_fits_ends(spark
         first.__exit__(None, None, None)
         assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+@pytest.mark.parametrize("source, target", [("user_id", "item_id"), ("item_id", "user_id")])
+def test_a_round_trip_gives_the_sums_of_two_joins(pairs, source, target):
+    rows = materialize(pairs.union(pairs.where("n = 1")).withColumn("user_id", (pairs.user_id - 150) * (1 << 55)))
+    offsets = materialize(rows.selectExpr(source, f"sin({source} % 1000) AS offset").distinct())
+    sums = RowEdges(rows, source, target).weighted_sums(offsets)
+    effects = sums.selectExpr(target, "n + 2 AS scale", "(0.5 * s - offset) / (n + 2) AS b")
+    expected = RowEdges(rows, target, source).weighted_sums(effects.drop("scale")).select(source, "b").collect()
+    measures = effects.selectExpr("sum(scale * b * b)", "sum(pow(scale * b, 2))", "max(abs(b))").collect()
+    with mock.patch.object(propagation, "EDGES_PER_PIECE", 100), cached_blocks(rows, source, target, 300) as edges:
+        returned = materialize(edges.round_trip(offsets, penalty=2, share=0.5))
+    assert_rows(returned.select(source, "returned"), expected)
+    assert_rows(returned.selectExpr("sum(energy)", "sum(squares)", "max(largest)"), measures)
+
+
+def test_more_columns_than_a_block_has_room_for_are_sent_in_turns(large_scale, pairs):
+    values = large_scale.range(300).selectExpr("id AS user_id", "sin(id) AS first", "id / 3 AS second")
+    with (
+        mock.patch.object(propagation, "NUMBERS_PER_BLOCK", 200),
+        cached_blocks(pairs, "user_id", "item_id", 300) as edges,
+    ):
+        assert edges.max_numbers == 1
+        assert_rows(edges.weighted_sums(values), RowEdges(pairs, "user_id", "item_id").weighted_sums(values).collect())
+
+
+def test_users_leave_their_blocks_only_after_the_last_gradient_step(pairs):
+    with mock.patch.object(BlockEdges, "map_sums", autospec=True, side_effect=BlockEdges.map_sums) as listed:
+        descend(pairs.selectExpr("user_id", "item_id", "double(n) AS rating"), steps=2)
+    assert [call.args[0].target for call in listed.call_args_list] == ["user_id"]
