@@ -12,10 +12,10 @@ from ratewise.operators import merging
 from ratewise.operators.effects import DEFAULT_PENALTY, ITEM, USER, EffectModel, fit_effects
 from ratewise.operators.factors import FactorModel, fit_factors, gradient_step
 from ratewise.operators.joins import lookup
-from ratewise.runtime import materialize, scratch_scope
+from ratewise.runtime import materialize, releasing_shuffles, scratch_scope, union_all
 from ratewise.sources.catalog import SCHEMAS, Catalog
 from ratewise.sources.output import Output
-from ratewise.sources.periods import periods_of
+from ratewise.sources.periods import Period, periods_of
 from ratewise.sources.tables import AppendTable, KeyedTable, SumTable
 from ratewise.streaming.changes import replacements
 from ratewise.streaming.runner import catch_up, usable_events
@@ -101,6 +101,21 @@ def stream_user_fold_in(spark: SparkSession, data_dir: str, output_dir: str | No
     return table.read()
 
 
+def _take_steps(start: FactorModel, table: KeyedTable, weeks: dict[int, Period]) -> None:
+    """Upsert one gradient step per week. The table is searched once; a key then waits for its next step."""
+    spark, key = table.spark, list(table.keys)
+    ids = "stack(2, 'user', user_id, 'item', item_id) AS (kind, key_id)"
+    rated = union_all(week.events.selectExpr(ids, f"{step} AS step") for step, week in weeks.items())
+    visits = materialize(rated.repartition(*key).groupBy(*key).agg(*named(steps="sort_array(collect_set(step))")))
+    waiting = [materialize(table.read(near=visits).join(visits, key).selectExpr("* EXCEPT (steps)", "steps[0] AS due"))]
+    for step, week in weeks.items():
+        with scratch_scope(spark):
+            moved = gradient_step(start.with_rows(union_all(waiting).where(f"due = {step}").drop("due")), week.events)
+            table.upsert(moved.as_rows(), step, week.history)
+        again = visits.select(*key, *named(due=f"get(steps, int(nullif(array_position(steps, {step}), 0)))"))
+        waiting.append(materialize(table.upserted_by(step).join(again.where("due IS NOT NULL"), key)))
+
+
 def stream_factor_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let a factor model follow the feed, by one gradient step per UTC week of ``received_at``.
 
@@ -117,10 +132,7 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, output_dir: str |
     schema, still_valid = start.as_rows().schema.toDDL(), {week.history for week in weeks}
     table = KeyedTable(spark, output.path("live_factors"), schema, ["kind", "key_id"], only_tags=still_valid)
     table.seed(start.as_rows())
-    for step in range(table.next_batch(), len(weeks)):
-        events = weeks[step].events
-        keys = events.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, key_id)")
-        with scratch_scope(spark):
-            moved = gradient_step(start.with_rows(table.read(near=keys)), events)
-            table.upsert(moved.as_rows(), step, weeks[step].history)
+    if pending := {step: weeks[step] for step in range(table.next_batch(), len(weeks))}:
+        with scratch_scope(spark), releasing_shuffles(spark):
+            _take_steps(start, table, pending)
     return table.read()

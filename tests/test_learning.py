@@ -1,5 +1,6 @@
 """Learned models, judged by their error on ratings that they were not fitted to."""
 
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -16,8 +17,9 @@ from ratewise.plans.common_sql import IS_USABLE, SCORED_KNOWN, USABLE
 from ratewise.runtime import literal_table, map_concurrently
 from ratewise.sources.catalog import MOVIE_SCHEMA, Catalog
 from ratewise.sources.output import Output
+from ratewise.sources.tables import KeyedTable
 from ratewise.streaming.models import stream_factor_updates
-from tests.datasets import write_catalog
+from tests.datasets import NEW_YEAR, write_catalog
 from tests.support import assert_rows, connect, query
 
 
@@ -185,3 +187,23 @@ def test_learning_from_no_ratings_gives_no_predictions(spark, catalogs):
     trials, *others = map_concurrently(spark, lambda job: job(spark, catalogs["empty"].folder).collect(), jobs)
     assert {trial.rmse for trial in trials} == {None}
     assert not any(others)
+
+
+def test_the_factors_are_searched_once_and_each_step_sees_the_earlier_ones(spark, tmp_path):
+    weeks = [[(0, 0, 5.0), (9, 1, 1.0)], [(1, 0, 2.0)], [(0, 1, 4.0), (9, 7, 3.0)]]
+    events = [(*event, 0, NEW_YEAR + timedelta(weeks=week)) for week, rated in enumerate(weeks) for event in rated]
+    ratings = [(user, item, 3.0, 0) for user in range(3) for item in range(2)]
+    data_dir = write_catalog(tmp_path / "in", ratings=ratings, rating_feed=[(n, *e) for n, e in enumerate(events)])
+    output = Output(spark, str(tmp_path / "out"), resume=True)
+    history = Catalog(spark, data_dir).usable_ratings()
+    model = output.stage_model("starting_factors", FactorModel, lambda: fit_factors(history, FactorSettings(passes=1)))
+    with mock.patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+        followed = stream_factor_updates(spark, data_dir, output.folder)
+    assert sum("near" in call.kwargs for call in read.call_args_list) == 1
+
+    expected = {row[:2]: row for row in model.as_rows().collect()}
+    for rated in weeks:
+        model = model.with_rows(literal_table(spark, expected.values(), followed.schema.toDDL()))
+        moved = gradient_step(model, literal_table(spark, rated, "user_id bigint, item_id bigint, rating double"))
+        expected |= {row[:2]: row for row in moved.as_rows().collect()}
+    assert_rows(followed, expected.values())
