@@ -12,6 +12,7 @@ from ratewise.functions.ratings import is_usable
 from ratewise.operators import factor_search
 from ratewise.operators.cold_start import effects_from_metadata
 from ratewise.operators.factors import FactorModel, FactorSettings, fit_factors, gradient_step, has_converged
+from ratewise.operators.rating_matrix import RatingMatrix
 from ratewise.plans import analysis_sql, learning, recommendations_sql
 from ratewise.plans.common_sql import IS_USABLE, SCORED_KNOWN, USABLE
 from ratewise.runtime import literal_table, map_concurrently
@@ -20,7 +21,7 @@ from ratewise.sources.output import Output
 from ratewise.sources.tables import KeyedTable
 from ratewise.streaming.models import stream_factor_updates
 from tests.datasets import NEW_YEAR, write_catalog
-from tests.support import assert_rows, connect, query
+from tests.support import assert_rows, connect, plan_of, query
 
 
 def error(rows, prediction):
@@ -207,3 +208,16 @@ def test_the_factors_are_searched_once_and_each_step_sees_the_earlier_ones(spark
         moved = gradient_step(model, literal_table(spark, rated, "user_id bigint, item_id bigint, rating double"))
         expected |= {row[:2]: row for row in moved.as_rows().collect()}
     assert_rows(followed, expected.values())
+
+
+def test_sizing_the_matrix_shuffles_no_ids(catalogs):
+    ratings = catalogs["hostile"].usable_ratings()
+    frame = type(ratings)
+    with (
+        mock.patch.object(frame, "first", autospec=True, side_effect=frame.first) as first,
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+    ):
+        matrix = RatingMatrix.of(ratings)
+    assert not any("hashpartitioning" in plan_of(call.args[0]) for call in first.call_args_list + count.call_args_list)
+    exact = ratings.selectExpr("count(DISTINCT user_id)", "count(DISTINCT item_id)").first()
+    assert (matrix.n_users, matrix.n_items) == pytest.approx(tuple(exact), rel=0.2)
