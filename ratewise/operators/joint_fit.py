@@ -9,6 +9,7 @@ In the item tables below, ``t`` is the item's sum of ratings less the mean and t
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ratewise.functions.statistics import rmse
 from ratewise.operators.effects import DEFAULT_PENALTY, GENRES, ITEM, USER
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.propagation import Edges
-from ratewise.operators.rating_matrix import RatingMatrix
+from ratewise.operators.rating_matrix import RatingMatrix, RatingsByUser, ratings_by_user
 from ratewise.runtime import IterationState, materialize, measured, union_all
 
 
@@ -37,8 +38,8 @@ class JointFit:
     max_excess: float
 
 
-def _untouched_items(matrix: RatingMatrix, movies: DataFrame) -> DataFrame:
-    described = matrix.totals("item_id").join(movies, "item_id", "left")
+def _untouched_items(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    described = totals.join(movies, "item_id", "left")
     return materialize(described.selectExpr("item_id", "genres", "n", "s AS t"))
 
 
@@ -72,17 +73,18 @@ def _item_part(penalty: float) -> str:
     return f"(b_i + b_g) * (n * (b_i + b_g) - 2 * t) + {penalty}D * (b_i * b_i + b_g * b_g * n / n_g)"
 
 
-def _backfitted_items(items: DataFrame, to_users: Edges, to_items: Edges, passes: int, penalty: float) -> DataFrame:
+def _backfitted_items(items: DataFrame, ratings: RatingsByUser, passes: int, penalty: float) -> DataFrame:
     """Per pass ``k``, each item's final ``item_effect<k>`` and ``part<k>``, and the ``offset<k>`` that users saw."""
-    items = items.withColumn("b_g", F.lit(0.0))
+    items, results = items.selectExpr("*", "t AS s", "0D AS b_g"), [items.select("item_id")]
     for k in range(passes):
         items = items.withColumn("b_i", F.expr(f"(t - n * b_g) / (n + {penalty}D)"))
-        users = _best_user_effects(to_users, items, penalty)
-        items = items.selectExpr("*", f"b_i + b_g AS offset{k}").drop("b_g", "n_g")
-        items = _with_new_remainders(to_items, users, items)
+        items = items.selectExpr("item_id", "genres", "n", "s", "b_i", "b_i + b_g AS offset")
+        sums = ratings.through_users(items.select("item_id", "offset"), penalty)
+        items = materialize(items.join(sums, "item_id")).withColumn("t", F.expr("s - returned"))
         items = _with_genres_effect(items, f"sum(t - n * b_i) / (sum(n) + {penalty}D)")
-        items = items.selectExpr("*", f"b_i + b_g AS item_effect{k}", f"{_item_part(penalty)} AS part{k}")
-    return materialize(items.drop("genres", "n"))
+        kept = {f"offset{k}": "offset", f"item_effect{k}": "b_i + b_g", f"part{k}": _item_part(penalty)}
+        results.append(items.select("item_id", *named(**kept)))
+    return materialize(reduce(lambda earlier, later: earlier.join(later, "item_id"), results))
 
 
 def _backfitted_users(items: DataFrame, to_users: Edges, passes: int, penalty: float) -> DataFrame:
@@ -98,12 +100,11 @@ def backfit(
     train: DataFrame, test: DataFrame, movies: DataFrame, passes: int = 10, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Repeat the item, user, genres pass; ``(pass_no, objective, rmse)`` on known test rows after each."""
-    matrix = RatingMatrix.of(train)
-    with matrix.both_ways(numbers_per_key=passes) as (to_users, to_items):
-        items = _backfitted_items(_untouched_items(matrix, movies), to_users, to_items, passes, penalty)
-        users = _backfitted_users(items, to_users, passes, penalty)
-    objectives = [F.expr(f"{matrix.total_squares}D + coalesce(sum(part{k}), 0)") for k in range(passes)]
-    errors = [rmse(F.expr(f"{matrix.mu}D + item_effect{k} + user_effect{k}")) for k in range(passes)]
+    with ratings_by_user(train, numbers_per_key=passes) as ratings:
+        items = _backfitted_items(_untouched_items(ratings.items, movies), ratings, passes, penalty)
+        users = _backfitted_users(items, ratings.to_users, passes, penalty)
+    objectives = [F.expr(f"{ratings.total_squares}D + coalesce(sum(part{k}), 0)") for k in range(passes)]
+    errors = [rmse(F.expr(f"{ratings.mu}D + item_effect{k} + user_effect{k}")) for k in range(passes)]
     keys = items.unionByName(users, allowMissingColumns=True)
     known = lookup_all(test, [ITEM.side(items), USER.side(users)], "inner")
     return (
@@ -158,7 +159,7 @@ def solve_jointly(
     its minimum. The fit stops when that share, and each single move, is within tolerance.
     """
     matrix = RatingMatrix.of(train)
-    items = _untouched_items(matrix, movies)
+    items = _untouched_items(matrix.totals("item_id"), movies)
     without_users = _best_item_effects(items, penalty)
     objective = matrix.total_squares + _totals(without_users, f"sum({_item_part(penalty)})")[0]
     with matrix.both_ways() as (to_users, to_items):

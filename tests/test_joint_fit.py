@@ -1,11 +1,13 @@
 """Iterative fits against the same arithmetic in NumPy, and connected groups against a plain search."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from ratewise.operators import joint_fit
 from ratewise.operators.components import rating_components
 from ratewise.operators.joint_fit import NotConvergedError, solve_jointly
 from ratewise.plans import joint
@@ -131,3 +133,11 @@ def test_without_ratings_there_is_nothing_to_fit(spark, catalogs):
     ]
     results = map_concurrently(spark, lambda job: sorted(job(spark, catalogs["empty"].folder).collect()), jobs)
     assert results == [[], [], [], [(pass_no, 0.0, None) for pass_no in range(1, 11)]]
+
+
+def test_a_backfitting_pass_does_not_carry_the_results_of_earlier_ones(catalogs):
+    catalog = catalogs["ordinary"]
+    with mock.patch.object(joint_fit, "materialize", wraps=joint_fit.materialize) as stored:
+        joint_fit.backfit(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies(), passes=2)
+    _, first, second = (table.columns for (table,), _ in stored.call_args_list if "genres" in table.columns)
+    assert first == second
