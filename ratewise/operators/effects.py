@@ -7,6 +7,7 @@ effects that rest on few ratings towards zero.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,15 @@ from ratewise.functions import named
 from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.operators.joins import Side, lookup_all
-from ratewise.runtime import fits_broadcast, literal_table, map_concurrently, materialize
+from ratewise.operators.propagation import BYTES_PER_NUMBER, cached_blocks
+from ratewise.runtime import broadcast_limit, fits_broadcast, literal_table, map_concurrently, materialize
 
 DEFAULT_PENALTY = 5.0
 CHECKED_RATING = "coalesce(nanvl(rating, NULL), raise_error('Cannot fit a model to missing ratings.'))"
 
+# Fewer ratings are joined sooner than they are packed into blocks.
+MIN_ROWS_FOR_BLOCKS = 1_000_000
+
 PARAMETER_SCHEMA = (
     "mu double, n_fit bigint, penalty double,"
     " terms array<struct<name: string, keys: array<string>, penalized: boolean>>"
@@ -162,6 +167,33 @@ def fit_mean(train: DataFrame) -> EffectModel:
     return EffectModel(mu, n_fit, penalty=None)
 
 
+def _suits_blocks(train: DataFrame) -> bool:
+    """Whether all ids are whole numbers, and the users or the items too many to broadcast."""
+    if fits_broadcast(train) or any(kind != "bigint" for _, kind in train.select(*PAIR).dtypes):
+        return False
+    counts = (f"approx_count_distinct({key})" for key in PAIR)
+    without_id, *n_keys = train.selectExpr("count_if(user_id IS NULL OR item_id IS NULL)", *counts).first()
+    return not without_id and 2 * BYTES_PER_NUMBER * max(n_keys) > broadcast_limit(train.sparkSession)
+
+
+def _extend_in_blocks(
+    by_item: EffectModel, train: DataFrame, of_movies: Sequence[Term], movies: DataFrame | None
+) -> EffectModel:
+    """Add the user effect and then terms that the movie decides, moving the ratings only once, and packed."""
+    items, mu = by_item.effects[ITEM], double_literal(by_item.mu)
+    with cached_blocks(train.selectExpr(*PAIR, "1L AS n", "rating AS s"), "item_id", "user_id", items.count()) as edges:
+        users = edges.weighted_sums(items.select("item_id", "b_i")).selectExpr("user_id", "n", "s - b_i AS total")
+        model = by_item.with_effect(USER, materialize(users))
+        if not of_movies:
+            return model
+        sums = edges.round_trip(items.selectExpr("item_id", f"{mu} + b_i AS offset"), by_item.penalty)
+        means = items.join(sums, "item_id").selectExpr("item_id", "n AS times", f"{mu} + (s - returned) / n AS rating")
+        means = materialize(means)
+    for term in of_movies:
+        by_item = by_item.extend(means, term, movies, weight="times")
+    return replace(model, effects={**model.effects, **by_item.effects})
+
+
 def fit_effects(
     train: DataFrame,
     movies: DataFrame | None = None,
@@ -178,6 +210,9 @@ def fit_effects(
     totals = blank._key_totals(train, first, movies, weight)
     mu, n_fit = totals.selectExpr("sum(total) / sum(n)", "coalesce(sum(n), 0)").first()
     model = replace(blank, mu=mu, n_fit=n_fit).with_effect(first, totals)
+    if (first, *later[:1]) == (ITEM, USER) and not weight and n_fit >= MIN_ROWS_FOR_BLOCKS and _suits_blocks(train):
+        of_movies = list(takewhile(lambda term: term.is_of_movie(train), later[1:]))
+        model, later = _extend_in_blocks(model, train, of_movies, movies), later[1 + len(of_movies) :]
     for term in later:
         model = model.extend(train, term, movies, weight)
     return model
