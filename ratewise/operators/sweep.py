@@ -4,18 +4,17 @@ Refitting per penalty would shuffle the ratings hundreds of times. Here the numb
 not depend on the grid, and no rating crosses the network with more than a few numbers:
 
 * An item's effect at any penalty follows from its row count and residual sum, so rows carry those.
-* Rows are brought together by user before they fan out over the grid, so the user effects are
-  summed and joined back where the rows already are.
+* Rows are brought together by user. A task then goes through the folds and the grid on its own rows,
+  so no row is repeated and no user effect leaves its task.
 * The genres effect is never joined back. It is constant in its group, so the squared error that
   remains follows from the group's sums.
-* In cross-validation a row carries its item's sums for every fold, and fans out over the folds only
-  after it has been brought to its user.
+* In cross-validation a row carries its item's sums for every fold. A hold-out is a single fold.
 
 Below, ``e0``, ``e1`` and ``e2`` are a row's errors with no, one and two effects, and ``sse0`` to
 ``sse3`` are sums of squared errors.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -23,15 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import named
-from ratewise.functions.numeric import double_literal
-from ratewise.operators.effects import CHECKED_RATING, ITEM, fit_effects
-from ratewise.operators.joins import lookup_all
+from ratewise.kernels.penalties import Sweep
+from ratewise.operators.effects import CHECKED_RATING, ITEM
+from ratewise.operators.joins import Side, lookup_all
 from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import mark_held, with_folds
 from ratewise.runtime import cached, materialize
 
-# Grid points evaluated per row. More would make the generated code too long to compile well.
-MAX_LANES = 8
+# What `Sweep.error_sums` lists per grid point.
+_LISTED = ("total", "train_total", "sse0", "sse1", "sse2")
+_SUM_SCHEMA = ", ".join(["fold int, genres string, n bigint, train_n bigint", *(f"{s} array<double>" for s in _LISTED)])
 
 
 class Penalties(NamedTuple):
@@ -57,155 +57,82 @@ def _pick(points: Sequence[Penalties], index: str) -> dict[str, str]:
     }
 
 
-class _Lanes:
-    """A grid folded into ``blocks`` rows of ``width`` columns."""
-
-    def __init__(self, grid: Sequence[Penalties]):
-        self.blocks = math.ceil(len(grid) / MAX_LANES)
-        self.width = math.ceil(len(grid) / self.blocks)
-        self.points = [*grid, *[grid[-1]] * (self.blocks * self.width - len(grid))]
-
-    def each(self, template: str) -> list[str]:
-        """``template`` once per lane, with ``{k}`` its number and ``{lam_item}`` etc. its penalties."""
-        return [template.format(k=k, **_pick(self.points[k :: self.width], "block")) for k in range(self.width)]
-
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence(0, {self.blocks - 1})) AS block")
-
-
-class _HoldoutModel:
-    """The mean and the ``item_sums`` of the rows that are not ``held``."""
-
-    groups = ()
-
-    def __init__(self, rows: DataFrame):
-        model = fit_effects(rows.where("NOT held"), terms=[ITEM])
-        self.item_sums = model.effects[ITEM].drop(ITEM.name)
-        self.carried = ["held", "n", "s", *named(e0=F.col("rating") - model.prediction(0))]
-
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def applied(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-
-class _FoldModels:
-    """The means and the ``item_sums`` with each fold left out in turn, as slots of arrays."""
-
-    groups = ("fold",)
-    carried = ("own_fold", "rating", "counts", "totals")
-
-    def __init__(self, rows: DataFrame, folds: int):
-        def per_fold(aggregate: str) -> str:
-            return f"array({', '.join(aggregate.format(fold=fold) for fold in range(folds))})"
-
-        counts = per_fold("count_if(own_fold != {fold})")
-        totals = per_fold(f"sum({CHECKED_RATING}) FILTER (WHERE own_fold != {{fold}})")
-        self.item_sums = materialize(rows.groupBy("item_id").agg(*named(counts=counts, totals=totals)))
-        self.means = self.item_sums.selectExpr(per_fold("sum(totals[{fold}]) / sum(counts[{fold}])")).first()[0]
-
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence(0, {len(self.means) - 1})) AS fold")
-
-    def applied(self, rows: DataFrame) -> DataFrame:
-        """Add ``held``, ``e0``, ``n`` and ``s`` under the model of each row's ``fold``, if that has seen its item."""
-        mu = f"array({', '.join(map(double_literal, self.means))})[fold]"
-        sums = named(n="counts[fold]", s=f"totals[fold] - counts[fold] * {mu}")
-        return rows.select("*", *named(held="fold = own_fold", e0=f"rating - {mu}"), *sums).where("n > 0")
-
-
-_Models = _HoldoutModel | _FoldModels
-
-
-def _with_item_errors(rows: DataFrame, lanes: _Lanes) -> DataFrame:
-    return rows.selectExpr("*", *lanes.each("e0 - s / (n + {lam_item}) AS e1_{k}"))
-
-
-def _user_effects(rows: DataFrame, keys: Sequence[str], lanes: _Lanes) -> DataFrame:
-    training_errors = _with_item_errors(lanes.fan_out(rows.where("NOT held")), lanes)
-    effects = lanes.each("sum(e1_{k}) / (count(*) + {lam_user}) AS b_{k}")
-    return training_errors.groupBy(*keys, "block").agg(*map(F.expr, effects))
-
-
-def _with_user_errors(clustered: DataFrame, users: Salting, models: _Models, lanes: _Lanes) -> DataFrame:
-    """An ordinary user's effects never leave their partition; those of the few hot users are broadcast."""
-
-    def effects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return _user_effects(models.applied(models.fan_out(rows)), [*keys, *models.groups], lanes)
-
-    ordinary = clustered.where(~users.is_hot())
-    joined = ordinary.join(effects(ordinary, users.shuffle_keys).hint("merge"), list(users.shuffle_keys))
-    if users.hot:
-        hot = clustered.where(users.is_hot())
-        joined = joined.unionByName(hot.join(F.broadcast(effects(hot, users.keys)), list(users.keys)))
-    return _with_item_errors(models.applied(joined), lanes).selectExpr("*", *lanes.each("e1_{k} - b_{k} AS e2_{k}"))
-
-
-def _sums_per_point(errors: DataFrame, lanes: _Lanes, sums: dict[str, str], by: Sequence[str]) -> DataFrame:
-    """Aggregate the lanes side by side, then turn them into one row per group and grid ``point``."""
-    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in sums.items())
-    totals = errors.groupBy("block", *by).agg(
-        *named(n="count(*)", sse0="sum(e0 * e0)", lanes=f"array({', '.join(lanes.each(f'struct({fields})'))})")
+def _item_sums(rows: DataFrame, folds: int) -> tuple[DataFrame, dict[int, float]]:
+    """Each item's ``n`` rows, its ``n<fold>`` and ``total<fold>`` without each fold, and the means that exist."""
+    sums = {"n": "count(*)"}
+    for fold in range(folds):
+        sums[f"n{fold}"] = f"count_if(own_fold != {fold})"
+        sums[f"total{fold}"] = f"sum(if(own_fold != {fold}, {CHECKED_RATING}, 0D))"
+    items = materialize(rows.groupBy("item_id").agg(*named(**sums)))
+    means = items.selectExpr(*(f"try_divide(sum(total{fold}), sum(n{fold}))" for fold in range(folds))).first()
+    return items, {fold: mu for fold, mu in enumerate(means) if mu is not None}
+
+
+def _sums_of_hot_users(rows: DataFrame, sweep: Sweep) -> dict[int, dict[int, list[float]]]:
+    """``Sweep.user_sums`` per user and fold. There are at most a few such users per partition."""
+    schema = f"{rows.select('user_id').schema.toDDL()}, fold int, sums array<double>"
+    parts = rows.mapInArrow(lambda batches: sweep.user_sums(batches), schema)
+    slots = parts.select("user_id", "fold", F.posexplode("sums")).groupBy("user_id", "fold", "pos").sum("col")
+    hot = defaultdict(dict)
+    for user_id, fold, _, value in sorted(slots.collect()):
+        hot[user_id].setdefault(fold, []).append(value)
+    return dict(hot)
+
+
+def _scores(sums: DataFrame, grid: Sequence[Penalties], depth: int, groups: Sequence[str]) -> DataFrame:
+    """Add up the ``Sweep.error_sums`` of all tasks, and take the genres effects off the squared errors."""
+    per_point = {name: f"sum({name}[point])" for name in _LISTED}
+    per_genres = (
+        sums.repartition("fold", "genres")
+        .selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
+        .groupBy("fold", "genres", "point")
+        .agg(*named(n="sum(n)", train_n="nullif(sum(train_n), 0)", **per_point))
+        .selectExpr("*", f"coalesce(train_total / (train_n + {_pick(grid, 'point')['lam_genres']}), 0) AS b_g")
     )
-    unfolded = totals.selectExpr("*", "posexplode(lanes) AS (lane, sums)")
-    return unfolded.selectExpr(f"block * {lanes.width} + lane AS point", *by, "n", "sse0", "sums.*")
-
-
-def _squared_errors(errors: DataFrame, lanes: _Lanes, depth: int, groups: Sequence[str]) -> DataFrame:
-    """Partial ``n`` and ``sse0`` to ``sse<depth>`` of the test rows, per group and grid point."""
-    squares = {f"sse{d}": f"sum(e{d}_{{k}} * e{d}_{{k}}) FILTER (WHERE held)" for d in (1, 2) if d <= depth}
-    if depth < 3:
-        return _sums_per_point(errors.where("held"), lanes, squares, groups)
-    sums = _sums_per_point(errors, lanes, squares | {"total": "sum(e2_{k})"}, [*groups, "genres", "held"])
-    of_test = [f"sum({name}) FILTER (WHERE held) AS {name}" for name in ("n", "total", "sse0", *squares)]
-    of_train = [f"sum({name}) FILTER (WHERE NOT held) AS train_{name}" for name in ("n", "total")]
-    penalty = _pick(lanes.points, "point")["lam_genres"]
-    return (
-        sums.groupBy("point", *groups, "genres")
-        .agg(*map(F.expr, of_test + of_train))
-        .selectExpr("*", f"coalesce(train_total / (train_n + {penalty}), 0) AS b_g")
-        .selectExpr("*", "greatest(sse2 - 2 * b_g * total + n * b_g * b_g, 0) AS sse3")
-    )
-
-
-def _scores(squared_errors: DataFrame, grid: Sequence[Penalties], depth: int, groups: Sequence[str]) -> DataFrame:
     # One empty row per point keeps the grid whole when there is nothing to score.
-    every_point = squared_errors.sparkSession.range(0, len(grid), numPartitions=1).selectExpr("int(id) AS point")
-    scores = ", ".join(f"sqrt(sum(sse{d}) / sum(n))" for d in range(depth + 1))
+    every_point = sums.sparkSession.range(0, len(grid), numPartitions=1).selectExpr("int(id) AS point")
+    squares = ["sum(sse0)", "sum(sse1)", "sum(sse2)", "greatest(sum(sse2) - sum(b_g * (2 * total - n * b_g)), 0)"]
+    scores = ", ".join(f"sqrt(try_divide({sse}, sum(n)))" for sse in squares[: depth + 1])
     penalties = [f"{value} AS {name}" for name, value in _pick(grid, "point").items()]
     return (
-        squared_errors.where(f"point < {len(grid)}")
-        .unionByName(every_point, allowMissingColumns=True)
+        per_genres.unionByName(every_point, allowMissingColumns=True)
         .groupBy("point", *groups)
         .agg(*named(n_scored="coalesce(sum(n), 0)", scores=f"array({scores})"))
         .selectExpr(*penalties, "n_scored", "posexplode(scores) AS (depth, rmse)")
     )
 
 
-def _curves(
-    rows: DataFrame, models: _Models, movies: DataFrame | None, grid: Sequence[Penalties], depth: int
-) -> DataFrame:
-    lanes, genres = _Lanes(grid), ["genres"] if depth == 3 else []
-    listed = [ITEM.side(movies.select("item_id", "genres"))] if genres and "genres" not in rows.columns else []
-    with_sums = lookup_all(rows, [*listed, ITEM.side(models.item_sums.withColumn("is_seen", F.lit(True)))])
-    narrow = with_sums.where("is_seen").select("user_id", *models.carried, *genres)
+def _curves(rows: DataFrame, folds: int, movies: DataFrame | None, grid: Sequence[Penalties], depth: int) -> DataFrame:
+    """The errors of each of the first ``folds`` values of ``own_fold``, under the model of all other rows."""
+    items, means = _item_sums(rows, folds)
+    sweep = Sweep(means, [(point.lam_item, point.lam_user) for point in grid], depth)
+    tables = [items.drop("n")]
+    if depth < 3:
+        rows = rows.withColumn("genres", F.expr("string(NULL)"))
+    elif "genres" not in rows.columns:
+        tables.insert(0, movies.select("item_id", "genres"))
+    with_sums = lookup_all(rows, [Side(table, ITEM.keys, counts=items) for table in tables]).where("n0 IS NOT NULL")
+    narrow = with_sums.select("user_id", "genres", "rating", "own_fold", *items.drop("item_id", "n").columns)
 
-    def score(errors: DataFrame) -> DataFrame:
-        return materialize(_scores(_squared_errors(errors, lanes, depth, models.groups), grid, depth, models.groups))
+    def score(arranged: DataFrame, hot: dict) -> DataFrame:
+        sums = arranged.mapInArrow(lambda batches: sweep.error_sums(batches, hot), _SUM_SCHEMA)
+        return materialize(_scores(sums, grid, depth, ["fold"] if folds > 1 else []))
 
     if depth == 1:
-        return score(_with_item_errors(lanes.fan_out(models.applied(models.fan_out(narrow))), lanes))
+        return score(narrow.where(f"own_fold < {folds}"), {})
     users = Salting.measure(rows, ["user_id"])
-    with cached(users.cluster(narrow)) as clustered:
-        return score(_with_user_errors(clustered, users, models, lanes))
+    clustered = users.cluster(narrow.where("user_id IS NOT NULL")).sortWithinPartitions("user_id")
+    if not users.hot:
+        return score(clustered, {})
+    with cached(clustered):
+        return score(clustered, _sums_of_hot_users(clustered.where(users.is_hot()), sweep))
 
 
 def curves_of_marked_rows(
     rows: DataFrame, movies: DataFrame | None, grid: Sequence[Penalties], depth: int = 3
 ) -> DataFrame:
     """``penalty_curves`` of one table whose test rows are marked ``held``."""
-    return _curves(rows, _HoldoutModel(rows), movies, grid, depth)
+    return _curves(rows.withColumn("own_fold", F.expr("int(NOT held)")), 1, movies, grid, depth)
 
 
 def penalty_curves(
@@ -238,7 +165,7 @@ def cross_validate(
 ) -> DataFrame:
     """``penalty_curves`` with each fold held out in turn, as ``n_scored``, ``mean_rmse`` and ``sd_rmse``."""
     rows = with_folds(ratings.drop("ts"), seed, folds)
-    curves = _curves(rows, _FoldModels(rows, folds), movies, grid, depth=3)
+    curves = _curves(rows, folds, movies, grid, depth=3)
     return curves.groupBy("depth", *Penalties._fields).agg(
         *named(n_scored="sum(n_scored)", mean_rmse="avg(rmse)", sd_rmse="stddev_samp(rmse)")
     )
