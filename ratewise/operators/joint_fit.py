@@ -8,6 +8,7 @@ In the item tables below, ``t`` is the item's sum of ratings less the mean and t
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,10 @@ from ratewise.operators.effects import DEFAULT_PENALTY, GENRES, ITEM, USER
 from ratewise.operators.joins import lookup_all
 from ratewise.operators.propagation import Edges
 from ratewise.operators.rating_matrix import RatingMatrix, RatingsByUser, ratings_by_user
-from ratewise.runtime import IterationState, materialize, measured, union_all
+from ratewise.runtime import IterationState, fits_broadcast, materialize, measured, union_all
+
+# Beyond this, user effects that are kept per item would be small differences of much larger numbers.
+LARGEST_SHARE = 1e4
 
 
 class NotConvergedError(RuntimeError):
@@ -140,6 +144,50 @@ def _effect_rows(items: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _unfinished(max_excess: float, passes: int) -> NotConvergedError:
+    return NotConvergedError(f"The objective may still be {max_excess:g} too high after {passes} passes.")
+
+
+def _solve_per_item(
+    ratings: RatingsByUser, movies: DataFrame, penalty: float, is_solved: Callable[..., bool], max_passes: int
+) -> JointFit | None:
+    """The passes of ``solve_jointly`` without a table of users; None where that would cost accuracy.
+
+    Each vector over the users has the form of ``RatingsByUser.user_effects``, and is kept as its
+    share and a column of offsets. An item's ``pull`` is the sum of ``direction`` over its ratings.
+    """
+    items = _best_item_effects(_untouched_items(ratings.items, movies), penalty)
+    objective = ratings.total_squares + _totals(items, f"sum({_item_part(penalty)})")[0]
+    fixed, state = ("item_id", "genres", "n"), IterationState(items.sparkSession)
+    items = items.select(*fixed, "t", *named(move="b_i + b_g", direction="0D", pull="0D", solution="0D"))
+    move, direction, solution, length, last_energy = 1.0, 0.0, 0.0, 0.0, math.inf
+    for passes in range(1, max_passes + 1):
+        sums = ratings.to_users.round_trip(items.select("item_id", "move"), penalty, move)
+        items = state.store(items.join(sums, "item_id"))
+        energy, max_excess, largest_move = _totals(items, "sum(energy)", f"sum(squares) / {penalty}D", "max(largest)")
+        if is_solved(objective, max_excess, largest_move):
+            users = ratings.user_effects(items.selectExpr("item_id", "solution AS offset"), penalty, solution)
+            effects = _effect_rows(_best_item_effects(items, penalty), materialize(users))
+            return JointFit(effects, passes, objective, max_excess)
+        kept = energy / last_energy
+        # A move is orthogonal to the direction before it, so their squared lengths add up.
+        direction, length = move + kept * direction, energy + kept * kept * length
+        turned = named(direction=f"move + {kept}D * direction", t=f"-(returned + {kept}D * pull)", before="t")
+        pushed = _best_item_effects(items.select(*fixed, "move", "solution", *turned), penalty)
+        step = energy / (length - _totals(pushed, "sum(t * (b_i + b_g))")[0])
+        stepped = named(
+            t=f"before + {step}D * t",
+            move=f"move - {step}D * (direction - b_i - b_g)",
+            solution=f"solution + {step}D * direction",
+        )
+        items = pushed.select(*fixed, "direction", *named(pull="-t"), *stepped)
+        move, solution = move - step * direction, solution + step * direction
+        objective, last_energy = objective - step * energy, energy
+        if abs(move) > LARGEST_SHARE:
+            return None
+    raise _unfinished(max_excess, max_passes)
+
+
 def solve_jointly(
     train: DataFrame,
     movies: DataFrame,
@@ -158,6 +206,14 @@ def solve_jointly(
     The penalty makes the objective strongly convex, so the pending moves prove how far it is from
     its minimum. The fit stops when that share, and each single move, is within tolerance.
     """
+
+    def is_solved(objective: float, max_excess: float, largest_move: float) -> bool:
+        return max_excess <= objective_tolerance * abs(objective) + NOISE and largest_move <= effect_tolerance
+
+    if not fits_broadcast(train):
+        with ratings_by_user(train) as ratings:
+            if fit := _solve_per_item(ratings, movies, penalty, is_solved, max_passes):
+                return fit
     matrix = RatingMatrix.of(train)
     items = _untouched_items(matrix.totals("item_id"), movies)
     without_users = _best_item_effects(items, penalty)
@@ -171,7 +227,7 @@ def solve_jointly(
             energy, max_excess, largest_move = _totals(
                 users, "sum(scale * move * move)", f"sum(pow(scale * move, 2)) / {penalty}D", "max(abs(move))"
             )
-            if max_excess <= objective_tolerance * abs(objective) + NOISE and largest_move <= effect_tolerance:
+            if is_solved(objective, max_excess, largest_move):
                 solved = _best_item_effects(_with_new_remainders(to_items, users, items), penalty)
                 return JointFit(_effect_rows(solved, users), passes, objective, max_excess)
             users = users.withColumn("direction", F.expr(f"move + {energy / last_energy}D * direction"))
@@ -180,4 +236,4 @@ def solve_jointly(
             stepped = {"b_u": F.expr(f"b_u + {step}D * direction"), "move": F.expr(f"move - {step}D * response")}
             users = users.withColumns(stepped).drop("response")
             objective, last_energy = objective - step * energy, energy
-    raise NotConvergedError(f"The objective may still be {max_excess:g} too high after {max_passes} passes.")
+    raise _unfinished(max_excess, max_passes)

@@ -12,7 +12,8 @@ from ratewise.operators.components import rating_components
 from ratewise.operators.joint_fit import NotConvergedError, solve_jointly
 from ratewise.plans import joint
 from ratewise.plans.common_sql import KNOWN
-from ratewise.runtime import literal_table, map_concurrently
+from ratewise.runtime import IterationState, literal_table, map_concurrently
+from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output
 from tests.support import assert_rows, query
 
@@ -141,3 +142,19 @@ def test_a_backfitting_pass_does_not_carry_the_results_of_earlier_ones(catalogs)
         joint_fit.backfit(catalog.usable_ratings(), catalog.usable_probes(), catalog.movies(), passes=2)
     _, first, second = (table.columns for (table,), _ in stored.call_args_list if "genres" in table.columns)
     assert first == second
+
+
+@pytest.mark.parametrize("accurate", [True, False])
+def test_large_tables_take_the_same_passes_and_store_users_only_for_accuracy(large_scale, catalogs, accurate):
+    small, large = catalogs["ordinary"], Catalog(large_scale, catalogs["ordinary"].folder)
+    loosely = {"objective_tolerance": 0.01, "effect_tolerance": 0.05}
+    expected = solve_jointly(small.usable_ratings(), small.movies(), **loosely)
+    with (
+        mock.patch.object(joint_fit, "LARGEST_SHARE", joint_fit.LARGEST_SHARE if accurate else 0),
+        mock.patch.object(IterationState, "store", autospec=True, side_effect=IterationState.store) as stored,
+    ):
+        fit = solve_jointly(large.usable_ratings(), large.movies(), **loosely)
+    assert any("user_id" in call.args[1].columns for call in stored.call_args_list) != accurate
+    assert fit.passes == expected.passes > 2
+    assert (fit.objective, fit.max_excess) == pytest.approx((expected.objective, expected.max_excess), rel=1e-9)
+    assert_rows(fit.effects, expected.effects.collect())
