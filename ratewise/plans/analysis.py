@@ -13,7 +13,7 @@ from ratewise.operators.splitting import Splits, mark_held, split_ratings
 from ratewise.plans.ingest import archive_tables
 from ratewise.plans.preparation import split_tables
 from ratewise.plans.profile import profile_tables
-from ratewise.runtime import run_concurrently, union_all
+from ratewise.runtime import materialize, run_concurrently, union_all
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.folders import list_files
 from ratewise.sources.output import Output, Tables
@@ -30,7 +30,10 @@ class Analysis:
     @classmethod
     def of_catalog(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "Analysis":
         catalog = Catalog(spark, data_dir)
-        return cls(split_ratings(catalog.usable_ratings()), catalog.movies(), Output(spark, output_dir))
+        splits = split_ratings(catalog.usable_ratings())
+        # Every pass of the sweep and the refit would otherwise apply both draws again.
+        stored = Splits(materialize(splits.marked_dev.drop("ts")), splits.validation)
+        return cls(stored, catalog.movies(), Output(spark, output_dir))
 
     def extremes(self) -> Tables:
         def build() -> Tables:
