@@ -147,13 +147,12 @@ def test_a_backfitting_pass_does_not_carry_the_results_of_earlier_ones(catalogs)
 @pytest.mark.parametrize("accurate", [True, False])
 def test_large_tables_take_the_same_passes_and_store_users_only_for_accuracy(large_scale, catalogs, accurate):
     small, large = catalogs["ordinary"], Catalog(large_scale, catalogs["ordinary"].folder)
-    loosely = {"objective_tolerance": 0.01, "effect_tolerance": 0.05}
-    expected = solve_jointly(small.usable_ratings(), small.movies(), **loosely)
+    expected = solve_jointly(small.usable_ratings(), small.movies())
     with (
         mock.patch.object(joint_fit, "LARGEST_SHARE", joint_fit.LARGEST_SHARE if accurate else 0),
         mock.patch.object(IterationState, "store", autospec=True, side_effect=IterationState.store) as stored,
     ):
-        fit = solve_jointly(large.usable_ratings(), large.movies(), **loosely)
+        fit = solve_jointly(large.usable_ratings(), large.movies())
     assert any("user_id" in call.args[1].columns for call in stored.call_args_list) != accurate
     assert fit.passes == expected.passes > 2
     assert (fit.objective, fit.max_excess) == pytest.approx((expected.objective, expected.max_excess), rel=1e-9)
