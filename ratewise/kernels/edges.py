@@ -114,6 +114,18 @@ def _arrived(messages: pa.Table) -> np.ndarray:
     return values.reshape(messages["n_ids"].to_numpy().sum(), -1)
 
 
+def with_values(
+    chunks: pa.Table, messages: pa.Table, names: list[str], only: list[int] | None
+) -> Iterator[pa.RecordBatch]:
+    """Each chunk's edges as rows of target, ``n``, ``s`` and the source's values; if given, ``only`` some targets'."""
+    values = _arrived(messages)
+    for targets, sizes, sources, n, s in _unpacked(chunks):
+        rows = slice(None) if only is None else np.repeat(np.isin(targets, only), sizes)
+        arriving = values.take(sources[rows], axis=0).T.copy()
+        if arriving.size:
+            yield pa.record_batch([np.repeat(targets, sizes)[rows], n[rows], s[rows], *arriving], names)
+
+
 def sum_per_target(chunks: pa.Table, messages: pa.Table, terms: Terms, key: str) -> Iterator[pa.RecordBatch]:
     """Each target's id as ``key``, its number ``n`` of edges in a chunk, and the ``sums`` of their terms."""
     values = _arrived(messages)

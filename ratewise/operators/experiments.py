@@ -1,12 +1,14 @@
 """Experiments that fit the effect model many times over: per seed, year, training share or order.
 
 Where the fits differ only in their rows, they share their passes: each run has columns of its own, so a
-rating goes to its item once and to its user once, however many runs it belongs to.
+rating goes to its item once and to its user once, however many runs it belongs to. The ratings of a
+large table go to their users packed, and meet those columns only there.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 from itertools import permutations
 from typing import NamedTuple
 
@@ -18,10 +20,12 @@ from ratewise.functions.dates import is_plausible_time, utc_date
 from ratewise.functions.numeric import double_literal
 from ratewise.functions.ratings import PAIR
 from ratewise.functions.statistics import rmse
+from ratewise.kernels.runs import BITS_PER_RUN, FITTED, GROUP_SUMS, MAX_RUNS, SCORED, Runs
 from ratewise.operators.effects import CHECKED_RATING, DEFAULT_PENALTY, ITEM, USER, EffectModel, Term, fit_effects
 from ratewise.operators.joins import Side, lookup_all
 from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import TEST_DRAW, Draw, repeated_samples, with_folds
+from ratewise.operators.user_blocks import cached_user_blocks, suits_user_blocks
 from ratewise.runtime import cached, literal_table, map_concurrently, materialize, spread, union_all
 
 ERROR_SCHEMA = "n_fit bigint, n_scored bigint, n_cold bigint, rmse double"
@@ -38,32 +42,23 @@ class _Run(NamedTuple):
 _Models = dict[tuple[Term, ...], EffectModel]
 
 
-def _errors_of_runs(
-    rows: DataFrame, movies: DataFrame, runs: Sequence[_Run], label: str, penalty: float, known_only: bool = False
-) -> DataFrame:
-    """The column declared by ``label`` and ``ERROR_SCHEMA``, for one standard model per run.
+def _each(runs: Sequence[_Run], *templates: str) -> list[str]:
+    return [template.format(k=k, **run._asdict()) for template in templates for k, run in enumerate(runs)]
 
-    An unseen key adds nothing to a prediction. With ``known_only``, cold rows are not scored.
-    """
-    spark, schema = rows.sparkSession, f"{label}, {ERROR_SCHEMA}"
-    if not runs:
-        return literal_table(spark, [], schema)
 
-    def each(*templates: str) -> list[str]:
-        return [template.format(k=k, **run._asdict()) for template in templates for k, run in enumerate(runs)]
+def _item_effect(k: int, mu: float | None, penalty: float) -> str:
+    return f"(total{k} - n{k} * {double_literal(mu)}) / (nullif(n{k}, 0) + {penalty}D)"
 
-    def listed(template: str) -> str:
-        return f"array({', '.join(each(template))})"
 
-    sums = each("count_if({fitted}) AS n{k}", f"sum({CHECKED_RATING}) FILTER (WHERE {{fitted}}) AS total{{k}}")
-    items = rows.groupBy("item_id").agg(*named(n="count(*)"), *map(F.expr, sums))
-    genres = [] if "genres" in rows.columns else ["genres"]
-    items = materialize(items.join(movies.select("item_id", "genres"), "item_id", "left") if genres else items)
-    sizes, means = items.selectExpr(listed("coalesce(sum(n{k}), 0)"), listed("sum(total{k}) / sum(n{k})")).first()
+def _group_sums_by_joins(
+    rows: DataFrame, items: DataFrame, runs: Sequence[_Run], means: Sequence, penalty: float, known_only: bool
+) -> DataFrame:
+    """Per genres, each run's ``b_g`` and the ``n``, ``n_cold``, ``total`` and ``sse`` of the errors before it."""
+    each, genres = partial(_each, runs), [] if "genres" in rows.columns else ["genres"]
     of_item = Side(items.select("item_id", *genres, *each("n{k}", "total{k}")), ("item_id",), counts=items)
     item_errors = [
-        f"rating - {mu} - coalesce((total{k} - n{k} * {mu}) / (nullif(n{k}, 0) + {penalty}D), 0) AS e{k}"
-        for k, mu in enumerate(map(double_literal, means))
+        f"rating - {double_literal(mu)} - coalesce({_item_effect(k, mu, penalty)}, 0) AS e{k}"
+        for k, mu in enumerate(means)
     ]
 
     users = Salting.measure(rows, ["user_id"])
@@ -78,7 +73,6 @@ def _errors_of_runs(
             *each("e{k} - coalesce(b_u{k}, 0) AS e{k}", f"NOT {known} AS cold{{k}}"),
             *each(f"({{scored}}) AND {known if known_only else 'true'} AS scored{{k}}"),
         )
-        # The genres effect is constant in its group, so the error that it leaves follows from the group's sums.
         group_sums = each(
             f"coalesce({effect}, 0) AS b_g{{k}}",
             "count_if(scored{k}) AS n{k}",
@@ -86,7 +80,63 @@ def _errors_of_runs(
             "sum(e{k}) FILTER (WHERE scored{k}) AS total{k}",
             "sum(e{k} * e{k}) FILTER (WHERE scored{k}) AS sse{k}",
         )
-        groups = materialize(errors.groupBy("genres").agg(*map(F.expr, group_sums)))
+        return materialize(errors.groupBy("genres").agg(*map(F.expr, group_sums)))
+
+
+def _group_sums_in_blocks(
+    rows: DataFrame, items: DataFrame, runs: Sequence[_Run], means: Sequence, penalty: float, known_only: bool
+) -> DataFrame:
+    """``_group_sums_by_joins`` where no rating carries its item's columns and no user effect leaves its task."""
+    roles = " + ".join(
+        f"shiftleft(if({run.fitted}, {FITTED}L, 0L) + if({run.scored}, {SCORED}L, 0L), {BITS_PER_RUN * k})"
+        for k, run in enumerate(runs)
+    )
+    effects = (f"{_item_effect(k, mu, penalty)} AS b_i{k}" for k, mu in enumerate(means))
+    rows, items = rows.withColumn("roles", F.expr(roles)), items.selectExpr("item_id", "genres", *effects)
+    group_sums = _each(
+        runs,
+        f"coalesce(sum(total_fit) FILTER (WHERE run = {{k}})"
+        f" / (nullif(sum(n_fit) FILTER (WHERE run = {{k}}), 0) + {penalty}D), 0) AS b_g{{k}}",
+        *(f"sum(bigint({name})) FILTER (WHERE run = {{k}}) AS {name}{{k}}" for name in ("n", "n_cold")),
+        *(f"sum({name}) FILTER (WHERE run = {{k}} AND n > 0) AS {name}{{k}}" for name in ("total", "sse")),
+    )
+    models, hot = Runs(means, float(penalty), known_only), {}
+    with cached_user_blocks(rows, "roles", items) as blocks:
+        if blocks.edges.hot:
+            schema = "user_id bigint, run int, n double, total double"
+            parts = blocks.map_rows(models.user_sums, schema, only_hot=True).groupBy("user_id", "run")
+            hot = {(user_id, run): sums for user_id, run, *sums in parts.sum("n", "total").collect()}
+        schema = ", ".join(["genres double, run int", *(f"{name} double" for name in GROUP_SUMS)])
+        parts = blocks.map_rows(partial(models.group_sums, hot=hot), schema)
+        return materialize(parts.groupBy("genres").agg(*map(F.expr, group_sums)))
+
+
+def _errors_of_runs(
+    rows: DataFrame, movies: DataFrame, runs: Sequence[_Run], label: str, penalty: float, known_only: bool = False
+) -> DataFrame:
+    """The column declared by ``label`` and ``ERROR_SCHEMA``, for one standard model per run.
+
+    An unseen key adds nothing to a prediction. With ``known_only``, cold rows are not scored.
+    """
+    spark, schema, each = rows.sparkSession, f"{label}, {ERROR_SCHEMA}", partial(_each, runs)
+    if not runs:
+        return literal_table(spark, [], schema)
+
+    def listed(template: str) -> str:
+        return f"array({', '.join(each(template))})"
+
+    sums = each("count_if({fitted}) AS n{k}", f"sum({CHECKED_RATING}) FILTER (WHERE {{fitted}}) AS total{{k}}")
+    items = rows.groupBy("item_id").agg(*named(n="count(*)"), *map(F.expr, sums))
+    if "genres" not in rows.columns:
+        items = items.join(movies.select("item_id", "genres"), "item_id", "left")
+    items = materialize(items)
+    n_rows, sizes, means = items.selectExpr(
+        "coalesce(sum(n), 0)", listed("coalesce(sum(n{k}), 0)"), listed("sum(total{k}) / sum(n{k})")
+    ).first()
+    in_blocks = len(runs) <= MAX_RUNS and None not in means and suits_user_blocks(rows, n_rows)
+    group_sums = _group_sums_in_blocks if in_blocks else _group_sums_by_joins
+    groups = group_sums(rows, items, runs, means, penalty, known_only)
+    # The genres effect is constant in its group, so the error that it leaves follows from the group's sums.
     sse = "sse{k} - least(b_g{k} * (2 * total{k} - n{k} * b_g{k}), sse{k})"
     measures = ("coalesce(sum(n{k}), 0)", "coalesce(sum(n_cold{k}), 0)", f"sqrt(sum({sse}) / sum(n{{k}}))")
     scores = groups.selectExpr(*map(listed, measures)).first()

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratewise.functions import named
 from ratewise.kernels.edges import (
@@ -30,6 +32,7 @@ from ratewise.kernels.edges import (
     pack_edges,
     return_effects,
     sum_per_target,
+    with_values,
 )
 from ratewise.kernels.packing import in_larger_batches
 from ratewise.operators.sketches import heavy_values
@@ -46,6 +49,8 @@ EDGES_PER_PIECE = 2_000_000
 # Sources are dealt into parts, each of which sends one message to a block.
 NUMBERS_PER_PART = 2_000_000
 
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class RowEdges:
@@ -94,6 +99,17 @@ class BlockEdges:
         messages = _meet(self.routes, rows, "part", self.n_parts, address, columns)
         return _meet(self.chunks, messages, "block", self.n_blocks, run, schema)
 
+    def map_edges(self, values: DataFrame, run: BatchMap, schema: str, only_hot: bool = False) -> DataFrame:
+        """Apply ``run`` to each block's edges ``with_values``, given one row of ``values`` per source."""
+        names, only = [self.target, "n", "s", *values.drop(self.source).columns], self.hot if only_hot else None
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+        def of_block(chunks: pa.Table, messages: pa.Table) -> pa.Table:
+            results = list(run(with_values(chunks, messages, names, only)))
+            return pa.Table.from_batches(results) if results else nothing
+
+        return self._map_blocks(values, of_block, schema)
+
     def map_sums(
         self, values: DataFrame, terms: Terms, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
     ) -> DataFrame:
