@@ -187,11 +187,16 @@ def _extend_in_blocks(
         if not of_movies:
             return model
         sums = edges.round_trip(items.selectExpr("item_id", f"{mu} + b_i AS offset"), by_item.penalty)
-        means = items.join(sums, "item_id").selectExpr("item_id", "n AS times", f"{mu} + (s - returned) / n AS rating")
-        means = materialize(means)
+        means, keys = items.join(sums, "item_id"), {key for term in of_movies for key in term.keys}
+        described = [] if movies is None else sorted(keys - {"item_id"})
+        if described:
+            means = means.join(movies.select("item_id", *described), "item_id", "left")
+        remainder = f"{mu} + (s - returned) / n - b_i AS rating"
+        means = materialize(means.selectExpr(*keys & {"item_id"}, *described, "n AS times", remainder))
+    later = replace(by_item, effects={})
     for term in of_movies:
-        by_item = by_item.extend(means, term, movies, weight="times")
-    return replace(model, effects={**model.effects, **by_item.effects})
+        later = later.extend(means, term, weight="times")
+    return replace(model, effects={**model.effects, **later.effects})
 
 
 def fit_effects(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ratewise.functions import named
 from ratewise.functions.numeric import comparable, double_literal, hashed_uniform, power_of_ten_band
 from ratewise.functions.statistics import improvement_pct, prediction_error, rmse, standard_error
-from ratewise.operators.effects import ITEM, USER, EffectModel
-from ratewise.operators.joins import lookup_all
+from ratewise.operators.effects import ITEM, USER, EffectModel, Term
+from ratewise.operators.joins import Side, lookup_all
 from ratewise.runtime import materialize, spread
 
 # The distribution function of a Poisson count with mean 1, as far as a double can tell it from 1.
@@ -74,18 +74,41 @@ def paired_gains(model: EffectModel, scored: DataFrame) -> DataFrame:
 def errors_by_support(models: Mapping[str, EffectModel], rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Each model's error on known rows, by order of magnitude of the item's and user's rating counts.
 
-    All models must have been fitted on the same ratings.
+    All models must have been fitted on the same ratings. What the movie decides is added up per movie
+    first, so the rows go to their users once and to their movies once, however many models there are.
     """
-    for name, model in models.items():
-        scored = model.transform_known(rows, movies).withColumnRenamed("pred", name)
-        rows = materialize(scored.drop(*(term.name for term in model.effects)))
-    counts = next(iter(models.values())).effects
-    bands = [
-        term.side(counts[term].select(*term.keys, power_of_ten_band("n").alias(band)))
-        for term, band in ((ITEM, "item_band"), (USER, "user_band"))
-    ]
-    errors = named(n="count(*)", **{name: rmse(name) for name in models})
-    return lookup_all(rows, bands).groupBy("item_band", "user_band").agg(*errors)
+    first = next(iter(models))
+    bands = {(first, ITEM): "item_band", (first, USER): "user_band"}
+    terms = [(name, term) for name, model in models.items() for term in model.effects]
+    of_movies = [(name, term) for name, term in terms if term.is_of_movie(rows)]
+    of_rows = [pair for pair in terms if pair not in of_movies]
+
+    def side(name: str, term: Term) -> Side:
+        band = [power_of_ten_band("n").alias(bands[name, term])] if (name, term) in bands else []
+        effect = F.col(term.name).alias(f"{name}_{term.name}")
+        return term.side(models[name].effects[term].select(*term.keys, effect, *band))
+
+    def sides(chosen: list[tuple[str, Term]]) -> list[Side]:
+        return sorted((side(*pair) for pair in chosen), key=lambda side: (side.keys != ITEM.keys, side.keys))
+
+    def total(name: str, chosen: list[tuple[str, Term]]) -> Column:
+        return sum(F.coalesce(f"{name}_{term.name}", F.lit(0.0)) for owner, term in chosen if owner == name)
+
+    item_sides = sides([pair for pair in of_movies if pair != (first, ITEM)])
+    if described := sorted({key for _, term in of_movies for key in term.keys} - {"item_id"}):
+        item_sides.insert(0, ITEM.side(movies.select("item_id", *described)))
+    items = lookup_all(side(first, ITEM).table, item_sides)
+    offsets = (total(name, of_movies).alias(f"{name}_offset") for name in models)
+    items = materialize(items.select("item_id", "item_band", *offsets))
+
+    row_sides = sides(of_rows)
+    if lacking := sorted({key for _, term in of_rows for key in term.keys} - set(rows.columns)):
+        row_sides.insert(0, ITEM.side(movies.select("item_id", *lacking)))
+    offsets = ((F.lit(model.mu) + total(name, of_rows)).alias(name) for name, model in models.items())
+    of_known_users = lookup_all(rows, row_sides).where("user_band IS NOT NULL")
+    narrow = of_known_users.select("item_id", "rating", "user_band", *offsets)
+    errors = named(n="count(*)", **{name: rmse(F.col(name) + F.col(f"{name}_offset")) for name in models})
+    return lookup_all(narrow, [ITEM.side(items)], "inner", like=rows).groupBy("item_band", "user_band").agg(*errors)
 
 
 def _poisson_count(uniform: str) -> Column:

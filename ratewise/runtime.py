@@ -35,6 +35,9 @@ _releasing_blocks: Counter[SparkSession] = Counter()
 _releasing_settings: dict[SparkSession, ExitStack] = {}
 _releasing_lock = threading.Lock()
 
+_cache_holders: dict[object, DataFrame] = {}
+_cache_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -166,14 +169,22 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame``, with its partitioning, for the block. A lost partition is computed again."""
-    frame.persist()
+    """Keep ``frame``, with its partitioning, for the block. A lost partition is computed again.
+
+    Spark keeps one copy of equal frames, so where blocks overlap the last one to end releases it.
+    """
+    holder = object()
+    with _cache_lock:
+        _cache_holders[holder] = frame.persist()
     try:
         # Filling the cache now keeps several readers from each computing it at the same time.
         frame.count()
         yield frame
     finally:
-        frame.unpersist()
+        with _cache_lock:
+            del _cache_holders[holder]
+            if not any(frame.sameSemantics(other) for other in _cache_holders.values()):
+                frame.unpersist()
 
 
 def estimated_bytes(frame: DataFrame) -> int:

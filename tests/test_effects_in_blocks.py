@@ -3,7 +3,7 @@
 from unittest import mock
 
 from ratewise.operators import effects
-from ratewise.plans import maintenance, maintenance_sql
+from ratewise.plans import maintenance, maintenance_sql, tuning, tuning_sql
 from tests.support import assert_matches_sql, assert_rows, checked_writes
 
 
@@ -28,3 +28,10 @@ def test_monthly_models_can_be_fitted_in_blocks_side_by_side(catalogs):
     with mock.patch.object(effects, "MIN_ROWS_FOR_BLOCKS", 1):
         refreshed = maintenance.refresh_model_monthly(catalog.spark, catalog.folder)
     assert_matches_sql(refreshed, maintenance_sql.MONTHLY_MODELS, catalog.folder)
+
+
+def test_several_effects_of_the_movie_can_follow_a_fit_in_blocks(catalogs):
+    catalog = catalogs["hostile"]
+    with mock.patch.object(effects, "MIN_ROWS_FOR_BLOCKS", 1):
+        ladder = tuning.extra_effects_ladder(catalog.spark, catalog.folder)
+    assert_matches_sql(ladder, tuning_sql.ERRORS_WITH_EXTRA_EFFECTS, catalog.folder)
