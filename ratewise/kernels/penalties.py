@@ -30,7 +30,8 @@ class _Rows(NamedTuple):
 def _whole_users(batches: Iterable[pa.RecordBatch], hot: Container[int]) -> Iterator[pa.Table]:
     """Cut rows that are sorted by user into chunks that divide none but the ``hot`` users."""
     held, n_rows = [], 0
-    for batch in filter(len, batches):
+    slices = (rows[start : start + ROWS_PER_CHUNK] for rows in batches for start in range(0, len(rows), ROWS_PER_CHUNK))
+    for batch in slices:
         user_id, n_rows = batch["user_id"].to_numpy(zero_copy_only=False), n_rows + len(batch)
         cut = len(batch) if user_id[-1] in hot else int(np.searchsorted(user_id, user_id[-1]))
         if n_rows >= ROWS_PER_CHUNK and cut:
@@ -60,10 +61,10 @@ class _FoldSums:
             self.counts = np.pad(self.counts, ((0, 0), more))
             self.totals = np.pad(self.totals, ((0, 0), (0, 0), more))
 
-    def as_rows(self, fold: int, genres: Sequence[str | None]) -> pa.RecordBatch:
+    def as_rows(self, fold: int, genres: Sequence[str | float | None]) -> pa.RecordBatch:
         size = len(genres)
         return pa.record_batch(
-            {"fold": np.full(size, fold, np.int32), "genres": pa.array(genres, pa.string())}
+            {"fold": np.full(size, fold, np.int32), "genres": pa.array(genres).cast(pa.string())}
             | dict(zip(("n", "train_n"), self.counts[:, :size]))
             | {name: _as_lists(sums.T[:size], size) for name, sums in zip(("total", "train_total"), self.totals)}
             | {f"sse{depth}": _as_lists(sums[None], size) for depth, sums in enumerate(self.squares)}

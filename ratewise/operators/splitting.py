@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import named
 from ratewise.functions.dates import is_plausible_time
-from ratewise.functions.ratings import fold_of_pair, hash_prefix, pair_hash
-from ratewise.operators.joins import lookup, mark_cold, seen_ids
+from ratewise.functions.ratings import PAIR, fold_of_pair, hash_prefix, pair_hash
+from ratewise.operators.joins import Side, lookup, lookup_all, mark_cold, seen_ids
 from ratewise.operators.quantiles import quantiles_by_sorting, quantiles_of_counts
 from ratewise.operators.ranking import number_rows
 from ratewise.runtime import map_concurrently, materialize, measured, spread, union_all
@@ -204,9 +204,17 @@ def _mark(prepared: DataFrame, draw: Draw) -> DataFrame:
 
 def _give_back_cold(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
     marked = _mark(prepared, draw)
-    holdout = Holdout.of(marked)
-    cold = materialize(holdout.cold.hint("rebalance"))
-    return holdout.kept.unionByName(cold), marked.where("held").join(cold, "_row", "left_anti")
+    kept, held = (marked.where(side).drop("held") for side in ("NOT held", "held"))
+
+    # The ids that only held rows have are far fewer than those that are kept, and cheaper to look up.
+    def unseen(key: str) -> Side:
+        ids = marked.groupBy(key).agg(F.bool_and("held").alias(f"_unseen_{key}"))
+        return Side(materialize(ids.where(f"_unseen_{key}")), (key,))
+
+    is_cold = " OR ".join(f"_unseen_{key} OR {key} IS NULL" for key in PAIR)
+    cold = lookup_all(held, map_concurrently(prepared.sparkSession, unseen, PAIR)).where(is_cold)
+    cold = materialize(cold.select(held.columns).hint("rebalance"))
+    return kept.unionByName(cold), held.join(cold, "_row", "left_anti")
 
 
 def stratified_sample(rows: DataFrame, draw: Draw) -> DataFrame:

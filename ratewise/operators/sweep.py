@@ -5,7 +5,8 @@ not depend on the grid, and no rating crosses the network with more than a few n
 
 * An item's effect at any penalty follows from its row count and residual sum, so rows carry those.
 * Rows are brought together by user. A task then goes through the folds and the grid on its own rows,
-  so no row is repeated and no user effect leaves its task.
+  so no row is repeated and no user effect leaves its task. The rows of a large table move packed, and
+  meet their item's sums only in that task.
 * The genres effect is never joined back. It is constant in its group, so the squared error that
   remains follows from the group's sums.
 * In cross-validation a row carries its item's sums for every fold. A hold-out is a single fold.
@@ -27,11 +28,13 @@ from ratewise.operators.effects import CHECKED_RATING, ITEM
 from ratewise.operators.joins import Side, lookup_all
 from ratewise.operators.skew import Salting
 from ratewise.operators.splitting import mark_held, with_folds
+from ratewise.operators.user_blocks import cached_user_blocks, suits_user_blocks
 from ratewise.runtime import cached, materialize
 
 # What `Sweep.error_sums` lists per grid point.
 _LISTED = ("total", "train_total", "sse0", "sse1", "sse2")
 _SUM_SCHEMA = ", ".join(["fold int, genres string, n bigint, train_n bigint", *(f"{s} array<double>" for s in _LISTED)])
+_USER_SUMS = "fold int, sums array<double>"
 
 
 class Penalties(NamedTuple):
@@ -68,10 +71,8 @@ def _item_sums(rows: DataFrame, folds: int) -> tuple[DataFrame, dict[int, float]
     return items, {fold: mu for fold, mu in enumerate(means) if mu is not None}
 
 
-def _sums_of_hot_users(rows: DataFrame, sweep: Sweep) -> dict[int, dict[int, list[float]]]:
-    """``Sweep.user_sums`` per user and fold. There are at most a few such users per partition."""
-    schema = f"{rows.select('user_id').schema.toDDL()}, fold int, sums array<double>"
-    parts = rows.mapInArrow(lambda batches: sweep.user_sums(batches), schema)
+def _sums_of_hot_users(parts: DataFrame) -> dict[int, dict[int, list[float]]]:
+    """Add up ``Sweep.user_sums`` per user and fold. There are at most a few such users per partition."""
     slots = parts.select("user_id", "fold", F.posexplode("sums")).groupBy("user_id", "fold", "pos").sum("col")
     hot = defaultdict(dict)
     for user_id, fold, _, value in sorted(slots.collect()):
@@ -106,6 +107,22 @@ def _curves(rows: DataFrame, folds: int, movies: DataFrame | None, grid: Sequenc
     """The errors of each of the first ``folds`` values of ``own_fold``, under the model of all other rows."""
     items, means = _item_sums(rows, folds)
     sweep = Sweep(means, [(point.lam_item, point.lam_user) for point in grid], depth)
+
+    def stored_scores(sums: DataFrame) -> DataFrame:
+        return materialize(_scores(sums, grid, depth, ["fold"] if folds > 1 else []))
+
+    if depth > 1 and suits_user_blocks(rows, items.selectExpr("coalesce(sum(n), 0)").first()[0]):
+        if depth < 3:
+            described = items.drop("n").withColumn("genres", F.expr("string(NULL)"))
+        else:
+            described = materialize(items.drop("n").join(movies.select("item_id", "genres"), "item_id", "left"))
+        with cached_user_blocks(rows, "own_fold", described) as blocks:
+            hot = {}
+            if blocks.edges.hot:
+                parts = blocks.map_rows(sweep.user_sums, f"user_id bigint, {_USER_SUMS}", only_hot=True)
+                hot = _sums_of_hot_users(parts)
+            return stored_scores(blocks.map_rows(lambda batches: sweep.error_sums(batches, hot), _SUM_SCHEMA))
+
     tables = [items.drop("n")]
     if depth < 3:
         rows = rows.withColumn("genres", F.expr("string(NULL)"))
@@ -115,8 +132,7 @@ def _curves(rows: DataFrame, folds: int, movies: DataFrame | None, grid: Sequenc
     narrow = with_sums.select("user_id", "genres", "rating", "own_fold", *items.drop("item_id", "n").columns)
 
     def score(arranged: DataFrame, hot: dict) -> DataFrame:
-        sums = arranged.mapInArrow(lambda batches: sweep.error_sums(batches, hot), _SUM_SCHEMA)
-        return materialize(_scores(sums, grid, depth, ["fold"] if folds > 1 else []))
+        return stored_scores(arranged.mapInArrow(lambda batches: sweep.error_sums(batches, hot), _SUM_SCHEMA))
 
     if depth == 1:
         return score(narrow.where(f"own_fold < {folds}"), {})
@@ -125,7 +141,9 @@ def _curves(rows: DataFrame, folds: int, movies: DataFrame | None, grid: Sequenc
     if not users.hot:
         return score(clustered, {})
     with cached(clustered):
-        return score(clustered, _sums_of_hot_users(clustered.where(users.is_hot()), sweep))
+        schema = f"{rows.select('user_id').schema.toDDL()}, {_USER_SUMS}"
+        parts = clustered.where(users.is_hot()).mapInArrow(lambda batches: sweep.user_sums(batches), schema)
+        return score(clustered, _sums_of_hot_users(parts))
 
 
 def curves_of_marked_rows(
