prepare_splits: keep held-out rows apart and build dev from its parts

Symptom: Writing the splits read the ratings about 23 times and joined most of them to the movie list twice.
Evidence: On 6 million ratings, each step that needed only held-out or quarantined rows scanned the whole table, and dev's own join shuffled 97 of the 291 MB.
Fix: Store the rows up to a draw's cut, and the unusable rows, once and read them from there; write dev as the union of the finished train, test and dropped tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 1554 s, shuffle 2.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 13.46 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 6357 -> 5880 s, shuffle 18.30 -> 12.24 GB, spill 0.00 -> 0.00 GB, read 118.75 -> 81.59 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1732 -> 1544 s, shuffle 2.72 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 13.31 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -108,8 +108,11 @@ class _Cut(NamedTuple):
 
 
 class _Outcome(NamedTuple):
+    """``candidates`` are the rows up to the last bucket with a cut: all held rows, and few others."""
+
     stratum: Column
     held: Column
+    candidates: DataFrame
 
 
 def _prepare(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
@@ -183,28 +186,33 @@ def _last_held_keys(contested: DataFrame, cuts: Sequence[_Cut]) -> dict[int, str
     return {row.stratum: _sort_key_literal(row.key) for row in last}
 
 
-def _carry_out(prepared: DataFrame, draw: Draw) -> _Outcome:
+def _carry_out(prepared: DataFrame, draw: Draw, store_candidates: bool = False) -> _Outcome:
     stratum, sizes = _stratify(prepared, draw)
     cuts = [_find_cut(number, sizes[number], draw.share) for number in sorted(sizes)]
     if not cuts:
-        return _Outcome(stratum, F.lit(False))
+        return _Outcome(stratum, F.lit(False), prepared)
     bucket, key = F.col(draw.bucket_column), _sort_key(draw.seed)
     cut_bucket = _per_stratum(stratum, {cut.stratum: cut.bucket for cut in cuts})
     at_cut = bucket == cut_bucket
     # The strata's cuts lie close together, so these two cheap tests settle nearly every row.
     before_cuts, near_cuts = bucket < min(cut.bucket for cut in cuts), bucket <= max(cut.bucket for cut in cuts)
-    contested = prepared.where(near_cuts & at_cut).select(stratum.alias("stratum"), key.alias("key"))
+    candidates = prepared.where(near_cuts)
+    if store_candidates:
+        candidates = materialize(candidates)
+    contested = candidates.where(at_cut).select(stratum.alias("stratum"), key.alias("key"))
     last_key = _per_stratum(stratum, _last_held_keys(contested, cuts))
-    return _Outcome(stratum, before_cuts | (near_cuts & F.when(at_cut, key <= last_key).otherwise(bucket < cut_bucket)))
+    held = before_cuts | (near_cuts & F.when(at_cut, key <= last_key).otherwise(bucket < cut_bucket))
+    return _Outcome(stratum, held, candidates)
 
 
-def _mark(prepared: DataFrame, draw: Draw) -> DataFrame:
-    return prepared.withColumn("held", _carry_out(prepared, draw).held)
+def _mark(prepared: DataFrame, draw: Draw, store_held: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows with a ``held`` flag, the kept rows and the held rows. Stored, the last are read without the others."""
+    _, held, candidates = _carry_out(prepared, draw, store_candidates=store_held)
+    return prepared.withColumn("held", held), prepared.where(~held), candidates.where(held)
 
 
 def _give_back_cold(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
-    marked = _mark(prepared, draw)
-    kept, held = (marked.where(side).drop("held") for side in ("NOT held", "held"))
+    marked, kept, held = _mark(prepared, draw, store_held=True)
 
     # The ids that only held rows have are far fewer than those that are kept, and cheaper to look up.
     def unseen(key: str) -> Side:
@@ -220,7 +228,8 @@ def _give_back_cold(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, DataFra
 def stratified_sample(rows: DataFrame, draw: Draw) -> DataFrame:
     """Add ``stratum`` and ``held`` to usable ratings, holding each stratum's share, rounded up."""
     prepared = _prepare(rows, [draw])
-    return prepared.withColumns(_carry_out(prepared, draw)._asdict()).select(*rows.columns, *_Outcome._fields)
+    stratum, held, _ = _carry_out(prepared, draw)
+    return prepared.withColumns({"stratum": stratum, "held": held}).select(*rows.columns, "stratum", "held")
 
 
 def repeated_samples(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
@@ -241,10 +250,18 @@ def development_set(rows: DataFrame, draw: Draw = VALIDATION_DRAW) -> DataFrame:
     return dev.select(*rows.columns)
 
 
-def split_ratings(rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw = TEST_DRAW) -> Splits:
-    """Draw a validation set from usable ratings, giving its cold rows back, and then test rows from the rest."""
+def split_ratings(
+    rows: DataFrame, first: Draw = VALIDATION_DRAW, second: Draw = TEST_DRAW, store_held: bool = False
+) -> Splits:
+    """Draw a validation set from usable ratings, giving its cold rows back, and then test rows from the rest.
+
+    With ``store_held``, the test rows can be read without the others, which pays if they are read several times.
+    """
     dev, validation = _give_back_cold(_prepare(rows, [first, second]), first)
-    return Splits(_mark(dev, second).select(*rows.columns, "held"), validation.select(*rows.columns))
+    marked, train, held = _mark(dev, second, store_held)
+    if store_held:
+        marked = mark_held(train, held)
+    return Splits(marked.select(*rows.columns, "held"), validation.select(*rows.columns))
 
 
 def mark_latest_item(rows: DataFrame) -> DataFrame:

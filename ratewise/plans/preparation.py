@@ -17,11 +17,12 @@ from ratewise.operators.splitting import (
     split_ratings,
     stratified_sample,
 )
-from ratewise.runtime import materialize, spread
+from ratewise.runtime import materialize, measured, spread, union_all
 from ratewise.sources.catalog import Catalog
 from ratewise.sources.output import Output, Tables
 
-SPLIT_TABLES = ("dev", "validation", "train", "test", "dropped")
+DEV_PARTS = ("train", "test", "dropped")
+SPLIT_TABLES = ("dev", "validation", *DEV_PARTS)
 UNUSABLE_RATINGS = "quarantine/ratings"
 
 
@@ -31,15 +32,18 @@ def unusable_rows(ratings: DataFrame) -> DataFrame:
 
 def split_tables(ratings: DataFrame, movies: DataFrame, output: Output) -> Tables:
     """Write the ``SPLIT_TABLES`` of the usable ratings, and a quarantine of the others, with titles and genres."""
+    names = ["validation", *DEV_PARTS, UNUSABLE_RATINGS]
 
     def build() -> Tables:
-        splits = split_ratings(ratings.where(is_usable()))
+        splits = split_ratings(ratings.where(is_usable()), store_held=True)
         tuning = Holdout.of(splits.marked_dev)
         tuning = replace(tuning, held=materialize(tuning.held))
-        parts = (splits.dev, splits.validation, tuning.kept, tuning.warm, tuning.cold, unusable_rows(ratings))
-        return {name: enrich(part, movies) for name, part in zip([*SPLIT_TABLES, UNUSABLE_RATINGS], parts)}
+        parts = (splits.validation, tuning.kept, tuning.warm, tuning.cold, measured(unusable_rows(ratings)))
+        return {name: enrich(part, movies) for name, part in zip(names, parts)}
 
-    return output.stage([*SPLIT_TABLES, UNUSABLE_RATINGS], build)
+    tables = output.stage(names, build)
+    # The written parts already have their titles and genres, so no rating meets the movie list twice.
+    return {"dev": output.stage_table("dev", lambda: union_all(tables[name] for name in DEV_PARTS)), **tables}
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
