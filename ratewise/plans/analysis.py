@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import RATING_COLUMNS
 from ratewise.functions.statistics import meets_target
 from ratewise.operators import selection
 from ratewise.operators.charts import extreme_items
@@ -74,7 +73,7 @@ def analyse_archive_folder(spark: SparkSession, archive_dir: str, output_dir: st
     if output_dir:
         output.claim("archives", list_files(spark, archive_dir))
     ingested = archive_tables(spark, archive_dir, output)
-    tables = split_tables(ingested["facts"].select(*RATING_COLUMNS), ingested["movies"], output)
+    tables = split_tables(ingested["facts"], None, output)
     marked_dev = mark_held(tables["train"], tables["test"].unionByName(tables["dropped"]))
     analysis = Analysis(Splits(marked_dev, tables["validation"]), ingested["movies"], output)
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.ratings import FACT_COLUMNS, failed_check, is_usable
+from ratewise.functions.ratings import FACT_COLUMNS, RATING_COLUMNS, failed_check, is_usable
 from ratewise.operators.joins import enrich, known_rows, mark_cold, seen_ids
 from ratewise.operators.profiling import audit_splits, quality_checks
 from ratewise.operators.splitting import (
@@ -30,16 +30,21 @@ def unusable_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_usable()).withColumn("reason", failed_check())
 
 
-def split_tables(ratings: DataFrame, movies: DataFrame, output: Output) -> Tables:
-    """Write the ``SPLIT_TABLES`` of the usable ratings, and a quarantine of the others, with titles and genres."""
+def split_tables(ratings: DataFrame, movies: DataFrame | None, output: Output) -> Tables:
+    """Write the ``SPLIT_TABLES`` of the usable ratings, and a quarantine of the others, with titles and genres.
+
+    These are taken from ``movies``. Without a movie list, the ratings must bring their own.
+    """
     names = ["validation", *DEV_PARTS, UNUSABLE_RATINGS]
 
     def build() -> Tables:
         splits = split_ratings(ratings.where(is_usable()), store_held=True)
         tuning = Holdout.of(splits.marked_dev)
         tuning = replace(tuning, held=materialize(tuning.held))
-        parts = (splits.validation, tuning.kept, tuning.warm, tuning.cold, measured(unusable_rows(ratings)))
-        return {name: enrich(part, movies) for name, part in zip(names, parts)}
+        parts, unusable = (splits.validation, tuning.kept, tuning.warm, tuning.cold), unusable_rows(ratings)
+        if movies is None:
+            return dict(zip(names, (*parts, unusable.select(*RATING_COLUMNS, "reason", "title", "genres"))))
+        return {name: enrich(part, movies) for name, part in zip(names, (*parts, measured(unusable)))}
 
     tables = output.stage(names, build)
     # The written parts already have their titles and genres, so no rating meets the movie list twice.

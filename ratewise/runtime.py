@@ -222,11 +222,12 @@ def partitions_for(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Use every core for costly work on an input too small to be read in that many splits."""
-    if not _leaves_cores_idle(frame):
+    """Use every core for costly work on an input too small, and in too few files, to be read in that many splits."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if not _leaves_cores_idle(frame) or len(frame.inputFiles()) >= cores:
         return frame
     # Hashing spares the sort that dealing rows out in turn needs, and this input cannot overload a task.
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *frame.columns)
+    return frame.repartition(cores, *frame.columns)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

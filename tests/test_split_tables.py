@@ -1,12 +1,18 @@
 """The split tables are written without reading or joining all ratings for each of them."""
 
+from unittest import mock
+
 import pytest
 
 from ratewise.functions.ratings import is_usable
+from ratewise.operators.joins import enrich
 from ratewise.operators.splitting import split_ratings
-from ratewise.plans.preparation import UNUSABLE_RATINGS, prepare_splits, unusable_rows
+from ratewise.plans import analysis, preparation
+from ratewise.plans.preparation import UNUSABLE_RATINGS, prepare_splits, split_tables, unusable_rows
+from ratewise.runtime import spread
 from ratewise.sources.output import Output
-from tests.support import assert_rows, checked_writes
+from tests.datasets import zipped
+from tests.support import assert_rows, checked_writes, plan_of
 
 
 def rows_scanned(frame):
@@ -39,3 +45,34 @@ def test_every_row_meets_the_movie_list_once_and_is_in_dev_validation_or_quarant
         described = rows.join(catalog.movies(), "item_id", "left").select(*rows.columns, "title", "genres")
         assert output.read(name).dtypes == described.dtypes
         assert_rows(output.read(name), described.collect())
+
+
+@pytest.mark.parametrize("kind", ["hostile", "empty"])
+def test_ratings_with_their_own_titles_give_the_same_tables(catalogs, kind):
+    catalog = catalogs[kind]
+    ratings, movies = catalog.table("ratings"), catalog.movies()
+    own = split_tables(enrich(ratings, movies), None, Output(catalog.spark))
+    for name, table in split_tables(ratings, movies, Output(catalog.spark)).items():
+        assert own[name].dtypes == table.dtypes
+        assert_rows(own[name], table.collect())
+
+
+def test_the_facts_of_archives_are_not_joined_to_the_movie_list_again(spark, tmp_path):
+    # A made-up export, in which movie 2 is not listed.
+    lines = "\n".join(f"{user}::{item}::{user % 5}::0" for user in range(20) for item in (1, 2))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.zip").write_bytes(zipped({"ratings.dat": lines, "movies.dat": "1::One::Drama"}))
+    output = Output(spark, str(tmp_path / "out"))
+    with mock.patch.object(preparation, "enrich", wraps=enrich) as joins:
+        analysis.analyse_archive_folder(spark, str(tmp_path / "in"), output.folder)
+    assert not joins.called
+    assert_rows(output.read("dev").union(output.read("validation")), output.read("facts").collect())
+
+
+@pytest.mark.parametrize("file_per_core", [True, False])
+def test_a_small_table_is_only_dealt_out_if_its_files_leave_cores_idle(spark, tmp_path, file_per_core):
+    n_files = spark.sparkContext.defaultParallelism if file_per_core else 1
+    spark.range(0, 100, numPartitions=n_files).write.parquet(str(tmp_path / "rows"))
+    rows = spread(spark.read.parquet(str(tmp_path / "rows")))
+    assert ("Exchange" in plan_of(rows)) != file_per_core
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
