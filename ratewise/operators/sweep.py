@@ -60,15 +60,19 @@ def _pick(points: Sequence[Penalties], index: str) -> dict[str, str]:
     }
 
 
-def _item_sums(rows: DataFrame, folds: int) -> tuple[DataFrame, dict[int, float]]:
-    """Each item's ``n`` rows, its ``n<fold>`` and ``total<fold>`` without each fold, and the means that exist."""
+def _item_sums(rows: DataFrame, folds: int) -> tuple[DataFrame, int, dict[int, float]]:
+    """Each item's ``n`` rows and its ``n<fold>`` and ``total<fold>`` without each fold.
+
+    Also the number of all rows, and the means that exist.
+    """
     sums = {"n": "count(*)"}
     for fold in range(folds):
         sums[f"n{fold}"] = f"count_if(own_fold != {fold})"
         sums[f"total{fold}"] = f"sum(if(own_fold != {fold}, {CHECKED_RATING}, 0D))"
     items = materialize(rows.groupBy("item_id").agg(*named(**sums)))
-    means = items.selectExpr(*(f"try_divide(sum(total{fold}), sum(n{fold}))" for fold in range(folds))).first()
-    return items, {fold: mu for fold, mu in enumerate(means) if mu is not None}
+    fold_means = (f"try_divide(sum(total{fold}), sum(n{fold}))" for fold in range(folds))
+    n_rows, *means = items.selectExpr("coalesce(sum(n), 0)", *fold_means).first()
+    return items, n_rows, {fold: mu for fold, mu in enumerate(means) if mu is not None}
 
 
 def _sums_of_hot_users(parts: DataFrame) -> dict[int, dict[int, list[float]]]:
@@ -105,18 +109,18 @@ def _scores(sums: DataFrame, grid: Sequence[Penalties], depth: int, groups: Sequ
 
 def _curves(rows: DataFrame, folds: int, movies: DataFrame | None, grid: Sequence[Penalties], depth: int) -> DataFrame:
     """The errors of each of the first ``folds`` values of ``own_fold``, under the model of all other rows."""
-    items, means = _item_sums(rows, folds)
+    items, n_rows, means = _item_sums(rows, folds)
     sweep = Sweep(means, [(point.lam_item, point.lam_user) for point in grid], depth)
 
     def stored_scores(sums: DataFrame) -> DataFrame:
         return materialize(_scores(sums, grid, depth, ["fold"] if folds > 1 else []))
 
-    if depth > 1 and suits_user_blocks(rows, items.selectExpr("coalesce(sum(n), 0)").first()[0]):
+    if depth > 1 and suits_user_blocks(rows, n_rows):
         if depth < 3:
             described = items.drop("n").withColumn("genres", F.expr("string(NULL)"))
         else:
             described = materialize(items.drop("n").join(movies.select("item_id", "genres"), "item_id", "left"))
-        with cached_user_blocks(rows, "own_fold", described) as blocks:
+        with cached_user_blocks(rows, "own_fold", described, n_rows) as blocks:
             hot = {}
             if blocks.edges.hot:
                 parts = blocks.map_rows(sweep.user_sums, f"user_id bigint, {_USER_SUMS}", only_hot=True)

@@ -49,7 +49,9 @@ def suits_user_blocks(rows: DataFrame, n_rows: int) -> bool:
 
 
 @contextmanager
-def cached_user_blocks(rows: DataFrame, label: str, items: DataFrame) -> Iterator[UserBlocks]:
+def cached_user_blocks(
+    rows: DataFrame, label: str, items: DataFrame, n_rows: int | None = None
+) -> Iterator[UserBlocks]:
     """Keep ratings and their whole number ``label`` in blocks. ``items`` is stored, with a row for each of their items.
 
     Its columns are numbers, except for ``genres``, which is replaced by a number per distinct value.
@@ -58,5 +60,5 @@ def cached_user_blocks(rows: DataFrame, label: str, items: DataFrame) -> Iterato
     numbers = [f"double({name}) AS {name}" for name in items.drop("item_id", "genres").columns]
     coded = lookup_all(items, [GENRES.side(codes)]).selectExpr("item_id", "double(_code) AS genres", *numbers)
     edges = rows.selectExpr(*PAIR, f"{label} AS n", "double(rating) AS s")
-    with cached_blocks(edges, "item_id", "user_id", items.count(), 1 + len(numbers)) as blocks:
+    with cached_blocks(edges, "item_id", "user_id", items.count(), 1 + len(numbers), n_rows) as blocks:
         yield UserBlocks(blocks, coded, label)
